@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.functions import names
+from foliovec.functions.arrays import from_arrays
 from foliovec.functions.matrices import STAT_NAMES, STATS
 from foliovec.media.encoders import Encoder
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
@@ -145,9 +146,10 @@ def _saved(encoder: Encoder) -> pages.PageOutput:
     stats_type = pa.struct([(name, pa.float64()) for name in STAT_NAMES])
 
     def build(matrices: list[np.ndarray]) -> list[pa.Array]:
-        cells = (matrix.astype(np.float64) for matrix in matrices)
+        cells = [matrix.astype(np.float64) for matrix in matrices]
         return [
-            *pages.POOLED.build(matrices),
+            *(pa.array([c.shape[axis] for c in cells], pa.int32()) for axis in (0, 1)),
+            from_arrays([c.mean(axis=0) for c in cells]),
             pa.array([(c.min(), c.max(), c.mean(), c.std()) for c in cells], stats_type),
             pa.repeat(encoder.load(), len(matrices)),
             pa.array([npy_bytes(matrix) for matrix in matrices], pa.binary()),

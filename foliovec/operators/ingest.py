@@ -1,4 +1,4 @@
-"""Ingest uploads: one stored vector per page, and one receipt or reject per upload.
+"""Ingest uploads: one stored unit vector per page, and one receipt or reject per upload.
 
 An upload is refused with status 400 if its name does not suit its route, and with 500 if any
 page cannot be read or encoded or does not fit its collection. Nothing of a refused upload is
@@ -52,7 +52,7 @@ def ingest(store: CollectionStore, uploads: DataFrame, tools: Toolkit = DEFAULT_
         receipts = answers(store).read().where("status_code = 200").select("upload_id")
         done = materialize(receipts.join(_ids(uploads), "upload_id", "left_semi"), "answered")
         parts = parts.join(done, "upload_id", "left_anti")
-    return _encode_and_store(store, parts, tools, store.upsert)
+    return _encode_and_store(store, parts, tools, lambda new: store.upsert(new, scale=False))
 
 
 def ingest_new(
@@ -63,7 +63,7 @@ def ingest_new(
     Nothing stored is read, so the cost does not grow with the collections. Streams use this.
     """
     parts = pages.split_into_parts(_screen_names(uploads)).repartition("upload_id", "part")
-    return _encode_and_store(store, parts, tools, lambda new: store.insert(new, label), label)
+    return _encode_and_store(store, parts, tools, lambda new: store.commit(new, label=label), label)
 
 
 def replace_documents(
@@ -78,7 +78,11 @@ def replace_documents(
     newest = F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")
     winners = materialize(acceptable.groupBy(DOCUMENT_KEY).agg(newest), "winners")
     parts = _distinct_parts(named).join(winners.select("upload_id"), "upload_id", "left_semi")
-    return _encode_and_store(store, parts, tools, store.replace_documents)
+
+    def swap(new: DataFrame) -> Commit:
+        return store.commit(add=new, remove=store.points_of(new.select(DOCUMENT_KEY)))
+
+    return _encode_and_store(store, parts, tools, swap)
 
 
 def check_uploads(

@@ -7,6 +7,7 @@ of stopping the job, and a row that arrives with one passes through.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -58,6 +59,11 @@ def _lengths(arrays: list[np.ndarray], axis: int) -> pa.Array:
     return pa.array([array.shape[axis] for array in arrays], pa.int32())
 
 
+def _direction(matrix: np.ndarray) -> np.ndarray:
+    total = matrix.sum(axis=0, dtype=np.float64)
+    return total / (math.sqrt(total @ total) or 1)
+
+
 RASTERS = PageSource(
     ("color_mode", "width", "height", "pixels", "palette"),
     lambda *raster: [(1, 1, unpack_raster(*raster))],
@@ -70,11 +76,7 @@ RGB = PageOutput(
 MATRIX = PageOutput("embeddings array<array<float>>", lambda pages: [from_matrices(pages)])
 POOLED = PageOutput(
     "tokens_per_page int, embedding_dimension int, vector array<float>",
-    lambda pages: [
-        _lengths(pages, 0),
-        _lengths(pages, 1),
-        from_arrays([page.sum(axis=0, dtype=np.float64) / len(page) for page in pages]),
-    ],
+    lambda pages: [_lengths(pages, 0), _lengths(pages, 1), from_arrays([*map(_direction, pages)])],
 )
 
 
@@ -123,7 +125,7 @@ def preprocess(rows: DataFrame, source: PageSource, encoder: Encoder) -> DataFra
 
 
 def embed(rows: DataFrame, source: PageSource, encoder: Encoder, output: PageOutput) -> DataFrame:
-    """One row per page with its token `MATRIX`, or `POOLED` to its mean token in the same task."""
+    """One row per page with its token `MATRIX`, or `POOLED`: its mean token at unit length."""
     return _map_pages(rows, source, output, encoder.preprocess, encoder)
 
 

@@ -47,4 +47,4 @@ def ingest_scans(
         "file_type": F.lit("image"),
         "source_id": F.col("raster_id"),
     }
-    return store.upsert(numbered.withColumns(identity))
+    return store.upsert(numbered.withColumns(identity), scale=False)

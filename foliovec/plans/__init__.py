@@ -4,3 +4,34 @@ A job reads the tables it needs, runs the operators, and returns its result as a
 inputs are never changed: whatever a job stores goes to a new folder under `spark.checkpoint.dir`.
 To choose those folders yourself, call the operators directly.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = (
+    "intake",
+    "pages",
+    "ingest",
+    "runs",
+    "exports",
+    "extraction",
+    "collections",
+    "reports",
+    "search",
+    "learning",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name: the public functions of this package's modules."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in _AREAS)
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -44,36 +44,38 @@ class BlockJoin:
 
     def run_in_tiles(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Shuffle both tables into tiles of bounded size; a hot key becomes a grid of tiles."""
-        on = list(self.on) or ["_all"]
         row_columns, side_columns = rows.columns, side.columns
-        if not self.on:
-            rows, side = (frame.withColumn("_all", F.lit(0)) for frame in (rows, side))
-        grids = self._grids(rows, side, on)
+        grids = self._grids(rows, side)
 
         def tiled(frame: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
+            if self.on:
+                sized = lookup_join(frame, grids, self.on, "inner", spread_by=ids)
+            else:
+                across, down = grids.first() or (1, 1)
+                sized = frame.withColumns({"_across": F.lit(across), "_down": F.lit(down)})
             # Fresh aliases let Spark tell the sides apart when both come from one table.
-            return lookup_join(frame, grids, on, "inner", spread_by=ids).select(
+            return sized.select(
                 *(F.col(name).alias(name) for name in frame.columns),
                 F.pmod(F.xxhash64(*ids), F.col(own)).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+                F.expr(f"explode(sequence(0L, {other} - 1))").alias(other),
             )
 
         def compute(row_tile: pa.Table, side_tile: pa.Table) -> pa.Table:
             return self._apply(row_tile.select(row_columns), side_tile.select(side_columns))
 
-        tile = [*on, "_across", "_down"]
+        tile = [*self.on, "_across", "_down"]
         row_tiles = tiled(rows, self.row_id, "_across", "_down").groupBy(tile)
-        side_tiles = tiled(side, self.side_id or on, "_down", "_across").groupBy(tile)
+        side_tiles = tiled(side, self.side_id or self.on, "_down", "_across").groupBy(tile)
         return row_tiles.cogroup(side_tiles).applyInArrow(compute, self.schema)
 
-    def _grids(self, rows: DataFrame, side: DataFrame, on: list[str]) -> DataFrame:
+    def _grids(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Per key, into how many blocks the rows (`_across`) and the side (`_down`) are cut."""
         tile_bytes = limit(rows.sparkSession, "tileBytes")
-        sizes = rows.select(*on, row_bytes(rows).alias("_across")).unionByName(
-            side.select(*on, row_bytes(side).alias("_down")), allowMissingColumns=True
+        sizes = rows.select(*self.on, row_bytes(rows).alias("_across")).unionByName(
+            side.select(*self.on, row_bytes(side).alias("_down")), allowMissingColumns=True
         )
         blocks = (F.ceil(F.sum(axis) / tile_bytes).alias(axis) for axis in ("_across", "_down"))
-        grids = sizes.groupBy(on).agg(*blocks)
+        grids = sizes.groupBy(*self.on).agg(*blocks)
         if not self.side_id:
             grids = grids.withColumn("_down", F.lit(1))
         return materialize(grids.dropna(), "grids")

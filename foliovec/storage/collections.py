@@ -70,6 +70,11 @@ class CollectionStore:
         name = F.lit(collection_name)
         return self._points.read([shelf_of(name)]).where(F.col("collection_name") == name)
 
+    def points_of(self, keys: DataFrame) -> DataFrame:
+        """Return the points that agree with some row of `keys` in all its columns."""
+        wanted = keys.distinct()
+        return lookup_join(self.points(), wanted, keys.columns, "left_semi", spread_by=["point_id"])
+
     def create(self, settings: DataFrame) -> Commit:
         """Create the collections of `settings` that are absent; never touch an existing one."""
         absent = settings.join(self.collections(), "collection_name", "left_anti")
@@ -96,7 +101,7 @@ class CollectionStore:
         The settings change last, so an interrupted run still looks undone and is repeated.
         """
         settings = _cosine_settings(names, vector_size)
-        dropped = self._stored_matching(settings.select("collection_name"))
+        dropped = self.points_of(settings.select("collection_name"))
         commit = self.commit(add=scale_for_distance(points, settings), remove=dropped)
         self._settings.put(settings)
         return commit
@@ -114,23 +119,17 @@ class CollectionStore:
         removal = None if remove is None else remove.select(_REMOVAL)
         return self._points.commit(add, removal, label)
 
-    def insert(self, points: DataFrame, label: str | None = None) -> Commit:
-        """Add points whose ids are known to be new, without reading the stored ones."""
-        return self.commit(add=self.scaled(points), label=label)
+    def upsert(self, points: DataFrame, scale: bool = True) -> Commit:
+        """Add points with distinct ids, wholly replacing stored points that have the same id.
 
-    def upsert(self, points: DataFrame) -> Commit:
-        """Add points with distinct ids, wholly replacing stored points that have the same id."""
+        Pass `scale=False` for vectors that have unit length already.
+        """
         replaced = self.points().join(points, POINT_KEY, "left_semi")
-        return self.commit(add=self.scaled(points), remove=replaced)
+        return self.commit(add=self.scaled(points) if scale else points, remove=replaced)
 
     def delete_documents(self, documents: DataFrame) -> Commit:
         """Remove every point of the given (collection_name, document_id) pairs, known or not."""
-        return self.commit(remove=self._stored_matching(documents.select(DOCUMENT_KEY)))
-
-    def replace_documents(self, points: DataFrame) -> Commit:
-        """Swap all stored points of the documents that `points` belong to for `points`."""
-        old = self._stored_matching(points.select(DOCUMENT_KEY))
-        return self.commit(add=self.scaled(points), remove=old)
+        return self.commit(remove=self.points_of(documents.select(DOCUMENT_KEY)))
 
     def compact(self) -> list[str]:
         """Rewrite the points without removed rows; return the folders no longer needed."""
@@ -140,10 +139,6 @@ class CollectionStore:
         """Return `points` with their vectors as their collections keep them."""
         return scale_for_distance(points, self.collections())
 
-    def _stored_matching(self, keys: DataFrame) -> DataFrame:
-        wanted = keys.distinct()
-        return lookup_join(self.points(), wanted, keys.columns, "left_semi", spread_by=["point_id"])
-
 
 def _cosine_settings(names: DataFrame, vector_size: int) -> DataFrame:
     settings = {"vector_size": F.lit(vector_size), "distance": F.lit(COSINE)}

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.operators.catalog import list_documents
 from foliovec.operators.changes import apply_changes
-from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import DOCUMENT_KEY
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
@@ -39,8 +38,7 @@ def start_listing(
         commit = apply_changes(store, written, deleted, label)
         changed = commit.added().union(commit.removed())
         touched = changed.select(DOCUMENT_KEY).dropna().distinct()
-        points = lookup_join(store.points(), touched, DOCUMENT_KEY, "left_semi", ["point_id"])
-        listing.commit(add=list_documents(points), remove=touched, label=label)
+        listing.commit(add=list_documents(store.points_of(touched)), remove=touched, label=label)
 
     changes = writes.unionByName(deletes, allowMissingColumns=True)
     return for_each_batch(changes, apply, checkpoint, interval)
