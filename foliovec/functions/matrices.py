@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliovec.functions.vectors import ColumnOrName, bind, is_finite
+from foliovec.functions.vectors import ColumnOrName, is_finite
 
 STAT_NAMES = ("min", "max", "mean", "std")
 STATS = "struct<min:double,max:double,mean:double,std:double>"
@@ -52,28 +52,8 @@ def mean_pool(matrix: ColumnOrName) -> Column:
     )
 
 
-def matrix_stats(matrix: ColumnOrName) -> Column:
-    """The `min`, `max`, `mean` and population `std` over all cells, as a struct."""
-
-    def describe(cells: Column) -> Column:
-        def average(term) -> Column:
-            return F.aggregate(cells, F.lit(0.0), lambda total, x: total + term(x)) / F.size(cells)
-
-        return bind(
-            average(lambda x: x),
-            lambda mean: F.struct(
-                F.array_min(cells).alias("min"),
-                F.array_max(cells).alias("max"),
-                mean.alias("mean"),
-                F.sqrt(average(lambda x: F.pow(x - mean, 2.0))).alias("std"),
-            ),
-        )
-
-    return bind(F.flatten(matrix).cast("array<double>"), describe)
-
-
 def stats_columns(stats: str) -> list[Column]:
-    """Spread a `matrix_stats` struct into `min_value`, `max_value`, `mean_value`, `std_value`."""
+    """Spread a `STATS` struct into `min_value`, `max_value`, `mean_value`, `std_value`."""
     return [F.col(f"{stats}.{name}").alias(f"{name}_value") for name in STAT_NAMES]
 
 

@@ -35,9 +35,14 @@ def largest_magnitude(vector: ColumnOrName) -> Column:
     return F.greatest(F.abs(F.array_min(vector)), F.abs(F.array_max(vector))).cast("double")
 
 
+def is_nonzero(vector: ColumnOrName) -> Column:
+    """True if a finite vector has any value other than 0. The first value usually settles it."""
+    return (F.get(vector, 0) != 0) | (largest_magnitude(vector) > 0)
+
+
 def has_direction(vector: ColumnOrName, size: int) -> Column:
     """True if the vector is `size` finite values, not all zero, and so has a cosine."""
-    return is_vector(vector, size) & (largest_magnitude(vector) > 0)
+    return is_vector(vector, size) & is_nonzero(vector)
 
 
 def norm(vector: ColumnOrName) -> Column:
@@ -79,7 +84,9 @@ def fingerprint(vector: ColumnOrName) -> Column:
     Null equals null, NaN equals NaN and -0.0 equals 0.0. The hash function skips nulls,
     so their places are hashed separately.
     """
-    null_places = F.when(~is_finite(vector), F.transform(vector, F.isnull))
+    # Searching for an absent value gives null exactly if some element is null.
+    may_hold_null = ~F.array_contains(vector, F.expr("float('nan')")).eqNullSafe(False)
+    null_places = F.when(may_hold_null, F.transform(vector, F.isnull))
     halves = (F.xxhash64(F.lit(half), vector, null_places).alias(half) for half in ("high", "low"))
     return F.struct(*halves)
 

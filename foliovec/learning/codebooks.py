@@ -19,7 +19,7 @@ from foliovec.scaling.sums import sum_over_batches
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.search.cosine import searchable
 from foliovec.storage.models import load_arrays, save_arrays
-from foliovec.storage.workspace import staged, write_table
+from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 _SAMPLE_SIZE = 8192
 _MOST_PASSES = 50
@@ -100,7 +100,8 @@ def _learn_and_encode(
 ) -> DataFrame:
     size = shape[0] * shape[2]
     usable = spread(searchable(points, size=size)).withColumn("vector", packed("vector", size))
-    with staged(usable, "vectors") as vectors:
+    with temporary_tables(points.sparkSession):
+        vectors = materialize(usable, "vectors")
         # Unit vectors are never nearer to these far-off centres than to a real one.
         centres = np.full(shape, 4.0)
         sample = bounded_sample(vectors.select("vector"), _SAMPLE_SIZE, vectors.count())

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.functions.matrices import is_matrix, mean_pool
-from foliovec.functions.vectors import bind, cosine, largest_magnitude
+from foliovec.functions.vectors import bind, cosine, is_nonzero
 from foliovec.learning.linear import LinearMap, ridge_map
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
-from foliovec.storage.workspace import staged, write_table
+from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 _SAME_PAGE = ["document_id", "filename", "page_number"]
 
@@ -32,7 +32,8 @@ def align_encoders(
 
     The map is saved as `folder/model`, and every old page's mapped vector as `folder/vectors`.
     """
-    with staged(_mean_tokens(pages, old, new, size), "means") as means:
+    with temporary_tables(pages.sparkSession):
+        means = materialize(_mean_tokens(pages, old, new, size), "means")
         mapping = ridge_map(_pairs(means, old, new), "old_vector", "new_vector", penalty, size)
         mapping.save(pages.sparkSession, f"{folder}/model")
         old_pages = means.where((F.col("encoder") == old) & F.col("vector").isNotNull())
@@ -44,7 +45,7 @@ def align_encoders(
 def _mean_tokens(pages: DataFrame, old: str, new: str, size: int) -> DataFrame:
     """Each sound page's mean token as `vector`, which is null if that is zero."""
     sound = spread(pages).where(F.col("encoder").isin(old, new) & is_matrix("embeddings", size))
-    vector = bind(mean_pool("embeddings"), lambda mean: F.when(largest_magnitude(mean) > 0, mean))
+    vector = bind(mean_pool("embeddings"), lambda mean: F.when(is_nonzero(mean), mean))
     return sound.select(*_SAME_PAGE, "run_id", "encoder", vector.alias("vector"))
 
 

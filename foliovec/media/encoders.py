@@ -28,10 +28,20 @@ class Encoder(Protocol):
         """Return one tokens x `dimension` matrix for each of up to `batch_size` inputs."""
 
 
+class TextEncoder(Protocol):
+    """A model that puts typed questions into the space of its page tokens."""
+
+    dimension: int
+    batch_size: int
+
+    def encode_text(self, texts: Sequence[str]) -> Sequence[np.ndarray]:
+        """Return one tokens x `dimension` matrix for each of up to `batch_size` texts."""
+
+
 def resize_nearest(rgb: np.ndarray, side: int) -> np.ndarray:
     """Sample a page to side x side pixels, without smoothing or keeping its aspect ratio."""
-    steps = np.arange(side)
-    return rgb[(steps * rgb.shape[0] // side)[:, None], steps * rgb.shape[1] // side]
+    rows, columns = np.outer(rgb.shape[:2], np.arange(side)) // side
+    return rgb[rows].take(columns, axis=1)
 
 
 @dataclass(frozen=True)

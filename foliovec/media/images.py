@@ -4,25 +4,36 @@ import io
 import struct
 import zlib
 from collections import defaultdict
+from importlib.util import find_spec
 
 import numpy as np
 
 from foliovec.media.compression import inflate
-from foliovec.media.rasters import CHANNELS, UnreadableError, apply_palette
+from foliovec.media.rasters import CHANNELS, NeedsCodecError, UnreadableError, apply_palette
 
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-BMP_SIGNATURE = b"BM"
+_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_BMP_SIGNATURE = b"BM"
 
 _PNG_MODES = {0: "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}
 
 
+def decode_image(content: bytes) -> np.ndarray:
+    """Decode plain PNG and BMP files directly, and all others with Pillow where installed."""
+    try:
+        return decode_lossless(content)
+    except NeedsCodecError:
+        if find_spec("PIL") is None:
+            raise
+    return decode_with_pillow(content)
+
+
 def decode_lossless(content: bytes) -> np.ndarray:
     """Decode an 8-bit PNG without interlacing, or an uncompressed 24-bit BMP."""
-    if content.startswith(PNG_SIGNATURE):
+    if content.startswith(_PNG_SIGNATURE):
         return _decode_png(content)
-    if content.startswith(BMP_SIGNATURE):
+    if content.startswith(_BMP_SIGNATURE):
         return _decode_bmp(content)
-    raise UnreadableError("neither a PNG nor a BMP image")
+    raise NeedsCodecError("neither PNG nor BMP; other image formats need Pillow")
 
 
 def decode_with_pillow(content: bytes) -> np.ndarray:
@@ -39,7 +50,7 @@ def _decode_bmp(content: bytes) -> np.ndarray:
         raise UnreadableError("the BMP is cut off")
     start, width, height, bits, compression = header.unpack_from(content)
     if (bits, compression) != (24, 0) or width <= 0 or height == 0:
-        raise UnreadableError("not an uncompressed 24-bit BMP")
+        raise NeedsCodecError("not an uncompressed 24-bit BMP; other kinds need Pillow")
     stride = (3 * width + 3) // 4 * 4
     if len(content) < start + stride * abs(height):
         raise UnreadableError("the BMP is cut off")
@@ -50,7 +61,7 @@ def _decode_bmp(content: bytes) -> np.ndarray:
 
 def _decode_png(content: bytes) -> np.ndarray:
     chunks = defaultdict(bytearray)
-    position = len(PNG_SIGNATURE)
+    position = len(_PNG_SIGNATURE)
     while b"IEND" not in chunks:
         end = position + 8 + int.from_bytes(content[position : position + 4])
         chunk = content[position + 4 : end]
@@ -62,7 +73,7 @@ def _decode_png(content: bytes) -> np.ndarray:
         raise UnreadableError("the PNG has no header")
     width, height, bits, colour_type, interlaced = struct.unpack(">IIBB2xB", chunks[b"IHDR"])
     if bits != 8 or interlaced or colour_type not in _PNG_MODES or not width:
-        raise UnreadableError("not an 8-bit PNG without interlacing")
+        raise NeedsCodecError("not an 8-bit PNG without interlacing; other kinds need Pillow")
     mode = _PNG_MODES[colour_type]
     rows = inflate(chunks[b"IDAT"], height * (1 + width * CHANNELS[mode])).reshape(height, -1)
     pixels = _undo_filters(rows[:, 0], rows[:, 1:].reshape(height, width, -1))

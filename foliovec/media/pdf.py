@@ -1,24 +1,36 @@
 """PDF renderers: `renderer(content, dpi)` gives the pages as a sequence of pictures.
 
-Both renderers here are lazy, so a task that handles a few pages of a long file pays only
+The renderers here are lazy, so a task that handles a few pages of a long file pays only
 for those.
 """
 
 import re
 from collections.abc import Sequence
+from importlib.util import find_spec
 
 import numpy as np
 
 from foliovec.media.compression import inflate
-from foliovec.media.rasters import UnreadableError
+from foliovec.media.rasters import NeedsCodecError, UnreadableError
 
 _STREAM_START = re.compile(rb">>\s*stream\r?\n")
 _PAGE = re.compile(rb"/Type\s*/Page\b")
 _IMAGE = re.compile(rb"/Subtype\s*/Image\b")
+_BEYOND_A_SCAN = re.compile(rb"/(Font|ObjStm|DecodeParms|DCTDecode|JPXDecode|JBIG2|CCITTFax)")
 _NUMBERS = re.compile(rb"/(Width|Height|Length)\s+(\d+)")
 _CHANNELS = {b"/DeviceRGB": 3, b"/DeviceGray": 1}
 
 
+def render_pdf(content: bytes, dpi: int) -> Sequence[np.ndarray]:
+    """Take a plain scan's pages as they are; have Poppler, where installed, draw any other PDF."""
+    try:
+        return ScannedPages(content)
+    except NeedsCodecError:
+        if find_spec("pdf2image") is None:
+            raise
+    return PopplerPages(content, dpi)
+
+
 class ScannedPages(Sequence):
     """The pages of a scan: a PDF in which one deflated 8-bit image fills each page.
 
@@ -30,20 +42,22 @@ class ScannedPages(Sequence):
         if not content.startswith(b"%PDF-") or not content[-8:].rstrip().endswith(b"%%EOF"):
             raise UnreadableError("not a complete PDF")
         self._images = []
-        pages = position = 0
+        pages, position, is_drawn = 0, 0, False
         while stream := _STREAM_START.search(content, position):
             objects = content[position : stream.start()]
             pages += len(_PAGE.findall(objects))
+            is_drawn |= bool(_BEYOND_A_SCAN.search(objects))
             header = objects.rpartition(b" obj")[2]
             numbers = {name: int(value) for name, value in _NUMBERS.findall(header)}
             position = stream.end() + numbers.get(b"Length", 0)
             if _IMAGE.search(header):
                 channels = sum(count for space, count in _CHANNELS.items() if space in header)
                 shape = (numbers.get(b"Height", 0), numbers.get(b"Width", 0), channels)
+                is_drawn |= not channels
                 self._images.append((shape, memoryview(content)[stream.end() : position]))
         pages += len(_PAGE.findall(content, position))
-        if pages > len(self._images):
-            raise UnreadableError("not a scan: some pages are not images")
+        if pages != len(self._images) or is_drawn:
+            raise NeedsCodecError("not a plain scan, so rendering it needs pdf2image and Poppler")
         if not self._images:
             raise UnreadableError("the PDF has no pages")
 

@@ -9,6 +9,10 @@ class UnreadableError(ValueError):
     """The bytes are not the file or raster that they claim to be."""
 
 
+class NeedsCodecError(UnreadableError):
+    """The file may well be sound, but only a full codec can tell."""
+
+
 def to_rgb(image) -> np.ndarray:
     """Return height x width x 3 bytes: grey is repeated, and alpha is dropped, not blended."""
     pixels = np.atleast_3d(np.asarray(image))

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from foliovec.media.encoders import Encoder, PatchEncoder
-from foliovec.media.images import decode_lossless
-from foliovec.media.pdf import ScannedPages
+from foliovec.media.images import decode_image
+from foliovec.media.pdf import render_pdf
 
 
 @dataclass(frozen=True)
@@ -18,8 +18,8 @@ class Toolkit:
     RGBA. A step refuses a file by raising an exception.
     """
 
-    renderer: Callable[[bytes, int], Sequence[np.ndarray]] = ScannedPages
-    decoder: Callable[[bytes], np.ndarray] = decode_lossless
+    renderer: Callable[[bytes, int], Sequence[np.ndarray]] = render_pdf
+    decoder: Callable[[bytes], np.ndarray] = decode_image
     encoder: Encoder = PatchEncoder()
     dpi: int = 200
 

@@ -15,7 +15,7 @@ from foliovec.scaling.ordering import carry_forward
 from foliovec.schemas import DOCUMENT_KEY, POINT_KEY
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import Commit
-from foliovec.storage.workspace import staged
+from foliovec.storage.workspace import materialize, temporary_tables
 
 DELETED = "Document %s deleted successfully"
 
@@ -66,7 +66,8 @@ def apply_changes(
     admitted = admit(store, writes, label).alias("new")
     requests = deletes.select(*DOCUMENT_KEY, "requested_at")
     earlier_requests = past.where("requested_at IS NOT NULL").select(requests.columns)
-    with staged(admitted.join(past.alias("past"), superseded, "left_anti"), "written") as written:
+    with temporary_tables(store.spark):
+        written = materialize(admitted.join(past.alias("past"), superseded, "left_anti"), "written")
         added, removed = net_changes(store.points(), written, requests.union(earlier_requests))
         commit = store.commit(store.scaled(added), removed, label)
         last = requests.groupBy(DOCUMENT_KEY).agg(F.max("requested_at").alias("requested_at"))

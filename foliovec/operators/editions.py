@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliovec.functions.vectors import fingerprint, is_finite, largest_magnitude
+from foliovec.functions.vectors import fingerprint, is_finite, is_nonzero
 from foliovec.scaling.components import connected_components
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.ordering import first_rows
@@ -60,7 +60,7 @@ def link_editions(points: DataFrame, common: int = COMMON_PAGE_DOCUMENTS) -> Dat
 def _shared_pages(points: DataFrame, common: int) -> DataFrame:
     """Link the documents of each telling page to the first of them: a star, not all pairs."""
     page = ["collection_name", "content"]
-    telling = points.where(is_finite("vector") & (largest_magnitude("vector") > 0))
+    telling = points.where(is_finite("vector") & is_nonzero("vector"))
     holders = telling.select("collection_name", fingerprint("vector").alias("content"), "node")
     # One holder beyond the limit is enough to recognise a common page.
     shared = (

@@ -16,7 +16,7 @@ from foliovec.schemas import VECTOR_SIZE
 from foliovec.sources.exports import parse_exports, with_manifest
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
-from foliovec.storage.workspace import materialize, staged, write_table
+from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 
 def export_status(files: DataFrame) -> DataFrame:
@@ -126,7 +126,8 @@ def load_matrices(
         "total_pages": F.col("declared_pages"),
         "file_type": F.lit("pdf"),
     }
-    with staged(pooled, "exports") as exports:
+    with temporary_tables(store.spark):
+        exports = materialize(pooled, "exports")
         page_files = _with_declared_pages(exports).where("page_number IS NOT NULL")
         judged = page_files.withColumn("reason", reason)
         refused_page_files(store).put(judged.where("reason IS NOT NULL"))

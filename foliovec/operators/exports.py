@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.functions import names
-from foliovec.operators.runs import describe_pages
+from foliovec.operators.runs import describe_pages, page_shapes
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import spread
+from foliovec.scaling.sizes import by_file_count, spread
 from foliovec.schemas import PAGE_KEY
 from foliovec.sinks.files import saving
 from foliovec.sources.exports import with_matrix
 from foliovec.sources.folders import read_files
-from foliovec.storage.workspace import staged, write_table
+from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 MANIFEST_FIELDS = ["pdf_name", "total_pages", "embedding_shape", "device", "pages"]
 
@@ -29,20 +29,24 @@ class Export(NamedTuple):
     left_out: DataFrame
 
 
-def manifest_aggregates() -> list[Column]:
-    """Aggregates that describe a document's pages; shape and device are those of the first.
-
-    `pages` takes 40 bytes per page of one file, which the manifest has to hold in any case.
-    """
-    entry = F.struct(F.col("page_number").alias("page"), "stats")
+def outline_aggregates() -> list[Column]:
+    """Aggregates over a document's pages: their count, and the first one's shape and device."""
     return [
         F.count("*").cast("int").alias("total_pages"),
         F.min_by(F.array("tokens", "dimension"), "page_number").alias("embedding_shape"),
         F.min_by("device", "page_number").alias("device"),
-        F.sort_array(F.collect_list(entry)).alias("pages"),
     ]
 
 
+def page_list() -> Column:
+    """Aggregate: a document's page statistics in page order.
+
+    This takes 40 bytes per page of one file, which its manifest has to hold in any case.
+    """
+    entry = F.struct(F.col("page_number").alias("page"), "stats")
+    return F.sort_array(F.collect_list(entry)).alias("pages")
+
+
 def saving_manifests(manifests: DataFrame, folder: str) -> DataFrame:
     """Save each manifest as indented JSON when the result is consumed; adds `manifest_file`."""
     text = F.to_json(F.struct(*MANIFEST_FIELDS), {"pretty": "true"})
@@ -50,34 +54,30 @@ def saving_manifests(manifests: DataFrame, folder: str) -> DataFrame:
     return saving(manifests.withColumns(files), folder, "manifest_file")
 
 
+def run_outlines(pages: DataFrame) -> DataFrame:
+    """Per run: its stem, outline and `last_page`, `is_sound`, and its size `total_embeddings`."""
+    return _per_run(page_shapes(pages))
+
+
 def run_manifests(pages: DataFrame) -> DataFrame:
-    """One manifest per run, plus `is_sound`, `last_page` and the size `total_embeddings`."""
-    runs = (
-        describe_pages(pages)
-        .groupBy("run_id")
-        .agg(
-            names.stem(F.min_by("filename", "page_number")).alias("pdf_name"),
-            *manifest_aggregates(),
-            F.expr("every(tokens IS NOT NULL)").alias("is_sound"),
-            F.max("page_number").alias("last_page"),
-        )
-    )
-    return runs.withColumn("total_embeddings", F.expr("bigint(total_pages) * embedding_shape[0]"))
+    """Like `run_outlines`, plus the statistics of all `pages`."""
+    return _per_run(describe_pages(pages), page_list())
 
 
 def export_manifests(pages: DataFrame, folder: str, report_folder: str) -> Export:
     """Write `{stem}_metadata.json` for each exported run."""
-    with staged(run_manifests(spread(pages)), "manifests") as runs:
+    with temporary_tables(pages.sparkSession):
+        runs = materialize(run_manifests(pages), "manifests")
         left_out = write_table(_left_out(runs), f"{report_folder}/left_out")
         chosen = runs.join(left_out, "run_id", "left_anti").drop("is_sound", "last_page")
-        written = write_table(saving_manifests(chosen, folder), f"{report_folder}/written")
-    return Export(written, left_out)
+        saved = saving_manifests(by_file_count(chosen, "run_id", runs.count()), folder)
+        return Export(write_table(saved, f"{report_folder}/written"), left_out)
 
 
 def export_matrices(pages: DataFrame, folder: str, report_folder: str) -> Export:
     """Write `{stem}_page_{n}.npy` for each page of each exported run, straight from the scan."""
-    outline = run_manifests(pages).select("run_id", "pdf_name", "is_sound", "last_page")
-    with staged(outline, "runs") as runs:
+    with temporary_tables(pages.sparkSession):
+        runs = materialize(run_outlines(pages), "runs")
         left_out = write_table(_left_out(runs), f"{report_folder}/left_out")
         chosen = runs.join(left_out, "run_id", "left_anti").select("run_id", "pdf_name")
         files = lookup_join(spread(pages), chosen, ["run_id"], "inner", spread_by=["page_number"])
@@ -97,6 +97,17 @@ def verify_matrices(written: DataFrame, folder: str) -> DataFrame:
     return with_matrix(files).select(*written.columns, "matrix.tokens", "matrix.dimension", digest)
 
 
+def _per_run(shaped: DataFrame, *extra: Column) -> DataFrame:
+    runs = shaped.groupBy("run_id").agg(
+        names.stem(F.min_by("filename", "page_number")).alias("pdf_name"),
+        *outline_aggregates(),
+        *extra,
+        F.expr("every(tokens IS NOT NULL)").alias("is_sound"),
+        F.max("page_number").alias("last_page"),
+    )
+    return runs.withColumn("total_embeddings", F.expr("bigint(total_pages) * embedding_shape[0]"))
+
+
 def _left_out(runs: DataFrame) -> DataFrame:
     newest = runs.where("is_sound").groupBy("pdf_name").agg(F.max("run_id").alias("newest"))
     longest_name = F.greatest(

@@ -19,13 +19,14 @@ from foliovec.media.encoders import Encoder
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
 from foliovec.operators.export_folders import export_status
-from foliovec.operators.exports import manifest_aggregates, saving_manifests
+from foliovec.operators.exports import outline_aggregates, page_list, saving_manifests
 from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.sizes import by_file_count
 from foliovec.sinks.files import npy_bytes, saving
 from foliovec.sources.exports import MANIFEST_PAGES
 from foliovec.sources.folders import list_folder, read_files, read_folder
 from foliovec.storage.tables import AppendTable
-from foliovec.storage.workspace import materialize, new_folder, staged
+from foliovec.storage.workspace import materialize, new_folder, temporary_tables
 
 _PAGES = (
     "path string, pdf_name string, page_number int, total_pages int, page_file string, "
@@ -132,13 +133,16 @@ class Extractor:
         parts = pages.split_into_parts(files).repartition("path", "part")
         encoder = self.tools.encoder
         saved_forms = pages.embed(parts, pages.file_parts(self.tools), encoder, _saved(encoder))
-        with staged(saved_forms, "matrices") as encoded:
+        with temporary_tables(self.spark):
+            encoded = materialize(saved_forms, "matrices")
             unreadable = self.error_log.append(pages.failures(encoded, "path"), label)
             named = _name_page_files(pages.without(encoded, unreadable, "path"))
             logged = self.page_log.append(saving(named, self.output_folder, "page_file"), label)
-        documents = logged.where("page_file IS NOT NULL").groupBy("path", "pdf_name")
-        manifests = saving_manifests(documents.agg(*manifest_aggregates()), self.output_folder)
-        return Extracted(logged, self.manifest_log.append(manifests, label), unreadable)
+        written = logged.where("page_file IS NOT NULL")
+        documents = written.groupBy("path", "pdf_name").agg(*outline_aggregates(), page_list())
+        dealt = by_file_count(documents, "path", written.where("page_number = 1").count())
+        manifests = self.manifest_log.append(saving_manifests(dealt, self.output_folder), label)
+        return Extracted(logged, manifests, unreadable)
 
 
 def _saved(encoder: Encoder) -> pages.PageOutput:

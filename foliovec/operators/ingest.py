@@ -16,11 +16,11 @@ from foliovec.functions.times import utc_day
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import spread
+from foliovec.scaling.sizes import deal_out, spread
 from foliovec.schemas import DOCUMENT_KEY
 from foliovec.storage.collections import DIMENSION_ERROR, CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
-from foliovec.storage.workspace import materialize, staged
+from foliovec.storage.workspace import materialize, temporary_tables
 
 # What a caller is told, by route.
 SUCCESS = {"pdf": "Successfully ingested PDF with %d pages", "image": "Successfully ingested image"}
@@ -162,10 +162,11 @@ def _encode_and_store(
     write: Callable[[DataFrame], Commit],
     label: str | None = None,
 ) -> Commit:
-    files = _screen_sizes(spread(parts), store.collections(), tools)
+    files = _screen_sizes(deal_out(parts), store.collections(), tools)
     pooled = pages.embed(files, pages.file_parts(tools), tools.encoder, pages.POOLED)
-    # Points and answers both come from this table, so each page is encoded once.
-    with staged(_refuse_other_sizes(pooled, F.col("embedding_dimension")), "encoded") as encoded:
+    with temporary_tables(store.spark):
+        # Points and answers both come from this table, so each page is encoded once.
+        encoded = materialize(_refuse_other_sizes(pooled, F.col("embedding_dimension")), "encoded")
         store.ensure(encoded, tools.encoder.dimension)
         accepted = pages.without(encoded, pages.failures(encoded, "upload_id"), "upload_id")
         commit = write(_points(accepted))

@@ -139,11 +139,11 @@ def without(pages: DataFrame, failed: DataFrame, key: str, page: str = "page_num
     return lookup_join(pages, failed.select(key), [key], "left_anti", spread_by=[page])
 
 
-def store_pages(pages: DataFrame, key: str, folder: str) -> DataFrame:
-    """Store `folder/pages` and the report `folder/failures`; return the pages of sound keys."""
+def store_pages(pages: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store `folder/pages` and `folder/failures`; return the sound keys' pages and the failures."""
     stored = write_table(pages, f"{folder}/pages")
     failed = write_table(failures(stored, key), f"{folder}/failures")
-    return without(stored, failed, key).drop("error")
+    return without(stored, failed, key).drop("error"), failed
 
 
 def _map_pages(

@@ -19,7 +19,7 @@ from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
-from foliovec.storage.workspace import staged, write_table
+from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 FAILED_RUNS = (
     "run_id bigint, first_bad_page int, reason string, bad_pages bigint, withheld_pages bigint"
@@ -51,16 +51,29 @@ def preview_pages(pages: DataFrame) -> DataFrame:
     return previews.dropDuplicates(PAGE_KEY)
 
 
+def page_shapes(pages: DataFrame) -> DataFrame:
+    """Replace each distinct page's matrix by its `tokens` and `dimension`; null if unsound."""
+    shape = F.when(matrices.is_matrix("embeddings"), F.struct(*_shape())).alias("shape")
+    shaped = pages.select("*", shape).select("*", "shape.*")
+    return shaped.drop("embeddings", "shape").distinct()
+
+
 def describe_pages(pages: DataFrame) -> DataFrame:
-    """Replace each distinct page's matrix by `tokens`, `dimension` and `stats`; null if unsound."""
-    sound = F.when(matrices.is_matrix("embeddings"), F.col("embeddings"))
-    figures = {
-        "tokens": matrices.token_count("embeddings"),
-        "dimension": matrices.token_size("embeddings"),
-        "stats": F.when(F.col("embeddings").isNotNull(), matrices.matrix_stats("embeddings")),
-    }
-    described = pages.withColumn("embeddings", sound).withColumns(figures)
-    return described.drop("embeddings").dropDuplicates(PAGE_KEY)
+    """Like `page_shapes`, plus `stats`: the min, max, mean and population std of all cells.
+
+    The cells stream through a compiled aggregate within the scan, which is several times faster
+    than array lambdas. Counting a page's copies too leaves all four figures unchanged.
+    """
+    cells = pages.where(matrices.is_matrix("embeddings")).select(
+        *PAGE_KEY, *_shape(), F.flatten("embeddings").alias("cells")
+    )
+    figures = F.struct(F.min("cell"), F.max("cell"), F.avg("cell"), F.stddev_pop("cell"))
+    described = (
+        cells.withColumn("cell", F.explode_outer("cells"))
+        .groupBy(*PAGE_KEY, "tokens", "dimension")
+        .agg(figures.cast(matrices.STATS).alias("stats"))
+    )
+    return pages.drop("embeddings").distinct().join(described, PAGE_KEY, "left")
 
 
 def check_pages(pages: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
@@ -154,10 +167,16 @@ def store_runs(
 ) -> Commit:
     """Store one pooled point per page of every run without faults. A replay adds no points."""
     store.require(collection_name, size)
-    with staged(check_pages(spread(pages), size), "pooled") as checked:
+    with temporary_tables(store.spark):
+        checked = materialize(check_pages(spread(pages), size), "pooled")
         refused = refused_runs(store).put(failed_runs(checked)).added()
         return store.upsert(as_points(without(checked, refused, "run_id"), collection_name))
 
 
 def _sound(pages: DataFrame) -> DataFrame:
     return spread(pages).where(matrices.is_matrix("embeddings"))
+
+
+def _shape() -> list[Column]:
+    tokens, dimension = matrices.token_count("embeddings"), matrices.token_size("embeddings")
+    return [tokens.alias("tokens"), dimension.alias("dimension")]

@@ -10,7 +10,7 @@ from foliovec.scaling.ordering import number_rows
 from foliovec.scaling.sizes import spread
 from foliovec.storage.collections import DIMENSION_ERROR, CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
-from foliovec.storage.workspace import staged
+from foliovec.storage.workspace import materialize, temporary_tables
 
 
 def number_pages(rasters: DataFrame) -> DataFrame:
@@ -36,9 +36,6 @@ def ingest_scans(
         F.format_string(DIMENSION_ERROR, F.lit(encoder.dimension), "embedding_dimension"),
     )
     pooled = pages.embed(spread(rasters), pages.RASTERS, encoder, pages.POOLED)
-    with staged(pooled.withColumn("error", F.coalesce("error", mismatch)), "encoded") as encoded:
-        refused = refused_scans(store).put(pages.failures(encoded, "scan_id")).added()
-        numbered = number_pages(pages.without(encoded, refused, "scan_id", page="raster_id"))
     identity = {
         "collection_name": F.lit(collection_name),
         "point_id": stable_uuid("raster", "raster_id"),
@@ -47,4 +44,8 @@ def ingest_scans(
         "file_type": F.lit("image"),
         "source_id": F.col("raster_id"),
     }
-    return store.upsert(numbered.withColumns(identity), scale=False)
+    with temporary_tables(store.spark):
+        encoded = materialize(pooled.withColumn("error", F.coalesce("error", mismatch)), "encoded")
+        refused = refused_scans(store).put(pages.failures(encoded, "scan_id")).added()
+        numbered = number_pages(pages.without(encoded, refused, "scan_id", page="raster_id"))
+        return store.upsert(numbered.withColumns(identity), scale=False)

@@ -36,7 +36,8 @@ def pool_documents(points: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 
     Pages are summed in each task first, so the largest document shuffles one row per task.
     """
-    usable = points.where(F.col("document_id").isNotNull() & vectors.is_vector("vector", size))
+    named = spread(points).where("document_id IS NOT NULL")
+    usable = named.where(vectors.is_vector("vector", size))
     sums = usable.groupBy(DOCUMENT_KEY).agg(
         F.count("*").alias("point_count"), vectors.sum_vectors("vector", size).alias("vector")
     )
@@ -46,7 +47,7 @@ def pool_documents(points: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 def profile_dimensions(points: DataFrame, collections: DataFrame) -> DataFrame:
     """Range, mean and spread of every dimension of each collection, over its fitting vectors."""
     sizes = collections.select("collection_name", "vector_size")
-    listed = lookup_join(points, sizes, ["collection_name"], "inner", spread_by=["point_id"])
+    listed = lookup_join(spread(points), sizes, ["collection_name"], "inner", ["point_id"])
     cells = listed.where(vectors.is_vector("vector", F.col("vector_size"))).selectExpr(
         "collection_name", "posexplode(CAST(vector AS array<double>)) AS (dimension_index, value)"
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from foliovec.functions import names
 from foliovec.operators import export_folders, exports
 from foliovec.plans.setup import blank_store, restored_folder
-from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAGE_KEY
 from foliovec.sources.folders import read_folder
 from foliovec.sources.tables import read_table
@@ -26,14 +25,14 @@ def artifact_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every run whose pages are all sound, without writing files."""
-    manifests = exports.run_manifests(spread(read_table(spark, data_dir, "page_matrices")))
+    manifests = exports.run_manifests(read_table(spark, data_dir, "page_matrices"))
     return manifests.where("is_sound").select("run_id", *exports.MANIFEST_FIELDS)
 
 
 def embedding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up every sound run as its pages times its first page's tokens."""
-    manifests = exports.run_manifests(read_table(spark, data_dir, "page_matrices"))
-    return manifests.where("is_sound").selectExpr(
+    outlines = exports.run_outlines(read_table(spark, data_dir, "page_matrices"))
+    return outlines.where("is_sound").selectExpr(
         "run_id", "pdf_name", "total_pages", "embedding_shape[0] AS tokens", "total_embeddings"
     )
 

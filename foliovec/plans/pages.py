@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foliovec.functions.matrices import token_count, token_size
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
-from foliovec.operators import intake, pages, scans
-from foliovec.scaling.sizes import spread
+from foliovec.operators import intake, pages, photos, scans
+from foliovec.scaling.sizes import deal_out, spread
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder
 
@@ -15,7 +15,7 @@ def render_pdf_pages(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:
     """Expand each readable PDF upload into numbered pages, each with a digest of its RGB raster."""
-    rendered = _page_digests(read_table(spark, data_dir, "uploads"), "pdf", tools)
+    rendered, _ = _page_digests(read_table(spark, data_dir, "uploads"), "pdf", tools)
     return rendered.select(
         "upload_id", "page_number", "total_pages", "width", "height", "rgb_sha256"
     )
@@ -23,10 +23,38 @@ def render_pdf_pages(
 
 def decode_images(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
     """Decode each readable image upload into one page, with a digest of its RGB raster."""
-    decoded = _page_digests(read_table(spark, data_dir, "uploads"), "image", tools)
+    decoded, _ = _page_digests(read_table(spark, data_dir, "uploads"), "image", tools)
     return decoded.select("upload_id", "image_format", "width", "height", "rgb_sha256")
 
 
+def render_drawn_pdfs(
+    spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
+) -> DataFrame:
+    """Render PDFs of any make, long ones in small parts; a file that fails gets one `error` row.
+
+    Text and drawings need Poppler on the executors. Without it only scans give pages, and the
+    error of every other PDF says so.
+    """
+    uploads = read_table(spark, data_dir, "uploads")
+    rendered, failed = _page_digests(uploads, "pdf", tools, pages_per_part=8)
+    return rendered.drop("image_format").unionByName(failed, allowMissingColumns=True)
+
+
+def decode_photo_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the image uploads that are JPEG, TIFF or WebP by name or by content.
+
+    One row per upload, with a digest of its RGB raster or an `error`. WebP needs Pillow.
+    """
+    uploads = read_table(spark, data_dir, "uploads").where("route = 'image'")
+    typed = intake.route_by_name(uploads).withColumn("image_format", intake.image_format("content"))
+    kinds = ["jpeg", "tiff", "webp"]
+    is_photo = F.col("image_format").isin(kinds) | F.expr("substr(mime_type, 7)").isin(kinds)
+    files = typed.where(is_photo).select("upload_id", "image_format", "content")
+    decoded = photos.decode_photos(files.dropDuplicates(["upload_id"]), "upload_id")
+    digest = F.sha2("rgb", 256).alias("rgb_sha256")
+    return decoded.select("upload_id", "image_format", "width", "height", digest, "error")
+
+
 def convert_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every raster to RGB and digest it, or give the `error` that prevents it."""
     converted = pages.rasterize(read_table(spark, data_dir, "page_rasters"), pages.RASTERS)
@@ -54,7 +82,7 @@ def embed_pages(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOO
     """Store the full token matrix of each intact raster, and a report of the others."""
     rasters = read_table(spark, data_dir, "page_rasters")
     embedded = pages.embed(spread(rasters), pages.RASTERS, tools.encoder, pages.MATRIX)
-    matrices = pages.store_pages(embedded, "raster_id", new_folder(spark, "matrices"))
+    matrices, _ = pages.store_pages(embedded, "raster_id", new_folder(spark, "matrices"))
     return matrices.select(
         "raster_id",
         token_count("embeddings").alias("tokens"),
@@ -63,14 +91,16 @@ def embed_pages(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOO
     )
 
 
-def _page_digests(uploads: DataFrame, route: str, tools: Toolkit) -> DataFrame:
+def _page_digests(
+    uploads: DataFrame, route: str, tools: Toolkit, pages_per_part: int = pages.PAGES_PER_PART
+) -> tuple[DataFrame, DataFrame]:
     files = uploads.where(F.col("route") == route).select(
         "upload_id",
         F.col("route").alias("file_type"),
         intake.image_format("content").alias("image_format"),
         "content",
     )
-    parts = spread(pages.split_into_parts(files).dropDuplicates(["upload_id", "part"]))
-    rasters = pages.rasterize(parts, pages.file_parts(tools))
+    parts = pages.split_into_parts(files, pages_per_part).dropDuplicates(["upload_id", "part"])
+    rasters = pages.rasterize(deal_out(parts), pages.file_parts(tools))
     digests = rasters.withColumn("rgb_sha256", F.sha2("rgb", 256)).drop("rgb")
     return pages.store_pages(digests, "upload_id", new_folder(uploads.sparkSession, "rendered"))

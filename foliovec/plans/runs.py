@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from foliovec.functions.matrices import stats_columns
 from foliovec.operators import runs
 from foliovec.plans.setup import MAIN_COLLECTION, blank_store
-from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAGE_KEY, PAYLOAD
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder
@@ -18,14 +17,14 @@ def mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each page's token count and dimension; both are null for an unsound matrix."""
-    described = runs.describe_pages(read_table(spark, data_dir, "page_matrices"))
-    return described.select(*PAGE_KEY, "tokens", "dimension")
+    pages = read_table(spark, data_dir, "page_matrices").select(*PAGE_KEY, "embeddings")
+    return runs.page_shapes(pages)
 
 
 def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each page's shape and the minimum, maximum, mean and spread of its values."""
-    described = runs.describe_pages(spread(read_table(spark, data_dir, "page_matrices")))
-    return described.select(*PAGE_KEY, "tokens", "dimension", *stats_columns("stats"))
+    pages = read_table(spark, data_dir, "page_matrices").select(*PAGE_KEY, "embeddings")
+    return runs.describe_pages(pages).select("*", *stats_columns("stats")).drop("stats")
 
 
 def embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:

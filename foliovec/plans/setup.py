@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from foliovec.scaling.sizes import spread
 from foliovec.sinks.files import write_files
-from foliovec.sources.tables import read_table
+from foliovec.sources.tables import read_table, table_path
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.workspace import new_folder
 
@@ -21,14 +21,14 @@ def blank_store(spark: SparkSession) -> CollectionStore:
 def empty_collections(spark: SparkSession, data_dir: str) -> CollectionStore:
     """A new store with the collections of `vector_collections`, all empty."""
     store = blank_store(spark)
-    store.create(read_table(spark, data_dir, "vector_collections"))
+    store.adopt(table_path(data_dir, "vector_collections"))
     return store
 
 
 def restored_store(spark: SparkSession, data_dir: str) -> CollectionStore:
-    """A new store with the listed collections and, exactly as given, the snapshot `points`."""
-    store = empty_collections(spark, data_dir)
-    store.commit(add=spread(read_table(spark, data_dir, "points")))
+    """A new store that starts from the listed collections and the snapshot `points`."""
+    store = blank_store(spark)
+    store.adopt(table_path(data_dir, "vector_collections"), table_path(data_dir, "points"))
     return store
 
 

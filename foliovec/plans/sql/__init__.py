@@ -30,4 +30,5 @@ def statement(job: str) -> str:
 
     body = _statements()[job]
     include_views(body)
-    return "WITH " + ",\n".join([*views.values(), f"result AS (\n{body})"]) + "\nSELECT * FROM result"
+    definitions = ",\n".join([*views.values(), f"result AS (\n{body})"])
+    return f"WITH {definitions}\nSELECT * FROM result"

@@ -8,6 +8,7 @@ WITH counted AS (
     FROM vector_collections c
 )
 SELECT collection_name, c.vector_size <> 128 AND fitting > 0 AS recreated,
-    if(recreated, 128, c.vector_size) AS vector_size, if(recreated, 'COSINE', c.distance) AS distance,
+    if(recreated, 128, c.vector_size) AS vector_size,
+    if(recreated, 'COSINE', c.distance) AS distance,
     if(recreated, held, 0) AS dropped_points, if(recreated, fitting, held) AS total_vectors
 FROM counted c

@@ -10,10 +10,8 @@ p AS MATERIALIZED (
 ),
 pooled AS (
     SELECT query_id, run_id, page_number, document_id,
-        coalesce(
-            list_dot_product(x, y) / nullif(sqrt(list_dot_product(x, x) * list_dot_product(y, y)), 0),
-            0
-        ) AS pooled_score
+        sqrt(list_dot_product(x, x) * list_dot_product(y, y)) AS lengths,
+        if(lengths > 0, list_dot_product(x, y) / lengths, 0) AS pooled_score
     FROM q, p
 )
 SELECT

@@ -2,7 +2,8 @@
 SELECT
     *,
     list_transform(
-        range(1, dimension + 1), lambda d: list_avg(list_transform(embeddings, lambda t: t[d]::DOUBLE))
+        range(1, dimension + 1),
+        lambda d: list_avg(list_transform(embeddings, lambda t: t[d]::DOUBLE))
     ) AS mean_token,
     {
         'min': list_min(flatten(embeddings)::DOUBLE[]),

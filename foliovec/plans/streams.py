@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.extraction import Extractor
 from foliovec.plans import setup
+from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY
 from foliovec.sources.tables import read_table, stream_table
 from foliovec.storage.workspace import new_folder
@@ -50,7 +51,8 @@ def watch_pdf_folder(
 
 def stream_assemble_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store runs as their pages complete them; return each run's status and stored points."""
-    store, arriving = setup.blank_store(spark), stream_table(spark, data_dir, "page_matrices")
+    store, backlog = setup.blank_store(spark), read_table(spark, data_dir, "page_matrices")
+    arriving = spread(stream_table(spark, data_dir, "page_matrices"), like=backlog)
     assembly = runs.start_assembly(store, setup.MAIN_COLLECTION, arriving, _checkpoint(spark))
     assembly.awaitTermination()
     by_run = store.points().groupBy(F.col("source_id").alias("run_id"))

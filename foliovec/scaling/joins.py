@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.scaling.sizes import fits_broadcast_join, limit
+from foliovec.storage.workspace import materialize
 
 # Any key outside this many most frequent ones holds less than a 10,000th of the rows.
 _HOT_KEYS = 10_000
@@ -17,13 +18,16 @@ _PUSHED_VALUES = 20_000
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join `rows` to `lookup`, which has one row per key; `how` is inner or any left join.
+    """Join `rows` to `lookup`, which has few rows per key; `how` is inner or any left join.
 
     A lookup within Spark's broadcast limit is broadcast. Otherwise the rows of each hot key are
     salted by their `spread_by` columns over as many tasks as they need, and only that key's
-    lookup row is repeated. Rows with a null key match nothing and are spread freely.
+    lookup rows are repeated. Rows with a null key match nothing and are spread freely.
     """
     keys = list(keys)
+    if not fits_broadcast_join(lookup):
+        # The estimate for a filter or an aggregate is that of its input; storing it measures it.
+        lookup = materialize(lookup, "lookup")
     if fits_broadcast_join(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 

@@ -1,10 +1,14 @@
 """The size limits that choose between plans, and the checks against them."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from foliovec.storage import hadoop
+
 # Each limit can be changed with the Spark setting `spark.foliovec.<name>`.
 DEFAULT_LIMITS = {
     # The most that is sent to every Python worker; larger sides are joined in tiles.
@@ -17,6 +21,9 @@ DEFAULT_LIMITS = {
 
 _SMALLEST_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 64 << 20
+_INSPECTED_FILES = 16
+_FEWEST_FILES_PER_TASK = 16
+_MOST_FILES_PER_TASK = 2048
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -48,16 +55,44 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join([f"{8 * len(rows.schema)}L", *terms]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy per-row work.
+def _tasks_for_small_input(rows: DataFrame) -> int | None:
+    """Into how many tasks to deal out `rows` so that all cores work; None if that is no gain.
 
-    Spark sizes tasks by bytes, so it would give such an input to one core. An input large enough
-    to keep every core busy is returned as it is, without a shuffle.
+    Spark sizes tasks by bytes, so it gives a small input to one core however heavy the work per
+    row. An input large enough to keep every core busy is better left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
+    return tasks if tasks > 1 and size < cores * _FULL_TASK_BYTES else None
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Share a small intermediate result between all cores ahead of heavy per-row work."""
+    tasks = _tasks_for_small_input(rows)
+    return rows.repartition(tasks) if tasks else rows
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """`deal_out` the rows of a scan, unless its Parquet files have row groups for enough tasks.
+
+    A stream cannot be inspected, so it is judged by `like`: a batch read of the same files.
+    """
+    scan = rows if like is None else like
+    tasks = _tasks_for_small_input(scan)
+    files = [file for file in scan.inputFiles() if file.endswith(".parquet")] if tasks else []
+    if not tasks or len(files) > min(tasks / 2, _INSPECTED_FILES):
+        return rows
+    row_groups = sum(hadoop.row_group_count(rows.sparkSession, file) for file in files)
+    return rows.repartition(tasks) if row_groups <= tasks / 2 else rows
+
+
+def by_file_count(files: DataFrame, column: str, count: int | None = None) -> DataFrame:
+    """Size tasks by how many files they open, since the bytes of a row say nothing of that cost."""
+    count = files.count() if count is None else count
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(count / _FEWEST_FILES_PER_TASK))
+    return files.repartition(max(1, busy_cores, math.ceil(count / _MOST_FILES_PER_TASK)), column)
 
 
 def bounded_sample(rows: DataFrame, size: int, row_count: int) -> pa.Table:

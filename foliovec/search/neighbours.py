@@ -17,16 +17,16 @@ from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
 from foliovec.search.cosine import cosine_scorer
 from foliovec.search.ranking import Ranking, Scorer, by_falling_score
 from foliovec.search.vector_index import packed_vectors
-from foliovec.storage.workspace import materialize, new_folder, staged
+from foliovec.storage.workspace import materialize, new_folder
 
-_TRIAL_PAGES = 400
-_FIRST_PROBES = 4
+_TRIAL_PAGES = 500
+_FIRST_WIDTH = 8
 
 
 def similar_pages(
     points: DataFrame,
     depth: int = 5,
-    recall: float = 0.95,
+    recall: float = 0.96,
     size: int = VECTOR_SIZE,
     fanout: int = MOST_CHILDREN,
 ) -> DataFrame:
@@ -39,9 +39,9 @@ def similar_pages(
     owned = packed_vectors(spread(points), "document_id", size=size).select(
         *POINT_KEY, "vector", owner.alias("owner"), F.lit(depth).alias("depth")
     )
-    with staged(owned, "vectors") as vectors:
-        tree = CellTree.train(vectors, new_folder(points.sparkSession, "cells"), size, fanout)
-        routed = _route_widely_enough(vectors, tree, recall)
+    vectors = materialize(owned, "vectors")
+    tree = CellTree.train(vectors, new_folder(points.sparkSession, "cells"), size, fanout)
+    routed = _route_widely_enough(vectors, tree, recall)
 
     probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
     candidates = _as_neighbours(_thin_out_copies(routed, depth))
@@ -55,15 +55,16 @@ def _route_widely_enough(vectors: DataFrame, tree: CellTree, recall: float) -> D
     trial = vectors.where(F.pmod(F.xxhash64(*POINT_KEY), max(vectors.count(), 1)) < _TRIAL_PAGES)
     exact = Ranking(_other_documents(tree.size), ["neighbor_id"], POINT_KEY, ["collection_name"])
     truth = materialize(exact.search(_as_neighbours(vectors), trial), "trial")
-    probes = _FIRST_PROBES
+    width = _FIRST_WIDTH
     while True:
-        routed = materialize(tree.nearest_cells(vectors, POINT_KEY, probes), "routed")
+        routed = materialize(tree.nearest_cells(vectors, POINT_KEY, width), "routed")
         homes = _as_neighbours(routed.selectExpr(*POINT_KEY, "cells[0] AS home"))
         pairs = truth.join(homes, ["collection_name", "neighbor_id"]).join(routed, POINT_KEY)
-        found = pairs.agg(F.expr("avg(int(array_contains(cells, home)))")).first()[0]
-        if found is None or found >= recall:
-            return routed
-        probes *= 2
+        place = F.expr(f"coalesce(nullif(array_position(cells, home), 0), {width + 1})")
+        probes = pairs.agg(F.percentile_approx(place, recall)).first()[0] or 1
+        if probes <= width:
+            return routed.withColumn("cells", F.slice("cells", 1, probes))
+        width *= 4
 
 
 def _thin_out_copies(routed: DataFrame, depth: int) -> DataFrame:

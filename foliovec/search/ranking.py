@@ -25,7 +25,7 @@ from foliovec.scaling.tiles import BlockJoin
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
 _SCORE_STEP = 1e-6
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,7 @@ def _level(scores: np.ndarray) -> np.ndarray:
 
 def _best_columns(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The (row, column) places of each row's `depth` best scores; only contenders are sorted."""
-    last = scores.shape[1] - min(depths.max(), scores.shape[1])
-    cutoff = np.partition(scores, last, axis=1)[:, last] - 2 * _SCORE_STEP
+    cutoff = _reached_by(scores, min(depths.max(), scores.shape[1])) - 2 * _SCORE_STEP
     contenders = scores >= np.maximum(cutoff, np.finfo(scores.dtype).min)[:, None]
     rows, columns = np.divmod(np.flatnonzero(contenders), scores.shape[1])
     order = np.lexsort((columns, -_level(scores[rows, columns]), rows))
@@ -111,6 +110,16 @@ def _best_columns(scores: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, n
     return rows[kept], columns[kept]
 
 
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a high score that at least `count` columns reach.
+
+    Choosing among the maxima of a few groups of columns is far cheaper than among all columns.
+    """
+    groups = min(scores.shape[1], max(64, 8 * int(count)))
+    grouped = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups)
+    return np.partition(grouped.max(axis=1), groups - count, axis=1)[:, groups - count]
+
+
 def _best_of_rivals(scores: np.ndarray, rivals: pa.ChunkedArray) -> np.ndarray:
     """Rule out, in every row, all but the first best column of each list of rivals."""
     columns = pc.list_flatten(rivals).to_numpy()

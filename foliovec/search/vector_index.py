@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import packed
 from foliovec.scaling.joins import prune_scan
+from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
 from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH, cosine_scorer, query_vectors, searchable
 from foliovec.search.ranking import Ranking, by_falling_score
 from foliovec.storage.collections import shelf_of
 from foliovec.storage.tables import KeyedTable
-from foliovec.storage.workspace import materialize, staged
+from foliovec.storage.workspace import materialize, temporary_tables
 
 _ENTRIES = "collection_name string, point_id string, cell bigint, vector binary"
 _FEWEST_PROBES = 8
@@ -33,7 +34,8 @@ class VectorIndex:
         cls, points: DataFrame, folder: str, size: int = VECTOR_SIZE, fanout: int = MOST_CHILDREN
     ) -> "VectorIndex":
         """Index all collections of `points` in a new folder."""
-        with staged(packed_vectors(points, size=size), "vectors") as vectors:
+        with temporary_tables(points.sparkSession):
+            vectors = materialize(packed_vectors(spread(points), size=size), "vectors")
             CellTree.train(vectors, f"{folder}/cells", size, fanout)
             index = cls(points.sparkSession, folder, size)
             index.entries.commit(add=index._filed(vectors))

@@ -5,20 +5,17 @@ and takes brackets and commas for patterns. Document folders hold all of these.
 reading are separate steps here, so that a job can choose its files before any is opened.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from foliovec.scaling.sizes import by_file_count
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize
 
-_FEWEST_FILES_PER_TASK = 16
-_MOST_FILES_PER_TASK = 1024
 _BATCH_BYTES = 32 << 20
 
 
@@ -49,7 +46,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
         subfolders = depths[-1].where("NOT is_file")
         if not recursive or subfolders.isEmpty():
             return reduce(DataFrame.union, depths).where("is_file").drop("is_file")
-        prefixes = _deal_out(subfolders).select(F.concat("path", F.lit("/")).alias("prefix"))
+        prefixes = by_file_count(subfolders, "path").selectExpr("concat(path, '/') AS prefix")
 
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
@@ -68,17 +65,23 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
                     contents, size = [], 0
 
     schema = StructType([*paths.schema, StructField("content", BinaryType())])
-    return _deal_out(paths).mapInArrow(fetch, schema)
+    return by_file_count(paths, "path").mapInArrow(fetch, schema)
+
+
+def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Read the files that land directly in a folder as a stream, however old they are.
+
+    This is Spark's `binaryFile` source, so it misses empty files and names that start with '.'
+    or '_'. An occasional `Extractor.resume_folder` picks those up.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    files = reader.options(maxFileAge="36500d", **options).load(folder)
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS path", "modificationTime AS modified_at", "content"
+    )
 
 
 def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Read all files of a folder."""
     return read_files(list_folder(spark, folder, recursive), folder)
-
-
-def _deal_out(paths: DataFrame) -> DataFrame:
-    """Size tasks by their number of files, since the bytes of a name say nothing of its file."""
-    count = paths.count()
-    cores = paths.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(count / _FEWEST_FILES_PER_TASK))
-    return paths.repartition(max(1, busy_cores, math.ceil(count / _MOST_FILES_PER_TASK)), "path")

@@ -6,10 +6,15 @@ from foliovec.schemas import TABLES
 from foliovec.session import ship_package
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, which may be one file or a folder of files, with its declared schema."""
+    """Read a table with its declared schema."""
     ship_package(spark)
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

@@ -51,6 +51,15 @@ class CollectionStore:
             sort_by=DOCUMENT_KEY,
         )
 
+    def adopt(self, collections_path: str, points_path: str | None = None) -> None:
+        """Start a new store from existing Parquet tables, without copying or ever changing them.
+
+        They must stay in place until the first `compact`.
+        """
+        self._settings.adopt(collections_path)
+        if points_path is not None:
+            self._points.adopt(points_path)
+
     def append_table(self, name: str, schema: str) -> AppendTable:
         """Open a journal or quarantine that lives beside the collections."""
         return AppendTable(self.spark, f"{self.root}/{name}", schema)
@@ -75,13 +84,15 @@ class CollectionStore:
         wanted = keys.distinct()
         return lookup_join(self.points(), wanted, keys.columns, "left_semi", spread_by=["point_id"])
 
-    def create(self, settings: DataFrame) -> Commit:
-        """Create the collections of `settings` that are absent; never touch an existing one."""
+    def create(self, settings: DataFrame) -> DataFrame:
+        """Create, and return, the collections of `settings` that are absent; touch no other."""
         absent = settings.join(self.collections(), "collection_name", "left_anti")
-        return self._settings.commit(add=absent)
+        if not self._settings.is_new() and absent.isEmpty():
+            return absent.limit(0)
+        return self._settings.commit(add=absent).added()
 
-    def ensure(self, names: DataFrame, vector_size: int = VECTOR_SIZE) -> Commit:
-        """Create a cosine collection for every `collection_name` in `names` that is absent."""
+    def ensure(self, names: DataFrame, vector_size: int = VECTOR_SIZE) -> DataFrame:
+        """Create, and return, a cosine collection for each absent `collection_name` in `names`."""
         return self.create(_cosine_settings(names, vector_size))
 
     def require(self, collection_name: str, vector_size: int = VECTOR_SIZE) -> None:
@@ -124,7 +135,8 @@ class CollectionStore:
 
         Pass `scale=False` for vectors that have unit length already.
         """
-        replaced = self.points().join(points, POINT_KEY, "left_semi")
+        is_first = self._points.is_new()
+        replaced = None if is_first else self.points().join(points, POINT_KEY, "left_semi")
         return self.commit(add=self.scaled(points) if scale else points, remove=replaced)
 
     def delete_documents(self, documents: DataFrame) -> Commit:
@@ -132,8 +144,8 @@ class CollectionStore:
         return self.commit(remove=self.points_of(documents.select(DOCUMENT_KEY)))
 
     def compact(self) -> list[str]:
-        """Rewrite the points without removed rows; return the folders no longer needed."""
-        return self._points.compact()
+        """Rewrite the store without removed rows; return the folders no longer needed."""
+        return self._settings.compact() + self._points.compact()
 
     def scaled(self, points: DataFrame) -> DataFrame:
         """Return `points` with their vectors as their collections keep them."""

@@ -42,6 +42,10 @@ class Folder:
         scheme = _ARROW_SCHEMES.get(scheme, scheme)
         return fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
 
+    @cached_property
+    def _known_folders(self) -> set[str]:
+        return set()
+
     def entries(self, subfolder: str = "") -> list[fs.FileInfo]:
         """List what lies directly in the folder or a subfolder; nothing if it is missing."""
         filesystem, root = self._mount
@@ -65,7 +69,9 @@ class Folder:
         # Object stores publish a file when it is closed; real file systems need a rename.
         if filesystem.type_name in ("local", "hdfs"):
             parent = target.rpartition("/")[0]
-            filesystem.create_dir(parent)
+            if parent not in self._known_folders:
+                filesystem.create_dir(parent)
+                self._known_folders.add(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}.part"
         with filesystem.open_output_stream(draft, compression=None) as stream:
             stream.write(content)

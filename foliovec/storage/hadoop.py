@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark itself is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file; it is an error if it exists."""
     filesystem, location = locate(spark, path)
-    stream = filesystem.create(location, False)
-    try:
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """Return the content of a small file, or None if it does not exist."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """Return the number of row groups of a Parquet file: the most tasks that can share it."""
+    jvm = spark._jvm
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()

@@ -6,89 +6,85 @@ A batch whose label is already there is not written again, which makes replays h
 A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliovec.storage import hadoop
+from foliovec.storage.workspace import write_parquet
 
 _MARKER = "_COMMITTED"
 _ADDED = "removed=false"
 _REMOVED = "removed=true"
-_SNAPSHOT = "snapshot"
+_SNAPSHOT = "_snapshot"
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """Return a frame without rows, which the optimizer drops from any join or union."""
-    return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS r) LIMIT 0")
+class Commit(NamedTuple):
+    """One change to a `KeyedTable`: functions that read back what it added and what it removed."""
 
+    added: Callable[[], DataFrame]
+    removed: Callable[[], DataFrame]
 
-def _number(batch: str) -> int:
-    return int(batch.removeprefix("batch=").partition("-")[0])
-
-
-def _label(batch: str) -> str:
-    return batch.partition("-")[2]
-
-
-class _Batches:
-    """The batch folders of one table."""
 
+class _BatchedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
         self.schema = schema
 
-    def holding(self, entry: str) -> list[str]:
+    def _batches_with(self, entry: str) -> list[str]:
         paths = hadoop.glob(self.spark, f"{self.folder}/batch=*/{entry}")
         return sorted(path.split("/")[-2] for path in paths)
 
-    def committed(self) -> list[str]:
-        return self.holding(_MARKER)
+    def _all_folders(self) -> list[str]:
+        return sorted(hadoop.glob(self.spark, f"{self.folder}/batch=*"))
 
-    def labelled(self, label: str | None) -> str | None:
-        if not label:
+    def _labelled(self, label: str | None) -> str | None:
+        if label is None:
             return None
-        return next((batch for batch in self.committed() if _label(batch) == label), None)
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label, re.ASCII):
+            raise ValueError(f"A label must be usable as a folder name, unlike {label!r}")
+        return next((b for b in self._batches_with(_MARKER) if _label(b) == label), None)
 
-    def write(self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> str:
-        started = hadoop.glob(self.spark, f"{self.folder}/batch=*")
-        number = 1 + max((_number(path.split("/")[-1]) for path in started), default=0)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _write(self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> str:
+        started = (folder.split("/")[-1].removeprefix("batch=") for folder in self._all_folders())
+        number = 1 + max((int(name.partition("-")[0]) for name in started), default=0)
         batch = f"batch={number:09d}-{label or ''}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{batch}")
+        write_parquet(rows, f"{self.folder}/{batch}", partition_by)
         hadoop.write_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}", b"")
         return batch
 
-    def scan(self, subfolders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, batch string"
+    def _scan(self, subfolders: Sequence[str], partitions: str) -> DataFrame:
+        schema = f"{self.schema}, {partitions}"
         if not subfolders:
-            return empty_frame(self.spark, schema)
+            # The optimizer drops this form of an empty table from any join or union.
+            return self.spark.sql(f"SELECT r.* FROM (SELECT NULL::struct<{schema}> AS r) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(f"{self.folder}/{subfolder}" for subfolder in subfolders))
 
 
-class AppendTable:
-    """A table that only gains rows: a journal, a quarantine, a list of alerts."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._batches = _Batches(spark, folder, schema)
+class AppendTable(_BatchedTable):
+    """A table that only gains rows: a journal, a log, a list of alerts."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, unless a batch with this label is there; return the stored batch."""
-        batches = self._batches
-        typed = rows.to(StructType.fromDDL(batches.schema))
-        batch = batches.labelled(label) or batches.write(typed, label)
-        return batches.scan([batch]).drop("batch")
+        batch = self._labelled(label) or self._write(self._typed(rows), label)
+        return self._scan([batch], "batch string").drop("batch")
 
     def read(self) -> DataFrame:
         """Return the rows stored so far; later batches do not show up in the result."""
-        return self._batches.scan(self._batches.committed()).drop("batch")
+        return self._scan(self._batches_with(_MARKER), "batch string").drop("batch")
 
 
-class KeyedTable:
+class KeyedTable(_BatchedTable):
     """A table whose rows can be replaced and removed by key.
 
     A batch lists the keys it removes beside the rows it adds, so a change costs as much as
@@ -105,90 +101,98 @@ class KeyedTable:
         shelf: Column | None = None,
         sort_by: Sequence[str] = (),
     ):
-        self._batches = _Batches(spark, folder, f"{schema}, removed boolean, shelf int")
-        self._schema = schema
+        super().__init__(spark, folder, schema)
         self._key = list(key)
-        self._shelf = F.lit(0) if shelf is None else shelf
+        self._shelf = F.lit(0) if shelf is None else shelf.cast("int")
         self._sort_by = list(sort_by)
 
+    def is_new(self) -> bool:
+        """Tell whether the table has never held anything."""
+        return not self._batches_with(_MARKER) and self._base() is None
+
+    def adopt(self, parquet_path: str) -> None:
+        """Start a new table from the rows of an existing one, which is read but never changed."""
+        if not self.is_new():
+            raise ValueError(f"{self.folder} is in use already")
+        base = hadoop.qualify(self.spark, parquet_path)
+        hadoop.write_bytes(self.spark, f"{self.folder}/_BASE", base.encode())
+
     def commit(
         self,
         add: DataFrame | None = None,
         remove: DataFrame | None = None,
         label: str | None = None,
-    ) -> "Commit":
+    ) -> Commit:
         """Remove the keys of `remove`, then add the rows of `add`, as one atomic change.
 
         A key of `add` must be new or be listed in `remove`. Columns that a frame lacks are null.
         """
-        changes = self._marked(add, False).unionByName(self._marked(remove, True))
-        return Commit(self, self._batches.labelled(label) or self._write(changes, label))
-
-    def put(self, rows: DataFrame, label: str | None = None) -> "Commit":
+        sides = [
+            self._typed(rows).withColumn("removed", F.lit(removed))
+            for rows, removed in ((add, False), (remove, True))
+            if rows is not None
+        ]
+        return self._commit(reduce(DataFrame.union, sides), label)
+
+    def put(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Insert or replace rows with distinct keys, without looking at what is stored."""
         if self.is_new():
             return self.commit(add=rows, label=label)
-        both = self._marked(rows, False).withColumn("removed", F.explode(F.lit([True, False])))
+        both = self._typed(rows).selectExpr("*", "explode(array(true, false)) AS removed")
         values = (name for name in both.columns if name not in {*self._key, "removed"})
-        changes = both.withColumns({name: F.expr(f"if(removed, NULL, {name})") for name in values})
-        return Commit(self, self._batches.labelled(label) or self._write(changes, label))
+        blanks = {name: F.expr(f"if(removed, NULL, {name})") for name in values}
+        return self._commit(both.withColumns(blanks), label)
 
     def read(self, shelves: Sequence[Column | int] | None = None) -> DataFrame:
         """Return the current rows, of some shelves or of all; later commits do not change them."""
-        live = self._live_batches()
-        rows, removed = self._scan(live, _ADDED), self._scan(live, _REMOVED)
+        committed = self._batches_with(_MARKER)
+        start = max((batch for batch in committed if _label(batch) == _SNAPSHOT), default="")
+        live = [batch for batch in committed if batch >= start]
+        rows = self._side(live, _ADDED)
+        if not start and (base := self._base()):
+            adopted = self.spark.read.schema(self.schema).parquet(base)
+            rows = rows.union(adopted.select("*", F.lit(""), F.lit(False), self._shelf))
         if shelves is not None:
-            rows, removed = (side.where(F.col("shelf").isin(shelves)) for side in (rows, removed))
-        same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self._key)
-        hidden = F.expr(f"{same_key} AND kept.batch < gone.batch")
-        current = rows.alias("kept").join(removed.alias("gone"), hidden, "left_anti")
-        return current.drop("removed", "shelf", "batch")
-
-    def is_new(self) -> bool:
-        """Tell whether nothing has been committed yet."""
-        return not self._batches.committed()
+            rows = rows.where(F.col("shelf").isin(shelves))
+        if removing := set(live).intersection(self._batches_with(_REMOVED)):
+            same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self._key)
+            hidden = F.expr(f"{same_key} AND kept.batch < gone.batch")
+            gone = self._side(sorted(removing), _REMOVED).alias("gone")
+            rows = rows.alias("kept").join(gone, hidden, "left_anti")
+        return rows.drop("batch", "removed", "shelf")
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one batch and return the folders this supersedes.
 
         Running readers may still use those folders, so removing them is left to the caller.
         """
+        superseded = self._all_folders()
         rows = self.read().hint("rebalance", *self._sort_by)
-        snapshot = self._write(self._marked(rows, False), _SNAPSHOT)
-        folders = hadoop.glob(self._batches.spark, f"{self._batches.folder}/batch=*")
-        return sorted(folder for folder in folders if not folder.endswith(snapshot))
+        self._write_changes(rows.withColumn("removed", F.lit(False)), _SNAPSHOT)
+        return superseded
 
-    def _marked(self, rows: DataFrame | None, removed: bool) -> DataFrame:
-        if rows is None:
-            rows = empty_frame(self._batches.spark, self._schema)
-        return rows.to(StructType.fromDDL(self._schema)).withColumn("removed", F.lit(removed))
+    def _base(self) -> str | None:
+        pointer = hadoop.read_bytes(self.spark, f"{self.folder}/_BASE")
+        return pointer and pointer.decode()
 
-    def _write(self, changes: DataFrame, label: str | None) -> str:
-        shelved = changes.withColumn("shelf", self._shelf.cast("int"))
-        ordered = shelved.sortWithinPartitions("removed", "shelf", *self._sort_by)
-        return self._batches.write(ordered, label, ["removed", "shelf"])
+    def _commit(self, changes: DataFrame, label: str | None) -> Commit:
+        batch = self._labelled(label) or self._write_changes(changes, label)
 
-    def _live_batches(self) -> list[str]:
-        committed = self._batches.committed()
-        start = max((batch for batch in committed if _label(batch) == _SNAPSHOT), default="")
-        return [batch for batch in committed if batch >= start]
-
-    def _scan(self, batches: Sequence[str], side: str) -> DataFrame:
-        present = sorted(set(batches).intersection(self._batches.holding(side)))
-        return self._batches.scan([f"{batch}/{side}" for batch in present])
+        def read_back(side: str) -> DataFrame:
+            return self._side([batch], side).drop("batch", "removed", "shelf")
 
+        return Commit(partial(read_back, _ADDED), partial(read_back, _REMOVED))
 
-@dataclass(frozen=True)
-class Commit:
-    """One change to a `KeyedTable`, read back from storage."""
+    def _write_changes(self, changes: DataFrame, label: str | None) -> str:
+        shelved = changes.withColumn("shelf", self._shelf)
+        ordered = shelved.sortWithinPartitions("removed", "shelf", *self._sort_by)
+        return self._write(ordered, label, ["removed", "shelf"])
 
-    table: KeyedTable
-    batch: str
+    def _side(self, batches: Sequence[str], side: str) -> DataFrame:
+        present = sorted(set(batches).intersection(self._batches_with(side)))
+        subfolders = [f"{batch}/{side}" for batch in present]
+        return self._scan(subfolders, "batch string, removed boolean, shelf int")
 
-    def added(self) -> DataFrame:
-        """Return the rows that the change stored."""
-        return self.table._scan([self.batch], _ADDED).drop("removed", "shelf", "batch")
 
-    def removed(self) -> DataFrame:
-        """Return the keys that the change removed, with the columns they were given with."""
-        return self.table._scan([self.batch], _REMOVED).drop("removed", "shelf", "batch")
+def _label(batch: str) -> str:
+    return batch.partition("-")[2]

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foliovec.storage import hadoop
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,9 +29,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/foliovec/{name}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Like `new_folder`, for an intermediate result that `temporary_tables` may remove."""
+    folder = new_folder(spark, name)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `rows` to a folder that must not exist yet."""
+    # Embedding values hardly ever repeat, so building a dictionary of them only costs time.
+    writer = rows.write.option("parquet.enable.dictionary#vector.list.element", "false")
+    writer.partitionBy(*partition_by).parquet(folder)
+
+
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    write_parquet(rows, folder, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -38,15 +55,22 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike `checkpoint()`, the result is columnar and of known size, so later steps read only
     the columns they need and Spark can choose their join strategy.
     """
-    return write_table(rows, new_folder(rows.sparkSession, name))
+    return write_table(rows, temporary_folder(rows.sparkSession, name))
 
 
 @contextmanager
-def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Materialize `rows` for the length of a `with` block, then remove that copy."""
-    folder = new_folder(rows.sparkSession, name)
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the intermediate results made within it, and nothing else.
+
+    Use it around work whose results are stored elsewhere. Outside such a block the tables stay,
+    like Spark's own checkpoints, because a DataFrame that was returned may still read them.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
     try:
-        yield write_table(rows, folder)
+        yield
     finally:
-        filesystem, location = hadoop.locate(rows.sparkSession, folder)
-        filesystem.delete(location, True)
+        _made_in_scope.reset(outer)
+        for folder in made:
+            filesystem, location = hadoop.locate(spark, folder)
+            filesystem.delete(location, True)

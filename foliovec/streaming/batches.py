@@ -1,11 +1,12 @@
 """Run a batch job on each micro-batch of a stream, with its effects applied exactly once."""
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foliovec.storage.workspace import temporary_tables
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -22,11 +23,12 @@ def for_each_batch(
 
     def run(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f"{hashlib.sha256(query_id.encode()).hexdigest()[:12]}.{batch_id}"
+        label = f"{query_id}.{batch_id}"
         # Computing every row once advances the stream's state even if all steps are skipped.
         rows.persist().count()
         try:
-            handle(rows, label)
+            with temporary_tables(rows.sparkSession):
+                handle(rows, label)
         finally:
             rows.unpersist()
 

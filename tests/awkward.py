@@ -85,7 +85,8 @@ def _points(rng):
     filled = [name for name in TARGETS if name not in ("pages_spare", "Pages_Main", "a/b=ü*")]
     points = {}
     for _ in range(330):
-        key = rng.choice([*filled, "pages_trial", "unlisted"]), f"{rng.choice('pPé😀')}{rng.randrange(60)}"
+        collection = rng.choice([*filled, "pages_trial", "unlisted"])
+        key = collection, f"{rng.choice('pPé😀')}{rng.randrange(60)}"
         vector = rng.choice([BLANK, BLANK, _vector(rng), _vector(rng), rng.choice(shared)])
         points[key] = _payload(rng) | {"vector": _odd_vector(rng) if rng.random() < 0.2 else vector}
     chain = [_vector(rng) for _ in range(31)]
@@ -139,7 +140,8 @@ def _odd_matrices(rng):
 
 
 def _page_matrices(rng):
-    names = ["a.pdf", "dir/a.PDF", "a.b.png", ".hidden", "b.", "dir/", "../up.pdf", "ü [1]%20,*.pdf"]
+    names = ["a.pdf", "dir/a.PDF", "a.b.png", ".hidden", "b.", "dir/", "../up.pdf"]
+    names.append("ü [1]%20,*.pdf")
     odd, pages = _odd_matrices(rng), []
     for run_id in range(60):
         numbers = rng.choice([[1], [1, 2], [1, 2, 3], [1, 2, 3], [2, 3], [0, 1], [1, 3]])
@@ -198,7 +200,8 @@ def _uploads(rng):
         "pdf": ["a.pdf", "B.PDF", ".pdf", "dir.png/ü.Pdf"],
         "image": ["a.png", "b.JPG", "c.jpeg", ".bmp", "d.tiff", "e.webp"],
     }
-    misnamed = [None, "", "pdf", "a.pdf ", "a.pdf\n", "a.tif", "a.TİFF", "a.", "a.png/", "a.png", "a.pdf"]
+    misnamed = [None, "", "pdf", "a.pdf ", "a.pdf\n", "a.tif", "a.TİFF", "a.", "a.png/"]
+    misnamed += ["a.png", "a.pdf"]
     long_scan = [picture(n, 2, 2) for n in range(150)]
     fixed = {0: scan, 1: pdf(long_scan), 2: pdf(long_scan, damaged_page=140)}
     uploads = []
@@ -251,7 +254,8 @@ def _page_rasters(rng):
     return rasters
 
 
-_STEMS = ["done", "old", "gap", "cut", "stale", "bad json", "new", "a_page_2", "x.pdf", "ü [1]%20,+"]
+_STEMS = ["done", "old", "gap", "cut", "stale", "bad json", "new"]
+_STEMS += ["a_page_2", "x.pdf", "ü [1]%20,+"]
 _OTHER_NAMES = [".hidden.pdf", "_under.pdf", ".pdf", "UPPER.PDF", "sub/new.pdf", "no suffix", "*"]
 _FOLDER_FILES = [
     (path, at(10), pdf([picture(n), picture(n, 30, 4, 1)]))
@@ -263,8 +267,8 @@ _FOLDER_FILES = [
     ("notes.txt.gz", at(10), b"not compressed at all"),
 ]
 _REQUESTED = [path for path, _, _ in _FOLDER_FILES] + ["done.pdf"] * 12
-_REQUESTED += ["DONE.pdf", "done.pdf ", "done", "*.pdf", "", "sub", "./done.pdf", "sub/../done.pdf"]
-_REQUESTED += ["/done.pdf", "sub//new.pdf", "done.pdf/", "done.pdf/x", "x" * 300, "a\0b"]
+_REQUESTED += ["DONE.pdf", "done.pdf ", "done", "*.pdf", "", "sub", "./done.pdf"]
+_REQUESTED += ["sub/../done.pdf", "/done.pdf", "sub//new.pdf", "done.pdf/", "done.pdf/x", "x" * 300, "a\0b"]
 
 _PAGE = npy(np.arange(256).reshape(2, 128) / 64)
 _EXPORTS = {

@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the per-file and per-page rules, sharing no code with the library."""
+"""Slow and obvious versions of the rules for files and pages, sharing no code with the library."""
 
 import io
 import json
@@ -53,7 +53,8 @@ def _pdf_pages(content):
             int(words[words.index(name) + 1]) for name in (b"/Width", b"/Height", b"/Length")
         )
         pixels = zlib.decompress(content[image.end() : image.end() + length])
-        pages.append(raster_rgb("RGB" if b"/DeviceRGB" in words else "L", width, height, pixels, b""))
+        mode = "RGB" if b"/DeviceRGB" in words else "L"
+        pages.append(raster_rgb(mode, width, height, pixels, b""))
     return pages if all(page is not None for page in pages) else []
 
 

@@ -28,7 +28,8 @@ def png(pixels, filters=(0, 1, 2, 3, 4), palette=None):
         kind, above, row = filters[y % len(filters)], rows[y], rows[y + 1]
         data.append(kind)
         for x in range(channels, len(row)):
-            data.append((row[x] - predict(kind, row[x - channels], above[x], above[x - channels])) % 256)
+            predicted = predict(kind, row[x - channels], above[x], above[x - channels])
+            data.append((row[x] - predicted) % 256)
     colour_type = 3 if palette else _PNG_COLOUR_TYPES[channels]
     deflated = zlib.compress(data)
     chunks = [

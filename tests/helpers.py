@@ -93,7 +93,7 @@ def is_close(actual, expected):
 
 
 def assert_same_rows(actual, expected):
-    """Compare on the columns of `expected`, in any order, with floats equal to float32 precision."""
+    """Compare on the columns of `expected`, in any order, and to float32 precision."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
     inexact = (float, list, dict, np.ndarray)

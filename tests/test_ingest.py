@@ -149,7 +149,8 @@ def test_replace_documents(spark, data_dir):
     before, expected = Counter(map(document, load(data_dir, "points"))), []
     for key, sent in accepted_by_document(data_dir).items():
         last = max(sent, key=lambda u: (u["received_at"], u["upload_id"]))
-        expected.append((*key, last["upload_id"], last["filename"], before[key], len(last["pages"])))
+        counts = before[key], len(last["pages"])
+        expected.append((*key, last["upload_id"], last["filename"], *counts))
     assert sorted(jobs.replace_documents(spark, data_dir).collect()) == sorted(expected)
 
 

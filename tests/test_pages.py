@@ -128,7 +128,8 @@ def test_a_long_pdf_is_shared_between_tasks(spark):
     parts = pages.split_into_parts(files, pages_per_part=7).repartition(8, "name", "part")
     rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
     rows = by_key(rendered.withColumn("task", F.spark_partition_id()), "page_number")
-    assert [rows[n + 1]["rgb"] for n in range(50)] == [picture(n, 2, 2).tobytes() for n in range(50)]
+    expected = {n + 1: picture(n, 2, 2).tobytes() for n in range(50)}
+    assert {number: row["rgb"] for number, row in rows.items()} == expected
     assert len({row["task"] for row in rows.values()}) > 3
 
 
@@ -154,5 +155,6 @@ def test_unreadable_files_are_reported(spark, tmp_path):
     rows = [("good", "pdf", pdf([picture(0)])), ("bad", "pdf", pdf([picture(0)] * 2, 2))]
     parts = pages.split_into_parts(frame(spark, FILE, rows))
     rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
-    assert values(pages.store_pages(rendered, "name", str(tmp_path)), "name") == ["good"]
+    sound, _ = pages.store_pages(rendered, "name", str(tmp_path))
+    assert values(sound, "name") == ["good"]
     assert values(spark.read.parquet(str(tmp_path / "failures")), "name") == ["bad"]

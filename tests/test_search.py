@@ -107,9 +107,10 @@ def test_approx_maxsim_search(spark, data_dir):
 
 
 def points_of(vectors, collection="main", document=str):
+    shared = {"collection_name": collection}
     return [
-        {"collection_name": collection, "point_id": f"p{n}", "vector": v, "document_id": document(n)}
-        for n, v in enumerate(np.float32(vectors).tolist())
+        shared | {"point_id": f"p{n}", "vector": vector, "document_id": document(n)}
+        for n, vector in enumerate(np.float32(vectors).tolist())
     ]
 
 
@@ -164,7 +165,8 @@ def test_neighbours_with_a_dominant_blank_page_and_a_dominant_document(spark):
 def test_late_score_by_hand(spark):
     page = {"run_id": 1, "page_number": 1, "embeddings": [[1.0, 2.0], [3.0, 6.0]]}
     query = {"query_id": 1, "embeddings": [[1.0, 0.0], [0.0, 1.0]]}
-    pages, queries = frame(spark, "page_matrices", [page] * 2), frame(spark, "search_queries", [query])
+    pages = frame(spark, "page_matrices", [page] * 2)
+    queries = frame(spark, "search_queries", [query])
     assert values(tokens.best_pages(pages, queries, size=2), "score") == [9]
 
 
