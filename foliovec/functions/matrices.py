@@ -41,15 +41,14 @@ def matrix_fault(matrix: ColumnOrName, size: int) -> Column:
     )
 
 
-def mean_pool(matrix: ColumnOrName) -> Column:
-    """The unweighted mean of the tokens, in double precision and not rescaled."""
-    count = token_count(matrix).cast("double")
-    return F.aggregate(
-        matrix,
-        F.array_repeat(F.lit(0.0), token_size(matrix)),
-        lambda sums, token: F.zip_with(sums, token, lambda total, x: total + x),
-        lambda sums: F.transform(sums, lambda total: total / count),
-    )
+def mean_pool(matrix: ColumnOrName, values: int | None = None) -> Column:
+    """The unweighted mean of the tokens, or its first `values`, in double precision."""
+    count, first = token_count(matrix).cast("double"), F.get(matrix, 0)
+
+    def mean_at(_: Column, index: Column) -> Column:
+        return F.aggregate(matrix, F.lit(0.0), lambda total, token: total + token[index]) / count
+
+    return F.transform(first if values is None else F.slice(first, 1, values), mean_at)
 
 
 def stats_columns(stats: str) -> list[Column]:

@@ -1,12 +1,15 @@
 """Turn search scores into the probability that a page is relevant, by logistic regression."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliovec.scaling.sizes import bounded_sample
 from foliovec.scaling.sums import sum_over_batches
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.search.evaluation import best_grades
@@ -19,6 +22,7 @@ FEATURES = ("token_score", "pooled_score")
 
 # Each feature's weight costs half its square; the intercept is free.
 _PENALTY = np.diag([1.0, 1.0, 0.0])
+_SAMPLE_SIZE = 4096
 _MOST_STEPS = 100
 _SETTLED_STEP = 1e-6
 
@@ -62,39 +66,48 @@ def graded_examples(
 
 
 def calibrate(examples: DataFrame) -> Calibration:
-    """Fit by Newton's method, which reaches full precision in a handful of passes.
+    """Fit by Newton's method, started from a sample so that few passes over all rows are needed.
 
     If all examples agree, the intercept is infinite and the probability exactly 0 or 1.
     """
+    examples = examples.select("relevant", *FEATURES)
     relevant, count = examples.agg(F.count_if("relevant"), F.count("*")).first()
     if relevant in (0, count):
         return Calibration(np.array([0, 0, np.inf if relevant else -np.inf]))
 
     weights = np.array([0, 0, np.log(relevant / (count - relevant))])
+    sample = bounded_sample(examples, _SAMPLE_SIZE, count)
+    if len(sample["relevant"].unique()) == 2:
+        weights = _minimise(lambda trial: _log_loss(trial, sample), weights)
+
+    def over_all_rows(trial: np.ndarray) -> np.ndarray:
+        return sum_over_batches(examples, partial(_log_loss, trial), (13,))
+
+    return Calibration(_minimise(over_all_rows, weights))
+
+
+def _minimise(log_loss: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Take Newton steps on the penalised loss, halving any step that overshoots."""
     step, lowest = np.zeros(3), np.inf
     for _ in range(_MOST_STEPS):
-        loss, gradient, curvature = _derivatives(examples, weights - step)
-        if loss > lowest * (1 + 1e-12):
+        trial = weights - step
+        loss, gradient, curvature = np.split(log_loss(trial), [1, 4])
+        penalised = loss[0] + trial @ _PENALTY @ trial / 2
+        if penalised > lowest * (1 + 1e-12):
             step /= 2
             continue
-        weights, lowest = weights - step, loss
-        step = np.linalg.solve(curvature, gradient)
+        weights, lowest = trial, penalised
+        step = np.linalg.solve(curvature.reshape(3, 3) + _PENALTY, gradient + _PENALTY @ trial)
         if np.abs(step).max() < _SETTLED_STEP:
             break
-    return Calibration(weights - step)
-
-
-def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The penalised log loss at `weights`, with its gradient and Hessian."""
+    return weights - step
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        x = np.column_stack([*(batch[name].to_numpy() for name in FEATURES), np.ones(len(batch))])
-        y = batch["relevant"].to_numpy(zero_copy_only=False)
-        margins = x @ weights
-        chances = np.exp(-np.logaddexp(0, -margins))
-        loss = np.sum(np.logaddexp(0, margins) - y * margins)
-        return np.hstack([loss, (chances - y) @ x, (x.T * chances * (1 - chances) @ x).ravel()])
 
-    sums = sum_over_batches(examples.select("relevant", *FEATURES), summarize, (13,))
-    pull = _PENALTY @ weights
-    return sums[0] + weights @ pull / 2, sums[1:4] + pull, sums[4:].reshape(3, 3) + _PENALTY
+def _log_loss(weights: np.ndarray, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The summed log loss, its 3 first and its 9 second derivatives, in one flat array."""
+    x = np.column_stack([*(rows[name].to_numpy() for name in FEATURES), np.ones(len(rows))])
+    y = rows["relevant"].to_numpy(zero_copy_only=False)
+    margins = x @ weights
+    chances = np.exp(-np.logaddexp(0, -margins))
+    loss = np.sum(np.logaddexp(0, margins) - y * margins)
+    return np.hstack([loss, (chances - y) @ x, (x.T * chances * (1 - chances) @ x).ravel()])

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliovec.functions.times import utc_day
-from foliovec.operators.writes import admit, check_writes
+from foliovec.operators.writes import check_writes, latest_points, quarantine
+from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.ordering import carry_forward
 from foliovec.schemas import DOCUMENT_KEY, POINT_KEY
@@ -63,11 +64,12 @@ def apply_changes(
         "new.collection_name = past.collection_name AND new.point_id = past.point_id "
         "AND (past.written_at, past.source_id) > (new.written_at, new.source_id)"
     )
-    admitted = admit(store, writes, label).alias("new")
+    checked = check_writes(writes, store.collections())
+    latest = latest_points(checked.where("reason IS NULL")).alias("new")
     requests = deletes.select(*DOCUMENT_KEY, "requested_at")
     earlier_requests = past.where("requested_at IS NOT NULL").select(requests.columns)
-    with temporary_tables(store.spark):
-        written = materialize(admitted.join(past.alias("past"), superseded, "left_anti"), "written")
+    with temporary_tables(store.spark), alongside(store.spark, quarantine, store, checked, label):
+        written = materialize(latest.join(past.alias("past"), superseded, "left_anti"), "written")
         added, removed = net_changes(store.points(), written, requests.union(earlier_requests))
         commit = store.commit(store.scaled(added), removed, label)
         last = requests.groupBy(DOCUMENT_KEY).agg(F.max("requested_at").alias("requested_at"))

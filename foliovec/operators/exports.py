@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foliovec.functions import names
 from foliovec.operators.runs import describe_pages, page_shapes
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import by_file_count, spread
+from foliovec.scaling.sizes import spread, tasks_for_files
 from foliovec.schemas import PAGE_KEY
 from foliovec.sinks.files import saving
 from foliovec.sources.exports import with_matrix
@@ -70,7 +70,7 @@ def export_manifests(pages: DataFrame, folder: str, report_folder: str) -> Expor
         runs = materialize(run_manifests(pages), "manifests")
         left_out = write_table(_left_out(runs), f"{report_folder}/left_out")
         chosen = runs.join(left_out, "run_id", "left_anti").drop("is_sound", "last_page")
-        saved = saving_manifests(by_file_count(chosen, "run_id", runs.count()), folder)
+        saved = saving_manifests(chosen.repartition(tasks_for_files(runs), "run_id"), folder)
         return Export(write_table(saved, f"{report_folder}/written"), left_out)
 
 
@@ -110,15 +110,10 @@ def _per_run(shaped: DataFrame, *extra: Column) -> DataFrame:
 
 def _left_out(runs: DataFrame) -> DataFrame:
     newest = runs.where("is_sound").groupBy("pdf_name").agg(F.max("run_id").alias("newest"))
-    longest_name = F.greatest(
-        F.octet_length(names.manifest_file("pdf_name")),
-        F.octet_length(names.page_file("pdf_name", "last_page")),
-    )
-    unwritable = (longest_name > names.MAX_NAME_BYTES) | F.col("pdf_name").contains("\0")
     reason = (
         F.when(~F.col("is_sound"), "bad_page")
         .when(F.col("run_id") != F.col("newest"), "shared_stem")
-        .when(unwritable, "unwritable_name")
+        .when(~names.is_exportable("pdf_name", "last_page"), "unwritable_name")
     )
     ranked = lookup_join(runs, newest, ["pdf_name"], "left", spread_by=["run_id"])
     return ranked.select("run_id", "pdf_name", reason.alias("reason")).where("reason IS NOT NULL")

@@ -21,13 +21,15 @@ from foliovec.operators import pages
 from foliovec.operators.export_folders import export_status
 from foliovec.operators.exports import outline_aggregates, page_list, saving_manifests
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import by_file_count
+from foliovec.scaling.sizes import tasks_for_files
 from foliovec.sinks.files import npy_bytes, saving
 from foliovec.sources.exports import MANIFEST_PAGES
 from foliovec.sources.folders import list_folder, read_files, read_folder
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import materialize, new_folder, temporary_tables
 
+NOT_FOUND = "not_found"
+
 _PAGES = (
     "path string, pdf_name string, page_number int, total_pages int, page_file string, "
     f"tokens int, dimension int, stats {STATS}, avg_embedding array<float>, device string"
@@ -73,17 +75,17 @@ class Extractor:
     def extract_folder(self, input_folder: str) -> Extracted:
         """Extract every PDF directly in a folder. A missing or empty folder means no work."""
         pdfs = folder_pdfs(list_folder(self.spark, input_folder))
-        return self.extract(read_files(pdfs, input_folder))
+        return self._extract_paths(pdfs, input_folder)
 
     def extract_named(self, input_folder: str, requests: DataFrame) -> DataFrame:
         """Extract the files whose path is a `file_name` of `requests`, each once, unlisted.
 
         Adds `status` ('extracted', 'unreadable' or 'not_found') and a summary to each request.
+        Of readable files that share a stem, the one with the last path gets the output.
         """
         wanted = requests.select(F.col("file_name").alias("path")).distinct()
-        files = read_files(wanted.withColumn("pdf_name", names.stem("path")), input_folder)
-        absent = F.when(F.col("content").isNull(), "not_found")
-        done = self.extract(files.withColumn("error", absent))
+        named = wanted.withColumn("pdf_name", names.stem("path"))
+        done = self._extract_paths(named, input_folder, names_clash=True)
         extracted = done.pages.groupBy("path").agg(
             F.lit("extracted").alias("status"),
             F.max("total_pages").alias("total_pages"),
@@ -92,7 +94,7 @@ class Extractor:
             F.max("stats.max").alias("max_value"),
         )
         failed = done.unreadable.selectExpr(
-            "path", "if(error = 'not_found', error, 'unreadable') AS status"
+            "path", f"if(error = '{NOT_FOUND}', error, 'unreadable') AS status"
         )
         outcomes = extracted.unionByName(failed, allowMissingColumns=True)
         outcomes = outcomes.withColumnRenamed("path", "file_name")
@@ -115,7 +117,7 @@ class Extractor:
         compared = folder_pdfs(inputs).join(complete, up_to_date, "left")
         plan = materialize(compared.select("path", "pdf_name", "declared_pages"), "plan")
         pending = plan.where("declared_pages IS NULL").drop("declared_pages")
-        done = self.extract(read_files(pending, input_folder))
+        done = self._extract_paths(pending, input_folder)
         return (
             plan.where("declared_pages IS NOT NULL")
             .selectExpr("path", "'skipped' AS action", "declared_pages AS total_pages")
@@ -124,24 +126,39 @@ class Extractor:
         )
 
     def extract(self, pdfs: DataFrame, label: str | None = None) -> Extracted:
-        """Extract `pdfs` (`path`, `pdf_name`, `content`), once per `label` if there is one.
-
-        Of readable files that share a `pdf_name`, the one with the last path gets the output;
-        the pages of the others are logged without a `page_file`.
-        """
+        """Extract `pdfs` (`path`, distinct `pdf_name`, `content`), once per `label` if given."""
+        return self._extract(pdfs, tasks_for_files(pdfs), label)
+
+    def _extract_paths(self, paths: DataFrame, folder: str, names_clash: bool = False) -> Extracted:
+        tasks = tasks_for_files(paths)
+        absent = F.when(F.col("content").isNull(), NOT_FOUND)
+        pdfs = read_files(paths, folder, tasks).withColumn("error", absent)
+        return self._extract(pdfs, tasks, names_clash=names_clash)
+
+    def _extract(
+        self, pdfs: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
+    ) -> Extracted:
         files = pdfs.drop("modified_at").withColumn("file_type", F.lit("pdf"))
-        parts = pages.split_into_parts(files).repartition("path", "part")
+        parts = pages.split_into_parts(files).repartition(tasks, "path", "part")
         encoder = self.tools.encoder
         saved_forms = pages.embed(parts, pages.file_parts(self.tools), encoder, _saved(encoder))
+        too_long = F.when(~names.is_exportable("pdf_name", "total_pages"), "the name is too long")
+        checked = saved_forms.withColumn("error", F.coalesce("error", too_long))
         with temporary_tables(self.spark):
-            encoded = materialize(saved_forms, "matrices")
+            encoded = materialize(checked, "matrices")
             unreadable = self.error_log.append(pages.failures(encoded, "path"), label)
-            named = _name_page_files(pages.without(encoded, unreadable, "path"))
+            readable = pages.without(encoded, unreadable, "path")
+            named = readable.withColumn("page_file", names.page_file("pdf_name", "page_number"))
+            if names_clash:
+                named = _last_path_wins(named)
             logged = self.page_log.append(saving(named, self.output_folder, "page_file"), label)
-        written = logged.where("page_file IS NOT NULL")
-        documents = written.groupBy("path", "pdf_name").agg(*outline_aggregates(), page_list())
-        dealt = by_file_count(documents, "path", written.where("page_number = 1").count())
-        manifests = self.manifest_log.append(saving_manifests(dealt, self.output_folder), label)
+        documents = (
+            logged.where("page_file IS NOT NULL")
+            .repartition(tasks, "path")
+            .groupBy("path", "pdf_name")
+            .agg(*outline_aggregates(), page_list())
+        )
+        manifests = self.manifest_log.append(saving_manifests(documents, self.output_folder), label)
         return Extracted(logged, manifests, unreadable)
 
 
@@ -163,8 +180,8 @@ def _saved(encoder: Encoder) -> pages.PageOutput:
     return pages.PageOutput(f"{columns}, device string, content binary", build)
 
 
-def _name_page_files(readable: DataFrame) -> DataFrame:
-    owners = readable.groupBy("pdf_name").agg(F.max("path").alias("owner"))
-    owned = lookup_join(readable, owners, ["pdf_name"], "inner", spread_by=["path", "page_number"])
-    page_file = F.when(F.expr("path = owner"), names.page_file("pdf_name", "page_number"))
-    return owned.withColumn("page_file", page_file)
+def _last_path_wins(named: DataFrame) -> DataFrame:
+    """Of files that share a `pdf_name`, let only one keep its `page_file` names."""
+    owners = named.groupBy("pdf_name").agg(F.max("path").alias("owner"))
+    owned = lookup_join(named, owners, ["pdf_name"], "inner", spread_by=["path", "page_number"])
+    return owned.withColumn("page_file", F.expr("if(path = owner, page_file, NULL)"))

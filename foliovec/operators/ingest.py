@@ -7,6 +7,7 @@ after that only pooled vectors move.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from foliovec.functions.ids import stable_uuid
 from foliovec.functions.times import utc_day
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages
+from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import deal_out, spread
 from foliovec.schemas import DOCUMENT_KEY
@@ -52,7 +54,7 @@ def ingest(store: CollectionStore, uploads: DataFrame, tools: Toolkit = DEFAULT_
         receipts = answers(store).read().where("status_code = 200").select("upload_id")
         done = materialize(receipts.join(_ids(uploads), "upload_id", "left_semi"), "answered")
         parts = parts.join(done, "upload_id", "left_anti")
-    return _encode_and_store(store, parts, tools, lambda new: store.upsert(new, scale=False))
+    return _encode_and_store(store, uploads, parts, tools, partial(store.upsert, scale=False))
 
 
 def ingest_new(
@@ -63,7 +65,8 @@ def ingest_new(
     Nothing stored is read, so the cost does not grow with the collections. Streams use this.
     """
     parts = pages.split_into_parts(_screen_names(uploads)).repartition("upload_id", "part")
-    return _encode_and_store(store, parts, tools, lambda new: store.commit(new, label=label), label)
+    add_once = partial(store.commit, label=label)
+    return _encode_and_store(store, uploads, parts, tools, add_once, label)
 
 
 def replace_documents(
@@ -82,7 +85,7 @@ def replace_documents(
     def swap(new: DataFrame) -> Commit:
         return store.commit(add=new, remove=store.points_of(new.select(DOCUMENT_KEY)))
 
-    return _encode_and_store(store, parts, tools, swap)
+    return _encode_and_store(store, named, parts, tools, swap)
 
 
 def check_uploads(
@@ -157,6 +160,7 @@ def _distinct_parts(uploads: DataFrame) -> DataFrame:
 
 def _encode_and_store(
     store: CollectionStore,
+    uploads: DataFrame,
     parts: DataFrame,
     tools: Toolkit,
     write: Callable[[DataFrame], Commit],
@@ -164,10 +168,11 @@ def _encode_and_store(
 ) -> Commit:
     files = _screen_sizes(deal_out(parts), store.collections(), tools)
     pooled = pages.embed(files, pages.file_parts(tools), tools.encoder, pages.POOLED)
+    checked = _refuse_other_sizes(pooled, F.col("embedding_dimension"))
     with temporary_tables(store.spark):
-        # Points and answers both come from this table, so each page is encoded once.
-        encoded = materialize(_refuse_other_sizes(pooled, F.col("embedding_dimension")), "encoded")
-        store.ensure(encoded, tools.encoder.dimension)
+        with alongside(store.spark, store.ensure, uploads, tools.encoder.dimension):
+            # Points and answers both come from this table, so each page is encoded once.
+            encoded = materialize(checked, "encoded")
         accepted = pages.without(encoded, pages.failures(encoded, "upload_id"), "upload_id")
         commit = write(_points(accepted))
         answers(store).put(_answers(encoded), label)

@@ -12,7 +12,7 @@ from foliovec.media.rasters import to_rgb
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import deal_out
+from foliovec.scaling.sizes import deal_out, tasks_for_files
 from foliovec.sinks.files import saving
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize, temporary_folder
@@ -42,5 +42,6 @@ def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) ->
     source = pages.PageSource(("name", "width", "height", "data"), read)
     images = spark.read.format("image").load(folder.uri).select("image.*")
     images = images.withColumn("name", F.substring_index("origin", "/", -1)).select(*source.columns)
-    decoded = lookup_join(images, saved, ["name"], "inner", spread_by=["name"])
+    fewer_tasks = images.coalesce(tasks_for_files(saved))
+    decoded = lookup_join(fewer_tasks, saved, ["name"], "inner", spread_by=["name"])
     return pages.rasterize(decoded.unionByName(empty, allowMissingColumns=True), source)

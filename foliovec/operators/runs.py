@@ -42,7 +42,7 @@ def pool_pages(pages: DataFrame) -> DataFrame:
 
 def preview_pages(pages: DataFrame) -> DataFrame:
     """A glance at each sound page: a corner of its matrix and the start of its mean token."""
-    pooled = matrices.mean_pool(F.expr("transform(embeddings, token -> slice(token, 1, 20))"))
+    pooled = matrices.mean_pool("embeddings", values=20)
     previews = _sound(pages).select(
         *PAGE_KEY,
         matrices.corner("embeddings", tokens=3, values=10).alias("token_preview"),

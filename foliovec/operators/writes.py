@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foliovec import schemas
 from foliovec.functions.vectors import is_finite, is_vector
+from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAYLOAD, POINT_KEY, VECTOR_SIZE
@@ -43,17 +44,17 @@ def refused_writes(store: CollectionStore) -> KeyedTable:
     return store.keyed_table("refused_writes", _REFUSED_WRITES, ["write_id"])
 
 
-def admit(store: CollectionStore, writes: DataFrame, label: str | None = None) -> DataFrame:
-    """Quarantine the invalid writes, and return the points that the valid ones leave."""
-    checked = check_writes(writes, store.collections())
+def quarantine(store: CollectionStore, checked: DataFrame, label: str | None = None) -> None:
+    """Keep the invalid ones among `checked` writes in the store's quarantine."""
     refused = checked.where("reason IS NOT NULL").dropDuplicates(["write_id"])
     refused_writes(store).put(refused, label)
-    return latest_points(checked.where("reason IS NULL"))
 
 
 def upsert_writes(store: CollectionStore, writes: DataFrame) -> Commit:
     """Merge a batch of writes into the store; the commit's removals are the replaced points."""
-    return store.upsert(admit(store, writes))
+    checked = check_writes(writes, store.collections())
+    with alongside(store.spark, quarantine, store, checked):
+        return store.upsert(latest_points(checked.where("reason IS NULL")))
 
 
 def merge_collection(store: CollectionStore, source: str, target: str) -> Commit:

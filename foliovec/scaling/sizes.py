@@ -23,7 +23,7 @@ _SMALLEST_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 64 << 20
 _INSPECTED_FILES = 16
 _FEWEST_FILES_PER_TASK = 16
-_MOST_FILES_PER_TASK = 2048
+_MOST_FILES_PER_TASK = 1024
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -87,12 +87,11 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(tasks) if row_groups <= tasks / 2 else rows
 
 
-def by_file_count(files: DataFrame, column: str, count: int | None = None) -> DataFrame:
-    """Size tasks by how many files they open, since the bytes of a row say nothing of that cost."""
-    count = files.count() if count is None else count
-    cores = files.sparkSession.sparkContext.defaultParallelism
+def tasks_for_files(files: DataFrame) -> int:
+    """How many tasks should share rows that each stand for a file, whose cost Spark cannot see."""
+    count, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(count / _FEWEST_FILES_PER_TASK))
-    return files.repartition(max(1, busy_cores, math.ceil(count / _MOST_FILES_PER_TASK)), column)
+    return max(1, busy_cores, math.ceil(count / _MOST_FILES_PER_TASK))
 
 
 def bounded_sample(rows: DataFrame, size: int, row_count: int) -> pa.Table:

@@ -19,6 +19,8 @@ from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import limit, row_bytes
 from foliovec.storage.workspace import materialize
 
+_FEW_ROWS = 256
+
 
 @dataclass(frozen=True)
 class BlockJoin:
@@ -37,10 +39,8 @@ class BlockJoin:
 
     def run(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Broadcast `side` if it measures small, leaving `rows` in place; else use tiles."""
-        size = side.agg(F.sum(row_bytes(side))).first()[0] or 0
-        if size <= limit(side.sparkSession, "broadcastBytes"):
-            return self._against_broadcast(rows, side)
-        return self.run_in_tiles(rows, side)
+        small = _collect_if_small(side)
+        return self.run_in_tiles(rows, side) if small is None else self._against(rows, small)
 
     def run_in_tiles(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Shuffle both tables into tiles of bounded size; a hot key becomes a grid of tiles."""
@@ -80,8 +80,8 @@ class BlockJoin:
             grids = grids.withColumn("_down", F.lit(1))
         return materialize(grids.dropna(), "grids")
 
-    def _against_broadcast(self, rows: DataFrame, side: DataFrame) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(side.toArrow().combine_chunks())
+    def _against(self, rows: DataFrame, side: pa.Table) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(side.combine_chunks())
 
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partners = dict(_by_key(shared.value, self.on))
@@ -99,6 +99,15 @@ class BlockJoin:
         return self.kernel(rows, side).select(layout.names).cast(layout)
 
 
+def _collect_if_small(side: DataFrame) -> pa.Table | None:
+    """Fetch `side` unless it exceeds the broadcast limit. Few rows are measured in place."""
+    most_bytes = limit(side.sparkSession, "broadcastBytes")
+    first = side.limit(_FEW_ROWS + 1).toArrow()
+    if first.num_rows <= _FEW_ROWS:
+        return first if first.nbytes <= most_bytes else None
+    return side.toArrow() if side.agg(F.sum(row_bytes(side))).first()[0] <= most_bytes else None
+
+
 def _by_key(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     if not keys:
         yield (), table

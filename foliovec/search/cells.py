@@ -5,6 +5,7 @@ One level serves half a million vectors, two a quarter of a billion, three over
 Every node is trained in a task of its own on a bounded sample of its vectors.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,10 +24,10 @@ from foliovec.schemas import POINT_KEY
 from foliovec.storage import hadoop
 from foliovec.storage.workspace import materialize, write_table
 
-CELL_KEY = ["collection_name", "cell"]
+CELL_KEY = ["cell", "collection_name"]
 MOST_CHILDREN = 512
 
-_NODES = "collection_name string, cell bigint, children int, centroids binary"
+_NODES = "cell bigint, collection_name string, children int, centroids binary"
 _SMALLEST_CELL, _LARGEST_CELL = 64, 1024
 _SAMPLES_PER_CHILD = 48
 _TRAINING_STEPS = 8
@@ -34,24 +35,32 @@ _TRAINING_STEPS = 8
 
 @dataclass(frozen=True)
 class CellTree:
-    """One table of nodes per level. Child i of cell c is cell c x `MOST_CHILDREN` + i."""
+    """One table of nodes per level. Child i of cell c is cell c x `MOST_CHILDREN` + i.
+
+    `most_cells` is about the number of cells in the largest collection.
+    """
 
     levels: Sequence[DataFrame]
     size: int
+    most_cells: int
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, size: int) -> "CellTree":
+    def open(cls, spark: SparkSession, folder: str) -> "CellTree":
         """Read a tree that `train` stored."""
-        levels = sorted(hadoop.glob(spark, f"{folder}/level-*"))
-        return cls([spark.read.schema(_NODES).parquet(level) for level in levels], size)
+        if (stored := hadoop.read_bytes(spark, f"{folder}/tree.json")) is None:
+            raise FileNotFoundError(f"{folder} holds no finished tree")
+        outline, reader = json.loads(stored), spark.read.schema(_NODES)
+        levels = [reader.parquet(f"{folder}/level-{level}") for level in range(outline["depth"])]
+        return cls(levels, outline["size"], outline["most_cells"])
 
     @classmethod
     def train(
         cls, vectors: DataFrame, folder: str, size: int, fanout: int = MOST_CHILDREN
     ) -> "CellTree":
         """Fit a tree to the non-zero `vectors` of any number of collections, and store it."""
+        spark = vectors.sparkSession
         counts = vectors.groupBy("collection_name").count()
-        largest = counts.agg(F.max("count")).first()[0] or 1
+        (largest,) = counts.select("count").orderBy(F.desc("count")).first() or (1,)
         cell_size = min(max(2 * math.sqrt(largest), _SMALLEST_CELL), _LARGEST_CELL)
         depth = max(1, math.ceil(math.log(largest / cell_size, fanout)))
 
@@ -66,12 +75,9 @@ class CellTree:
             sizes = placed.groupBy(CELL_KEY).count()
             splits = sizes.withColumn("children", F.least(even_split, F.lit(fanout)))
             levels.append(write_table(_fit_nodes(placed, splits, size), f"{folder}/level-{level}"))
-        return cls(levels, size)
-
-    def most_cells(self) -> int:
-        """The number of cells in the most finely divided collection."""
-        cells = self.levels[-1].groupBy("collection_name").agg(F.sum("children").alias("cells"))
-        return cells.agg(F.max("cells")).first()[0] or 1
+        outline = {"depth": depth, "size": size, "most_cells": math.ceil(largest / cell_size)}
+        hadoop.write_bytes(spark, f"{folder}/tree.json", json.dumps(outline).encode())
+        return cls(levels, size, outline["most_cells"])
 
     def nearest_cells(self, rows: DataFrame, key: Sequence[str], probes: int) -> DataFrame:
         """Add `cells`: the `probes` cells nearest to each row's `vector`, nearest first.

@@ -44,10 +44,12 @@ def similar_pages(
     routed = _route_widely_enough(vectors, tree, recall)
 
     probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    candidates = _as_neighbours(_thin_out_copies(routed, depth))
+    candidates = materialize(_as_neighbours(_thin_out_copies(routed, depth)), "candidates")
     ranking = Ranking(_other_documents(size), ["neighbor_id"], query=POINT_KEY, on=CELL_KEY)
     hits = ranking.block_join(candidates, probing).run_in_tiles(candidates, probing)
-    return by_falling_score(hits, POINT_KEY, ["neighbor_id"], depth)
+    # Spark sorts much faster when the first key column already tells most rows apart.
+    best = by_falling_score(hits, ["point_id", "collection_name"], ["neighbor_id"], depth)
+    return best.select(*POINT_KEY, "hit_rank", "neighbor_id", "score")
 
 
 def _route_widely_enough(vectors: DataFrame, tree: CellTree, recall: float) -> DataFrame:
@@ -73,10 +75,10 @@ def _thin_out_copies(routed: DataFrame, depth: int) -> DataFrame:
     With `depth` per document and twice that in all, ruling out one document leaves enough. No
     score is lost, and a blank page that fills a third of a collection costs as little as any other.
     """
-    homed = routed.withColumn("cell", F.col("cells")[0]).drop("cells")
-    same = [*CELL_KEY, "vector"]
+    homed = routed.withColumns({"cell": F.col("cells")[0], "copy": F.xxhash64("vector")})
+    same = ["copy", *CELL_KEY, "vector"]
     per_document = first_rows(homed, [*same, "owner"], ["point_id"], depth)
-    return first_rows(per_document, same, ["point_id"], 2 * depth).drop("place")
+    return first_rows(per_document, same, ["point_id"], 2 * depth).drop("place", "cells", "copy")
 
 
 def _as_neighbours(vectors: DataFrame) -> DataFrame:

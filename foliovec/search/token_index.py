@@ -24,7 +24,7 @@ from foliovec.search.tokens import score_pairs, sum_of_best_matches, usable
 from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.workspace import materialize, write_table
 
-_FEWEST_CENTROIDS, _MOST_CENTROIDS = 16, 4096
+_FEWEST_CENTROIDS, _MOST_CENTROIDS = 256, 2048
 _SAMPLES_PER_CENTROID = 24
 _TRAINING_STEPS = 5
 _SHORTLIST_PER_HIT = 12
@@ -85,7 +85,7 @@ def _train_centroids(matrices: DataFrame, size: int) -> np.ndarray:
     token_count = (matrices.agg(F.sum(F.length("embeddings"))).first()[0] or 0) // width
     if not token_count:
         return np.zeros((1, size), np.float32)
-    count = min(max(4 * math.isqrt(token_count), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
+    count = min(max(2 * math.isqrt(token_count), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
     sample = bounded_sample(tokens, count * _SAMPLES_PER_CENTROID, token_count)
     points = to_rows(sample["token"], size)
     return lloyd.improve(points, lloyd.random_seeds(points, count), _TRAINING_STEPS).astype("f4")

@@ -23,9 +23,9 @@ _FEWEST_PROBES = 8
 class VectorIndex:
     """A stored tree of cells, and the points filed by cell with their full-precision vectors."""
 
-    def __init__(self, spark: SparkSession, folder: str, size: int = VECTOR_SIZE):
-        self.size = size
-        self.tree = CellTree.open(spark, f"{folder}/cells", size)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.tree = CellTree.open(spark, f"{folder}/cells")
+        self.size = self.tree.size
         shelf = shelf_of(F.col("collection_name"))
         self.entries = KeyedTable(spark, f"{folder}/entries", _ENTRIES, POINT_KEY, shelf, CELL_KEY)
 
@@ -37,7 +37,7 @@ class VectorIndex:
         with temporary_tables(points.sparkSession):
             vectors = materialize(packed_vectors(spread(points), size=size), "vectors")
             CellTree.train(vectors, f"{folder}/cells", size, fanout)
-            index = cls(points.sparkSession, folder, size)
+            index = cls(points.sparkSession, folder)
             index.entries.commit(add=index._filed(vectors))
         return index
 
@@ -57,7 +57,7 @@ class VectorIndex:
         Each query reads its `probes` nearest cells, by default the square root of all cells.
         A query whose cells hold too few points searches its whole collection instead.
         """
-        probes = probes or max(_FEWEST_PROBES, math.isqrt(self.tree.most_cells()))
+        probes = probes or max(_FEWEST_PROBES, math.isqrt(self.tree.most_cells))
         wanted = F.lit(depth).alias("depth")
         asked = query_vectors(queries, "collection_name", wanted, size=self.size)
         asked = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
@@ -69,12 +69,13 @@ class VectorIndex:
         hits = materialize(hits, "hits")
 
         filled = hits.where(F.col("hit_rank") == depth)
-        short = asked.join(filled, "query_id", "left_anti").drop("cells")
+        has_unread_cells = F.size("cells") == probes
+        short = asked.where(has_unread_cells).join(filled, "query_id", "left_anti").drop("cells")
         shelves = short.select(shelf_of(F.col("collection_name"))).distinct().collect()
         if shelves:
             whole = self.entries.read([shelf for (shelf,) in shelves])
             exact = Ranking(scorer, ["point_id"], on=["collection_name"]).search(whole, short)
-            hits = hits.join(filled, "query_id", "left_semi").unionByName(exact)
+            hits = hits.join(short, "query_id", "left_anti").unionByName(exact)
         return by_falling_score(hits, ["query_id"], ["point_id"], depth)
 
     def _filed(self, vectors: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def saving(files: DataFrame, folder: str, name: str = "path") -> DataFrame:
     return files.mapInArrow(save, files.drop("content").schema)
 
 
-def write_files(files: DataFrame, folder: str, name: str = "path") -> int:
-    """Save each row's `content` under its `name` now, and return the number of rows."""
-    return saving(files.select(name, "content"), folder, name).count()
+def write_files(files: DataFrame, folder: str, name: str = "path") -> None:
+    """Save each row's `content` under its `name` now."""
+    saving(files.select(name, "content"), folder, name).write.format("noop").mode("append").save()
 
 
 def _as_bytes(content: pa.Scalar) -> bytes:

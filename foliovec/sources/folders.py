@@ -10,9 +10,9 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
 
-from foliovec.scaling.sizes import by_file_count
+from foliovec.scaling.sizes import tasks_for_files
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize
 
@@ -46,26 +46,31 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
         subfolders = depths[-1].where("NOT is_file")
         if not recursive or subfolders.isEmpty():
             return reduce(DataFrame.union, depths).where("is_file").drop("is_file")
-        prefixes = by_file_count(subfolders, "path").selectExpr("concat(path, '/') AS prefix")
+        prefixes = subfolders.selectExpr("concat(path, '/') AS prefix")
+        prefixes = prefixes.repartition(tasks_for_files(prefixes), "prefix")
 
 
-def read_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Add the `content` of each row's `path` in `folder`; null where there is no such file."""
+def read_files(paths: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
+    """Add the `content` of each row's `path` in `folder`; null where there is no such file.
+
+    A query that does not use `content` opens no file.
+    """
     location = Folder.at(paths.sparkSession, folder)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    @F.arrow_udf("binary")
+    def fetch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
             contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
+            for done, path in enumerate(column.to_pylist(), 1):
                 contents.append(location.read(path))
                 size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or done == batch.num_rows:
-                    rows = batch.slice(done - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                if size >= _BATCH_BYTES or done == len(column):
+                    yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
-    schema = StructType([*paths.schema, StructField("content", BinaryType())])
-    return by_file_count(paths, "path").mapInArrow(fetch, schema)
+    dealt = paths.repartition(tasks or tasks_for_files(paths), "path")
+    # Marked so that the optimizer neither repeats the reads nor moves them ahead of the shuffle.
+    return dealt.withColumn("content", fetch.asNondeterministic()("path"))
 
 
 def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:

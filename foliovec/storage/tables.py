@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliovec.scaling.sizes import spread
 from foliovec.storage import hadoop
 from foliovec.storage.workspace import write_parquet
 
@@ -167,8 +168,7 @@ class KeyedTable(_BatchedTable):
         Running readers may still use those folders, so removing them is left to the caller.
         """
         superseded = self._all_folders()
-        rows = self.read().hint("rebalance", *self._sort_by)
-        self._write_changes(rows.withColumn("removed", F.lit(False)), _SNAPSHOT)
+        self._write_changes(spread(self.read()).withColumn("removed", F.lit(False)), _SNAPSHOT)
         return superseded
 
     def _base(self) -> str | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.operators import runs
+from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join, prune_scan
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.storage.collections import CollectionStore
@@ -51,8 +52,8 @@ def start_assembly(
     def assemble(batch: DataFrame, label: str) -> None:
         arrived = parked.append(batch, label)
         so_far = of_runs(prune_scan(parked.read(), "run_id", arrived), arrived)
-        status = run_status(store).put(_status(so_far), label).added()
-        runs.refused_runs(store).put(runs.failed_runs(so_far), label)
+        with alongside(store.spark, runs.refused_runs(store).put, runs.failed_runs(so_far), label):
+            status = run_status(store).put(_status(so_far), label).added()
         complete = of_runs(so_far, status.where("status = 'complete'"))
         stored = store.points(collection_name).withColumnRenamed("source_id", "run_id")
         own = stored.where(F.col("point_id") == runs.point_id())

@@ -268,7 +268,8 @@ _FOLDER_FILES = [
 ]
 _REQUESTED = [path for path, _, _ in _FOLDER_FILES] + ["done.pdf"] * 12
 _REQUESTED += ["DONE.pdf", "done.pdf ", "done", "*.pdf", "", "sub", "./done.pdf"]
-_REQUESTED += ["sub/../done.pdf", "/done.pdf", "sub//new.pdf", "done.pdf/", "done.pdf/x", "x" * 300, "a\0b"]
+_REQUESTED += ["sub/../done.pdf", "/done.pdf", "sub//new.pdf", "done.pdf/", "done.pdf/x"]
+_REQUESTED += ["x" * 300, "a\0b"]
 
 _PAGE = npy(np.arange(256).reshape(2, 128) / 64)
 _EXPORTS = {

@@ -160,6 +160,14 @@ def test_files_that_share_a_stem_do_not_mix_their_pages(spark, inbox, tmp_path):
     assert json.loads((tmp_path / "out" / "a_metadata.json").read_text())["total_pages"] == 1
 
 
+def test_a_name_too_long_for_its_exports_fails_alone(spark, inbox, tmp_path):
+    name = "x" * 250 + ".pdf"
+    (inbox / name).write_bytes(pdf([picture(6)]))
+    done = Extractor(spark, str(tmp_path / "out")).extract_folder(str(inbox))
+    assert values(done.unreadable, "path") == ["bad.pdf", name]
+    assert values(done.manifests, "path") == ["_b.pdf", "a.pdf"]
+
+
 def test_a_missing_folder_means_no_work(spark, tmp_path):
     done = Extractor(spark, str(tmp_path / "out")).extract_folder(str(tmp_path / "nowhere"))
     assert all(report.isEmpty() for report in done)

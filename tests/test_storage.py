@@ -137,7 +137,8 @@ def test_each_cursor_fetches_its_batch(filled):
         batches.setdefault((row.batch_number, row.after_id), []).append(row.point_id)
     assert sorted(number for number, _ in batches) == list(range(1, -(-points.count() // 70) + 1))
     for (_, cursor), ids in batches.items():
-        assert [p.point_id for p in catalog.scroll(points, "pages_main", 70, cursor).collect()] == ids
+        fetched = catalog.scroll(points, "pages_main", 70, cursor).collect()
+        assert [point.point_id for point in fetched] == ids
 
 
 def test_runs_are_quarantined_whole(spark, awkward_dir, tmp_path):
@@ -164,5 +165,6 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark, pairs):
     outer = files_of(materialize(pairs((1,)), "outer"))
     with temporary_tables(spark):
         inner = files_of(materialize(pairs((2,)), "inner"))
-    assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in outer + inner)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(file.is_relative_to(shared) for file in outer + inner)
     assert all(file.exists() for file in outer) and not any(file.exists() for file in inner)

@@ -68,8 +68,8 @@ def test_ingest(spark, store, awkward_dir, arriving, in_waves):
 
 
 def test_traffic_counts(spark, tmp_path, awkward_dir, arriving, in_waves):
-    table = uploads.traffic_table(spark, str(tmp_path / "traffic"))
-    in_waves(lambda state: uploads.start_traffic_counts(arriving("uploads"), table, state), "uploads")
+    name, table = "uploads", uploads.traffic_table(spark, str(tmp_path / "traffic"))
+    in_waves(lambda state: uploads.start_traffic_counts(arriving(name), table, state), name)
     assert_same_rows(table.read(), run_sql(awkward_dir, sql.statement("stream_upload_traffic")))
 
 
