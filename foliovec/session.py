@@ -1,6 +1,7 @@
 """Start a Spark session suited to wide rows, and get this package to its executors."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -19,11 +20,14 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each micro-batch repeats more distinct stages than the default of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -40,9 +44,13 @@ def build_session(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    if context in _shipped:
-        return
+    with _shipping:
+        if spark.sparkContext not in _shipped:
+            _add_archive(spark)
+            _shipped.add(spark.sparkContext)
+
+
+def _add_archive(spark: SparkSession) -> None:
     package = Path(__file__).parent
     if package.is_dir():
         buffer = io.BytesIO()
@@ -51,5 +59,4 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         target = f"{new_folder(spark, 'package')}/{package.name}.zip"
         hadoop.write_bytes(spark, target, buffer.getvalue())
-        context.addPyFile(target)
-    _shipped.add(context)
+        spark.sparkContext.addPyFile(target)

@@ -1,11 +1,25 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from foliovec.plans import all_jobs
+from foliovec.schemas import TABLES
 from foliovec.session import build_session
 from foliovec.storage.collections import CollectionStore
 from tests.awkward import write_awkward_tables
+from tests.helpers import deliver
+
+# With every size limit this low, small inputs take the plans that are meant for large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+    "spark.foliovec.broadcastBytes": "-1",
+    "spark.foliovec.tileBytes": "20000",
+    "spark.foliovec.rowsPerTask": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and off the full hour, to show that no result depends on the zone.
@@ -40,11 +54,42 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_as_if_large"])
-def data_dir(request):
-    if request.param.endswith("as_if_large"):
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("sample_dir" if request.param == "sample" else "awkward_dir")
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+def folder_of(request, tables):
+    return request.getfixturevalue(tables.removesuffix("_as_if_large") + "_dir")
+
+
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark):
+    """Run the jobs of all selected `running` tests, several at once: each leaves Spark idle."""
+    large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        large.conf.set(name, value)
+
+    def run(job, tables, folder):
+        return all_jobs()[job](large if tables.endswith("large") else spark, folder).toArrow()
+
+    tests = (item for item in request.session.items if "finished_jobs" in item.fixturenames)
+    runs = dict.fromkeys((t.callspec.params["job"], t.callspec.params["tables"]) for t in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {key: pool.submit(run, *key, folder_of(request, key[1])) for key in runs}
+
+
+@pytest.fixture
+def result(finished_jobs, job, tables):
+    return finished_jobs[job, tables].result().to_pylist()
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return folder_of(request, tables)
 
 
 @pytest.fixture
@@ -54,17 +99,8 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Lower every size limit, so that small inputs take the plans meant for large ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-        "spark.foliovec.broadcastBytes": "-1",
-        "spark.foliovec.tileBytes": "20000",
-        "spark.foliovec.rowsPerTask": "10",
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)

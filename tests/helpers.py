@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from foliovec.schemas import TABLES
@@ -25,6 +26,11 @@ _ARROW_TYPES = {
 }
 
 
+def running(*jobs, on=("sample", "awkward", "awkward_as_if_large")):
+    """Run a test for each job and set of tables, with the fixtures `result` and `data_dir`."""
+    return pytest.mark.parametrize(("job", "tables"), [(job, t) for job in jobs for t in on])
+
+
 def at(hours):
     return datetime(2026, 3, 2, tzinfo=UTC) + timedelta(hours=hours)
 
@@ -66,10 +72,14 @@ def by_key(result, *key):
 def values(result, *columns):
     """The sorted values of one column, or tuples of several."""
     found = [tuple(row[name] for name in columns) for row in rows_of(result)]
-    ordered = sorted(found, key=lambda row: [(value is None, value or 0) for value in row])
+    ordered = sorted(found, key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
 
+def tuples(result):
+    return sorted(tuple(row.values()) for row in rows_of(result))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -7,18 +7,18 @@ from collections import defaultdict
 import numpy as np
 
 from foliovec.operators import export_folders, exports
-from foliovec.plans import exports as jobs
 from foliovec.sources.folders import read_folder
 from tests import brute_force
 from tests.files import manifest, npy
-from tests.helpers import assert_same_rows, at, frame, load, values
+from tests.helpers import assert_same_rows, at, frame, load, running, tuples, values
 
 
 def page(run_id, number, filename, embeddings):
     return (run_id, number, 2, "doc", filename, "pdf", "enc-a", "cpu", at(0), embeddings)
 
 
-def test_export_token_matrices(spark, data_dir):
+@running("export_token_matrices")
+def test_export_token_matrices(result, data_dir):
     runs, by_stem = defaultdict(dict), {}
     for row in load(data_dir, "page_matrices"):
         matrix = brute_force.as_matrix(row["embeddings"])
@@ -40,10 +40,11 @@ def test_export_token_matrices(spark, data_dir):
         for stem, run_id in by_stem.items()
         for number, (_, matrix) in runs[run_id].items()
     ]
-    assert_same_rows(jobs.export_token_matrices(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_read_manifests(spark, data_dir):
+@running("read_manifests")
+def test_read_manifests(result, data_dir):
     manifests, _ = brute_force.export_folder(load(data_dir, "export_files"))
     expected = [
         {"path": f"{stem}_metadata.json", "entry_number": number, "page_number": entry["page"]}
@@ -54,10 +55,11 @@ def test_read_manifests(spark, data_dir):
         if fields
         for number, entry in enumerate(fields["pages"], 1)
     ]
-    assert_same_rows(jobs.read_manifests(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_audit_export_folder(spark, data_dir):
+@running("audit_export_folder")
+def test_audit_export_folder(result, data_dir):
     manifests, matrices = brute_force.export_folder(load(data_dir, "export_files"))
     expected = []
     for stem in {*manifests, *(stem for stem, _ in matrices)}:
@@ -71,10 +73,11 @@ def test_audit_export_folder(spark, data_dir):
             state = "unreadable" if stem in manifests else "absent"
             verdict = state, len(numbers), unreadable, None, None, None
         expected.append((stem, *verdict, (unreadable, *verdict[-2:]) == (0, 0, 0)))
-    assert sorted(jobs.audit_export_folder(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_load_exported_matrices(spark, data_dir):
+@running("load_exported_matrices")
+def test_load_exported_matrices(result, data_dir):
     manifests, matrices = brute_force.export_folder(load(data_dir, "export_files"))
     totals = {stem: fields["total_pages"] for stem, fields in manifests.items() if fields}
     expected = [
@@ -89,7 +92,7 @@ def test_load_exported_matrices(spark, data_dir):
         for (stem, number), matrix in matrices.items()
         if brute_force.as_matrix(matrix, 128) is not None and number <= totals.get(stem, number)
     ]
-    assert_same_rows(jobs.load_exported_matrices(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_exports_open_with_ordinary_tools_and_say_what_they_left_out(spark, tmp_path):

@@ -9,12 +9,10 @@ import numpy as np
 import pytest
 
 from foliovec.operators.extraction import Extractor
-from foliovec.plans import extraction as jobs
-from foliovec.plans.streams import watch_pdf_folder
 from foliovec.storage.files import Folder
 from tests import brute_force
 from tests.files import pdf, picture
-from tests.helpers import assert_same_rows, by_key, frame, load, values
+from tests.helpers import assert_same_rows, by_key, frame, load, running, tuples, values
 
 
 def folder_pdfs(data_dir):
@@ -31,23 +29,26 @@ def requested_files(data_dir):
     return [(asked, contents.get(asked["file_name"])) for asked in load(data_dir, "file_requests")]
 
 
-def test_scan_pdf_directory(spark, data_dir):
+@running("scan_pdf_directory")
+def test_scan_pdf_directory(result, data_dir):
     expected = [
         (f["path"], f["path"][:-4], len(f["content"]), hashlib.sha256(f["content"]).hexdigest())
         for f in folder_pdfs(data_dir)
     ]
-    assert sorted(jobs.scan_pdf_directory(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_scan_named_file(spark, data_dir):
+@running("scan_named_file")
+def test_scan_named_file(result, data_dir):
     expected = [
         asked | {"found": data is not None, "content_bytes": None if data is None else len(data)}
         for asked, data in requested_files(data_dir)
     ]
-    assert_same_rows(jobs.scan_named_file(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_pdf_embeddings(spark, data_dir):
+@running("extract_pdf_embeddings")
+def test_extract_pdf_embeddings(result, data_dir):
     expected = [
         {
             "path": file["path"],
@@ -66,10 +67,11 @@ def test_extract_pdf_embeddings(spark, data_dir):
         for matrices in [matrices_of(file["content"])]
         for number, matrix in enumerate(matrices, 1)
     ]
-    assert_same_rows(jobs.extract_pdf_embeddings(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_named_pdfs(spark, data_dir):
+@running("extract_named_pdfs")
+def test_extract_named_pdfs(result, data_dir):
     expected = []
     for asked, content in requested_files(data_dir):
         outcome = dict.fromkeys(["total_pages", "manifest_file", "min_value", "max_value"])
@@ -83,10 +85,11 @@ def test_extract_named_pdfs(spark, data_dir):
                 "max_value": np.max(matrices),
             }
         expected.append(asked | outcome)
-    assert_same_rows(jobs.extract_named_pdfs(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_resume_extraction(spark, data_dir):
+@running("resume_extraction")
+def test_resume_extraction(result, data_dir):
     outputs = by_key(load(data_dir, "export_files"), "path")
     manifests, matrices = brute_force.export_folder(outputs.values())
     expected = []
@@ -100,10 +103,11 @@ def test_resume_extraction(spark, data_dir):
                 outcome = "skipped", declared
         expected.append((file["path"], *outcome))
     assert {action for _, action, _ in expected} == {"skipped", "extracted", "failed"}
-    assert sorted(jobs.resume_extraction(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_watch_pdf_folder(spark, data_dir):
+@running("watch_pdf_folder")
+def test_watch_pdf_folder(result, data_dir):
     expected = [
         {
             "path": file["path"],
@@ -114,7 +118,7 @@ def test_watch_pdf_folder(spark, data_dir):
         for file in folder_pdfs(data_dir)
         if (matrices := matrices_of(file["content"]))
     ]
-    assert_same_rows(watch_pdf_folder(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.fixture

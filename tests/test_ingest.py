@@ -8,13 +8,20 @@ from foliovec.media.encoders import PatchEncoder
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import catalog
 from foliovec.operators.ingest import answers, ingest, replace_documents
-from foliovec.plans import ingest as jobs
-from foliovec.plans.intake import approx_upload_sizes
-from foliovec.plans.streams import ingest_stream
 from foliovec.storage.tables import KeyedTable
 from tests.brute_force import judged_uploads, stored_vector
 from tests.files import pdf, picture, png
-from tests.helpers import assert_same_rows, at, by_key, frame, load, rows_of, values
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    load,
+    rows_of,
+    running,
+    tuples,
+    values,
+)
 
 REFUSALS = {
     ("pdf", 400): "Only PDF files are supported",
@@ -89,28 +96,31 @@ def last_vector(sent):
     return stored_vector(sent["pages"][-1]) if sent["pages"] else None
 
 
-def test_ingest_pdfs(spark, data_dir):
+@running("ingest_pdfs")
+def test_ingest_pdfs(result, data_dir):
     sent = [u for u in judged_uploads(data_dir) if u["route"] == "pdf"]
-    result = without_generated_ids(jobs.ingest_pdfs(spark, data_dir), sent)
+    result = without_generated_ids(result, sent)
     stored = [{"stored_points": len(u["pages"]), "last_vector": last_vector(u)} for u in sent]
     assert_same_rows(result, [expected_answer(u) | s for u, s in zip(sent, stored, strict=True)])
     assert all(bool(row["cause"]) == (row["status_code"] == 500) for row in result)
 
 
-def test_ingest_images(spark, data_dir):
+@running("ingest_images")
+def test_ingest_images(result, data_dir):
     sent = [u for u in judged_uploads(data_dir) if u["route"] == "image"]
-    result = without_generated_ids(jobs.ingest_images(spark, data_dir), sent)
+    result = without_generated_ids(result, sent)
     assert_same_rows(result, [expected_answer(u) | {"vector": last_vector(u)} for u in sent])
 
 
-@pytest.mark.parametrize("job", [jobs.ingest_mixed_uploads, ingest_stream])
-def test_every_accepted_page_is_stored_once(spark, data_dir, job):
-    sent = judged_uploads(data_dir, route_by_name=job is jobs.ingest_mixed_uploads)
-    points = by_key(job(spark, data_dir), "point_id").values()
+@running("ingest_mixed_uploads", "ingest_stream")
+def test_every_accepted_page_is_stored_once(result, data_dir, job):
+    sent = judged_uploads(data_dir, route_by_name=job == "ingest_mixed_uploads")
+    points = by_key(result, "point_id").values()
     assert_same_rows(without_generated_ids(points, sent), expected_points(sent))
 
 
-def test_outcome_report(spark, data_dir):
+@running("ingest_outcome_report")
+def test_outcome_report(result, data_dir):
     groups = defaultdict(list)
     for sent in judged_uploads(data_dir):
         groups[sent["received_at"].date(), sent["route"], sent["status_code"]].append(sent)
@@ -125,7 +135,7 @@ def test_outcome_report(spark, data_dir):
         }
         for (day, route, status), group in groups.items()
     ]
-    assert_same_rows(jobs.ingest_outcome_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def accepted_by_document(data_dir):
@@ -136,25 +146,28 @@ def accepted_by_document(data_dir):
     return documents
 
 
-def test_reingest_documents(spark, data_dir):
+@running("reingest_documents")
+def test_reingest_documents(result, data_dir):
     before = Counter(map(document, load(data_dir, "points")))
     expected = [
         (*key, len(sent), before[key], before[key] + sum(len(u["pages"]) for u in sent))
         for key, sent in accepted_by_document(data_dir).items()
     ]
-    assert sorted(jobs.reingest_documents(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_replace_documents(spark, data_dir):
+@running("replace_documents")
+def test_replace_documents(result, data_dir):
     before, expected = Counter(map(document, load(data_dir, "points"))), []
     for key, sent in accepted_by_document(data_dir).items():
         last = max(sent, key=lambda u: (u["received_at"], u["upload_id"]))
         counts = before[key], len(last["pages"])
         expected.append((*key, last["upload_id"], last["filename"], *counts))
-    assert sorted(jobs.replace_documents(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_document_lifecycle(spark, data_dir):
+@running("document_lifecycle")
+def test_document_lifecycle(result, data_dir):
     held = defaultdict(Counter)
     for point in load(data_dir, "points"):
         held[document(point)]["old"] += 1
@@ -175,12 +188,13 @@ def test_document_lifecycle(spark, data_dir):
         for key, counts in held.items()
         if key[1] is not None
     ]
-    assert sorted(jobs.document_lifecycle(spark, data_dir).collect()) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_size_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+@running("approx_upload_sizes")
+def test_size_percentiles_are_within_half_a_percent_of_their_rank(result, data_dir):
     uploads = [sent for sent in judged_uploads(data_dir) if sent["content"] is not None]
-    rows = by_key(approx_upload_sizes(spark, data_dir), "route", "percentile_level")
+    rows = by_key(result, "route", "percentile_level")
     assert set(rows) == {(route, level) for route in ("pdf", "image") for level in (50, 90, 99)}
     for (route, level), row in rows.items():
         sizes = sorted(len(sent["content"]) for sent in uploads if sent["route"] == route)

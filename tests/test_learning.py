@@ -7,9 +7,8 @@ from foliovec.learning.calibration import Calibration, calibrate
 from foliovec.learning.codebooks import Codebooks, cluster_pages
 from foliovec.learning.linear import LinearMap, principal_components
 from foliovec.learning.migration import align_encoders
-from foliovec.plans import learning as jobs
 from tests.brute_force import as_matrix, direction, unit
-from tests.helpers import assert_same_rows, at, by_key, frame, load, rows_of, values
+from tests.helpers import assert_same_rows, at, by_key, frame, load, running, values
 
 EXAMPLES = "relevant boolean, token_score double, pooled_score double"
 
@@ -31,8 +30,9 @@ def distances(vectors, centres):
     return np.square(vectors[:, None] - centres).sum(axis=2)
 
 
-def test_quantize_vectors(spark, data_dir):
-    coded = by_key(jobs.quantize_vectors(spark, data_dir), "collection_name", "point_id")
+@running("quantize_vectors")
+def test_quantize_vectors(result, data_dir):
+    coded = by_key(result, "collection_name", "point_id")
     for point in load(data_dir, "points"):
         if (matrix := as_matrix([point["vector"]])) is not None:
             row = coded.pop((point["collection_name"], point["point_id"]))
@@ -43,9 +43,10 @@ def test_quantize_vectors(spark, data_dir):
     assert not coded
 
 
-def test_cluster_pages(spark, data_dir):
+@running("cluster_pages")
+def test_cluster_pages(result, data_dir):
     ids, vectors = main_vectors(data_dir)
-    rows = by_key(jobs.cluster_pages(spark, data_dir), "point_id")
+    rows = by_key(result, "point_id")
     assert sorted(rows) == ids
     labels = np.array([rows[key]["cluster_id"] for key in ids])
     reported = np.array([rows[key]["squared_distance"] for key in ids])
@@ -62,9 +63,10 @@ def test_cluster_pages(spark, data_dir):
     assert reported.sum() <= 1.1 * distances(vectors, plain).min(axis=1).sum()
 
 
-def test_train_vector_codebooks(spark, data_dir):
+@running("train_vector_codebooks")
+def test_train_vector_codebooks(result, data_dir):
     ids, vectors = main_vectors(data_dir)
-    rows = by_key(jobs.train_vector_codebooks(spark, data_dir), "point_id")
+    rows = by_key(result, "point_id")
     assert sorted(rows) == ids
     codes = np.array([rows[key]["codes"] for key in ids])
     errors = np.array([rows[key]["squared_error"] for key in ids])
@@ -76,9 +78,10 @@ def test_train_vector_codebooks(spark, data_dir):
     assert len(np.unique(np.c_[vectors, codes], axis=0)) == len(np.unique(vectors, axis=0))
 
 
-def test_fit_projection(spark, data_dir):
+@running("fit_projection")
+def test_fit_projection(result, data_dir):
     covariance = np.cov(main_vectors(data_dir)[1].T)
-    rows = by_key(jobs.fit_projection(spark, data_dir), "component")
+    rows = by_key(result, "component")
     variances, shares, axes = (
         np.array([rows[component + 1][name] for component in range(len(rows))])
         for name in ("explained_variance", "explained_share", "axis")
@@ -89,7 +92,8 @@ def test_fit_projection(spark, data_dir):
     assert np.allclose(axes @ axes.T, np.eye(32))
 
 
-def test_align_encoders(spark, data_dir):
+@running("align_encoders")
+def test_align_encoders(result, data_dir):
     latest = {"enc-a": {}, "enc-b": {}}
     for page in sorted(load(data_dir, "page_matrices"), key=lambda page: page["run_id"]):
         if (vector := direction(page["embeddings"])) is not None and page["encoder"] in latest:
@@ -102,10 +106,11 @@ def test_align_encoders(spark, data_dir):
         {"from_index": source, "to_index": target, "weight": weight}
         for (source, target), weight in np.ndenumerate(np.linalg.lstsq(*padded)[0])
     ]
-    assert_same_rows(jobs.align_encoders(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_calibrate_relevance(spark, data_dir):
+@running("calibrate_relevance")
+def test_calibrate_relevance(result, data_dir):
     queries = {q["query_id"]: q["embeddings"] for q in load(data_dir, "search_queries")}
     pages = {(p["run_id"], p["page_number"]): p for p in load(data_dir, "page_matrices")}
     graded = [label for label in load(data_dir, "relevance_labels") if label["grade"] is not None]
@@ -121,12 +126,11 @@ def test_calibrate_relevance(spark, data_dir):
                 "token_score": (asked @ page.T).max(axis=1).mean(),
                 "pooled_score": unit(asked.mean(axis=0)) @ unit(page.mean(axis=0)),
             }
-    rows = rows_of(jobs.calibrate_relevance(spark, data_dir))
-    assert_same_rows(rows, expected.values())
+    assert_same_rows(result, expected.values())
 
     # The loss is convex, so weights at which its gradient vanishes are the best ones.
-    x = np.array([(row["token_score"], row["pooled_score"], 1) for row in rows])
-    chances, y = (np.array([row[name] for row in rows]) for name in ("probability", "relevant"))
+    x = np.array([(row["token_score"], row["pooled_score"], 1) for row in result])
+    chances, y = (np.array([row[name] for row in result]) for name in ("probability", "relevant"))
     log_odds = np.log(chances / (1 - chances))
     weights = np.linalg.lstsq(x, log_odds)[0]
     assert np.allclose(x @ weights, log_odds)

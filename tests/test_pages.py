@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
-from foliovec.plans import pages as jobs
-from foliovec.plans.ingest import ingest_scanned_pages
 from tests import brute_force
 from tests.files import pdf, picture
-from tests.helpers import assert_same_rows, by_key, frame, load, values
+from tests.helpers import assert_same_rows, by_key, frame, load, running, values
 
 RASTER = ("color_mode", "width", "height", "pixels", "palette")
 FILE = "name string, file_type string, content binary"
@@ -55,26 +53,29 @@ def rasters_with_rgb(data_dir):
     return [(row, brute_force.raster_rgb(*(row[name] for name in RASTER))) for row in rasters]
 
 
-def test_render_pdf_pages(spark, data_dir):
+@running("render_pdf_pages")
+def test_render_pdf_pages(result, data_dir):
     expected = [
         {"upload_id": key, "page_number": number, "total_pages": len(found)} | described(rgb)
         for key, _, found in uploads_to(data_dir, "pdf")
         for number, rgb in enumerate(found, 1)
     ]
-    assert_same_rows(jobs.render_pdf_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_decode_images(spark, data_dir):
+@running("decode_images")
+def test_decode_images(result, data_dir):
     expected = [
         {"upload_id": key, "image_format": "bmp" if data[:2] == b"BM" else "png"} | described(rgb)
         for key, data, found in uploads_to(data_dir, "image")
         for rgb in found
     ]
-    assert_same_rows(jobs.decode_images(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_convert_to_rgb(spark, data_dir):
-    converted = by_key(jobs.convert_to_rgb(spark, data_dir), "raster_id")
+@running("convert_to_rgb")
+def test_convert_to_rgb(result, data_dir):
+    converted = by_key(result, "raster_id")
     for raster, rgb in rasters_with_rgb(data_dir):
         row = converted.pop(raster["raster_id"])
         assert (row["error"] is not None) == (rgb is None)
@@ -82,7 +83,8 @@ def test_convert_to_rgb(spark, data_dir):
     assert not converted
 
 
-def test_preprocess_pages(spark, data_dir):
+@running("preprocess_pages")
+def test_preprocess_pages(result, data_dir):
     expected = [
         {
             "raster_id": raster["raster_id"],
@@ -92,20 +94,22 @@ def test_preprocess_pages(spark, data_dir):
         for raster, rgb in rasters_with_rgb(data_dir)
         if rgb is not None
     ]
-    assert_same_rows(jobs.preprocess_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_embed_pages(spark, data_dir):
+@running("embed_pages")
+def test_embed_pages(result, data_dir):
     shape = {"tokens": 16, "dimension": 128}
     expected = [
         shape | {"raster_id": raster["raster_id"], "embeddings": brute_force.tokens_of(rgb)}
         for raster, rgb in rasters_with_rgb(data_dir)
         if rgb is not None
     ]
-    assert_same_rows(jobs.embed_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_scans_are_numbered_and_stored_whole_or_not_at_all(spark, data_dir):
+@running("ingest_scanned_pages")
+def test_scans_are_numbered_and_stored_whole_or_not_at_all(result, data_dir):
     def sheet(pair):
         order = pair[0]["sheet_order"]
         return order is None, order, pair[0]["raster_id"]
@@ -120,7 +124,7 @@ def test_scans_are_numbered_and_stored_whole_or_not_at_all(spark, data_dir):
             vector = brute_force.stored_vector(rgb)
             expected.append(place | {"raster_id": raster["raster_id"], "vector": vector})
     assert refused
-    assert_same_rows(ingest_scanned_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_a_long_pdf_is_shared_between_tasks(spark):

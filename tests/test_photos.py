@@ -7,10 +7,10 @@ import numpy as np
 
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators.photos import decode_photos
-from foliovec.plans.pages import decode_photo_formats, render_drawn_pdfs
+from foliovec.plans.pages import render_drawn_pdfs
 from tests.brute_force import pages_of
 from tests.files import pdf, picture, png
-from tests.helpers import assert_same_rows, at, by_key, deliver, frame, load, values
+from tests.helpers import assert_same_rows, at, by_key, deliver, frame, load, running, values
 
 
 def converted(spark, pixels, image_format):
@@ -61,7 +61,8 @@ def test_real_jpeg_and_tiff_files(spark):
     assert list(decoded["webp"]["rgb"]) == [1, 2, 3]
 
 
-def test_files_that_are_only_named_as_photos_decode_by_content(spark, data_dir):
+@running("decode_photo_formats")
+def test_files_that_are_only_named_as_photos_decode_by_content(result, data_dir):
     expected = {}
     for sent in load(data_dir, "uploads"):
         name = (sent["filename"] or "").split("/")[-1][1:].lower()
@@ -69,7 +70,7 @@ def test_files_that_are_only_named_as_photos_decode_by_content(spark, data_dir):
             found = pages_of("image", sent["content"])
             digest = hashlib.sha256(found[0].tobytes()).hexdigest() if found else None
             expected[sent["upload_id"]] = {"upload_id": sent["upload_id"], "rgb_sha256": digest}
-    assert_same_rows(decode_photo_formats(spark, data_dir), expected.values())
+    assert_same_rows(result, expected.values())
 
 
 def test_drawn_pdfs_go_to_the_renderer_page_range_by_page_range(spark, tmp_path):

@@ -11,7 +11,7 @@ from foliovec.search import cosine, tokens
 from foliovec.search.neighbours import similar_pages
 from foliovec.search.vector_index import VectorIndex
 from tests.brute_force import as_matrix, direction
-from tests.helpers import frame, load, physical_plan, rows_of, run_sql, values
+from tests.helpers import frame, load, physical_plan, rows_of, run_sql, running, values
 
 
 def assert_close_to_exact(hits, truth, query, item, depth, all_places=True):
@@ -71,27 +71,31 @@ def check_neighbours(hits, points):
     assert_close_to_exact(hits, truth, key, ["neighbor_id"], 5, all_places=False)
 
 
-def test_ann_search(spark, data_dir):
+@running("ann_search")
+def test_ann_search(result, data_dir):
     points, queries = load(data_dir, "points"), load(data_dir, "search_queries")
-    check_cosine_hits(jobs.ann_search(spark, data_dir), points, queries)
+    check_cosine_hits(result, points, queries)
 
 
-def test_refresh_search_index(spark, data_dir):
+@running("refresh_search_index")
+def test_refresh_search_index(result, data_dir):
     vectors = {(p["collection_name"], p["point_id"]): p["vector"] for p in load(data_dir, "points")}
     vectors |= {write["write_id"]: write["vector"] for write in load(data_dir, "point_writes")}
     points = run_sql(data_dir, sql.statement("apply_change_log"))
     for point in points:
         key = point["collection_name"], point["point_id"]
         point["vector"] = vectors[key if point["write_id"] is None else point["write_id"]]
-    hits = jobs.refresh_search_index(spark, data_dir)
+    hits = result
     check_cosine_hits(hits, points, load(data_dir, "search_queries"))
 
 
-def test_similar_pages(spark, data_dir):
-    check_neighbours(jobs.similar_pages(spark, data_dir), load(data_dir, "points"))
+@running("similar_pages")
+def test_similar_pages(result, data_dir):
+    check_neighbours(result, load(data_dir, "points"))
 
 
-def test_approx_maxsim_search(spark, data_dir):
+@running("approx_maxsim_search")
+def test_approx_maxsim_search(result, data_dir):
     pages = {
         (page["run_id"], page["page_number"]): matrix
         for page in load(data_dir, "page_matrices")
@@ -102,7 +106,7 @@ def test_approx_maxsim_search(spark, data_dir):
         for query in load(data_dir, "search_queries")
         if (asked := as_matrix(query["embeddings"], 128)) is not None
     }
-    hits = jobs.approx_maxsim_search(spark, data_dir)
+    hits = result
     assert_close_to_exact(hits, truth, ["query_id"], ["run_id", "page_number"], 10)
 
 
