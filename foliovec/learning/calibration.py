@@ -70,13 +70,12 @@ def calibrate(examples: DataFrame) -> Calibration:
 
     If all examples agree, the intercept is infinite and the probability exactly 0 or 1.
     """
-    examples = examples.select("relevant", *FEATURES)
     relevant, count = examples.agg(F.count_if("relevant"), F.count("*")).first()
     if relevant in (0, count):
         return Calibration(np.array([0, 0, np.inf if relevant else -np.inf]))
 
     weights = np.array([0, 0, np.log(relevant / (count - relevant))])
-    sample = bounded_sample(examples, _SAMPLE_SIZE, count)
+    sample = bounded_sample(examples, ["query_id", *PAGE_KEY], _SAMPLE_SIZE, count)
     if len(sample["relevant"].unique()) == 2:
         weights = _minimise(lambda trial: _log_loss(trial, sample), weights)
 

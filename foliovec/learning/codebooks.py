@@ -16,12 +16,12 @@ from foliovec.functions.arrays import from_rows, packed, to_rows, unit_rows
 from foliovec.learning import lloyd
 from foliovec.scaling.sizes import bounded_sample, spread
 from foliovec.scaling.sums import sum_over_batches
-from foliovec.schemas import VECTOR_SIZE
+from foliovec.schemas import POINT_KEY, VECTOR_SIZE
 from foliovec.search.cosine import searchable
 from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
-_SAMPLE_SIZE = 8192
+_SAMPLE_SIZE = 6000
 _MOST_PASSES = 50
 
 
@@ -104,7 +104,7 @@ def _learn_and_encode(
         vectors = materialize(usable, "vectors")
         # Unit vectors are never nearer to these far-off centres than to a real one.
         centres = np.full(shape, 4.0)
-        sample = bounded_sample(vectors.select("vector"), _SAMPLE_SIZE, vectors.count())
+        sample = bounded_sample(vectors, POINT_KEY, _SAMPLE_SIZE, vectors.count())
         for book, part in zip(centres, _in_slices(sample["vector"], centres), strict=True):
             seeds = start(part) if len(part) else part
             book[: len(seeds)] = seeds

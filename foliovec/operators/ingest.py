@@ -2,8 +2,8 @@
 
 An upload is refused with status 400 if its name does not suit its route, and with 500 if any
 page cannot be read or encoded or does not fit its collection. Nothing of a refused upload is
-stored. File contents are shuffled once, which drops redeliveries and shares out long PDFs;
-after that only pooled vectors move.
+stored. File contents are shuffled only to drop redeliveries and to share out long PDFs, both of
+which save far more in encoding; after that only pooled vectors move.
 """
 
 from collections.abc import Callable
@@ -49,11 +49,11 @@ def ingest(store: CollectionStore, uploads: DataFrame, tools: Toolkit = DEFAULT_
     A known document id gains points. An upload that already has a receipt is skipped before any
     encoding, so a replay adds nothing, while one that was refused is tried again.
     """
-    parts = _distinct_parts(uploads)
-    if not answers(store).is_new():
+    if answers(store).is_new():
+        parts = pages.split_into_parts(_screen_names(uploads)).dropDuplicates(["upload_id", "part"])
+    else:
         receipts = answers(store).read().where("status_code = 200").select("upload_id")
-        done = materialize(receipts.join(_ids(uploads), "upload_id", "left_semi"), "answered")
-        parts = parts.join(done, "upload_id", "left_anti")
+        parts = _parts(uploads.dropDuplicates(["upload_id"]).join(receipts, "upload_id", "anti"))
     return _encode_and_store(store, uploads, parts, tools, partial(store.upsert, scale=False))
 
 
@@ -64,9 +64,8 @@ def ingest_new(
 
     Nothing stored is read, so the cost does not grow with the collections. Streams use this.
     """
-    parts = pages.split_into_parts(_screen_names(uploads)).repartition("upload_id", "part")
     add_once = partial(store.commit, label=label)
-    return _encode_and_store(store, uploads, parts, tools, add_once, label)
+    return _encode_and_store(store, uploads, _parts(uploads), tools, add_once, label)
 
 
 def replace_documents(
@@ -79,8 +78,9 @@ def replace_documents(
     named = uploads.where("document_id IS NOT NULL")
     acceptable = check_uploads(named, store.collections(), tools).where("status_code = 200")
     newest = F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")
-    winners = materialize(acceptable.groupBy(DOCUMENT_KEY).agg(newest), "winners")
-    parts = _distinct_parts(named).join(winners.select("upload_id"), "upload_id", "left_semi")
+    latest = acceptable.groupBy(DOCUMENT_KEY).agg(newest)
+    winners = materialize(latest.select("upload_id"), "winners")
+    parts = _parts(named.dropDuplicates(["upload_id"]).join(winners, "upload_id", "left_semi"))
 
     def swap(new: DataFrame) -> Commit:
         return store.commit(add=new, remove=store.points_of(new.select(DOCUMENT_KEY)))
@@ -119,10 +119,6 @@ def outcome_report(checked: DataFrame) -> DataFrame:
     )
 
 
-def _ids(uploads: DataFrame) -> DataFrame:
-    return uploads.select("upload_id").distinct()
-
-
 def _screen_names(uploads: DataFrame, *extra: str) -> DataFrame:
     """Refuse wrong suffixes, and let go of those files before anything moves or opens them."""
     return (
@@ -154,8 +150,8 @@ def _refuse_other_sizes(rows: DataFrame, dimension: Column) -> DataFrame:
     return rows.withColumn("error", F.coalesce("error", mismatch))
 
 
-def _distinct_parts(uploads: DataFrame) -> DataFrame:
-    return pages.split_into_parts(_screen_names(uploads)).dropDuplicates(["upload_id", "part"])
+def _parts(distinct_uploads: DataFrame) -> DataFrame:
+    return pages.split_into_parts(_screen_names(distinct_uploads)).repartition("upload_id", "part")
 
 
 def _encode_and_store(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.scaling.sizes import fits_broadcast_join, limit
@@ -12,7 +12,7 @@ from foliovec.storage.workspace import materialize
 _HOT_KEYS = 10_000
 # How many sampled rows stand for one task's worth of a key.
 _SAMPLED_PER_TASK = 100
-_PUSHED_VALUES = 20_000
+_PUSHED_VALUES = 2000
 
 
 def lookup_join(
@@ -55,13 +55,13 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return spark.createDataFrame(hot.toArrow(), hot.schema)
 
 
-def prune_scan(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Let a Parquet scan skip row groups without any `wanted` value of an integer column.
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A condition that lets Parquet skip row groups without a `wanted` value of an integer column.
 
-    This only saves reading ahead of a join: with many wanted values it returns all rows.
+    It only saves reading ahead of a join: with many wanted values it lets every row pass.
     """
     values = wanted.select(column).distinct().limit(_PUSHED_VALUES + 1).toArrow()[column]
     if len(values) > _PUSHED_VALUES:
-        return rows
+        return F.lit(True)
     listed = ", ".join(f"{value:d}L" for value in values.drop_null().to_pylist())
-    return rows.where(f"`{column}` IN ({listed or 'NULL'})")
+    return F.expr(f"`{column}` IN ({listed or 'NULL'})")

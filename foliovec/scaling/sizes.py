@@ -1,6 +1,7 @@
 """The size limits that choose between plans, and the checks against them."""
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,10 @@ def tasks_for_files(files: DataFrame) -> int:
     return max(1, busy_cores, math.ceil(count / _MOST_FILES_PER_TASK))
 
 
-def bounded_sample(rows: DataFrame, size: int, row_count: int) -> pa.Table:
-    """Collect about `size` of the `row_count` rows, and never more than twice that."""
-    return rows.sample(min(1.0, size / max(row_count, 1)), seed=0).limit(2 * size).toArrow()
+def bounded_sample(rows: DataFrame, key: Sequence[str], size: int, row_count: int) -> pa.Table:
+    """Collect about `size` of the `row_count` rows, and never more than twice that.
+
+    The rows and their order follow from the unique `key`, not from how `rows` are partitioned.
+    """
+    drawn = rows.where(F.pmod(F.xxhash64(*key), F.lit(max(row_count, 1))) < size)
+    return drawn.limit(2 * size).toArrow().sort_by([(name, "ascending") for name in key])

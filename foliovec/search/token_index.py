@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import packed, to_rows, token_counts
 from foliovec.learning import lloyd
-from foliovec.scaling.joins import prune_scan
-from foliovec.scaling.sizes import bounded_sample, spread
+from foliovec.scaling.joins import scan_filter
+from foliovec.scaling.sizes import bounded_sample
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.search.cosine import DEFAULT_DEPTH
 from foliovec.search.ranking import Ranking, Scorer, by_falling_score
@@ -25,9 +25,10 @@ from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.workspace import materialize, write_table
 
 _FEWEST_CENTROIDS, _MOST_CENTROIDS = 256, 2048
-_SAMPLES_PER_CENTROID = 24
-_TRAINING_STEPS = 5
-_SHORTLIST_PER_HIT = 12
+_SAMPLES_PER_CENTROID = 12
+_TRAINING_STEPS = 4
+_FEWEST_PER_HIT, _MOST_PER_HIT = 12, 100
+_STRAGGLERS = 0.04
 
 
 class TokenIndex:
@@ -44,7 +45,7 @@ class TokenIndex:
         """Index the distinct usable pages in a new folder."""
         sound = usable(pages, *PAGE_KEY, size=size)
         compact = sound.withColumn("embeddings", packed("embeddings", size))
-        matrices = write_table(spread(compact.dropDuplicates(PAGE_KEY)), f"{folder}/pages")
+        matrices = write_table(compact.dropDuplicates(PAGE_KEY), f"{folder}/pages")
         centroids = _train_centroids(matrices, size)
         save_arrays(pages.sparkSession, f"{folder}/model", centroids=centroids)
 
@@ -63,30 +64,44 @@ class TokenIndex:
     ) -> DataFrame:
         """About the best `depth` pages for each query, with their true late scores.
 
-        The more pages there are, the more of them share their codes, so the default `shortlist`
-        of fully scored pages grows with the square root of the number of pages.
+        `shortlist` pages per query are scored in full. If more than a few of the hits come from
+        its second half, good pages must lie beyond it too, so it is lengthened, if need be until
+        it holds every page.
         """
+        pages = self.codes.count()
+        per_hit = min(max(math.isqrt(pages) // 8, _FEWEST_PER_HIT), _MOST_PER_HIT)
+        shortlist = max(shortlist or per_hit * depth, depth)
+        while True:
+            hits = materialize(self._rescore(queries, depth, shortlist), "hits")
+            from_the_back = F.avg((F.col("shortlist_rank") > shortlist / 2).cast("int"))
+            if shortlist >= pages or (hits.agg(from_the_back).first()[0] or 0) <= _STRAGGLERS:
+                return hits.drop("shortlist_rank")
+            shortlist *= 4
+
+    def _rescore(self, queries: DataFrame, depth: int, shortlist: int) -> DataFrame:
         size = self.centroids.shape[1]
-        shortlist = shortlist or max(_SHORTLIST_PER_HIT * depth, 2 * math.isqrt(self.codes.count()))
         asked = usable(queries, "query_id", size=size).withColumn("depth", F.lit(shortlist))
         promising = Ranking(_estimator(self.centroids), PAGE_KEY).search(self.codes, asked)
-        pairs = materialize(promising.select("query_id", *PAGE_KEY), "shortlist")
-        scored = score_pairs(pairs, prune_scan(self.matrices, "run_id", pairs), queries, size)
+        listed = promising.selectExpr("query_id", *PAGE_KEY, "hit_rank AS shortlist_rank")
+        pairs = materialize(listed, "shortlist")
+        nearby = self.matrices.where(scan_filter(pairs, "run_id"))
+        scored = score_pairs(pairs, nearby, queries, size)
         hits = scored.withColumnRenamed("late_score", "score")
-        return by_falling_score(hits, ["query_id"], PAGE_KEY, depth)
+        return by_falling_score(hits, ["query_id"], [*PAGE_KEY, "shortlist_rank"], depth)
 
 
 def _train_centroids(matrices: DataFrame, size: int) -> np.ndarray:
     width = 4 * size
     starts = F.explode(F.sequence(F.lit(1), F.length("embeddings"), F.lit(width)))
     tokens = matrices.withColumn("start", starts).select(
-        F.substring("embeddings", "start", width).alias("token")
+        *PAGE_KEY, "start", F.substring("embeddings", "start", width).alias("token")
     )
     token_count = (matrices.agg(F.sum(F.length("embeddings"))).first()[0] or 0) // width
     if not token_count:
         return np.zeros((1, size), np.float32)
-    count = min(max(2 * math.isqrt(token_count), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
-    sample = bounded_sample(tokens, count * _SAMPLES_PER_CENTROID, token_count)
+    count = min(max(6 * math.isqrt(token_count), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
+    wanted = count * _SAMPLES_PER_CENTROID
+    sample = bounded_sample(tokens, [*PAGE_KEY, "start"], wanted, token_count)
     points = to_rows(sample["token"], size)
     return lloyd.improve(points, lloyd.random_seeds(points, count), _TRAINING_STEPS).astype("f4")
 

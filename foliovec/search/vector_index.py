@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import packed
-from foliovec.scaling.joins import prune_scan
+from foliovec.scaling.joins import scan_filter
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
 from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
@@ -63,8 +63,8 @@ class VectorIndex:
         asked = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
         probing = asked.withColumn("cell", F.explode("cells")).drop("cells")
 
-        entries, scorer = self.entries.read(), cosine_scorer(self.size)
-        nearby = prune_scan(entries, "cell", probing)
+        scorer = cosine_scorer(self.size)
+        nearby = self.entries.read().where(scan_filter(probing, "cell"))
         hits = Ranking(scorer, ["point_id"], on=CELL_KEY).search(nearby, probing)
         hits = materialize(hits, "hits")
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.operators import runs
 from foliovec.scaling.concurrency import alongside
-from foliovec.scaling.joins import lookup_join, prune_scan
+from foliovec.scaling.joins import lookup_join, scan_filter
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
@@ -51,12 +51,13 @@ def start_assembly(
 
     def assemble(batch: DataFrame, label: str) -> None:
         arrived = parked.append(batch, label)
-        so_far = of_runs(prune_scan(parked.read(), "run_id", arrived), arrived)
+        may_be_touched = scan_filter(arrived, "run_id")
+        so_far = of_runs(parked.read().where(may_be_touched), arrived)
         with alongside(store.spark, runs.refused_runs(store).put, runs.failed_runs(so_far), label):
             status = run_status(store).put(_status(so_far), label).added()
         complete = of_runs(so_far, status.where("status = 'complete'"))
         stored = store.points(collection_name).withColumnRenamed("source_id", "run_id")
-        own = stored.where(F.col("point_id") == runs.point_id())
+        own = stored.where(may_be_touched & (F.col("point_id") == runs.point_id()))
         points = store.scaled(runs.as_points(complete, collection_name))
         store.commit(add=points, remove=of_runs(own, status), label=label)
 

@@ -9,6 +9,7 @@ from foliovec.plans import search as jobs
 from foliovec.plans import sql
 from foliovec.search import cosine, tokens
 from foliovec.search.neighbours import similar_pages
+from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from tests.brute_force import as_matrix, direction
 from tests.helpers import frame, load, physical_plan, rows_of, run_sql, running, values
@@ -94,22 +95,36 @@ def test_similar_pages(result, data_dir):
     check_neighbours(result, load(data_dir, "points"))
 
 
-@running("approx_maxsim_search")
-def test_approx_maxsim_search(result, data_dir):
-    pages = {
+def check_late_hits(hits, pages, queries):
+    matrices = {
         (page["run_id"], page["page_number"]): matrix
-        for page in load(data_dir, "page_matrices")
+        for page in pages
         if (matrix := as_matrix(page["embeddings"], 128)) is not None
     }
     truth = {
-        (query["query_id"],): {key: (asked @ m.T).max(axis=1).sum() for key, m in pages.items()}
-        for query in load(data_dir, "search_queries")
+        (query["query_id"],): {key: (asked @ m.T).max(axis=1).sum() for key, m in matrices.items()}
+        for query in queries
         if (asked := as_matrix(query["embeddings"], 128)) is not None
     }
-    hits = result
     assert_close_to_exact(hits, truth, ["query_id"], ["run_id", "page_number"], 10)
 
 
+@running("approx_maxsim_search")
+def test_approx_maxsim_search(result, data_dir):
+    check_late_hits(result, load(data_dir, "page_matrices"), load(data_dir, "search_queries"))
+
+
+def test_a_shortlist_that_is_too_short_is_lengthened(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    noise = np.float32(rng.normal(size=(500, 4, 128))).tolist()
+    pages = [{"run_id": n, "page_number": 1, "embeddings": m} for n, m in enumerate(noise)]
+    queries = queries_of(rng.normal(size=(20, 128)))
+    TokenIndex.build(frame(spark, "page_matrices", pages), str(tmp_path))
+    index = TokenIndex(spark, str(tmp_path))
+    hits = index.search(frame(spark, "search_queries", queries), shortlist=20)
+    check_late_hits(hits, pages, queries)
+
+
 def points_of(vectors, collection="main", document=str):
     shared = {"collection_name": collection}
     return [
