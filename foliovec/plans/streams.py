@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.extraction import Extractor
 from foliovec.plans import setup
-from foliovec.scaling.sizes import spread
+from foliovec.scaling.sizes import estimated_bytes, spread
 from foliovec.schemas import POINT_KEY
 from foliovec.sources.tables import read_table, stream_table
 from foliovec.storage.workspace import new_folder
 from foliovec.streaming import alerts, folders, listing, runs, uploads
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 32 << 20
+
 
 def ingest_stream(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
     """Ingest uploads as they arrive; return the stored points."""
     store = setup.empty_collections(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "uploads")
+    arriving = _backlog(spark, data_dir, "uploads")
     uploads.start_ingest(store, arriving, _checkpoint(spark), tools).awaitTermination()
     return store.points().selectExpr(
         "source_id AS upload_id",
@@ -33,7 +36,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_T
 def stream_upload_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving uploads and their bytes per hour, collection and route."""
     table = uploads.traffic_table(spark, new_folder(spark, "traffic"))
-    arriving = stream_table(spark, data_dir, "uploads")
+    arriving = _backlog(spark, data_dir, "uploads")
     uploads.start_traffic_counts(arriving, table, _checkpoint(spark)).awaitTermination()
     return table.read()
 
@@ -43,7 +46,7 @@ def watch_pdf_folder(
 ) -> DataFrame:
     """Extract PDFs as they arrive; return each manifest with its pages' standard deviations."""
     extractor = Extractor(spark, new_folder(spark, "embeddings"), tools=tools)
-    arriving = stream_table(spark, data_dir, "folder_files")
+    arriving = _backlog(spark, data_dir, "folder_files")
     folders.start_extraction(extractor, arriving, _checkpoint(spark)).awaitTermination()
     manifests = extractor.manifest_log.read()
     return manifests.selectExpr("path", "pdf_name", "total_pages", "pages.stats.std AS page_stds")
@@ -51,8 +54,8 @@ def watch_pdf_folder(
 
 def stream_assemble_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store runs as their pages complete them; return each run's status and stored points."""
-    store, backlog = setup.blank_store(spark), read_table(spark, data_dir, "page_matrices")
-    arriving = spread(stream_table(spark, data_dir, "page_matrices"), like=backlog)
+    store, pages = setup.blank_store(spark), read_table(spark, data_dir, "page_matrices")
+    arriving = spread(_backlog(spark, data_dir, "page_matrices"), like=pages)
     assembly = runs.start_assembly(store, setup.MAIN_COLLECTION, arriving, _checkpoint(spark))
     assembly.awaitTermination()
     by_run = store.points().groupBy(F.col("source_id").alias("run_id"))
@@ -64,8 +67,8 @@ def stream_assemble_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply arriving writes and deletes to the snapshot; return the document listing."""
     store = setup.restored_store(spark, data_dir)
-    writes = stream_table(spark, data_dir, "point_writes")
-    deletes = stream_table(spark, data_dir, "delete_requests")
+    writes = _backlog(spark, data_dir, "point_writes")
+    deletes = _backlog(spark, data_dir, "delete_requests")
     listing.start_listing(store, writes, deletes, _checkpoint(spark)).awaitTermination()
     return listing.document_listing(store).read()
 
@@ -73,11 +76,26 @@ def stream_document_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving writes against the saved searches; return all alerts."""
     table = alerts.alert_table(spark, new_folder(spark, "alerts"))
-    writes = stream_table(spark, data_dir, "point_writes")
+    writes = _backlog(spark, data_dir, "point_writes")
     queries = read_table(spark, data_dir, "search_queries")
     alerts.start_alerts(writes, queries, table, _checkpoint(spark)).awaitTermination()
     return table.read()
 
 
+def _backlog(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream a table with no more state partitions than it can fill.
+
+    Spark cannot adapt their number at run time, and each costs a checkpoint file per batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.foliovec."):
+            session.conf.set(name, value)
+    size = estimated_bytes(read_table(spark, data_dir, table))
+    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    session.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
+    return stream_table(session, data_dir, table)
+
+
 def _checkpoint(spark: SparkSession) -> str:
     return new_folder(spark, "checkpoint")

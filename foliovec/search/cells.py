@@ -80,21 +80,21 @@ class CellTree:
         return cls(levels, size, outline["most_cells"])
 
     def nearest_cells(self, rows: DataFrame, key: Sequence[str], probes: int) -> DataFrame:
-        """Add `cells`: the `probes` cells nearest to each row's `vector`, nearest first.
+        """Add the `probes` nearest `cells` of each `vector`, nearest first, and their `remoteness`.
 
-        A collection that the tree has not seen is a single cell.
+        Remoteness is minus the cosine with the centroid. A collection that the tree has not seen
+        is a single cell.
         """
         root = rows.withColumn("cell", F.lit(0).cast("bigint"))
-        routed = _descend(root, self.levels[0], key, probes, self.size).drop("remoteness")
+        routed = _descend(root, self.levels[0], key, probes, self.size)
         for level in self.levels[1:]:
-            branches = routed.withColumn("cell", F.explode("cells")).drop("cells")
-            offers = _descend(branches, level, key, probes, self.size, keep_vector=probes == 1)
-            if probes == 1:
-                routed = offers.drop("remoteness")
-                continue
-            ranked = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("remoteness", "cells"))))
-            beam = offers.groupBy(*key).agg(F.slice(ranked, 1, probes)["cells"].alias("cells"))
-            routed = rows.join(beam, list(key))
+            branches = routed.withColumn("cell", F.explode("cells")).drop("cells", "remoteness")
+            routed = _descend(branches, level, key, probes, self.size, keep_vector=probes == 1)
+            if probes > 1:
+                offers = F.flatten(F.collect_list(F.arrays_zip("remoteness", "cells")))
+                best = F.slice(F.sort_array(offers), 1, probes).alias("best")
+                beam = routed.groupBy(*key).agg(best).select(*key, "best.cells", "best.remoteness")
+                routed = rows.join(beam, list(key))
         return routed
 
 

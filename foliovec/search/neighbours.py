@@ -5,11 +5,15 @@ collection and not with its square. How many cells is measured, not guessed: a f
 are answered exactly, and the search widens until it finds enough of their true neighbours.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliovec.scaling.concurrency import alongside
+from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.ordering import first_rows
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
@@ -17,16 +21,16 @@ from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
 from foliovec.search.cosine import cosine_scorer
 from foliovec.search.ranking import Ranking, Scorer, by_falling_score
 from foliovec.search.vector_index import packed_vectors
-from foliovec.storage.workspace import materialize, new_folder
+from foliovec.storage.workspace import materialize, temporary_folder
 
 _TRIAL_PAGES = 500
-_FIRST_WIDTH = 8
+_FIRST_WIDTH = 16
 
 
 def similar_pages(
     points: DataFrame,
     depth: int = 5,
-    recall: float = 0.96,
+    recall: float = 0.95,
     size: int = VECTOR_SIZE,
     fanout: int = MOST_CHILDREN,
 ) -> DataFrame:
@@ -40,8 +44,9 @@ def similar_pages(
         *POINT_KEY, "vector", owner.alias("owner"), F.lit(depth).alias("depth")
     )
     vectors = materialize(owned, "vectors")
-    tree = CellTree.train(vectors, new_folder(points.sparkSession, "cells"), size, fanout)
-    routed = _route_widely_enough(vectors, tree, recall)
+    with alongside(points.sparkSession, _exact_trial, vectors, size) as truth:
+        tree = CellTree.train(vectors, temporary_folder(points.sparkSession, "cells"), size, fanout)
+    routed = _route(vectors, tree, truth.result(), recall)
 
     probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
     candidates = materialize(_as_neighbours(_thin_out_copies(routed, depth)), "candidates")
@@ -52,20 +57,32 @@ def similar_pages(
     return best.select(*POINT_KEY, "hit_rank", "neighbor_id", "score")
 
 
-def _route_widely_enough(vectors: DataFrame, tree: CellTree, recall: float) -> DataFrame:
-    """Store each vector with its nearest `cells`, as many as the trial pages turn out to need."""
+def _exact_trial(vectors: DataFrame, size: int) -> DataFrame:
+    """The true neighbours of a few hundred pages, found in one pass."""
     trial = vectors.where(F.pmod(F.xxhash64(*POINT_KEY), max(vectors.count(), 1)) < _TRIAL_PAGES)
-    exact = Ranking(_other_documents(tree.size), ["neighbor_id"], POINT_KEY, ["collection_name"])
-    truth = materialize(exact.search(_as_neighbours(vectors), trial), "trial")
+    exact = Ranking(_other_documents(size), ["neighbor_id"], POINT_KEY, ["collection_name"])
+    return materialize(exact.search(_as_neighbours(vectors), trial), "trial")
+
+
+def _route(vectors: DataFrame, tree: CellTree, truth: DataFrame, recall: float) -> DataFrame:
+    """Give each vector the `cells` within a margin of its nearest one.
+
+    The margin is the one that finds `recall` of the true neighbours. A page deep inside its cell
+    then probes only that cell, and a page near several borders probes many.
+    """
+    gap = """coalesce(get(remoteness, int(array_position(cells, home)) - 1) - remoteness[0],
+                      float('inf'))"""
     width = _FIRST_WIDTH
     while True:
         routed = materialize(tree.nearest_cells(vectors, POINT_KEY, width), "routed")
         homes = _as_neighbours(routed.selectExpr(*POINT_KEY, "cells[0] AS home"))
-        pairs = truth.join(homes, ["collection_name", "neighbor_id"]).join(routed, POINT_KEY)
-        place = F.expr(f"coalesce(nullif(array_position(cells, home), 0), {width + 1})")
-        probes = pairs.agg(F.percentile_approx(place, recall)).first()[0] or 1
-        if probes <= width:
-            return routed.withColumn("cells", F.slice("cells", 1, probes))
+        placed = truth.join(homes, ["collection_name", "neighbor_id"])
+        pairs = lookup_join(routed, placed, POINT_KEY, "inner", spread_by=["point_id"])
+        margin = pairs.agg(F.percentile_approx(F.expr(gap), recall)).first()[0] or 0.0
+        if math.isfinite(margin):
+            within = F.filter("remoteness", lambda x: x - F.col("remoteness")[0] <= margin)
+            probed = routed.withColumn("cells", F.slice("cells", 1, F.size(within)))
+            return probed.drop("remoteness")
         width *= 4
 
 

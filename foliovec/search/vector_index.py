@@ -60,7 +60,8 @@ class VectorIndex:
         probes = probes or max(_FEWEST_PROBES, math.isqrt(self.tree.most_cells))
         wanted = F.lit(depth).alias("depth")
         asked = query_vectors(queries, "collection_name", wanted, size=self.size)
-        asked = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
+        routed = self.tree.nearest_cells(asked, ["query_id"], probes)
+        asked = materialize(routed.drop("remoteness"), "probes")
         probing = asked.withColumn("cell", F.explode("cells")).drop("cells")
 
         scorer = cosine_scorer(self.size)

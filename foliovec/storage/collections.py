@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foliovec import schemas
 from foliovec.functions.vectors import unit_length
+from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import COSINE, DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
 from foliovec.storage.tables import AppendTable, Commit, KeyedTable
@@ -145,7 +146,8 @@ class CollectionStore:
 
     def compact(self) -> list[str]:
         """Rewrite the store without removed rows; return the folders no longer needed."""
-        return self._settings.compact() + self._points.compact()
+        with alongside(self.spark, self._settings.compact) as settings:
+            return self._points.compact() + settings.result()
 
     def scaled(self, points: DataFrame) -> DataFrame:
         """Return `points` with their vectors as their collections keep them."""
