@@ -76,10 +76,10 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     return pages.drop("embeddings").distinct().join(described, PAGE_KEY, "left")
 
 
-def check_pages(pages: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
-    """Replace each distinct page's matrix by its `fault`, `tokens_per_page` and mean `vector`.
+def reduce_pages(pages: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """Replace each row's matrix by its `fault`, `tokens_per_page` and mean `vector`.
 
-    This also works on a stream. Spark computes the vector only if it is selected.
+    Spark computes the vector only if it is used.
     """
     reduced = {
         "tokens_per_page": matrices.token_count("embeddings"),
@@ -87,7 +87,12 @@ def check_pages(pages: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
         "vector": F.when(F.col("fault").isNull(), matrices.mean_pool("embeddings")),
     }
     checked = pages.withColumn("fault", matrices.matrix_fault("embeddings", size))
-    return checked.withColumns(reduced).drop("embeddings").dropDuplicates(PAGE_KEY)
+    return checked.withColumns(reduced).drop("embeddings")
+
+
+def check_pages(pages: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """Like `reduce_pages`, with each page once."""
+    return reduce_pages(pages, size).dropDuplicates(PAGE_KEY)
 
 
 def failed_runs(checked: DataFrame) -> DataFrame:

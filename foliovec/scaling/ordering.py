@@ -7,7 +7,7 @@ passed on to the next. `order` must tell all rows of a group apart.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliovec.storage.workspace import materialize
@@ -54,26 +54,32 @@ def carry_forward(
     That is `lag` for a value that is never null, and an as-of join over a union of two tables.
     """
     sliced = _in_slices(rows.withColumn("_value", value), group, order)
-    own_group = F.struct(*group)
+    own_group = F.struct(*group).alias("_group")
 
-    def latest(column: str, window) -> Column:
-        return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def last_value(window: WindowSpec) -> Column:
+        return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    # One row per shuffle partition, so this frame is small whatever the input.
-    closing = F.struct(own_group.alias("group"), F.col("_value").alias("value"))
+    # Only a slice's first group can come from an earlier slice, and only its last value can
+    # reach a later one. That is two rows per shuffle partition, whatever the size of the input.
     valued_position = F.when(F.col("_value").isNotNull(), F.col("_position"))
+    opening = F.min_by(F.struct(own_group, F.lit(None).alias("_value")), "_position")
+    closing = F.max_by(F.struct(own_group, "_value"), valued_position)
+    across_slices = Window.partitionBy("_group").orderBy("_slice", "_is_closing")
     handovers = (
         sliced.groupBy("_slice")
-        .agg(F.max_by(closing, valued_position).alias("_closing"))
-        .select("_slice", latest("_closing", Window.orderBy("_slice")).alias("_handed"))
+        .agg(F.array(opening, closing).alias("_ends"))
+        .selectExpr("_slice", "posexplode(_ends) AS (_is_closing, _end)")
+        .select("_slice", "_is_closing", "_end.*")
+        .withColumn("_handed", last_value(across_slices))
+        .where("_is_closing = 0")
+        .select("_slice", "_group", "_handed")
     )
-    within = latest("_value", Window.partitionBy("_slice", *group).orderBy("_position"))
-    handed = F.when(F.col("_handed.group") == own_group, F.col("_handed.value"))
+    within = last_value(Window.partitionBy("_slice", *group).orderBy("_position"))
     return (
         sliced.withColumn(name, within)
         .join(F.broadcast(handovers), "_slice")
-        .withColumn(name, F.coalesce(name, handed))
-        .drop("_slice", "_position", "_value", "_handed")
+        .withColumn(name, F.coalesce(name, F.when(F.col("_group") == own_group, F.col("_handed"))))
+        .drop("_slice", "_position", "_value", "_group", "_handed")
     )
 
 

@@ -37,10 +37,15 @@ class BlockJoin:
     row_id: Sequence[str]
     side_id: Sequence[str] = ()
 
-    def run(self, rows: DataFrame, side: DataFrame) -> DataFrame:
-        """Broadcast `side` if it measures small, leaving `rows` in place; else use tiles."""
-        small = _collect_if_small(side)
-        return self.run_in_tiles(rows, side) if small is None else self._against(rows, small)
+    def run(self, rows: DataFrame, side: DataFrame, has_copies: bool = False) -> DataFrame:
+        """Broadcast `side` if it measures small, leaving `rows` in place; else use tiles.
+
+        Copies of a row would crowd into one tile, so with `has_copies` they are dropped first.
+        """
+        if (small := _collect_if_small(side)) is not None:
+            return self._against(rows, small)
+        distinct = rows.dropDuplicates([*self.on, *self.row_id]) if has_copies else rows
+        return self.run_in_tiles(distinct, side)
 
     def run_in_tiles(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Shuffle both tables into tiles of bounded size; a hot key becomes a grid of tiles."""

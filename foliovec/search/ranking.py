@@ -47,7 +47,7 @@ class Ranking:
     def search(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         """Return each query's hits with `hit_rank` and `score`; repeated candidates count once."""
         wanted = queries.where("depth > 0")
-        hits = self.block_join(candidates, wanted).run(candidates, wanted)
+        hits = self.block_join(candidates, wanted).run(candidates, wanted, has_copies=True)
         order = [F.desc("level"), *self.item]
         best = best_distinct(hits, self.query, self.one_per or self.item, order, F.col("depth"))
         rank = F.col("place").alias("hit_rank")

@@ -16,7 +16,7 @@ from foliovec import schemas
 from foliovec.functions.arrays import group_rows
 from foliovec.schemas import PAYLOAD, POINT_KEY
 from foliovec.storage.files import Folder
-from foliovec.storage.workspace import materialize
+from foliovec.storage.workspace import new_folder, write_table
 
 CONNECT_ATTEMPTS = 3
 CONNECT_PAUSE_SECONDS = 5.0
@@ -47,12 +47,13 @@ def publish(
     points: DataFrame,
     connect: Callable[[], StoreClient],
     batch_size: int = 1024,
+    report_folder: str | None = None,
     pause: float = CONNECT_PAUSE_SECONDS,
 ) -> DataFrame:
     """Upsert all points through one client per task; report the points and batches sent.
 
     Points travel under their own ids, so a batch that a retried task sends again changes
-    nothing, and it is counted once. The report has one row per collection.
+    nothing, and it is counted once. The stored report has one row per collection.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,8 @@ def publish(
     outgoing = points.select(*POINT_KEY, "vector", *PAYLOAD)
     sent = outgoing.mapInArrow(send, "collection_name string, sent bigint")
     totals = F.sum("sent").alias("points_sent"), F.count("*").alias("batches_sent")
-    return materialize(sent.groupBy("collection_name").agg(*totals), "published")
+    folder = report_folder or new_folder(points.sparkSession, "published")
+    return write_table(sent.groupBy("collection_name").agg(*totals), folder)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.search import cosine
 from foliovec.storage.tables import AppendTable
-from foliovec.streaming.batches import for_each_batch
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch
 
 ALERT_SCORE = 0.65
 
@@ -65,7 +65,7 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append one alert per saved search and distinct matching write."""
     return for_each_batch(
-        writes.dropDuplicates(["write_id"]),
+        drop_redeliveries(writes, ["write_id"]),
         lambda batch, label: alerts.append(matching_writes(batch, queries, threshold), label),
         checkpoint,
         interval,

@@ -1,13 +1,32 @@
 """Run a batch job on each micro-batch of a stream, with its effects applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.storage.workspace import temporary_tables
 
 
+def drop_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Pass on the first row of each `key`, however long ago that was.
+
+    On a stream, `dropDuplicates` does not combine before its shuffle, so a row that is sent over
+    and over would pile up in one task. Each task therefore drops its own repeats first.
+    """
+
+    def first_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            keys = zip(*(batch[name].to_pylist() for name in key), strict=True)
+            fresh = {value: row for row, value in enumerate(keys) if value not in seen}
+            seen.update(fresh)
+            yield batch.take(pa.array(fresh.values(), pa.int64()))
+
+    return stream.mapInArrow(first_in_task, stream.schema).dropDuplicates(key)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from foliovec.operators import runs
 from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join, scan_filter
-from foliovec.schemas import VECTOR_SIZE
+from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
-from foliovec.streaming.batches import for_each_batch
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch
 
 _PARKED = (
     "run_id bigint, page_number int, total_pages int, document_id string, filename string, "
@@ -61,7 +61,8 @@ def start_assembly(
         points = store.scaled(runs.as_points(complete, collection_name))
         store.commit(add=points, remove=of_runs(own, status), label=label)
 
-    return for_each_batch(runs.check_pages(pages, size), assemble, checkpoint, interval)
+    distinct = drop_redeliveries(runs.reduce_pages(pages, size), PAGE_KEY)
+    return for_each_batch(distinct, assemble, checkpoint, interval)
 
 
 def _status(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.ingest import ingest_new
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
-from foliovec.streaming.batches import for_each_batch
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch
 
 _TRAFFIC_KEY = ["hour_start", "collection_name", "route"]
 _TRAFFIC = (
@@ -31,7 +31,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Store every page of every accepted upload exactly once, and answer each upload."""
     return for_each_batch(
-        uploads.dropDuplicates(["upload_id"]),
+        drop_redeliveries(uploads, ["upload_id"]),
         lambda batch, label: ingest_new(store, batch, label, tools),
         checkpoint,
         interval,
@@ -56,7 +56,7 @@ def start_traffic_counts(
         F.expr("bigint(coalesce(length(content), 0))").alias("size"),
     )
     counts = (
-        sizes.dropDuplicates(["upload_id"])
+        drop_redeliveries(sizes, ["upload_id"])
         .groupBy(_TRAFFIC_KEY)
         .agg(
             F.count("*").alias("upload_count"),

@@ -76,6 +76,15 @@ def test_tiles_cover_every_pair_once_and_stay_small(spark, skewed, on):
     assert max(tiles) < 300**2
 
 
+def test_copies_of_one_row_do_not_crowd_a_tile(spark):
+    def measure(rows, side):
+        return pa.table({"rows": [rows.num_rows]})
+
+    rows = spark.range(3000).selectExpr("least(id, 9) AS id")
+    join = BlockJoin(measure, StructType.fromDDL("rows bigint"), [], ["id"], ["id"])
+    assert values(join.run(rows, spark.range(1), has_copies=True), "rows") == [10]
+
+
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
 def test_connected_components(spark, shape):
     rng = random.Random(0)

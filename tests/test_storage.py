@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from foliovec.operators import catalog, editions, runs, writes
+from foliovec.operators import catalog, changes, editions, runs, writes
+from foliovec.sources.tables import read_table
 from foliovec.storage import hadoop
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import AppendTable, KeyedTable
@@ -115,6 +116,25 @@ def test_writes_can_be_applied_twice_and_refused_ones_are_kept(spark, filled, aw
     assert_same_rows(writes.refused_writes(filled).read(), expected)
 
 
+def test_replaying_a_change_log_gives_the_same_collections(spark, filled, awkward_dir):
+    log = [read_table(spark, awkward_dir, name) for name in ("point_writes", "delete_requests")]
+    changes.apply_changes(filled, *log)
+    once = rows_of(filled.points())
+    changes.apply_changes(filled, *log)
+    assert_same_rows(filled.points(), once)
+
+
+def test_a_recreated_collection_holds_the_latest_fitting_write_of_each_id(spark, store):
+    store.create(frame(spark, "vector_collections", [("old", 3, "DOT")]))
+    store.upsert(frame(spark, "points", [("old", "gone", [1.0, 2.0, 3.0])]))
+    sent = [(1, at(2), "old", "p", [0.0, 2.0]), (2, at(1), "old", "p", [2.0, 0.0])]
+    sent.append((3, at(3), "old", "p", [1.0, 1.0, 1.0]))
+    for _ in range(2):
+        writes.recreate_mismatched(store, frame(spark, "point_writes", sent), size=2)
+        assert store.collections().collect() == [("old", 2, "COSINE")]
+        assert values(store.points(), "point_id", "vector") == [("p", [0, 1])]
+
+
 def test_merging_twice_changes_nothing_and_spares_the_source(filled):
     source = rows_of(filled.points("pages_trial"))
     writes.merge_collection(filled, "pages_trial", "pages_main")

@@ -114,6 +114,16 @@ def test_a_stored_run_is_withdrawn_when_a_later_page_spoils_it(store, tmp_path,
         assert store.points().count() == stored
 
 
+def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, tmp_path, arriving):
+    deliver(tmp_path / "arrivals", "uploads", [(min(n, 4), at(0), "a", "pdf") for n in range(500)])
+    table = uploads.traffic_table(spark, str(tmp_path / "traffic"))
+    query = uploads.start_traffic_counts(arriving("uploads"), table, str(tmp_path / "state"))
+    query.awaitTermination()
+    (dedupe,) = (op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+    assert values(table.read(), "upload_count") == [5]
+
+
 def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path):
     def catch_up():
         files = stream_folder(spark, str(inbox))
