@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliovec.functions import arrays, names
 from foliovec.functions.ids import stable_uuid
 from foliovec.functions.matrices import stats_columns
-from foliovec.functions.vectors import is_finite
+from foliovec.functions.vectors import is_finite, unit_length
 from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.sources.exports import parse_exports, with_manifest
@@ -118,9 +118,10 @@ def load_matrices(
         .when(~is_finite("vector"), "not_finite")
         .when(F.expr("page_number > declared_pages"), "stale")
     )
-    identity = {
+    point = {
         "collection_name": F.lit(collection_name),
         "point_id": stable_uuid("export", "path"),
+        "vector": unit_length("vector"),
         "document_id": F.col("stem"),
         "filename": F.concat("stem", F.lit(".pdf")),
         "total_pages": F.col("declared_pages"),
@@ -131,7 +132,7 @@ def load_matrices(
         page_files = _with_declared_pages(exports).where("page_number IS NOT NULL")
         judged = page_files.withColumn("reason", reason)
         refused_page_files(store).put(judged.where("reason IS NOT NULL"))
-        return store.upsert(judged.where("reason IS NULL").withColumns(identity))
+        return store.upsert(judged.where("reason IS NULL").withColumns(point), scale=False)
 
 
 def _with_declared_pages(exports: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foliovec.functions import matrices
 from foliovec.functions.ids import stable_uuid
+from foliovec.functions.vectors import unit_length
 from foliovec.operators.ingest import SUCCESS
 from foliovec.operators.pages import without
 from foliovec.scaling.joins import lookup_join
@@ -152,14 +153,15 @@ def point_id() -> Column:
 
 
 def as_points(checked: DataFrame, collection_name: str) -> DataFrame:
-    """Turn checked pages into points of a collection."""
-    identity = {
+    """Turn checked pages into points of a collection, with unit vectors."""
+    point = {
         "collection_name": F.lit(collection_name),
         "point_id": point_id(),
+        "vector": unit_length("vector"),
         "source_id": F.col("run_id"),
         "written_at": F.col("embedded_at"),
     }
-    return checked.withColumns(identity)
+    return checked.withColumns(point)
 
 
 def refused_runs(store: CollectionStore) -> KeyedTable:
@@ -175,7 +177,8 @@ def store_runs(
     with temporary_tables(store.spark):
         checked = materialize(check_pages(spread(pages), size), "pooled")
         refused = refused_runs(store).put(failed_runs(checked)).added()
-        return store.upsert(as_points(without(checked, refused, "run_id"), collection_name))
+        points = as_points(without(checked, refused, "run_id"), collection_name)
+        return store.upsert(points, scale=False)
 
 
 def _sound(pages: DataFrame) -> DataFrame:

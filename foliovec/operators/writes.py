@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliovec import schemas
-from foliovec.functions.vectors import is_finite, is_vector
+from foliovec.functions.vectors import is_finite, is_vector, unit_length
 from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import spread
-from foliovec.schemas import PAYLOAD, POINT_KEY, VECTOR_SIZE
+from foliovec.schemas import COSINE, PAYLOAD, POINT_KEY, VECTOR_SIZE
 from foliovec.storage.collections import DIMENSION_ERROR, CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
 from foliovec.storage.workspace import materialize
@@ -63,7 +63,9 @@ def merge_collection(store: CollectionStore, source: str, target: str) -> Commit
     if settings is None:
         raise ValueError(f"There is no collection {target!r}")
     fitting = spread(store.points(source)).where(is_vector("vector", settings.vector_size))
-    return store.upsert(fitting.withColumn("collection_name", F.lit(target)))
+    if settings.distance == COSINE:
+        fitting = fitting.withColumn("vector", unit_length("vector"))
+    return store.upsert(fitting.withColumn("collection_name", F.lit(target)), scale=False)
 
 
 def recreate_mismatched(

@@ -80,6 +80,7 @@ class VectorIndex:
         return by_falling_score(hits, ["query_id"], ["point_id"], depth)
 
     def _filed(self, vectors: DataFrame) -> DataFrame:
+        """Bring each cell's vectors together; rebalancing splits a cell too large for one task."""
         routed = self.tree.nearest_cells(vectors, POINT_KEY, probes=1)
         return routed.withColumn("cell", F.col("cells")[0]).hint("rebalance", *CELL_KEY)
 

@@ -1,17 +1,13 @@
 """Start a Spark session suited to wide rows, and get this package to its executors."""
 
-import io
 import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from foliovec.storage import hadoop
-from foliovec.storage.workspace import new_folder
-
 RECOMMENDED_SETTINGS = {
     # A token matrix is about 512 KiB, so the default of 4,096 rows per batch would need 2 GiB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
@@ -46,17 +42,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     with _shipping:
         if spark.sparkContext not in _shipped:
-            _add_archive(spark)
+            _add_archive(spark.sparkContext)
             _shipped.add(spark.sparkContext)
 
 
-def _add_archive(spark: SparkSession) -> None:
+def _add_archive(context: SparkContext) -> None:
+    """Zip the package into the application's own file area, from which Spark distributes it."""
     package = Path(__file__).parent
     if package.is_dir():
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
+        target = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-modules.zip")
+        target.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(target, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        target = f"{new_folder(spark, 'package')}/{package.name}.zip"
-        hadoop.write_bytes(spark, target, buffer.getvalue())
-        spark.sparkContext.addPyFile(target)
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(target))

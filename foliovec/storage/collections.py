@@ -134,7 +134,7 @@ class CollectionStore:
     def upsert(self, points: DataFrame, scale: bool = True) -> Commit:
         """Add points with distinct ids, wholly replacing stored points that have the same id.
 
-        Pass `scale=False` for vectors that have unit length already.
+        Pass `scale=False` to store the vectors exactly as they are.
         """
         is_first = self._points.is_new()
         replaced = None if is_first else self.points().join(points, POINT_KEY, "left_semi")

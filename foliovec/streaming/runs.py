@@ -58,7 +58,7 @@ def start_assembly(
         complete = of_runs(so_far, status.where("status = 'complete'"))
         stored = store.points(collection_name).withColumnRenamed("source_id", "run_id")
         own = stored.where(may_be_touched & (F.col("point_id") == runs.point_id()))
-        points = store.scaled(runs.as_points(complete, collection_name))
+        points = runs.as_points(complete, collection_name)
         store.commit(add=points, remove=of_runs(own, status), label=label)
 
     distinct = drop_redeliveries(runs.reduce_pages(pages, size), PAGE_KEY)
