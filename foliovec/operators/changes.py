@@ -70,11 +70,11 @@ def apply_changes(
     earlier_requests = past.where("requested_at IS NOT NULL").select(requests.columns)
     with temporary_tables(store.spark), alongside(store.spark, quarantine, store, checked, label):
         written = materialize(latest.join(past.alias("past"), superseded, "left_anti"), "written")
-        added, removed = net_changes(store.points(), written, requests.union(earlier_requests))
-        commit = store.commit(store.scaled(added), removed, label)
         last = requests.groupBy(DOCUMENT_KEY).agg(F.max("requested_at").alias("requested_at"))
-        journal.append(written.unionByName(last, allowMissingColumns=True), label)
-    return commit
+        entries = written.unionByName(last, allowMissingColumns=True)
+        with alongside(store.spark, journal.append, entries, label):
+            added, removed = net_changes(store.points(), written, requests.union(earlier_requests))
+            return store.commit(store.scaled(added), removed, label)
 
 
 def delete_receipts(points: DataFrame, deletes: DataFrame) -> DataFrame:

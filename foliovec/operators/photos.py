@@ -5,18 +5,22 @@ the shared folder. Where Pillow is installed, the default decoder of `Toolkit` d
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.media.rasters import to_rgb
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
+from foliovec.operators.intake import image_format
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import deal_out, tasks_for_files
 from foliovec.sinks.files import saving
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize, temporary_folder
 
+_JPEG_SCAN, _JPEG_END = "\xff\xda", "\xff\xd9"
+_PNG_END = "IEND\xae\x42\x60\x82"
+
 
 def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
     """Replace each row's `content` by `width`, `height` and `rgb`, or by an `error`.
@@ -27,11 +31,9 @@ def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) ->
     spark = files.sparkSession
     folder = Folder.at(spark, temporary_folder(spark, "photos"))
     folder.write("_READY", b"")
-    # Spark skips empty files, so those rows get no file and are answered here.
-    name = F.when(F.length("content") > 0, F.col(key).cast("string"))
-    named = deal_out(files).withColumn("name", name)
+    checked = deal_out(files).withColumn("error", _incomplete("content"))
+    named = checked.withColumn("name", F.when(F.isnull("error"), F.col(key).cast("string")))
     saved = materialize(saving(named, folder.uri, "name"), "saved")
-    empty = saved.where("name IS NULL").withColumn("error", F.lit("the file is empty"))
 
     def read(name: str, width: int, height: int, data: bytes):
         if width < 0:
@@ -44,4 +46,14 @@ def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) ->
     images = images.withColumn("name", F.substring_index("origin", "/", -1)).select(*source.columns)
     fewer_tasks = images.coalesce(tasks_for_files(saved))
     decoded = lookup_join(fewer_tasks, saved, ["name"], "inner", spread_by=["name"])
-    return pages.rasterize(decoded.unionByName(empty, allowMissingColumns=True), source)
+    refused = saved.where("error IS NOT NULL")
+    return pages.rasterize(decoded.unionByName(refused, allowMissingColumns=True), source)
+
+
+def _incomplete(content: str) -> Column:
+    """Catch what would pass unnoticed: Spark skips empty files, and Java pads cut-off ones."""
+    text, kind = F.decode(content, "ISO-8859-1"), image_format(content)
+    jpeg_ends = F.substring_index(text, _JPEG_SCAN, -1).contains(_JPEG_END)
+    is_cut_off = ((kind == "jpeg") & ~jpeg_ends) | ((kind == "png") & ~text.contains(_PNG_END))
+    is_empty = F.coalesce(F.length(content), F.lit(0)) == 0
+    return F.when(is_empty, "the file is empty").when(is_cut_off, "the file is cut off")

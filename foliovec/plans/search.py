@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from foliovec.operators.changes import net_changes
 from foliovec.operators.writes import check_writes, latest_points
+from foliovec.scaling.concurrency import alongside
 from foliovec.search import cosine, evaluation, neighbours, tokens
 from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from foliovec.sources.tables import read_table
-from foliovec.storage.workspace import new_folder
+from foliovec.storage.workspace import materialize, new_folder
 
 
 def cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,14 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the snapshot, apply the writes and deletes to the stored index, then search it."""
     points, queries = _with_queries(spark, data_dir, "points")
-    index = VectorIndex.build(points, new_folder(spark, "vector-index"))
     collections = read_table(spark, data_dir, "vector_collections")
     checked = check_writes(read_table(spark, data_dir, "point_writes"), collections)
+    latest = latest_points(checked.where("reason IS NULL"))
+    with alongside(spark, materialize, latest, "written") as written:
+        index = VectorIndex.build(points, new_folder(spark, "vector-index"))
     added, removed = net_changes(
         points.withColumn("written_at", F.lit(None).cast("timestamp")),
-        latest_points(checked.where("reason IS NULL")),
+        written.result(),
         read_table(spark, data_dir, "delete_requests"),
     )
     index.update(added, removed)

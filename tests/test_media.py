@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from foliovec.media.encoders import PatchEncoder
-from foliovec.media.images import decode_lossless
-from foliovec.media.pdf import PopplerPages, ScannedPages
-from foliovec.media.rasters import UnreadableError, to_rgb
+from foliovec.media.images import decode_image, decode_lossless
+from foliovec.media.pdf import PopplerPages, ScannedPages, render_pdf
+from foliovec.media.rasters import NeedsCodecError, UnreadableError, to_rgb
 from tests import brute_force
 from tests.files import bmp, pdf, picture, png
 
@@ -89,6 +89,15 @@ def test_patch_encoder_is_exact_in_any_batch(pages):
     assert np.array_equal(matrices, [brute_force.tokens_of(page) for page in pages])
 
 
+def test_files_that_need_a_missing_codec_are_refused_by_its_name(monkeypatch):
+    for module in ("PIL", "pdf2image"):
+        monkeypatch.setitem(sys.modules, module, None)
+    with pytest.raises(NeedsCodecError, match="Pillow"):
+        decode_image(b"\xff\xd8\xff\xe0")
+    with pytest.raises(NeedsCodecError, match="Poppler"):
+        render_pdf(pdf([picture(0)]).replace(b"/Resources <<", b"/Resources << /Font << >>"), 200)
+
+
 def test_poppler_is_asked_only_for_the_pages_that_are_used(monkeypatch):
     calls = []
 

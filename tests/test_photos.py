@@ -45,6 +45,9 @@ def test_real_jpeg_and_tiff_files(spark):
         "grey": converted(spark, picture(2, channels=1), "tiff"),
         "cmyk": cmyk_tiff(inks),
         "webp": b"RIFF\0\0\0\0WEBP",
+        # These are broken on purpose.
+        "cut jpeg": converted(spark, picture(3, 40, 40), "jpeg")[:-200],
+        "cut png": png(picture(4))[:-5],
         "junk": b"<html>",
         "empty": b"",
         "null": None,
@@ -52,7 +55,8 @@ def test_real_jpeg_and_tiff_files(spark):
     rows = [(key, *file) for key, file in enumerate(files.items())]
     given = frame(spark, "key bigint, kind string, content binary", rows)
     decoded = by_key(decode_photos(given, "key", Toolkit(decoder=only_webp)), "kind")
-    assert {kind for kind, row in decoded.items() if row["error"]} == {"junk", "empty", "null"}
+    refused = {kind for kind, row in decoded.items() if row["error"]}
+    assert refused == {"cut jpeg", "cut png", "junk", "empty", "null"}
     assert (decoded["jpeg"]["width"], decoded["jpeg"]["height"]) == (24, 16)
     assert np.allclose(list(decoded["jpeg"]["rgb"]), orange.ravel(), atol=3)
     assert decoded["tiff"]["rgb"] == picture(1).tobytes()
