@@ -53,7 +53,11 @@ def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) ->
 def _incomplete(content: str) -> Column:
     """Catch what would pass unnoticed: Spark skips empty files, and Java pads cut-off ones."""
     text, kind = F.decode(content, "ISO-8859-1"), image_format(content)
-    jpeg_ends = F.substring_index(text, _JPEG_SCAN, -1).contains(_JPEG_END)
-    is_cut_off = ((kind == "jpeg") & ~jpeg_ends) | ((kind == "png") & ~text.contains(_PNG_END))
+    size_bytes = F.concat(*(F.substring(content, place, 1) for place in (6, 5, 4, 3)))
+    is_cut_off = (
+        F.when(kind == "jpeg", ~F.substring_index(text, _JPEG_SCAN, -1).contains(_JPEG_END))
+        .when(kind == "png", ~text.contains(_PNG_END))
+        .when(kind == "bmp", F.length(content) < F.conv(F.hex(size_bytes), 16, 10).cast("bigint"))
+    )
     is_empty = F.coalesce(F.length(content), F.lit(0)) == 0
     return F.when(is_empty, "the file is empty").when(is_cut_off, "the file is cut off")

@@ -18,6 +18,8 @@ DEFAULT_LIMITS = {
     "tileBytes": 32 << 20,
     # About how many narrow rows of one key a single task may be given.
     "rowsPerTask": 1_000_000,
+    # The most index cells that a vector is compared with directly, and not through their tree.
+    "flatCells": 4096,
 }
 
 _SMALLEST_TASK_BYTES = 128 << 10

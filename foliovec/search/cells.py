@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from foliovec.functions.arrays import from_rows, to_rows, unit_rows
 from foliovec.learning import lloyd
 from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.sizes import limit
 from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import POINT_KEY
 from foliovec.storage import hadoop
@@ -31,6 +32,7 @@ _NODES = "cell bigint, collection_name string, children int, centroids binary"
 _SMALLEST_CELL, _LARGEST_CELL = 64, 1024
 _SAMPLES_PER_CHILD = 48
 _TRAINING_STEPS = 8
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -79,22 +81,27 @@ class CellTree:
         hadoop.write_bytes(spark, f"{folder}/tree.json", json.dumps(outline).encode())
         return cls(levels, size, outline["most_cells"])
 
-    def nearest_cells(self, rows: DataFrame, key: Sequence[str], probes: int) -> DataFrame:
+    def nearest_cells(
+        self, rows: DataFrame, key: Sequence[str], probes: int, beam: int | None = None
+    ) -> DataFrame:
         """Add the `probes` nearest `cells` of each `vector`, nearest first, and their `remoteness`.
 
-        Remoteness is minus the cosine with the centroid. A collection that the tree has not seen
-        is a single cell.
+        Remoteness is minus the cosine with the centroid. A few thousand cells are simply all
+        compared. Among more, the search descends the tree and keeps the best `beam` nodes, by
+        default `probes`, of each level. A collection that the tree has not seen is a single cell.
         """
-        root = rows.withColumn("cell", F.lit(0).cast("bigint"))
-        routed = _descend(root, self.levels[0], key, probes, self.size)
-        for level in self.levels[1:]:
+        flat_cells = limit(rows.sparkSession, "flatCells")
+        levels = self.levels[-1:] if self.most_cells <= flat_cells else self.levels
+        widths = [beam or probes] * (len(levels) - 1) + [probes]
+        routed = _descend(rows, levels[0], key, widths[0], self.size)
+        for level, width in zip(levels[1:], widths[1:], strict=True):
             branches = routed.withColumn("cell", F.explode("cells")).drop("cells", "remoteness")
-            routed = _descend(branches, level, key, probes, self.size, keep_vector=probes == 1)
-            if probes > 1:
+            routed = _descend(branches, level, key, width, self.size, keep_vector=widths[0] == 1)
+            if widths[0] > 1:
                 offers = F.flatten(F.collect_list(F.arrays_zip("remoteness", "cells")))
-                best = F.slice(F.sort_array(offers), 1, probes).alias("best")
-                beam = routed.groupBy(*key).agg(best).select(*key, "best.cells", "best.remoteness")
-                routed = rows.join(beam, list(key))
+                best = F.slice(F.sort_array(offers), 1, width).alias("best")
+                kept = routed.groupBy(*key).agg(best).select(*key, "best.cells", "best.remoteness")
+                routed = rows.join(kept, list(key))
         return routed
 
 
@@ -121,19 +128,36 @@ def _descend(
     size: int,
     keep_vector: bool = True,
 ) -> DataFrame:
-    """Replace each row's `cell` by its nearest children, as `cells` and their `remoteness`."""
-
-    def choose(block: pa.Table, node: pa.Table) -> pa.Table:
-        centroids = to_rows(node["centroids"], size) if node.num_rows else np.zeros((1, size), "f4")
-        remoteness = unit_rows(to_rows(block["vector"], size)).astype(np.float32) @ -centroids.T
-        count = min(probes, len(centroids))
-        nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(remoteness, nearest, axis=1).argsort(axis=1)
-        nearest = np.take_along_axis(nearest, order, axis=1)
-        cells = block["cell"].to_numpy()[:, None] * MOST_CHILDREN + nearest
-        distances = from_rows(np.take_along_axis(remoteness, nearest, axis=1))
-        return block.append_column("cells", from_rows(cells)).append_column("remoteness", distances)
+    """Choose each row's nearest children, as `cells` and `remoteness`, among some of `nodes`.
+
+    Those are the node of the row's `cell` if it has that column, else all of its collection.
+    """
+
+    def choose(block: pa.Table, parents: pa.Table) -> pa.Table:
+        cells, centroids = np.zeros(1, np.int64), np.zeros((1, size), np.float32)
+        if parents.num_rows:
+            families = zip(parents["cell"].to_numpy(), parents["children"].to_numpy(), strict=True)
+            cells = np.concatenate([cell * MOST_CHILDREN + np.arange(n) for cell, n in families])
+            centroids = to_rows(parents["centroids"], size)
+        vectors = unit_rows(to_rows(block["vector"], size)).astype(np.float32)
+        chunks = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
+        found = [_lowest(chunk @ -centroids.T, probes) for chunk in chunks]
+        nearest, remoteness = map(np.concatenate, zip(*found, strict=True))
+        routed = block.append_column("cells", from_rows(cells[nearest]))
+        return routed.append_column("remoteness", from_rows(remoteness))
 
     kept = rows.drop("cell") if keep_vector else rows.select(*key)
     added = StructType.fromDDL("cells array<bigint>, remoteness array<float>")
-    return BlockJoin(choose, StructType([*kept.schema, *added]), CELL_KEY, key).run(rows, nodes)
+    on = [name for name in CELL_KEY if name in rows.columns]
+    return BlockJoin(choose, StructType([*kept.schema, *added]), on, key).run(rows, nodes)
+
+
+def _lowest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of each row's `count` lowest values, in ascending order, and those values."""
+    count = min(count, values.shape[1])
+    if count == 1:
+        return values.argmin(axis=1, keepdims=True), values.min(axis=1, keepdims=True)
+    columns = np.argpartition(values, count - 1, axis=1)[:, :count]
+    order = np.take_along_axis(values, columns, axis=1).argsort(axis=1)
+    columns = np.take_along_axis(columns, order, axis=1)
+    return columns, np.take_along_axis(values, columns, axis=1)

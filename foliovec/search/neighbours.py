@@ -46,10 +46,15 @@ def similar_pages(
     vectors = materialize(owned, "vectors")
     with alongside(points.sparkSession, _exact_trial, vectors, size) as truth:
         tree = CellTree.train(vectors, temporary_folder(points.sparkSession, "cells"), size, fanout)
-    routed = _route(vectors, tree, truth.result(), recall)
+    routed, margin = _route(vectors, tree, truth.result(), recall)
 
-    probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    candidates = materialize(_as_neighbours(_thin_out_copies(routed, depth)), "candidates")
+    probing = (
+        routed.selectExpr("*", "posexplode(cells) AS (place, cell)")
+        .where(F.expr("remoteness[place] - remoteness[0]") <= margin)
+        .select(*vectors.columns, "cell")
+    )
+    homed = routed.select(*vectors.columns, F.col("cells")[0].alias("cell"))
+    candidates = _as_neighbours(_thin_out_copies(homed, depth))
     ranking = Ranking(_other_documents(size), ["neighbor_id"], query=POINT_KEY, on=CELL_KEY)
     hits = ranking.block_join(candidates, probing).run_in_tiles(candidates, probing)
     # Spark sorts much faster when the first key column already tells most rows apart.
@@ -64,38 +69,45 @@ def _exact_trial(vectors: DataFrame, size: int) -> DataFrame:
     return materialize(exact.search(_as_neighbours(vectors), trial), "trial")
 
 
-def _route(vectors: DataFrame, tree: CellTree, truth: DataFrame, recall: float) -> DataFrame:
-    """Give each vector the `cells` within a margin of its nearest one.
+def _route(
+    vectors: DataFrame, tree: CellTree, truth: DataFrame, recall: float
+) -> tuple[DataFrame, float]:
+    """Store each vector's nearest cells, and find how much remoter than the first one may be.
 
-    The margin is the one that finds `recall` of the true neighbours. A page deep inside its cell
+    That margin is the one that finds `recall` of the true neighbours. A page deep inside its cell
     then probes only that cell, and a page near several borders probes many.
     """
     gap = """coalesce(get(remoteness, int(array_position(cells, home)) - 1) - remoteness[0],
                       float('inf'))"""
     width = _FIRST_WIDTH
     while True:
-        routed = materialize(tree.nearest_cells(vectors, POINT_KEY, width), "routed")
+        nearest = tree.nearest_cells(vectors, POINT_KEY, width, beam=width // 4)
+        routed = materialize(nearest, "routed")
         homes = _as_neighbours(routed.selectExpr(*POINT_KEY, "cells[0] AS home"))
         placed = truth.join(homes, ["collection_name", "neighbor_id"])
         pairs = lookup_join(routed, placed, POINT_KEY, "inner", spread_by=["point_id"])
         margin = pairs.agg(F.percentile_approx(F.expr(gap), recall)).first()[0] or 0.0
         if math.isfinite(margin):
-            within = F.filter("remoteness", lambda x: x - F.col("remoteness")[0] <= margin)
-            probed = routed.withColumn("cells", F.slice("cells", 1, F.size(within)))
-            return probed.drop("remoteness")
+            return routed, margin
         width *= 4
 
 
-def _thin_out_copies(routed: DataFrame, depth: int) -> DataFrame:
+def _thin_out_copies(homed: DataFrame, depth: int) -> DataFrame:
     """Keep just enough points of each vector that any page still finds `depth` among them.
 
     With `depth` per document and twice that in all, ruling out one document leaves enough. No
     score is lost, and a blank page that fills a third of a collection costs as little as any other.
     """
-    homed = routed.withColumns({"cell": F.col("cells")[0], "copy": F.xxhash64("vector")})
-    same = ["copy", *CELL_KEY, "vector"]
-    per_document = first_rows(homed, [*same, "owner"], ["point_id"], depth)
-    return first_rows(per_document, same, ["point_id"], 2 * depth).drop("place", "cells", "copy")
+    same = ["copy", "collection_name"]
+    hashed = homed.withColumn("copy", F.xxhash64("vector"))
+    counts = hashed.groupBy(same).count()
+    crowded = materialize(counts.where(F.col("count") > 2 * depth).drop("count"), "crowded")
+    rare, common = (
+        lookup_join(hashed, crowded, same, how, spread_by=["point_id"]) for how in ("anti", "semi")
+    )
+    per_document = first_rows(common, [*same, "vector", "owner"], ["point_id"], depth)
+    enough = first_rows(per_document, [*same, "vector"], ["point_id"], 2 * depth)
+    return rare.unionByName(materialize(enough.drop("place"), "copies")).drop("copy")
 
 
 def _as_neighbours(vectors: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ AS_IF_LARGE = {
     "spark.foliovec.broadcastBytes": "-1",
     "spark.foliovec.tileBytes": "20000",
     "spark.foliovec.rowsPerTask": "10",
+    "spark.foliovec.flatCells": "0",
 }
 
 

@@ -146,6 +146,15 @@ def topical_vectors(count, seed):
     return topics[rng.integers(40, size=count)] + 0.5 * rng.normal(size=(count, 128))
 
 
+@pytest.fixture(params=["all cells at once", "down the tree"])
+def either_routing(request, spark):
+    if request.param == "down the tree":
+        spark.conf.set("spark.foliovec.flatCells", "0")
+    yield
+    spark.conf.unset("spark.foliovec.flatCells")
+
+
+@pytest.mark.usefixtures("either_routing")
 def test_a_deep_index_is_reopened_updated_and_searched(spark, tmp_path):
     points = points_of(topical_vectors(3000, seed=1))
     VectorIndex.build(frame(spark, "points", points), str(tmp_path), fanout=4)
@@ -174,6 +183,7 @@ def test_neighbour_search_widens_when_vectors_form_no_clusters(spark):
     check_neighbours(similar_pages(frame(spark, "points", points)), points)
 
 
+@pytest.mark.usefixtures("either_routing")
 def test_neighbours_with_a_dominant_blank_page_and_a_dominant_document(spark):
     vectors = topical_vectors(1500, seed=1)
     vectors[::3] = 1
