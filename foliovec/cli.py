@@ -46,7 +46,7 @@ def _watch(spark: SparkSession, options: Options) -> DataFrame:
     """Extract PDFs as they land in a folder."""
     logs, checkpoint = f"{options.state_folder}/logs", f"{options.state_folder}/checkpoint"
     extractor = Extractor(spark, options.output_folder, logs, _tools(options))
-    arriving = stream_folder(spark, options.folder)
+    arriving = stream_folder(spark, options.folder, ".pdf")
     start_extraction(extractor, arriving, checkpoint, options.interval).awaitTermination()
     return extractor.manifest_log.read().drop("pages")
 

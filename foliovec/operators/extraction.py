@@ -139,7 +139,9 @@ class Extractor:
         self, pdfs: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
     ) -> Extracted:
         files = pdfs.drop("modified_at").withColumn("file_type", F.lit("pdf"))
-        parts = pages.split_into_parts(files).repartition(tasks, "path", "part")
+        for_one_long_pdf = min(pages.MOST_PARTS, self.spark.sparkContext.defaultParallelism)
+        parts = pages.split_into_parts(files)
+        parts = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
         encoder = self.tools.encoder
         saved_forms = pages.embed(parts, pages.file_parts(self.tools), encoder, _saved(encoder))
         too_long = F.when(~names.is_exportable("pdf_name", "total_pages"), "the name is too long")

@@ -25,8 +25,8 @@ from foliovec.scaling.joins import lookup_join
 from foliovec.storage.workspace import write_table
 
 PAGES_PER_PART = 64
+MOST_PARTS = 64
 
-_MOST_PARTS = 64
 _BYTES_PER_PAGE = 500_000
 _BATCH_BYTES = 16 << 20
 # These are faults of the executor, not of the file: fail the task so that Spark retries it.
@@ -107,7 +107,7 @@ def split_into_parts(files: DataFrame, pages_per_part: int = PAGES_PER_PART) ->
     marked = F.regexp_count(text, F.lit(r"/Type\s*/Page\b"))
     pages = F.greatest(marked, F.length("content") / _BYTES_PER_PAGE)
     wanted = F.when(F.col("file_type") == "pdf", F.ceil(pages / pages_per_part))
-    parts = F.least(F.greatest(wanted, F.lit(1)), F.lit(_MOST_PARTS)).cast("int")
+    parts = F.least(F.greatest(wanted, F.lit(1)), F.lit(MOST_PARTS)).cast("int")
     return files.withColumn("parts", parts).withColumn(
         "part", F.explode(F.expr("sequence(0, parts - 1)"))
     )

@@ -17,6 +17,7 @@ from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize
 
 _BATCH_BYTES = 32 << 20
+_BATCH_NAMES = 100_000
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -25,24 +26,9 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
     Subfolders are listed in parallel, one depth after another. The listing is stored, so every
     later step sees the same files.
     """
-    location = Folder.at(spark, folder)
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for prefix in (name for batch in batches for name in batch["prefix"].to_pylist()):
-            entries = location.entries(prefix)
-            times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
-            listing = {
-                "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
-                "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
-                "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-            }
-            yield from pa.table(listing).to_batches(100_000)
-
-    prefixes = spark.sql("SELECT '' AS prefix")
-    depths = []
+    prefixes, depths = spark.sql("SELECT '' AS prefix"), []
     while True:
-        schema = "path string, modified_at timestamp, is_file boolean"
-        depths.append(materialize(prefixes.mapInArrow(list_entries, schema), "listing"))
+        depths.append(materialize(_entries(prefixes, folder), "listing"))
         subfolders = depths[-1].where("NOT is_file")
         if not recursive or subfolders.isEmpty():
             return reduce(DataFrame.union, depths).where("is_file").drop("is_file")
@@ -55,6 +41,45 @@ def read_files(paths: DataFrame, folder: str, tasks: int | None = None) -> DataF
 
     A query that does not use `content` opens no file.
     """
+    return _with_content(paths.repartition(tasks or tasks_for_files(paths), "path"), folder)
+
+
+def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Read all files of a folder."""
+    return read_files(list_folder(spark, folder, recursive), folder)
+
+
+def stream_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Stream the files with this `suffix` that land directly in a folder, however old they are.
+
+    Each trigger lists the folder anew and reads only what the stream has not seen. A file that
+    is changed, or was still being written, comes again with its new time.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    entries = _entries(ticks.load().selectExpr("'' AS prefix"), folder)
+    files = entries.where(F.col("is_file") & F.col("path").endswith(suffix)).drop("is_file")
+    return _with_content(files.dropDuplicates(), folder)
+
+
+def _entries(prefixes: DataFrame, folder: str) -> DataFrame:
+    """List each subfolder that a row's `prefix` names."""
+    location = Folder.at(prefixes.sparkSession, folder)
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for prefix in (name for batch in batches for name in batch["prefix"].to_pylist()):
+            entries = location.entries(prefix)
+            times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
+            listing = {
+                "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
+                "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
+            }
+            yield from pa.table(listing).to_batches(_BATCH_NAMES)
+
+    return prefixes.mapInArrow(list_entries, "path string, modified_at timestamp, is_file boolean")
+
+
+def _with_content(paths: DataFrame, folder: str) -> DataFrame:
     location = Folder.at(paths.sparkSession, folder)
 
     @F.arrow_udf("binary")
@@ -68,25 +93,5 @@ def read_files(paths: DataFrame, folder: str, tasks: int | None = None) -> DataF
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
-    dealt = paths.repartition(tasks or tasks_for_files(paths), "path")
-    # Marked so that the optimizer neither repeats the reads nor moves them ahead of the shuffle.
-    return dealt.withColumn("content", fetch.asNondeterministic()("path"))
-
-
-def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Read the files that land directly in a folder as a stream, however old they are.
-
-    This is Spark's `binaryFile` source, so it misses empty files and names that start with '.'
-    or '_'. An occasional `Extractor.resume_folder` picks those up.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    files = reader.options(maxFileAge="36500d", **options).load(folder)
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS path", "modificationTime AS modified_at", "content"
-    )
-
-
-def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Read all files of a folder."""
-    return read_files(list_folder(spark, folder, recursive), folder)
+    # Marked so that the optimizer neither repeats the reads nor moves them ahead of a shuffle.
+    return paths.withColumn("content", fetch.asNondeterministic()("path"))

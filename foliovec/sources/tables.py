@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foliovec.schemas import TABLES
 from foliovec.session import ship_package
 
+_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -18,8 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a table as a stream of the files that are added to it, however old they are."""
+    """Read a table as a stream of the files that are added to it, however old they are.
+
+    A large backlog is cut into batches, so that a failure costs only one of them.
+    """
     ship_package(spark)
-    reader = spark.readStream.schema(TABLES[name]).options(maxFileAge="36500d", **options)
+    reader = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS | options)
     # Streams refuse the path of a single file, but accept a pattern that matches only it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -34,7 +34,7 @@ def for_each_batch(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling `handle(rows, label)` every `interval`, or until the backlog is done.
+    """Start calling `handle(rows, label)` on new rows every `interval`, or until caught up.
 
     After a failure Spark repeats a micro-batch with the same rows, and it gets the same label.
     Tables take each label once, so the steps that had finished are not applied again.
@@ -43,11 +43,11 @@ def for_each_batch(
     def run(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id}.{batch_id}"
-        # Computing every row once advances the stream's state even if all steps are skipped.
-        rows.persist().count()
         try:
-            with temporary_tables(rows.sparkSession):
-                handle(rows, label)
+            # Computing every row once advances the stream's state even if all steps are skipped.
+            if rows.persist().count():
+                with temporary_tables(rows.sparkSession):
+                    handle(rows, label)
         finally:
             rows.unpersist()
 

@@ -1,6 +1,7 @@
 """Extract PDFs as they land in a folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.operators.extraction import Extractor, folder_pdfs
@@ -10,5 +11,12 @@ from foliovec.streaming.batches import for_each_batch
 def start_extraction(
     extractor: Extractor, files: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Write matrices and a manifest for each PDF in a stream of (`path`, `content`) files."""
-    return for_each_batch(folder_pdfs(files), extractor.extract, checkpoint, interval)
+    """Write matrices and a manifest for each PDF in a stream of files, from a folder or table."""
+
+    def extract(pdfs: DataFrame, label: str) -> None:
+        # A folder may have gained files by the time a failed batch is repeated. Such a batch
+        # gets a label of its own, so that none of its steps is taken for done.
+        (signature,) = pdfs.agg(F.bit_xor(F.xxhash64("path", "modified_at"))).first()
+        extractor.extract(pdfs, f"{label}.{signature}")
+
+    return for_each_batch(folder_pdfs(files), extract, checkpoint, interval)

@@ -124,7 +124,7 @@ def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, tmp_path, arr
     assert values(table.read(), "upload_count") == [5]
 
 
-def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path):
+def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path, monkeypatch):
     def catch_up():
         files = stream_folder(spark, str(inbox))
         folders.start_extraction(extractor, files, str(tmp_path / "state")).awaitTermination()
@@ -136,11 +136,17 @@ def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path):
     (inbox / "a b%20.pdf").write_bytes(pdf([picture(1)]))
     first = catch_up()
     assert set(first) == {"a b%20_page_1.npy", "a b%20_metadata.json"}
-
-    (inbox / "bad.pdf").write_bytes(b"not a PDF")
-    (inbox / "old.pdf").write_bytes(pdf([picture(2)]))
-    os.utime(inbox / "old.pdf", (1e9, 1e9))
-    second = catch_up()
-    assert first.items() < second.items() and len(second) == 4
-    assert values(extractor.manifest_log.read(), "path") == ["a b%20.pdf", "old.pdf"]
-    assert values(extractor.error_log.read(), "path") == ["bad.pdf"]
+    assert catch_up() == first
+
+    (inbox / "empty.pdf").write_bytes(b"")
+    (inbox / ".old.pdf").write_bytes(pdf([picture(2)]))
+    os.utime(inbox / ".old.pdf", (1e9, 1e9))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(extractor.manifest_log, "append", lambda *arguments: 1 / 0)
+        catch_up()
+    (inbox / "_meanwhile.pdf").write_bytes(pdf([picture(3)]))
+    last = catch_up()
+    assert first.items() < last.items() and len(last) == 6
+    extracted = values(extractor.manifest_log.read(), "path")
+    assert extracted == [".old.pdf", "_meanwhile.pdf", "a b%20.pdf"]
+    assert set(values(extractor.error_log.read(), "path")) == {"empty.pdf"}
