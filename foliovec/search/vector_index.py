@@ -18,6 +18,7 @@ from foliovec.storage.workspace import materialize, temporary_tables
 
 _ENTRIES = "collection_name string, point_id string, cell bigint, vector binary"
 _FEWEST_PROBES = 8
+_STRAGGLERS = 0.05
 
 
 class VectorIndex:
@@ -54,30 +55,40 @@ class VectorIndex:
     ) -> DataFrame:
         """About the best `depth` points of each query's collection, with their true cosines.
 
-        Each query reads its `probes` nearest cells, by default the square root of all cells.
-        A query whose cells hold too few points searches its whole collection instead.
+        Each query reads its `probes` nearest cells, by default the square root of all cells. The
+        search widens, if need be to all cells, for a query that finds too few points, and for all
+        queries if their remoter cells still yield more than a few of the hits.
         """
         probes = probes or max(_FEWEST_PROBES, math.isqrt(self.tree.most_cells))
         wanted = F.lit(depth).alias("depth")
         asked = query_vectors(queries, "collection_name", wanted, size=self.size)
-        routed = self.tree.nearest_cells(asked, ["query_id"], probes)
-        asked = materialize(routed.drop("remoteness"), "probes")
-        probing = asked.withColumn("cell", F.explode("cells")).drop("cells")
+        hits = self._search_until_sure(asked, probes)
+        return by_falling_score(hits, ["query_id"], ["point_id"], depth)
 
-        scorer = cosine_scorer(self.size)
+    def _search_until_sure(self, asked: DataFrame, probes: int) -> DataFrame:
+        routed = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
+        probing = routed.select(*asked.columns, F.explode("cells").alias("cell"))
         nearby = self.entries.read().where(scan_filter(probing, "cell"))
-        hits = Ranking(scorer, ["point_id"], on=CELL_KEY).search(nearby, probing)
-        hits = materialize(hits, "hits")
-
-        filled = hits.where(F.col("hit_rank") == depth)
-        has_unread_cells = F.size("cells") == probes
-        short = asked.where(has_unread_cells).join(filled, "query_id", "left_anti").drop("cells")
-        shelves = short.select(shelf_of(F.col("collection_name"))).distinct().collect()
-        if shelves:
-            whole = self.entries.read([shelf for (shelf,) in shelves])
-            exact = Ranking(scorer, ["point_id"], on=["collection_name"]).search(whole, short)
-            hits = hits.join(short, "query_id", "left_anti").unionByName(exact)
-        return by_falling_score(hits, ["query_id"], ["point_id"], depth)
+        ranking = Ranking(cosine_scorer(self.size), ["point_id"], on=CELL_KEY, carry=["cell"])
+        hits = materialize(ranking.search(nearby, probing), "hits")
+
+        with_unread_cells = routed.where(F.size("cells") == probes)
+        tallies = (
+            with_unread_cells.join(hits, "query_id", "left")
+            .groupBy("query_id")
+            .agg(
+                F.expr("count(point_id) < max(depth) AS is_short"),
+                F.expr(f"avg(int(array_position(cells, cell) > {probes / 2})) AS remote_share"),
+            )
+        )
+        any_short, remote_share = tallies.agg(F.bool_or("is_short"), F.avg("remote_share")).first()
+        all_in_doubt = (remote_share or 0) > _STRAGGLERS
+        if not (any_short or all_in_doubt):
+            return hits
+        doubtful = tallies if all_in_doubt else tallies.where("is_short")
+        again = routed.select(asked.columns).join(doubtful, "query_id", "left_semi")
+        settled = hits.join(doubtful, "query_id", "left_anti")
+        return settled.unionByName(self._search_until_sure(again, 4 * probes))
 
     def _filed(self, vectors: DataFrame) -> DataFrame:
         """Bring each cell's vectors together; rebalancing splits a cell too large for one task."""

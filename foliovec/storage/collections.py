@@ -78,7 +78,7 @@ class CollectionStore:
         if collection_name is None:
             return self._points.read()
         name = F.lit(collection_name)
-        return self._points.read([shelf_of(name)]).where(F.col("collection_name") == name)
+        return self._points.read(shelf_of(name)).where(F.col("collection_name") == name)
 
     def points_of(self, keys: DataFrame) -> DataFrame:
         """Return the points that agree with some row of `keys` in all its columns."""

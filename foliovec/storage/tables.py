@@ -144,8 +144,8 @@ class KeyedTable(_BatchedTable):
         blanks = {name: F.expr(f"if(removed, NULL, {name})") for name in values}
         return self._commit(both.withColumns(blanks), label)
 
-    def read(self, shelves: Sequence[Column | int] | None = None) -> DataFrame:
-        """Return the current rows, of some shelves or of all; later commits do not change them."""
+    def read(self, shelf: Column | None = None) -> DataFrame:
+        """Return the current rows, of one shelf or of all; later commits do not change them."""
         committed = self._batches_with(_MARKER)
         start = max((batch for batch in committed if _label(batch) == _SNAPSHOT), default="")
         live = [batch for batch in committed if batch >= start]
@@ -153,8 +153,8 @@ class KeyedTable(_BatchedTable):
         if not start and (base := self._base()):
             adopted = self.spark.read.schema(self.schema).parquet(base)
             rows = rows.union(adopted.select("*", F.lit(""), F.lit(False), self._shelf))
-        if shelves is not None:
-            rows = rows.where(F.col("shelf").isin(shelves))
+        if shelf is not None:
+            rows = rows.where(F.col("shelf") == shelf)
         if removing := set(live).intersection(self._batches_with(_REMOVED)):
             same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self._key)
             hidden = F.expr(f"{same_key} AND kept.batch < gone.batch")

@@ -178,6 +178,14 @@ def test_a_query_whose_cells_were_emptied_still_gets_all_its_hits(spark, tmp_pat
     check_cosine_hits(hits, points[:12], queries)
 
 
+def test_index_search_widens_when_vectors_form_no_clusters(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    points = points_of(rng.normal(size=(3000, 128)))
+    queries = queries_of(rng.normal(size=(20, 128)))
+    index = VectorIndex.build(frame(spark, "points", points), str(tmp_path))
+    check_cosine_hits(index.search(frame(spark, "search_queries", queries)), points, queries)
+
+
 def test_neighbour_search_widens_when_vectors_form_no_clusters(spark):
     points = points_of(np.random.default_rng(0).normal(size=(1200, 128)))
     check_neighbours(similar_pages(frame(spark, "points", points)), points)
