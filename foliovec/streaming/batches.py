@@ -1,13 +1,16 @@
 """Run a batch job on each micro-batch of a stream, with its effects applied exactly once."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.storage.workspace import temporary_tables
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def drop_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
     """Pass on the first row of each `key`, however long ago that was.
@@ -41,12 +44,13 @@ def for_each_batch(
     """
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        session = rows.sparkSession
+        query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id}.{batch_id}"
         try:
             # Computing every row once advances the stream's state even if all steps are skipped.
             if rows.persist().count():
-                with temporary_tables(rows.sparkSession):
+                with temporary_tables(session), _adaptive_like(stream.sparkSession, session):
                     handle(rows, label)
         finally:
             rows.unpersist()
@@ -54,3 +58,14 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+@contextmanager
+def _adaptive_like(parent: SparkSession, session: SparkSession) -> Iterator[None]:
+    """Spark switches adaptive execution off for a stateful stream, but its batch jobs need it."""
+    own = session.conf.get(_ADAPTIVE)
+    session.conf.set(_ADAPTIVE, parent.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        session.conf.set(_ADAPTIVE, own)

@@ -14,9 +14,10 @@ from foliovec.sources.folders import stream_folder
 from foliovec.sources.tables import read_table, stream_table
 from foliovec.storage import hadoop
 from foliovec.streaming import alerts, folders, listing, runs, uploads
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch
 from tests.brute_force import judged_uploads
 from tests.files import pdf, picture
-from tests.helpers import assert_same_rows, at, deliver, load, run_sql, values
+from tests.helpers import assert_same_rows, at, deliver, load, physical_plan, run_sql, values
 
 
 @pytest.fixture
@@ -124,6 +125,17 @@ def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, tmp_path, arr
     assert values(table.read(), "upload_count") == [5]
 
 
+def test_batch_jobs_of_a_stateful_stream_run_adaptively(tmp_path, arriving):
+    def record(rows, label):
+        plans.append(physical_plan(rows.groupBy("route").count()))
+
+    plans = []
+    deliver(tmp_path / "arrivals", "uploads", [(1, at(0), "a", "pdf")])
+    distinct = drop_redeliveries(arriving("uploads"), ["upload_id"])
+    for_each_batch(distinct, record, str(tmp_path / "state")).awaitTermination()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path, monkeypatch):
     def catch_up():
         files = stream_folder(spark, str(inbox))
