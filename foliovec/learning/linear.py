@@ -91,4 +91,7 @@ def ridge_map(
         return np.stack([x.T @ x, x.T @ y])
 
     own, shared = sum_over_batches(pairs.select(source, target), moments, (2, size, size))
-    return LinearMap(np.zeros(size), np.linalg.solve(own + penalty * np.eye(size), shared))
+    # Not `numpy.linalg.solve`: at this size its threaded LU can deadlock in OpenBLAS once the
+    # process has forked, which PySpark does to start the JVM.
+    spectrum, basis = np.linalg.eigh(own)
+    return LinearMap(np.zeros(size), basis / (spectrum + penalty) @ basis.T @ shared)

@@ -1,5 +1,9 @@
 """Fitted models against NumPy solutions of the same problems."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -161,6 +165,18 @@ def test_vectors_that_do_not_vary_have_no_axes(spark, vectors):
     assert principal_components(points, 2, size=2)[1].isEmpty()
 
 
+def test_the_ridge_fit_finishes_as_the_first_work_of_a_new_process():
+    script = """
+from foliovec.learning.linear import ridge_map
+from foliovec.session import build_session
+
+spark = build_session("local[1]", {"spark.ui.enabled": "false"})
+ridge_map(spark.sql("SELECT array_repeat(1D, 128) AS x, array_repeat(2D, 128) AS y"), "x", "y", 0.1)
+"""
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, timeout=240)
+
+
 def test_alignment_predicts_pages_that_the_new_encoder_never_saw(spark, tmp_path):
     rng = np.random.default_rng(0)
     old, rotation = rng.normal(size=(300, 8)), np.linalg.qr(rng.normal(size=(8, 8)))[0]
