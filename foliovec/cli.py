@@ -14,7 +14,7 @@ from foliovec.operators import catalog, changes, ingest, intake
 from foliovec.operators.extraction import Extractor
 from foliovec.plans import all_jobs
 from foliovec.search.questions import answer_questions
-from foliovec.session import build_session, ship_package
+from foliovec.session import build_session, prepare_session
 from foliovec.sources.folders import list_folder, read_files, stream_folder
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.files import Folder
@@ -143,7 +143,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show the start of it."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    ship_package(spark)
+    prepare_session(spark)
     with temporary_tables(spark):
         result = options.action(spark, options)
         if options.save:

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.extraction import Extractor
 from foliovec.plans import setup
-from foliovec.scaling.sizes import estimated_bytes, spread
+from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY
 from foliovec.sources.tables import read_table, stream_table
 from foliovec.storage.workspace import new_folder
 from foliovec.streaming import alerts, folders, listing, runs, uploads
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 32 << 20
+from foliovec.streaming.batches import sized_for
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
@@ -83,18 +81,7 @@ def stream_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backlog(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Stream a table with no more state partitions than it can fill.
-
-    Spark cannot adapt their number at run time, and each costs a checkpoint file per batch.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name) or name.startswith("spark.foliovec."):
-            session.conf.set(name, value)
-    size = estimated_bytes(read_table(spark, data_dir, table))
-    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
-    session.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
-    return stream_table(session, data_dir, table)
+    return stream_table(sized_for(read_table(spark, data_dir, table)), data_dir, table)
 
 
 def _checkpoint(spark: SparkSession) -> str:

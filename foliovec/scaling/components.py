@@ -6,7 +6,7 @@ a constant share per step whatever its shape, so even one long chain needs only
 number of steps. Once the edges left fit in one task, union-find finishes the job.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from foliovec.storage.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected string edges (`left`, `right`): one `component` per `node`.
+    """Label the nodes of undirected edges (`left`, `right`): one `component` per `node`.
 
     The label is one of the component's nodes. A node linked only to itself is left out.
     """
@@ -29,7 +29,8 @@ def _label(edges: DataFrame, step: int) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     edges = materialize(edges.where("`left` != `right`").select(*ends).distinct(), "edges")
     if edges.count() <= limit(edges.sparkSession, "rowsPerTask"):
-        labels = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+        kind = edges.schema["left"].dataType.simpleString()
+        labels = edges.coalesce(1).mapInArrow(_union_find, f"node {kind}, component {kind}")
         return materialize(labels, "components")
 
     merges = materialize(_choose_merges(edges, step), "merges")
@@ -56,9 +57,9 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def find(node: str) -> str:
+    def find(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
@@ -68,6 +69,6 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True):
             root = find(right)
             parent[find(left)] = root
-    nodes = list(parent)
-    columns = [pa.array(values, pa.string()) for values in (nodes, [find(n) for n in nodes])]
-    yield pa.record_batch(columns, names=["node", "component"])
+    if nodes := list(parent):
+        columns = [pa.array(values, batch["left"].type) for values in (nodes, map(find, nodes))]
+        yield pa.record_batch(columns, names=["node", "component"])

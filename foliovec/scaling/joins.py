@@ -46,13 +46,32 @@ def lookup_join(
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Estimate which keys overflow one task, fixed once so that both join sides agree."""
-    spark = rows.sparkSession
-    per_task = limit(spark, "rowsPerTask")
+    per_task = limit(rows.sparkSession, "rowsPerTask")
     share = min(1.0, _SAMPLED_PER_TASK / per_task)
     salts = F.ceil(F.count("*") / (share * per_task)).alias("_salts")
     counted = rows.select(keys).sample(share, seed=0).groupBy(keys).agg(salts)
     hot = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
-    return spark.createDataFrame(hot.toArrow(), hot.schema)
+    return materialize(hot, "hot-keys")
+
+
+def without_copies(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Like `dropDuplicates` on `key` and `also`, for wide rows of which few are repeated.
+
+    Repeats are found from the narrow `key` columns alone, and only their rows are sorted and
+    shuffled. If they are too many to broadcast, all rows take that way.
+    """
+    digest = F.xxhash64(*key)
+    counts = rows.groupBy(digest.alias("_repeated")).count()
+    repeated = materialize(counts.where("count > 1").drop("count"), "repeated")
+    if not fits_broadcast_join(repeated):
+        return rows.dropDuplicates([*key, *also])
+    if repeated.isEmpty():
+        return rows
+    single, copied = (
+        rows.join(F.broadcast(repeated), digest == repeated["_repeated"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(copied.dropDuplicates([*key, *also]))
 
 
 def scan_filter(wanted: DataFrame, column: str) -> Column:

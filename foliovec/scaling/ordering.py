@@ -46,6 +46,26 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     )
 
 
+def total_before(
+    rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add column `name`: the sum of `value` over earlier rows of the group of non-null keys."""
+
+    def earlier_sum(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    sliced = _in_slices(rows, group, order)
+    pieces = sliced.groupBy("_slice", *group).agg(F.sum(value).alias(value))
+    offset = earlier_sum(Window.partitionBy(*group).orderBy("_slice")).alias("_offset")
+    within = earlier_sum(Window.partitionBy("_slice", *group).orderBy("_position"))
+    return (
+        sliced.join(pieces.select("_slice", *group, offset), ["_slice", *group])
+        .withColumn(name, within + F.col("_offset"))
+        .drop("_slice", "_position", "_offset")
+    )
+
+
 def carry_forward(
     rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:

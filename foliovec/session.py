@@ -8,14 +8,20 @@ from weakref import WeakSet
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# What keeps memory bounded. Any session gets these on first use, unless it has chosen otherwise.
+_SAFE_SETTINGS = {
     # A token matrix is about 512 KiB, so the default of 4,096 rows per batch would need 2 GiB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A Python worker holds several arrays of the size of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streams remember every id they have seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = _SAFE_SETTINGS | {
     # Each micro-batch repeats more distinct stages than the default of 100 can keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,12 +40,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
-    ship_package(spark)
+    prepare_session(spark)
     return spark
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Ready any session: bound its batches and stream state, and ship this package."""
+    for name, value in _SAFE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     with _shipping:
         if spark.sparkContext not in _shipped:
             _add_archive(spark.sparkContext)

@@ -1,9 +1,12 @@
 """The input tables of one deployment: a folder with one `<name>.parquet` per table."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foliovec.schemas import TABLES
-from foliovec.session import ship_package
+from foliovec.session import prepare_session
 
 _STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
 
@@ -15,16 +18,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    ship_package(spark)
+    prepare_session(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a table as a stream of the files that are added to it, however old they are.
+    """Read a table as a stream of the files that are added to it."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], **options)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str | StructType, **options: str
+) -> DataFrame:
+    """Read one Parquet file, or the files added to a folder however old they are, as a stream.
 
     A large backlog is cut into batches, so that a failure costs only one of them.
     """
-    ship_package(spark)
-    reader = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS | options)
+    prepare_session(spark)
+    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options)
     # Streams refuse the path of a single file, but accept a pattern that matches only it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, name = posixpath.split(path.rstrip("/"))
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

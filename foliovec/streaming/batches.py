@@ -7,9 +7,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foliovec.scaling.sizes import estimated_bytes
 from foliovec.storage.workspace import temporary_tables
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 32 << 20
+
+
+def sized_for(backlog: DataFrame) -> SparkSession:
+    """A copy of the session whose streams have no more state partitions than `backlog` can fill.
+
+    Spark cannot adapt their number at run time, and each costs a checkpoint file per batch.
+    """
+    spark = backlog.sparkSession
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.foliovec."):
+            session.conf.set(name, value)
+    filled = estimated_bytes(backlog) // _BYTES_PER_PARTITION
+    useful = max(spark.sparkContext.defaultParallelism, filled)
+    session.conf.set(_PARTITIONS, min(useful, int(spark.conf.get(_PARTITIONS))))
+    return session
 
 
 def drop_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
