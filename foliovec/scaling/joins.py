@@ -1,6 +1,8 @@
-"""Look up one row per key for a large table in which a single key may dominate."""
+"""Join, filter and deduplicate a large table whose rows are wide, or crowd on a single key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from foliovec.storage.workspace import materialize
 _HOT_KEYS = 10_000
 # How many sampled rows stand for one task's worth of a key.
 _SAMPLED_PER_TASK = 100
-_PUSHED_VALUES = 2000
+_LISTED_KEYS = 512
+_COVERING_RANGES = 32
+_DIGEST_BYTES = 8
 
 
 def lookup_join(
@@ -54,33 +58,60 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(hot, "hot-keys")
 
 
+def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `may_repeat`, which is false only for rows whose `key` is their own. No row moves.
+
+    Repeats are found from the narrow `key` columns alone. If they are too many to broadcast,
+    every row is flagged.
+    """
+    counts = rows.groupBy(F.xxhash64(*key).alias("_digest")).count()
+    return _flag_digests(rows, key, counts.where("count > 1"), "may_repeat")
+
+
 def without_copies(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """Like `dropDuplicates` on `key` and `also`, for wide rows of which few are repeated.
+    """Like `dropDuplicates` on `key` and `also`, but only rows with a repeated `key` move."""
+    flagged = flag_repeats(rows, key)
+    copied = flagged.where("may_repeat").dropDuplicates([*key, *also])
+    return flagged.where("NOT may_repeat").unionByName(copied).drop("may_repeat")
+
 
-    Repeats are found from the narrow `key` columns alone, and only their rows are sorted and
-    shuffled. If they are too many to broadcast, all rows take that way.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, where they lie, wide rows that a join with `wanted` on `key` would shuffle in vain.
+
+    The key columns must have the same types on both sides. If the wanted keys are too many to
+    broadcast, all rows stay.
     """
-    digest = F.xxhash64(*key)
-    counts = rows.groupBy(digest.alias("_repeated")).count()
-    repeated = materialize(counts.where("count > 1").drop("count"), "repeated")
-    if not fits_broadcast_join(repeated):
-        return rows.dropDuplicates([*key, *also])
-    if repeated.isEmpty():
-        return rows
-    single, copied = (
-        rows.join(F.broadcast(repeated), digest == repeated["_repeated"], how)
-        for how in ("left_anti", "left_semi")
-    )
-    return single.unionByName(copied.dropDuplicates([*key, *also]))
+    digests = wanted.select(F.xxhash64(*key).alias("_digest")).distinct()
+    return _flag_digests(rows, key, digests, "_wanted").where("_wanted").drop("_wanted")
+
+
+def _flag_digests(rows: DataFrame, key: Sequence[str], digests: DataFrame, name: str) -> DataFrame:
+    digests = materialize(digests.select("_digest"), "digests")
+    count = digests.count()
+    if not count or count * _DIGEST_BYTES > limit(rows.sparkSession, "broadcastBytes"):
+        return rows.withColumn(name, F.lit(count > 0))
+    joined = rows.join(F.broadcast(digests), F.xxhash64(*key) == digests["_digest"], "left")
+    return joined.withColumn(name, F.isnotnull("_digest")).drop("_digest")
 
 
-def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A condition that lets Parquet skip row groups without a `wanted` value of an integer column.
+def scan_filter(wanted: DataFrame, *columns: str) -> Column:
+    """A condition that lets Parquet skip row groups in which no row of `wanted` finds a partner.
 
-    It only saves reading ahead of a join: with many wanted values it lets every row pass.
+    It only saves reading ahead of a join. It lists the wanted values of each column, or covers
+    them with ranges if they are many. A column that is null in some wanted row sets no condition.
     """
-    values = wanted.select(column).distinct().limit(_PUSHED_VALUES + 1).toArrow()[column]
-    if len(values) > _PUSHED_VALUES:
-        return F.lit(True)
-    listed = ", ".join(f"{value:d}L" for value in values.drop_null().to_pylist())
-    return F.expr(f"`{column}` IN ({listed or 'NULL'})")
+    listed = wanted.select(*columns).distinct().limit(_LISTED_KEYS + 1).collect()
+    if len(listed) <= _LISTED_KEYS:
+        values = {name: {row[name] for row in listed} for name in columns}
+        parts = [F.col(name).isin(values[name]) for name in columns if None not in values[name]]
+    else:
+        parts = [_covering_ranges(wanted, name) for name in columns]
+    return reduce(and_, parts, F.lit(True))
+
+
+def _covering_ranges(wanted: DataFrame, column: str) -> Column:
+    slices = wanted.select(column).distinct().repartitionByRange(_COVERING_RANGES, column)
+    ends = F.min(column), F.max(column), F.bool_or(F.isnull(column))
+    ranges = slices.groupBy(F.spark_partition_id()).agg(*ends).collect()
+    parts = [F.col(column).between(low, high) | has_null for _, low, high, has_null in ranges]
+    return reduce(or_, parts)

@@ -18,8 +18,6 @@ DEFAULT_LIMITS = {
     "tileBytes": 32 << 20,
     # About how many narrow rows of one key a single task may be given.
     "rowsPerTask": 1_000_000,
-    # The most index cells that a vector is compared with directly, and not through their tree.
-    "flatCells": 4096,
 }
 
 _SMALLEST_TASK_BYTES = 128 << 10
@@ -70,16 +68,19 @@ def _tasks_for_small_input(rows: DataFrame) -> int | None:
     return tasks if tasks > 1 and size < cores * _FULL_TASK_BYTES else None
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
-    """Share a small intermediate result between all cores ahead of heavy per-row work."""
-    tasks = _tasks_for_small_input(rows)
+def deal_out(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share a small intermediate result between all cores ahead of heavy per-row work.
+
+    Where a join has spoiled the estimate of its size, it is judged by `like`.
+    """
+    tasks = _tasks_for_small_input(rows if like is None else like)
     return rows.repartition(tasks) if tasks else rows
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """`deal_out` the rows of a scan, unless its Parquet files have row groups for enough tasks.
 
-    A stream cannot be inspected, so it is judged by `like`: a batch read of the same files.
+    A stream or a join cannot be inspected, so it is judged by `like`: a read of the same files.
     """
     scan = rows if like is None else like
     tasks = _tasks_for_small_input(scan)

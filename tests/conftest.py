@@ -19,7 +19,6 @@ AS_IF_LARGE = {
     "spark.foliovec.broadcastBytes": "-1",
     "spark.foliovec.tileBytes": "20000",
     "spark.foliovec.rowsPerTask": "10",
-    "spark.foliovec.flatCells": "0",
 }
 
 
@@ -45,6 +44,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

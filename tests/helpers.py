@@ -124,3 +124,19 @@ def _sortable(value):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(collected):
+    """How many rows each shuffle of a collected frame wrote, from the last shuffle to the first."""
+    counts, pending = [], [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        kind = (node := pending.pop()).getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return counts

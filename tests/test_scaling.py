@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliovec.scaling.components import connected_components
-from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.ordering import carry_forward, first_rows, number_rows
+from foliovec.scaling.joins import lookup_join, narrowed_to, scan_filter, without_copies
+from foliovec.scaling.ordering import carry_forward, first_rows, number_rows, total_before
 from foliovec.scaling.sizes import spread
 from foliovec.scaling.tiles import BlockJoin
 from tests.helpers import assert_same_rows, frame, physical_plan, values
@@ -111,3 +111,28 @@ def test_only_scans_that_would_use_few_tasks_are_shuffled(spark, tmp_path):
         folder = str(tmp_path / f"{is_shuffled} 100%")
         spark.range(0, 400_000, 1, files).selectExpr("xxhash64(id) AS n").write.parquet(folder)
         assert ("Exchange" in physical_plan(spread(spark.read.parquet(folder)))) == is_shuffled
+
+
+def test_total_before(skewed):
+    rows, so_far = skewed.dropna(), Window.partitionBy("key").orderBy("id")
+    summed = total_before(rows, ["key"], ["id"], "id", "before")
+    assert_same_rows(summed, rows.withColumn("before", F.sum("id").over(so_far) - F.col("id")))
+    assert largest_share(summed) < 0.5
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "9999"])
+def test_key_filters_with_and_without_a_broadcast(spark, skewed, broadcast_bytes):
+    spark.conf.set("spark.foliovec.broadcastBytes", broadcast_bytes)
+    rows = skewed.union(spark.sql("SELECT 0, 5"))
+    assert_same_rows(without_copies(rows, ["key"]), rows.select("key").distinct())
+    wanted = spark.range(5, 11).toDF("key")
+    narrowed = narrowed_to(rows, wanted, ["key"])
+    assert_same_rows(narrowed.join(wanted, "key"), rows.join(wanted, "key"))
+
+
+@pytest.mark.parametrize("count", [0, 3, 3000])
+def test_a_scan_filter_keeps_what_is_wanted_and_prunes_at_any_size(spark, count):
+    wanted = spark.range(100, 100 + count).selectExpr("id", "nullif(id, 101) AS optional")
+    rows = spark.range(9000).selectExpr("id", "-id AS optional")
+    kept = rows.where(scan_filter(wanted, "id", "optional"))
+    assert values(kept, "id") == list(range(100, 100 + count))
