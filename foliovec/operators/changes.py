@@ -25,6 +25,8 @@ _JOURNAL = (
     "collection_name string, point_id string, written_at timestamp, source_id bigint, "
     "document_id string, requested_at timestamp"
 )
+_JOURNAL_BATCHES = 16
+_VERSION = [*POINT_KEY, "written_at", "source_id"]
 
 
 def mark_deleted(points: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -40,14 +42,13 @@ def net_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """Reduce newly `written` points, one per id, and deletes to (points to add, to remove)."""
     added = mark_deleted(written, deletes).where("NOT is_deleted").drop("is_deleted")
-    overwritten = written.select(*POINT_KEY, F.lit(True).alias("is_overwritten"))
-    marked = mark_deleted(stored, deletes).join(overwritten, POINT_KEY, "left")
-    return added, marked.where("is_deleted OR is_overwritten").select(*POINT_KEY, "document_id")
+    return added, _touched(stored, written, deletes).select(*POINT_KEY, "document_id")
 
 
 def apply_deletes(store: CollectionStore, deletes: DataFrame) -> Commit:
     """Remove the points that each document had when its delete was requested."""
-    return store.commit(remove=mark_deleted(store.points(), deletes).where("is_deleted"))
+    nearby = store.points_near(deletes.select(DOCUMENT_KEY))
+    return store.commit(remove=mark_deleted(nearby, deletes).where("is_deleted"))
 
 
 def apply_changes(
@@ -55,28 +56,51 @@ def apply_changes(
 ) -> Commit:
     """Apply one batch of writes and deletes; batches may come in any order, and again.
 
-    A journal without vectors remembers earlier batches, so a late write cannot replace a newer
-    one or slip past a delete that was applied before it arrived.
+    A late write loses to a newer stored point. A journal without vectors remembers earlier
+    batches, so it cannot bring back a removed point or slip past an earlier delete either.
+    Only the keys of the collections that the batch names are read, once.
     """
     journal = store.append_table("change_journal", _JOURNAL)
+    journal.fold(_last_entries, _JOURNAL_BATCHES)
     past = journal.read()
-    superseded = F.expr(
-        "new.collection_name = past.collection_name AND new.point_id = past.point_id "
-        "AND (past.written_at, past.source_id) > (new.written_at, new.source_id)"
-    )
     checked = check_writes(writes, store.collections())
-    latest = latest_points(checked.where("reason IS NULL")).alias("new")
     requests = deletes.select(*DOCUMENT_KEY, "requested_at")
-    earlier_requests = past.where("requested_at IS NOT NULL").select(requests.columns)
+    all_requests = requests.union(past.where("requested_at IS NOT NULL").select(requests.columns))
     with temporary_tables(store.spark), alongside(store.spark, quarantine, store, checked, label):
-        written = materialize(latest.join(past.alias("past"), superseded, "left_anti"), "written")
-        last = requests.groupBy(DOCUMENT_KEY).agg(F.max("requested_at").alias("requested_at"))
-        entries = written.unionByName(last, allowMissingColumns=True)
+        latest = materialize(latest_points(checked.where("reason IS NULL")), "written")
+        entries = _last_entries(latest.unionByName(requests, allowMissingColumns=True))
         with alongside(store.spark, journal.append, entries, label):
-            added, removed = net_changes(store.points(), written, requests.union(earlier_requests))
+            named = latest.select("collection_name").union(requests.select("collection_name"))
+            stored = store.points_near(named).select(*_VERSION, "document_id")
+            touched = materialize(_touched(stored, latest, all_requests), "touched")
+            written = _unless_superseded(latest, touched.select(_VERSION), past.select(_VERSION))
+            added, removed = net_changes(touched, written, all_requests)
             return store.commit(store.scaled(added), removed, label)
 
 
+def _touched(stored: DataFrame, written: DataFrame, deletes: DataFrame) -> DataFrame:
+    overwritten = written.select(*POINT_KEY, F.lit(True).alias("is_overwritten"))
+    marked = mark_deleted(stored, deletes).join(overwritten, POINT_KEY, "left")
+    return marked.where("is_deleted OR is_overwritten").select(stored.columns)
+
+
+def _unless_superseded(written: DataFrame, stored: DataFrame, journalled: DataFrame) -> DataFrame:
+    superseded = F.expr(
+        "new.collection_name = known.collection_name AND new.point_id = known.point_id "
+        "AND (known.written_at, known.source_id) > (new.written_at, new.source_id)"
+    )
+    return written.alias("new").join(stored.union(journalled).alias("known"), superseded, "anti")
+
+
+def _last_entries(changes: DataFrame) -> DataFrame:
+    """All that the journal needs: each point's last write and each document's last delete."""
+    last_write = F.max(F.struct("written_at", "source_id")).alias("last")
+    writes = changes.where("point_id IS NOT NULL").groupBy(POINT_KEY).agg(last_write)
+    last_delete = F.max("requested_at").alias("requested_at")
+    deletes = changes.where("requested_at IS NOT NULL").groupBy(DOCUMENT_KEY).agg(last_delete)
+    return writes.select(*POINT_KEY, "last.*").unionByName(deletes, allowMissingColumns=True)
+
+
 def delete_receipts(points: DataFrame, deletes: DataFrame) -> DataFrame:
     """Answer each request. Only the first for a document removes its points; all succeed."""
     first = F.min_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")

@@ -14,7 +14,7 @@ from foliovec.functions.vectors import is_finite, unit_length
 from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.sources.exports import parse_exports, with_manifest
-from foliovec.storage.collections import CollectionStore
+from foliovec.storage.collections import ENCODER_ERROR, CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
 from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
@@ -87,13 +87,19 @@ def refused_page_files(store: CollectionStore) -> KeyedTable:
 
 
 def load_matrices(
-    store: CollectionStore, collection_name: str, files: DataFrame, size: int = VECTOR_SIZE
+    store: CollectionStore,
+    collection_name: str,
+    files: DataFrame,
+    size: int = VECTOR_SIZE,
+    encoder: str | None = None,
 ) -> Commit:
     """Store one pooled point per usable page file, under the document id of its stem.
 
     Pages numbered above their manifest's count are left from a longer edition and are refused.
+    The files do not say which `encoder` made them, so a collection that has one must be told.
     """
-    store.require(collection_name, size)
+    if (expected := store.require(collection_name, size, encoder)) not in (None, encoder):
+        raise ValueError(ENCODER_ERROR % (expected, encoder))
 
     @F.arrow_udf("array<double>")
     def mean_token(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

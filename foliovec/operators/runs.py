@@ -15,7 +15,7 @@ from foliovec.functions.ids import stable_uuid
 from foliovec.functions.vectors import unit_length
 from foliovec.operators.ingest import SUCCESS
 from foliovec.operators.pages import without
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import lookup_join, without_copies
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.storage.collections import CollectionStore
@@ -25,6 +25,9 @@ from foliovec.storage.workspace import materialize, temporary_tables, write_tabl
 FAILED_RUNS = (
     "run_id bigint, first_bad_page int, reason string, bad_pages bigint, withheld_pages bigint"
 )
+_FOREIGN_RUNS = (
+    "collection_name string, run_id bigint, expected_encoder string, offered_encoder string"
+)
 
 
 class Triage(NamedTuple):
@@ -139,7 +142,7 @@ def quarantine_runs(pages: DataFrame, folder: str, size: int = VECTOR_SIZE) -> T
     """
     failed = write_table(failed_runs(check_pages(pages, size)), f"{folder}/failed_runs")
     reasons = failed.select("run_id", "reason")
-    distinct = pages.dropDuplicates(PAGE_KEY)
+    distinct = without_copies(pages, PAGE_KEY)
     judged = lookup_join(distinct, reasons, ["run_id"], "left", spread_by=["page_number"])
     judged = judged.withColumn("verdict", F.expr("if(reason IS NULL, 'clean', 'quarantined')"))
     stored = write_table(judged, f"{folder}/pages", partition_by=["verdict"])
@@ -169,13 +172,27 @@ def refused_runs(store: CollectionStore) -> KeyedTable:
     return store.keyed_table("refused_runs", FAILED_RUNS, ["run_id"])
 
 
+def foreign_runs(store: CollectionStore) -> KeyedTable:
+    """Each run that a collection refused for its encoder, with the expected and the offered one."""
+    return store.keyed_table("foreign_runs", _FOREIGN_RUNS, ["collection_name", "run_id"])
+
+
 def store_runs(
     store: CollectionStore, collection_name: str, pages: DataFrame, size: int = VECTOR_SIZE
 ) -> Commit:
-    """Store one pooled point per page of every run without faults. A replay adds no points."""
-    store.require(collection_name, size)
+    """Store one pooled point per page of every run without faults. A replay adds no points.
+
+    A collection that belongs to an encoder refuses every run with a page of another.
+    """
+    if (expected := store.require(collection_name, size)) is not None:
+        strays = pages.where(F.col("encoder") != expected).groupBy("run_id")
+        verdict = {"collection_name": F.lit(collection_name), "expected_encoder": F.lit(expected)}
+        foreign = strays.agg(F.min("encoder").alias("offered_encoder")).withColumns(verdict)
+        own = without(pages, foreign_runs(store).put(foreign).added(), "run_id")
+    else:
+        own = pages
     with temporary_tables(store.spark):
-        checked = materialize(check_pages(spread(pages), size), "pooled")
+        checked = materialize(check_pages(spread(own, like=pages), size), "pooled")
         refused = refused_runs(store).put(failed_runs(checked)).added()
         points = as_points(without(checked, refused, "run_id"), collection_name)
         return store.upsert(points, scale=False)

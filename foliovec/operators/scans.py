@@ -30,7 +30,7 @@ def ingest_scans(
     store: CollectionStore, collection_name: str, rasters: DataFrame, encoder: Encoder
 ) -> Commit:
     """Store each scan as the document named by its `scan_id`, whole or not at all."""
-    store.require(collection_name, encoder.dimension)
+    store.require(collection_name, encoder.dimension, encoder.name)
     mismatch = F.when(
         F.col("embedding_dimension") != encoder.dimension,
         F.format_string(DIMENSION_ERROR, F.lit(encoder.dimension), "embedding_dimension"),

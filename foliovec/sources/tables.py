@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from foliovec.schemas import TABLES
 from foliovec.session import prepare_session
+from foliovec.storage import hadoop
 
 _STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
 
@@ -19,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     prepare_session(spark)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(hadoop.literal(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -37,5 +38,5 @@ def stream_parquet(
     prepare_session(spark)
     reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options)
     # Streams refuse the path of a single file, but accept a pattern that matches only it.
-    parent, name = posixpath.split(path.rstrip("/"))
+    parent, name = posixpath.split(hadoop.literal(path).rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -8,13 +8,16 @@ from foliovec.functions.vectors import unit_length
 from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import COSINE, DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
+from foliovec.storage import hadoop
 from foliovec.storage.tables import AppendTable, Commit, KeyedTable
 
 # `source_id` names the upload, run, raster or write that made a point, and `written_at` says
 # when. Both are null for points loaded from a snapshot.
 STORED_POINTS = f"{schemas.POINTS}, source_id bigint, written_at timestamp"
+SETTINGS = f"{schemas.COLLECTIONS}, encoder string"
 
 DIMENSION_ERROR = "expected dim: %d, got %d"
+ENCODER_ERROR = "expected encoder: %s, got %s"
 
 _SHELVES = 64
 _REMOVAL = [*POINT_KEY, "document_id"]
@@ -37,19 +40,27 @@ class CollectionStore:
     """The settings and points of any number of collections.
 
     Every method that changes points does so in one atomic commit and can be repeated safely.
+    Each collection is spread over a number of buckets by document, so that finding, deleting
+    and compacting away a document touch only one of them. `buckets` sets that number for a new
+    store, which then remembers it; it is 1 otherwise.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root
-        self._settings = self.keyed_table("settings", schemas.COLLECTIONS, ["collection_name"])
+        self._settings = self.keyed_table("settings", SETTINGS, ["collection_name"])
+        layout = f"{root}/_BUCKETS"
+        if buckets > 1 and not hadoop.glob(spark, root, "*"):
+            hadoop.write_bytes(spark, layout, b"%d" % buckets)
+        self.buckets = int(hadoop.read_bytes(spark, layout) or 1)
         self._points = KeyedTable(
             spark,
             f"{root}/points",
             STORED_POINTS,
             POINT_KEY,
-            shelf=shelf_of(F.col("collection_name")),
+            shelf=self._shelf(*map(F.col, DOCUMENT_KEY)),
             sort_by=DOCUMENT_KEY,
+            gathers=self.buckets > 1,
         )
 
     def adopt(self, collections_path: str, points_path: str | None = None) -> None:
@@ -71,19 +82,40 @@ class CollectionStore:
 
     def collections(self) -> DataFrame:
         """Return the name, vector size and distance of every collection."""
+        return self.settings().drop("encoder")
+
+    def settings(self) -> DataFrame:
+        """Like `collections`, plus the name of the `encoder` that each belongs to, if known."""
         return self._settings.read()
 
     def points(self, collection_name: str | None = None) -> DataFrame:
-        """Return the points of one collection, reading only its partition, or of all."""
+        """Return the points of one collection, reading only its partitions, or of all."""
         if collection_name is None:
             return self._points.read()
-        name = F.lit(collection_name)
-        return self._points.read(shelf_of(name)).where(F.col("collection_name") == name)
+        first = shelf_of(F.lit(collection_name)) * self.buckets
+        shelved = self._points.read(F.col("shelf").between(first, first + self.buckets - 1))
+        return shelved.where(F.col("collection_name") == collection_name)
+
+    def document(self, collection_name: str, document_id: str) -> DataFrame:
+        """Return the points of one document, reading only its row groups of one bucket."""
+        name, document = F.lit(collection_name), F.lit(document_id)
+        shelved = self._points.read(F.col("shelf") == self._shelf(name, document))
+        return shelved.where((F.col("collection_name") == name) & (shelved.document_id == document))
 
     def points_of(self, keys: DataFrame) -> DataFrame:
         """Return the points that agree with some row of `keys` in all its columns."""
-        wanted = keys.distinct()
-        return lookup_join(self.points(), wanted, keys.columns, "left_semi", spread_by=["point_id"])
+        wanted, nearby = keys.distinct(), self.points_near(keys)
+        return lookup_join(nearby, wanted, keys.columns, "left_semi", spread_by=["point_id"])
+
+    def points_near(self, keys: DataFrame) -> DataFrame:
+        """Return the partitions that hold the collections, or if named the documents, of `keys`."""
+        if "document_id" in keys.columns:
+            shelf, width = self._shelf(*map(F.col, DOCUMENT_KEY)), 1
+        else:
+            shelf, width = shelf_of(F.col("collection_name")), self.buckets
+        wanted = [number for (number,) in keys.select(shelf).distinct().collect()]
+        listed = ", ".join(map(str, wanted)) or "NULL"
+        return self._points.read(F.expr(f"shelf DIV {width} IN ({listed})"))
 
     def create(self, settings: DataFrame) -> DataFrame:
         """Create, and return, the collections of `settings` that are absent; touch no other."""
@@ -92,18 +124,30 @@ class CollectionStore:
             return absent.limit(0)
         return self._settings.commit(add=absent).added()
 
-    def ensure(self, names: DataFrame, vector_size: int = VECTOR_SIZE) -> DataFrame:
+    def ensure(
+        self, names: DataFrame, vector_size: int = VECTOR_SIZE, encoder: str | None = None
+    ) -> DataFrame:
         """Create, and return, a cosine collection for each absent `collection_name` in `names`."""
-        return self.create(_cosine_settings(names, vector_size))
+        settings = _cosine_settings(names, vector_size)
+        return self.create(settings.withColumn("encoder", F.lit(encoder).cast("string")))
+
+    def require(
+        self, collection_name: str, vector_size: int = VECTOR_SIZE, encoder: str | None = None
+    ) -> str | None:
+        """Create one cosine collection if it is absent, and return the encoder it belongs to.
 
-    def require(self, collection_name: str, vector_size: int = VECTOR_SIZE) -> None:
-        """Create one cosine collection if it is absent; fail if it has another vector size."""
+        Fails if it has another vector size, or belongs to another encoder than the one named.
+        """
         name = F.lit(collection_name).alias("collection_name")
-        existing = self.collections().where(F.col("collection_name") == name).first()
+        existing = self.settings().where(F.col("collection_name") == name).first()
         if existing is None:
-            self.ensure(self.spark.range(0, 1, 1, 1).select(name), vector_size)
-        elif existing.vector_size != vector_size:
+            self.ensure(self.spark.range(0, 1, 1, 1).select(name), vector_size, encoder)
+            return encoder
+        if existing.vector_size != vector_size:
             raise ValueError(DIMENSION_ERROR % (existing.vector_size, vector_size))
+        if encoder is not None and existing.encoder not in (None, encoder):
+            raise ValueError(ENCODER_ERROR % (existing.encoder, encoder))
+        return existing.encoder
 
     def recreate(
         self, names: DataFrame, points: DataFrame, vector_size: int = VECTOR_SIZE
@@ -144,8 +188,12 @@ class CollectionStore:
         """Remove every point of the given (collection_name, document_id) pairs, known or not."""
         return self.commit(remove=self.points_of(documents.select(DOCUMENT_KEY)))
 
+    def delete_document(self, collection_name: str, document_id: str) -> Commit:
+        """Remove every point of one document, known or not."""
+        return self.commit(remove=self.document(collection_name, document_id))
+
     def compact(self) -> list[str]:
-        """Rewrite the store without removed rows; return the folders no longer needed."""
+        """Rewrite the buckets that have changed; return the folders no longer needed."""
         with alongside(self.spark, self._settings.compact) as settings:
             return self._points.compact() + settings.result()
 
@@ -153,6 +201,51 @@ class CollectionStore:
         """Return `points` with their vectors as their collections keep them."""
         return scale_for_distance(points, self.collections())
 
+    def _shelf(self, collection_name: Column, document_id: Column) -> Column:
+        bucket = F.pmod(F.xxhash64(document_id), F.lit(self.buckets)).cast("int")
+        return shelf_of(collection_name) * self.buckets + bucket
+
+
+class CountedStore(CollectionStore):
+    """A store that keeps each collection's number of points, so that statistics read no point.
+
+    The counts are stored under the version of the points that they describe, and each commit
+    derives the next from its own rows. If a version has none, because a change was stopped
+    midway or made through a plain `CollectionStore`, the points are counted once.
+    """
+
+    def counts(self) -> DataFrame:
+        """Return `total_vectors` by `collection_name`; a collection without a row is empty."""
+        return self._store_counts(_signed(self.points(), 1))
+
+    def commit(
+        self,
+        add: DataFrame | None = None,
+        remove: DataFrame | None = None,
+        label: str | None = None,
+    ) -> Commit:
+        before = self.counts()
+        commit = super().commit(add, remove, label)
+        change = _signed(commit.added(), 1).union(_signed(commit.removed(), -1))
+        self._store_counts(before.union(change))
+        return commit
+
+    def compact(self) -> list[str]:
+        before = self.counts()
+        superseded = super().compact()
+        self._store_counts(before)
+        return superseded
+
+    def _store_counts(self, terms: DataFrame) -> DataFrame:
+        """Add up and store `terms`, unless this version has its counts; return those."""
+        totals = terms.groupBy("collection_name").agg(F.sum("total_vectors").alias("total_vectors"))
+        table = self.append_table("counts", "collection_name string, total_vectors bigint")
+        return table.append(totals, self._points.version())
+
+
+def _signed(points: DataFrame, sign: int) -> DataFrame:
+    return points.select("collection_name", F.lit(sign).alias("total_vectors"))
+
 
 def _cosine_settings(names: DataFrame, vector_size: int) -> DataFrame:
     settings = {"vector_size": F.lit(vector_size), "distance": F.lit(COSINE)}

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark itself is configured for."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List the qualified paths that match `pattern`."""
-    filesystem, location = locate(spark, pattern)
+def literal(path: str) -> str:
+    """Escape `path` for Spark's readers, which would take brackets and the like for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the qualified paths below `folder` that match `pattern`."""
+    filesystem, location = locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 

@@ -6,7 +6,9 @@ A batch whose label is already there is not written again, which makes replays h
 A table takes one writer at a time.
 """
 
+import json
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -20,9 +22,12 @@ from foliovec.storage import hadoop
 from foliovec.storage.workspace import write_parquet
 
 _MARKER = "_COMMITTED"
+_PARTITIONS = "batch string, removed boolean, shelf int"
 _ADDED = "removed=false"
 _REMOVED = "removed=true"
+# A snapshot supersedes all earlier batches, and a rewrite does so on the shelves its marker lists.
 _SNAPSHOT = "_snapshot"
+_REWRITE = "_rewrite"
 
 
 class Commit(NamedTuple):
@@ -38,12 +43,21 @@ class _BatchedTable:
         self.folder = folder
         self.schema = schema
 
+    def version(self) -> str:
+        """A label that changes with every batch."""
+        return max(self._batches_with(_MARKER), default="batch=0")[len("batch=") :].split("-")[0]
+
     def _batches_with(self, entry: str) -> list[str]:
-        paths = hadoop.glob(self.spark, f"{self.folder}/batch=*/{entry}")
+        paths = hadoop.glob(self.spark, self.folder, f"batch=*/{entry}")
         return sorted(path.split("/")[-2] for path in paths)
 
+    def _live(self) -> list[str]:
+        committed = self._batches_with(_MARKER)
+        start = max((batch for batch in committed if _label(batch) == _SNAPSHOT), default="")
+        return [batch for batch in committed if batch >= start]
+
     def _all_folders(self) -> list[str]:
-        return sorted(hadoop.glob(self.spark, f"{self.folder}/batch=*"))
+        return sorted(hadoop.glob(self.spark, self.folder, "batch=*"))
 
     def _labelled(self, label: str | None) -> str | None:
         if label is None:
@@ -55,12 +69,14 @@ class _BatchedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _write(self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = (), note: str = ""
+    ) -> str:
         started = (folder.split("/")[-1].removeprefix("batch=") for folder in self._all_folders())
         number = 1 + max((int(name.partition("-")[0]) for name in started), default=0)
         batch = f"batch={number:09d}-{label or ''}"
         write_parquet(rows, f"{self.folder}/{batch}", partition_by)
-        hadoop.write_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}", b"")
+        hadoop.write_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}", note.encode())
         return batch
 
     def _scan(self, subfolders: Sequence[str], partitions: str) -> DataFrame:
@@ -69,7 +85,7 @@ class _BatchedTable:
             # The optimizer drops this form of an empty table from any join or union.
             return self.spark.sql(f"SELECT r.* FROM (SELECT NULL::struct<{schema}> AS r) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{subfolder}" for subfolder in subfolders))
+        return reader.parquet(*(hadoop.literal(f"{self.folder}/{name}") for name in subfolders))
 
 
 class AppendTable(_BatchedTable):
@@ -82,7 +98,12 @@ class AppendTable(_BatchedTable):
 
     def read(self) -> DataFrame:
         """Return the rows stored so far; later batches do not show up in the result."""
-        return self._scan(self._batches_with(_MARKER), "batch string").drop("batch")
+        return self._scan(self._live(), "batch string").drop("batch")
+
+    def fold(self, summarize: Callable[[DataFrame], DataFrame], most_batches: int) -> None:
+        """Once there are more than `most_batches`, replace all rows by their summary."""
+        if len(self._live()) > most_batches:
+            self._write(self._typed(summarize(self.read())), _SNAPSHOT)
 
 
 class KeyedTable(_BatchedTable):
@@ -90,7 +111,9 @@ class KeyedTable(_BatchedTable):
 
     A batch lists the keys it removes beside the rows it adds, so a change costs as much as
     the rows it touches. Reading is an anti-join against the removed keys; `compact` folds
-    them away. `shelf` is an optional small integer by which the files are partitioned.
+    them away. `shelf` is an optional small integer by which the files are partitioned, and a
+    removal must hold the columns that it follows from. A table of many shelves `gathers` each
+    one's rows before it writes them, so that not every task leaves a file on every shelf.
     """
 
     def __init__(
@@ -101,11 +124,13 @@ class KeyedTable(_BatchedTable):
         key: Sequence[str],
         shelf: Column | None = None,
         sort_by: Sequence[str] = (),
+        gathers: bool = False,
     ):
         super().__init__(spark, folder, schema)
         self._key = list(key)
         self._shelf = F.lit(0) if shelf is None else shelf.cast("int")
         self._sort_by = list(sort_by)
+        self._gathers = gathers
 
     def is_new(self) -> bool:
         """Tell whether the table has never held anything."""
@@ -144,32 +169,54 @@ class KeyedTable(_BatchedTable):
         blanks = {name: F.expr(f"if(removed, NULL, {name})") for name in values}
         return self._commit(both.withColumns(blanks), label)
 
-    def read(self, shelf: Column | None = None) -> DataFrame:
-        """Return the current rows, of one shelf or of all; later commits do not change them."""
-        committed = self._batches_with(_MARKER)
-        start = max((batch for batch in committed if _label(batch) == _SNAPSHOT), default="")
-        live = [batch for batch in committed if batch >= start]
-        rows = self._side(live, _ADDED)
-        if not start and (base := self._base()):
-            adopted = self.spark.read.schema(self.schema).parquet(base)
+    def read(self, shelves: Column | None = None) -> DataFrame:
+        """Return the current rows, or those whose `shelf` meets the condition `shelves`.
+
+        Later commits do not change the result.
+        """
+        parts, base = self._current_parts()
+        rows, gone = (
+            self._scan([part for part in parts if side in part], _PARTITIONS)
+            for side in (_ADDED, _REMOVED)
+        )
+        if base:
+            adopted = self.spark.read.schema(self.schema).parquet(hadoop.literal(base))
             rows = rows.union(adopted.select("*", F.lit(""), F.lit(False), self._shelf))
-        if shelf is not None:
-            rows = rows.where(F.col("shelf") == shelf)
-        if removing := set(live).intersection(self._batches_with(_REMOVED)):
+        if shelves is not None:
+            rows, gone = rows.where(shelves), gone.where(shelves)
+        if any(_REMOVED in part for part in parts):
             same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self._key)
             hidden = F.expr(f"{same_key} AND kept.batch < gone.batch")
-            gone = self._side(sorted(removing), _REMOVED).alias("gone")
-            rows = rows.alias("kept").join(gone, hidden, "left_anti")
+            rows = rows.alias("kept").join(gone.alias("gone"), hidden, "left_anti")
         return rows.drop("batch", "removed", "shelf")
 
     def compact(self) -> list[str]:
-        """Rewrite the current rows as one batch and return the folders this supersedes.
+        """Rewrite the shelves that have changed as one batch; return the folders this supersedes.
 
         Running readers may still use those folders, so removing them is left to the caller.
         """
-        superseded = self._all_folders()
-        self._write_changes(spread(self.read()).withColumn("removed", F.lit(False)), _SNAPSHOT)
-        return superseded
+        parts, base = self._current_parts()
+        folders_per_shelf = Counter(map(_shelf, parts))
+        changed = [p for p in parts if _REMOVED in p or folders_per_shelf[_shelf(p)] > 1]
+        if base or changed == parts:
+            superseded = self._all_folders()
+            self._write_changes(spread(self.read()).withColumn("removed", F.lit(False)), _SNAPSHOT)
+            return superseded
+        if shelves := sorted(set(map(_shelf, changed))):
+            rows = self.read(F.col("shelf").isin(shelves)).withColumn("removed", F.lit(False))
+            self._write_changes(rows, _REWRITE, json.dumps(shelves))
+        return [hadoop.qualify(self.spark, f"{self.folder}/{part}") for part in changed]
+
+    def _current_parts(self) -> tuple[list[str], str | None]:
+        """The `batch/side/shelf` folders that still count, and the adopted table if that does."""
+        live, since = self._live(), {}
+        for batch in (batch for batch in live if _label(batch) == _REWRITE):
+            shelves = hadoop.read_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}")
+            since |= dict.fromkeys(json.loads(shelves), batch)
+        found = hadoop.glob(self.spark, self.folder, "batch=*/removed=*/shelf=*")
+        parts = sorted("/".join(path.split("/")[-3:]) for path in found)
+        current = [p for p in parts if p.split("/")[0] in live and p >= since.get(_shelf(p), "")]
+        return current, None if live and _label(live[0]) == _SNAPSHOT else self._base()
 
     def _base(self) -> str | None:
         pointer = hadoop.read_bytes(self.spark, f"{self.folder}/_BASE")
@@ -183,16 +230,22 @@ class KeyedTable(_BatchedTable):
 
         return Commit(partial(read_back, _ADDED), partial(read_back, _REMOVED))
 
-    def _write_changes(self, changes: DataFrame, label: str | None) -> str:
+    def _write_changes(self, changes: DataFrame, label: str | None, note: str = "") -> str:
         shelved = changes.withColumn("shelf", self._shelf)
+        if self._gathers:
+            shelved = shelved.hint("rebalance", "shelf")
         ordered = shelved.sortWithinPartitions("removed", "shelf", *self._sort_by)
-        return self._write(ordered, label, ["removed", "shelf"])
+        return self._write(ordered, label, ["removed", "shelf"], note)
 
     def _side(self, batches: Sequence[str], side: str) -> DataFrame:
         present = sorted(set(batches).intersection(self._batches_with(side)))
         subfolders = [f"{batch}/{side}" for batch in present]
-        return self._scan(subfolders, "batch string, removed boolean, shelf int")
+        return self._scan(subfolders, _PARTITIONS)
 
 
 def _label(batch: str) -> str:
     return batch.partition("-")[2]
+
+
+def _shelf(part: str) -> int:
+    return int(part.rpartition("=")[2])

@@ -46,7 +46,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
     write_parquet(rows, folder, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(hadoop.literal(folder))
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

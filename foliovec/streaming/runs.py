@@ -42,7 +42,7 @@ def start_assembly(
     of any length and wait for any time. A later page can also spoil a stored run, or show it to
     be longer than declared; its points are then taken out again.
     """
-    store.require(collection_name, size)
+    encoder = store.require(collection_name, size)
     parked = store.append_table("parked_pages", _PARKED)
 
     def of_runs(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def start_assembly(
         points = runs.as_points(complete, collection_name)
         store.commit(add=points, remove=of_runs(own, status), label=label)
 
-    distinct = drop_redeliveries(runs.reduce_pages(pages, size), PAGE_KEY)
+    fault = F.when(F.col("encoder") != F.lit(encoder), "wrong_encoder").otherwise(F.col("fault"))
+    reduced = runs.reduce_pages(pages, size).withColumn("fault", fault)
+    distinct = drop_redeliveries(reduced, PAGE_KEY)
     return for_each_batch(distinct, assemble, checkpoint, interval)
 
 

@@ -1,14 +1,15 @@
 """Batched tables, the collection store and the shared workspace."""
 
+import itertools
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from foliovec.operators import catalog, changes, editions, runs, writes
+from foliovec.operators import catalog, changes, editions, reencoding, runs, writes
 from foliovec.sources.tables import read_table
 from foliovec.storage import hadoop
-from foliovec.storage.collections import CollectionStore
+from foliovec.storage.collections import CollectionStore, CountedStore
 from foliovec.storage.tables import AppendTable, KeyedTable
 from foliovec.storage.workspace import materialize, temporary_tables
 from tests.helpers import assert_same_rows, at, deliver, frame, physical_plan, rows_of, values
@@ -188,3 +189,103 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark, pairs):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(file.is_relative_to(shared) for file in outer + inner)
     assert all(file.exists() for file in outer) and not any(file.exists() for file in inner)
+
+
+@pytest.fixture
+def until_it_holds(monkeypatch):
+    """Repeat an action that is stopped before its first commit, then its second, and so on."""
+
+    def run(action):
+        write = hadoop.write_bytes
+        for allowed in itertools.count():
+            left = iter(range(allowed))
+            with monkeypatch.context() as patch:
+                patch.setattr(hadoop, "write_bytes", lambda *a, left=left: (next(left), write(*a)))
+                try:
+                    return action()
+                except StopIteration:
+                    continue
+
+    return run
+
+
+def test_a_store_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
+    store = CollectionStore(spark, str(tmp_path / "store[1] {a,b}*?"))
+    store.upsert(frame(spark, "points", [("main", "1", [1.0], "a"), ("main", "2", [2.0], "b")]))
+    store.delete_document("main", "a")
+    assert values(store.points(), "point_id") == ["2"]
+
+
+def test_deleting_a_document_reads_and_rewrites_one_bucket(spark, tmp_path):
+    CollectionStore(spark, str(tmp_path), buckets=8)
+    store = CollectionStore(spark, str(tmp_path))
+    store.upsert(frame(spark, "points", [("main", f"{n}", [1.0], f"d{n // 2}") for n in range(80)]))
+    files = set(store.points().inputFiles())
+    assert len(files) == 8
+    assert "PartitionFilters: [isnotnull(shelf" in physical_plan(store.document("main", "d3"))
+    store.delete_document("main", "d3")
+    superseded = store.compact()
+    assert len({folder.rpartition("/")[2] for folder in superseded}) == 1
+    assert len(files - set(store.points().inputFiles())) == 1
+    assert "Join" not in physical_plan(store.points())
+    store.upsert(frame(spark, "points", [("main", "0", [1.0], "d3")]))
+    store.delete_documents(frame(spark, "delete_requests", [(1, at(0), "main", "d0")]))
+    store.compact()
+    assert {int(n) for n in values(store.points("main"), "point_id")} == set(range(80)) - {1, 6, 7}
+    assert store.points().count() == 77
+
+
+def test_a_late_write_loses_to_a_stored_point_and_to_a_folded_journal(spark, store, monkeypatch):
+    def apply(sent=(), deleted=()):
+        tables = frame(spark, "point_writes", sent), frame(spark, "delete_requests", deleted)
+        changes.apply_changes(store, *tables)
+
+    monkeypatch.setattr(changes, "_JOURNAL_BATCHES", 0)
+    store.require("main", 1)
+    writes.upsert_writes(store, frame(spark, "point_writes", [(1, at(9), "main", "p", [1.0], "a")]))
+    apply([(2, at(1), "main", "p", [1.0], "a")], [(1, at(5), "main", "b")])
+    apply([(3, at(4), "main", "q", [1.0], "b"), (4, at(6), "main", "r", [1.0], "b")])
+    assert values(store.points(), "point_id", "source_id") == [("p", 1), ("r", 4)]
+
+
+def test_counts_stay_right_through_stops_and_need_no_points(spark, store, until_it_holds):
+    def totals():
+        stats = catalog.stored_stats(CountedStore(spark, store.root))
+        assert not any("/points/" in file for file in stats.inputFiles())
+        return values(stats, "total_vectors")
+
+    counted = CountedStore(spark, store.root)
+    counted.require("main", 1)
+    points = frame(spark, "points", [("main", f"{n}", [1.0], f"d{n // 2}") for n in range(6)])
+    until_it_holds(lambda: counted.upsert(points))
+    assert totals() == [6]
+    until_it_holds(lambda: counted.delete_document("main", "d0"))
+    assert totals() == [4]
+    store.delete_document("main", "d1")
+    assert totals() == [2]
+
+
+def test_a_migration_that_keeps_being_stopped_moves_each_file_once(spark, store, until_it_holds):
+    def run(run_id, filename, encoder, numbers, total):
+        file = ("doc", filename, "pdf", encoder, "cpu", at(0), [[1.0, 2.0]])
+        return [(run_id, number, total, *file) for number in numbers]
+
+    pages = run(1, "a", "old", [1, 2], 2) + run(2, "b", "old", [1], 1) + run(3, "a", "new", [1], 1)
+    pages += run(4, "b", "new", [2], 2) + run(5, "c", "new", [1], 1)
+    whole = reencoding.newest_whole_runs(frame(spark, "page_matrices", pages), size=2)
+    reencoding.replace_files(store, "before", "old", whole, size=2)
+    until_it_holds(lambda: reencoding.migrate(store, "before", "after", "new", whole, size=2))
+    stored = values(store.points(), "collection_name", "source_id")
+    assert stored == [("after", 3), ("after", 5), ("before", 2)]
+    assert values(reencoding.moved_files(store).read(), "filename") == ["a"]
+    assert values(reencoding.pending_files(store).read(), "filename") == ["b"]
+    assert values(store.settings(), "encoder") == ["new", "old"]
+
+
+def test_runs_of_another_encoder_are_reported(spark, store):
+    store.require("main", 1, encoder="own")
+    offered = enumerate(["own", "Own"])
+    pages = [(n, 1, 1, "d", "f", "pdf", name, "cpu", at(0), [[1.0]]) for n, name in offered]
+    runs.store_runs(store, "main", frame(spark, "page_matrices", pages), size=1)
+    assert values(store.points(), "source_id") == [0]
+    assert runs.foreign_runs(store).read().collect() == [("main", 1, "own", "Own")]
