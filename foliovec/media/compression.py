@@ -6,13 +6,13 @@ import numpy as np
 
 from foliovec.media.rasters import UnreadableError
 
-# A small file can claim an enormous picture; 1 GiB is four A0 sheets in colour at 200 dpi.
-_MAX_PAGE_BYTES = 1 << 30
+# A small file can claim an enormous picture, but deflate cannot shrink data further than this.
+_BEST_RATIO = 1032
 
 
 def inflate(data: bytes, size: int) -> np.ndarray:
     """Return the bytes of a complete zlib stream that must hold exactly `size` of them."""
-    if not 0 < size <= _MAX_PAGE_BYTES:
+    if not 0 < size <= _BEST_RATIO * len(data):
         raise UnreadableError(f"impossible page of {size} bytes")
     stream = zlib.decompressobj()
     try:

@@ -13,8 +13,12 @@ import numpy as np
 
 
 class Encoder(Protocol):
-    """What the jobs need from a model. Token counts may differ from page to page."""
+    """What the jobs need from a model. Token counts may differ from page to page.
 
+    Vectors are comparable only under one `name`, so a collection takes no other than its own.
+    """
+
+    name: str
     dimension: int
     batch_size: int
 
@@ -58,6 +62,10 @@ class PatchEncoder:
     dimension: int = 128
     batch_size: int = 256
 
+    @property
+    def name(self) -> str:
+        return f"patches-{self.side}-{self.patch}-{self.dimension}"
+
     def load(self) -> str:
         return "cpu"
 
@@ -68,8 +76,10 @@ class PatchEncoder:
         grid = self.side // self.patch
         squares = np.stack(inputs).reshape(-1, grid, self.patch, grid, self.patch, 3)
         patches = squares.swapaxes(2, 3).reshape(-1, 3 * self.patch**2)
-        tokens = patches @ _patch_weights(patches.shape[1], self.dimension)
-        return tokens.reshape(len(inputs), grid**2, self.dimension)
+        return self._project(patches).reshape(len(inputs), grid**2, self.dimension)
+
+    def _project(self, patches: np.ndarray) -> np.ndarray:
+        return patches @ _patch_weights(patches.shape[1], self.dimension)
 
 
 @cache

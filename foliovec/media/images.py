@@ -40,8 +40,11 @@ def decode_with_pillow(content: bytes) -> np.ndarray:
     """Decode the first frame of any common format, unrotated. Needs Pillow on the executors."""
     from PIL import Image
 
-    with Image.open(io.BytesIO(content)) as image:
-        return np.asarray(image.convert("RGB"))
+    try:
+        with Image.open(io.BytesIO(content)) as image:
+            return np.asarray(image.convert("RGB"))
+    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError) as error:
+        raise UnreadableError(f"Pillow cannot decode the image: {error}") from error
 
 
 def _decode_bmp(content: bytes) -> np.ndarray:

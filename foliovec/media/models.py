@@ -30,6 +30,10 @@ class OnnxEncoder:
     dimension: int = 128
     batch_size: int = 8
 
+    @property
+    def name(self) -> str:
+        return f"onnx:{self.folder.uri}"
+
     def load(self) -> str:
         providers = _onnx_session(self.folder, "pages.onnx", _assigned_gpu()).get_providers()
         return "cuda" if "CUDAExecutionProvider" in providers else "cpu"
@@ -67,6 +71,10 @@ class TransformersEncoder:
     dimension: int = 128
     batch_size: int = 4
 
+    @property
+    def name(self) -> str:
+        return self.checkpoint
+
     def load(self) -> str:
         return _pretrained(self.checkpoint, _assigned_gpu())[0].device.type
 

@@ -6,6 +6,7 @@ for those.
 
 import re
 from collections.abc import Sequence
+from functools import cache
 from importlib.util import find_spec
 
 import numpy as np
@@ -16,47 +17,55 @@ from foliovec.media.rasters import NeedsCodecError, UnreadableError
 _STREAM_START = re.compile(rb">>\s*stream\r?\n")
 _PAGE = re.compile(rb"/Type\s*/Page\b")
 _IMAGE = re.compile(rb"/Subtype\s*/Image\b")
-_BEYOND_A_SCAN = re.compile(rb"/(Font|ObjStm|DecodeParms|DCTDecode|JPXDecode|JBIG2|CCITTFax)")
-_NUMBERS = re.compile(rb"/(Width|Height|Length)\s+(\d+)")
+_BEYOND_A_SCAN = re.compile(
+    rb"/(Font|ObjStm|Annots|Encrypt|CropBox|UserUnit|S?Mask|Decode|DCTDecode|JPXDecode|JBIG2"
+    rb"|CCITTFax|Rotate\s+-?[1-9]|BitsPerComponent\s+[^8\s]|(Width|Height|Length)\s+\d+\s+\d+\s+R)"
+)
+_NUMBERS = re.compile(rb"/(Width|Height|Length)\s+(\d{1,18})")
+_PAGE_BOX = re.compile(rb"/MediaBox\s*\[\s*0\s+0\s+(\d*\.?\d+)\s+(\d*\.?\d+)\s*\]")
+_POINTS_PER_INCH = 72
 _CHANNELS = {b"/DeviceRGB": 3, b"/DeviceGray": 1}
 
 
 def render_pdf(content: bytes, dpi: int) -> Sequence[np.ndarray]:
-    """Take a plain scan's pages as they are; have Poppler, where installed, draw any other PDF."""
-    try:
-        return ScannedPages(content)
-    except NeedsCodecError:
-        if find_spec("pdf2image") is None:
-            raise
-    return PopplerPages(content, dpi)
+    """Have Poppler draw the PDF where it is installed; without it, only plain scans give pages."""
+    return (PopplerPages if _has_poppler() else ScannedPages)(content, dpi)
+
+
+@cache
+def _has_poppler() -> bool:
+    return find_spec("pdf2image") is not None
 
 
 class ScannedPages(Sequence):
     """The pages of a scan: a PDF in which one deflated 8-bit image fills each page.
 
-    Such a page is its image, at the resolution it was scanned in, so no drawing is needed.
+    If it stands upright and was scanned at the `dpi` asked for, such a page is its image.
     PDFs of any other make are refused; `PopplerPages` renders those.
     """
 
-    def __init__(self, content: bytes, dpi: int | None = None):
+    def __init__(self, content: bytes, dpi: int = 200):
         if not content.startswith(b"%PDF-") or not content[-8:].rstrip().endswith(b"%%EOF"):
             raise UnreadableError("not a complete PDF")
-        self._images = []
+        self._images, boxes = [], []
         pages, position, is_drawn = 0, 0, False
         while stream := _STREAM_START.search(content, position):
             objects = content[position : stream.start()]
             pages += len(_PAGE.findall(objects))
             is_drawn |= bool(_BEYOND_A_SCAN.search(objects))
+            boxes += _PAGE_BOX.findall(objects)
             header = objects.rpartition(b" obj")[2]
             numbers = {name: int(value) for name, value in _NUMBERS.findall(header)}
             position = stream.end() + numbers.get(b"Length", 0)
             if _IMAGE.search(header):
                 channels = sum(count for space, count in _CHANNELS.items() if space in header)
                 shape = (numbers.get(b"Height", 0), numbers.get(b"Width", 0), channels)
-                is_drawn |= not channels
+                is_drawn |= not channels or b"/FlateDecode" not in header
                 self._images.append((shape, memoryview(content)[stream.end() : position]))
         pages += len(_PAGE.findall(content, position))
-        if pages != len(self._images) or is_drawn:
+        is_drawn |= bool(_BEYOND_A_SCAN.search(content, position))
+        boxes += _PAGE_BOX.findall(content, position)
+        if pages != len(self._images) or is_drawn or not self._fill(boxes, dpi):
             raise NeedsCodecError("not a plain scan, so rendering it needs pdf2image and Poppler")
         if not self._images:
             raise UnreadableError("the PDF has no pages")
@@ -68,6 +77,15 @@ class ScannedPages(Sequence):
         (height, width, channels), data = self._images[index]
         return inflate(data, height * width * channels).reshape(height, width, channels)
 
+    def _fill(self, boxes: list[tuple[bytes, bytes]], dpi: int) -> bool:
+        """Tell whether every image has the size of its page's box; one box may serve all."""
+        boxes = boxes * len(self) if len(boxes) == 1 else boxes
+        return len(boxes) == len(self) and all(
+            abs(float(points) * dpi / _POINTS_PER_INCH - pixels) < 1
+            for box, ((height, width, _), _) in zip(boxes, self._images, strict=True)
+            for points, pixels in zip(box, (width, height), strict=True)
+        )
+
 
 class PopplerPages(Sequence):
     """The pages of any PDF, drawn by Poppler. Needs `pdf2image` on the executors."""
@@ -81,6 +99,8 @@ class PopplerPages(Sequence):
             self._count = int(pdf2image.pdfinfo_from_bytes(content)["Pages"])
         except pdf2image.exceptions.PDFInfoNotInstalledError as error:
             raise ImportError("Poppler is not installed") from error
+        except pdf2image.exceptions.PDFPageCountError as error:
+            raise UnreadableError(f"Poppler cannot open the PDF: {error}") from error
         self._convert = pdf2image.convert_from_bytes
         self._content, self._dpi = content, dpi
         self._drawn = {}
@@ -94,4 +114,6 @@ class PopplerPages(Sequence):
             last = min(index + self._PAGES_PER_CALL, self._count)
             pages = self._convert(self._content, self._dpi, first_page=index + 1, last_page=last)
             self._drawn = dict(enumerate(pages, index))
+        if index not in self._drawn:
+            raise UnreadableError(f"Poppler cannot draw page {index + 1}")
         return np.asarray(self._drawn[index])

@@ -6,7 +6,7 @@ CHANNELS = {"L": 1, "LA": 2, "P": 1, "RGB": 3, "RGBA": 4}
 
 
 class UnreadableError(ValueError):
-    """The bytes are not the file or raster that they claim to be."""
+    """The file or page itself is at fault, so trying it again is of no use."""
 
 
 class NeedsCodecError(UnreadableError):

@@ -15,7 +15,8 @@ class Toolkit:
     """A renderer, a decoder and an encoder. The defaults need nothing beyond NumPy.
 
     A picture is anything that `numpy.asarray` turns into 8-bit grey, grey and alpha, RGB or
-    RGBA. A step refuses a file by raising an exception.
+    RGBA. A step refuses a file or a page by raising `UnreadableError`. Any other exception is a
+    fault of the executor, such as a failing GPU: it fails the task, which Spark then retries.
     """
 
     renderer: Callable[[bytes, int], Sequence[np.ndarray]] = render_pdf

@@ -2,6 +2,8 @@
 
 import sys
 import types
+import zlib
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from foliovec.media.compression import inflate
 from foliovec.media.encoders import PatchEncoder
 from foliovec.media.images import decode_image, decode_lossless
 from foliovec.media.pdf import PopplerPages, ScannedPages, render_pdf
@@ -112,3 +115,46 @@ def test_poppler_is_asked_only_for_the_pages_that_are_used(monkeypatch):
     pages = PopplerPages(b"", 200)
     assert all(np.array_equal(pages[index], picture(index + 1)) for index in range(20, len(pages)))
     assert calls == [(200, 21, 28), (200, 29, 30)]
+
+
+SCAN = pdf([picture(0)])
+
+
+@pytest.mark.parametrize(
+    ("content", "dpi"),
+    [
+        pytest.param(SCAN.replace(b"/MediaBox", b"/Rotate 90 /MediaBox"), 200, id="rotated"),
+        pytest.param(SCAN.replace(b"[0 0 2.52", b"[0 0 612"), 200, id="other page size"),
+        pytest.param(SCAN, 300, id="other resolution"),
+        pytest.param(SCAN.replace(b"/Length 200", b"/Length 9 0 R"), 200, id="indirect length"),
+        pytest.param(SCAN.replace(b"Component 8", b"Component 1"), 200, id="one bit per pixel"),
+    ],
+)
+def test_pdfs_that_only_look_like_plain_scans_need_a_real_renderer(content, dpi):
+    with pytest.raises(NeedsCodecError):
+        ScannedPages(content, dpi)
+
+
+def test_an_installed_renderer_is_preferred(monkeypatch):
+    fake = types.SimpleNamespace(pdfinfo_from_bytes=lambda _: {"Pages": 1}, convert_from_bytes=None)
+    monkeypatch.setitem(sys.modules, "pdf2image", fake)
+    monkeypatch.setattr("foliovec.media.pdf._has_poppler", lambda: True)
+    assert isinstance(render_pdf(SCAN, 200), PopplerPages)
+
+
+def test_a_claimed_size_is_refused_only_if_the_data_cannot_hold_it():
+    size = 20_000_000
+    assert len(inflate(blank := zlib.compress(bytes(size), 9), size)) == size
+    with pytest.raises(UnreadableError, match="impossible"):
+        inflate(blank, 2 * size)
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.sampled_from([SCAN, png(picture(0)), bmp(picture(0))]), st.data())
+def test_damage_anywhere_is_blamed_on_the_file_and_never_fails_the_task(content, data):
+    start = data.draw(st.integers(0, len(content)))
+    patch = data.draw(st.binary(max_size=4) | st.sampled_from([b"0", b"9" * 30, b"-", b"\xff" * 4]))
+    damaged = content[:start] + patch + content[start + data.draw(st.integers(0, 4)) :]
+    with suppress(UnreadableError):
+        for page in ScannedPages(damaged) if content is SCAN else [decode_lossless(damaged)]:
+            to_rgb(page)
