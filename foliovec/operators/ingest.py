@@ -2,8 +2,8 @@
 
 An upload is refused with status 400 if its name does not suit its route, and with 500 if any
 page cannot be read or encoded or does not fit its collection. Nothing of a refused upload is
-stored. File contents are shuffled only to drop redeliveries and to share out long PDFs, both of
-which save far more in encoding; after that only pooled vectors move.
+stored. Repeated and answered uploads are found from their ids, so a file is encoded in the task
+that reads it. Only redeliveries and long PDFs are shuffled; after that only pooled vectors move.
 """
 
 from collections.abc import Callable
@@ -11,16 +11,17 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliovec.functions.ids import stable_uuid
 from foliovec.functions.times import utc_day
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages
 from foliovec.scaling.concurrency import alongside
-from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import deal_out, spread
-from foliovec.schemas import DOCUMENT_KEY
-from foliovec.storage.collections import DIMENSION_ERROR, CollectionStore
+from foliovec.scaling.joins import lookup_join, scan_filter
+from foliovec.scaling.sizes import spread
+from foliovec.schemas import COSINE, DOCUMENT_KEY
+from foliovec.storage.collections import DIMENSION_ERROR, ENCODER_ERROR, SETTINGS, CollectionStore
 from foliovec.storage.tables import Commit, KeyedTable
 from foliovec.storage.workspace import materialize, temporary_tables
 
@@ -49,23 +50,25 @@ def ingest(store: CollectionStore, uploads: DataFrame, tools: Toolkit = DEFAULT_
     A known document id gains points. An upload that already has a receipt is skipped before any
     encoding, so a replay adds nothing, while one that was refused is tried again.
     """
-    if answers(store).is_new():
-        parts = pages.split_into_parts(_screen_names(uploads)).dropDuplicates(["upload_id", "part"])
-    else:
-        receipts = answers(store).read().where("status_code = 200").select("upload_id")
-        parts = _parts(uploads.dropDuplicates(["upload_id"]).join(receipts, "upload_id", "anti"))
-    return _encode_and_store(store, uploads, parts, tools, partial(store.upsert, scale=False))
+    receipts = answers(store).read().where("status_code = 200")
+    pending = uploads if answers(store).is_new() else _unanswered(uploads, receipts)
+    return _encode_and_store(store, uploads, pending, tools, partial(store.upsert, scale=False))
 
 
-def ingest_new(
+def ingest_once(
     store: CollectionStore, uploads: DataFrame, label: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> Commit:
-    """Ingest distinct uploads that the store has not seen, once per `label`.
+    """Ingest the uploads that the store has never answered, once per `label`.
 
-    Nothing stored is read, so the cost does not grow with the collections. Streams use this.
+    No point is read, and of the answers only those near the ids at hand, so the cost does not
+    grow with the collections. Streams use this.
     """
+    pending = uploads
+    if not answers(store).is_new():
+        nearby = answers(store).read().where(scan_filter(uploads, "upload_id"))
+        pending = _unanswered(uploads, nearby)
     add_once = partial(store.commit, label=label)
-    return _encode_and_store(store, uploads, _parts(uploads), tools, add_once, label)
+    return _encode_and_store(store, uploads, pending, tools, add_once, label)
 
 
 def replace_documents(
@@ -76,16 +79,28 @@ def replace_documents(
     All uploads are checked, but only the winners are encoded. A refused upload removes nothing.
     """
     named = uploads.where("document_id IS NOT NULL")
-    acceptable = check_uploads(named, store.collections(), tools).where("status_code = 200")
+    acceptable = check_uploads(named, store.settings(), tools).where("status_code = 200")
     newest = F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")
     latest = acceptable.groupBy(DOCUMENT_KEY).agg(newest)
     winners = materialize(latest.select("upload_id"), "winners")
-    parts = _parts(named.dropDuplicates(["upload_id"]).join(winners, "upload_id", "left_semi"))
+    pending = lookup_join(named, winners, ["upload_id"], "left_semi", spread_by=["upload_id"])
 
     def swap(new: DataFrame) -> Commit:
         return store.commit(add=new, remove=store.points_of(new.select(DOCUMENT_KEY)))
 
-    return _encode_and_store(store, named, parts, tools, swap)
+    return _encode_and_store(store, named, pending, tools, swap)
+
+
+def encode_uploads(
+    uploads: DataFrame, collections: DataFrame, tools: Toolkit = DEFAULT_TOOLS
+) -> DataFrame:
+    """One row per page of each distinct upload: its `vector` to be stored, or an `error`."""
+    parts = pages.share_out(_screen_names(uploads), "upload_id")
+    files = _screen_collections(parts, collections, tools)
+    pooled = pages.embed(files, pages.file_parts(tools), tools.encoder, pages.POOLED)
+    unscaled = F.transform("vector", lambda value: (value * F.col("norm")).cast("float"))
+    vector = F.when(F.col("distance") == COSINE, F.col("vector")).otherwise(unscaled)
+    return _refuse_other_sizes(pooled.withColumn("vector", vector), F.col("embedding_dimension"))
 
 
 def check_uploads(
@@ -97,8 +112,8 @@ def check_uploads(
     """
     size = F.expr("bigint(coalesce(length(content), 0))")
     files = _screen_names(spread(uploads).withColumn("content_bytes", size), "content_bytes")
-    files = _screen_sizes(files, collections, tools).drop("vector_size")
-    whole = files.withColumns({"part": F.lit(0), "parts": F.lit(1)})
+    files = _screen_collections(files, collections, tools).drop("vector_size", "distance")
+    whole = pages.split_into_parts(files, F.lit(1))
     return (
         pages.rasterize(whole, pages.file_parts(tools), pages.SIZE)
         .groupBy(*_REQUEST, "misnamed", "content_bytes")
@@ -135,13 +150,15 @@ def _screen_names(uploads: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _screen_sizes(files: DataFrame, collections: DataFrame, tools: Toolkit) -> DataFrame:
-    """Add `vector_size`, and refuse files whose collection cannot hold the encoder's vectors."""
-    sizes = collections.select("collection_name", "vector_size")
-    dimension = F.lit(tools.encoder.dimension)
-    joined = lookup_join(files, sizes, ["collection_name"], "left", spread_by=["upload_id"])
-    sized = joined.withColumn("vector_size", F.coalesce("vector_size", dimension))
-    return _refuse_other_sizes(sized, dimension)
+def _screen_collections(files: DataFrame, collections: DataFrame, tools: Toolkit) -> DataFrame:
+    """Add `vector_size` and `distance`; refuse files sent to another encoder's collection."""
+    settings = collections.to(StructType.fromDDL(SETTINGS))
+    joined = lookup_join(files, settings, ["collection_name"], "left", spread_by=["upload_id"])
+    sized = joined.fillna({"vector_size": tools.encoder.dimension, "distance": COSINE})
+    name = F.lit(tools.encoder.name)
+    foreign = F.when(F.col("encoder") != name, F.format_string(ENCODER_ERROR, "encoder", name))
+    checked = _refuse_other_sizes(sized, F.lit(tools.encoder.dimension))
+    return checked.withColumn("error", F.coalesce("error", foreign)).drop("encoder")
 
 
 def _refuse_other_sizes(rows: DataFrame, dimension: Column) -> DataFrame:
@@ -150,25 +167,25 @@ def _refuse_other_sizes(rows: DataFrame, dimension: Column) -> DataFrame:
     return rows.withColumn("error", F.coalesce("error", mismatch))
 
 
-def _parts(distinct_uploads: DataFrame) -> DataFrame:
-    return pages.split_into_parts(_screen_names(distinct_uploads)).repartition("upload_id", "part")
+def _unanswered(uploads: DataFrame, answered: DataFrame) -> DataFrame:
+    """The ids are matched first, so that a large history does not force the files to move."""
+    known = answered.join(uploads.select("upload_id").distinct(), "upload_id", "left_semi")
+    return lookup_join(uploads, known.select("upload_id"), ["upload_id"], "anti", ["upload_id"])
 
 
 def _encode_and_store(
     store: CollectionStore,
     uploads: DataFrame,
-    parts: DataFrame,
+    pending: DataFrame,
     tools: Toolkit,
     write: Callable[[DataFrame], Commit],
     label: str | None = None,
 ) -> Commit:
-    files = _screen_sizes(deal_out(parts), store.collections(), tools)
-    pooled = pages.embed(files, pages.file_parts(tools), tools.encoder, pages.POOLED)
-    checked = _refuse_other_sizes(pooled, F.col("embedding_dimension"))
+    encoder, settings = tools.encoder, store.settings()
     with temporary_tables(store.spark):
-        with alongside(store.spark, store.ensure, uploads, tools.encoder.dimension):
+        with alongside(store.spark, store.ensure, uploads, encoder.dimension, encoder.name):
             # Points and answers both come from this table, so each page is encoded once.
-            encoded = materialize(checked, "encoded")
+            encoded = materialize(encode_uploads(pending, settings, tools), "encoded")
         accepted = pages.without(encoded, pages.failures(encoded, "upload_id"), "upload_id")
         commit = write(_points(accepted))
         answers(store).put(_answers(encoded), label)

@@ -2,8 +2,9 @@
 
 The steps run fused in one Arrow stage, page by page, so a raster of 11 MB reaches Spark only if
 the caller asks for it. Each function keeps the input's other columns and adds `page_number`,
-`total_pages` and `error`. A row that cannot be processed yields a row with an `error` instead
-of stopping the job, and a row that arrives with one passes through.
+`total_pages` and `error`. A row that a step declares unreadable yields a row with an `error`
+instead of stopping the job, and a row that arrives with one passes through. Any other failure is
+the executor's and not the file's, so it fails the task.
 """
 
 import itertools
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +22,16 @@ from foliovec.functions.arrays import from_arrays, from_matrices
 from foliovec.media.encoders import Encoder
 from foliovec.media.rasters import UnreadableError, to_rgb, unpack_raster
 from foliovec.media.toolkit import Toolkit
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import flag_repeats, lookup_join
+from foliovec.scaling.sizes import deal_out, spread
 from foliovec.storage.workspace import write_table
 
 PAGES_PER_PART = 64
 MOST_PARTS = 64
+HEAD_BYTES = 4096
 
 _BYTES_PER_PAGE = 500_000
 _BATCH_BYTES = 16 << 20
-# These are faults of the executor, not of the file: fail the task so that Spark retries it.
-_EXECUTOR_FAULTS = (ImportError, MemoryError)
 
 
 class PageSource(NamedTuple):
@@ -59,9 +60,11 @@ def _lengths(arrays: list[np.ndarray], axis: int) -> pa.Array:
     return pa.array([array.shape[axis] for array in arrays], pa.int32())
 
 
-def _direction(matrix: np.ndarray) -> np.ndarray:
-    total = matrix.sum(axis=0, dtype=np.float64)
-    return total / (math.sqrt(total @ total) or 1)
+def _pooled(matrices: list[np.ndarray]) -> list[pa.Array]:
+    means = [matrix.mean(axis=0, dtype=np.float64) for matrix in matrices]
+    norms = [math.sqrt(mean @ mean) for mean in means]
+    directions = from_arrays([mean / (norm or 1) for mean, norm in zip(means, norms, strict=True)])
+    return [_lengths(matrices, 0), _lengths(matrices, 1), directions, pa.array(norms, pa.float64())]
 
 
 RASTERS = PageSource(
@@ -75,8 +78,7 @@ RGB = PageOutput(
 )
 MATRIX = PageOutput("embeddings array<array<float>>", lambda pages: [from_matrices(pages)])
 POOLED = PageOutput(
-    "tokens_per_page int, embedding_dimension int, vector array<float>",
-    lambda pages: [_lengths(pages, 0), _lengths(pages, 1), from_arrays([*map(_direction, pages)])],
+    "tokens_per_page int, embedding_dimension int, vector array<float>, norm double", _pooled
 )
 
 
@@ -97,20 +99,35 @@ def file_parts(tools: Toolkit) -> PageSource:
     return PageSource(("file_type", "content", "part", "parts"), read)
 
 
-def split_into_parts(files: DataFrame, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
-    """Repeat each long PDF as several rows, so that after a shuffle many tasks share its pages.
+def part_count(head: Column, size: Column, pages_per_part: int = PAGES_PER_PART) -> Column:
+    """Expression: how many tasks should share a PDF, from its first bytes and its size.
 
-    The length is guessed from the file's size and page objects. A wrong guess changes only how
-    evenly the work is shared: the parts divide whatever pages the renderer finds.
+    A wrong guess at its length changes only how evenly the work is shared: the parts divide
+    whatever pages the renderer finds.
     """
-    text = F.decode("content", "ISO-8859-1")
-    marked = F.regexp_count(text, F.lit(r"/Type\s*/Page\b"))
-    pages = F.greatest(marked, F.length("content") / _BYTES_PER_PAGE)
-    wanted = F.when(F.col("file_type") == "pdf", F.ceil(pages / pages_per_part))
-    parts = F.least(F.greatest(wanted, F.lit(1)), F.lit(MOST_PARTS)).cast("int")
-    return files.withColumn("parts", parts).withColumn(
-        "part", F.explode(F.expr("sequence(0, parts - 1)"))
-    )
+    stated = F.regexp_extract(F.decode(head, "ISO-8859-1"), r"/Count\s+(\d{1,9})", 1)
+    wanted = F.ceil(F.greatest(stated.try_cast("int"), size / _BYTES_PER_PAGE) / pages_per_part)
+    return F.least(F.greatest(wanted, F.lit(1)), F.lit(MOST_PARTS)).cast("int")
+
+
+def split_into_parts(files: DataFrame, parts: Column) -> DataFrame:
+    """Repeat each file as `parts` rows, so that after a shuffle many tasks share its pages."""
+    numbered = F.explode(F.expr("sequence(0, parts - 1)"))
+    return files.withColumn("parts", parts).withColumn("part", numbered)
+
+
+def share_out(files: DataFrame, key: str, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
+    """Each distinct file once, as the parts that `file_parts` reads.
+
+    Only long PDFs and files with a repeated `key` are shuffled. All others stay in the task that
+    reads them, at the price of a second scan.
+    """
+    guess = part_count(F.substring("content", 1, HEAD_BYTES), F.length("content"), pages_per_part)
+    parts = F.when(F.col("file_type") == "pdf", guess).otherwise(1)
+    flagged, moves = flag_repeats(files, [key]), F.col("may_repeat") | (parts > 1)
+    staying = split_into_parts(spread(flagged.where(~moves), like=files), F.lit(1))
+    moving = split_into_parts(flagged.where(moves), parts).dropDuplicates([key, "part"])
+    return staying.unionByName(deal_out(moving, like=files)).drop("may_repeat")
 
 
 def rasterize(rows: DataFrame, source: PageSource, output: PageOutput = RGB) -> DataFrame:
@@ -125,7 +142,7 @@ def preprocess(rows: DataFrame, source: PageSource, encoder: Encoder) -> DataFra
 
 
 def embed(rows: DataFrame, source: PageSource, encoder: Encoder, output: PageOutput) -> DataFrame:
-    """One row per page with its token `MATRIX`, or `POOLED`: its mean token at unit length."""
+    """One row per page with its token `MATRIX`, or its mean token `POOLED` to unit length."""
     return _map_pages(rows, source, output, encoder.preprocess, encoder)
 
 
@@ -181,8 +198,8 @@ def _read_pages(
         try:
             for number, total, rgb in source.read(*values):
                 yield _Page(row, number, total, prepare(rgb))
-        except Exception as error:
-            yield _Page(row, error=_blame_file(error))
+        except UnreadableError as error:
+            yield _Page(row, error=str(error))
 
 
 def _encoded(pages: Iterator[_Page], encoder: Encoder) -> Iterator[_Page]:
@@ -194,15 +211,15 @@ def _encoded(pages: Iterator[_Page], encoder: Encoder) -> Iterator[_Page]:
 
 
 def _encode_together(pages: list[_Page], encoder: Encoder) -> list[_Page]:
-    """Encode one mini-batch; if that fails, halve it until the pages at fault stand alone."""
+    """Encode one mini-batch; if it is refused, halve it until the pages at fault stand alone."""
     try:
         matrices = encoder.encode([page.data for page in pages])
         return [
             page._replace(data=_checked(matrix))
             for page, matrix in zip(pages, matrices, strict=True)
         ]
-    except Exception as error:
-        cause = _blame_file(error)
+    except UnreadableError as error:
+        cause = str(error)
     if len(pages) == 1:
         return [pages[0]._replace(data=None, error=cause)]
     half = len(pages) // 2
@@ -212,16 +229,10 @@ def _encode_together(pages: list[_Page], encoder: Encoder) -> list[_Page]:
 def _checked(matrix: np.ndarray) -> np.ndarray:
     matrix = np.asarray(matrix, np.float32)
     if matrix.ndim != 2 or not matrix.size or not np.isfinite(matrix).all():
-        raise ValueError("the encoder returned an empty or non-finite matrix")
+        raise UnreadableError("the encoder returned an empty or non-finite matrix")
     return matrix
 
 
-def _blame_file(error: Exception) -> str:
-    if isinstance(error, _EXECUTOR_FAULTS):
-        raise error
-    return str(error) or type(error).__name__
-
-
 def _in_chunks(pages: Iterator[_Page]) -> Iterator[list[_Page]]:
     chunk, size = [], 0
     for page in pages:

@@ -1,9 +1,12 @@
 """Decode JPEG and TIFF files, also in CMYK, with the codecs that every Spark executor has.
 
-Spark's `image` source reads files rather than a column, so the uploads take a detour through
-the shared folder. Where Pillow is installed, the default decoder of `Toolkit` does without that.
+Spark's `image` source reads files rather than a column, so these files take a detour through
+the shared folder. Where Pillow is installed, and for all other formats, the decoder of the
+`Toolkit` reads the column instead.
 """
 
+from importlib.util import find_spec
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +22,24 @@ from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize, temporary_folder
 
 _JPEG_SCAN, _JPEG_END = "\xff\xda", "\xff\xd9"
-_PNG_END = "IEND\xae\x42\x60\x82"
 
 
 def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
     """Replace each row's `content` by `width`, `height` and `rgb`, or by an `error`.
 
-    `key` is an integer column that tells the rows apart. What Java cannot decode, such as WebP,
-    is given to the decoder of `tools`.
+    `key` is an integer column that tells the rows apart. What Java cannot decode after all is
+    also given to the decoder of `tools`.
     """
+    formats = [] if find_spec("PIL") else ["jpeg", "tiff"]
+    needs_java = image_format("content").isin(formats).eqNullSafe(True)
+    direct = files.where(~needs_java).withColumn("file_type", F.lit("image"))
+    decoded = pages.rasterize(pages.split_into_parts(direct, F.lit(1)), pages.file_parts(tools))
+    if (others := files.where(needs_java)).isEmpty():
+        return decoded
+    return decoded.unionByName(_decode_with_java(others, key, tools))
+
+
+def _decode_with_java(files: DataFrame, key: str, tools: Toolkit) -> DataFrame:
     spark = files.sparkSession
     folder = Folder.at(spark, temporary_folder(spark, "photos"))
     folder.write("_READY", b"")
@@ -51,13 +63,7 @@ def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) ->
 
 
 def _incomplete(content: str) -> Column:
-    """Catch what would pass unnoticed: Spark skips empty files, and Java pads cut-off ones."""
-    text, kind = F.decode(content, "ISO-8859-1"), image_format(content)
-    size_bytes = F.concat(*(F.substring(content, place, 1) for place in (6, 5, 4, 3)))
-    is_cut_off = (
-        F.when(kind == "jpeg", ~F.substring_index(text, _JPEG_SCAN, -1).contains(_JPEG_END))
-        .when(kind == "png", ~text.contains(_PNG_END))
-        .when(kind == "bmp", F.length(content) < F.conv(F.hex(size_bytes), 16, 10).cast("bigint"))
-    )
-    is_empty = F.coalesce(F.length(content), F.lit(0)) == 0
-    return F.when(is_empty, "the file is empty").when(is_cut_off, "the file is cut off")
+    """Catch a cut-off JPEG, which Java would pad without a word."""
+    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), _JPEG_SCAN, -1)
+    is_cut_off = (image_format(content) == "jpeg") & ~last_scan.contains(_JPEG_END)
+    return F.when(is_cut_off, "the file is cut off")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from foliovec.functions.matrices import token_count, token_size
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages, photos, scans
-from foliovec.scaling.sizes import deal_out, spread
+from foliovec.scaling.joins import without_copies
+from foliovec.scaling.sizes import spread
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder
 
@@ -27,20 +28,9 @@ def decode_images(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_T
     return decoded.select("upload_id", "image_format", "width", "height", "rgb_sha256")
 
 
-def render_drawn_pdfs(
+def decode_photo_formats(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:
-    """Render PDFs of any make, long ones in small parts; a file that fails gets one `error` row.
-
-    Text and drawings need Poppler on the executors. Without it only scans give pages, and the
-    error of every other PDF says so.
-    """
-    uploads = read_table(spark, data_dir, "uploads")
-    rendered, failed = _page_digests(uploads, "pdf", tools, pages_per_part=8)
-    return rendered.drop("image_format").unionByName(failed, allowMissingColumns=True)
-
-
-def decode_photo_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the image uploads that are JPEG, TIFF or WebP by name or by content.
 
     One row per upload, with a digest of its RGB raster or an `error`. WebP needs Pillow.
@@ -50,7 +40,7 @@ def decode_photo_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ["jpeg", "tiff", "webp"]
     is_photo = F.col("image_format").isin(kinds) | F.expr("substr(mime_type, 7)").isin(kinds)
     files = typed.where(is_photo).select("upload_id", "image_format", "content")
-    decoded = photos.decode_photos(files.dropDuplicates(["upload_id"]), "upload_id")
+    decoded = photos.decode_photos(without_copies(files, ["upload_id"]), "upload_id", tools)
     digest = F.sha2("rgb", 256).alias("rgb_sha256")
     return decoded.select("upload_id", "image_format", "width", "height", digest, "error")
 
@@ -91,16 +81,13 @@ def embed_pages(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOO
     )
 
 
-def _page_digests(
-    uploads: DataFrame, route: str, tools: Toolkit, pages_per_part: int = pages.PAGES_PER_PART
-) -> tuple[DataFrame, DataFrame]:
+def _page_digests(uploads: DataFrame, route: str, tools: Toolkit) -> tuple[DataFrame, DataFrame]:
     files = uploads.where(F.col("route") == route).select(
         "upload_id",
         F.col("route").alias("file_type"),
         intake.image_format("content").alias("image_format"),
         "content",
     )
-    parts = pages.split_into_parts(files, pages_per_part).dropDuplicates(["upload_id", "part"])
-    rasters = pages.rasterize(deal_out(parts), pages.file_parts(tools))
+    rasters = pages.rasterize(pages.share_out(files, "upload_id"), pages.file_parts(tools))
     digests = rasters.withColumn("rgb_sha256", F.sha2("rgb", 256)).drop("rgb")
     return pages.store_pages(digests, "upload_id", new_folder(uploads.sparkSession, "rendered"))

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foliovec.functions.arrays import group_rows
 from foliovec.scaling.sizes import estimated_bytes
 from foliovec.storage.workspace import temporary_tables
 
@@ -32,21 +34,18 @@ def sized_for(backlog: DataFrame) -> SparkSession:
 
 
 def drop_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Pass on the first row of each `key`, however long ago that was.
+    """Pass on the first narrow row of each `key`, however long ago that was.
 
     On a stream, `dropDuplicates` does not combine before its shuffle, so a row that is sent over
-    and over would pile up in one task. Each task therefore drops its own repeats first.
+    and over would pile up in one task. Each Arrow batch therefore drops its repeats first.
     """
 
-    def first_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch[name].to_pylist() for name in key), strict=True)
-            fresh = {value: row for row, value in enumerate(keys) if value not in seen}
-            seen.update(fresh)
-            yield batch.take(pa.array(fresh.values(), pa.int64()))
+            rows = group_rows(pa.table(batch), key)["row_list"].combine_chunks()
+            yield batch.take(pc.list_element(rows, 0))
 
-    return stream.mapInArrow(first_in_task, stream.schema).dropDuplicates(key)
+    return stream.mapInArrow(firsts, stream.schema).dropDuplicates(key)
 
 
 def for_each_batch(

@@ -1,7 +1,7 @@
 """Ingest and count uploads as they arrive.
 
-Late uploads must count however late they are, so there is no watermark: the streams keep every
-upload id, and no file content, in their state.
+Late uploads must count however late they are, so there is no watermark. The ingest knows a
+redelivery from the store's answers, and the traffic count keeps every upload id in its state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.functions.times import utc_hour
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
-from foliovec.operators.ingest import ingest_new
+from foliovec.operators.ingest import ingest_once
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
 from foliovec.streaming.batches import drop_redeliveries, for_each_batch
@@ -31,10 +31,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Store every page of every accepted upload exactly once, and answer each upload."""
     return for_each_batch(
-        drop_redeliveries(uploads, ["upload_id"]),
-        lambda batch, label: ingest_new(store, batch, label, tools),
-        checkpoint,
-        interval,
+        uploads, lambda batch, label: ingest_once(store, batch, label, tools), checkpoint, interval
     )
 
 

@@ -99,22 +99,24 @@ def unit(vector):
     return vector / length if length else vector
 
 
-def stored_vector(rgb):
-    return unit(tokens_of(rgb).mean(axis=0))
+def stored_vector(rgb, distance="COSINE"):
+    mean = tokens_of(rgb).mean(axis=0)
+    return unit(mean) if distance == "COSINE" else mean
 
 
 def judged_uploads(data_dir, route_by_name=False):
     """Each distinct upload with its `status_code` and, if that is 200, its `pages`."""
-    sizes = {c["collection_name"]: c["vector_size"] for c in load(data_dir, "vector_collections")}
+    listed = {c["collection_name"]: c for c in load(data_dir, "vector_collections")}
     uploads = list({row["upload_id"]: row for row in load(data_dir, "uploads")}.values())
     for upload in uploads:
+        upload |= listed.get(upload["collection_name"], {"vector_size": 128, "distance": "COSINE"})
         name = (upload["filename"] or "").lower()
         if route_by_name:
             ending = name.split("/")[-1][1:]
             upload["route"] = next((r for r in SUFFIXES if ending.endswith(SUFFIXES[r])), None)
         upload["status_code"], upload["pages"] = 400, []
         if name.endswith(SUFFIXES.get(upload["route"], ())):
-            if sizes.get(upload["collection_name"], 128) == 128:
+            if upload["vector_size"] == 128:
                 upload["pages"] = pages_of(upload["route"], upload["content"])
             upload["status_code"] = 200 if upload["pages"] else 500
     return uploads

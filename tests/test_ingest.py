@@ -2,12 +2,15 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from foliovec.media.encoders import PatchEncoder
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import catalog
-from foliovec.operators.ingest import answers, ingest, replace_documents
+from foliovec.operators.ingest import answers, encode_uploads, ingest, replace_documents
+from foliovec.sources.tables import read_table
+from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
 from tests.brute_force import judged_uploads, stored_vector
 from tests.files import pdf, picture, png
@@ -15,10 +18,12 @@ from tests.helpers import (
     assert_same_rows,
     at,
     by_key,
+    deliver,
     frame,
     load,
     rows_of,
     running,
+    shuffled_rows,
     tuples,
     values,
 )
@@ -86,14 +91,14 @@ def expected_points(uploads):
     return [
         {name: sent[name] for name in kept}
         | {"page_number": number, "total_pages": len(sent["pages"])}
-        | {"file_type": sent["route"], "vector": stored_vector(rgb)}
+        | {"file_type": sent["route"], "vector": stored_vector(rgb, sent["distance"])}
         for sent in uploads
         for number, rgb in enumerate(sent["pages"], 1)
     ]
 
 
 def last_vector(sent):
-    return stored_vector(sent["pages"][-1]) if sent["pages"] else None
+    return stored_vector(sent["pages"][-1], sent["distance"]) if sent["pages"] else None
 
 
 @running("ingest_pdfs")
@@ -252,3 +257,35 @@ def test_replacing_twice_leaves_the_same_content(spark, store):
     for _ in range(2):
         replace_documents(store, frame(spark, "uploads", newer))
         assert values(store.points(), "document_id", "source_id") == [("a", 3)] * 2 + [("other", 2)]
+
+
+def test_a_collection_refuses_another_encoder_of_equal_width(spark, store):
+    ingest(store, frame(spark, "uploads", [upload(1, "a", 2)]))
+    reopened, other = CollectionStore(spark, store.root), Toolkit(encoder=PatchEncoder(side=8))
+    ingest(reopened, frame(spark, "uploads", [upload(2, "b", 2)]), other)
+    complaint = "expected encoder: patches-16-4-128, got patches-8-4-128"
+    assert values(answers(store).read(), "upload_id", "cause") == [(1, None), (2, complaint)]
+    assert values(store.points(), "source_id") == [1, 1]
+    with pytest.raises(ValueError, match=complaint):
+        store.require("main", encoder=other.encoder.name)
+
+
+def test_only_repeated_uploads_and_long_pdfs_are_shuffled(spark, store, tmp_path):
+    short = [upload(n, "a", 2) for n in range(40)]
+    deliver(tmp_path, "uploads", [*short, upload(99, "long", 65)])
+    deliver(tmp_path, "uploads", [short[7]])
+    encoded = encode_uploads(read_table(spark, str(tmp_path), "uploads"), store.settings())
+    assert len(encoded.collect()) == 2 * len(short) + 65
+    assert shuffled_rows(encoded) == [4]
+
+
+@running("ingest_with_trained_model", on=["sample", "awkward"])
+def test_a_trained_encoder_stores_every_accepted_page_and_tells_pages_apart(result, data_dir):
+    points, vectors = by_key(result, "upload_id", "page_number"), defaultdict(list)
+    for sent in judged_uploads(data_dir):
+        for number, rgb in enumerate(sent["pages"], 1):
+            vector = points.pop((sent["upload_id"], number))["vector"]
+            vectors[rgb.shape, rgb.tobytes()].append(vector / np.linalg.norm(vector))
+    assert not points
+    assert all(np.allclose(copies, copies[0], atol=1e-5) for copies in vectors.values())
+    assert len({copies[0].round(4).tobytes() for copies in vectors.values()}) > 0.8 * len(vectors)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
 from tests import brute_force
@@ -21,7 +22,7 @@ FILE = "name string, file_type string, content binary"
 
 @dataclass(frozen=True)
 class RowEncoder:
-    """One token per pixel row. It fails on pages 3 wide, and returns NaN for pages 4 wide."""
+    """One token per pixel row. It refuses pages 3 wide, and returns NaN for pages 4 wide."""
 
     dimension: int = 3
     batch_size: int = 4
@@ -34,7 +35,7 @@ class RowEncoder:
 
     def encode(self, inputs):
         if any(page.shape[1] == 3 for page in inputs):
-            raise RuntimeError("cannot encode this page")
+            raise UnreadableError("cannot encode this page")
         return [page.mean(axis=1) * (np.nan if page.shape[1] == 4 else 1) for page in inputs]
 
 
@@ -127,9 +128,10 @@ def test_scans_are_numbered_and_stored_whole_or_not_at_all(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_long_pdf_is_shared_between_tasks(spark):
     files = frame(spark, FILE, [("long", "pdf", pdf([picture(n, 2, 2) for n in range(50)]))])
-    parts = pages.split_into_parts(files, pages_per_part=7).repartition(8, "name", "part")
+    parts = pages.share_out(files, "name", pages_per_part=7)
     rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
     rows = by_key(rendered.withColumn("task", F.spark_partition_id()), "page_number")
     expected = {n + 1: picture(n, 2, 2).tobytes() for n in range(50)}
@@ -139,7 +141,7 @@ def test_a_long_pdf_is_shared_between_tasks(spark):
 
 def test_an_encoder_failure_is_pinned_on_its_own_page(spark):
     rows = [(f"{width} wide", "pdf", pdf([picture(0, width + 1, width)])) for width in range(1, 7)]
-    parts = pages.split_into_parts(frame(spark, FILE, rows)).coalesce(1)
+    parts = pages.share_out(frame(spark, FILE, rows), "name").coalesce(1)
     embedded = pages.embed(parts, pages.file_parts(Toolkit()), RowEncoder(), pages.MATRIX)
     assert values(embedded.where("error IS NOT NULL"), "name") == ["3 wide", "4 wide"]
     tokens = by_key(embedded, "name")["5 wide"]["embeddings"]
@@ -150,14 +152,14 @@ def test_a_missing_library_fails_the_job_and_is_not_blamed_on_files(spark):
     def needs_a_library(content):
         raise ImportError("no such codec")
 
-    parts = pages.split_into_parts(frame(spark, FILE, [("a", "image", b"x")]))
+    parts = pages.share_out(frame(spark, FILE, [("a", "image", b"x")]), "name")
     with pytest.raises(PythonException, match="no such codec"):
         pages.rasterize(parts, pages.file_parts(Toolkit(decoder=needs_a_library))).collect()
 
 
 def test_unreadable_files_are_reported(spark, tmp_path):
     rows = [("good", "pdf", pdf([picture(0)])), ("bad", "pdf", pdf([picture(0)] * 2, 2))]
-    parts = pages.split_into_parts(frame(spark, FILE, rows))
+    parts = pages.share_out(frame(spark, FILE, rows), "name")
     rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
     sound, _ = pages.store_pages(rendered, "name", str(tmp_path))
     assert values(sound, "name") == ["good"]

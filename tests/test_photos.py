@@ -5,9 +5,10 @@ import struct
 
 import numpy as np
 
+from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators.photos import decode_photos
-from foliovec.plans.pages import render_drawn_pdfs
+from foliovec.plans.pages import decode_photo_formats, render_pdf_pages
 from tests.brute_force import pages_of
 from tests.files import pdf, picture, png
 from tests.helpers import assert_same_rows, at, by_key, deliver, frame, load, running, values
@@ -34,7 +35,7 @@ def cmyk_tiff(inks):
 def test_real_jpeg_and_tiff_files(spark):
     def only_webp(content):
         if content[8:12] != b"WEBP":
-            raise ValueError("not WebP")
+            raise UnreadableError("not WebP")
         return np.uint8([[[1, 2, 3]]])
 
     orange = np.full((16, 24, 3), (240, 130, 20), np.uint8)
@@ -77,15 +78,31 @@ def test_files_that_are_only_named_as_photos_decode_by_content(result, data_dir)
     assert_same_rows(result, expected.values())
 
 
-def test_drawn_pdfs_go_to_the_renderer_page_range_by_page_range(spark, tmp_path):
+def test_drawn_pdfs_go_to_the_callers_renderer(spark, tmp_path):
     def draw(content, dpi):
         if b"/Font" not in content:
-            raise ValueError("nothing to draw")
+            raise UnreadableError("nothing to draw")
         return [np.zeros((dpi, number, 3), np.uint8) for number in range(1, 31)]
 
     drawn = pdf([picture(0)] * 30).replace(b"/Resources <<", b"/Resources << /Font << >>")
     rows = [(n, at(0), "main", "pdf", "a.pdf", None, None, c) for n, c in enumerate([drawn, b"x"])]
     deliver(tmp_path, "uploads", rows)
-    rendered = render_drawn_pdfs(spark, str(tmp_path), Toolkit(renderer=draw))
-    expected = [(0, n, n, 200, None) for n in range(1, 31)] + [(1, *[None] * 3, "nothing to draw")]
-    assert values(rendered, "upload_id", "page_number", "width", "height", "error") == expected
+    rendered = render_pdf_pages(spark, str(tmp_path), Toolkit(renderer=draw))
+    expected = [(0, number, number, 200) for number in range(1, 31)]
+    assert values(rendered, "upload_id", "page_number", "width", "height") == expected
+
+
+def test_a_cmyk_jpeg_is_decoded_by_java_or_else_by_the_callers_decoder(spark, tmp_path):
+    jvm = spark._jvm
+    output, images = jvm.java.io.ByteArrayOutputStream(), jvm.javax.imageio.ImageIO
+    inks = jvm.java.awt.image.Raster.createInterleavedRaster(0, 8, 8, 4, None)
+    writer = jvm.com.google.common.collect.Iterators.get(images.getImageWritersBySuffix("jpg"), 0)
+    writer.setOutput(stream := images.createImageOutputStream(output))
+    writer.write(jvm.javax.imageio.IIOImage(inks, None, None))
+    stream.close()
+    sent = (1, at(0), "main", "image", "a.jpg", None, None, bytes(output.toByteArray()))
+    deliver(tmp_path, "uploads", [sent])
+    tools = Toolkit(decoder=lambda content: np.zeros((8, 8, 3), np.uint8))
+    decoded = decode_photo_formats(spark, str(tmp_path), tools)
+    black = hashlib.sha256(bytes(8 * 8 * 3)).hexdigest()
+    assert values(decoded, "image_format", "width", "rgb_sha256") == [("jpeg", 8, black)]

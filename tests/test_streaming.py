@@ -3,10 +3,13 @@
 import itertools
 import os
 import random
+from dataclasses import dataclass
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foliovec.media.encoders import PatchEncoder
+from foliovec.media.toolkit import Toolkit
 from foliovec.operators.extraction import Extractor
 from foliovec.operators.ingest import answers
 from foliovec.plans import sql, streams
@@ -162,3 +165,38 @@ def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path, monkeypa
     extracted = values(extractor.manifest_log.read(), "path")
     assert extracted == [".old.pdf", "_meanwhile.pdf", "a b%20.pdf"]
     assert set(values(extractor.error_log.read(), "path")) == {"empty.pdf"}
+
+
+@dataclass(frozen=True)
+class BrokenEncoder(PatchEncoder):
+    def encode(self, inputs):
+        raise RuntimeError("the device is gone")
+
+
+def test_an_encoder_outage_stops_the_stream_and_loses_no_upload(store, tmp_path, arriving):
+    def catch_up(encoder):
+        state, tools = str(tmp_path / "state"), Toolkit(encoder=encoder)
+        uploads.start_ingest(store, arriving("uploads"), state, tools).awaitTermination()
+
+    sent = [(n, at(0), "main", "pdf", "a.pdf", None, None, pdf([picture(n)] * 2)) for n in range(3)]
+    deliver(tmp_path / "arrivals", "uploads", sent)
+    with pytest.raises(StreamingQueryException, match="the device is gone"):
+        catch_up(BrokenEncoder())
+    assert answers(store).read().isEmpty()
+    deliver(tmp_path / "arrivals", "uploads", sent[:1])
+    catch_up(PatchEncoder())
+    stored = values(store.points(), "source_id", "page_number")
+    assert stored == list(itertools.product(range(3), (1, 2)))
+
+
+def test_a_plain_session_gets_disk_backed_state_and_small_batches(spark, awkward_dir):
+    state = "spark.sql.streaming.stateStore.providerClass"
+    rows = "spark.sql.parquet.columnarReaderBatchSize"
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain = spark.newSession()
+    plain.conf.unset(state)
+    plain.conf.unset(rows)
+    plain.conf.set(size, "1m")
+    stream_table(plain, awkward_dir, "uploads")
+    assert "RocksDB" in plain.conf.get(state)
+    assert (plain.conf.get(rows), plain.conf.get(size)) == ("256", "1m")
