@@ -22,9 +22,6 @@ MIME_TYPES = {
 UNKNOWN_MIME_TYPE = "application/octet-stream"
 UNSUPPORTED = "unsupported"
 
-# Most file systems refuse a longer name.
-MAX_NAME_BYTES = 255
-
 _LAST_SUFFIX = r"(?s)(?<=.)\.[^.]+\z"
 _PAGE_FILE = r"(?s)\A(.*)_page_([1-9][0-9]{0,8})\.npy\z"
 _MANIFEST_FILE = r"(?s)\A(.*)_metadata\.json\z"
@@ -75,13 +72,6 @@ def manifest_file(file_stem: ColumnOrName) -> Column:
     return F.concat(file_stem, F.lit("_metadata.json"))
 
 
-def is_exportable(file_stem: ColumnOrName, last_page: ColumnOrName) -> Column:
-    """True if a file system accepts the names of a stem's manifest and page files."""
-    files = manifest_file(file_stem), page_file(file_stem, last_page)
-    longest = F.greatest(*map(F.octet_length, files))
-    return (longest <= MAX_NAME_BYTES) & ~as_column(file_stem).contains("\0")
-
-
 def page_file_stem(path: ColumnOrName) -> Column:
     """The stem in the name of a page file; null for other names."""
     return _group(path, _PAGE_FILE, 1)

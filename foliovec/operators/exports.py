@@ -55,7 +55,7 @@ def saving_manifests(manifests: DataFrame, folder: str) -> DataFrame:
 
 
 def run_outlines(pages: DataFrame) -> DataFrame:
-    """Per run: its stem, outline and `last_page`, `is_sound`, and its size `total_embeddings`."""
+    """Per run: its stem, outline, `is_sound`, and its size `total_embeddings`."""
     return _per_run(page_shapes(pages))
 
 
@@ -69,7 +69,7 @@ def export_manifests(pages: DataFrame, folder: str, report_folder: str) -> Expor
     with temporary_tables(pages.sparkSession):
         runs = materialize(run_manifests(pages), "manifests")
         left_out = write_table(_left_out(runs), f"{report_folder}/left_out")
-        chosen = runs.join(left_out, "run_id", "left_anti").drop("is_sound", "last_page")
+        chosen = runs.join(left_out, "run_id", "left_anti").drop("is_sound")
         saved = saving_manifests(chosen.repartition(tasks_for_files(runs), "run_id"), folder)
         return Export(write_table(saved, f"{report_folder}/written"), left_out)
 
@@ -103,17 +103,12 @@ def _per_run(shaped: DataFrame, *extra: Column) -> DataFrame:
         *outline_aggregates(),
         *extra,
         F.expr("every(tokens IS NOT NULL)").alias("is_sound"),
-        F.max("page_number").alias("last_page"),
     )
     return runs.withColumn("total_embeddings", F.expr("bigint(total_pages) * embedding_shape[0]"))
 
 
 def _left_out(runs: DataFrame) -> DataFrame:
     newest = runs.where("is_sound").groupBy("pdf_name").agg(F.max("run_id").alias("newest"))
-    reason = (
-        F.when(~F.col("is_sound"), "bad_page")
-        .when(F.col("run_id") != F.col("newest"), "shared_stem")
-        .when(~names.is_exportable("pdf_name", "last_page"), "unwritable_name")
-    )
+    reason = F.when(~F.col("is_sound"), "bad_page").when(F.expr("run_id < newest"), "shared_stem")
     ranked = lookup_join(runs, newest, ["pdf_name"], "left", spread_by=["run_id"])
     return ranked.select("run_id", "pdf_name", reason.alias("reason")).where("reason IS NOT NULL")

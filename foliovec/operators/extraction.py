@@ -24,7 +24,7 @@ from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import tasks_for_files
 from foliovec.sinks.files import npy_bytes, saving
 from foliovec.sources.exports import MANIFEST_PAGES
-from foliovec.sources.folders import list_folder, read_files, read_folder
+from foliovec.sources.folders import list_folder, peek_files, read_folder, with_content
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import materialize, new_folder, temporary_tables
 
@@ -127,27 +127,29 @@ class Extractor:
 
     def extract(self, pdfs: DataFrame, label: str | None = None) -> Extracted:
         """Extract `pdfs` (`path`, distinct `pdf_name`, `content`), once per `label` if given."""
-        return self._extract(pdfs, tasks_for_files(pdfs), label)
+        files = pdfs.select("path", "pdf_name", "content", F.lit("pdf").alias("file_type"))
+        with temporary_tables(self.spark):
+            return self._extract(pages.share_out(files, "path"), tasks_for_files(pdfs), label)
 
     def _extract_paths(self, paths: DataFrame, folder: str, names_clash: bool = False) -> Extracted:
+        """Only paths are shuffled: each part of a file is read by the task that encodes it."""
         tasks = tasks_for_files(paths)
-        absent = F.when(F.col("content").isNull(), NOT_FOUND)
-        pdfs = read_files(paths, folder, tasks).withColumn("error", absent)
+        named = paths.select("path", "pdf_name").repartition(tasks, "path")
+        peeked = peek_files(named, folder, pages.HEAD_BYTES)
+        parts = pages.split_into_parts(peeked, pages.part_count(F.col("head"), F.col("size")))
+        for_one_long_pdf = min(pages.MOST_PARTS, self.spark.sparkContext.defaultParallelism)
+        shared = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
+        described = {"file_type": F.lit("pdf"), "error": F.when(F.isnull("content"), NOT_FOUND)}
+        pdfs = with_content(shared.drop("head", "size"), folder).withColumns(described)
         return self._extract(pdfs, tasks, names_clash=names_clash)
 
     def _extract(
-        self, pdfs: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
+        self, parts: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
     ) -> Extracted:
-        files = pdfs.drop("modified_at").withColumn("file_type", F.lit("pdf"))
-        for_one_long_pdf = min(pages.MOST_PARTS, self.spark.sparkContext.defaultParallelism)
-        parts = pages.split_into_parts(files)
-        parts = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
         encoder = self.tools.encoder
         saved_forms = pages.embed(parts, pages.file_parts(self.tools), encoder, _saved(encoder))
-        too_long = F.when(~names.is_exportable("pdf_name", "total_pages"), "the name is too long")
-        checked = saved_forms.withColumn("error", F.coalesce("error", too_long))
         with temporary_tables(self.spark):
-            encoded = materialize(checked, "matrices")
+            encoded = materialize(saved_forms, "matrices")
             unreadable = self.error_log.append(pages.failures(encoded, "path"), label)
             readable = pages.without(encoded, unreadable, "path")
             named = readable.withColumn("page_file", names.page_file("pdf_name", "page_number"))

@@ -5,6 +5,7 @@ and takes brackets and commas for patterns. Document folders hold all of these.
 reading are separate steps here, so that a job can choose its files before any is opened.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,7 +18,7 @@ from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize
 
 _BATCH_BYTES = 32 << 20
-_BATCH_NAMES = 100_000
+_BATCH_NAMES = 10_000
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -41,7 +42,26 @@ def read_files(paths: DataFrame, folder: str, tasks: int | None = None) -> DataF
 
     A query that does not use `content` opens no file.
     """
-    return _with_content(paths.repartition(tasks or tasks_for_files(paths), "path"), folder)
+    return with_content(paths.repartition(tasks or tasks_for_files(paths), "path"), folder)
+
+
+def peek_files(paths: DataFrame, folder: str, head_bytes: int) -> DataFrame:
+    """Add the `size` and the `head` of each row's `path`; null where there is no such file."""
+    location = Folder.at(paths.sparkSession, folder)
+
+    def peek(path: str) -> tuple[int | None, bytes | None]:
+        if (stream := location.open(path)) is None:
+            return None, None
+        with stream:
+            return stream.size(), stream.read(head_bytes)
+
+    def with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, heads = zip(*map(peek, batch["path"].to_pylist()), strict=True)
+            sized = batch.append_column("size", pa.array(sizes, pa.int64()))
+            yield sized.append_column("head", pa.array(heads, pa.binary()))
+
+    return paths.mapInArrow(with_heads, f"{paths.schema.toDDL()}, size bigint, head binary")
 
 
 def read_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -58,7 +78,7 @@ def stream_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFra
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     entries = _entries(ticks.load().selectExpr("'' AS prefix"), folder)
     files = entries.where(F.col("is_file") & F.col("path").endswith(suffix)).drop("is_file")
-    return _with_content(files.dropDuplicates(), folder)
+    return with_content(files.dropDuplicates(), folder)
 
 
 def _entries(prefixes: DataFrame, folder: str) -> DataFrame:
@@ -67,19 +87,20 @@ def _entries(prefixes: DataFrame, folder: str) -> DataFrame:
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prefix in (name for batch in batches for name in batch["prefix"].to_pylist()):
-            entries = location.entries(prefix)
-            times = [(entry.mtime_ns or 0) // 1000 for entry in entries]
-            listing = {
-                "path": pa.array([prefix + entry.base_name for entry in entries], pa.string()),
-                "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
-                "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-            }
-            yield from pa.table(listing).to_batches(_BATCH_NAMES)
+            for entries in itertools.batched(location.entries(prefix), _BATCH_NAMES):
+                times = [entry.modified_ns // 1000 for entry in entries]
+                listing = {
+                    "path": pa.array([prefix + entry.name for entry in entries], pa.string()),
+                    "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                    "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
+                }
+                yield pa.record_batch(listing)
 
     return prefixes.mapInArrow(list_entries, "path string, modified_at timestamp, is_file boolean")
 
 
-def _with_content(paths: DataFrame, folder: str) -> DataFrame:
+def with_content(paths: DataFrame, folder: str) -> DataFrame:
+    """Like `read_files`, in the tasks where the rows already are."""
     location = Folder.at(paths.sparkSession, folder)
 
     @F.arrow_udf("binary")

@@ -1,26 +1,56 @@
-"""One folder of plain files, as executors see it."""
+"""One folder of plain files, as executors see it.
+
+A name that file systems refuse is stored shortened, with a digest, and its full form is noted in
+a hidden file beside it. Writing, reading and listing all speak the full name.
+"""
 
 import os
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
+from typing import NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from foliovec.functions.names import MAX_NAME_BYTES
 from foliovec.storage import hadoop
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MAX_NAME_BYTES = 255
+_KEPT_BYTES = 100
+_DIGEST = re.compile("~([0-9a-f]{32})(?=~)")
+_NOTE = re.compile(r"\.[0-9a-f]{32}\.name")
+
+
+class Entry(NamedTuple):
+    """A file or subfolder in a listing."""
+
+    name: str
+    modified_ns: int
+    is_file: bool
 
 
 def is_inside(path: str) -> bool:
     """Tell whether `path` is the plain relative name of something below a folder."""
-    return "\0" not in path and all(
-        part not in ("", ".", "..") and len(part.encode()) <= MAX_NAME_BYTES
-        for part in path.split("/")
-    )
+    return all(part not in ("", ".", "..") for part in path.split("/"))
+
+
+def stored_name(name: str) -> str:
+    """The name itself if file systems take it; else its two ends around its digest."""
+    if len(encoded := name.encode()) <= _MAX_NAME_BYTES and "\0" not in name:
+        return name
+    ends = encoded[:_KEPT_BYTES], encoded[-_KEPT_BYTES:]
+    return f"~{_digest(name)}~".join(end.decode(errors="ignore") for end in ends).replace("\0", "")
+
+
+def _digest(name: str) -> str:
+    return sha256(name.encode()).hexdigest()[:32]
 
 
 @dataclass(frozen=True)
@@ -46,26 +76,59 @@ class Folder:
     def _known_folders(self) -> set[str]:
         return set()
 
-    def entries(self, subfolder: str = "") -> list[fs.FileInfo]:
-        """List what lies directly in the folder or a subfolder; nothing if it is missing."""
-        filesystem, root = self._mount
-        selector = fs.FileSelector(f"{root}/{subfolder}".rstrip("/"), allow_not_found=True)
-        return filesystem.get_file_info(selector)
+    def entries(self, prefix: str = "") -> Iterator[Entry]:
+        """List what lies directly in the folder, or under a `prefix` that ends in '/'."""
+        for entry in self._stored_entries(prefix):
+            if not _NOTE.fullmatch(entry.name):
+                notes = (self.read(f"{prefix}.{part}.name") for part in _DIGEST.findall(entry.name))
+                noted = (note.decode(errors="replace") for note in notes if note)
+                full = (name for name in noted if stored_name(name) == entry.name)
+                yield entry._replace(name=next(full, entry.name))
+
+    def open(self, path: str) -> pa.NativeFile | None:
+        """Open a file, or return None if the folder holds no file of exactly this path."""
+        filesystem, target = self._locate(path)
+        if is_inside(path) and filesystem.get_file_info(target).is_file:
+            return filesystem.open_input_file(target)
+        return None
 
     def read(self, path: str) -> bytes | None:
-        """Return a file's bytes, or None if the folder holds no file of exactly this path."""
-        filesystem, root = self._mount
-        if not is_inside(path) or not (found := filesystem.get_file_info(f"{root}/{path}")).is_file:
+        """Return a file's bytes, or None if there is no such file."""
+        if (stream := self.open(path)) is None:
             return None
-        with filesystem.open_input_file(found.path) as stream:
+        with stream:
             return stream.read()
 
     def write(self, path: str, content: bytes) -> None:
         """Write a file so that it appears whole or not at all, even if a task is lost."""
         if not is_inside(path):
             raise ValueError(f"{path!r} is not a file name inside {self.uri}")
+        parts = path.split("/")
+        for depth, name in enumerate(parts):
+            if stored_name(name) != name:
+                self._publish("/".join([*parts[:depth], f".{_digest(name)}.name"]), name.encode())
+        self._publish(path, content)
+
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         filesystem, root = self._mount
-        target = draft = f"{root}/{path}"
+        return filesystem, "/".join([root, *map(stored_name, path.split("/"))])
+
+    def _stored_entries(self, prefix: str) -> Iterator[Entry]:
+        """A mounted folder is read entry by entry; Arrow lists other file systems only whole."""
+        filesystem, folder = self._locate(prefix)
+        if filesystem.type_name != "local":
+            selector = fs.FileSelector(folder.rstrip("/"), allow_not_found=True)
+            for found in filesystem.get_file_info(selector):
+                yield Entry(found.base_name, found.mtime_ns or 0, found.is_file)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as listing:
+                for found in listing:
+                    with suppress(FileNotFoundError):
+                        yield Entry(found.name, found.stat().st_mtime_ns, found.is_file())
+
+    def _publish(self, path: str, content: bytes) -> None:
+        filesystem, target = self._locate(path)
+        draft = target
         # Object stores publish a file when it is closed; real file systems need a rename.
         if filesystem.type_name in ("local", "hdfs"):
             parent = target.rpartition("/")[0]

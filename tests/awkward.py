@@ -42,6 +42,7 @@ def write_awkward_tables(folder, seed=0):
         "folder_files": _FOLDER_FILES,
         "file_requests": list(enumerate(_REQUESTED)),
         "export_files": _EXPORT_FILES,
+        "vector_searches": _vector_searches(random.Random(seed)),
     }
     for name, rows in tables.items():
         shuffled = rng.sample(rows, len(rows))
@@ -149,7 +150,7 @@ def _page_matrices(rng):
         run = {
             "run_id": run_id,
             "document_id": rng.choice(["inbox", "inbox", ""]),
-            "filename": rng.choice([*names, f"own {run_id}.pdf"]),
+            "filename": rng.choice([*names, f"own {run_id}{'é' * 150 * (run_id % 2)}.pdf"]),
             "encoder": rng.choice(["enc-a", "enc-a", "enc-b", "enc-b", "enc-c"]),
         }
         for number in numbers:
@@ -183,6 +184,20 @@ def _search_queries(rng, points):
     ]
 
 
+def _vector_searches(rng):
+    return [
+        {
+            "search_id": search_id,
+            "collection_name": rng.choice(["unscaled"] * 6 + ["pages_main", "unlisted"]),
+            "top_k": rng.choice([None, None, 0, -1, 1, 3, 5000]),
+            "filter_file_type": rng.choice([None, None, None, "pdf", ""]),
+            "filter_document_id": rng.choice([None, None, None, None, "inbox", "", "unknown"]),
+            "vector": rng.choice([None, [0.0] * 128, _odd_vector(rng), *[_vector(rng)] * 3]),
+        }
+        for search_id in range(60)
+    ]
+
+
 def _relevance_labels(rng, pages):
     keys = [(page["run_id"], page["page_number"]) for page in pages] + [(999, 1)] * 9
     grades = [None, 0, 0, 1, 2, 3]
@@ -257,6 +272,7 @@ def _page_rasters(rng):
 _STEMS = ["done", "old", "gap", "cut", "stale", "bad json", "new"]
 _STEMS += ["a_page_2", "x.pdf", "ü [1]%20,+"]
 _OTHER_NAMES = [".hidden.pdf", "_under.pdf", ".pdf", "UPPER.PDF", "sub/new.pdf", "no suffix", "*"]
+_OTHER_NAMES += ["y" * 245 + ".pdf"]
 _FOLDER_FILES = [
     (path, at(10), pdf([picture(n), picture(n, 30, 4, 1)]))
     for n, path in enumerate([f"{stem}.pdf" for stem in _STEMS] + _OTHER_NAMES)

@@ -101,13 +101,12 @@ def test_exports_open_with_ordinary_tools_and_say_what_they_left_out(spark, tmp_
         page(2, 1, "../../a.pdf", [[1.0, 2.0], [3.0, 6.0]]),
         page(2, 2, "../../a.pdf", [[0.1, -0.0]] * 3),
         page(3, 1, "a.pdf", []),
-        page(4, 1, "x" * 250 + ".pdf", [[1.0]]),
     ]
     out = tmp_path / "out"
     for export in (exports.export_matrices, exports.export_manifests):
         reports = str(tmp_path / "reports" / export.__name__)
         left_out = export(frame(spark, "page_matrices", pages), str(out), reports).left_out
-        reasons = [(1, "shared_stem"), (3, "bad_page"), (4, "unwritable_name")]
+        reasons = [(1, "shared_stem"), (3, "bad_page")]
         assert values(left_out, "run_id", "reason") == reasons
 
     assert {path.name for path in tmp_path.iterdir()} == {"out", "reports"}
@@ -141,3 +140,13 @@ def test_files_that_cannot_be_used_are_quarantined(spark, store, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "bad")), "path", "content") == [
         ("b_metadata.json", b"{")
     ]
+
+
+def test_stems_that_no_file_system_takes_are_exported_and_read_back(spark, tmp_path):
+    stems, out = ["a\0b", "x" * 249, "x" * 249 + "y", "é" * 400], str(tmp_path / "out")
+    runs = [page(run_id, 1, f"{stem}.pdf", [[1.0]]) for run_id, stem in enumerate(stems)]
+    for export in (exports.export_matrices, exports.export_manifests):
+        done = export(frame(spark, "page_matrices", runs), out, str(tmp_path / export.__name__))
+        assert values(done.written, "run_id") == [0, 1, 2, 3]
+    status = export_folders.export_status(read_folder(spark, out))
+    assert values(status, "stem", "is_clean") == [(stem, True) for stem in stems]

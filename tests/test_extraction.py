@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import tracemalloc
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -164,12 +165,27 @@ def test_files_that_share_a_stem_do_not_mix_their_pages(spark, inbox, tmp_path):
     assert json.loads((tmp_path / "out" / "a_metadata.json").read_text())["total_pages"] == 1
 
 
-def test_a_name_too_long_for_its_exports_fails_alone(spark, inbox, tmp_path):
+def test_a_name_too_long_for_its_exports_is_extracted_once(spark, inbox, tmp_path):
     name = "x" * 250 + ".pdf"
     (inbox / name).write_bytes(pdf([picture(6)]))
-    done = Extractor(spark, str(tmp_path / "out")).extract_folder(str(inbox))
-    assert values(done.unreadable, "path") == ["bad.pdf", name]
-    assert values(done.manifests, "path") == ["_b.pdf", "a.pdf"]
+    extractor = Extractor(spark, str(tmp_path / "out"))
+    for action in ("extracted", "skipped"):
+        assert by_key(extractor.resume_folder(str(inbox)), "path")[name]["action"] == action
+
+
+def test_a_large_folder_is_listed_without_holding_its_listing(tmp_path):
+    def peak_bytes(count):
+        tracemalloc.start()
+        assert count(folder.entries()) == 20_000
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    for number in range(20_000):
+        (tmp_path / f"{number}.pdf").touch()
+    folder = Folder(f"file:{tmp_path}")
+    streamed = peak_bytes(lambda entries: sum(entry.is_file for entry in entries))
+    assert streamed < peak_bytes(lambda entries: len(list(entries))) / 10
 
 
 def test_a_missing_folder_means_no_work(spark, tmp_path):
