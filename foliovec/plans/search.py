@@ -1,12 +1,16 @@
 """Jobs that answer the saved searches, and that measure how well they are answered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliovec.media.encoders import TextEncoder
 from foliovec.operators.changes import net_changes
 from foliovec.operators.writes import check_writes, latest_points
 from foliovec.scaling.concurrency import alongside
 from foliovec.search import cosine, evaluation, neighbours, tokens
+from foliovec.search.questions import answer_questions
 from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from foliovec.sources.tables import read_table
@@ -18,6 +22,12 @@ def cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return cosine.saved_searches(*_with_queries(spark, data_dir, "points"))
 
 
+def dot_product_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each ready vector sent to a DOT collection with the points of greatest product."""
+    tables = ("points", "vector_searches", "vector_collections")
+    return cosine.dot_product_searches(*(read_table(spark, data_dir, table) for table in tables))
+
+
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each query's ten nearest pages across all collections."""
     return cosine.nearest_pages(*_with_queries(spark, data_dir, "points"))
@@ -34,6 +44,12 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(points, new_folder(spark, "vector-index")).search(queries)
 
 
+def filtered_ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store a vector index, then answer the saved searches under their filters."""
+    points, queries = _with_queries(spark, data_dir, "points")
+    return VectorIndex.build(points, new_folder(spark, "vector-index")).saved_searches(queries)
+
+
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the snapshot, apply the writes and deletes to the stored index, then search it."""
     points, queries = _with_queries(spark, data_dir, "points")
@@ -77,6 +93,23 @@ def explain_token_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.explain_best_page(*_with_queries(spark, data_dir, "page_matrices"))
 
 
+def search_by_text(
+    spark: SparkSession,
+    data_dir: str,
+    questions: DataFrame | Sequence[str] = (),
+    encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """Answer the caller's typed questions, by pooled vectors and by token matching.
+
+    `questions` are texts, or rows of (`query_id`, `question`). Without a text `encoder`, word
+    vectors are learned from the stored pages and their file names.
+    """
+    if not isinstance(questions, DataFrame):
+        questions = spark.createDataFrame(enumerate(questions), "query_id bigint, question string")
+    points, pages = (read_table(spark, data_dir, table) for table in ("points", "page_matrices"))
+    return answer_questions(questions, encoder, points, pages)
+
+
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pooled and token-matching search against the graded labels."""
     labels = read_table(spark, data_dir, "relevance_labels")

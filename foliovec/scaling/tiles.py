@@ -20,6 +20,7 @@ from foliovec.scaling.sizes import limit, row_bytes
 from foliovec.storage.workspace import materialize
 
 _FEW_ROWS = 256
+_FIRST_FOLD_BYTES, _MOST_HELD_BYTES = 4 << 20, 64 << 20
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class BlockJoin:
 
     `row_id` and `side_id` are the columns by which a large group is cut into blocks. Without
     a `side_id`, each row reaches the kernel once, with its key's whole side even if that is
-    empty; the caller then has to bound the side of each key.
+    empty; the caller then has to bound the side of each key. `combine`, if given, thins out the
+    results that one task has gathered from its blocks before they leave it.
     """
 
     kernel: Callable[[pa.Table, pa.Table], pa.Table]
@@ -36,6 +38,7 @@ class BlockJoin:
     on: Sequence[str]
     row_id: Sequence[str]
     side_id: Sequence[str] = ()
+    combine: Callable[[pa.Table], pa.Table] | None = None
 
     def run(self, rows: DataFrame, side: DataFrame, has_copies: bool = False) -> DataFrame:
         """Broadcast `side` if it measures small, leaving `rows` in place; else use tiles.
@@ -91,9 +94,13 @@ class BlockJoin:
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partners = dict(_by_key(shared.value, self.on))
             nobody = shared.value.schema.empty_table()
-            for batch in batches:
-                for key, block in _by_key(pa.Table.from_batches([batch]), self.on):
-                    yield from self._apply(block, partners.get(key, nobody)).to_batches()
+            results = (
+                self._apply(block, partners.get(key, nobody))
+                for batch in batches
+                for key, block in _by_key(pa.Table.from_batches([batch]), self.on)
+            )
+            for result in _folded(results, self.combine) if self.combine else results:
+                yield from result.to_batches()
 
         return rows.mapInArrow(compute, self.schema)
 
@@ -104,6 +111,23 @@ class BlockJoin:
         return self.kernel(rows, side).select(layout.names).cast(layout)
 
 
+def _folded(
+    results: Iterator[pa.Table], combine: Callable[[pa.Table], pa.Table]
+) -> Iterator[pa.Table]:
+    """Combine what is held whenever it has doubled, and let go of it if it stays large."""
+    held, held_bytes, due = [], 0, _FIRST_FOLD_BYTES
+    for result in filter(len, results):
+        held.append(result)
+        if (held_bytes := held_bytes + result.nbytes) > due:
+            held = [combine(pa.concat_tables(held))]
+            if held[0].nbytes > _MOST_HELD_BYTES:
+                yield held.pop()
+            held_bytes = sum(table.nbytes for table in held)
+            due = max(_FIRST_FOLD_BYTES, 2 * held_bytes)
+    if held:
+        yield held[0] if len(held) == 1 else combine(pa.concat_tables(held))
+
+
 def _collect_if_small(side: DataFrame) -> pa.Table | None:
     """Fetch `side` unless it exceeds the broadcast limit. Few rows are measured in place."""
     most_bytes = limit(side.sparkSession, "broadcastBytes")

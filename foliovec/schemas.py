@@ -2,6 +2,7 @@
 
 VECTOR_SIZE = 128
 COSINE = "COSINE"
+DOT = "DOT"
 
 POINT_KEY = ["collection_name", "point_id"]
 DOCUMENT_KEY = ["collection_name", "document_id"]
@@ -51,6 +52,10 @@ TABLES = {
         "query_id bigint, collection_name string, top_k int, filter_file_type string, "
         "filter_document_id string, embeddings array<array<float>>"
     ),
+    "vector_searches": (
+        "search_id bigint, collection_name string, top_k int, filter_file_type string, "
+        "filter_document_id string, vector array<float>"
+    ),
     "relevance_labels": (
         "label_id bigint, query_id bigint, run_id bigint, page_number int, grade int"
     ),

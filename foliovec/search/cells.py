@@ -2,7 +2,8 @@
 
 Cells stay about the same size however large a collection grows: the tree gains a level instead.
 One level serves half a million vectors, two a quarter of a billion, three over a hundred billion.
-Every node is trained in a task of its own on a bounded sample of its vectors.
+Every node is seeded in a task of its own from a bounded sample of its vectors. A pass over all
+vectors then moves each centroid to the mean direction of those that it attracts.
 """
 
 import json
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructType
 from foliovec.functions.arrays import from_rows, to_rows, unit_rows
 from foliovec.learning import lloyd
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import limit
 from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import POINT_KEY
 from foliovec.storage import hadoop
@@ -52,7 +52,8 @@ class CellTree:
         if (stored := hadoop.read_bytes(spark, f"{folder}/tree.json")) is None:
             raise FileNotFoundError(f"{folder} holds no finished tree")
         outline, reader = json.loads(stored), spark.read.schema(_NODES)
-        levels = [reader.parquet(f"{folder}/level-{level}") for level in range(outline["depth"])]
+        paths = (hadoop.literal(f"{folder}/level-{level}") for level in range(outline["depth"]))
+        levels = [reader.parquet(path) for path in paths]
         return cls(levels, outline["size"], outline["most_cells"])
 
     @classmethod
@@ -76,7 +77,8 @@ class CellTree:
             even_split = F.ceil(F.pow(F.col("count") / cell_size, 1 / (depth - level)))
             sizes = placed.groupBy(CELL_KEY).count()
             splits = sizes.withColumn("children", F.least(even_split, F.lit(fanout)))
-            levels.append(write_table(_fit_nodes(placed, splits, size), f"{folder}/level-{level}"))
+            seeded = materialize(_fit_nodes(placed, splits, size), "seeded")
+            levels.append(write_table(_refine(placed, seeded, size), f"{folder}/level-{level}"))
         outline = {"depth": depth, "size": size, "most_cells": math.ceil(largest / cell_size)}
         hadoop.write_bytes(spark, f"{folder}/tree.json", json.dumps(outline).encode())
         return cls(levels, size, outline["most_cells"])
@@ -86,12 +88,11 @@ class CellTree:
     ) -> DataFrame:
         """Add the `probes` nearest `cells` of each `vector`, nearest first, and their `remoteness`.
 
-        Remoteness is minus the cosine with the centroid. A few thousand cells are simply all
-        compared. Among more, the search descends the tree and keeps the best `beam` nodes, by
-        default `probes`, of each level. A collection that the tree has not seen is a single cell.
+        Remoteness is minus the cosine with the centroid. The search descends the tree and keeps
+        the best `beam` nodes, by default `probes`, of each level. A collection that the tree has
+        not seen is a single cell.
         """
-        flat_cells = limit(rows.sparkSession, "flatCells")
-        levels = self.levels[-1:] if self.most_cells <= flat_cells else self.levels
+        levels = self.levels
         widths = [beam or probes] * (len(levels) - 1) + [probes]
         routed = _descend(rows, levels[0], key, widths[0], self.size)
         for level, width in zip(levels[1:], widths[1:], strict=True):
@@ -120,6 +121,31 @@ def _fit_nodes(placed: DataFrame, splits: DataFrame, size: int) -> DataFrame:
     return sample.groupBy(CELL_KEY).applyInArrow(fit, _NODES)
 
 
+def _refine(placed: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """One step of Lloyd's algorithm over all vectors. Only sums per centroid value are shuffled."""
+
+    def add_up(block: pa.Table, node: pa.Table) -> pa.Table:
+        centroids = to_rows(node["centroids"], size)
+        vectors = unit_rows(to_rows(block["vector"], size)).astype(np.float32)
+        children = lloyd.nearest_centres(vectors, centroids)
+        sums = lloyd.sums_by_centre(vectors, children, len(centroids)).ravel()
+        slots = np.flatnonzero(sums)
+        keys = block.select(CELL_KEY).take(np.zeros_like(slots))
+        return keys.append_column("slot", [slots]).append_column("total", [sums[slots]])
+
+    def move(node: pa.Table, totals: pa.Table) -> pa.Table:
+        centroids = to_rows(node["centroids"], size)
+        sums = np.zeros(centroids.shape)
+        sums.flat[totals["slot"].to_numpy()] = totals["total"].to_numpy()
+        moved = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centroids)).astype("<f4")
+        return node.drop_columns("centroids").append_column("centroids", [[moved.tobytes()]])
+
+    layout = StructType.fromDDL("cell bigint, collection_name string, slot int, total double")
+    partial = BlockJoin(add_up, layout, CELL_KEY, ["point_id"], ["cell"]).run(placed, nodes)
+    totals = partial.groupBy(*CELL_KEY, "slot").agg(F.sum("total").alias("total"))
+    return nodes.groupBy(CELL_KEY).cogroup(totals.groupBy(CELL_KEY)).applyInArrow(move, _NODES)
+
+
 def _descend(
     rows: DataFrame,
     nodes: DataFrame,

@@ -1,10 +1,11 @@
-"""Exact search of pooled page vectors by cosine, in one pass over the points.
+"""Exact search of pooled page vectors by cosine or dot product, in one pass over the points.
 
 A query is a token matrix, searched as the mean of its tokens. Queries and points without a
 finite, non-zero vector of the right size have no cosine and are skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import to_rows, unit_rows
 from foliovec.functions.matrices import is_matrix, mean_pool
-from foliovec.functions.vectors import bind, has_direction
-from foliovec.schemas import POINT_KEY, VECTOR_SIZE
+from foliovec.functions.vectors import bind, has_direction, is_vector
+from foliovec.scaling.joins import lookup_join, scan_filter
+from foliovec.schemas import DOT, POINT_KEY, VECTOR_SIZE
 from foliovec.search.ranking import Ranking, Scorer
 
 DEFAULT_DEPTH = 10
@@ -37,36 +39,62 @@ def searchable(points: DataFrame, *columns: str, size: int = VECTOR_SIZE) -> Dat
 
 def cosine_scorer(size: int, filtered: Sequence[str] = ()) -> Scorer:
     """Score by cosine. A query's non-null `filter_<field>` must equal the candidate's field."""
+    return _product_scorer(lambda column: unit_rows(to_rows(column, size)), filtered)
 
-    def prepare(candidates: pa.Table):
-        directions = unit_rows(to_rows(candidates["vector"], size))
 
-        def score(queries: pa.Table) -> np.ndarray:
-            scores = unit_rows(to_rows(queries["vector"], size)) @ directions.T
-            for field in filtered:
-                scores[_contradicts(queries[f"filter_{field}"], candidates[field])] = -np.inf
-            return scores
+def saved_depth() -> Column:
+    """Expression: the `depth` of a saved search."""
+    return F.coalesce("top_k", F.lit(DEFAULT_DEPTH)).alias("depth")
 
-        return score
 
-    return prepare
+def within_reach(points: DataFrame, queries: DataFrame, filtered: Sequence[str] = ()) -> DataFrame:
+    """Push into the scan the queries' collections, and each filter that all of them set."""
+    conditions = [F.col(f"filter_{field}").alias(field) for field in filtered]
+    wanted = queries.select("collection_name", *conditions)
+    return points.where(scan_filter(wanted, *wanted.columns))
 
 
 def saved_searches(points: DataFrame, queries: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Answer each query with the `top_k` pages of its collection that meet its filters."""
-    depth = F.coalesce("top_k", F.lit(DEFAULT_DEPTH)).alias("depth")
-    ranking = Ranking(
-        cosine_scorer(size, FILTERED_FIELDS),
-        item=["point_id"],
-        on=["collection_name"],
-        carry=["document_id", "page_number"],
+    reached = within_reach(points, queries, FILTERED_FIELDS)
+    return filtered_ranking(cosine_scorer(size, FILTERED_FIELDS)).search(
+        searchable(reached, *FILTERED_FIELDS, "page_number", size=size),
+        query_vectors(queries, "collection_name", *FILTERS, saved_depth(), size=size),
     )
+
+
+def dot_product_searches(
+    points: DataFrame, searches: DataFrame, collections: DataFrame
+) -> DataFrame:
+    """Answer each search of a DOT collection with its `top_k` points of greatest dot product.
+
+    A search brings one ready `vector`. Nothing is rescaled, so zero vectors and negative scores
+    count. Vectors that are not finite, or not of their collection's size, are skipped.
+    """
+    sizes = collections.where(F.col("distance") == DOT).select("collection_name", "vector_size")
+
+    def fitting(rows: DataFrame, key: str) -> DataFrame:
+        sized = lookup_join(rows, sizes, ["collection_name"], "inner", spread_by=[key])
+        return sized.where(is_vector("vector", F.col("vector_size")))
+
+    def as_they_are(column: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
+
+    asked = fitting(searches, "search_id")
+    reached = fitting(within_reach(points, asked, FILTERED_FIELDS), "point_id")
+    ranking = filtered_ranking(_product_scorer(as_they_are, FILTERED_FIELDS), query=["search_id"])
     return ranking.search(
-        searchable(points, *FILTERED_FIELDS, "page_number", size=size),
-        query_vectors(queries, "collection_name", *FILTERS, depth, size=size),
+        reached.select(*POINT_KEY, "vector", *FILTERED_FIELDS, "page_number"),
+        asked.select("search_id", "collection_name", "vector", *FILTERS, saved_depth()),
     )
 
 
+def filtered_ranking(scorer: Scorer, **changes: Sequence[str]) -> Ranking:
+    """The ranking of a saved search: points of its collection, shown with document and page."""
+    shown = ["document_id", "page_number"]
+    return replace(Ranking(scorer, ["point_id"], on=["collection_name"], carry=shown), **changes)
+
+
 def nearest_pages(
     points: DataFrame, queries: DataFrame, depth: int = DEFAULT_DEPTH, size: int = VECTOR_SIZE
 ) -> DataFrame:
@@ -89,13 +117,30 @@ def nearest_documents(
         one_per=["document_id"],
         carry=["page_number"],
     )
-    named = points.where("document_id IS NOT NULL")
+    named = within_reach(points, queries).where("document_id IS NOT NULL")
     return ranking.search(
         searchable(named, "document_id", "page_number", size=size),
         query_vectors(queries, "collection_name", F.lit(depth).alias("depth"), size=size),
     )
 
 
+def _product_scorer(
+    as_rows: Callable[[pa.ChunkedArray], np.ndarray], filtered: Sequence[str]
+) -> Scorer:
+    def prepare(candidates: pa.Table):
+        rows = as_rows(candidates["vector"])
+
+        def score(queries: pa.Table) -> np.ndarray:
+            scores = as_rows(queries["vector"]) @ rows.T
+            for field in filtered:
+                scores[_contradicts(queries[f"filter_{field}"], candidates[field])] = -np.inf
+            return scores
+
+        return score
+
+    return prepare
+
+
 def _contradicts(wanted: pa.ChunkedArray, actual: pa.ChunkedArray) -> np.ndarray:
     values = pc.unique(wanted).drop_null()
     wanted_codes, actual_codes = (

@@ -46,7 +46,8 @@ def similar_pages(
     vectors = materialize(owned, "vectors")
     with alongside(points.sparkSession, _exact_trial, vectors, size) as truth:
         tree = CellTree.train(vectors, temporary_folder(points.sparkSession, "cells"), size, fanout)
-    routed, margin = _route(vectors, tree, truth.result(), recall)
+    width, margin = _calibrate(vectors, tree, truth.result(), recall)
+    routed = _route(vectors, tree, width)
 
     probing = (
         routed.selectExpr("*", "posexplode(cells) AS (place, cell)")
@@ -69,26 +70,31 @@ def _exact_trial(vectors: DataFrame, size: int) -> DataFrame:
     return materialize(exact.search(_as_neighbours(vectors), trial), "trial")
 
 
-def _route(
+def _route(vectors: DataFrame, tree: CellTree, width: int) -> DataFrame:
+    return materialize(tree.nearest_cells(vectors, POINT_KEY, width, beam=width // 2), "routed")
+
+
+def _calibrate(
     vectors: DataFrame, tree: CellTree, truth: DataFrame, recall: float
-) -> tuple[DataFrame, float]:
-    """Store each vector's nearest cells, and find how much remoter than the first one may be.
+) -> tuple[int, float]:
+    """From the trial alone: how many cells to consider, and how much remoter than the first.
 
     That margin is the one that finds `recall` of the true neighbours. A page deep inside its cell
     then probes only that cell, and a page near several borders probes many.
     """
     gap = """coalesce(get(remoteness, int(array_position(cells, home)) - 1) - remoteness[0],
                       float('inf'))"""
-    width = _FIRST_WIDTH
+    ends = truth.selectExpr("collection_name", "explode(array(point_id, neighbor_id)) AS point_id")
+    involved = lookup_join(vectors, ends.distinct(), POINT_KEY, "left_semi", ["point_id"])
+    involved, width = materialize(involved, "involved"), _FIRST_WIDTH
     while True:
-        nearest = tree.nearest_cells(vectors, POINT_KEY, width, beam=width // 4)
-        routed = materialize(nearest, "routed")
+        routed = _route(involved, tree, width)
         homes = _as_neighbours(routed.selectExpr(*POINT_KEY, "cells[0] AS home"))
         placed = truth.join(homes, ["collection_name", "neighbor_id"])
         pairs = lookup_join(routed, placed, POINT_KEY, "inner", spread_by=["point_id"])
         margin = pairs.agg(F.percentile_approx(F.expr(gap), recall)).first()[0] or 0.0
         if math.isfinite(margin):
-            return routed, margin
+            return width, margin
         width *= 4
 
 

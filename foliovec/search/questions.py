@@ -4,12 +4,17 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import from_matrices
+from foliovec.functions.names import stem
+from foliovec.functions.vectors import sum_vectors, unit_length
 from foliovec.media.encoders import TextEncoder
-from foliovec.search.cosine import DEFAULT_DEPTH, nearest_pages
+from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.sizes import spread
+from foliovec.schemas import VECTOR_SIZE
+from foliovec.search.cosine import DEFAULT_DEPTH, nearest_pages, searchable
 from foliovec.search.tokens import best_pages
 from foliovec.storage.workspace import materialize
 
@@ -30,9 +35,29 @@ def encode_questions(questions: DataFrame, encoder: TextEncoder) -> DataFrame:
     return materialize(questions.withColumn("embeddings", encode("question")), "questions")
 
 
+def word_vectors(points: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """Learn a `vector` for every `word` of the file names: the direction of the pages it names."""
+    words = F.explode(F.array_distinct(_words(stem("filename")))).alias("word")
+    named = searchable(spread(points), "filename", size=size).select(words, "vector")
+    sums = named.groupBy("word").agg(sum_vectors("vector", size).alias("vector"))
+    return sums.withColumn("vector", unit_length("vector"))
+
+
+def encode_by_words(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Like `encode_questions` without a model: one token per word that `word_vectors` knows.
+
+    A question without such a word is left out.
+    """
+    words = questions.select("query_id", "question", F.explode(_words("question")).alias("word"))
+    known = lookup_join(words.distinct(), vocabulary, ["word"], "inner", spread_by=["query_id"])
+    tokens = F.sort_array(F.collect_list(F.struct("word", "vector")))["vector"]
+    encoded = known.groupBy("query_id", "question").agg(tokens.alias("embeddings"))
+    return materialize(encoded, "questions")
+
+
 def answer_questions(
     questions: DataFrame,
-    encoder: TextEncoder,
+    encoder: TextEncoder | None,
     points: DataFrame,
     pages: DataFrame | None = None,
     depth: int = DEFAULT_DEPTH,
@@ -40,9 +65,13 @@ def answer_questions(
     """The best pages for each (`query_id`, `question`).
 
     Hits of `method` 'pooled' come from the stored `points`. If full token matrices were kept,
-    hits of `method` 'late' come from those `pages`.
+    hits of `method` 'late' come from those `pages`. Without an `encoder`, words stand for the
+    pages whose file names hold them.
     """
-    queries, size = encode_questions(questions, encoder), encoder.dimension
+    if encoder is None:
+        queries, size = encode_by_words(questions, word_vectors(points)), VECTOR_SIZE
+    else:
+        queries, size = encode_questions(questions, encoder), encoder.dimension
     shown = ["hit_rank", "document_id", "page_number", "score"]
     pooled = nearest_pages(points, queries, depth, size)
     hits = pooled.selectExpr("query_id", "'pooled' AS method", *shown)
@@ -50,3 +79,7 @@ def answer_questions(
         late = best_pages(pages, queries, depth, size)
         hits = hits.union(late.selectExpr("query_id", "'late' AS method", *shown))
     return queries.select("query_id", "question").join(hits, "query_id")
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)

@@ -1,6 +1,6 @@
 """The best few candidates per query, shared by every kind of search.
 
-Blocks of candidates meet blocks of queries as matrix products, and each block passes on only
+Blocks of candidates meet blocks of queries as matrix products, and each task passes on only
 its own best hits, so what is shuffled depends on the number of hits wanted and not on the number
 of pairs. Hits are ordered by their score rounded to 6 decimals and then by id, which makes a
 ranking independent of partitioning and of the order in which floats were added.
@@ -60,7 +60,9 @@ class Ranking:
             *candidates.select(self._reported()).schema,
         ]
         schema = StructType(fields).add("score", "double").add("level", "double")
-        return BlockJoin(self._best_of_block, schema, self.on, self.item, self.query)
+        return BlockJoin(
+            self._best_of_block, schema, self.on, self.item, self.query, self._best_of_task
+        )
 
     def _reported(self) -> list[str]:
         return [*self.one_per, *self.item, *self.carry]
@@ -85,6 +87,16 @@ class Ranking:
         hits |= {name: candidates[name].take(columns) for name in self._reported()}
         return pa.table(hits | {"score": scores, "level": _level(scores)})
 
+    def _best_of_task(self, hits: pa.Table) -> pa.Table:
+        # Each group lists its rows in their order, so the best come first.
+        hits = hits.sort_by([("level", "descending"), *((name, "ascending") for name in self.item)])
+        rivals = group_rows(hits, [*self.query, *(self.one_per or self.item)])["row_list"]
+        hits = hits.take(np.sort(pc.list_element(rivals, 0)))
+        ranked = group_rows(hits, self.query)["row_list"].combine_chunks()
+        rows, starts = ranked.flatten().to_numpy(), ranked.offsets.to_numpy()
+        places = np.arange(len(rows)) - np.repeat(starts[:-1], np.diff(starts))
+        return hits.take(rows[places < hits["depth"].to_numpy()[rows]])
+
 
 def by_falling_score(
     hits: DataFrame, query: Sequence[str], item: Sequence[str], depth: int

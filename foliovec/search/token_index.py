@@ -1,62 +1,67 @@
-"""An index for late-interaction search, after PLAID (Santhanam et al., 2022).
+"""An index for late-interaction search: an inverted file of page tokens.
 
-Each page token is replaced by the number of its nearest centroid. A search estimates every
-page's late score from those few bytes by table look-up, and reads full matrices only for the
-most promising pages.
+Tokens are filed in cells like pooled vectors, so the number of centroids grows with the data.
+Each query token reads only the postings of its nearest cells and keeps the pages that match it
+best. As in XTR (Lee et al., 2023), a page that a token did not find is taken to match it like
+the last one that it did. The sum estimates the late score, and full matrices are read only for
+the most promising pages.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliovec.functions.arrays import packed, to_rows, token_counts
-from foliovec.learning import lloyd
-from foliovec.scaling.joins import scan_filter
-from foliovec.scaling.sizes import bounded_sample
-from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
+from foliovec.functions.arrays import from_rows, pack, packed, to_rows, token_counts
+from foliovec.scaling.joins import lookup_join, scan_filter, without_copies
+from foliovec.scaling.ordering import best_distinct
+from foliovec.scaling.sizes import spread
+from foliovec.schemas import PAGE_KEY, POINT_KEY, VECTOR_SIZE
+from foliovec.search.cells import CELL_KEY, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH
-from foliovec.search.ranking import Ranking, Scorer, by_falling_score
-from foliovec.search.tokens import score_pairs, sum_of_best_matches, usable
-from foliovec.storage.models import load_arrays, save_arrays
-from foliovec.storage.workspace import materialize, write_table
+from foliovec.search.ranking import Ranking, by_falling_score
+from foliovec.search.tokens import late_scores, score_pairs, usable
+from foliovec.search.vector_index import default_probes
+from foliovec.storage import hadoop
+from foliovec.storage.workspace import materialize, temporary_tables, write_parquet, write_table
 
-_FEWEST_CENTROIDS, _MOST_CENTROIDS = 256, 2048
-_SAMPLES_PER_CENTROID = 12
-_TRAINING_STEPS = 4
-_FEWEST_PER_HIT, _MOST_PER_HIT = 12, 100
-_STRAGGLERS = 0.04
+_PAGE = "run_id bigint, page_number int"
+_QUERY_TOKEN = ["query_id", "query_token"]
+_EVIDENCE = ["shortlist_rank", "lead", "remote_lead"]
+_LISTED_PER_HIT = 8
+_STRAGGLERS = 0.1
 
 
 class TokenIndex:
-    """Stored centroids, each page's centroid `codes`, and its packed `matrices`."""
+    """A stored tree of cells, the `postings` of tokens by cell, and the packed `matrices`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.centroids = load_arrays(spark, f"{folder}/model")["centroids"].astype(np.float32)
-        page = "run_id bigint, page_number int"
-        self.codes = spark.read.schema(f"{page}, codes array<smallint>").parquet(f"{folder}/codes")
-        self.matrices = spark.read.schema(f"{page}, embeddings binary").parquet(f"{folder}/pages")
+        self.tree = CellTree.open(spark, f"{folder}/cells")
+        self.size = self.tree.size
+        self.postings, self.matrices = (
+            spark.read.schema(f"{_PAGE}, {columns}").parquet(hadoop.literal(f"{folder}/{name}"))
+            for name, columns in (
+                ("postings", "cell bigint, collection_name string, point_id bigint, vector binary"),
+                ("pages", "embeddings binary"),
+            )
+        )
 
     @classmethod
     def build(cls, pages: DataFrame, folder: str, size: int = VECTOR_SIZE) -> "TokenIndex":
         """Index the distinct usable pages in a new folder."""
-        sound = usable(pages, *PAGE_KEY, size=size)
-        compact = sound.withColumn("embeddings", packed("embeddings", size))
-        matrices = write_table(compact.dropDuplicates(PAGE_KEY), f"{folder}/pages")
-        centroids = _train_centroids(matrices, size)
-        save_arrays(pages.sparkSession, f"{folder}/model", centroids=centroids)
-
-        @F.arrow_udf("array<smallint>")
-        def nearest_centroids(column: pa.Array) -> pa.Array:
-            codes = lloyd.nearest_centres(to_rows(column, size), centroids).astype(np.int16)
-            ends = np.cumsum(token_counts(column, size))
-            return pa.ListArray.from_arrays(np.hstack([0, ends]), codes)
-
-        codes = F.array_distinct(nearest_centroids("embeddings")).alias("codes")
-        write_table(matrices.select(*PAGE_KEY, codes), f"{folder}/codes")
+        with temporary_tables(pages.sparkSession):
+            distinct = spread(without_copies(pages, PAGE_KEY), like=pages)
+            sound = usable(distinct, *PAGE_KEY, size=size)
+            compact = sound.withColumn("embeddings", packed("embeddings", size))
+            tokens = _tokens(write_table(compact, f"{folder}/pages"), size)
+            tokens = materialize(tokens, "tokens")
+            tree = CellTree.train(tokens, f"{folder}/cells", size)
+            routed = tree.nearest_cells(tokens, POINT_KEY, probes=1)
+            filed = routed.select(*tokens.columns, F.col("cells")[0].alias("cell"))
+            by_cell = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
+            write_parquet(by_cell, f"{folder}/postings")
         return cls(pages.sparkSession, folder)
 
     def search(
@@ -64,60 +69,90 @@ class TokenIndex:
     ) -> DataFrame:
         """About the best `depth` pages for each query, with their true late scores.
 
-        `shortlist` pages per query are scored in full. If more than a few of the hits come from
-        its second half, good pages must lie beyond it too, so it is lengthened, if need be until
-        it holds every page.
+        `shortlist` pages per query are scored in full. If a query gets too few hits, or owes more
+        than a tenth of them to the second half of its list or of its cells, good pages must lie
+        beyond those too. That query alone is searched again more widely, if need be in all pages.
         """
-        pages = self.codes.count()
-        per_hit = min(max(math.isqrt(pages) // 8, _FEWEST_PER_HIT), _MOST_PER_HIT)
-        shortlist = max(shortlist or per_hit * depth, depth)
-        while True:
-            hits = materialize(self._rescore(queries, depth, shortlist), "hits")
-            from_the_back = F.avg((F.col("shortlist_rank") > shortlist / 2).cast("int"))
-            if shortlist >= pages or (hits.agg(from_the_back).first()[0] or 0) <= _STRAGGLERS:
-                return hits.drop("shortlist_rank")
-            shortlist *= 4
-
-    def _rescore(self, queries: DataFrame, depth: int, shortlist: int) -> DataFrame:
-        size = self.centroids.shape[1]
-        asked = usable(queries, "query_id", size=size).withColumn("depth", F.lit(shortlist))
-        promising = Ranking(_estimator(self.centroids), PAGE_KEY).search(self.codes, asked)
-        listed = promising.selectExpr("query_id", *PAGE_KEY, "hit_rank AS shortlist_rank")
-        pairs = materialize(listed, "shortlist")
+        asked, pages = usable(queries, "query_id", size=self.size), self.matrices.count()
+        shortlist = max(shortlist or _LISTED_PER_HIT * depth, depth)
+        return self._search_until_sure(asked, depth, shortlist, default_probes(self.tree), pages)
+
+    def shortlists(self, queries: DataFrame, length: int, probes: int) -> DataFrame:
+        """The `length` pages of best estimate per usable query, numbered in `shortlist_rank`.
+
+        The estimate is a page's `lead` over one that no token found. `remote_lead` is the part of
+        it that stems from the remoter half of the probed cells.
+        """
+        tokens = queries.selectExpr("query_id", "posexplode(embeddings) AS (query_token, vector)")
+        tokens = tokens.withColumns({"collection_name": F.lit(""), "depth": F.lit(length)})
+        routed = materialize(self.tree.nearest_cells(tokens, _QUERY_TOKEN, probes), "probes")
+        probing = routed.select(*tokens.columns, F.explode("cells").alias("cell"))
+        cells = probing.select("cell").distinct()
+        nearby = self.postings.where(scan_filter(cells, "cell"))
+        posted = lookup_join(nearby, cells, ["cell"], "left_semi", spread_by=["point_id"])
+
+        size = self.size
+
+        def products(postings: pa.Table):
+            vectors = to_rows(postings["vector"], size).astype(np.float64)
+            return lambda asking: to_rows(asking["vector"], size) @ vectors.T
+
+        ranking = Ranking(products, ["point_id"], _QUERY_TOKEN, CELL_KEY, PAGE_KEY, carry=["cell"])
+        lead = F.col("score") - F.min("score").over(Window.partitionBy(_QUERY_TOKEN))
+        is_remote = F.expr(f"size(cells) = {probes} AND array_position(cells, cell) > {probes / 2}")
+        estimates = (
+            ranking.search(posted, probing)
+            .withColumn("lead", lead)
+            .join(routed.select(*_QUERY_TOKEN, "cells"), _QUERY_TOKEN)
+            .withColumn("remote_lead", F.when(is_remote, F.col("lead")).otherwise(0.0))
+            .groupBy("query_id", *PAGE_KEY)
+            .agg(*(F.sum(name).alias(name) for name in ("lead", "remote_lead")))
+        )
+        order = [F.round("lead", 9).desc(), *PAGE_KEY]
+        best = best_distinct(estimates, ["query_id"], PAGE_KEY, order, F.lit(length))
+        return best.withColumnRenamed("place", "shortlist_rank")
+
+    def _search_until_sure(
+        self, asked: DataFrame, depth: int, shortlist: int, probes: int, pages: int
+    ) -> DataFrame:
+        if shortlist >= pages:
+            return by_falling_score(self._exact(asked, depth), ["query_id"], PAGE_KEY, depth)
+        pairs = materialize(self.shortlists(asked, shortlist, probes), "shortlist")
         nearby = self.matrices.where(scan_filter(pairs, "run_id"))
-        scored = score_pairs(pairs, nearby, queries, size)
-        hits = scored.withColumnRenamed("late_score", "score")
-        return by_falling_score(hits, ["query_id"], [*PAGE_KEY, "shortlist_rank"], depth)
-
-
-def _train_centroids(matrices: DataFrame, size: int) -> np.ndarray:
-    width = 4 * size
-    starts = F.explode(F.sequence(F.lit(1), F.length("embeddings"), F.lit(width)))
-    tokens = matrices.withColumn("start", starts).select(
-        *PAGE_KEY, "start", F.substring("embeddings", "start", width).alias("token")
-    )
-    token_count = (matrices.agg(F.sum(F.length("embeddings"))).first()[0] or 0) // width
-    if not token_count:
-        return np.zeros((1, size), np.float32)
-    count = min(max(6 * math.isqrt(token_count), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
-    wanted = count * _SAMPLES_PER_CENTROID
-    sample = bounded_sample(tokens, [*PAGE_KEY, "start"], wanted, token_count)
-    points = to_rows(sample["token"], size)
-    return lloyd.improve(points, lloyd.random_seeds(points, count), _TRAINING_STEPS).astype("f4")
-
-
-def _estimator(centroids: np.ndarray) -> Scorer:
-    size = centroids.shape[1]
-
-    def prepare(pages: pa.Table):
-        codes = pc.list_flatten(pages["codes"]).to_numpy()
-        lengths = pc.list_value_length(pages["codes"]).to_numpy()
-
-        def estimate(queries: pa.Table) -> np.ndarray:
-            products = centroids @ to_rows(queries["embeddings"], size).T
-            counts = token_counts(queries["embeddings"], size)
-            return sum_of_best_matches(lambda numbers: products[codes[numbers]], lengths, counts)
-
-        return estimate
-
-    return prepare
+        scored = score_pairs(pairs, nearby, asked, self.size).selectExpr("*", "late_score AS score")
+        best = by_falling_score(scored, ["query_id"], [*PAGE_KEY, *_EVIDENCE], depth)
+        hits = materialize(best, "hits")
+
+        from_the_back = F.count_if(F.col("shortlist_rank") > shortlist / 2)
+        is_sure = (F.count("*") == depth) & (from_the_back <= _STRAGGLERS * depth)
+        is_sure &= F.sum("remote_lead") <= _STRAGGLERS * F.sum("lead")
+        sure = hits.groupBy("query_id").agg(is_sure.alias("is_sure")).where("is_sure")
+        settled = hits.join(sure, "query_id", "left_semi").drop(*_EVIDENCE)
+        if (again := materialize(asked.join(sure, "query_id", "left_anti"), "doubtful")).isEmpty():
+            return settled
+        wider = self._search_until_sure(again, depth, 4 * shortlist, 4 * probes, pages)
+        return settled.unionByName(wider)
+
+    def _exact(self, asked: DataFrame, depth: int) -> DataFrame:
+        size = self.size
+
+        def late(pages: pa.Table):
+            return lambda queries: late_scores(queries["embeddings"], pages["embeddings"], size)
+
+        wanted = asked.withColumn("depth", F.lit(depth))
+        return Ranking(late, PAGE_KEY).search(self.matrices, wanted)
+
+
+def _tokens(matrices: DataFrame, size: int) -> DataFrame:
+    """Every token of the packed `matrices` as a point of one unnamed collection."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = token_counts(batch["embeddings"], size)
+            pages = batch.select(PAGE_KEY).take(np.repeat(np.arange(len(counts)), counts))
+            vectors = pack(from_rows(to_rows(batch["embeddings"], size)), size)
+            yield pages.append_column("vector", vectors)
+
+    tokens = matrices.mapInArrow(split, f"{_PAGE}, vector binary")
+    point_id = F.xxhash64(*PAGE_KEY, "vector")
+    return tokens.withColumns({"collection_name": F.lit(""), "point_id": point_id})

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from foliovec.functions.arrays import mean_tokens, to_rows, token_counts, unit_rows
 from foliovec.functions.matrices import is_matrix
+from foliovec.scaling.joins import narrowed_to
 from foliovec.scaling.ordering import first_rows
 from foliovec.scaling.sizes import spread
 from foliovec.scaling.tiles import BlockJoin
@@ -176,10 +177,7 @@ def _per_pair(
     size: int,
 ) -> DataFrame:
     """Call `kernel` with one query at a time and distinct pages that are paired with it."""
-    # With few pairs, Spark moves the semi-join into the scan and unpaired matrices never move.
-    # With many, both joins reuse the one shuffle that drops the copies.
-    needed = matrices.dropDuplicates(PAGE_KEY).join(pairs, PAGE_KEY, "left_semi")
-    paired = needed.join(pairs, PAGE_KEY)
+    paired = narrowed_to(matrices, pairs, PAGE_KEY).dropDuplicates(PAGE_KEY).join(pairs, PAGE_KEY)
     schema = StructType([*pairs.schema, *StructType.fromDDL(columns)])
     join = BlockJoin(kernel, schema, on=["query_id"], row_id=PAGE_KEY, side_id=["query_id"])
     return join.run(paired, usable(queries, "query_id", size=size))

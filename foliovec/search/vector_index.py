@@ -1,28 +1,33 @@
 """An inverted-file index of pooled vectors: a search reads only the cells near its query."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import packed
-from foliovec.scaling.joins import scan_filter
+from foliovec.scaling.joins import lookup_join, scan_filter
 from foliovec.scaling.sizes import spread
-from foliovec.schemas import POINT_KEY, VECTOR_SIZE
+from foliovec.schemas import DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
+from foliovec.search import cosine
 from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
-from foliovec.search.cosine import DEFAULT_DEPTH, cosine_scorer, query_vectors, searchable
-from foliovec.search.ranking import Ranking, by_falling_score
+from foliovec.search.cosine import DEFAULT_DEPTH, FILTERED_FIELDS, FILTERS
 from foliovec.storage.collections import shelf_of
 from foliovec.storage.tables import KeyedTable
 from foliovec.storage.workspace import materialize, temporary_tables
 
-_ENTRIES = "collection_name string, point_id string, cell bigint, vector binary"
+_PAYLOAD = (*FILTERED_FIELDS, "page_number")
+_ENTRIES = (
+    "collection_name string, point_id string, cell bigint, vector binary, "
+    "file_type string, document_id string, page_number int"
+)
 _FEWEST_PROBES = 8
 _STRAGGLERS = 0.05
 
 
 class VectorIndex:
-    """A stored tree of cells, and the points filed by cell with their full-precision vectors."""
+    """A stored tree of cells, and the points filed by cell with their vectors and payload."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tree = CellTree.open(spark, f"{folder}/cells")
@@ -36,7 +41,7 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index all collections of `points` in a new folder."""
         with temporary_tables(points.sparkSession):
-            vectors = materialize(packed_vectors(spread(points), size=size), "vectors")
+            vectors = materialize(packed_vectors(spread(points), *_PAYLOAD, size=size), "vectors")
             CellTree.train(vectors, f"{folder}/cells", size, fanout)
             index = cls(points.sparkSession, folder)
             index.entries.commit(add=index._filed(vectors))
@@ -47,7 +52,7 @@ class VectorIndex:
 
         The cells stay as they are, so this costs only as much as the change.
         """
-        filed = self._filed(packed_vectors(add, size=self.size))
+        filed = self._filed(packed_vectors(add, *_PAYLOAD, size=self.size))
         self.entries.commit(filed, remove.select(POINT_KEY), label)
 
     def search(
@@ -59,33 +64,59 @@ class VectorIndex:
         search widens, if need be to all cells, for a query that finds too few points, and for all
         queries if their remoter cells still yield more than a few of the hits.
         """
-        probes = probes or max(_FEWEST_PROBES, math.isqrt(self.tree.most_cells))
-        wanted = F.lit(depth).alias("depth")
-        asked = query_vectors(queries, "collection_name", wanted, size=self.size)
-        hits = self._search_until_sure(asked, probes)
-        return by_falling_score(hits, ["query_id"], ["point_id"], depth)
+        unfiltered = (F.lit(None).cast("string").alias(name) for name in FILTERS)
+        asked = self._asked(queries, F.lit(depth).alias("depth"), *unfiltered)
+        hits = self._search_until_sure(asked, probes or default_probes(self.tree))
+        return _ranked(hits).drop("document_id", "page_number")
+
+    def saved_searches(self, queries: DataFrame) -> DataFrame:
+        """Like `search`, for each query's `top_k` among the points that meet its filters.
+
+        A document's points lie in any cell, so a query for one is answered exactly from those.
+        """
+        asked = self._asked(queries, cosine.saved_depth(), *FILTERS).where("depth > 0")
+        of_document = asked.withColumn("document_id", F.col("filter_document_id"))
+        of_document = of_document.dropna(subset="document_id")
+        exact = self._rank(of_document, DOCUMENT_KEY)
+        others, probes = asked.where("filter_document_id IS NULL"), default_probes(self.tree)
+        return _ranked(exact.unionByName(self._search_until_sure(others, probes)))
+
+    def entries_of(self, wanted: DataFrame) -> DataFrame:
+        """The entries that agree with a row of `wanted`; no other is passed on from the scan."""
+        nearby = self.entries.read().where(scan_filter(wanted, *wanted.columns))
+        return lookup_join(nearby, wanted.distinct(), wanted.columns, "left_semi", ["point_id"])
+
+    def _asked(self, queries: DataFrame, *columns: Column | str) -> DataFrame:
+        return cosine.query_vectors(queries, "collection_name", *columns, size=self.size)
+
+    def _rank(self, asked: DataFrame, on: Sequence[str]) -> DataFrame:
+        scorer = cosine.cosine_scorer(self.size, FILTERED_FIELDS)
+        shown = ["document_id", "page_number", "cell"]
+        ranking = cosine.filtered_ranking(scorer, on=on, carry=shown)
+        return ranking.search(self.entries_of(asked.select(on)), asked)
 
     def _search_until_sure(self, asked: DataFrame, probes: int) -> DataFrame:
         routed = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
         probing = routed.select(*asked.columns, F.explode("cells").alias("cell"))
-        nearby = self.entries.read().where(scan_filter(probing, "cell"))
-        ranking = Ranking(cosine_scorer(self.size), ["point_id"], on=CELL_KEY, carry=["cell"])
-        hits = materialize(ranking.search(nearby, probing), "hits")
+        hits = materialize(self._rank(probing, CELL_KEY), "hits")
 
+        # A filter thins out the cells, so queries with and without one are judged apart.
         with_unread_cells = routed.where(F.size("cells") == probes)
         tallies = (
             with_unread_cells.join(hits, "query_id", "left")
-            .groupBy("query_id")
+            .groupBy("query_id", F.isnotnull("filter_file_type").alias("is_filtered"))
             .agg(
                 F.expr("count(point_id) < max(depth) AS is_short"),
-                F.expr(f"avg(int(array_position(cells, cell) > {probes / 2})) AS remote_share"),
+                F.expr(f"count_if(array_position(cells, cell) > {probes / 2}) AS remote"),
+                F.count("point_id").alias("found"),
             )
         )
-        any_short, remote_share = tallies.agg(F.bool_or("is_short"), F.avg("remote_share")).first()
-        all_in_doubt = (remote_share or 0) > _STRAGGLERS
-        if not (any_short or all_in_doubt):
+        in_doubt = F.sum("remote") > _STRAGGLERS * F.sum("found")
+        kinds = tallies.groupBy("is_filtered").agg(in_doubt, F.bool_or("is_short")).collect()
+        if not any(doubted or is_short for _, doubted, is_short in kinds):
             return hits
-        doubtful = tallies if all_in_doubt else tallies.where("is_short")
+        is_doubted = F.col("is_filtered").isin([kind for kind, doubted, _ in kinds if doubted])
+        doubtful = tallies.where(is_doubted | F.col("is_short"))
         again = routed.select(asked.columns).join(doubtful, "query_id", "left_semi")
         settled = hits.join(doubtful, "query_id", "left_anti")
         return settled.unionByName(self._search_until_sure(again, 4 * probes))
@@ -98,4 +129,16 @@ class VectorIndex:
 
 def packed_vectors(points: DataFrame, *columns: str, size: int = VECTOR_SIZE) -> DataFrame:
     """The searchable points, with their vectors packed for cheap storage and shuffling."""
-    return searchable(points, *columns, size=size).withColumn("vector", packed("vector", size))
+    usable = cosine.searchable(points, *columns, size=size)
+    return usable.withColumn("vector", packed("vector", size))
+
+
+def default_probes(tree: CellTree) -> int:
+    """How many cells a search reads at first."""
+    return max(_FEWEST_PROBES, math.isqrt(tree.most_cells))
+
+
+def _ranked(hits: DataFrame) -> DataFrame:
+    """Number each query's hits by their score as it is."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "point_id"))
+    return hits.withColumn("hit_rank", place).drop("cell")

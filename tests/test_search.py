@@ -3,16 +3,28 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from foliovec.functions.arrays import from_matrices, to_rows, unit_rows
+from foliovec.plans import reports, sql
 from foliovec.plans import search as jobs
-from foliovec.plans import sql
 from foliovec.search import cosine, tokens
 from foliovec.search.neighbours import similar_pages
 from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from tests.brute_force import as_matrix, direction
-from tests.helpers import frame, load, physical_plan, rows_of, run_sql, running, values
+from tests.helpers import (
+    deliver,
+    frame,
+    load,
+    physical_plan,
+    rows_of,
+    run_sql,
+    running,
+    shuffled_rows,
+    values,
+)
 
 
 def assert_close_to_exact(hits, truth, query, item, depth, all_places=True):
@@ -23,7 +35,8 @@ def assert_close_to_exact(hits, truth, query, item, depth, all_places=True):
     assert set(found) <= set(truth)
     right = places = 0
     for key, scores in truth.items():
-        best = sorted(scores.values(), reverse=True)[:depth]
+        wanted = depth[key] if isinstance(depth, dict) else depth
+        best = sorted(scores.values(), reverse=True)[:wanted]
         items = [tuple(hit[name] for name in item) for hit in found[key]]
         reported = [hit["score"] for hit in found[key]]
         assert len(set(items)) == len(items) <= len(best)
@@ -146,15 +159,6 @@ def topical_vectors(count, seed):
     return topics[rng.integers(40, size=count)] + 0.5 * rng.normal(size=(count, 128))
 
 
-@pytest.fixture(params=["all cells at once", "down the tree"])
-def either_routing(request, spark):
-    if request.param == "down the tree":
-        spark.conf.set("spark.foliovec.flatCells", "0")
-    yield
-    spark.conf.unset("spark.foliovec.flatCells")
-
-
-@pytest.mark.usefixtures("either_routing")
 def test_a_deep_index_is_reopened_updated_and_searched(spark, tmp_path):
     points = points_of(topical_vectors(3000, seed=1))
     VectorIndex.build(frame(spark, "points", points), str(tmp_path), fanout=4)
@@ -191,7 +195,6 @@ def test_neighbour_search_widens_when_vectors_form_no_clusters(spark):
     check_neighbours(similar_pages(frame(spark, "points", points)), points)
 
 
-@pytest.mark.usefixtures("either_routing")
 def test_neighbours_with_a_dominant_blank_page_and_a_dominant_document(spark):
     vectors = topical_vectors(1500, seed=1)
     vectors[::3] = 1
@@ -219,3 +222,96 @@ def test_queries_beyond_the_broadcast_limit_are_joined_in_tiles(spark, awkward_d
     plan = physical_plan(jobs.knn_join(spark, awkward_dir))
     assert "FlatMapCoGroupsInArrow" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@running("filtered_ann_search")
+def test_filtered_ann_search(result, data_dir):
+    collections, fields = by_collection(load(data_dir, "points")), ("file_type", "document_id")
+    truths, depths = {True: {}, False: {}}, {}
+    for query in load(data_dir, "search_queries"):
+        if (asked := direction(query["embeddings"])) is not None:
+            key, filters = (query["query_id"],), {f: query[f"filter_{f}"] for f in fields}
+            depths[key] = 10 if query["top_k"] is None else max(query["top_k"], 0)
+            truths[set(filters.values()) == {None}][key] = {
+                (point["point_id"], point["document_id"], point["page_number"]): asked @ vector
+                for point, vector in collections[query["collection_name"]]
+                if all(value in (None, point[field]) for field, value in filters.items())
+            }
+    assert {(hit["query_id"],) for hit in result} <= depths.keys()
+    for truth in truths.values():
+        hits = [hit for hit in result if (hit["query_id"],) in truth]
+        item = ["point_id", "document_id", "page_number"]
+        assert_close_to_exact(hits, truth, ["query_id"], item, depths)
+
+
+def test_only_probed_cells_leave_the_scan_however_many_are_probed(spark, tmp_path):
+    points = points_of(topical_vectors(600, seed=1)) + points_of(topical_vectors(600, 2), "other")
+    index = VectorIndex.build(frame(spark, "points", points), str(tmp_path))
+    probed = spark.range(0, 6000, 2).selectExpr("id AS cell", "'main' AS collection_name")
+    expected = index.entries.read().where("cell % 2 = 0 AND collection_name = 'main'")
+    key = "collection_name", "point_id"
+    assert values(index.entries_of(probed), *key) == values(expected, *key) != []
+
+
+def test_a_centroid_is_the_mean_direction_of_all_its_vectors(spark, tmp_path):
+    vectors = np.float32(topical_vectors(64, seed=1))
+    index = VectorIndex.build(frame(spark, "points", points_of(vectors)), str(tmp_path))
+    (centroid,) = to_rows(index.tree.levels[0].toArrow()["centroids"], 128)
+    assert centroid == pytest.approx(direction(unit_rows(vectors)), abs=1e-6)
+
+
+def test_few_full_size_pages_are_scored_in_full(spark, tmp_path, monkeypatch):
+    def tokens_about(topic, count):
+        noisy = words[topic, rng.integers(24, size=count)] + 0.5 * rng.normal(size=(count, 16))
+        return np.float32(unit_rows(noisy))
+
+    def recording(pairs, *arguments):
+        scored.append(pairs.count())
+        return tokens.score_pairs(pairs, *arguments)
+
+    rng, scored = np.random.default_rng(0), []
+    words = rng.normal(size=(20, 24, 16))
+    matrices = [tokens_about(n % 20, 1024) for n in range(400)]
+    asked = [tokens_about(n, 12) for n in range(8)]
+    pages = {"run_id": range(400), "embeddings": from_matrices(matrices)}
+    pages = spark.createDataFrame(pa.table(pages)).selectExpr("*", "1 AS page_number")
+    queries = pa.table({"query_id": range(8), "embeddings": from_matrices(asked)})
+    index = TokenIndex.build(pages, str(tmp_path), size=16)
+    monkeypatch.setattr("foliovec.search.token_index.score_pairs", recording)
+    monkeypatch.delattr(TokenIndex, "_exact")
+    hits = index.search(spark.createDataFrame(queries))
+    truth = {
+        (q,): {(n, 1): (np.float64(query) @ m.T).max(axis=1).sum() for n, m in enumerate(matrices)}
+        for q, query in enumerate(asked)
+    }
+    assert_close_to_exact(hits, truth, ["query_id"], ["run_id", "page_number"], 10)
+    assert sum(scored) <= len(asked) * len(matrices) / 4
+
+
+def test_a_task_shuffles_only_its_best_hits_however_small_its_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    points, queries = points_of(topical_vectors(400, seed=1)), queries_of(topical_vectors(5, 2))
+    in_two_tasks = frame(session, "points", points).coalesce(2)
+    hits = cosine.nearest_pages(in_two_tasks, frame(session, "search_queries", queries))
+    check_cosine_hits([hit.asDict() for hit in hits.collect()], points, queries)
+    assert max(shuffled_rows(hits)) <= 2 * len(queries) * 10
+
+
+@pytest.mark.parametrize("job", [jobs.cosine_topk, jobs.search_documents, reports.match_payload])
+def test_searched_collections_are_pushed_into_the_scan(spark, sample_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "9999")
+    plan = physical_plan(job(session, sample_dir))
+    scans = [line for line in plan.splitlines() if "/points." in line]
+    assert scans and all("In(collection_name" in scan for scan in scans)
+
+
+def test_typed_questions_find_pages_by_a_rare_word_of_their_names(spark, tmp_path):
+    points = points_of(np.random.default_rng(0).normal(size=(200, 128)))
+    for number, point in enumerate(points):
+        point["filename"] = "Öl-Preis.pdf" if number == 77 else f"report_{number // 2}.pdf"
+    deliver(tmp_path, "points", points)
+    deliver(tmp_path, "page_matrices", [])
+    hits = jobs.search_by_text(spark, str(tmp_path), ["Wo steht der ÖL preis?", "unknown", ""])
+    assert values(hits.where("hit_rank = 1"), "query_id", "document_id") == [(0, "77")]
