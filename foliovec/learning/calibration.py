@@ -98,8 +98,8 @@ def _minimise(log_loss: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
         weights, lowest = trial, penalised
         step = np.linalg.solve(curvature.reshape(3, 3) + _PENALTY, gradient + _PENALTY @ trial)
         if np.abs(step).max() < _SETTLED_STEP:
-            break
-    return weights - step
+            return weights - step
+    raise ArithmeticError(f"The fit has not settled after {_MOST_STEPS} steps")
 
 
 def _log_loss(weights: np.ndarray, rows: pa.Table | pa.RecordBatch) -> np.ndarray:

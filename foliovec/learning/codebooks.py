@@ -11,9 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import from_rows, packed, to_rows, unit_rows
 from foliovec.learning import lloyd
+from foliovec.scaling.ordering import best_distinct
 from foliovec.scaling.sizes import bounded_sample, spread
 from foliovec.scaling.sums import sum_over_batches
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
@@ -22,7 +24,9 @@ from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.workspace import materialize, temporary_tables, write_table
 
 _SAMPLE_SIZE = 6000
-_MOST_PASSES = 50
+_MOST_PASSES = 200
+# A vector that is this close to its centre differs from it by rounding alone.
+_NO_ERROR = 1e-12
 
 
 @dataclass(frozen=True)
@@ -115,19 +119,44 @@ def _learn_and_encode(
 
 def _settle(vectors: DataFrame, centres: np.ndarray, unsettled: float) -> Codebooks:
     """Run Lloyd's algorithm until few codes would change if the centres moved to their means."""
-    means, _ = _one_pass(vectors, centres, None)
+    means, _, is_empty = _one_pass(vectors, centres, None)
     for _ in range(_MOST_PASSES):
-        next_means, moved = _one_pass(vectors, means, centres)
-        if moved <= unsettled:
-            break
+        is_reseeded = is_empty.any() and _reseed(vectors, means, is_empty)
+        next_means, moved, is_empty = _one_pass(vectors, means, centres)
+        if moved <= unsettled and not is_reseeded:
+            return Codebooks(centres, means)
         centres, means = means, next_means
-    return Codebooks(centres, means)
+    raise ArithmeticError(f"The centres have not settled after {_MOST_PASSES} passes")
+
+
+def _reseed(vectors: DataFrame, centres: np.ndarray, is_empty: np.ndarray) -> bool:
+    """Move empty `centres` onto the worst-served of all vectors; tell whether any was moved."""
+    wanted = is_empty.sum(axis=1)
+
+    def worst_served(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = _in_slices(batch["vector"], centres)
+            for book in np.flatnonzero(wanted):
+                part = np.unique(parts[book], axis=0)
+                nearest = centres[book][lloyd.nearest_centres(part, centres[book])]
+                errors = np.square(part - nearest).sum(axis=1)
+                worst = np.argsort(-errors)[: wanted[book]]
+                columns = [np.full(len(worst), book), errors[worst], from_rows(part[worst])]
+                yield pa.record_batch(columns, names=["book", "error", "part"])
+
+    offers = vectors.mapInArrow(worst_served, "book bigint, error double, part array<double>")
+    offers = offers.where(F.col("error") > _NO_ERROR).dropDuplicates(["book", "part"])
+    most = F.lit(wanted.tolist())[F.col("book").cast("int")]
+    chosen = best_distinct(offers, ["book"], ["part"], [F.desc("error"), "part"], most).collect()
+    for seed in chosen:
+        centres[seed.book, np.flatnonzero(is_empty[seed.book])[seed.place - 1]] = seed.part
+    return bool(chosen)
 
 
 def _one_pass(
     vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float]:
-    """The mean of each centre's members, and the share of codes that differ under `previous`."""
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The centres' means, the share of codes that differ under `previous`, the empty centres."""
     slices, count, width = centres.shape
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
@@ -140,7 +169,7 @@ def _one_pass(
     totals = sum_over_batches(vectors, summarize, (slices, count, width + 2))
     sums, members, moved = np.split(totals, [width, width + 1], axis=2)
     means = np.where(members > 0, sums / np.maximum(members, 1), centres)
-    return means, moved.sum() / max(members.sum(), 1)
+    return means, moved.sum() / max(members.sum(), 1), members[:, :, 0] == 0
 
 
 def _in_slices(column: pa.Array, centres: np.ndarray) -> np.ndarray:

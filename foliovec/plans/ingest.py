@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliovec.learning.patches import fit_patch_encoder
+from foliovec.media.encoders import Encoder
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import changes, ingest, intake, scans
 from foliovec.plans.setup import blank_store, empty_collections, restored_store
@@ -43,6 +45,19 @@ def ingest_mixed_uploads(
     return store.points().selectExpr("source_id AS upload_id", *POINT_KEY, *PAYLOAD, "vector")
 
 
+def ingest_with_trained_model(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
+    """Ingest all uploads with the caller's trained `encoder`; return the stored points.
+
+    Without one, a patch encoder is first trained on the folder's `page_rasters`.
+    """
+    encoder = encoder or fit_patch_encoder(read_table(spark, data_dir, "page_rasters"))
+    store = empty_collections(spark, data_dir)
+    ingest.ingest(store, read_table(spark, data_dir, "uploads"), Toolkit(encoder=encoder))
+    return store.points().selectExpr("source_id AS upload_id", *POINT_KEY, *PAYLOAD, "vector")
+
+
 def ingest_scanned_pages(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:

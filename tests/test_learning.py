@@ -12,7 +12,7 @@ from foliovec.learning.codebooks import Codebooks, cluster_pages
 from foliovec.learning.linear import LinearMap, principal_components
 from foliovec.learning.migration import align_encoders
 from tests.brute_force import as_matrix, direction, unit
-from tests.helpers import assert_same_rows, at, by_key, frame, load, running, values
+from tests.helpers import assert_same_rows, at, by_key, frame, load, rows_of, running, values
 
 EXAMPLES = "relevant boolean, token_score double, pooled_score double"
 
@@ -190,3 +190,15 @@ def test_alignment_predicts_pages_that_the_new_encoder_never_saw(spark, tmp_path
     assert len(mapped) == 300
     assert all(unit(old[n] @ rotation) @ mapped[n]["vector"] > 0.99 for n in range(200, 300))
     assert np.allclose(LinearMap.load(spark, str(tmp_path / "model")).weights, rotation, atol=0.01)
+
+
+def test_clusters_that_the_sample_misses_are_seeded_from_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foliovec.learning.codebooks._SAMPLE_SIZE", 3)
+    vectors = [[1.0, 0.0, 0.0]] * 300 + [[0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    points = frame(spark, "points", [("main", f"{n}", vector) for n, vector in enumerate(vectors)])
+    clustered = rows_of(cluster_pages(points, str(tmp_path / "settled"), clusters=4, size=3))
+    assert len(set(values(clustered, "cluster_id"))) == 3
+    assert max(values(clustered, "squared_distance")) < 1e-12
+    monkeypatch.setattr("foliovec.learning.codebooks._MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        cluster_pages(points, str(tmp_path / "unsettled"), clusters=4, size=3)
