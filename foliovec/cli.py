@@ -16,7 +16,7 @@ from foliovec.plans import all_jobs
 from foliovec.search.questions import answer_questions
 from foliovec.session import build_session, prepare_session
 from foliovec.sources.folders import list_folder, read_files, stream_folder
-from foliovec.storage.collections import CollectionStore
+from foliovec.storage.collections import CountedStore
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import temporary_tables
 from foliovec.streaming.folders import start_extraction
@@ -26,7 +26,7 @@ Options = argparse.Namespace
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Store the PDFs and images of a folder in a collection, and answer for each file."""
-    store = CollectionStore(spark, options.store)
+    store = CountedStore(spark, options.store, options.buckets)
     files = list_folder(spark, options.folder, recursive=True)
     uploads = intake.files_as_uploads(files, options.collection, options.ingest_id)
     uploads = uploads.withColumn("document_id", F.lit(options.document_id).cast("string"))
@@ -53,35 +53,41 @@ def _watch(spark: SparkSession, options: Options) -> DataFrame:
 
 def _documents(spark: SparkSession, options: Options) -> DataFrame:
     """List the stored documents."""
-    return catalog.list_documents(CollectionStore(spark, options.store).points())
+    return catalog.list_documents(CountedStore(spark, options.store).points())
 
 
 def _stats(spark: SparkSession, options: Options) -> DataFrame:
-    """Count the vectors of each collection."""
-    store = CollectionStore(spark, options.store)
-    return catalog.collection_stats(store.collections(), store.points())
+    """Tell the number of vectors of each collection."""
+    return catalog.stored_stats(CountedStore(spark, options.store))
+
+
+def _scroll(spark: SparkSession, options: Options) -> DataFrame:
+    """Fetch one batch of a collection's points in id order, without their vectors."""
+    points = CountedStore(spark, options.store).points(options.collection)
+    return catalog.scroll(points, options.collection, options.limit, options.after)
 
 
 def _delete(spark: SparkSession, options: Options) -> DataFrame:
     """Remove documents from a collection."""
     ids = _column(spark, "document_id", options.document_ids)
     documents = ids.withColumn("collection_name", F.lit(options.collection))
-    CollectionStore(spark, options.store).delete_documents(documents)
+    CountedStore(spark, options.store).delete_documents(documents)
     return ids.select(F.format_string(changes.DELETED, "document_id").alias("message"))
 
 
 def _search(spark: SparkSession, options: Options) -> DataFrame:
     """Find the pages of a collection that answer typed questions."""
-    points = CollectionStore(spark, options.store).points(options.collection)
+    points = CountedStore(spark, options.store).points(options.collection)
     numbered = {"query_id": range(len(options.questions)), "question": options.questions}
     questions = spark.createDataFrame(pa.table(numbered))
-    hits = answer_questions(questions, _tools(options).encoder, points)
+    encoder = _tools(options).encoder if options.checkpoint or options.onnx else None
+    hits = answer_questions(questions, encoder, points)
     return hits.orderBy("query_id", "hit_rank")
 
 
 def _compact(spark: SparkSession, options: Options) -> DataFrame:
-    """Rewrite a store without its removed points, and list the folders it no longer needs."""
-    return _column(spark, "superseded", CollectionStore(spark, options.store).compact())
+    """Rewrite a store's changed buckets, and list the folders it no longer needs."""
+    return _column(spark, "superseded", CountedStore(spark, options.store).compact())
 
 
 def _run(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,14 +119,15 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
         return added
 
-    def with_model(added: argparse.ArgumentParser, required: bool = False):
-        model = added.add_mutually_exclusive_group(required=required)
+    def with_model(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        model = added.add_mutually_exclusive_group()
         model.add_argument("--checkpoint", help="a `transformers` page retrieval model")
         model.add_argument("--onnx", metavar="FOLDER", help="a model exported to ONNX")
         return added
 
     ingesting = with_model(command(_ingest, "store", "collection", "folder"))
     ingesting.add_argument("--document-id", help="store all files under this id")
+    ingesting.add_argument("--buckets", type=int, default=16, help="per collection of a new store")
     ingesting.add_argument(
         "--ingest-id", default=uuid.uuid4().hex, help="repeat it to resume without adding twice"
     )
@@ -129,8 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     command(_documents, "store")
     command(_stats, "store")
+    scrolling = command(_scroll, "store", "collection")
+    scrolling.add_argument("--limit", type=int, default=catalog.SCROLL_BATCH)
+    scrolling.add_argument("--after", metavar="POINT_ID", help="the last id of the batch before")
     command(_delete, "store", "collection").add_argument("document_ids", nargs="+")
-    searching = with_model(command(_search, "store", "collection"), required=True)
+    searching = with_model(command(_search, "store", "collection"))
     searching.add_argument("questions", nargs="+")
     command(_compact, "store")
     running = command(_run)

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from foliovec.learning import calibration, codebooks, linear, migration
 from foliovec.operators import vectors
-from foliovec.plans.setup import MAIN_COLLECTION
+from foliovec.plans.setup import MAIN_COLLECTION, NEW_ENCODER, OLD_ENCODER
 from foliovec.search.cosine import searchable
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder, write_table
 
-OLD_ENCODER = "enc-a"
-NEW_ENCODER = "enc-b"
-
 
 def quantize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every finite vector at one byte per value."""

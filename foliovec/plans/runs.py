@@ -1,11 +1,13 @@
 """Jobs over ready encoder output, the table `page_matrices`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliovec.functions.matrices import stats_columns
-from foliovec.operators import runs
-from foliovec.plans.setup import MAIN_COLLECTION, blank_store
-from foliovec.schemas import PAGE_KEY, PAYLOAD
+from foliovec.operators import reencoding, runs
+from foliovec.plans.setup import MAIN_COLLECTION, NEW_ENCODER, OLD_ENCODER, blank_store
+from foliovec.scaling.joins import lookup_join
+from foliovec.schemas import PAGE_KEY, PAYLOAD, VECTOR_SIZE
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder
 
@@ -48,3 +50,42 @@ def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
     store = blank_store(spark)
     runs.store_runs(store, MAIN_COLLECTION, read_table(spark, data_dir, "page_matrices"))
     return store.points().selectExpr("source_id AS run_id", "point_id", "vector", *PAYLOAD)
+
+
+def guard_collection_encoder(
+    spark: SparkSession, data_dir: str, encoder: str = OLD_ENCODER
+) -> DataFrame:
+    """Offer every run to a collection that belongs to `encoder`; tell what became of each."""
+    store = blank_store(spark)
+    store.require(MAIN_COLLECTION, encoder=encoder)
+    runs.store_runs(store, MAIN_COLLECTION, read_table(spark, data_dir, "page_matrices"))
+    stored = store.points().groupBy(F.col("source_id").alias("run_id"))
+    outcomes = stored.agg(
+        F.lit("stored").alias("status"),
+        F.count("*").alias("stored_points"),
+        F.max_by("vector", "page_number").alias("last_vector"),
+    )
+    for status, table in (("wrong_encoder", runs.foreign_runs), ("bad_page", runs.refused_runs)):
+        refused = table(store).read().select("run_id", F.lit(status), F.lit(0), F.lit(None))
+        outcomes = outcomes.union(refused)
+    recorded = F.lit(store.require(MAIN_COLLECTION)).alias("collection_encoder")
+    return outcomes.select("run_id", "status", recorded, "stored_points", "last_vector")
+
+
+def migrate_encoder(
+    spark: SparkSession, data_dir: str, older: str = OLD_ENCODER, newer: str = NEW_ENCODER
+) -> DataFrame:
+    """Move each file that the newer encoder has done to its collection; return both collections.
+
+    A page's `state` is 'pending' in the old one, and 'migrated' or 'added' in the new.
+    """
+    store = blank_store(spark)
+    whole = reencoding.newest_whole_runs(read_table(spark, data_dir, "page_matrices"))
+    reencoding.replace_files(store, older, older, whole, VECTOR_SIZE)
+    reencoding.migrate(store, source=older, target=newer, encoder=newer, runs=whole)
+    moved = reencoding.moved_files(store).read().selectExpr(*reencoding.FILE, "'migrated' AS state")
+    points = lookup_join(store.points(), moved, reencoding.FILE, "left", spread_by=["point_id"])
+    points = lookup_join(points, store.settings(), ["collection_name"], "inner", ["point_id"])
+    state = F.when(F.col("encoder") == older, "pending").otherwise(F.expr("nvl(state, 'added')"))
+    run = F.col("source_id").alias("run_id"), "encoder"
+    return points.select(*reencoding.FILE, "page_number", *run, state.alias("state"), "vector")

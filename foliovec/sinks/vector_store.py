@@ -4,6 +4,7 @@ import io
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,11 +30,11 @@ class StoreClient(Protocol):
         """Insert or replace `points` (`point_id`, `vector` and the payload) by their ids."""
 
 
-def connect_with_retries(
-    connect: Callable[[], StoreClient],
+def connect_with_retries[Client](
+    connect: Callable[[], Client],
     attempts: int = CONNECT_ATTEMPTS,
     pause: float = CONNECT_PAUSE_SECONDS,
-) -> StoreClient:
+) -> Client:
     """Call `connect` until it succeeds; the error of the last attempt is raised."""
     for _ in range(attempts - 1):
         try:
@@ -43,6 +44,17 @@ def connect_with_retries(
     return connect()
 
 
+@contextmanager
+def connected[Client](connect: Callable[[], Client], pause: float) -> Iterator[Client]:
+    """Connect with retries, and close the client afterwards if it can be closed."""
+    client = connect_with_retries(connect, pause=pause)
+    try:
+        yield client
+    finally:
+        if hasattr(client, "close"):
+            client.close()
+
+
 def publish(
     points: DataFrame,
     connect: Callable[[], StoreClient],
@@ -57,8 +69,7 @@ def publish(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = connect_with_retries(connect, pause=pause)
-        try:
+        with connected(connect, pause) as client:
             for batch in batches:
                 table = pa.Table.from_batches([batch])
                 for group in group_rows(table, ["collection_name"]).to_pylist():
@@ -67,9 +78,6 @@ def publish(
                         chunk = table.take(rows[start : start + batch_size])
                         client.upsert(name, chunk.drop_columns("collection_name"))
                         yield pa.record_batch({"collection_name": [name], "sent": [len(chunk)]})
-        finally:
-            if hasattr(client, "close"):
-                client.close()
 
     outgoing = points.select(*POINT_KEY, "vector", *PAYLOAD)
     sent = outgoing.mapInArrow(send, "collection_name string, sent bigint")
