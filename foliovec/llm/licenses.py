@@ -128,7 +128,7 @@ def _best_matches(notices: DataFrame, vectors: DataFrame, threshold: float) -> D
 
 
 def _inherited(own: DataFrame) -> DataFrame:
-    """Per directory under a licence file: the licence, score and path of the nearest, as `above`."""
+    """Per directory under a licence file: the nearest one's licence, score and path, `above`."""
     finding = "min_by(struct(license, score, path), struct(-nvl(overlap, 0), license, path))"
     licensed = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     licensed = licensed.agg(F.expr(finding).alias("above"))

@@ -50,8 +50,8 @@ def test_parts_of_tricky_texts_join_to_the_ids_of_the_whole(vocabulary, library)
     for part_bytes in (1, 7, 50):
         text = "".join(generator.choice(PIECES, 20_000))
         parts = split_text(vocabulary, text.encode(), part_bytes)
-        assert len(parts) > 100
-        assert encode_texts(vocabulary, pa.array(parts)).flatten().to_pylist() == ids_of(library, text)
+        joined = encode_texts(vocabulary, pa.array(parts)).flatten()
+        assert len(parts) > 100 and joined.to_pylist() == ids_of(library, text)
 
 
 def test_long_fragments_without_a_forced_cut(vocabulary, library):
@@ -66,7 +66,8 @@ def test_sample_documents_match_the_library(spark, sample_dir, library):
     for doc in table(sample_dir, "documents"):
         ids = ids_of(library, doc["text"])
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
-        truth.append((doc["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
+        digests = sha256(packed).hexdigest(), sha256(decoded).hexdigest()
+        truth.append((doc["doc_id"], len(ids), *digests))
     assert sorted(queries.tokenize_documents(spark, sample_dir).collect()) == sorted(truth)
 
 
@@ -82,7 +83,8 @@ def test_odd_and_long_rows_round_trip(spark, library):
 
 def test_decoding_of_broken_sequences(spark, library):
     cut_off = ids_of(library, "a 日")[:-1]
-    lists = spark.createDataFrame([(None,), ([64, None, -1, 99_999],), (cut_off,)], "ids array<int>")
+    rows = [(None,), ([64, None, -1, 99_999],), (cut_off,)]
+    lists = spark.createDataFrame(rows, "ids array<int>")
     decoded = lists.select(queries.default_codec(spark).decode("ids")).collect()
     assert decoded == [("",), ("a",), (library.decode(cut_off),)]
 

@@ -48,7 +48,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     base = random_directions(500)
     vectors = np.vstack([base, at_cosine(base, 0.9301, 1), at_cosine(base, 0.9299, 2)])
     rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
-    links = [row.n_links for row in sorted(near_duplicates(spark.createDataFrame(rows, VECTORS)).collect())]
+    found = near_duplicates(spark.createDataFrame(rows, VECTORS)).collect()
+    links = [row.n_links for row in sorted(found)]
     assert np.mean(links[:1000]) >= 0.97 and max(links) == 1 and not any(links[1000:])
 
 
@@ -71,7 +72,7 @@ def test_each_link_of_a_crowd_is_counted_once(spark, block_rows):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 100)]
-    rows += [(1, [1.0, 0.0], 1), (2, [3e38, 1e37], 1), (2, [3e38, 1e37], 1), (None, [1e-40, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1), *[(2, [3e38, 1e37], 1)] * 2, (None, [1e-40, 0.0], 1)]
     rows += [(3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0], 1)]
     vectors = with_clashes(spark.createDataFrame(rows, VECTORS), "node", "content", "n_links")
     alone = [(number, 0, number) for number in (3, 4, 5, 6, *range(100, 114))]

@@ -32,11 +32,11 @@ def test_every_wording_is_told_from_the_others_wherever_it_stands(spark):
         for text, mark in zip(texts, ["#", " *", "//", "--"], strict=False)
         if len(text) > 100
     ]
-    cases += [("a.txt", f"{prose(1, 99)}\n{t}", name) for name in TEMPLATES for t in TEMPLATES[name]]
+    cases += [("a", f"{prose(1, 99)}\n{t}", name) for name in TEMPLATES for t in TEMPLATES[name]]
     cases += [
         ("b.txt", "Released under the MIT License.\nText.", "MIT"),
         ("c.txt", f"{prose(2, 100_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
-        ("d.txt", "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("d.txt", "It is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
         ("e.txt", "A driving license is needed, and permission to park under the bridge.", None),
         ("f.py", "# comment\n" * 50_000, None),
     ]

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
@@ -13,10 +14,11 @@ from tests.llm.texts import ODD_TEXTS, components, prose, simhash, table, with_c
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypatch):
     inputs = []
 
-    def recording(stage):
-        return lambda spark, docs, folder: inputs.append(docs.collect()) or stage(spark, docs, folder)
+    def recording(stage, spark, docs, folder):
+        inputs.append(docs.collect())
+        return stage(spark, docs, folder)
 
-    stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
+    stages = [(name, partial(recording, stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     tokens = corpus_pipeline.run(spark, sample_dir).collect()
     raw, good, distinct, different, mixed = inputs
@@ -40,7 +42,8 @@ def test_stages_take_odd_rows_extra_columns_and_empty_tables(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 30_000), prose(1, 30_000).upper(), prose(2, 50)]
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
     rows += [rows[-1], (None, prose(3, 50), "en", None, 0), (None, prose(4, 50), "en", None, 0)]
-    docs = with_clashes(spark.createDataFrame(rows, TABLES["documents"]), "id", "row", "step", "ids")
+    docs = spark.createDataFrame(rows, TABLES["documents"])
+    docs = with_clashes(docs, "id", "row", "step", "ids")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pq.write_table(pa.table({"doc_id": pa.array([], pa.int64())}), tmp_path / "labels.parquet")
 

@@ -53,7 +53,8 @@ def test_the_whole_text_counts_and_odd_rows_score(spark):
     good, junk = (lambda n: prose(n, 80)), (lambda n: prose(n, 80).replace(" ", "## "))
     rows = [(n, (good if n % 2 else junk)(n)) for n in range(60)]
     marks = [(n, n % 2) for n in range(60)] + [(1, 1), (60, None), (61, 7), (999, 0), (None, 1)]
-    docs = with_clashes(spark.createDataFrame([*rows, rows[0], (60, None)], DOCS), "label", "symbols")
+    rows += [rows[0], (60, None)]
+    docs = with_clashes(spark.createDataFrame(rows, DOCS), "label", "symbols")
     labels = spark.createDataFrame(marks, LABELS)
     model = fit_quality_model(docs, labels, sample_docs=40, steps=100)
     again = fit_quality_model(docs.repartition(3), labels, sample_docs=40, steps=100)

@@ -35,7 +35,8 @@ def test_sample_documents_fill_forty_even_shards(spark, sample_dir):
 
 
 def test_leaves_are_boxes_of_the_target_bytes_and_can_be_written(spark, tmp_path):
-    grid = spark.range(400).selectExpr("id AS doc_id", "5 AS size", "id % 20 AS x", "id DIV 20 AS y")
+    columns = "id AS doc_id", "5 AS size", "id % 20 AS x", "id DIV 20 AS y"
+    grid = spark.range(400).selectExpr(*columns)
     assignment = assign_shards(grid, ["x", grid["y"] * 1000], target_bytes=500)
     for members in by_shard(assignment.collect(), 4).values():
         assert len({(row.x // 10, row.y // 10) for row in members}) == 1
@@ -48,8 +49,10 @@ def test_a_hot_group_is_cut_and_odd_rows_are_kept(spark, as_if_large):
     rows = [(n, 10, 1.0, "hot", "same") for n in range(200)]
     rows += [(n, 1 + n % 19, float(n), f"s{n % 3}", f"g{n % 50}") for n in range(200, 400)]
     rows += [(400 + n, 10, x, None, None) for n, x in enumerate([None, nan, inf, -inf])]
-    rows += [rows[300], (None, 3, 0.0, "s0", None), (500, None, 2.0, "", ""), (501, -4, 2.0, "", "")]
-    frame = spark.createDataFrame(rows, "doc_id long, size int, x double, source string, copy string")
+    rows += [rows[300], (None, 3, 0.0, "s0", None)]
+    rows += [(500, None, 2.0, "", ""), (501, -4, 2.0, "", "")]
+    layout = "doc_id long, size int, x double, source string, copy string"
+    frame = spark.createDataFrame(rows, layout)
     frame = with_clashes(frame, "shard", "slot", "row", "keys", "axis_0")
     placed = assign_shards(frame, ["x", "source"], shards=5, group="copy").collect()
     assert sorted(repr(row[:5]) for row in placed) == sorted(map(repr, rows))

@@ -19,7 +19,8 @@ def test_every_way_to_flip_up_to_four_bits_keeps_a_shared_key():
     errors = [sum(chosen) for count in range(5) for chosen in combinations(bits, count)]
     for flips in np.array_split(np.array(errors, np.uint64).view(np.int64), 16):
         prints = np.random.default_rng(len(flips)).integers(-(2**63), 2**63, len(flips))
-        filed = [rows << 32 | keys for rows, keys in map(golay.bucket_keys, (prints, prints ^ flips))]
+        keyed = map(golay.bucket_keys, (prints, prints ^ flips))
+        filed = [rows << 32 | keys for rows, keys in keyed]
         both = np.sort(np.concatenate(filed))
         assert np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=len(flips)).all()
         assert np.diff(np.sort(filed[0])).all()
@@ -34,7 +35,8 @@ def test_unrelated_fingerprints_seldom_share_a_key():
 def test_sample_documents_match_brute_force(spark, sample_dir):
     truth = expected({doc["doc_id"]: doc["text"] for doc in table(sample_dir, "documents")})
     found = queries.simhash_duplicates(spark, sample_dir).collect()
-    assert sorted(found) == [(i, f"{bits:016x}", first) for i, (bits, first) in sorted(truth.items())]
+    in_hex = [(doc_id, f"{bits:016x}", first) for doc_id, (bits, first) in truth.items()]
+    assert sorted(found) == sorted(in_hex)
 
 
 def test_crowded_buckets_and_odd_rows(spark):

@@ -52,7 +52,8 @@ def test_templates_generalise_merge_and_reject_by_smoothed_purity(spark):
         "tiny.test/page": (ALLOW, "/*"),
         "unseen.test/ads/1.html": (ALLOW, "/*/*"),
     }
-    pages = spark.createDataFrame([(n, f"http://{url}", None) for n, url in enumerate(cases)], PAGES)
+    unlabelled = [(number, f"http://{url}", None) for number, url in enumerate(cases)]
+    pages = spark.createDataFrame(unlabelled, PAGES)
     judged = tree.judge(pages, [Rule("site.test", "/promo/1", ALLOW)]).orderBy("page_id")
     assert judged.select("verdict", "template").collect() == list(cases.values())
 
@@ -76,7 +77,7 @@ def test_odd_urls(spark, as_if_large):
         "http://a\nb.org/fr/\n//x",
         "http://deep.test" + "/a" * 20_000,
     ]
-    rows = [*((n, url, None) for n, url in enumerate(urls)), *[(None, "http://a.net/x", False)] * 40]
+    rows = [(n, url, None) for n, url in enumerate(urls)] + [(None, "http://a.net/x", False)] * 40
     pages = with_clashes(spark.createDataFrame(rows, PAGES), "host", "template", "verdict", "bad")
     judged = fit_path_tree(pages, max_depth=2).judge(pages, queries.URL_RULES).collect()
     truth = [(n, *by_rules(url)[:3], by_rules(url)[3] or ALLOW) for n, url, _ in rows]
