@@ -6,6 +6,7 @@ hits an entry, both texts are fetched through their locators and compared byte f
 digest collision cannot merge different texts. Every verdict goes to a ledger, exactly once.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.llm.corpus import text_or_empty
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import lookup_join, narrowed_to
 from foliovec.sources.tables import stream_parquet
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import (
@@ -57,7 +58,11 @@ class ExactDeduplicator:
         self._ledger = AppendTable(spark, f"{folder}/ledger", verdict)
 
     def start(self, interval: str | None = None, **options: str) -> StreamingQuery:
-        """Judge new files every `interval`, or until caught up; `options` go to the file source."""
+        """Judge new files every `interval`, or until caught up; `options` go to the file source.
+
+        A backlog is one batch by default, since each batch reopens the earlier files that it hits.
+        """
+        options = {"maxBytesPerTrigger": str(sys.maxsize)} | options
         arrivals = stream_parquet(self._spark, self._source, self._schema, **options).select(
             "doc_id", _locator(), self._digest(text_or_empty()).alias("digest")
         )
@@ -110,7 +115,7 @@ class ExactDeduplicator:
         stored = wanted.sparkSession.read.schema(self._schema).parquet(self._source)
         stored = stored.where(F.col("_metadata.file_path").isin(files))
         texts = stored.select(_locator(), text_or_empty().alias("text"))
-        return materialize(texts.join(wanted, "locator"), "texts")
+        return materialize(narrowed_to(texts, wanted, ["locator"]).join(wanted, "locator"), "texts")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
