@@ -20,11 +20,14 @@ from foliovec.scaling.joins import lookup_join
 from foliovec.storage.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"
+# Every built-in template has one of these words.
+CUE = "(?i)licen[cs]|rights reserved|permission|redistribution|public domain"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|lib))?\z"
-_CUE = "(?i)licen[cs]|rights reserved|permission|redistribution|public domain"
 # A run of comment lines, or any other line.
 _BLOCK = r"(?d)(?:[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++|.++"
+# A paragraph that is wrapped into short lines, as in a docstring.
+_WRAPPED = r"(?dm)(?:^.{1,120}+$\n?){2,}+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
 # Who holds the rights differs from file to file and says nothing about the licence.
 _HOLDER = r"(?:copyright|\(c\)|©)[ \t(c)©]*\d{4}[^.\n]*"
@@ -32,7 +35,10 @@ _WORD = "[a-z0-9]+"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.6
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    threshold: float = 0.6,
+    cue: str = CUE,
 ) -> DataFrame:
     """Judge `files` (`doc_id`, `path` with `/`, `text`) against the wordings of each licence.
 
@@ -41,6 +47,7 @@ def scan_licenses(
     needs a cosine of `threshold`. A licence file without one is `NOASSERTION`, and that is
     inherited too. Of several matches in a file, or licence files in a directory, the one sharing
     the most wording wins; further ties go to the first licence and path in code point order.
+    Licence files are compared whole. Parts of any file are compared if they hold the pattern `cue`.
 
     A null text is empty. A file with a null path inherits nothing. Repeated rows each get their
     result. Other columns are ignored, and an empty table gives an empty result.
@@ -51,7 +58,7 @@ def scan_licenses(
         "path",
         F.regexp_extract("path", "(?s)^.*/", 0).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _passages(text_or_empty(), is_license_file).alias("passages"),
+        _passages(text_or_empty(), is_license_file, cue).alias("passages"),
     )
     notice = F.sha2(F.nullif(F.to_json("passages"), F.lit("[]")), 256)
     scanned = materialize(scanned.withColumn("notice", notice), "notices")
@@ -73,12 +80,14 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The parts with a cue: of a licence file the whole and its paragraphs, else the blocks."""
-    paragraphs = F.array_prepend(F.split(text, _BLANK_LINE), text)
-    blocks = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
-    cued = F.filter(F.when(is_license_file, paragraphs).otherwise(blocks), lambda p: p.rlike(_CUE))
-    return F.array_distinct(F.transform(cued, lambda p: F.regexp_replace(F.lower(p), _HOLDER, " ")))
+def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
+    """The distinct passages to compare, in lower case and without the holder's name."""
+    blocks = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_BLOCK, _WRAPPED))
+    parts = F.when(is_license_file, F.split(text, _BLANK_LINE)).otherwise(F.concat(*blocks))
+    cued = F.when(text.rlike(cue), F.filter(parts, lambda part: part.rlike(cue)))
+    passages = F.array_prepend(F.coalesce(cued, F.array()), F.when(is_license_file, text))
+    plain = F.transform(passages, lambda passage: F.regexp_replace(F.lower(passage), _HOLDER, " "))
+    return F.array_distinct(F.array_compact(plain))
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -38,6 +38,7 @@ def test_every_wording_is_told_from_the_others_wherever_it_stands(spark):
         ("c.txt", f"{prose(2, 100_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
         ("d.txt", "It is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
         ("e.txt", "A driving license is needed, and permission to park under the bridge.", None),
+        ("g.py", f'"""\n{textwrap.fill(TEMPLATES["MIT"][0])}\n"""\n\nimport os\n', "MIT"),
         ("f.py", "# comment\n" * 50_000, None),
     ]
     assert [row.license for row in scanned(spark, cases)] == [case[2] for case in cases]
