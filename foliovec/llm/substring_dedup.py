@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    # Both joins with the texts start from this very plan, so Spark shuffles them only once.
     placed = texts.where("doc_id IS NOT NULL")
     stretches = placed.mapInArrow(
         partial(_anchored_stretches, window=window), f"{_STRETCH_DDL}, anchor long, sightings int"
