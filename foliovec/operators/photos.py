@@ -18,6 +18,7 @@ from foliovec.operators.intake import image_format
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import deal_out, tasks_for_files
 from foliovec.sinks.files import saving
+from foliovec.storage import hadoop
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize, temporary_folder
 
@@ -54,7 +55,7 @@ def _decode_with_java(files: DataFrame, key: str, tools: Toolkit) -> DataFrame:
         return [(1, 1, to_rgb(blue_first)[:, :, ::-1])]
 
     source = pages.PageSource(("name", "width", "height", "data"), read)
-    images = spark.read.format("image").load(folder.uri).select("image.*")
+    images = spark.read.format("image").load(hadoop.literal(folder.uri)).select("image.*")
     images = images.withColumn("name", F.substring_index("origin", "/", -1)).select(*source.columns)
     fewer_tasks = images.coalesce(tasks_for_files(saved))
     decoded = lookup_join(fewer_tasks, saved, ["name"], "inner", spread_by=["name"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from foliovec.scaling.sizes import spread
+from foliovec.scaling.sizes import estimated_bytes, spread
 from foliovec.sinks.files import write_files
 from foliovec.sources.tables import read_table, table_path
 from foliovec.storage.collections import CollectionStore
@@ -14,6 +14,8 @@ TRIAL_COLLECTION = "pages_trial"
 OLD_ENCODER = "enc-a"
 NEW_ENCODER = "enc-b"
 
+_BYTES_PER_BUCKET, _MOST_BUCKETS = 256 << 20, 1024
+
 
 def blank_store(spark: SparkSession) -> CollectionStore:
     """A new store without collections."""
@@ -29,7 +31,8 @@ def empty_collections(spark: SparkSession, data_dir: str) -> CollectionStore:
 
 def restored_store(spark: SparkSession, data_dir: str) -> CollectionStore:
     """A new store that starts from the listed collections and the snapshot `points`."""
-    store = blank_store(spark)
+    buckets = estimated_bytes(read_table(spark, data_dir, "points")) // _BYTES_PER_BUCKET
+    store = CollectionStore(spark, new_folder(spark, "store"), min(buckets, _MOST_BUCKETS))
     store.adopt(table_path(data_dir, "vector_collections"), table_path(data_dir, "points"))
     return store
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from foliovec import schemas
 from foliovec.functions.arrays import group_rows
 from foliovec.schemas import PAYLOAD, POINT_KEY
+from foliovec.storage import hadoop
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import new_folder, write_table
 
@@ -107,6 +108,6 @@ class FolderStore:
     def points(self, spark: SparkSession) -> DataFrame:
         """Return what the store holds: the last version it received of each point."""
         schema = f"{schemas.POINTS}, received_ns bigint"
-        received = spark.read.schema(schema).parquet(self.folder.uri)
+        received = spark.read.schema(schema).parquet(hadoop.literal(self.folder.uri))
         latest = F.max_by(F.struct("vector", *PAYLOAD), "received_ns").alias("point")
         return received.groupBy(POINT_KEY).agg(latest).select(*POINT_KEY, "point.*")
