@@ -80,7 +80,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     suspects = lookup_join(
         stretches, anchors.select("anchor", "shard"), ["anchor"], "inner", ["doc_id", "start"]
     )
-    routed = placed.join(_per_document(suspects, "start", "stop", "shard"), "doc_id").mapInArrow(
+    suspected = placed.join(_per_document(suspects, "start", "stop", "shard"), "doc_id")
+    # In a fixed order, a task that is run again after a loss sends each excerpt the same way.
+    routed = suspected.sortWithinPartitions("doc_id").mapInArrow(
         partial(_match_or_route, common=common, window=window),
         f"{_STRETCH_DDL}, shard long, words binary",
     )
@@ -167,12 +169,12 @@ def _match_or_route(
 
     A settled stretch carries no words. Of equal excerpts, a task sends on only the earliest.
     """
-    sent: dict[bytes, int] = {}
+    sent, sent_bytes = {}, 0
     for batch in batches:
-        if sum(map(len, sent)) > _REMEMBERED_BYTES:
-            sent.clear()
         rows = []
         for doc_id, words, unsettled, stretches in _documents(batch, window):
+            if sent_bytes > _REMEMBERED_BYTES:
+                sent, sent_bytes = {}, 0
             repeated = np.zeros_like(unsettled)
             for start, stop in _runs(unsettled):
                 suspect, place = words[start : stop + window - 1], place_of(doc_id, start)
@@ -183,7 +185,7 @@ def _match_or_route(
                 if sent.get(excerpt, place) < place:
                     repeated[start:stop] = True
                 elif sent.get(excerpt) != place:
-                    sent[excerpt] = place
+                    sent[excerpt], sent_bytes = place, sent_bytes + len(excerpt)
                     shard = shard or xxh3_64_intdigest(excerpt) >> 1
                     rows.append((doc_id, start, stop, shard, excerpt))
             rows += [(doc_id, start, stop, doc_id, None) for start, stop in _runs(repeated)]
