@@ -7,6 +7,8 @@ fragment is merged once, and the ids are put together again.
 """
 
 import re
+from collections.abc import Callable
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from foliovec.llm.bpe_vocabulary import Vocabulary
 from foliovec.llm.corpus import byte_buffer, slices_of, text_bytes
 
+_PART_BYTES = 64 << 10
 _BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 20
 
@@ -27,7 +30,7 @@ class BpeCodec:
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
 
-    def encode(self, docs: DataFrame, part_bytes: int = 1 << 16) -> DataFrame:
+    def encode(self, docs: DataFrame, part_bytes: int = _PART_BYTES) -> DataFrame:
         """Return `doc_id` and token `ids` for every row of `docs` (`doc_id`, `text`).
 
         Nothing is added, truncated or padded, and a special token's string becomes its id. Texts
@@ -37,6 +40,42 @@ class BpeCodec:
         null or repeated: every row gets a result. Other columns are ignored, and an empty table
         gives an empty result.
         """
+        return self._encoded(docs, part_bytes, lambda ids: F.struct(ids.alias("ids")))
+
+    def round_trip(self, docs: DataFrame, part_bytes: int = _PART_BYTES) -> DataFrame:
+        """Like `encode`, plus the `decoded` text and the SHA-256 of the ids as 32-bit words.
+
+        The worker that encodes a text also decodes it, so its ids cross to Spark only once.
+        """
+        shared = self._vocabulary
+
+        @F.arrow_udf("struct<ids: array<int>, ids_sha256: string, decoded: binary>")
+        def decoded_again(lists: pa.Array) -> pa.Array:
+            digests = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
+            fields = [lists, pa.array(digests), _token_bytes(shared.value, lists)]
+            return pa.StructArray.from_arrays(fields, ["ids", "ids_sha256", "decoded"])
+
+        found = self._encoded(docs, part_bytes, decoded_again)
+        return found.withColumn("decoded", _as_text(F.col("decoded")))
+
+    def decode(self, ids: Column | str) -> Column:
+        """Expression: the text of an array of ids, special tokens included.
+
+        A null array gives the empty text. Null and unknown ids are skipped, and bytes that form
+        no character become U+FFFD.
+        """
+        shared = self._vocabulary
+
+        @F.arrow_udf("binary")
+        def token_bytes(lists: pa.Array) -> pa.Array:
+            return _token_bytes(shared.value, lists)
+
+        return _as_text(token_bytes(ids))
+
+    def _encoded(
+        self, docs: DataFrame, part_bytes: int, describe: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Each row's `doc_id` and the fields of the struct that `describe` makes of its ids."""
         shared = self._vocabulary
 
         @F.arrow_udf("array<int>")
@@ -49,39 +88,26 @@ class BpeCodec:
             cut = [split_text(shared.value, text.as_py(), part_bytes) for text in texts]
             return pa.array(cut, pa.list_(pa.binary()))
 
+        def described(ids: Column, rows: Column | int) -> Column:
+            # A generator also keeps the optimizer from encoding anew for each use of the result.
+            return F.inline(F.array_repeat(describe(ids), rows))
+
         is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > part_bytes
         text = text_bytes(F.make_valid_utf8("text"))
-        short = docs.where(~is_long).select("doc_id", token_ids(text).alias("ids"))
+        short = docs.where(~is_long).select("doc_id", described(token_ids(text), 1))
         long = (
             docs.where(is_long)
             .groupBy("doc_id", text.alias("text"))
-            .agg(F.count("*").alias("rows"))
+            .agg(F.count("*").cast("int").alias("rows"))
             .withColumn("digest", F.sha2("text", 256))
             .select("doc_id", "digest", "rows", F.posexplode(parts("text")).alias("place", "part"))
             .repartition("digest", "doc_id", "place")
             .withColumn("encoded", F.struct("place", token_ids("part").alias("ids")))
             .groupBy("doc_id", "digest", "rows")
-            .agg(F.flatten(F.sort_array(F.collect_list("encoded"))["ids"]).alias("ids"))
-            .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "rows")))
+            .agg(F.sort_array(F.collect_list("encoded")).alias("in_order"))
+            .select("doc_id", described(F.flatten("in_order.ids"), F.col("rows")))
         )
-        return short.union(long.select("doc_id", "ids"))
-
-    def decode(self, ids: Column | str) -> Column:
-        """Expression: the text of an array of ids, special tokens included.
-
-        A null array gives the empty text. Null and unknown ids are skipped, and bytes that form
-        no character become U+FFFD.
-        """
-        shared = self._vocabulary
-
-        @F.arrow_udf("binary")
-        def token_bytes(lists: pa.Array) -> pa.Array:
-            tokens = pa.array([*shared.value.tokens, b""], pa.binary())
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            pieces = slices_of(lists, sizes, _IDS_AT_ONCE)
-            return pa.concat_arrays([_join_tokens(tokens, piece) for piece in pieces])
-
-        return F.make_valid_utf8(token_bytes(ids).cast("string"))
+        return short.union(long)
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
@@ -141,6 +167,16 @@ def _fragment_bounds(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarra
     return np.flatnonzero(is_cut)
 
 
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
+def _token_bytes(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
+    tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
+    pieces = slices_of(lists, pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_AT_ONCE)
+    return pa.concat_arrays([_join_tokens(tokens, piece) for piece in pieces])
+
+
 def _join_tokens(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
     pieces = tokens.take(np.where((ids < 0) | (ids > nothing), nothing, ids))

@@ -1,9 +1,7 @@
 """Each corpus operator with its production settings, as a job over a folder of corpus tables."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +78,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its token count and the digests of both results."""
-    codec = default_codec(spark)
-    return with_token_digests(codec.encode(_documents(spark, data_dir)), codec).drop("ids")
+    return tokenized(_documents(spark, data_dir)).drop("ids")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,20 +133,18 @@ def default_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeC
     return BpeCodec(spark, os.path.join(folder, TOKENIZER_FILE))
 
 
-def with_token_digests(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add `n_tokens`, and the SHA-256 of the `ids` as 32-bit words and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        words = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in words], pa.string())
-
-    return encoded.withColumns(
-        {
-            "n_tokens": F.array_size("ids").cast("long"),
-            "ids_sha256": ids_sha256("ids"),
-            "decoded_sha256": F.sha2(codec.decode("ids"), 256),
-        }
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Each row's token `ids`, their number, and the digests of them and of their decoded text."""
+    return (
+        default_codec(docs.sparkSession)
+        .round_trip(docs)
+        .selectExpr(
+            "doc_id",
+            "ids",
+            "bigint(array_size(ids)) AS n_tokens",
+            "ids_sha256",
+            "sha2(decoded, 256) AS decoded_sha256",
+        )
     )
 
 

@@ -8,11 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foliovec.llm import queries
 from foliovec.llm.bpe import encode_texts, split_text
 from foliovec.llm.bpe_vocabulary import Vocabulary
+from tests.helpers import physical_plan
 from tests.llm.texts import DOCS, ODD_TEXTS, prose, table, with_clashes
 
 PIECES = [*" \n\t \x85\x1c'stdm1é!<|", "ll", "re", "ve", "the", "🙂", "  ", "<|endoftext|>"]
@@ -81,6 +83,14 @@ def test_odd_and_long_rows_round_trip(spark, library):
     assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in found) == Counter(truth)
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark):
+    codec, docs = queries.default_codec(spark), spark.createDataFrame([(1, "text")], DOCS)
+    uses = codec.encode(docs).select(F.array_size("ids"), codec.decode("ids"))
+    # Each plan encodes in two places: short texts whole, and long ones by part.
+    for plan in map(physical_plan, (uses, queries.tokenized(docs))):
+        assert plan.count("token_ids(") == 2
+
+
 def test_decoding_of_broken_sequences(spark, library):
     cut_off = ids_of(library, "a 日")[:-1]
     rows = [(None,), ([64, None, -1, 99_999],), (cut_off,)]
