@@ -85,6 +85,17 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return _flag_digests(rows, key, digests, "_wanted").where("_wanted").drop("_wanted")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti-join for wide rows, of which only those that hash like an `unwanted` key move.
+
+    The conditions of `narrowed_to` apply; beyond them this is a plain anti-join.
+    """
+    digests = unwanted.select(F.xxhash64(*key).alias("_digest")).distinct()
+    flagged = _flag_digests(rows, key, digests, "_suspect")
+    cleared = flagged.where("_suspect").join(unwanted, list(key), "left_anti")
+    return flagged.where("NOT _suspect").unionByName(cleared).drop("_suspect")
+
+
 def _flag_digests(rows: DataFrame, key: Sequence[str], digests: DataFrame, name: str) -> DataFrame:
     digests = materialize(digests.select("_digest"), "digests")
     count = digests.count()

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliovec.scaling.components import connected_components
-from foliovec.scaling.joins import lookup_join, narrowed_to, scan_filter, without_copies
+from foliovec.scaling.joins import (
+    lookup_join,
+    narrowed_to,
+    scan_filter,
+    without_copies,
+    without_keys,
+)
 from foliovec.scaling.ordering import carry_forward, first_rows, number_rows, total_before
 from foliovec.scaling.sizes import spread
 from foliovec.scaling.tiles import BlockJoin
@@ -128,6 +134,7 @@ def test_key_filters_with_and_without_a_broadcast(spark, skewed, broadcast_bytes
     wanted = spark.range(5, 11).toDF("key")
     narrowed = narrowed_to(rows, wanted, ["key"])
     assert_same_rows(narrowed.join(wanted, "key"), rows.join(wanted, "key"))
+    assert_same_rows(without_keys(rows, wanted, ["key"]), rows.join(wanted, "key", "left_anti"))
 
 
 @pytest.mark.parametrize("count", [0, 3, 3000])
