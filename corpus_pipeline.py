@@ -47,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return every row's token ids, with their count and the digests of a round trip."""
     prepare_session(spark)
-    codec = queries.default_codec(spark)
-    return queries.with_token_digests(codec.encode(spread(docs)), codec)
+    return queries.tokenized(spread(docs))
 
 
 STAGES = [
