@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a training mix.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last keep the columns
 of `docs`. In every stage a null text counts as empty, rows with the same id and text are one
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foliovec.llm import exact_dedup, mixing, quality, queries, simhash
 from foliovec.llm.corpus import read_corpus, text_or_empty
-from foliovec.scaling.joins import without_copies
+from foliovec.scaling.joins import without_copies, without_keys
 from foliovec.scaling.sizes import spread
 from foliovec.session import prepare_session
 from foliovec.storage.workspace import materialize, new_folder, temporary_tables, write_table
@@ -85,4 +85,4 @@ def _distinct(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     identities = materialize(dropped.select("doc_id"), "dropped")
-    return _distinct(docs).join(identities, "doc_id", "left_anti").select("row.*")
+    return without_keys(_distinct(docs), identities, ["doc_id"]).select("row.*")
