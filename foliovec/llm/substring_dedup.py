@@ -14,7 +14,7 @@ which reference shard can hold it. Anchors only route; the automata decide, on t
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +135,7 @@ def _common_shard(docs: DataFrame, anchors: DataFrame, window: int, most_words:
     found = sources.mapInArrow(excerpts, f"{_STRETCH_DDL}, shard long, words binary")
     automaton = SuffixAutomaton()
     for row in sorted(found.dropDuplicates(["doc_id", "start"]).collect()):
-        automaton.add(place_of(row.doc_id, row.start), bytes(row.words).split())
+        automaton.add(place_of(row.doc_id, row.start), bytes(row.words).split(), window)
     return docs.sparkSession.sparkContext.broadcast(automaton)
 
 
@@ -192,11 +192,11 @@ def _match_or_route(
         yield _batch_of(rows, _EXCERPT)
 
 
-def _by_shard(unsettled: np.ndarray, stretches: list[dict]) -> Iterator[tuple[int, int, int]]:
+def _by_shard(unsettled: np.ndarray, stretches: list[tuple]) -> Iterator[tuple[int, int, int]]:
     """Join unsettled windows that go to one shard. Those with shard 0, for none, stay single."""
     shards = np.zeros(len(unsettled), np.int64)
-    for stretch in stretches:
-        shards[stretch["start"] : stretch["stop"]] = stretch["shard"] or 0
+    for start, stop, shard in stretches:
+        shards[start:stop] = shard
     opens = shards == 0
     opens[1:] |= (shards[1:] != shards[:-1]) | (unsettled[1:] != unsettled[:-1])
     opens[::_BLOCK_WINDOWS] = True
@@ -218,8 +218,8 @@ def _match_in_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
                 words, place = excerpt.split(), place_of(doc_id, start)
                 repeated = automaton.repeats(place, words, window)
                 for low, high in _runs(~repeated):
-                    automaton.add(place + low, new := words[low : high + window - 1])
-                    repeated[low:high] = automaton.repeats(place + low, new, window)
+                    new = words[low : high + window - 1]
+                    repeated[low:high] = automaton.add(place + low, new, window)
                 rows += [(doc_id, start + low, start + high) for low, high in _runs(repeated)]
         yield _batch_of(rows, pa.schema(_STRETCH))
 
@@ -231,9 +231,9 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
     layout = pa.schema([_STRETCH[0], ("text", pa.binary()), *counts, ("removed_spans", spans_type)])
     for batch in batches:
         rows = []
-        for doc_id, text, stretches in zip(*batch.to_pydict().values(), strict=True):
-            removed = _covered(stretches or [], len(text.split()), reach=window - 1)
-            spans = _runs(removed) if stretches else []
+        for doc_id, text, stretches in _rows(batch):
+            removed = _covered(stretches, len(text.split()), reach=window - 1)
+            spans = _runs(removed)
             rows.append((doc_id, _without(text, spans), len(removed), removed.sum(), spans))
         yield _batch_of(rows, layout)
 
@@ -251,17 +251,26 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def _documents(
     batch: pa.RecordBatch, window: int
-) -> Iterator[tuple[int, list[bytes], np.ndarray, list[dict]]]:
+) -> Iterator[tuple[int, list[bytes], np.ndarray, list[tuple]]]:
     """Per document: its id, its words, which windows its stretches cover, and those stretches."""
-    for doc_id, text, listed in zip(*batch.columns, strict=True):
-        words, stretches = text.as_py().split(), listed.as_py()
-        yield doc_id.as_py(), words, _covered(stretches, len(words) - window + 1), stretches
+    for doc_id, text, stretches in _rows(batch):
+        words = text.split()
+        yield doc_id, words, _covered(stretches, len(words) - window + 1), stretches
 
 
-def _covered(stretches: list[dict], size: int, reach: int = 0) -> np.ndarray:
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[tuple]]]:
+    """Each document's id, text and stretches, converted by column, which is far faster."""
+    ids, texts, listed = batch.columns
+    fields = (field.fill_null(0).to_numpy().tolist() for field in listed.flatten().flatten())
+    stretches, counts = zip(*fields, strict=True), listed.value_lengths().fill_null(0)
+    for doc_id, text, count in zip(ids.to_pylist(), texts, counts.to_pylist(), strict=True):
+        yield doc_id, text.as_py(), list(islice(stretches, count))
+
+
+def _covered(stretches: list[tuple], size: int, reach: int = 0) -> np.ndarray:
     covered = np.zeros(max(size, 0), bool)
-    for stretch in stretches:
-        covered[stretch["start"] : stretch["stop"] + reach] = True
+    for start, stop, *_ in stretches:
+        covered[start : stop + reach] = True
     return covered
 
 

@@ -25,28 +25,42 @@ class SuffixAutomaton:
         self._first_end = [0]
         self._last = 0
 
-    def add(self, place: int, words: Sequence[bytes]) -> None:
-        """Append the excerpt that starts at `place`. Excerpts must come in corpus order."""
+    def add(self, place: int, words: Sequence[bytes], window: int) -> np.ndarray:
+        """Append the excerpt at `place`, and return what `repeats` would then say of it.
+
+        Excerpts must come in corpus order. A new state's suffix link gives the matching statistic
+        of its word against all that came before, so this takes no second pass.
+        """
         moves, link, length, first_end = self._moves, self._link, self._length, self._first_end
-        last = self._last
+        last, repeated = self._last, bytearray(len(words) + 1)
         # None is no word, so no match runs from one excerpt into the next.
         for end, word in enumerate([*words, None], place):
             state, last = last, len(moves)
-            self._new_state({}, 0, length[state] + 1, end)
+            moves.append({})
+            link.append(0)
+            length.append(length[state] + 1)
+            first_end.append(end)
             while state >= 0 and (target := moves[state].setdefault(word, last)) == last:
                 state = link[state]
             if state < 0:
                 continue
-            if length[target] == length[state] + 1:
+            matched = length[state] + 1
+            if matched >= window and first_end[target] < end:
+                repeated[end - place] = True
+            if length[target] == matched:
                 link[last] = target
                 continue
             clone = len(moves)
-            self._new_state(dict(moves[target]), link[target], length[state] + 1, first_end[target])
+            moves.append(moves[target].copy())
+            link.append(link[target])
+            length.append(matched)
+            first_end.append(first_end[target])
             link[last] = link[target] = clone
             while state >= 0 and moves[state][word] == target:
                 moves[state][word] = clone
                 state = link[state]
         self._last = last
+        return np.frombuffer(repeated, bool)[window - 1 : -1]
 
     def repeats(self, place: int, words: Sequence[bytes], window: int) -> np.ndarray:
         """Per window of the `words` at `place`: is it held here from an earlier place?
@@ -68,9 +82,3 @@ class SuffixAutomaton:
                     state = link[state]
                 repeated[position] = first_end[state] < place + position
         return np.frombuffer(repeated, bool)[window - 1 :]
-
-    def _new_state(self, moves: dict[Hashable, int], link: int, length: int, end: int) -> None:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._length.append(length)
-        self._first_end.append(end)

@@ -34,11 +34,11 @@ def assert_matches_brute_force(spark, texts, window, **settings):
 @given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=30)), st.integers(1, 5))
 def test_automaton_finds_exactly_the_windows_that_start_earlier(excerpts, window):
     automaton, seen = SuffixAutomaton(), set()
-    for doc_id, words in enumerate(excerpts):
-        automaton.add(place_of(doc_id, 0), words)
+    online = [automaton.add(place_of(n, 0), words, window) for n, words in enumerate(excerpts)]
     for doc_id, words in enumerate(excerpts):
         for start, repeated in enumerate(automaton.repeats(place_of(doc_id, 0), words, window)):
             assert repeated == ((sequence := tuple(words[start : start + window])) in seen)
+            assert repeated == online[doc_id][start]
             seen.add(sequence)
 
 
