@@ -64,7 +64,7 @@ def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Repeats are found from the narrow `key` columns alone. If they are too many to broadcast,
     every row is flagged.
     """
-    counts = rows.groupBy(F.xxhash64(*key).alias("_digest")).count()
+    counts = _digests(rows, key).groupBy("_digest").count()
     return _flag_digests(rows, key, counts.where("count > 1"), "may_repeat")
 
 
@@ -81,7 +81,7 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     The key columns must have the same types on both sides. If the wanted keys are too many to
     broadcast, all rows stay.
     """
-    digests = wanted.select(F.xxhash64(*key).alias("_digest")).distinct()
+    digests = _digests(wanted, key).distinct()
     return _flag_digests(rows, key, digests, "_wanted").where("_wanted").drop("_wanted")
 
 
@@ -90,17 +90,28 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> Da
 
     The conditions of `narrowed_to` apply; beyond them this is a plain anti-join.
     """
-    digests = unwanted.select(F.xxhash64(*key).alias("_digest")).distinct()
+    digests = _digests(unwanted, key).distinct()
     flagged = _flag_digests(rows, key, digests, "_suspect")
     cleared = flagged.where("_suspect").join(unwanted, list(key), "left_anti")
     return flagged.where("NOT _suspect").unionByName(cleared).drop("_suspect")
 
 
+def _digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _together_if_small(rows.select(F.xxhash64(*key).alias("_digest")))
+
+
+def _together_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that could be broadcast are grouped faster by one task than through a shuffle."""
+    return rows.coalesce(1) if fits_broadcast_join(rows) else rows
+
+
 def _flag_digests(rows: DataFrame, key: Sequence[str], digests: DataFrame, name: str) -> DataFrame:
+    """Flag the rows whose key may be among `digests`: by a list, by a broadcast, or else all."""
+    if len(listed := digests.select("_digest").take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
+        return rows.withColumn(name, F.xxhash64(*key).isin([digest for (digest,) in listed]))
     digests = materialize(digests.select("_digest"), "digests")
-    count = digests.count()
-    if not count or count * _DIGEST_BYTES > limit(rows.sparkSession, "broadcastBytes"):
-        return rows.withColumn(name, F.lit(count > 0))
+    if digests.count() * _DIGEST_BYTES > limit(rows.sparkSession, "broadcastBytes"):
+        return rows.withColumn(name, F.lit(True))
     joined = rows.join(F.broadcast(digests), F.xxhash64(*key) == digests["_digest"], "left")
     return joined.withColumn(name, F.isnotnull("_digest")).drop("_digest")
 
@@ -111,7 +122,7 @@ def scan_filter(wanted: DataFrame, *columns: str) -> Column:
     It only saves reading ahead of a join. It lists the wanted values of each column, or covers
     them with ranges if they are many. A column that is null in some wanted row sets no condition.
     """
-    listed = wanted.select(*columns).distinct().limit(_LISTED_KEYS + 1).collect()
+    listed = _together_if_small(wanted.select(*columns)).distinct().take(_LISTED_KEYS + 1)
     if len(listed) <= _LISTED_KEYS:
         values = {name: {row[name] for row in listed} for name in columns}
         parts = [F.col(name).isin(values[name]) for name in columns if None not in values[name]]

@@ -115,7 +115,8 @@ class TokenIndex:
     def _search_until_sure(
         self, asked: DataFrame, depth: int, shortlist: int, probes: int, pages: int
     ) -> DataFrame:
-        if shortlist >= pages:
+        # Reading the postings of every cell would cost more than scoring every page.
+        if shortlist >= pages or probes >= self.tree.most_cells:
             return by_falling_score(self._exact(asked, depth), ["query_id"], PAGE_KEY, depth)
         pairs = materialize(self.shortlists(asked, shortlist, probes), "shortlist")
         nearby = self.matrices.where(scan_filter(pairs, "run_id"))

@@ -99,9 +99,14 @@ def test_command_line(spark, tmp_path, sample_dir):
         ]
     assert values(run("stats", store), "total_vectors") == [3]
     ids = dict(values(run("documents", store), "filename", "document_id"))
+    first, second = values(run("scroll", store, "main", "--limit", 2), "point_id")
+    assert values(run("scroll", store, "main", "--after", first), "point_id")[:-1] == [second]
+    best = min(run("search", store, "main", "where is b"), key=lambda hit: hit["hit_rank"])
+    assert best["document_id"] == ids["b.png"]
     run("delete", store, "main", ids["a.pdf"], "unknown")
     assert run("compact", store)
     assert values(run("documents", store), "filename") == ["b.png"]
+    assert values(run("stats", store), "total_vectors") == [1]
 
     assert values(run("extract", inbox, tmp_path / "out", "x.pdf"), "status") == ["not_found"]
     assert values(run("watch", inbox, tmp_path / "out", tmp_path / "state"), "path") == ["a.pdf"]

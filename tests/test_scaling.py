@@ -126,12 +126,12 @@ def test_total_before(skewed):
     assert largest_share(summed) < 0.5
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "9999"])
-def test_key_filters_with_and_without_a_broadcast(spark, skewed, broadcast_bytes):
+@pytest.mark.parametrize(("keys", "broadcast_bytes"), [(5, "-1"), (700, "9999"), (700, "-1")])
+def test_key_filters_by_list_by_broadcast_and_by_shuffle(spark, skewed, keys, broadcast_bytes):
     spark.conf.set("spark.foliovec.broadcastBytes", broadcast_bytes)
-    rows = skewed.union(spark.sql("SELECT 0, 5"))
+    rows = skewed.union(spark.range(2 * keys + 1).selectExpr("id", "id DIV 2"))
     assert_same_rows(without_copies(rows, ["key"]), rows.select("key").distinct())
-    wanted = spark.range(5, 11).toDF("key")
+    wanted = spark.range(3, keys).toDF("key")
     narrowed = narrowed_to(rows, wanted, ["key"])
     assert_same_rows(narrowed.join(wanted, "key"), rows.join(wanted, "key"))
     assert_same_rows(without_keys(rows, wanted, ["key"]), rows.join(wanted, "key", "left_anti"))
