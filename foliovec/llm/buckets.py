@@ -10,15 +10,39 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.scaling.components import connected_components
 from foliovec.scaling.joins import lookup_join
+from foliovec.storage.workspace import materialize
 
 # Receives whole tiles one after the other, and the n + 1 row numbers that part them.
 TileKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
+# Crowded buckets are spotted on a sample that holds this many entries of a full block.
+_SAMPLED_PER_BLOCK = 64
+
+
+def sample_nodes(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """Enough of the `nodes` to size up crowded buckets. It shapes the plan, never the result."""
+    return nodes.sample(_sampled_share(block_rows), seed=0)
+
+
+def estimated_size(block_rows: int) -> Column:
+    """Aggregate: how many entries those of `sample_nodes` stand for."""
+    return F.count("*") / _sampled_share(block_rows)
+
+
+def crowded_buckets(sampled_entries: DataFrame, block_rows: int) -> DataFrame:
+    """Each `bucket` that seems to hold more than one block, with its `bucket_size`."""
+    sizes = sampled_entries.groupBy("bucket").agg(estimated_size(block_rows).alias("bucket_size"))
+    return materialize(sizes.where(F.col("bucket_size") > block_rows), "crowded")
+
+
+def _sampled_share(block_rows: int) -> float:
+    return min(1.0, _SAMPLED_PER_BLOCK / block_rows)
+
 
 def compare_in_tiles(
     entries: DataFrame, bucket: Sequence[str], block_rows: int, kernel: TileKernel, schema: str

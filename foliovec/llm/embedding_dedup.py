@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: candidates from E8 lattice hashing, verified by their cosine.
 
 Equal vectors are folded into one node first. Cells are counted from their names alone, so a vector
-is shuffled only to the cells in which it has company. A pair that meets in many cells is counted
-in the lowest of them, which gives each vector's number of links without listing any pairs.
+is shuffled only to the cells in which it has company, and only once for the same company. A pair
+that meets in many cells is counted in the lowest of them, which gives each vector's number of
+links without listing any pairs.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import to_rows, unit_rows
-from foliovec.llm.buckets import Forest, compare_in_tiles, with_component_ids
+from foliovec.llm.buckets import (
+    Forest,
+    compare_in_tiles,
+    crowded_buckets,
+    sample_nodes,
+    with_component_ids,
+)
 from foliovec.llm.lattice import LatticeHash
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import spread
@@ -53,8 +60,8 @@ def near_duplicates(
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     found = compare_in_tiles(
-        _entries(nodes, hashing),
-        ["label", "length", "cell"],
+        _entries(nodes, hashing, block_rows),
+        ["label", "length", "bucket"],
         block_rows,
         partial(_verified_links, threshold=threshold),
         "left long, right long, links long",
@@ -69,8 +76,25 @@ def near_duplicates(
     )
 
 
-def _entries(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """One row per node and cell that it shares, with the `lower_cells` that it shares too."""
+def _entries(nodes: DataFrame, hashing: LatticeHash, block_rows: int) -> DataFrame:
+    """One row per node and cell to compare it in, with the `lower_cells` that it goes to too."""
+    plain = nodes.select("node", "copies", "content.*")
+    crowded = crowded_buckets(_filed(sample_nodes(plain, block_rows), hashing), block_rows)
+    filed = lookup_join(_filed(spread(plain), hashing), crowded, ["bucket"], "left", ["node"])
+    return (
+        plain.join(materialize(_cells_with_company(filed), "cells"), "node")
+        .selectExpr("*", "posexplode(cells) AS (lower_count, own)")
+        .selectExpr(
+            *plain.columns,
+            "own.*",
+            "size(embedding) AS length",
+            "slice(cells.bucket, 1, lower_count) AS lower_cells",
+        )
+    )
+
+
+def _filed(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """One row per `node` and `bucket`: a lattice cell, named apart for each label and length."""
 
     def file_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,24 +102,30 @@ def _entries(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
             for length in lengths.unique().to_pylist():
                 part = batch.filter(pc.equal(lengths, length))
                 cells = hashing.cells(unit_rows(to_rows(part["embedding"], length)))
+                cells ^= part["space"].to_numpy()[:, None]
                 owners = np.repeat(part["node"].to_numpy(), cells.shape[1])
-                yield pa.record_batch({"node": owners, "cell": cells.ravel()})
+                yield pa.record_batch({"node": owners, "bucket": cells.ravel()})
 
-    plain = nodes.select("node", "copies", "content.*")
-    filed = spread(plain.select("node", "embedding"))
-    filed = materialize(filed.mapInArrow(file_in_cells, "node long, cell long"), "cells")
-    shared = filed.groupBy("cell").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    met = lookup_join(filed, shared, ["cell"], "inner", spread_by=["node"]).groupBy("node")
-    met = met.agg(F.sort_array(F.collect_set(F.struct("cell", "bucket_size"))).alias("cells"))
+    placed = nodes.selectExpr("node", "embedding", "xxhash64(label, size(embedding)) AS space")
+    return placed.mapInArrow(file_in_cells, "node long, bucket long")
+
+
+def _cells_with_company(filed: DataFrame) -> DataFrame:
+    """Per node, the sorted `cells` that it shares. Of those with equal members the lowest stays.
+
+    A crowded cell, which has a `bucket_size`, is never gathered: its entries all stay.
+    """
+    is_crowded = F.isnotnull("bucket_size")
+    cell = Window.partitionBy("bucket", F.when(is_crowded, F.col("node")))
+    others = F.bit_xor(F.xxhash64("node")).over(cell).bitwiseXOR(F.xxhash64("node"))
     return (
-        plain.join(met, "node")
-        .selectExpr("*", "posexplode(cells) AS (lower_count, own)")
-        .selectExpr(
-            *plain.columns,
-            "own.*",
-            "size(embedding) AS length",
-            "slice(cells.cell, 1, lower_count) AS lower_cells",
-        )
+        filed.withColumn("company", F.when(is_crowded, F.col("bucket")).otherwise(others))
+        .where(is_crowded | (F.col("company") != 0))
+        .repartition("node")
+        .groupBy("node", "company")
+        .agg(F.min("bucket").alias("bucket"), F.max("bucket_size").alias("bucket_size"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "bucket_size"))).alias("cells"))
     )
 
 

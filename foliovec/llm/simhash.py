@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from foliovec.llm import golay
-from foliovec.llm.buckets import Forest, compare_in_tiles, with_component_ids
+from foliovec.llm.buckets import (
+    Forest,
+    compare_in_tiles,
+    crowded_buckets,
+    sample_nodes,
+    with_component_ids,
+)
 from foliovec.llm.corpus import text_bytes
 from foliovec.scaling.joins import lookup_join
 from foliovec.storage.workspace import materialize
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
-# Crowded buckets are spotted on a sample that holds this many entries of a full block.
-_SAMPLED_PER_BLOCK = 64
 
 
 def near_duplicates(
@@ -77,10 +81,7 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 def _links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Enough verified pairs of the distinct fingerprints to connect all that link."""
-    share = min(1.0, _SAMPLED_PER_BLOCK / block_rows)
-    sizes = _entries(nodes.sample(share, seed=0)).groupBy("bucket")
-    sizes = sizes.agg((F.count("*") / share).alias("bucket_size"))
-    crowded = materialize(sizes.where(F.col("bucket_size") > block_rows), "crowded")
+    crowded = crowded_buckets(_entries(sample_nodes(nodes, block_rows)), block_rows)
     entries = lookup_join(_entries(nodes), crowded, ["bucket"], "left", spread_by=["node"])
     verify = partial(_verified_forest, max_distance=max_distance)
     return compare_in_tiles(entries, ["bucket"], block_rows, verify, "left long, right long")
