@@ -2,11 +2,15 @@
 
 The search is exact: any two fingerprints within the distance share a key (see `golay`), and every
 candidate is verified. Texts are read once, and only fingerprints are shuffled.
+
+There are only so many keys, so billions of documents overfill their buckets with unrelated
+fingerprints. Such a bucket is split by the pigeonhole rule again: of d + 1 disjoint sets of bits,
+two fingerprints within d bits of each other agree on at least one.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from foliovec.llm.buckets import (
     Forest,
     compare_in_tiles,
     crowded_buckets,
+    estimated_size,
     sample_nodes,
     with_component_ids,
 )
@@ -81,12 +86,66 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 def _links(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Enough verified pairs of the distinct fingerprints to connect all that link."""
-    crowded = crowded_buckets(_entries(sample_nodes(nodes, block_rows)), block_rows)
-    entries = lookup_join(_entries(nodes), crowded, ["bucket"], "left", spread_by=["node"])
+    entries = _sized_entries(nodes, max_distance, block_rows)
     verify = partial(_verified_forest, max_distance=max_distance)
     return compare_in_tiles(entries, ["bucket"], block_rows, verify, "left long, right long")
 
 
+def _sized_entries(nodes: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """`_entries` with their `bucket_size`, after splitting buckets for as long as that pays."""
+    entries, sample = _entries(nodes), _entries(sample_nodes(nodes, block_rows))
+    for level in count():
+        crowded, masks = crowded_buckets(sample, block_rows), _masks(max_distance + 1, level)
+        chosen = crowded.where(F.col("bucket_size") > len(masks) * block_rows)
+        if not chosen.isEmpty():
+            chosen = materialize(_worth_splitting(sample, chosen, masks, block_rows), "split")
+        if chosen.isEmpty():
+            return lookup_join(entries, crowded, ["bucket"], "left", spread_by=["node"])
+        entries = _split(entries, chosen, masks)
+        sample = materialize(_split(sample, chosen, masks), "sample")
+
+
+def _masks(parts: int, level: int) -> list[int]:
+    """Deal the 64 bits evenly into disjoint sets, each level across those of the one before."""
+    bits = np.arange(64)
+    dealt = (bits + level * (bits // parts)) % parts
+    return [int((1 << bits[dealt == part]).sum()) for part in range(parts)]
+
+
+def _finer_buckets(masks: list[int]) -> Column:
+    node = F.col("node")
+    return F.array(*(F.xxhash64("bucket", F.lit(mask), node.bitwiseAND(mask)) for mask in masks))
+
+
+def _worth_splitting(
+    sample: DataFrame, crowded: DataFrame, masks: list[int], block_rows: int
+) -> DataFrame:
+    """The `crowded` buckets whose parts would shuffle fewer rows than their tiles.
+
+    A crowd of near copies agrees on most bits, so it would only be repeated and is left whole.
+    """
+
+    def tiled_rows(size: str) -> Column:
+        return F.col(size) * F.ceil(F.col(size) / block_rows)
+
+    return (
+        lookup_join(sample, crowded, ["bucket"], "inner", spread_by=["node"])
+        .withColumn("part", F.explode(_finer_buckets(masks)))
+        .groupBy("bucket", "bucket_size", "part")
+        .agg(estimated_size(block_rows).alias("part_size"))
+        .groupBy("bucket", "bucket_size")
+        .agg(F.sum(tiled_rows("part_size")).alias("split_rows"))
+        .where(F.col("split_rows") < tiled_rows("bucket_size"))
+        .select("bucket", "bucket_size")
+    )
+
+
+def _split(entries: DataFrame, chosen: DataFrame, masks: list[int]) -> DataFrame:
+    marked = lookup_join(entries, chosen, ["bucket"], "left", spread_by=["node"])
+    buckets = F.nvl2("bucket_size", _finer_buckets(masks), F.array(F.col("bucket").cast("long")))
+    return marked.select(F.explode(buckets).alias("bucket"), "node")
+
+
 def _entries(nodes: DataFrame) -> DataFrame:
     def file_under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from foliovec.llm import golay, queries
-from foliovec.llm.simhash import near_duplicates
+from foliovec.llm.simhash import _links, _sized_entries, near_duplicates
 from tests.llm.texts import DOCS, ODD_TEXTS, components, edited, prose, simhash, table, with_clashes
 
 
@@ -50,6 +50,29 @@ def test_crowded_buckets_and_odd_rows(spark):
     assert {row.component_id for row in found if row.doc_id is None} == {-1, None}
 
 
+def test_a_bucket_of_unrelated_fingerprints_is_split_and_loses_no_link(spark):
+    # All share their lowest segment, and each has one partner that differs in one to five bits.
+    random, distances = np.random.default_rng(0), np.arange(1500) % 5 + 1
+    prints = random.integers(-(2**63), 2**63, len(distances)) << 22
+    flips = [(1 << 22 + random.choice(42, bits, replace=False)).sum() for bits in distances]
+    prints = np.unique(np.append(prints, prints ^ flips))
+    nodes = spark.createDataFrame(prints[:, None].tolist(), "node long")
+
+    sizes = _sized_entries(nodes, 4, block_rows=64).groupBy("bucket").count()
+    assert sizes.where("count > 64").isEmpty()
+    close = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4
+    pairs = prints[np.argwhere(np.triu(close, 1))].tolist()
+    assert len(pairs) == 1200
+    found = _links(nodes, 4, block_rows=64).collect()
+    assert set(map(frozenset, found)) == set(map(frozenset, pairs))
+
+
+def test_a_bucket_of_near_copies_is_not_repeated_by_splitting(spark):
+    prints = 0x123456789ABCDEF ^ 1 << np.arange(64)
+    nodes = spark.createDataFrame(prints[:, None].tolist(), "node long")
+    assert _sized_entries(nodes, 4, block_rows=4).count() == len(golay.bucket_keys(prints)[1])
+
+
 def test_empty_table_and_uncovered_distance(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).collect() == []
