@@ -45,19 +45,22 @@ def near_duplicates(
 
     Two vectors of one label and length link if they meet in a cell and their cosine, in double
     precision, is at least `threshold`. By default 99% of the pairs right at the threshold meet,
-    and nearly all closer ones. `component_id` is the smallest id that links lead to.
-    `block_rows` bounds a task's share of one cell and does not change the result.
+    and nearly all closer ones, in cells sized for the largest label. `component_id` is the smallest
+    id that links lead to. `block_rows` bounds a task's share of one cell and does not change the
+    result.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a
     null or non-finite value. Repeated rows are separate vectors that link with each other. A
     null id never names a component. Other columns are ignored; an empty table gives no rows.
     """
-    hashing = hashing or LatticeHash.for_threshold(threshold)
     content = F.when(F.expr(_HAS_DIRECTION), F.struct("label", "embedding")).alias("content")
     members = vectors.select("vec_id", content)
     distinct = members.where("content IS NOT NULL").groupBy("content")
     nodes = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    if hashing is None:
+        (largest_label,) = nodes.groupBy("content.label").count().agg(F.max("count")).first()
+        hashing = LatticeHash.for_corpus(threshold, largest_label or 0)
 
     found = compare_in_tiles(
         _entries(nodes, hashing, block_rows),

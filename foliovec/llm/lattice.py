@@ -18,6 +18,9 @@ _BLOCK = 8
 _SPREAD = 0.17
 _TRIALS = 4096
 _BLOCKS_AT_ONCE = 4096
+_BLOCK_CHOICES = range(3, 9)
+# In units of naming one cell: sending a vector to a cell, and comparing it with one other there.
+_SENDING_COST, _COMPARING_COST = 16, 1 / 64
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,35 @@ class LatticeHash:
         """Take as many tables as it needs for a pair at cosine `threshold` to meet with `recall`.
 
         Closer pairs meet more surely. Each further block makes unrelated vectors meet some tens
-        of times less often, for about twice the tables: add blocks as the corpus grows.
+        of times less often, for about twice the tables.
         """
         cosine = min(threshold, 1 - 1e-9)
         trial = cls(_SPREAD / math.sqrt(2 - 2 * cosine), _TRIALS, blocks, probes)
-        first, second = trial.cells(np.array([[1, 0], [cosine, math.sqrt(1 - cosine**2)]]))
-        chance = np.isin(first, second).reshape(_TRIALS, -1).any(1).mean()
-        return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+        missed = 1 - trial.meeting_chance(cosine)
+        return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(missed)))
+
+    @classmethod
+    def for_corpus(cls, threshold: float, vectors: int, recall: float = 0.99) -> "LatticeHash":
+        """`for_threshold` with the number of blocks that makes a search of `vectors` cheapest.
+
+        The cells get finer as the corpus grows, so that they do not fill with unrelated vectors.
+        The recall is the same at every size.
+        """
+        usual = cls.for_threshold(threshold, recall)
+        by_accident = replace(usual, blocks=1, probes=0).meeting_chance(0.0)
+
+        def cost(blocks: int) -> float:
+            strangers = vectors * (1 + usual.probes) * by_accident**blocks
+            return 2**blocks * (1 + _SENDING_COST * min(strangers, 1) + _COMPARING_COST * strangers)
+
+        blocks = min(_BLOCK_CHOICES, key=cost)
+        return usual if blocks == usual.blocks else cls.for_threshold(threshold, recall, blocks)
+
+    def meeting_chance(self, cosine: float) -> float:
+        """The share of tables in which two vectors at this cosine have a cell in common."""
+        pair = np.array([[1, 0], [cosine, math.sqrt(1 - cosine**2)]])
+        first, second = replace(self, tables=_TRIALS).cells(pair)
+        return np.isin(first, second).reshape(_TRIALS, -1).any(1).mean()
 
     def cells(self, directions: np.ndarray) -> np.ndarray:
         """Per unit vector, the int64 names of its `tables` x (1 + `probes`) cells."""

@@ -53,6 +53,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert np.mean(links[:1000]) >= 0.97 and max(links) == 1 and not any(links[1000:])
 
 
+def test_larger_corpora_get_finer_cells_at_the_same_recall():
+    base, blocks, strangers = random_directions(1000), [], []
+    for vectors in (10**3, 10**6, 10**9):
+        hashing = lattice.LatticeHash.for_corpus(0.93, vectors)
+        cells, nearby = hashing.cells(base), hashing.cells(at_cosine(base, 0.93, 1))
+        assert np.mean([np.isin(*pair).any() for pair in zip(cells, nearby, strict=True)]) >= 0.97
+        blocks.append(hashing.blocks)
+        strangers.append(cells.size - np.unique(cells).size)
+    assert blocks == [3, 4, 5] and strangers[0] > 10 * max(strangers[2], 1)
+
+
 @pytest.mark.parametrize("block_rows", [30, 1024])
 def test_each_link_of_a_crowd_is_counted_once(spark, block_rows):
     centre = random_directions(1).repeat(90, axis=0)
