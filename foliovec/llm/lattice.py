@@ -87,8 +87,8 @@ class LatticeHash:
             nearest = nearest_points(points)
             own = ((2 * nearest).astype(np.int64) * mixers).sum((2, 3)) + salts
             pull = (nearest - points).reshape(-1, _BLOCK) @ _roots()
-            walls = np.argpartition(pull.reshape(len(part), self.tables, -1), self.probes)
-            moves = np.take_along_axis(steps[None], walls[..., : self.probes], 2)
+            walls = _take_lowest(pull.reshape(len(part), self.tables, -1), self.probes)
+            moves = np.take_along_axis(steps[None], walls, 2)
             return np.dstack([own, own[..., None] + moves]).reshape(len(part), -1)
 
         rows = max(1, _BLOCKS_AT_ONCE // (self.tables * self.blocks))
@@ -112,6 +112,15 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded + np.copysign(is_worst & is_odd, error)
 
 
+def _take_lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` lowest of the last axis were. For a few, this beats partitioning it."""
+    places = np.empty((*values.shape[:-1], count), np.intp)
+    for rank in range(count):
+        places[..., rank] = values.argmin(-1)
+        np.put_along_axis(values, places[..., rank, None], np.inf, -1)
+    return places
+
+
 @cache
 def _roots() -> np.ndarray:
     """The 240 shortest lattice vectors, as columns: the steps to the cells that share a wall."""
