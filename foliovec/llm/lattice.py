@@ -55,11 +55,13 @@ class LatticeHash:
         The recall is the same at every size.
         """
         usual = cls.for_threshold(threshold, recall)
-        by_accident = replace(usual, blocks=1, probes=0).meeting_chance(0.0)
+        single = replace(usual, blocks=1, probes=0)
+        by_design, by_accident = (single.meeting_chance(c) for c in (min(threshold, 1.0), 0.0))
 
         def cost(blocks: int) -> float:
             strangers = vectors * (1 + usual.probes) * by_accident**blocks
-            return 2**blocks * (1 + _SENDING_COST * min(strangers, 1) + _COMPARING_COST * strangers)
+            per_cell = 1 + _SENDING_COST * min(strangers, 1) + _COMPARING_COST * strangers
+            return per_cell / by_design**blocks
 
         blocks = min(_BLOCK_CHOICES, key=cost)
         return usual if blocks == usual.blocks else cls.for_threshold(threshold, recall, blocks)
