@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foliovec.llm.corpus import text_or_empty
 from foliovec.scaling.joins import lookup_join, narrowed_to
 from foliovec.sources.tables import stream_parquet
+from foliovec.storage import hadoop
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import (
     materialize,
@@ -38,6 +39,7 @@ class ExactDeduplicator:
 
     The state and the ledger live under `folder`, and a new instance on the same folder carries on
     where the last one stopped. `digest` maps a text to bytes; a weak one costs time, not accuracy.
+    If a text that a hit must be compared with has left the table, the stream fails.
     """
 
     def __init__(
@@ -112,10 +114,14 @@ class ExactDeduplicator:
         """Add the `text` at each locator, opening only the files that are named."""
         wanted = materialize(wanted, "locators")
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        stored = wanted.sparkSession.read.schema(self._schema).parquet(self._source)
+        stored = wanted.sparkSession.read.schema(self._schema).parquet(hadoop.literal(self._source))
         stored = stored.where(F.col("_metadata.file_path").isin(files))
         texts = stored.select(_locator(), text_or_empty().alias("text"))
-        return materialize(narrowed_to(texts, wanted, ["locator"]).join(wanted, "locator"), "texts")
+        texts = narrowed_to(texts, wanted, ["locator"]).join(wanted, "locator")
+        texts = materialize(texts, "texts")
+        if lost := wanted.count() - texts.count():
+            raise LookupError(f"{self._source} no longer holds {lost} of the texts to compare")
+        return texts
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

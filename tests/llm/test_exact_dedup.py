@@ -28,7 +28,7 @@ def test_sample_documents_match_their_statement(spark, sample_dir):
 
 
 def test_state_outlives_restarts_and_bytes_settle_collisions(spark, tmp_path, monkeypatch):
-    source = tmp_path / "new docs"
+    source = tmp_path / "new docs [1]"
 
     def caught_up():
         job = ExactDeduplicator(spark, str(source), str(tmp_path / "job"), digest=length_digest)
@@ -59,6 +59,18 @@ def test_state_outlives_restarts_and_bytes_settle_collisions(spark, tmp_path, mo
     ]
 
 
+def test_a_hit_whose_first_text_is_gone_is_not_judged_by_its_digest_alone(spark, tmp_path):
+    source = tmp_path / "docs"
+    job = ExactDeduplicator(spark, str(source), str(tmp_path / "job"), digest=length_digest)
+    deliver(source, "a", [(1, "horse"), (2, "cat")])
+    job.start().awaitTermination()
+    deliver(source, "a", [(1, "horse")])
+    deliver(source, "b", [(3, "dog")])
+    with pytest.raises(StreamingQueryException, match="no longer holds"):
+        job.start().awaitTermination()
+    assert sorted(job.groups().select("doc_id", "kept").collect()) == [(1, True), (2, True)]
+
+
 def test_odd_rows_and_a_hot_text(spark, as_if_large):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, long, long, long + " ", *["hot"] * 100]
