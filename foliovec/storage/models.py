@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from foliovec.storage import hadoop
+
 _ARRAYS = "name string, shape array<int>, values array<double>"
 
 
@@ -19,5 +21,5 @@ def save_arrays(spark: SparkSession, folder: str, **arrays: np.ndarray) -> None:
 
 def load_arrays(spark: SparkSession, folder: str) -> dict[str, np.ndarray]:
     """Read back what `save_arrays` wrote."""
-    rows = spark.read.schema(_ARRAYS).parquet(folder).collect()
+    rows = spark.read.schema(_ARRAYS).parquet(hadoop.literal(folder)).collect()
     return {row["name"]: np.reshape(row["values"], row["shape"]) for row in rows}

@@ -3,6 +3,7 @@
 import itertools
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from foliovec.operators import catalog, changes, editions, reencoding, runs, wri
 from foliovec.sources.tables import read_table
 from foliovec.storage import hadoop
 from foliovec.storage.collections import CollectionStore, CountedStore
+from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.tables import AppendTable, KeyedTable
 from foliovec.storage.workspace import materialize, temporary_tables
 from tests.helpers import assert_same_rows, at, deliver, frame, physical_plan, rows_of, values
@@ -289,3 +291,9 @@ def test_runs_of_another_encoder_are_reported(spark, store):
     runs.store_runs(store, "main", frame(spark, "page_matrices", pages), size=1)
     assert values(store.points(), "source_id") == [0]
     assert runs.foreign_runs(store).read().collect() == [("main", 1, "own", "Own")]
+
+
+def test_a_model_is_loaded_from_its_own_folder_and_not_one_that_its_name_matches(spark, tmp_path):
+    save_arrays(spark, str(tmp_path / "model1"), weights=np.zeros((2, 2)))
+    save_arrays(spark, str(tmp_path / "model[1]"), weights=np.eye(2))
+    assert np.array_equal(load_arrays(spark, str(tmp_path / "model[1]"))["weights"], np.eye(2))
