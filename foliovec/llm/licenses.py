@@ -38,7 +38,7 @@ def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     threshold: float = 0.6,
-    cue: str = CUE,
+    cue: str | None = None,
 ) -> DataFrame:
     """Judge `files` (`doc_id`, `path` with `/`, `text`) against the wordings of each licence.
 
@@ -48,6 +48,7 @@ def scan_licenses(
     inherited too. Of several matches in a file, or licence files in a directory, the one sharing
     the most wording wins; further ties go to the first licence and path in code point order.
     Licence files are compared whole. Parts of any file are compared if they hold the pattern `cue`.
+    By default that is `CUE` if every template holds it; otherwise all parts are compared.
 
     A null text is empty. A file with a null path inherits nothing. Repeated rows each get their
     result. Other columns are ignored, and an empty table gives an empty result.
@@ -58,7 +59,7 @@ def scan_licenses(
         "path",
         F.regexp_extract("path", "(?s)^.*/", 0).alias("directory"),
         is_license_file.alias("is_license_file"),
-        _passages(text_or_empty(), is_license_file, cue).alias("passages"),
+        _passages(text_or_empty(), is_license_file, cue or _cue_for(templates)).alias("passages"),
     )
     notice = F.sha2(F.nullif(F.to_json("passages"), F.lit("[]")), 256)
     scanned = materialize(scanned.withColumn("notice", notice), "notices")
@@ -80,6 +81,12 @@ def scan_licenses(
     )
 
 
+def _cue_for(templates: Mapping[str, Sequence[str]]) -> str:
+    """A pattern that passes over no wording of the `templates`."""
+    is_cued = all(re.search(CUE, text) for texts in templates.values() for text in texts)
+    return CUE if is_cued else f"(?i){_WORD}"
+
+
 def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
     """The distinct passages to compare, in lower case and without the holder's name."""
     blocks = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_BLOCK, _WRAPPED))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import flag_repeats, lookup_join
 from foliovec.scaling.ordering import number_rows
 from foliovec.storage.workspace import materialize, write_parquet
 
@@ -87,14 +87,31 @@ def assign_shards(
     return numbered.select("row.*", "shard", (F.col("row_number") - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write `docs`, whose ids must be unique, to new `shard=<n>` folders in the order of the slots.
+def write_shards(
+    docs: DataFrame, assignment: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)
+) -> None:
+    """Write `docs` to new `shard=<n>` folders in the order of their slots in `assignment`.
 
-    A large shard is written by many tasks, as several files.
+    A large shard is written by many tasks, as several files. Rows find their places by the `key`
+    columns, in which null equals null. Rows of one key take one of its places each, so add to
+    `key` whatever tells them apart. A row without a place is left out, an earlier `shard` or
+    `slot` is replaced, and an empty table gives a folder without shards.
     """
-    places = assignment.select("doc_id", "shard", "slot")
-    placed = docs.drop("shard", "slot").join(places, "doc_id")
-    write_parquet(placed.orderBy("shard", "slot"), folder, ["shard"])
+    identity = F.struct(*key).alias("key")
+    rows = docs.drop("shard", "slot").select(identity, F.struct("*").alias("row"))
+    places = assignment.select(identity, "shard", "slot")
+    placed = _number_copies(rows).join(_number_copies(places), ["key", "copy"])
+    ordered = placed.select("row.*", "shard", "slot").orderBy("shard", "slot")
+    write_parquet(ordered, folder, ["shard"])
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add `copy`, which counts the rows of each `key` from 1. Only repeated keys are moved."""
+    flagged = flag_repeats(rows, ["key"])
+    repeated = flagged.where("may_repeat").withColumn("serial", F.monotonically_increasing_id())
+    numbered = number_rows(materialize(repeated, "repeated"), ["key"], ["serial"])
+    single = flagged.where("NOT may_repeat").select(*rows.columns, F.lit(1).alias("copy"))
+    return single.union(numbered.select(*rows.columns, "row_number"))
 
 
 def _points(

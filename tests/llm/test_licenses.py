@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from foliovec.llm.license_templates import TEMPLATES
-from foliovec.llm.licenses import scan_licenses
+from foliovec.llm.licenses import CUE, scan_licenses
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
 
 FILES = "doc_id long, path string, text string"
@@ -87,3 +87,15 @@ def test_top_folder_repeated_rows_and_empty_table(spark):
     files = spark.createDataFrame([*rows, rows[0]], FILES)
     assert [row.license for row in scan_licenses(files).collect()] == ["ISC"] * 4
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_every_built_in_wording_holds_a_cue():
+    assert all(re.search(CUE, text) for texts in TEMPLATES.values() for text in texts)
+
+
+def test_own_wordings_are_found_without_the_usual_cues(spark):
+    # These terms are made up.
+    terms = "Members of the guild may read and lend this file, but must never sell it."
+    files = [("a.py", f"# {terms}\nimport os\n"), ("b.txt", prose(1, 200)), ("c.txt", None)]
+    found = scanned(spark, files, templates={"LicenseRef-Guild": [terms]})
+    assert [row.license for row in found] == ["LicenseRef-Guild", None, None]

@@ -1,7 +1,8 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import inf, nan
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 
 from foliovec.llm import queries
@@ -45,6 +46,27 @@ def test_leaves_are_boxes_of_the_target_bytes_and_can_be_written(spark, tmp_path
     assert sorted(written.collect()) == sorted(assignment.collect())
 
 
+@pytest.mark.parametrize("key", [["doc_id"], ["doc_id", "size"]])
+def test_rows_with_null_and_repeated_ids_are_each_written_once(spark, tmp_path, key):
+    rows = [(n, 1 + n % 7, "x" * (n % 7)) for n in range(60)] + [(3, 4, "xxx")] * 30
+    rows += [(5, 9, "other"), (None, 2, "a"), (None, 2, "a"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, size int, text string")
+    assignment = assign_shards(docs.drop("text"), ["size"], shards=2)
+    docs = with_clashes(docs, "key", "row", "copy", "serial", "may_repeat", "shard", "slot")
+    write_shards(docs, assignment, str(tmp_path / "shards"), key)
+
+    written, place = spark.read.parquet(str(tmp_path / "shards")), [*key, "shard", "slot"]
+    assert Counter(written.select("doc_id", "size", "text").collect()) == Counter(rows)
+    assert Counter(written.select(place).collect()) == Counter(assignment.select(place).collect())
+    for shard in tmp_path.glob("shards/shard=*"):
+        files = sorted(shard.glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))
+
+    write_shards(docs.limit(0), assignment, str(tmp_path / "none"), key)
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
 def test_a_hot_group_is_cut_and_odd_rows_are_kept(spark, as_if_large):
     rows = [(n, 10, 1.0, "hot", "same") for n in range(200)]
     rows += [(n, 1 + n % 19, float(n), f"s{n % 3}", f"g{n % 50}") for n in range(200, 400)]
