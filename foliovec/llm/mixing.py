@@ -6,7 +6,7 @@ each is placed at the time when that demand reaches its middle word. Sorting by
 interleaves all sources as scheduled. No step holds a source, or the list of sources, in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliovec.llm.corpus import word_count
@@ -61,10 +61,9 @@ def place_documents(sized: DataFrame, sources: DataFrame, seed: int = 0) -> Data
     taken. Repeated rows and null ids count as documents of their own. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    # A struct is never null, so the null source joins and groups like any other.
-    origin = F.struct("source").alias("origin")
+    origin = _origin()
     rows = sized.select("doc_id", "size", origin)
-    queue = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size"]
+    queue = [_ticket(seed), "doc_id", "size"]
     queued = total_before(rows, ["origin"], queue, "size", "words_before")
     queued = materialize(queued.withColumn("row_key", F.monotonically_increasing_id()), "queue")
     plans = sources.select(origin, "source_size", "target", _usable("schedule").alias("schedule"))
@@ -92,6 +91,59 @@ def training_order(placed: DataFrame) -> DataFrame:
     return ordered.select(*draws.columns, (F.col("row_number") - 1).alias("step"))
 
 
+def training_stream(docs: DataFrame, placed: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of `docs` (`doc_id`, `source` and any others) in the `training_order` of `placed`.
+
+    A range of steps takes one stretch of each source's queue per epoch. The ends of those
+    stretches tell a row which ranges want it, so it goes there without first being shuffled to
+    meet its steps. The number of stretches follows from the sources and shuffle partitions.
+
+    Give the `seed` that placed the documents; another gives the same result, but sends each row
+    to most ranges. Of rows with equal id and source, null or not, any one stands for all. A step
+    that finds no document fails the job, and no steps give no rows.
+    """
+    order = training_order(placed).select("doc_id", _origin(), "epoch", "step")
+    order = materialize(order, "order")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = order.withColumn("range", F.expr(f"step DIV {order.count() // ranges + 1}"))
+
+    def cell(ticket: Column | str) -> Column:
+        return F.shiftright(ticket, 64 - ranges.bit_length())
+
+    stretches = (
+        order.groupBy("origin", "epoch", "range")
+        .agg(F.min(_ticket(seed)).alias("low"), F.max(_ticket(seed)).alias("high"))
+        .withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
+    )
+    stretches = materialize(stretches, "stretches")
+    rows = docs.select("doc_id", _origin(), F.struct("*").alias("row"))
+    rows = rows.withColumn("cell", cell(_ticket(seed)))
+    row = F.first("row", ignorenulls=True).over(Window.partitionBy("range", "doc_id", "origin"))
+    lost = F.raise_error("A document that was placed in the mix is missing")
+    return (
+        lookup_join(rows, stretches, ["origin", "cell"], "inner", spread_by=["doc_id"])
+        .where(_ticket(seed).between(F.col("low"), F.col("high")))
+        .select("range", "doc_id", "origin", "row")
+        .unionByName(order, allowMissingColumns=True)
+        .repartitionByRange("range")
+        .withColumn("row", row)
+        .where("step IS NOT NULL")
+        .withColumn("row", F.coalesce("row", lost))
+        .sortWithinPartitions("step")
+        .select("row.*")
+    )
+
+
+def _origin() -> Column:
+    """The source in a struct, which is never null: the null source joins like any other."""
+    return F.struct("source").alias("origin")
+
+
+def _ticket(seed: int) -> Column:
+    """A document's place in the shuffled queue of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id")
+
+
 def _usable(schedule: str) -> Column:
     weights = F.transform(schedule, lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
     is_usable = (F.array_size(weights) > 1) & (F.array_max(weights) > 0)
