@@ -38,10 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return the training stream: each document as often as it is taken, sorted by position."""
-    rows = _distinct(docs)
-    placed = queries.curriculum(rows.select("doc_id", "row.source", "row.text"))
-    order = mixing.training_order(placed).select("doc_id", "step")
-    return rows.join(order, "doc_id").orderBy("step").select("row.*")
+    rows = _distinct(docs).select("doc_id", "row.source", "row")
+    placed = queries.curriculum(rows.select("doc_id", "source", "row.text"))
+    return mixing.training_stream(rows, placed).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
