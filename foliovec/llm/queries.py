@@ -1,11 +1,22 @@
 """Each corpus operator with its production settings, as a job over a folder of corpus tables."""
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliovec.llm import embedding_dedup, mixing, quality, sharding, simhash, url_filter
+from foliovec.llm import (
+    collocations,
+    embedding_dedup,
+    hard_negatives,
+    line_dedup,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    url_filter,
+)
 from foliovec.llm.bpe import BpeCodec
 from foliovec.llm.byte_cnn import ByteConvNet
 from foliovec.llm.corpus import read_corpus, single_spaced, text_bytes
@@ -110,6 +121,23 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines of 20 code points or more that three documents share; digest what is left."""
+    cleaned = line_dedup.drop_shared_lines(_documents(spark, data_dir), min_docs=3, min_length=20)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words."""
+    return collocations.mine(_documents(spark, data_dir), max_words=3, min_count=10, top=2000)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Per hundredth id: five positives, each with ten negatives at 30% to 90% of its score."""
+    is_anchor, window = F.col("vec_id") % 100 == 0, (Fraction(30, 100), Fraction(90, 100))
+    return hard_negatives.mine(embeddings, is_anchor, positives=5, negatives=10, window=window)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
     """Fit the quality network to the folder's labelled documents outside the held-out third."""
     labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())

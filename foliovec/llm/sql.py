@@ -38,3 +38,64 @@ SELECT doc_id,
 FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+SHARED_LINES = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), shared AS (
+    SELECT key, max(doc_id) AS keeper
+    FROM keyed
+    WHERE length(key) >= 20
+    GROUP BY key
+    HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT doc_id,
+       count(*) AS n_lines,
+       count(*) FILTER (doc_id != keeper) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place)
+                       FILTER (keeper IS NULL OR doc_id = keeper), '')) AS kept_sha256
+FROM keyed LEFT JOIN shared USING (key)
+GROUP BY doc_id
+"""
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS piece
+    FROM documents
+), starts AS (
+    SELECT lang, unnest([piece[i:i + 2] FOR i IN range(1, len(piece) + 1)]) AS ahead FROM pieces
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([ahead[:k] FOR k IN range(1, len(ahead) + 1)]) AS words FROM starts)
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), inside AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (
+        FROM inside i WHERE (i.lang, i.words) = (c.lang, c.words) AND 100 * i.a >= 50 * c.a)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
