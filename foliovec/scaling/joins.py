@@ -4,17 +4,21 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliovec.scaling.sizes import fits_broadcast_join, limit
+from foliovec.scaling.sizes import estimated_bytes, fits_broadcast_join, limit
 from foliovec.storage.workspace import materialize
 
 # Any key outside this many most frequent ones holds less than a 10,000th of the rows.
 _HOT_KEYS = 10_000
 # How many sampled rows stand for one task's worth of a key.
 _SAMPLED_PER_TASK = 100
-_LISTED_KEYS = 512
+_LISTED_DIGESTS = 512
+_FEWEST_LISTED_KEYS, _MOST_LISTED_KEYS = 1000, 20_000
+# Naming a key in a scan's filter takes about as long as reading the keys of this much of a table.
+_BYTES_PER_LISTED_KEY = 64 << 10
 _COVERING_RANGES = 32
 _DIGEST_BYTES = 8
 
@@ -107,7 +111,7 @@ def _together_if_small(rows: DataFrame) -> DataFrame:
 
 def _flag_digests(rows: DataFrame, key: Sequence[str], digests: DataFrame, name: str) -> DataFrame:
     """Flag the rows whose key may be among `digests`: by a list, by a broadcast, or else all."""
-    if len(listed := digests.select("_digest").take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
+    if len(listed := digests.select("_digest").take(_LISTED_DIGESTS + 1)) <= _LISTED_DIGESTS:
         return rows.withColumn(name, F.xxhash64(*key).isin([digest for (digest,) in listed]))
     digests = materialize(digests.select("_digest"), "digests")
     if digests.count() * _DIGEST_BYTES > limit(rows.sparkSession, "broadcastBytes"):
@@ -119,15 +123,57 @@ def _flag_digests(rows: DataFrame, key: Sequence[str], digests: DataFrame, name:
 def scan_filter(wanted: DataFrame, *columns: str) -> Column:
     """A condition that lets Parquet skip row groups in which no row of `wanted` finds a partner.
 
-    It only saves reading ahead of a join. It lists the wanted values of each column, or covers
-    them with ranges if they are many. A column that is null in some wanted row sets no condition.
+    It only saves reading ahead of a join. It lists the wanted integers or strings of each column,
+    which Parquet checks against statistics, dictionaries and Bloom filters. Beyond 20,000 it covers
+    them with ranges. A column that is null in some wanted row sets no condition.
     """
-    listed = _together_if_small(wanted.select(*columns)).distinct().take(_LISTED_KEYS + 1)
-    if len(listed) <= _LISTED_KEYS:
-        values = {name: {row[name] for row in listed} for name in columns}
-        parts = [F.col(name).isin(values[name]) for name in columns if None not in values[name]]
-    else:
-        parts = [_covering_ranges(wanted, name) for name in columns]
+    if (listed := _listed(wanted.select(*columns), _MOST_LISTED_KEYS)) is not None:
+        return _among(listed)
+    return reduce(and_, (_covering_ranges(wanted, name) for name in columns))
+
+
+def near(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`table` under the `scan_filter` of scattered keys, if they are few enough for its size."""
+    listed = _listed(wanted, _worth_listing(table)) if estimated_bytes(table) else None
+    return table if listed is None else table.where(_among(listed))
+
+
+def partitions_near(
+    table: DataFrame, wanted: DataFrame, partition: Column
+) -> tuple[list[int], Column]:
+    """The values that `partition`, a bounded number, has for `wanted`, and the filter of `near`."""
+    placed = wanted.withColumn("_partition", partition)
+    listed, is_wanted = _listed(placed, _MOST_LISTED_KEYS), F.lit(True)
+    if listed is None:
+        listed = placed.select("_partition").distinct().toArrow()
+    elif len(listed) <= _worth_listing(table):
+        is_wanted = _among(listed.drop_columns("_partition"))
+    return listed["_partition"].unique().to_pylist(), is_wanted
+
+
+def is_among(expression: str, values: Sequence[int | str]) -> Column:
+    """`isin` for long lists, which reach Spark as one SQL text instead of value by value."""
+
+    def literal(value: int | str) -> str:
+        return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
+
+    listed = ", ".join(map(literal, values))
+    return F.expr(f"{expression} IN ({listed})") if values else F.lit(False)
+
+
+def _worth_listing(table: DataFrame) -> int:
+    by_size = _FEWEST_LISTED_KEYS + estimated_bytes(table) // _BYTES_PER_LISTED_KEY
+    return min(by_size, _MOST_LISTED_KEYS)
+
+
+def _listed(keys: DataFrame, most: int) -> pa.Table | None:
+    listed = _together_if_small(keys).distinct().limit(most + 1).toArrow()
+    return listed if len(listed) <= most else None
+
+
+def _among(listed: pa.Table) -> Column:
+    filled = (name for name in listed.column_names if not listed[name].null_count)
+    parts = (is_among(f"`{name}`", listed[name].unique().to_pylist()) for name in filled)
     return reduce(and_, parts, F.lit(True))
 
 

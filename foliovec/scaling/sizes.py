@@ -25,6 +25,7 @@ _FULL_TASK_BYTES = 64 << 20
 _INSPECTED_FILES = 16
 _FEWEST_FILES_PER_TASK = 16
 _MOST_FILES_PER_TASK = 1024
+_MOST_PARTS_PER_TASK = 256
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -68,12 +69,9 @@ def _tasks_for_small_input(rows: DataFrame) -> int | None:
     return tasks if tasks > 1 and size < cores * _FULL_TASK_BYTES else None
 
 
-def deal_out(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Share a small intermediate result between all cores ahead of heavy per-row work.
-
-    Where a join has spoiled the estimate of its size, it is judged by `like`.
-    """
-    tasks = _tasks_for_small_input(rows if like is None else like)
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Share a small intermediate result between all cores ahead of heavy per-row work."""
+    tasks = _tasks_for_small_input(rows)
     return rows.repartition(tasks) if tasks else rows
 
 
@@ -91,6 +89,16 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(tasks) if row_groups <= tasks / 2 else rows
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Tell whether a scan is so small that heavy per-row work should be dealt out after it."""
+    return fits_broadcast_join(scan) or spread(scan) is not scan
+
+
+def tasks_for_parts(spark: SparkSession, count: int) -> int:
+    """How many tasks should share `count` rows, each of which stands for a range of pages."""
+    return min(count, max(spark.sparkContext.defaultParallelism, count // _MOST_PARTS_PER_TASK))
+
+
 def tasks_for_files(files: DataFrame) -> int:
     """How many tasks should share rows that each stand for a file, whose cost Spark cannot see."""
     count, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism

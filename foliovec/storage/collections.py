@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from foliovec import schemas
 from foliovec.functions.vectors import unit_length
 from foliovec.scaling.concurrency import alongside
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import is_among, lookup_join, partitions_near
 from foliovec.schemas import COSINE, DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
 from foliovec.storage import hadoop
 from foliovec.storage.tables import AppendTable, Commit, KeyedTable
+from foliovec.storage.workspace import bloom_filters
 
 # `source_id` names the upload, run, raster or write that made a point, and `written_at` says
 # when. Both are null for points loaded from a snapshot.
@@ -42,7 +43,8 @@ class CollectionStore:
     Every method that changes points does so in one atomic commit and can be repeated safely.
     Each collection is spread over a number of buckets by document, so that finding, deleting
     and compacting away a document touch only one of them. `buckets` sets that number for a new
-    store, which then remembers it; it is 1 otherwise.
+    store, which then remembers it; it is 1 otherwise. Within the buckets, Bloom filters on the
+    point and document ids let a small change skip the row groups that it does not concern.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
@@ -61,24 +63,26 @@ class CollectionStore:
             shelf=self._shelf(*map(F.col, DOCUMENT_KEY)),
             sort_by=DOCUMENT_KEY,
             gathers=self.buckets > 1,
+            options=bloom_filters("point_id", "document_id"),
         )
 
-    def adopt(self, collections_path: str, points_path: str | None = None) -> None:
+    def adopt(self, collections_path: str | None, points_path: str | None = None) -> None:
         """Start a new store from existing Parquet tables, without copying or ever changing them.
 
         They must stay in place until the first `compact`.
         """
-        self._settings.adopt(collections_path)
-        if points_path is not None:
-            self._points.adopt(points_path)
+        for table, path in ((self._settings, collections_path), (self._points, points_path)):
+            if path is not None:
+                table.adopt(path)
 
-    def append_table(self, name: str, schema: str) -> AppendTable:
-        """Open a journal or quarantine that lives beside the collections."""
-        return AppendTable(self.spark, f"{self.root}/{name}", schema)
+    def append_table(self, name: str, schema: str, *searched: str) -> AppendTable:
+        """Open a journal beside the collections; its `searched` columns get Bloom filters."""
+        return AppendTable(self.spark, f"{self.root}/{name}", schema, bloom_filters(*searched))
 
-    def keyed_table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
-        """Open a table of current states that lives beside the collections."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+    def keyed_table(self, name: str, schema: str, key: list[str], *searched: str) -> KeyedTable:
+        """Like `append_table`, for a table of current states."""
+        options = bloom_filters(*searched)
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, options=options)
 
     def collections(self) -> DataFrame:
         """Return the name, vector size and distance of every collection."""
@@ -108,14 +112,17 @@ class CollectionStore:
         return lookup_join(nearby, wanted, keys.columns, "left_semi", spread_by=["point_id"])
 
     def points_near(self, keys: DataFrame) -> DataFrame:
-        """Return the partitions that hold the collections, or if named the documents, of `keys`."""
+        """Return all points that agree with a row of `keys`, and as few others as the scan allows.
+
+        It reads only the partitions of the collections, or if named the documents, of `keys`.
+        While those are few for the size of the store, it reads only the row groups that hold one.
+        """
         if "document_id" in keys.columns:
             shelf, width = self._shelf(*map(F.col, DOCUMENT_KEY)), 1
         else:
             shelf, width = shelf_of(F.col("collection_name")), self.buckets
-        wanted = [number for (number,) in keys.select(shelf).distinct().collect()]
-        listed = ", ".join(map(str, wanted)) or "NULL"
-        return self._points.read(F.expr(f"shelf DIV {width} IN ({listed})"))
+        shelves, is_wanted = partitions_near(self.points(), keys, shelf)
+        return self._points.read(is_among(f"shelf DIV {width}", shelves)).where(is_wanted)
 
     def create(self, settings: DataFrame) -> DataFrame:
         """Create, and return, the collections of `settings` that are absent; touch no other."""
@@ -149,6 +156,18 @@ class CollectionStore:
             raise ValueError(ENCODER_ERROR % (existing.encoder, encoder))
         return existing.encoder
 
+    def unclaimed(self, names: DataFrame) -> DataFrame:
+        """The settings of each `collection_name` in `names` that records no encoder."""
+        named = names.select("collection_name").distinct()
+        return self.settings().where("encoder IS NULL").join(named, "collection_name")
+
+    def claim(self, points: DataFrame, encoder: str) -> None:
+        """Record `encoder`, for good, for each collection of `points` that has none yet.
+
+        Call this before storing them, so that a load that stops midway still keeps others out.
+        """
+        self._settings.put(self.unclaimed(points).withColumn("encoder", F.lit(encoder)))
+
     def recreate(
         self, names: DataFrame, points: DataFrame, vector_size: int = VECTOR_SIZE
     ) -> Commit:
@@ -180,8 +199,9 @@ class CollectionStore:
 
         Pass `scale=False` to store the vectors exactly as they are.
         """
-        is_first = self._points.is_new()
-        replaced = None if is_first else self.points().join(points, POINT_KEY, "left_semi")
+        replaced, ids = None, points.select(POINT_KEY)
+        if not self._points.is_new():
+            replaced = self.points_near(ids).join(ids, POINT_KEY, "left_semi")
         return self.commit(add=self.scaled(points) if scale else points, remove=replaced)
 
     def delete_documents(self, documents: DataFrame) -> Commit:

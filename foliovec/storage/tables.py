@@ -3,13 +3,13 @@
 Each change is one Spark write to a new `batch=<number>-<label>` folder, followed by a marker
 file. Readers see only marked batches, so a job that stops midway leaves the table as it was.
 A batch whose label is already there is not written again, which makes replays harmless.
-A table takes one writer at a time.
+A table takes one writer at a time, and hands its `options` to Spark's Parquet writer.
 """
 
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -38,10 +38,13 @@ class Commit(NamedTuple):
 
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, options: Mapping | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._options = options
 
     def version(self) -> str:
         """A label that changes with every batch."""
@@ -75,7 +78,7 @@ class _BatchedTable:
         started = (folder.split("/")[-1].removeprefix("batch=") for folder in self._all_folders())
         number = 1 + max((int(name.partition("-")[0]) for name in started), default=0)
         batch = f"batch={number:09d}-{label or ''}"
-        write_parquet(rows, f"{self.folder}/{batch}", partition_by)
+        write_parquet(rows, f"{self.folder}/{batch}", partition_by, self._options)
         hadoop.write_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}", note.encode())
         return batch
 
@@ -125,8 +128,9 @@ class KeyedTable(_BatchedTable):
         shelf: Column | None = None,
         sort_by: Sequence[str] = (),
         gathers: bool = False,
+        options: Mapping | None = None,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, options)
         self._key = list(key)
         self._shelf = F.lit(0) if shelf is None else shelf.cast("int")
         self._sort_by = list(sort_by)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,11 +36,34 @@ def temporary_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def bloom_filters(*columns: str, values: int | None = None) -> dict[str, str]:
+    """Parquet options with which a scan for some values of `columns` skips all other row groups.
+
+    One false hit in 100,000 keeps a search for thousands of values selective, at five bytes a
+    value. Unless the number of `values` in a row group is known, each filter adapts to it.
+    """
+    options = {
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2 << 20),
+    }
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.fpp#{column}"] = "0.00001"
+        sizing, number = ("expected.ndv", values) if values else ("candidates.number", 10)
+        options[f"parquet.bloom.filter.{sizing}#{column}"] = str(number)
+    return options
+
+
+def write_parquet(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Write `rows` to a folder that must not exist yet."""
     # Embedding values hardly ever repeat, so building a dictionary of them only costs time.
     writer = rows.write.option("parquet.enable.dictionary#vector.list.element", "false")
-    writer.partitionBy(*partition_by).parquet(folder)
+    writer.options(**options or {}).partitionBy(*partition_by).parquet(folder)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -126,17 +126,29 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(collected):
-    """How many rows each shuffle of a collected frame wrote, from the last shuffle to the first."""
-    counts, pending = [], [collected._jdf.queryExecution().executedPlan()]
+def plan_nodes(result):
+    """The operators of a frame's physical plan, from the last to the first."""
+    pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
-        kind = (node := pending.pop()).getClass().getSimpleName()
-        if kind == "ShuffleExchangeExec":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        yield (node := pending.pop())
+        kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
         else:
             pending += map(node.children().apply, range(node.children().size()))
-    return counts
+
+
+def shuffled_rows(collected):
+    """How many rows each shuffle of a collected frame wrote, from the last shuffle to the first."""
+    shuffles = (node for node in plan_nodes(collected) if node.nodeName() == "Exchange")
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+
+
+def scanned(result):
+    """Compute a frame, and tell how many files and rows its scans of points did not skip."""
+    result._jdf.queryExecution().toRdd().count()
+    scans = [node for node in plan_nodes(result) if node.nodeName().startswith("Scan parquet")]
+    metrics = [scan.metrics() for scan in scans if "point_id" in scan.schema().toDDL()]
+    return {n: sum(m.apply(n).value() for m in metrics) for n in ("numFiles", "numOutputRows")}
