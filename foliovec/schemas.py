@@ -22,6 +22,7 @@ PAYLOAD = list(PAYLOAD_TYPES)
 _PAYLOAD = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_TYPES.items())
 
 FILES = "path string, modified_at timestamp, content binary"
+INVENTORY = "path string, modified_at timestamp, size bigint"
 COLLECTIONS = "collection_name string, vector_size int, distance string"
 POINTS = f"collection_name string, point_id string, vector array<float>, {_PAYLOAD}"
 

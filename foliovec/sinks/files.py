@@ -6,8 +6,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foliovec.storage.files import Folder
+from foliovec.storage.workspace import materialize
 
 
 def npy_bytes(matrix: np.ndarray) -> bytes:
@@ -42,6 +44,16 @@ def write_files(files: DataFrame, folder: str, name: str = "path") -> None:
     saving(files.select(name, "content"), folder, name).write.format("noop").mode("append").save()
 
 
+def write_with_inventory(files: DataFrame, folder: str) -> DataFrame:
+    """Save `files` (`path`, `modified_at`, `content`), and return a stored table of what is there.
+
+    Each task lists what it wrote, so nobody has to list the folder afterwards.
+    """
+    size = F.octet_length("content").cast("bigint").alias("size")
+    sized = files.select("path", "modified_at", size, "content")
+    return materialize(saving(sized, folder), "inventory")
+
+
 def _as_bytes(content: pa.Scalar) -> bytes:
     if isinstance(content, pa.ListScalar):
         return npy_bytes(content.values.flatten().to_numpy().reshape(len(content), -1))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.scaling.sizes import tasks_for_files
+from foliovec.schemas import INVENTORY
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import materialize
 
@@ -22,10 +23,10 @@ _BATCH_NAMES = 10_000
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """List the `path` and `modified_at` of a folder's files; a missing folder has none.
+    """List the `path`, `modified_at` and `size` of a folder's files; a missing folder has none.
 
     Subfolders are listed in parallel, one depth after another. The listing is stored, so every
-    later step sees the same files.
+    later step sees the same files. For a single folder of millions of files, prefer its inventory.
     """
     prefixes, depths = spark.sql("SELECT '' AS prefix"), []
     while True:
@@ -77,8 +78,8 @@ def stream_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFra
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     entries = _entries(ticks.load().selectExpr("'' AS prefix"), folder)
-    files = entries.where(F.col("is_file") & F.col("path").endswith(suffix)).drop("is_file")
-    return with_content(files.dropDuplicates(), folder)
+    files = entries.where(F.col("is_file") & F.col("path").endswith(suffix))
+    return with_content(files.select("path", "modified_at").dropDuplicates(), folder)
 
 
 def _entries(prefixes: DataFrame, folder: str) -> DataFrame:
@@ -92,11 +93,12 @@ def _entries(prefixes: DataFrame, folder: str) -> DataFrame:
                 listing = {
                     "path": pa.array([prefix + entry.name for entry in entries], pa.string()),
                     "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                    "size": pa.array([entry.size for entry in entries], pa.int64()),
                     "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
                 }
                 yield pa.record_batch(listing)
 
-    return prefixes.mapInArrow(list_entries, "path string, modified_at timestamp, is_file boolean")
+    return prefixes.mapInArrow(list_entries, f"{INVENTORY}, is_file boolean")
 
 
 def with_content(paths: DataFrame, folder: str) -> DataFrame:

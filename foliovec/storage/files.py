@@ -34,6 +34,7 @@ class Entry(NamedTuple):
     name: str
     modified_ns: int
     is_file: bool
+    size: int | None
 
 
 def is_inside(path: str) -> bool:
@@ -76,6 +77,11 @@ class Folder:
     def _known_folders(self) -> set[str]:
         return set()
 
+    def exists(self) -> bool:
+        """Tell whether there is such a folder, even an empty one."""
+        filesystem, root = self._mount
+        return filesystem.get_file_info(root).type == fs.FileType.Directory
+
     def entries(self, prefix: str = "") -> Iterator[Entry]:
         """List what lies directly in the folder, or under a `prefix` that ends in '/'."""
         for entry in self._stored_entries(prefix):
@@ -119,12 +125,13 @@ class Folder:
         if filesystem.type_name != "local":
             selector = fs.FileSelector(folder.rstrip("/"), allow_not_found=True)
             for found in filesystem.get_file_info(selector):
-                yield Entry(found.base_name, found.mtime_ns or 0, found.is_file)
+                yield Entry(found.base_name, found.mtime_ns or 0, found.is_file, found.size)
         elif os.path.isdir(folder):
             with os.scandir(folder) as listing:
                 for found in listing:
                     with suppress(FileNotFoundError):
-                        yield Entry(found.name, found.stat().st_mtime_ns, found.is_file())
+                        status = found.stat()
+                        yield Entry(found.name, status.st_mtime_ns, found.is_file(), status.st_size)
 
     def _publish(self, path: str, content: bytes) -> None:
         filesystem, target = self._locate(path)
