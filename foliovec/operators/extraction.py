@@ -20,11 +20,13 @@ from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
 from foliovec.operators.export_folders import export_status
 from foliovec.operators.exports import outline_aggregates, page_list, saving_manifests
+from foliovec.operators.reading import read_once
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import tasks_for_files
 from foliovec.sinks.files import npy_bytes, saving
 from foliovec.sources.exports import MANIFEST_PAGES
 from foliovec.sources.folders import list_folder, peek_files, read_folder, with_content
+from foliovec.sources.inventory import InventoryLog
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import materialize, new_folder, temporary_tables
 
@@ -71,11 +73,26 @@ class Extractor:
         self.page_log = AppendTable(spark, f"{logs}/pages", _PAGES)
         self.manifest_log = AppendTable(spark, f"{logs}/manifests", _MANIFESTS)
         self.error_log = AppendTable(spark, f"{logs}/errors", "path string, error string")
+        self.inventory_log = InventoryLog(spark, f"{logs}/inventory")
 
-    def extract_folder(self, input_folder: str) -> Extracted:
-        """Extract every PDF directly in a folder. A missing or empty folder means no work."""
-        pdfs = folder_pdfs(list_folder(self.spark, input_folder))
-        return self._extract_paths(pdfs, input_folder)
+    def extract_folder(self, input_folder: str, inventory: DataFrame | None = None) -> Extracted:
+        """Extract every PDF directly in a folder. A missing or empty folder means no work.
+
+        With an `inventory` of its files, the folder is not listed.
+        """
+        files = list_folder(self.spark, input_folder) if inventory is None else inventory
+        return self._extract_paths(folder_pdfs(files), input_folder)
+
+    def extract_changes(self, input_folder: str, inventory: DataFrame) -> DataFrame:
+        """Extract the PDFs that are new or modified since the last inventory under these logs.
+
+        Neither folder is listed, and no other file is opened. Returns every PDF's `change`, also
+        those 'removed', whose output stays. A stopped run is repeated by the next.
+        """
+        changes = self.inventory_log.changes(folder_pdfs(inventory))
+        self.extract_folder(input_folder, changes.where("change != 'removed'"))
+        self.inventory_log.record(changes)
+        return changes
 
     def extract_named(self, input_folder: str, requests: DataFrame) -> DataFrame:
         """Extract the files whose path is a `file_name` of `requests`, each once, unlisted.
@@ -129,7 +146,8 @@ class Extractor:
         """Extract `pdfs` (`path`, distinct `pdf_name`, `content`), once per `label` if given."""
         files = pdfs.select("path", "pdf_name", "content", F.lit("pdf").alias("file_type"))
         with temporary_tables(self.spark):
-            return self._extract(pages.share_out(files, "path"), tasks_for_files(pdfs), label)
+            encoded = read_once(files, "path", self.tools, self._encode)
+            return self._save(encoded, tasks_for_files(pdfs), label)
 
     def _extract_paths(self, paths: DataFrame, folder: str, names_clash: bool = False) -> Extracted:
         """Only paths are shuffled: each part of a file is read by the task that encodes it."""
@@ -141,21 +159,22 @@ class Extractor:
         shared = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
         described = {"file_type": F.lit("pdf"), "error": F.when(F.isnull("content"), NOT_FOUND)}
         pdfs = with_content(shared.drop("head", "size"), folder).withColumns(described)
-        return self._extract(pdfs, tasks, names_clash=names_clash)
+        with temporary_tables(self.spark):
+            encoded = materialize(self._encode(pdfs, pages.file_parts(self.tools)), "matrices")
+            return self._save(encoded, tasks, names_clash=names_clash)
 
-    def _extract(
-        self, parts: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
+    def _encode(self, parts: DataFrame, source: pages.PageSource) -> DataFrame:
+        return pages.embed(parts, source, self.tools.encoder, _saved(self.tools.encoder))
+
+    def _save(
+        self, encoded: DataFrame, tasks: int, label: str | None = None, names_clash: bool = False
     ) -> Extracted:
-        encoder = self.tools.encoder
-        saved_forms = pages.embed(parts, pages.file_parts(self.tools), encoder, _saved(encoder))
-        with temporary_tables(self.spark):
-            encoded = materialize(saved_forms, "matrices")
-            unreadable = self.error_log.append(pages.failures(encoded, "path"), label)
-            readable = pages.without(encoded, unreadable, "path")
-            named = readable.withColumn("page_file", names.page_file("pdf_name", "page_number"))
-            if names_clash:
-                named = _last_path_wins(named)
-            logged = self.page_log.append(saving(named, self.output_folder, "page_file"), label)
+        unreadable = self.error_log.append(pages.failures(encoded, "path"), label)
+        readable = pages.without(encoded, unreadable, "path")
+        named = readable.withColumn("page_file", names.page_file("pdf_name", "page_number"))
+        if names_clash:
+            named = _last_path_wins(named)
+        logged = self.page_log.append(saving(named, self.output_folder, "page_file"), label)
         documents = (
             logged.where("page_file IS NOT NULL")
             .repartition(tasks, "path")

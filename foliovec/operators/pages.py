@@ -10,10 +10,12 @@ the executor's and not the file's, so it fails the task.
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,8 +24,8 @@ from foliovec.functions.arrays import from_arrays, from_matrices
 from foliovec.media.encoders import Encoder
 from foliovec.media.rasters import UnreadableError, to_rgb, unpack_raster
 from foliovec.media.toolkit import Toolkit
-from foliovec.scaling.joins import flag_repeats, lookup_join
-from foliovec.scaling.sizes import deal_out, spread
+from foliovec.scaling.joins import lookup_join
+from foliovec.storage.spool import LOCATOR, Spool
 from foliovec.storage.workspace import write_table
 
 PAGES_PER_PART = 64
@@ -35,10 +37,16 @@ _BATCH_BYTES = 16 << 20
 
 
 class PageSource(NamedTuple):
-    """The columns that hold pages, and a function from their values to (number, total, RGB)."""
+    """The columns that hold pages, and a function from their values to (number, total, RGB).
+
+    `wide` is the one with the bytes. If `read` returns None, the row passes on without a page.
+    `receive` sees each batch before it is read.
+    """
 
     columns: Sequence[str]
-    read: Callable[..., Iterable[tuple[int, int, np.ndarray]]]
+    read: Callable[..., Iterable[tuple[int, int, np.ndarray]] | None]
+    wide: str = "content"
+    receive: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
 
 
 class PageOutput(NamedTuple):
@@ -67,38 +75,86 @@ def _pooled(matrices: list[np.ndarray]) -> list[pa.Array]:
     return [_lengths(matrices, 0), _lengths(matrices, 1), directions, pa.array(norms, pa.float64())]
 
 
+def _means(matrices: list[np.ndarray]) -> list[pa.Array]:
+    means = from_arrays([matrix.mean(axis=0, dtype=np.float64) for matrix in matrices])
+    return [_lengths(matrices, 0), _lengths(matrices, 1), means]
+
+
+def _digest(rgb: np.ndarray) -> str:
+    digest = sha256(b"%d x %d:" % rgb.shape[:2])
+    digest.update(np.ascontiguousarray(rgb))
+    return digest.hexdigest()
+
+
 RASTERS = PageSource(
     ("color_mode", "width", "height", "pixels", "palette"),
     lambda *raster: [(1, 1, unpack_raster(*raster))],
+    wide="pixels",
 )
+DIGEST = PageOutput("digest string", lambda pages: [pa.array(map(_digest, pages), pa.string())])
 SIZE = PageOutput("width int, height int", lambda pages: [_lengths(pages, 1), _lengths(pages, 0)])
 RGB = PageOutput(
     f"{SIZE.schema}, rgb binary",
     lambda pages: [*SIZE.build(pages), pa.array([page.tobytes() for page in pages], pa.binary())],
 )
 MATRIX = PageOutput("embeddings array<array<float>>", lambda pages: [from_matrices(pages)])
-POOLED = PageOutput(
-    "tokens_per_page int, embedding_dimension int, vector array<float>, norm double", _pooled
-)
+MEAN = PageOutput("tokens_per_page int, embedding_dimension int, vector array<float>", _means)
+POOLED = PageOutput(f"{MEAN.schema}, norm double", _pooled)
 
 
 def file_parts(tools: Toolkit) -> PageSource:
     """The pages of files as `split_into_parts` returns them. An image is page 1 of 1."""
 
     def read(file_type: str, content: bytes | None, part: int, parts: int):
-        if not content:
-            raise UnreadableError("the file is empty")
-        is_pdf = file_type == "pdf"
-        pages = tools.renderer(content, tools.dpi) if is_pdf else [tools.decoder(content)]
-        total = len(pages)
-        if not total:
-            raise UnreadableError("the file has no pages")
+        total = len(pictures := _open(file_type, content, tools))
         for index in range(total * part // parts, total * (part + 1) // parts):
-            yield index + 1, total, to_rgb(pages[index])
+            yield index + 1, total, to_rgb(pictures[index])
 
     return PageSource(("file_type", "content", "part", "parts"), read)
 
 
+def chosen_pages(tools: Toolkit) -> PageSource:
+    """Of each file, the pages whose `numbers` its row lists."""
+
+    def read(file_type: str, content: bytes | None, numbers: list[int]):
+        pictures = _open(file_type, content, tools)
+        return ((number, len(pictures), to_rgb(pictures[number - 1])) for number in numbers)
+
+    return PageSource(("file_type", "content", "numbers"), read)
+
+
+def setting_aside(
+    spool: Spool, rows: DataFrame, source: PageSource, is_stored: Column, is_skipped: Column
+) -> tuple[DataFrame, PageSource]:
+    """Give `rows` and their `source` a side output, in the very task that reads their pages.
+
+    The bytes of each row that `is_stored` go to the spool, and `spooled` tells where. A row that
+    `is_skipped` is not opened, and yields one row without a page.
+    """
+
+    def receive(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nothing = pa.scalar(None, batch[source.wide].type)
+        locators = spool.put(pc.if_else(batch["_is_stored"], batch[source.wide], nothing))
+        return batch.set_column(batch.schema.get_field_index("spooled"), "spooled", locators)
+
+    def read(_: bool, skips: bool, *values):
+        return None if skips else source.read(*values)
+
+    flags = {"_is_stored": is_stored, "_is_skipped": is_skipped}
+    flagged = rows.withColumns(flags | {"spooled": F.lit(None).cast(LOCATOR)})
+    return flagged, PageSource((*flags, *source.columns), read, source.wide, receive)
+
+
+def fetched_from(spool: Spool, source: PageSource) -> PageSource:
+    """`source` for rows that hold a locator in place of their bytes, fetched one at a time."""
+    place = source.columns.index(source.wide)
+
+    def read(*values):
+        return source.read(*values[:place], spool.get(values[place]), *values[place + 1 :])
+
+    return source._replace(read=read)
+
+
 def part_count(head: Column, size: Column, pages_per_part: int = PAGES_PER_PART) -> Column:
     """Expression: how many tasks should share a PDF, from its first bytes and its size.
 
@@ -116,22 +172,8 @@ def split_into_parts(files: DataFrame, parts: Column) -> DataFrame:
     return files.withColumn("parts", parts).withColumn("part", numbered)
 
 
-def share_out(files: DataFrame, key: str, pages_per_part: int = PAGES_PER_PART) -> DataFrame:
-    """Each distinct file once, as the parts that `file_parts` reads.
-
-    Only long PDFs and files with a repeated `key` are shuffled. All others stay in the task that
-    reads them, at the price of a second scan.
-    """
-    guess = part_count(F.substring("content", 1, HEAD_BYTES), F.length("content"), pages_per_part)
-    parts = F.when(F.col("file_type") == "pdf", guess).otherwise(1)
-    flagged, moves = flag_repeats(files, [key]), F.col("may_repeat") | (parts > 1)
-    staying = split_into_parts(spread(flagged.where(~moves), like=files), F.lit(1))
-    moving = split_into_parts(flagged.where(moves), parts).dropDuplicates([key, "part"])
-    return staying.unionByName(deal_out(moving, like=files)).drop("may_repeat")
-
-
 def rasterize(rows: DataFrame, source: PageSource, output: PageOutput = RGB) -> DataFrame:
-    """One row per page with its pixels as `RGB` bytes, or only with its `SIZE`."""
+    """One row per page with its pixels as `RGB` bytes, or only with its `SIZE` or `DIGEST`."""
     return _map_pages(rows, source, output)
 
 
@@ -142,7 +184,7 @@ def preprocess(rows: DataFrame, source: PageSource, encoder: Encoder) -> DataFra
 
 
 def embed(rows: DataFrame, source: PageSource, encoder: Encoder, output: PageOutput) -> DataFrame:
-    """One row per page with its token `MATRIX`, or its mean token `POOLED` to unit length."""
+    """One row per page with its token `MATRIX`, its `MEAN` token, or that `POOLED` to length 1."""
     return _map_pages(rows, source, output, encoder.preprocess, encoder)
 
 
@@ -163,6 +205,16 @@ def store_pages(pages: DataFrame, key: str, folder: str) -> tuple[DataFrame, Dat
     return without(stored, failed, key).drop("error"), failed
 
 
+def _open(file_type: str, content: bytes | None, tools: Toolkit) -> Sequence[np.ndarray]:
+    if not content:
+        raise UnreadableError("the file is empty")
+    is_pdf = file_type == "pdf"
+    pictures = tools.renderer(content, tools.dpi) if is_pdf else [tools.decoder(content)]
+    if not len(pictures):
+        raise UnreadableError("the file has no pages")
+    return pictures
+
+
 def _map_pages(
     rows: DataFrame,
     source: PageSource,
@@ -176,10 +228,10 @@ def _map_pages(
     added = StructType.fromDDL(f"page_number int, total_pages int, error string, {output.schema}")
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(source.receive, batches):
             pages = _read_pages(batch, source, prepare)
             for chunk in _in_chunks(_encoded(pages, encoder) if encoder else pages):
-                chunk.sort(key=lambda page: page.error is not None)
+                chunk.sort(key=lambda page: page.data is None)
                 origins = batch.select(kept.names).take([page.row for page in chunk])
                 columns = origins.columns + _page_columns(chunk, output)
                 yield pa.record_batch(columns, names=kept.names + added.names)
@@ -192,11 +244,11 @@ def _read_pages(
 ) -> Iterator[_Page]:
     columns = (batch[name].to_pylist() for name in ("error", *source.columns))
     for row, (refusal, *values) in enumerate(zip(*columns, strict=True)):
-        if refusal is not None:
-            yield _Page(row, error=refusal)
-            continue
         try:
-            for number, total, rgb in source.read(*values):
+            if refusal is not None or (pictures := source.read(*values)) is None:
+                yield _Page(row, error=refusal)
+                continue
+            for number, total, rgb in pictures:
                 yield _Page(row, number, total, prepare(rgb))
         except UnreadableError as error:
             yield _Page(row, error=str(error))
@@ -205,8 +257,8 @@ def _read_pages(
 def _encoded(pages: Iterator[_Page], encoder: Encoder) -> Iterator[_Page]:
     encoder.load()
     for group in itertools.batched(pages, encoder.batch_size):
-        yield from (page for page in group if page.error is not None)
-        if readable := [page for page in group if page.error is None]:
+        yield from (page for page in group if page.data is None)
+        if readable := [page for page in group if page.data is not None]:
             yield from _encode_together(readable, encoder)
 
 
@@ -246,8 +298,8 @@ def _in_chunks(pages: Iterator[_Page]) -> Iterator[list[_Page]]:
 
 
 def _page_columns(pages: list[_Page], output: PageOutput) -> list[pa.Array]:
-    """Build the added columns for `pages`, of which the failed ones come last."""
-    arrays = [page.data for page in pages if page.error is None]
+    """Build the added columns for `pages`, of which those without data come last."""
+    arrays = [page.data for page in pages if page.data is not None]
     failed = len(pages) - len(arrays)
     return [
         pa.array([page.number for page in pages], pa.int32()),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
+from foliovec.operators.reading import read_once
 from tests import brute_force
 from tests.files import pdf, picture
 from tests.helpers import assert_same_rows, by_key, frame, load, running, values
@@ -130,10 +131,12 @@ def test_scans_are_numbered_and_stored_whole_or_not_at_all(result, data_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_pdf_is_shared_between_tasks(spark):
+    def noting_the_task(*given):
+        return pages.rasterize(*given).withColumn("task", F.spark_partition_id())
+
     files = frame(spark, FILE, [("long", "pdf", pdf([picture(n, 2, 2) for n in range(50)]))])
-    parts = pages.share_out(files, "name", pages_per_part=7)
-    rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
-    rows = by_key(rendered.withColumn("task", F.spark_partition_id()), "page_number")
+    rendered = read_once(files, "name", Toolkit(), noting_the_task, pages_per_part=7)
+    rows = by_key(rendered, "page_number")
     expected = {n + 1: picture(n, 2, 2).tobytes() for n in range(50)}
     assert {number: row["rgb"] for number, row in rows.items()} == expected
     assert len({row["task"] for row in rows.values()}) > 3
@@ -141,7 +144,7 @@ def test_a_long_pdf_is_shared_between_tasks(spark):
 
 def test_an_encoder_failure_is_pinned_on_its_own_page(spark):
     rows = [(f"{width} wide", "pdf", pdf([picture(0, width + 1, width)])) for width in range(1, 7)]
-    parts = pages.share_out(frame(spark, FILE, rows), "name").coalesce(1)
+    parts = pages.split_into_parts(frame(spark, FILE, rows), F.lit(1)).coalesce(1)
     embedded = pages.embed(parts, pages.file_parts(Toolkit()), RowEncoder(), pages.MATRIX)
     assert values(embedded.where("error IS NOT NULL"), "name") == ["3 wide", "4 wide"]
     tokens = by_key(embedded, "name")["5 wide"]["embeddings"]
@@ -152,15 +155,14 @@ def test_a_missing_library_fails_the_job_and_is_not_blamed_on_files(spark):
     def needs_a_library(content):
         raise ImportError("no such codec")
 
-    parts = pages.share_out(frame(spark, FILE, [("a", "image", b"x")]), "name")
+    files = frame(spark, FILE, [("a", "image", b"x")])
     with pytest.raises(PythonException, match="no such codec"):
-        pages.rasterize(parts, pages.file_parts(Toolkit(decoder=needs_a_library))).collect()
+        read_once(files, "name", Toolkit(decoder=needs_a_library), pages.rasterize)
 
 
 def test_unreadable_files_are_reported(spark, tmp_path):
     rows = [("good", "pdf", pdf([picture(0)])), ("bad", "pdf", pdf([picture(0)] * 2, 2))]
-    parts = pages.share_out(frame(spark, FILE, rows), "name")
-    rendered = pages.rasterize(parts, pages.file_parts(Toolkit()))
+    rendered = read_once(frame(spark, FILE, rows), "name", Toolkit(), pages.rasterize)
     sound, _ = pages.store_pages(rendered, "name", str(tmp_path))
     assert values(sound, "name") == ["good"]
     assert values(spark.read.parquet(str(tmp_path / "failures")), "name") == ["bad"]
