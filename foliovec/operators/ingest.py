@@ -2,8 +2,12 @@
 
 An upload is refused with status 400 if its name does not suit its route, and with 500 if any
 page cannot be read or encoded or does not fit its collection. Nothing of a refused upload is
-stored. Repeated and answered uploads are found from their ids, so a file is encoded in the task
-that reads it. Only redeliveries and long PDFs are shuffled; after that only pooled vectors move.
+stored. Repeated and answered uploads are found from their ids, so each file is read once and never
+shuffled. The first upload that a collection accepts binds it to its encoder.
+
+Two options recur. With a `cache`, such as `page_cache(store)`, only pages that it has never seen
+reach the encoder. Vectors are scaled to unit length in cosine collections, or with `always_scale`
+in all.
 """
 
 from collections.abc import Callable
@@ -15,8 +19,11 @@ from pyspark.sql.types import StructType
 
 from foliovec.functions.ids import stable_uuid
 from foliovec.functions.times import utc_day
+from foliovec.functions.vectors import divided_by, norm
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages
+from foliovec.operators.reading import read_once
+from foliovec.operators.reuse import EmbeddingCache, Survey, survey_files
 from foliovec.scaling.concurrency import alongside
 from foliovec.scaling.joins import lookup_join, scan_filter
 from foliovec.scaling.sizes import spread
@@ -41,22 +48,40 @@ _STATUS = "CASE WHEN misnamed THEN 400 WHEN error IS NOT NULL THEN 500 ELSE 200
 
 def answers(store: CollectionStore) -> KeyedTable:
     """The table of receipts (status 200) and rejects: one row per upload the store has seen."""
-    return store.keyed_table("upload_answers", ANSWERS, ["upload_id"])
+    return store.keyed_table("upload_answers", ANSWERS, ["upload_id"], "upload_id")
+
 
+def page_cache(store: CollectionStore) -> EmbeddingCache:
+    """The saved result of every page that was encoded through it, kept beside the collections."""
+    return EmbeddingCache(store.spark, f"{store.root}/page_cache")
 
-def ingest(store: CollectionStore, uploads: DataFrame, tools: Toolkit = DEFAULT_TOOLS) -> Commit:
+
+def ingest(
+    store: CollectionStore,
+    uploads: DataFrame,
+    tools: Toolkit = DEFAULT_TOOLS,
+    cache: EmbeddingCache | None = None,
+    always_scale: bool = False,
+) -> Commit:
     """Encode `uploads` and add their pages, creating missing collections.
 
     A known document id gains points. An upload that already has a receipt is skipped before any
     encoding, so a replay adds nothing, while one that was refused is tried again.
     """
-    receipts = answers(store).read().where("status_code = 200")
-    pending = uploads if answers(store).is_new() else _unanswered(uploads, receipts)
-    return _encode_and_store(store, uploads, pending, tools, partial(store.upsert, scale=False))
+    pending = uploads
+    if not answers(store).is_new():
+        pending = _unanswered(uploads, _answers_near(store, uploads).where("status_code = 200"))
+    encode = partial(encode_uploads, pending, store.settings(), tools, cache, always_scale)
+    return _encode_and_store(store, uploads, tools, encode, partial(store.upsert, scale=False))
 
 
 def ingest_once(
-    store: CollectionStore, uploads: DataFrame, label: str, tools: Toolkit = DEFAULT_TOOLS
+    store: CollectionStore,
+    uploads: DataFrame,
+    label: str,
+    tools: Toolkit = DEFAULT_TOOLS,
+    cache: EmbeddingCache | None = None,
+    always_scale: bool = False,
 ) -> Commit:
     """Ingest the uploads that the store has never answered, once per `label`.
 
@@ -65,10 +90,10 @@ def ingest_once(
     """
     pending = uploads
     if not answers(store).is_new():
-        nearby = answers(store).read().where(scan_filter(uploads, "upload_id"))
-        pending = _unanswered(uploads, nearby)
+        pending = _unanswered(uploads, _answers_near(store, uploads))
+    encode = partial(encode_uploads, pending, store.settings(), tools, cache, always_scale)
     add_once = partial(store.commit, label=label)
-    return _encode_and_store(store, uploads, pending, tools, add_once, label)
+    return _encode_and_store(store, uploads, tools, encode, add_once, label)
 
 
 def replace_documents(
@@ -76,31 +101,44 @@ def replace_documents(
 ) -> Commit:
     """Swap each named document's points for the pages of its newest acceptable upload.
 
-    All uploads are checked, but only the winners are encoded. A refused upload removes nothing.
+    All uploads are checked, but only the winners are encoded, and of those only the pages that
+    the store's `page_cache` lacks. A refused upload removes nothing.
     """
-    named = uploads.where("document_id IS NOT NULL")
-    acceptable = check_uploads(named, store.settings(), tools).where("status_code = 200")
-    newest = F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")
-    latest = acceptable.groupBy(DOCUMENT_KEY).agg(newest)
-    winners = materialize(latest.select("upload_id"), "winners")
-    pending = lookup_join(named, winners, ["upload_id"], "left_semi", spread_by=["upload_id"])
+    named, settings = uploads.where("document_id IS NOT NULL"), store.settings()
+
+    def encode() -> DataFrame:
+        files = _screen_collections(_screen_names(named), settings, tools)
+        acceptable, _ = survey_files(files, "upload_id", tools, like=named).split("upload_id")
+        newest = F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")
+        winners = acceptable.pages.groupBy(DOCUMENT_KEY).agg(newest).select("upload_id")
+        won = lookup_join(acceptable.pages, winners, ["upload_id"], "left_semi", ["page_number"])
+        survey = acceptable._replace(pages=materialize(won, "winners"))
+        return _as_stored(_pooled_through(page_cache(store), survey, tools), always_scale=False)
 
     def swap(new: DataFrame) -> Commit:
         return store.commit(add=new, remove=store.points_of(new.select(DOCUMENT_KEY)))
 
-    return _encode_and_store(store, named, pending, tools, swap)
+    return _encode_and_store(store, named, tools, encode, swap)
 
 
 def encode_uploads(
-    uploads: DataFrame, collections: DataFrame, tools: Toolkit = DEFAULT_TOOLS
+    uploads: DataFrame,
+    collections: DataFrame,
+    tools: Toolkit = DEFAULT_TOOLS,
+    cache: EmbeddingCache | None = None,
+    always_scale: bool = False,
 ) -> DataFrame:
-    """One row per page of each distinct upload: its `vector` to be stored, or an `error`."""
-    parts = pages.share_out(_screen_names(uploads), "upload_id")
-    files = _screen_collections(parts, collections, tools)
-    pooled = pages.embed(files, pages.file_parts(tools), tools.encoder, pages.POOLED)
-    unscaled = F.transform("vector", lambda value: (value * F.col("norm")).cast("float"))
-    vector = F.when(F.col("distance") == COSINE, F.col("vector")).otherwise(unscaled)
-    return _refuse_other_sizes(pooled.withColumn("vector", vector), F.col("embedding_dimension"))
+    """One row per page of each distinct upload: its `vector` to be stored, or an `error`.
+
+    The pages are encoded now, so using the result many times encodes nothing again.
+    """
+    files = _screen_collections(_screen_names(uploads), collections, tools)
+    if cache is None:
+        pool = partial(pages.embed, encoder=tools.encoder, output=pages.POOLED)
+        return _as_stored(read_once(files, "upload_id", tools, pool, like=uploads), always_scale)
+    sound, errors = survey_files(files, "upload_id", tools, like=uploads).split("upload_id")
+    pooled = _pooled_through(cache, sound, tools).unionByName(errors, allowMissingColumns=True)
+    return _as_stored(pooled, always_scale)
 
 
 def check_uploads(
@@ -167,6 +205,22 @@ def _refuse_other_sizes(rows: DataFrame, dimension: Column) -> DataFrame:
     return rows.withColumn("error", F.coalesce("error", mismatch))
 
 
+def _pooled_through(cache: EmbeddingCache, survey: Survey, tools: Toolkit) -> DataFrame:
+    means = cache.embed(survey, tools.encoder).withColumn("norm", norm("vector"))
+    return materialize(means.withColumn("vector", divided_by("vector", F.col("norm"))), "pooled")
+
+
+def _as_stored(pooled: DataFrame, always_scale: bool) -> DataFrame:
+    unscaled = F.transform("vector", lambda value: (value * F.col("norm")).cast("float"))
+    is_scaled = (F.col("distance") == COSINE) | always_scale
+    vector = F.when(is_scaled, F.col("vector")).otherwise(unscaled)
+    return _refuse_other_sizes(pooled.withColumn("vector", vector), F.col("embedding_dimension"))
+
+
+def _answers_near(store: CollectionStore, uploads: DataFrame) -> DataFrame:
+    return answers(store).read().where(scan_filter(uploads, "upload_id"))
+
+
 def _unanswered(uploads: DataFrame, answered: DataFrame) -> DataFrame:
     """The ids are matched first, so that a large history does not force the files to move."""
     known = answered.join(uploads.select("upload_id").distinct(), "upload_id", "left_semi")
@@ -176,17 +230,25 @@ def _unanswered(uploads: DataFrame, answered: DataFrame) -> DataFrame:
 def _encode_and_store(
     store: CollectionStore,
     uploads: DataFrame,
-    pending: DataFrame,
     tools: Toolkit,
+    encode: Callable[[], DataFrame],
     write: Callable[[DataFrame], Commit],
     label: str | None = None,
 ) -> Commit:
-    encoder, settings = tools.encoder, store.settings()
+    encoder = tools.encoder
+
+    def prepare_collections() -> bool:
+        """Create the missing ones, and tell whether this ingest may be the first of any other."""
+        store.ensure(uploads, encoder.dimension, encoder.name)
+        fitting = store.unclaimed(uploads).where(F.col("vector_size") == encoder.dimension)
+        return not fitting.isEmpty()
+
     with temporary_tables(store.spark):
-        with alongside(store.spark, store.ensure, uploads, encoder.dimension, encoder.name):
-            # Points and answers both come from this table, so each page is encoded once.
-            encoded = materialize(encode_uploads(pending, settings, tools), "encoded")
-        accepted = pages.without(encoded, pages.failures(encoded, "upload_id"), "upload_id")
+        with alongside(store.spark, prepare_collections) as may_claim:
+            encoded = encode()
+        accepted = pages.without(encoded, encoded.where("error IS NOT NULL"), "upload_id")
+        if may_claim.result():
+            store.claim(accepted, encoder.name)
         commit = write(_points(accepted))
         answers(store).put(_answers(encoded), label)
     return commit

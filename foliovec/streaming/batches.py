@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.functions.arrays import group_rows
 from foliovec.scaling.sizes import estimated_bytes
+from foliovec.sources.tables import stream_parquet
+from foliovec.storage import hadoop
 from foliovec.storage.workspace import temporary_tables
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -78,6 +81,28 @@ def for_each_batch(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def for_new_files(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    handle: Callable[[DataFrame, str], object],
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """`for_each_batch` over a growing Parquet table, with each batch as a plain read of its files.
+
+    Unlike a micro-batch, that read prunes columns, so wide rows need not be cached. The names of
+    one batch's files are collected; Spark's driver holds the same list for its own log.
+    """
+
+    def reopen(rows: DataFrame, label: str) -> None:
+        files = sorted(hadoop.literal(unquote(uri)) for (uri,) in rows.distinct().collect())
+        handle(spark.read.schema(schema).parquet(*files), label)
+
+    arrivals = stream_parquet(spark, path, schema).select("_metadata.file_path")
+    return for_each_batch(arrivals, reopen, checkpoint, interval)
+
+
 @contextmanager
 def _adaptive_like(parent: SparkSession, session: SparkSession) -> Iterator[None]:
     """Spark switches adaptive execution off for a stateful stream, but its batch jobs need it."""

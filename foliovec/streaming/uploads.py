@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from foliovec.functions.times import utc_hour
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.ingest import ingest_once
+from foliovec.operators.reuse import EmbeddingCache
+from foliovec.schemas import TABLES
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
-from foliovec.streaming.batches import drop_redeliveries, for_each_batch
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch, for_new_files
 
 _TRAFFIC_KEY = ["hour_start", "collection_name", "route"]
 _TRAFFIC = (
@@ -24,15 +26,26 @@ _TRAFFIC = (
 
 def start_ingest(
     store: CollectionStore,
-    uploads: DataFrame,
+    uploads: DataFrame | str,
     checkpoint: str,
     tools: Toolkit = DEFAULT_TOOLS,
     interval: str | None = None,
+    cache: EmbeddingCache | None = None,
+    always_scale: bool = False,
 ) -> StreamingQuery:
-    """Store every page of every accepted upload exactly once, and answer each upload."""
-    return for_each_batch(
-        uploads, lambda batch, label: ingest_once(store, batch, label, tools), checkpoint, interval
-    )
+    """Store every page of every accepted upload exactly once, and answer each upload.
+
+    `uploads` is best the path of a Parquet table that gains files. The stream then carries only
+    their names, and each batch reads them column by column, the contents once. It may also be any
+    stream of uploads, whose batches the executors have to hold while they work on them.
+    """
+
+    def ingest(batch: DataFrame, label: str) -> None:
+        ingest_once(store, batch, label, tools, cache, always_scale)
+
+    if isinstance(uploads, DataFrame):
+        return for_each_batch(uploads, ingest, checkpoint, interval)
+    return for_new_files(store.spark, uploads, TABLES["uploads"], ingest, checkpoint, interval)
 
 
 def traffic_table(spark: SparkSession, folder: str) -> KeyedTable:
