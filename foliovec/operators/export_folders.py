@@ -138,7 +138,10 @@ def load_matrices(
         page_files = _with_declared_pages(exports).where("page_number IS NOT NULL")
         judged = page_files.withColumn("reason", reason)
         refused_page_files(store).put(judged.where("reason IS NOT NULL"))
-        return store.upsert(judged.where("reason IS NULL").withColumns(point), scale=False)
+        points = judged.where("reason IS NULL").withColumns(point)
+        if expected != encoder:
+            store.claim(points, encoder)
+        return store.upsert(points, scale=False)
 
 
 def _with_declared_pages(exports: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def replace_files(
     store: CollectionStore, collection_name: str, encoder: str, runs: DataFrame, size: int
 ) -> Commit:
     """Store the encoder's `newest_whole_runs` in its collection, in place of the same files."""
-    store.require(collection_name, size, encoder)
     own = runs.where(F.col("encoder") == encoder)
-    earlier = _of_files(store.points(collection_name), own)
-    return store.commit(add=as_points(own, collection_name), remove=earlier)
+    points = as_points(own, collection_name)
+    if store.require(collection_name, size, encoder) is None:
+        store.claim(points, encoder)
+    return store.commit(add=points, remove=_of_files(store.points(collection_name), own))
 
 
 def migrate(

@@ -30,7 +30,7 @@ def ingest_scans(
     store: CollectionStore, collection_name: str, rasters: DataFrame, encoder: Encoder
 ) -> Commit:
     """Store each scan as the document named by its `scan_id`, whole or not at all."""
-    store.require(collection_name, encoder.dimension, encoder.name)
+    recorded = store.require(collection_name, encoder.dimension, encoder.name)
     mismatch = F.when(
         F.col("embedding_dimension") != encoder.dimension,
         F.format_string(DIMENSION_ERROR, F.lit(encoder.dimension), "embedding_dimension"),
@@ -48,4 +48,7 @@ def ingest_scans(
         encoded = materialize(pooled.withColumn("error", F.coalesce("error", mismatch)), "encoded")
         refused = refused_scans(store).put(pages.failures(encoded, "scan_id")).added()
         numbered = number_pages(pages.without(encoded, refused, "scan_id", page="raster_id"))
-        return store.upsert(numbered.withColumns(identity), scale=False)
+        points = numbered.withColumns(identity)
+        if recorded is None:
+            store.claim(points, encoder.name)
+        return store.upsert(points, scale=False)
