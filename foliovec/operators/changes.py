@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliovec.functions.times import utc_day
 from foliovec.operators.writes import check_writes, latest_points, quarantine
 from foliovec.scaling.concurrency import alongside
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import lookup_join, near
 from foliovec.scaling.ordering import carry_forward
 from foliovec.schemas import DOCUMENT_KEY, POINT_KEY
 from foliovec.storage.collections import CollectionStore
@@ -58,26 +58,37 @@ def apply_changes(
 
     A late write loses to a newer stored point. A journal without vectors remembers earlier
     batches, so it cannot bring back a removed point or slip past an earlier delete either.
-    Only the keys of the collections that the batch names are read, once.
+    Both are searched by the batch's own ids, so a small batch reads few of their row groups.
     """
-    journal = store.append_table("change_journal", _JOURNAL)
+    journal = store.append_table("change_journal", _JOURNAL, "point_id", "document_id")
     journal.fold(_last_entries, _JOURNAL_BATCHES)
     past = journal.read()
     checked = check_writes(writes, store.collections())
     requests = deletes.select(*DOCUMENT_KEY, "requested_at")
-    all_requests = requests.union(past.where("requested_at IS NOT NULL").select(requests.columns))
     with temporary_tables(store.spark), alongside(store.spark, quarantine, store, checked, label):
         latest = materialize(latest_points(checked.where("reason IS NULL")), "written")
         entries = _last_entries(latest.unionByName(requests, allowMissingColumns=True))
+
+        def journalled(column: str) -> DataFrame:
+            return near(past, latest.select(column).dropna())
+
         with alongside(store.spark, journal.append, entries, label):
-            named = latest.select("collection_name").union(requests.select("collection_name"))
-            stored = store.points_near(named).select(*_VERSION, "document_id")
-            touched = materialize(_touched(stored, latest, all_requests), "touched")
-            written = _unless_superseded(latest, touched.select(_VERSION), past.select(_VERSION))
-            added, removed = net_changes(touched, written, all_requests)
+            touched = materialize(_stored_versions(store, latest, requests), "touched")
+            earlier = journalled("document_id").where("requested_at IS NOT NULL")
+            all_requests = requests.union(earlier.select(requests.columns))
+            known = touched.select(_VERSION), journalled("point_id").select(_VERSION)
+            added, removed = net_changes(touched, _unless_superseded(latest, *known), all_requests)
             return store.commit(store.scaled(added), removed, label)
 
 
+def _stored_versions(store: CollectionStore, written: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The stored points, without vectors, that a write or a delete may concern."""
+    ids, columns = written.select(POINT_KEY), [*_VERSION, "document_id"]
+    overwritten = store.points_near(ids).join(ids, POINT_KEY, "left_semi")
+    of_documents = store.points_of(deletes.select(DOCUMENT_KEY)).join(ids, POINT_KEY, "left_anti")
+    return overwritten.select(columns).union(of_documents.select(columns))
+
+
 def _touched(stored: DataFrame, written: DataFrame, deletes: DataFrame) -> DataFrame:
     overwritten = written.select(*POINT_KEY, F.lit(True).alias("is_overwritten"))
     marked = mark_deleted(stored, deletes).join(overwritten, POINT_KEY, "left")

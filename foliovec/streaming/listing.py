@@ -1,24 +1,32 @@
-"""Keep the collections, and a listing of their documents, current under writes and deletes."""
+"""Keep the collections, and a listing of their documents, current under writes and deletes.
+
+The listing is its own state. A document's row holds its count and its first point, and both follow
+from what a batch added and removed. Stored points are read again only for a document that has lost
+its first point while others stay, so writes to a huge document do not have it counted anew.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliovec.operators.catalog import list_documents
 from foliovec.operators.changes import apply_changes
+from foliovec.scaling.joins import near
 from foliovec.schemas import DOCUMENT_KEY
 from foliovec.storage.collections import CollectionStore
-from foliovec.storage.tables import KeyedTable
+from foliovec.storage.tables import Commit, KeyedTable
+from foliovec.storage.workspace import materialize
 from foliovec.streaming.batches import for_each_batch
 
 _LISTING = (
     "collection_name string, document_id string, filename string, total_pages int, "
-    "embedding_dimension int, point_count bigint"
+    "embedding_dimension int, point_count bigint, point_id string"
 )
+_FIRST_POINT = ["point_id", "filename", "total_pages", "embedding_dimension"]
 
 
 def document_listing(store: CollectionStore) -> KeyedTable:
-    """The listing that `start_listing` keeps: one row per stored document."""
-    return store.keyed_table("documents", _LISTING, DOCUMENT_KEY)
+    """The listing that `start_listing` keeps: per document, its count and its first `point_id`."""
+    return store.keyed_table("documents", _LISTING, DOCUMENT_KEY, "document_id")
 
 
 def start_listing(
@@ -28,17 +36,46 @@ def start_listing(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Apply both streams by their rows' own times, and list anew the documents they touch."""
-    listing = document_listing(store)
-    if listing.is_new():
-        listing.put(list_documents(store.points()))
+    """Apply both streams by their rows' own times, and update the documents that they touch."""
+    if (listing := document_listing(store)).is_new():
+        listing.put(_tallied(_counting(store.points(), 1)))
 
     def apply(changes: DataFrame, label: str) -> None:
         written, deleted = changes.where("write_id IS NOT NULL"), changes.where("write_id IS NULL")
-        commit = apply_changes(store, written, deleted, label)
-        changed = commit.added().union(commit.removed())
-        touched = changed.select(DOCUMENT_KEY).dropna().distinct()
-        listing.commit(add=list_documents(store.points_of(touched)), remove=touched, label=label)
+        follow_commit(store, apply_changes(store, written, deleted, label), label)
 
     changes = writes.unionByName(deletes, allowMissingColumns=True)
     return for_each_batch(changes, apply, checkpoint, interval)
+
+
+def follow_commit(store: CollectionStore, commit: Commit, label: str | None = None) -> None:
+    """Bring the listing up to date with the store's latest `commit`, once per `label`."""
+    listing = document_listing(store)
+    changed = _counting(commit.added(), 1).union(_counting(commit.removed(), -1))
+    touched = changed.select(DOCUMENT_KEY).distinct()
+    nearby = near(listing.read(), touched)
+    listed = nearby.join(touched, DOCUMENT_KEY, "left_semi").withColumn("is_listed", F.lit(True))
+    tallies = materialize(_tallied(changed.unionByName(listed)), "tallies")
+
+    left = tallies.where("point_count > 0")
+    headless = store.points_of(left.where("lost_its_first").select(DOCUMENT_KEY))
+    rows = left.where("NOT lost_its_first").union(_tallied(_counting(headless, 1)))
+    listing.commit(add=rows, remove=tallies.select(DOCUMENT_KEY), label=label)
+
+
+def _counting(points: DataFrame, sign: int) -> DataFrame:
+    counted = F.lit(sign).alias("point_count"), F.lit(False).alias("is_listed")
+    return points.where("document_id IS NOT NULL").select(*DOCUMENT_KEY, *_FIRST_POINT, *counted)
+
+
+def _tallied(rows: DataFrame) -> DataFrame:
+    """Add up listed, added and removed rows. An added point goes before a listed one of its id."""
+    is_present = F.col("point_count") > 0
+    place = F.when(is_present, F.struct("point_id", "is_listed"))
+    tallies = rows.groupBy(DOCUMENT_KEY).agg(
+        F.sum("point_count").alias("point_count"),
+        F.min_by(F.struct(*_FIRST_POINT, "is_listed"), place).alias("first"),
+        F.min(F.when(~is_present, F.col("point_id"))).alias("first_removed"),
+    )
+    lost = "first.is_listed AND first.point_id <=> first_removed AS lost_its_first"
+    return tallies.selectExpr(*DOCUMENT_KEY, "first.*", "point_count", lost)
