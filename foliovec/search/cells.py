@@ -8,12 +8,12 @@ vectors then moves each centroid to the mean direction of those that it attracts
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,18 +33,47 @@ _SMALLEST_CELL, _LARGEST_CELL = 64, 1024
 _SAMPLES_PER_CHILD = 48
 _TRAINING_STEPS = 8
 _ROWS_AT_ONCE = 512
+_MOST_PARTITIONS = 4096
+
+
+@dataclass(frozen=True)
+class CellLayout:
+    """How a table filed by cell lies in Parquet, so that a search reads little but its cells.
+
+    `cells_per_group` neighbours share a file, and the groups are hashed into a bounded number of
+    partitions. A search opens only its cells' partitions, and in those only their row groups.
+    """
+
+    cells_per_group: int
+    rows_per_row_group: int
+
+    def shelf(self) -> Column:
+        """Expression: the partition of a row's `cell`."""
+        return F.pmod(self._group(), F.lit(_MOST_PARTITIONS)).cast("int")
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each group's rows together; rebalancing splits one too large for a task."""
+        return rows.withColumn("_group", self._group()).hint("rebalance", "_group").drop("_group")
+
+    def options(self) -> dict[str, str]:
+        """The options for Spark's Parquet writer."""
+        return {"parquet.block.row.count.limit": str(self.rows_per_row_group)}
+
+    def _group(self) -> Column:
+        return F.xxhash64("collection_name", F.expr(f"cell DIV {self.cells_per_group}"))
 
 
 @dataclass(frozen=True)
 class CellTree:
     """One table of nodes per level. Child i of cell c is cell c x `MOST_CHILDREN` + i.
 
-    `most_cells` is about the number of cells in the largest collection.
+    A cell holds about `cell_size` vectors, and the largest collection about `most_cells` cells.
     """
 
     levels: Sequence[DataFrame]
     size: int
     most_cells: int
+    cell_size: int = _LARGEST_CELL
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "CellTree":
@@ -52,17 +81,24 @@ class CellTree:
         if (stored := hadoop.read_bytes(spark, f"{folder}/tree.json")) is None:
             raise FileNotFoundError(f"{folder} holds no finished tree")
         outline, reader = json.loads(stored), spark.read.schema(_NODES)
-        paths = (hadoop.literal(f"{folder}/level-{level}") for level in range(outline["depth"]))
-        levels = [reader.parquet(path) for path in paths]
-        return cls(levels, outline["size"], outline["most_cells"])
+        paths = (f"{folder}/level-{level}" for level in range(outline.pop("depth")))
+        return cls([reader.parquet(hadoop.literal(path)) for path in paths], **outline)
 
     @classmethod
     def train(
-        cls, vectors: DataFrame, folder: str, size: int, fanout: int = MOST_CHILDREN
+        cls,
+        vectors: DataFrame,
+        folder: str,
+        size: int,
+        fanout: int = MOST_CHILDREN,
+        thinning: int = 1,
     ) -> "CellTree":
-        """Fit a tree to the non-zero `vectors` of any number of collections, and store it."""
+        """Fit a tree to the non-zero `vectors` of any number of collections, and store it.
+
+        They may be a sample of one in `thinning` of the vectors that the tree is meant for.
+        """
         spark = vectors.sparkSession
-        counts = vectors.groupBy("collection_name").count()
+        counts = vectors.groupBy("collection_name").agg((F.count("*") * thinning).alias("count"))
         (largest,) = counts.select("count").orderBy(F.desc("count")).first() or (1,)
         cell_size = min(max(2 * math.sqrt(largest), _SMALLEST_CELL), _LARGEST_CELL)
         depth = max(1, math.ceil(math.log(largest / cell_size, fanout)))
@@ -74,14 +110,53 @@ class CellTree:
                 deeper = _descend(placed, levels[-1], POINT_KEY, 1, size)
                 chosen = deeper.selectExpr(*POINT_KEY, "vector", "cells[0] AS cell")
                 placed = materialize(chosen, "placed")
-            even_split = F.ceil(F.pow(F.col("count") / cell_size, 1 / (depth - level)))
+            even_split = F.ceil(F.pow(F.col("count") * thinning / cell_size, 1 / (depth - level)))
             sizes = placed.groupBy(CELL_KEY).count()
             splits = sizes.withColumn("children", F.least(even_split, F.lit(fanout)))
             seeded = materialize(_fit_nodes(placed, splits, size), "seeded")
             levels.append(write_table(_refine(placed, seeded, size), f"{folder}/level-{level}"))
-        outline = {"depth": depth, "size": size, "most_cells": math.ceil(largest / cell_size)}
-        hadoop.write_bytes(spark, f"{folder}/tree.json", json.dumps(outline).encode())
-        return cls(levels, size, outline["most_cells"])
+        most_cells = math.ceil(largest / cell_size)
+        outline = {"size": size, "most_cells": most_cells, "cell_size": math.ceil(cell_size)}
+        described = json.dumps(outline | {"depth": depth}).encode()
+        hadoop.write_bytes(spark, f"{folder}/tree.json", described)
+        return cls(levels, **outline)
+
+    def centroids(self) -> DataFrame:
+        """The packed `centroid` of every cell."""
+        width = 4 * self.size
+        children = self.levels[-1].withColumn("child", F.expr("explode(sequence(0, children - 1))"))
+        return children.selectExpr(
+            f"cell * {MOST_CHILDREN} + child AS cell",
+            "collection_name",
+            f"substr(centroids, child * {width} + 1, {width}) AS centroid",
+        )
+
+    def describe(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        columns: str,
+        build: Callable[[np.ndarray, np.ndarray], list[pa.Array]],
+    ) -> DataFrame:
+        """Replace each `vector` by its `cell` and by the `columns` of `build(vectors, centroids)`.
+
+        The last step of the descent does this, so the vectors need not leave its tasks.
+        """
+        size, placed = self.size, rows.withColumn("cell", F.lit(0).cast("bigint"))
+        for level in self.levels[:-1]:
+            deeper = _descend(placed, level, key, 1, size)
+            placed = deeper.select(*rows.columns, F.col("cells")[0].alias("cell"))
+        kept = rows.drop("vector").schema
+        layout = StructType([*kept, *StructType.fromDDL(f"cell bigint, {columns}")])
+
+        def settle(block: pa.Table, node: pa.Table) -> pa.Table:
+            vectors, centroids = to_rows(block["vector"], size), to_rows(node["centroids"], size)
+            children = _nearest(vectors, centroids, 1)[0].ravel()
+            cells = node["cell"][0].as_py() * MOST_CHILDREN + children
+            described = [pa.array(cells), *build(vectors, centroids[children])]
+            return pa.table(block.select(kept.names).columns + described, layout.names)
+
+        return BlockJoin(settle, layout, CELL_KEY, key, ["cell"]).run(placed, self.levels[-1])
 
     def nearest_cells(
         self, rows: DataFrame, key: Sequence[str], probes: int, beam: int | None = None
@@ -165,10 +240,7 @@ def _descend(
             families = zip(parents["cell"].to_numpy(), parents["children"].to_numpy(), strict=True)
             cells = np.concatenate([cell * MOST_CHILDREN + np.arange(n) for cell, n in families])
             centroids = to_rows(parents["centroids"], size)
-        vectors = unit_rows(to_rows(block["vector"], size)).astype(np.float32)
-        chunks = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
-        found = [_lowest(chunk @ -centroids.T, probes) for chunk in chunks]
-        nearest, remoteness = map(np.concatenate, zip(*found, strict=True))
+        nearest, remoteness = _nearest(to_rows(block["vector"], size), centroids, probes)
         routed = block.append_column("cells", from_rows(cells[nearest]))
         return routed.append_column("remoteness", from_rows(remoteness))
 
@@ -178,6 +250,14 @@ def _descend(
     return BlockJoin(choose, StructType([*kept.schema, *added]), on, key).run(rows, nodes)
 
 
+def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The numbers of each vector's `count` nearest centroids, and minus its cosines with them."""
+    directions = unit_rows(vectors).astype(np.float32)
+    chunks = np.split(directions, range(_ROWS_AT_ONCE, len(directions), _ROWS_AT_ONCE))
+    found = [_lowest(chunk @ -centroids.T, count) for chunk in chunks]
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _lowest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns of each row's `count` lowest values, in ascending order, and those values."""
     count = min(count, values.shape[1])

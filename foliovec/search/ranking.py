@@ -65,7 +65,7 @@ class Ranking:
         )
 
     def _reported(self) -> list[str]:
-        return [*self.one_per, *self.item, *self.carry]
+        return list(dict.fromkeys([*self.one_per, *self.item, *self.carry]))
 
     def _best_of_block(self, candidates: pa.Table, queries: pa.Table) -> pa.Table:
         # One row per item, in id order: from here on the lower column number wins a tie.

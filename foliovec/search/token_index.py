@@ -1,33 +1,39 @@
 """An index for late-interaction search: an inverted file of page tokens.
 
-Tokens are filed in cells like pooled vectors, so the number of centroids grows with the data.
-Each query token reads only the postings of its nearest cells and keeps the pages that match it
-best. As in XTR (Lee et al., 2023), a page that a token did not find is taken to match it like
-the last one that it did. The sum estimates the late score, and full matrices are read only for
-the most promising pages.
+Tokens are filed in cells like pooled vectors, so the number of centroids grows with the data. A
+posting holds no vector, only a length and 16 bytes of `ResidualCodes`. Each query token reads the
+postings of its nearest cells, scores them by table lookups and keeps the pages that match it best.
+As in XTR (Lee et al., 2023), a page that a token did not find is taken to match it like the last
+one that it did. The sum estimates the late score, and full matrices are read only for the most
+promising pages.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliovec.functions.arrays import from_rows, pack, packed, to_rows, token_counts
-from foliovec.scaling.joins import lookup_join, scan_filter, without_copies
+from foliovec.functions.arrays import from_rows, packed, to_rows, unit_rows
+from foliovec.scaling.joins import is_among, lookup_join, near, partitions_near, without_copies
 from foliovec.scaling.ordering import best_distinct
-from foliovec.scaling.sizes import spread
-from foliovec.schemas import PAGE_KEY, POINT_KEY, VECTOR_SIZE
-from foliovec.search.cells import CELL_KEY, CellTree
+from foliovec.scaling.sizes import leaves_cores_idle, spread
+from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
+from foliovec.search.cells import CELL_KEY, CellLayout, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH
-from foliovec.search.ranking import Ranking, by_falling_score
+from foliovec.search.ranking import Ranking, Scorer, by_falling_score
+from foliovec.search.residuals import SAMPLED_TOKENS, ResidualCodes, residuals_of
 from foliovec.search.tokens import late_scores, score_pairs, usable
 from foliovec.search.vector_index import default_probes
 from foliovec.storage import hadoop
+from foliovec.storage.models import load_arrays, save_arrays
 from foliovec.storage.workspace import materialize, temporary_tables, write_parquet, write_table
 
 _PAGE = "run_id bigint, page_number int"
+_CODED = "length float, codes binary"
+_TOKEN = [*PAGE_KEY, "token"]
+_LAYOUT = CellLayout(cells_per_group=512, rows_per_row_group=4096)
+# The tree is fitted to all tokens up to this many, and then to fewer, down to one in 16.
+_FITTED_TOKENS, _MOST_THINNING = 1 << 20, 16
 _QUERY_TOKEN = ["query_id", "query_token"]
 _EVIDENCE = ["shortlist_rank", "lead", "remote_lead"]
 _LISTED_PER_HIT = 8
@@ -35,34 +41,44 @@ _STRAGGLERS = 0.1
 
 
 class TokenIndex:
-    """A stored tree of cells, the `postings` of tokens by cell, and the packed `matrices`."""
+    """A stored tree of cells, the coded `postings` of tokens by cell, and the packed `matrices`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tree = CellTree.open(spark, f"{folder}/cells")
         self.size = self.tree.size
+        self.codes = ResidualCodes(np.float32(load_arrays(spark, f"{folder}/codes")["codebooks"]))
+        posting = f"token int, collection_name string, cell bigint, {_CODED}, shelf int"
         self.postings, self.matrices = (
             spark.read.schema(f"{_PAGE}, {columns}").parquet(hadoop.literal(f"{folder}/{name}"))
-            for name, columns in (
-                ("postings", "cell bigint, collection_name string, point_id bigint, vector binary"),
-                ("pages", "embeddings binary"),
-            )
+            for name, columns in (("postings", posting), ("pages", "embeddings binary"))
         )
 
     @classmethod
     def build(cls, pages: DataFrame, folder: str, size: int = VECTOR_SIZE) -> "TokenIndex":
-        """Index the distinct usable pages in a new folder."""
-        with temporary_tables(pages.sparkSession):
+        """Index every token of the distinct usable pages in a new folder.
+
+        The matrices are written once, and only codes are shuffled into their cells. The codebooks
+        are fitted to about `SAMPLED_TOKENS` tokens.
+        """
+        spark = pages.sparkSession
+        with temporary_tables(spark):
             distinct = spread(without_copies(pages, PAGE_KEY), like=pages)
-            sound = usable(distinct, *PAGE_KEY, size=size)
-            compact = sound.withColumn("embeddings", packed("embeddings", size))
-            tokens = _tokens(write_table(compact, f"{folder}/pages"), size)
-            tokens = materialize(tokens, "tokens")
-            tree = CellTree.train(tokens, f"{folder}/cells", size)
-            routed = tree.nearest_cells(tokens, POINT_KEY, probes=1)
-            filed = routed.select(*tokens.columns, F.col("cells")[0].alias("cell"))
-            by_cell = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
-            write_parquet(by_cell, f"{folder}/postings")
-        return cls(pages.sparkSession, folder)
+            compact = {"tokens": F.size("embeddings"), "embeddings": packed("embeddings", size)}
+            matrices = usable(distinct, *PAGE_KEY, size=size).withColumns(compact)
+            matrices = write_table(matrices, f"{folder}/pages")
+            count = matrices.agg(F.sum("tokens")).first()[0] or 0
+
+            thinning = min(1 + count // _FITTED_TOKENS, _MOST_THINNING)
+            fitted = _tokens(matrices, size, thinning)
+            tree = CellTree.train(fitted, f"{folder}/cells", size, thinning=thinning)
+            codes = _fit_codes(tree, _tokens(matrices, size, 1 + count // SAMPLED_TOKENS))
+            save_arrays(spark, f"{folder}/codes", codebooks=codes.codebooks)
+
+            coded = _coded(tree, codes, _tokens(matrices, size).drop("point_id"))
+            shelved = _LAYOUT.gathered(coded).withColumn("shelf", _LAYOUT.shelf())
+            in_order = shelved.sortWithinPartitions("shelf", "cell", *_TOKEN)
+            write_parquet(in_order, f"{folder}/postings", ["shelf"], _LAYOUT.options())
+        return cls(spark, folder)
 
     def search(
         self, queries: DataFrame, depth: int = DEFAULT_DEPTH, shortlist: int | None = None
@@ -86,18 +102,18 @@ class TokenIndex:
         tokens = queries.selectExpr("query_id", "posexplode(embeddings) AS (query_token, vector)")
         tokens = tokens.withColumns({"collection_name": F.lit(""), "depth": F.lit(length)})
         routed = materialize(self.tree.nearest_cells(tokens, _QUERY_TOKEN, probes), "probes")
-        probing = routed.select(*tokens.columns, F.explode("cells").alias("cell"))
-        cells = probing.select("cell").distinct()
-        nearby = self.postings.where(scan_filter(cells, "cell"))
-        posted = lookup_join(nearby, cells, ["cell"], "left_semi", spread_by=["point_id"])
-
-        size = self.size
-
-        def products(postings: pa.Table):
-            vectors = to_rows(postings["vector"], size).astype(np.float64)
-            return lambda asking: to_rows(asking["vector"], size) @ vectors.T
-
-        ranking = Ranking(products, ["point_id"], _QUERY_TOKEN, CELL_KEY, PAGE_KEY, carry=["cell"])
+        probes_of = F.inline(F.arrays_zip("cells", "remoteness")).alias("cell", "remoteness")
+        probing = routed.select(*tokens.columns, probes_of)
+        cells = probing.select(CELL_KEY).distinct()
+        shelves, is_wanted = partitions_near(self.postings, cells, _LAYOUT.shelf())
+        nearby = self.postings.where(is_among("shelf", shelves) & is_wanted).drop("shelf")
+        posted = lookup_join(nearby, cells, CELL_KEY, "left_semi", spread_by=_TOKEN)
+        if leaves_cores_idle(self.postings):
+            cores = queries.sparkSession.sparkContext.defaultParallelism
+            posted = posted.repartition(cores, "cell")
+
+        scorer = _lookup_scorer(self.codes, self.size)
+        ranking = Ranking(scorer, _TOKEN, _QUERY_TOKEN, CELL_KEY, PAGE_KEY, carry=["cell"])
         lead = F.col("score") - F.min("score").over(Window.partitionBy(_QUERY_TOKEN))
         is_remote = F.expr(f"size(cells) = {probes} AND array_position(cells, cell) > {probes / 2}")
         estimates = (
@@ -119,7 +135,7 @@ class TokenIndex:
         if shortlist >= pages or probes >= self.tree.most_cells:
             return by_falling_score(self._exact(asked, depth), ["query_id"], PAGE_KEY, depth)
         pairs = materialize(self.shortlists(asked, shortlist, probes), "shortlist")
-        nearby = self.matrices.where(scan_filter(pairs, "run_id"))
+        nearby = near(self.matrices, pairs.select("run_id"))
         scored = score_pairs(pairs, nearby, asked, self.size).selectExpr("*", "late_score AS score")
         best = by_falling_score(scored, ["query_id"], [*PAGE_KEY, *_EVIDENCE], depth)
         hits = materialize(best, "hits")
@@ -144,16 +160,51 @@ class TokenIndex:
         return Ranking(late, PAGE_KEY).search(self.matrices, wanted)
 
 
-def _tokens(matrices: DataFrame, size: int) -> DataFrame:
-    """Every token of the packed `matrices` as a point of one unnamed collection."""
+def _tokens(matrices: DataFrame, size: int, thinning: int = 1) -> DataFrame:
+    """One in `thinning` of the tokens of the packed `matrices`, as points of one collection."""
+    numbered = matrices.withColumn("token", F.expr("explode(sequence(0, tokens - 1))"))
+    return numbered.where(F.pmod(F.hash(*_TOKEN), F.lit(thinning)) == 0).select(
+        *_TOKEN,
+        F.lit("").alias("collection_name"),
+        F.xxhash64(*_TOKEN).alias("point_id"),
+        F.expr(f"substr(embeddings, token * {4 * size} + 1, {4 * size}) AS vector"),
+    )
+
+
+def _fit_codes(tree: CellTree, sample: DataFrame) -> ResidualCodes:
+    def build(vectors: np.ndarray, centroids: np.ndarray) -> list[pa.Array]:
+        return [from_rows(residuals_of(vectors, centroids))]
+
+    described = tree.describe(sample, _TOKEN, "residual array<float>", build)
+    collected = described.limit(2 * SAMPLED_TOKENS).toArrow().sort_by("point_id")
+    return ResidualCodes.fit(to_rows(collected["residual"], tree.size))
+
+
+def _coded(tree: CellTree, codes: ResidualCodes, tokens: DataFrame) -> DataFrame:
+    def build(vectors: np.ndarray, centroids: np.ndarray) -> list[pa.Array]:
+        lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
+        lengths = np.minimum(lengths, np.finfo(np.float32).max).astype(np.float32)
+        numbers = codes.encode(residuals_of(vectors, centroids))
+        layout, buffers = pa.binary(numbers.shape[1]), [None, pa.py_buffer(numbers.ravel())]
+        coded = pa.Array.from_buffers(layout, len(numbers), buffers).cast(pa.binary())
+        return [pa.array(lengths), coded]
+
+    return tree.describe(tokens, _TOKEN, _CODED, build)
+
+
+def _lookup_scorer(codes: ResidualCodes, size: int) -> Scorer:
+    """Estimate the products of one cell's postings with the query tokens that probe it."""
+
+    def prepare(postings: pa.Table):
+        packed_codes = b"".join(postings["codes"].to_pylist())
+        numbers = np.frombuffer(packed_codes, np.uint8).reshape(len(postings), -1)
+
+        def score(asking: pa.Table) -> np.ndarray:
+            vectors = to_rows(asking["vector"], size).astype(np.float64)
+            beyond = codes.products(unit_rows(vectors).astype(np.float32), numbers)
+            lengths = np.outer(np.linalg.norm(vectors, axis=1), postings["length"].to_numpy())
+            return lengths * (beyond - asking["remoteness"].to_numpy()[:, None])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = token_counts(batch["embeddings"], size)
-            pages = batch.select(PAGE_KEY).take(np.repeat(np.arange(len(counts)), counts))
-            vectors = pack(from_rows(to_rows(batch["embeddings"], size)), size)
-            yield pages.append_column("vector", vectors)
+        return score
 
-    tokens = matrices.mapInArrow(split, f"{_PAGE}, vector binary")
-    point_id = F.xxhash64(*PAGE_KEY, "vector")
-    return tokens.withColumns({"collection_name": F.lit(""), "point_id": point_id})
+    return prepare

@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliovec.functions.arrays import packed
-from foliovec.scaling.joins import lookup_join, scan_filter
+from foliovec.scaling.joins import is_among, lookup_join, near, partitions_near
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
 from foliovec.search import cosine
-from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
+from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellLayout, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH, FILTERED_FIELDS, FILTERS
-from foliovec.storage.collections import shelf_of
 from foliovec.storage.tables import KeyedTable
-from foliovec.storage.workspace import materialize, temporary_tables
+from foliovec.storage.workspace import bloom_filters, materialize, temporary_tables
 
 _PAYLOAD = (*FILTERED_FIELDS, "page_number")
 _ENTRIES = (
     "collection_name string, point_id string, cell bigint, vector binary, "
     "file_type string, document_id string, page_number int"
 )
+_CELLS_PER_GROUP = 32
 _FEWEST_PROBES = 8
 _STRAGGLERS = 0.05
 
@@ -32,8 +32,17 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.tree = CellTree.open(spark, f"{folder}/cells")
         self.size = self.tree.size
-        shelf = shelf_of(F.col("collection_name"))
-        self.entries = KeyedTable(spark, f"{folder}/entries", _ENTRIES, POINT_KEY, shelf, CELL_KEY)
+        self._layout = CellLayout(_CELLS_PER_GROUP, self.tree.cell_size)
+        self.entries = KeyedTable(
+            spark,
+            f"{folder}/entries",
+            _ENTRIES,
+            POINT_KEY,
+            self._layout.shelf(),
+            sort_by=["collection_name", "cell"],
+            options=self._layout.options()
+            | bloom_filters("point_id", "document_id", values=self.tree.cell_size),
+        )
 
     @classmethod
     def build(
@@ -50,10 +59,13 @@ class VectorIndex:
     def update(self, add: DataFrame, remove: DataFrame, label: str | None = None) -> None:
         """Follow a change of the collections: drop the keys `remove`, then file the points `add`.
 
-        The cells stay as they are, so this costs only as much as the change.
+        The cells stay as they are, and Bloom filters find the entries of a few removed ids.
         """
+        ids = remove.select(POINT_KEY)
+        nearby = near(self.entries.read(), ids)
+        removed = nearby.join(ids, POINT_KEY, "left_semi").select(*POINT_KEY, "cell")
         filed = self._filed(packed_vectors(add, *_PAYLOAD, size=self.size))
-        self.entries.commit(filed, remove.select(POINT_KEY), label)
+        self.entries.commit(filed, self._layout.gathered(removed), label)
 
     def search(
         self, queries: DataFrame, depth: int = DEFAULT_DEPTH, probes: int | None = None
@@ -83,7 +95,11 @@ class VectorIndex:
 
     def entries_of(self, wanted: DataFrame) -> DataFrame:
         """The entries that agree with a row of `wanted`; no other is passed on from the scan."""
-        nearby = self.entries.read().where(scan_filter(wanted, *wanted.columns))
+        if "cell" in wanted.columns:
+            shelves, is_wanted = partitions_near(self.entries.read(), wanted, self._layout.shelf())
+            nearby = self.entries.read(is_among("shelf", shelves)).where(is_wanted)
+        else:
+            nearby = near(self.entries.read(), wanted)
         return lookup_join(nearby, wanted.distinct(), wanted.columns, "left_semi", ["point_id"])
 
     def _asked(self, queries: DataFrame, *columns: Column | str) -> DataFrame:
@@ -122,9 +138,8 @@ class VectorIndex:
         return settled.unionByName(self._search_until_sure(again, 4 * probes))
 
     def _filed(self, vectors: DataFrame) -> DataFrame:
-        """Bring each cell's vectors together; rebalancing splits a cell too large for one task."""
         routed = self.tree.nearest_cells(vectors, POINT_KEY, probes=1)
-        return routed.withColumn("cell", F.col("cells")[0]).hint("rebalance", *CELL_KEY)
+        return self._layout.gathered(routed.withColumn("cell", F.col("cells")[0]))
 
 
 def packed_vectors(points: DataFrame, *columns: str, size: int = VECTOR_SIZE) -> DataFrame:
