@@ -2,13 +2,16 @@
 
 Such a store hands out points in id order from a cursor, which alone would make one serial reader
 per collection. Cursors can be any string, so the ids are cut into ranges that are read side by
-side. The points stored so far are the only record of progress, and cannot disagree with it.
+side. A range that is not finished after its share of batches is bisected again, so readers gather
+where the ids are dense, whatever those look like.
 """
 
+import itertools
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, lru_cache, partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -22,15 +25,17 @@ from pyspark.sql.types import StructType
 from foliovec import schemas
 from foliovec.schemas import POINT_KEY
 from foliovec.sinks.vector_store import CONNECT_PAUSE_SECONDS, connected
+from foliovec.sources.cursors import IdRange
 from foliovec.storage import hadoop
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.files import Folder
-from foliovec.storage.workspace import materialize, temporary_tables
 
-# Cuts that share out UUIDs evenly. Any ids are read completely, if less evenly.
-HEX_CUTS = tuple("123456789abcdef")
+_Request = Callable[..., Iterator[pa.Table]]
 
-_RANGE = ["collection_name", "id_range"]
+_CURSORS = "collection_name string, source_id bigint, after_id string, until_id string"
+_RANGE = ["collection_name", "source_id"]
+_PIECES_PER_SPLIT = 16
+_RANGES_PER_READER = 4
 _POINTS_PER_FILE = 10_000
 
 
@@ -49,72 +54,101 @@ def import_collections(
     connect: Callable[[], SourceClient],
     batch_size: int = 1024,
     batches_per_commit: int = 256,
-    cuts: Sequence[str] = HEX_CUTS,
+    readers: int | None = None,
     pause: float = CONNECT_PAUSE_SECONDS,
 ) -> None:
     """Copy all settings and points exactly as they are, or carry on with a copy that was stopped.
 
-    A commit takes up to `batches_per_commit` batches of every range of ids between the `cuts`.
+    A commit takes up to `batches_per_commit` batches of every open range, through `readers` tasks,
+    by default one per core. It is labelled with the state of the cursors that it was read from,
+    and the next cursors follow from what it stored, so no stop can lose or repeat a point.
     The collections of `store` that bear these names must hold nothing but this import.
     """
-    spark, cuts = store.spark, sorted(cuts)
+    spark = store.spark
+    readers = readers or spark.sparkContext.defaultParallelism
     with connected(connect, pause) as client:
         settings = spark.createDataFrame(client.collections(), schemas.COLLECTIONS)
     store.create(settings)
-
-    bounds = F.lit(cuts).cast("array<string>")
-    id_range = F.array_size(F.filter(bounds, lambda cut: cut < F.col("point_id")))
-    reached = store.points().groupBy("collection_name", id_range.alias("id_range"))
-    starts = F.posexplode(F.array_prepend(bounds, F.lit(None))).alias("id_range", "start")
-    ranges = (
-        settings.select("collection_name", starts)
-        .join(reached.agg(F.max("point_id").alias("last_id")), _RANGE, "left")
-        .select(*_RANGE, F.coalesce("last_id", "start").alias("after_id"))
-    )
-    layout = StructType.fromDDL(f"{schemas.POINTS}, id_range int, batch int")
-    read = partial(_read_range, cuts=cuts, batch_size=batch_size, batches=batches_per_commit)
-
-    def fetch(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = to_arrow_schema(layout)
-        for rows in work:
-            with connected(connect, pause) as client:
-                for points in (batch for row in rows.to_pylist() for batch in read(client, **row)):
-                    yield from points.select(columns.names).cast(columns).to_batches()
-
-    # There is one open range per collection and cut at most, however many points there are.
-    unfinished = ranges.collect()
-    while unfinished:
-        with temporary_tables(spark):
-            tasks = min(len(unfinished), spark.sparkContext.defaultParallelism)
-            work = spark.createDataFrame(unfinished, ranges.schema).repartition(tasks, *_RANGE)
-            fetched = materialize(work.mapInArrow(fetch, layout), "fetched")
-            store.commit(add=fetched)
-            going_on = fetched.where(F.col("batch") == batches_per_commit - 1).groupBy(_RANGE)
-            unfinished = going_on.agg(F.max("point_id")).collect()
+    cursors = store.keyed_table("import_cursors", _CURSORS, _RANGE)
+
+    def ask(ranges: DataFrame, request: _Request, schema: str) -> DataFrame:
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                with connected(connect, pause) as client:
+                    answers = (request(client, **row) for row in rows.to_pylist())
+                    for answer in itertools.chain.from_iterable(answers):
+                        yield from answer.select(layout.names).cast(layout).to_batches()
+
+        return ranges.repartition(readers).mapInArrow(work, schema)
+
+    def split(ranges: DataFrame, count: int) -> DataFrame:
+        pieces = min(_PIECES_PER_SPLIT, -(-_RANGES_PER_READER * readers // count))
+        found = ask(ranges.drop("source_id"), partial(_split_range, pieces=pieces), _CURSORS)
+        return found.withColumn("source_id", F.xxhash64("after_id", F.isnull("after_id")))
+
+    read = partial(_read_range, batch_size=batch_size, batches=batches_per_commit)
+    while True:
+        # A row without a `source_id` is no range. It notes that its collection has been begun.
+        unfinished = cursors.read().where("source_id IS NOT NULL")
+        if count := unfinished.count():
+            fetched = ask(unfinished, read, f"{schemas.POINTS}, source_id bigint")
+            stored = store.commit(add=fetched, label=f"import-{cursors.version()}").added()
+            reached = stored.groupBy(_RANGE).agg(F.max("point_id").alias("after_id"))
+            rest = unfinished.drop("after_id").join(reached, _RANGE)
+            cursors.commit(add=split(rest, count), remove=unfinished)
+        else:
+            new = settings.join(cursors.read(), "collection_name", "left_anti")
+            if not (count := new.count()):
+                return
+            whole = new.to(StructType.fromDDL(_CURSORS))
+            cursors.commit(add=whole.unionByName(split(whole, count)))
+
+
+def fetch_batch(
+    client: SourceClient, collection_name: str, limit: int, ids: IdRange
+) -> pa.Table | None:
+    """Up to `limit` points from the start of a range of ids; None if it holds none."""
+    points = client.scroll(collection_name, limit, ids.after_id)
+    if len(points) and ids.until_id is not None:
+        points = points.filter(pc.less_equal(points["point_id"], ids.until_id))
+    return points if len(points) else None
 
 
 def _read_range(
     client: SourceClient,
     collection_name: str,
-    id_range: int,
+    source_id: int,
     after_id: str | None,
-    cuts: Sequence[str],
+    until_id: str | None,
     batch_size: int,
     batches: int,
 ) -> Iterator[pa.Table]:
-    for batch in range(batches):
-        points = offered = client.scroll(collection_name, batch_size, after_id)
-        if len(offered) and id_range < len(cuts):
-            points = offered.filter(pc.field("point_id") <= cuts[id_range])
-        if not len(points):
-            return
-        origin = {"collection_name": collection_name, "id_range": id_range, "batch": batch}
-        for name, value in origin.items():
-            points = points.append_column(name, pa.repeat(value, len(points)))
-        yield points
-        if len(points) < len(offered):
+    for _ in range(batches):
+        points = fetch_batch(client, collection_name, batch_size, IdRange(after_id, until_id))
+        if points is None:
             return
         after_id = points["point_id"][-1].as_py()
+        named = points.append_column("collection_name", pa.repeat(collection_name, len(points)))
+        yield named.append_column("source_id", pa.repeat(source_id, len(points)))
+
+
+def _split_range(
+    client: SourceClient,
+    collection_name: str,
+    after_id: str | None,
+    until_id: str | None,
+    pieces: int,
+) -> Iterator[pa.Table]:
+    @cache
+    def next_id(cursor: str | None) -> str | None:
+        points = client.scroll(collection_name, 1, cursor)
+        return points["point_id"][0].as_py() if len(points) else None
+
+    for piece in IdRange(after_id, until_id).split(next_id, pieces):
+        origin = {"collection_name": collection_name, "source_id": None}
+        yield pa.Table.from_pylist([origin | piece._asdict()])
 
 
 @dataclass(frozen=True)
@@ -151,12 +185,19 @@ class SnapshotStore:
         ]
         if not ahead:
             return pa.table({})
-        wanted = pc.field("collection_name") == collection_name
-        if after_id is not None:
-            wanted &= pc.field("point_id") > after_id
-        with self.folder.open(min(ahead)[1]) as file:
-            points = pq.ParquetFile(file).read(use_threads=False).filter(wanted)
-        return points.slice(0, limit).drop_columns("collection_name")
+        points, ids = self._open(min(ahead)[1], collection_name)
+        return points.slice(0 if after_id is None else bisect_right(ids, after_id), limit)
+
+    @cached_property
+    def _open(self) -> Callable[[str, str], tuple[pa.Table, list[str]]]:
+        @lru_cache(maxsize=4)
+        def read(file: str, collection_name: str) -> tuple[pa.Table, list[str]]:
+            with self.folder.open(file) as stream:
+                points = pq.ParquetFile(stream).read(use_threads=False)
+            points = points.filter(pc.equal(points["collection_name"], collection_name))
+            return points.drop_columns("collection_name"), points["point_id"].to_pylist()
+
+        return read
 
     @cached_property
     def _contents(self) -> dict[str, list]:

@@ -1,10 +1,15 @@
 """Copying the collections of an outside vector store."""
 
+from bisect import bisect_right
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from foliovec.sources.cursors import IdRange
 from foliovec.sources.tables import read_table
 from foliovec.sources.vector_store import SnapshotStore, import_collections
-from tests.helpers import assert_same_rows, by_key, load, running
+from tests.helpers import assert_same_rows, by_key, frame, load, running, values
 
 
 def listed_points(data_dir):
@@ -27,7 +32,7 @@ def test_a_stopped_import_carries_on_from_its_cursors(spark, store, awkward_dir,
 
     tables = (read_table(spark, awkward_dir, name) for name in ("vector_collections", "points"))
     outside = SnapshotStore.build(*tables, str(tmp_path / "outside"))
-    settings = {"batch_size": 7, "batches_per_commit": 6, "cuts": ["kin 3/1", "p"]}
+    settings = {"batch_size": 7, "batches_per_commit": 12, "readers": 1}
     store.commit = commit_and_stop
     with pytest.raises(InterruptedError):
         import_collections(store, outside.connect, **settings)
@@ -40,6 +45,45 @@ def test_a_stopped_import_carries_on_from_its_cursors(spark, store, awkward_dir,
     assert_same_rows(store.collections(), load(awkward_dir, "vector_collections"))
 
 
+def shares_of(ids, pieces, whole=IdRange()):
+    def next_id(cursor):
+        following = ids[0 if cursor is None else bisect_right(ids, cursor) :]
+        return following[0] if following else None
+
+    return sorted(within(ids, piece) for piece in whole.split(next_id, pieces))
+
+
+def within(ids, piece):
+    above = (one for one in ids if piece.after_id is None or one > piece.after_id)
+    return [one for one in above if piece.until_id is None or one <= piece.until_id]
+
+
+ODD_IDS = st.text("\0ab\ud7ff\ue000🙂\U0010ffff", max_size=4)
+
+
+@given(st.sets(ODD_IDS, max_size=30), st.integers(1, 9), st.none() | ODD_IDS, st.none() | ODD_IDS)
+def test_pieces_hold_every_id_once_and_none_is_empty(ids, pieces, after_id, until_id):
+    ids, whole = sorted(ids), IdRange(after_id, until_id)
+    shares, wanted = shares_of(ids, pieces, whole), within(ids, whole)
+    assert sum(shares, []) == wanted and all(shares) and len(shares) == min(pieces, len(wanted))
+
+
+@pytest.mark.parametrize("pattern", ["page-{:06d}", "{:x}", "資料/" * 30 + "{:b}.pdf"])
+def test_ids_with_a_shared_prefix_are_still_divided(pattern):
+    ids = sorted(map(pattern.format, range(4096)))
+    assert max(map(len, shares_of(ids, 16))) <= len(ids) / 4
+
+
+def test_numbered_ids_are_read_by_many_tasks_in_ever_finer_ranges(spark, store, tmp_path):
+    points = frame(spark, "points", [("main", f"page-{n:06d}", [1.0]) for n in range(3000)])
+    listed = frame(spark, "vector_collections", [("main", 1, "DOT")])
+    outside = SnapshotStore.build(listed, points, str(tmp_path / "outside"))
+    import_collections(store, outside.connect, batch_size=50, batches_per_commit=2, readers=8)
+    assert values(store.points(), "point_id") == values(points, "point_id")
+    by_range = values(store.points().groupBy("source_id").count(), "count")
+    assert len(by_range) > 16 and max(by_range) <= 100 and len(store.points().inputFiles()) > 8
+
+
 def test_connecting_is_given_up_after_three_tries(store):
     def refuse():
         tries.append(1)
