@@ -1,9 +1,10 @@
 """Send points to an outside vector store from all executors at once."""
 
 import io
+import json
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from foliovec import schemas
 from foliovec.functions.arrays import group_rows
-from foliovec.schemas import PAYLOAD, POINT_KEY
+from foliovec.scaling.joins import lookup_join
+from foliovec.schemas import DOCUMENT_KEY, PAYLOAD, POINT_KEY
 from foliovec.storage import hadoop
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import new_folder, write_table
@@ -56,6 +58,15 @@ def connected[Client](connect: Callable[[], Client], pause: float) -> Iterator[C
             client.close()
 
 
+def in_batches(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, pa.Table]]:
+    """Cut a task's rows into batches of up to `size`, each with its one `collection_name`."""
+    for table in map(pa.table, rows):
+        for group in group_rows(table, ["collection_name"]).to_pylist():
+            name, numbers = group["collection_name"], group["row_list"]
+            for start in range(0, len(numbers), size):
+                yield name, table.drop_columns("collection_name").take(numbers[start:][:size])
+
+
 def publish(
     points: DataFrame,
     connect: Callable[[], StoreClient],
@@ -71,14 +82,9 @@ def publish(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with connected(connect, pause) as client:
-            for batch in batches:
-                table = pa.Table.from_batches([batch])
-                for group in group_rows(table, ["collection_name"]).to_pylist():
-                    name, rows = group["collection_name"], group["row_list"]
-                    for start in range(0, len(rows), batch_size):
-                        chunk = table.take(rows[start : start + batch_size])
-                        client.upsert(name, chunk.drop_columns("collection_name"))
-                        yield pa.record_batch({"collection_name": [name], "sent": [len(chunk)]})
+            for name, some in in_batches(batches, batch_size):
+                client.upsert(name, some)
+                yield pa.record_batch({"collection_name": [name], "sent": [len(some)]})
 
     outgoing = points.select(*POINT_KEY, "vector", *PAYLOAD)
     sent = outgoing.mapInArrow(send, "collection_name string, sent bigint")
@@ -89,7 +95,7 @@ def publish(
 
 @dataclass(frozen=True)
 class FolderStore:
-    """A store without a server, for dry runs: each batch becomes a Parquet file in a folder."""
+    """A store without a server, for dry runs: each request becomes a file in a folder."""
 
     folder: Folder
 
@@ -98,16 +104,44 @@ class FolderStore:
         self.folder.write("_READY", b"")
         return self
 
+    def collections(self) -> list[tuple[str, int, str]]:
+        names = (entry.name for entry in self.folder.entries("_collections/"))
+        return [tuple(json.loads(self.folder.read(f"_collections/{name}"))) for name in names]
+
+    def create_collection(self, collection_name: str, vector_size: int, distance: str) -> None:
+        settings = json.dumps([collection_name, vector_size, distance])
+        self.folder.write(f"_collections/{uuid.uuid4().hex}", settings.encode())
+
     def upsert(self, collection_name: str, points: pa.Table) -> None:
-        batch = points.append_column("collection_name", pa.repeat(collection_name, len(points)))
-        batch = batch.append_column("received_ns", pa.repeat(time.time_ns(), len(points)))
-        buffer = io.BytesIO()
-        pq.write_table(batch, buffer)
-        self.folder.write(f"{uuid.uuid4().hex}.parquet", buffer.getvalue())
+        self._log("upsert", collection_name, points)
+
+    def delete(self, collection_name: str, point_ids: Sequence[str]) -> None:
+        self._log("delete", collection_name, pa.table({"point_id": point_ids}))
+
+    def delete_document(self, collection_name: str, document_id: str) -> None:
+        self._log("delete_document", collection_name, pa.table({"document_id": [document_id]}))
+
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """Return one row per point or document of every `request` that the store received."""
+        schema = f"{schemas.POINTS}, request string, received_ns bigint"
+        return spark.read.schema(schema).parquet(hadoop.literal(self.folder.uri))
 
     def points(self, spark: SparkSession) -> DataFrame:
-        """Return what the store holds: the last version it received of each point."""
-        schema = f"{schemas.POINTS}, received_ns bigint"
-        received = spark.read.schema(schema).parquet(hadoop.literal(self.folder.uri))
-        latest = F.max_by(F.struct("vector", *PAYLOAD), "received_ns").alias("point")
-        return received.groupBy(POINT_KEY).agg(latest).select(*POINT_KEY, "point.*")
+        """Return what the store holds: the last version of each point, unless deleted since."""
+        received = self.requests(spark)
+        state = F.struct("vector", *PAYLOAD, "request", "received_ns")
+        by_id = received.where("point_id IS NOT NULL").groupBy(POINT_KEY)
+        last = by_id.agg(F.max_by(state, "received_ns").alias("last")).select(*POINT_KEY, "last.*")
+        deleted = received.where("request = 'delete_document'").groupBy(DOCUMENT_KEY)
+        deleted = deleted.agg(F.max("received_ns").alias("deleted_ns"))
+        marked = lookup_join(last, deleted, DOCUMENT_KEY, "left", spread_by=["point_id"])
+        held = marked.where("request = 'upsert' AND received_ns > nvl(deleted_ns, 0)")
+        return held.select(*POINT_KEY, "vector", *PAYLOAD)
+
+    def _log(self, request: str, collection_name: str, rows: pa.Table) -> None:
+        notes = {"collection_name": collection_name, "request": request}
+        for name, value in (notes | {"received_ns": time.time_ns()}).items():
+            rows = rows.append_column(name, pa.repeat(value, len(rows)))
+        buffer = io.BytesIO()
+        pq.write_table(rows, buffer)
+        self.folder.write(f"{uuid.uuid4().hex}.parquet", buffer.getvalue())
