@@ -30,7 +30,7 @@ def is_matrix(matrix: ColumnOrName, size: int | None = None) -> Column:
     return (first > 0).eqNullSafe(True) & aligned & is_finite(F.flatten(matrix))
 
 
-def matrix_fault(matrix: ColumnOrName, size: int) -> Column:
+def matrix_fault(matrix: ColumnOrName, size: Column | int) -> Column:
     """Name the first reason why the matrix is not finite tokens of `size` values; else null."""
     first = token_size(matrix)
     return (
