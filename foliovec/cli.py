@@ -12,10 +12,12 @@ from foliovec.media.models import OnnxEncoder, TransformersEncoder
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import catalog, changes, ingest, intake
 from foliovec.operators.extraction import Extractor
+from foliovec.operators.pruning import prune_folder
 from foliovec.plans import all_jobs
 from foliovec.search.questions import answer_questions
 from foliovec.session import build_session, prepare_session
 from foliovec.sources.folders import list_folder, read_files, stream_folder
+from foliovec.sources.inventory import read_inventory
 from foliovec.storage.collections import CountedStore
 from foliovec.storage.files import Folder
 from foliovec.storage.workspace import temporary_tables
@@ -27,21 +29,29 @@ Options = argparse.Namespace
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Store the PDFs and images of a folder in a collection, and answer for each file."""
     store = CountedStore(spark, options.store, options.buckets)
-    files = list_folder(spark, options.folder, recursive=True)
+    files = _inventory(spark, options) or list_folder(spark, options.folder, recursive=True)
     uploads = intake.files_as_uploads(files, options.collection, options.ingest_id)
     uploads = uploads.withColumn("document_id", F.lit(options.document_id).cast("string"))
-    ingest.ingest(store, read_files(uploads, options.folder), _tools(options))
+    cache = ingest.page_cache(store) if options.reuse else None
+    ingest.ingest(store, read_files(uploads, options.folder), _tools(options), cache)
     return ingest.answers(store).read().join(uploads, "upload_id", "left_semi")
 
 
 def _extract(spark: SparkSession, options: Options) -> DataFrame:
     """Save token matrices and a manifest for the named PDFs, or for all that still lack them."""
-    extractor = Extractor(spark, options.output_folder, tools=_tools(options))
+    extractor = Extractor(spark, options.output_folder, options.logs, _tools(options))
+    if options.inventory:
+        return extractor.extract_changes(options.folder, _inventory(spark, options))
     if options.names:
         return extractor.extract_named(options.folder, _column(spark, "file_name", options.names))
     return extractor.resume_folder(options.folder)
 
 
+def _prune(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy extracted output to a new folder, without orphaned files and stale pages."""
+    return prune_folder(spark, options.folder, options.output_folder, options.pruned_folder)
+
+
 def _watch(spark: SparkSession, options: Options) -> DataFrame:
     """Extract PDFs as they land in a folder."""
     logs, checkpoint = f"{options.state_folder}/logs", f"{options.state_folder}/checkpoint"
@@ -99,6 +109,10 @@ def _column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
 
 
+def _inventory(spark: SparkSession, options: Options) -> DataFrame | None:
+    return options.inventory and read_inventory(spark, options.inventory, options.prefix)
+
+
 def _tools(options: Options) -> Toolkit:
     if options.checkpoint:
         return Toolkit(encoder=TransformersEncoder(options.checkpoint))
@@ -125,13 +139,22 @@ def _parser() -> argparse.ArgumentParser:
         model.add_argument("--onnx", metavar="FOLDER", help="a model exported to ONNX")
         return added
 
-    ingesting = with_model(command(_ingest, "store", "collection", "folder"))
+    def with_inventory(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--inventory", metavar="REPORT", help="the bucket's Parquet inventory")
+        added.add_argument("--prefix", default="", help="the folder's key in that bucket")
+        return added
+
+    ingesting = with_inventory(with_model(command(_ingest, "store", "collection", "folder")))
+    ingesting.add_argument("--reuse", action="store_true", help="never encode a page twice")
     ingesting.add_argument("--document-id", help="store all files under this id")
     ingesting.add_argument("--buckets", type=int, default=16, help="per collection of a new store")
     ingesting.add_argument(
         "--ingest-id", default=uuid.uuid4().hex, help="repeat it to resume without adding twice"
     )
-    with_model(command(_extract, "folder", "output_folder")).add_argument("names", nargs="*")
+    extracting = with_inventory(with_model(command(_extract, "folder", "output_folder")))
+    extracting.add_argument("names", nargs="*")
+    extracting.add_argument("--logs", metavar="FOLDER", help="keeps logs and the last inventory")
+    command(_prune, "folder", "output_folder", "pruned_folder")
     watching = with_model(command(_watch, "folder", "output_folder", "state_folder"))
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     command(_documents, "store")
