@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.functions import names
-from foliovec.operators import export_folders, exports
+from foliovec.operators import export_folders, exports, pruning
 from foliovec.plans.setup import blank_store, restored_folder
 from foliovec.schemas import PAGE_KEY
-from foliovec.sources.folders import read_folder
+from foliovec.sources.folders import read_files
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder
 
@@ -65,11 +65,22 @@ def audit_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.drop("is_complete", "manifest_modified_at")
 
 
+def prune_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export folder anew without orphaned output and stale pages; tell each file's fate.
+
+    Output is orphaned once no input file has its stem, and stale beyond its manifest's last page.
+    """
+    inputs = restored_folder(spark, data_dir, "folder_files").inventory
+    folder, outputs = restored_folder(spark, data_dir, "export_files")
+    states = pruning.export_states(inputs, outputs, folder)
+    return pruning.copy_pruned(states, folder, new_folder(spark, "pruned"))
+
+
 def load_exported_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export folder into a collection without encoding again; return its points."""
-    store = blank_store(spark)
-    files = read_folder(spark, restored_folder(spark, data_dir, "export_files"), recursive=True)
-    export_folders.load_matrices(store, "exported", files)
+    store = blank_store(spark, data_dir, "export_files")
+    folder, inventory = restored_folder(spark, data_dir, "export_files")
+    export_folders.load_matrices(store, "exported", read_files(inventory, folder))
     return store.points().select(
         names.page_file("document_id", "page_number").alias("path"),
         F.col("document_id").alias("pdf_name"),

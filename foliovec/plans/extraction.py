@@ -7,7 +7,7 @@ from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators.extraction import Extractor, folder_pdfs
 from foliovec.plans.setup import restored_folder
 from foliovec.scaling.joins import lookup_join
-from foliovec.sources.folders import list_folder, read_files
+from foliovec.sources.folders import read_files
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import materialize, new_folder
 
@@ -16,14 +16,14 @@ _SUMMARY = ["bigint(length(content)) AS content_bytes", "sha2(content, 256) AS c
 
 def scan_pdf_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the PDFs that a folder extraction would take, with their sizes and digests."""
-    folder = restored_folder(spark, data_dir, "folder_files")
-    pdfs = read_files(folder_pdfs(list_folder(spark, folder)), folder)
+    folder, inventory = restored_folder(spark, data_dir, "folder_files")
+    pdfs = read_files(folder_pdfs(inventory), folder)
     return pdfs.selectExpr("path", "pdf_name", *_SUMMARY)
 
 
 def scan_named_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each requested file in the input folder, reading every name only once."""
-    folder = restored_folder(spark, data_dir, "folder_files")
+    folder = restored_folder(spark, data_dir, "folder_files").path
     requests = read_table(spark, data_dir, "file_requests")
     files = read_files(requests.selectExpr("file_name AS path").distinct(), folder)
     summaries = files.selectExpr("path AS file_name", "content IS NOT NULL AS found", *_SUMMARY)
@@ -37,7 +37,7 @@ def extract_pdf_embeddings(
 ) -> DataFrame:
     """Extract every PDF of the input folder; describe each saved page."""
     extractor = Extractor(spark, new_folder(spark, "embeddings"), tools=tools)
-    saved = extractor.extract_folder(restored_folder(spark, data_dir, "folder_files")).pages
+    saved = extractor.extract_folder(*restored_folder(spark, data_dir, "folder_files")).pages
     shape = ["page_number", "total_pages", "page_file", "tokens", "dimension"]
     return saved.select("path", *shape, *stats_columns("stats"), "avg_embedding")
 
@@ -47,7 +47,7 @@ def extract_named_pdfs(
 ) -> DataFrame:
     """Extract only the requested files; tell each request what became of it."""
     extractor = Extractor(spark, new_folder(spark, "embeddings"), tools=tools)
-    folder = restored_folder(spark, data_dir, "folder_files")
+    folder = restored_folder(spark, data_dir, "folder_files").path
     return extractor.extract_named(folder, read_table(spark, data_dir, "file_requests"))
 
 
@@ -55,8 +55,8 @@ def resume_extraction(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:
     """Finish a stopped extraction, redoing only PDFs whose output is missing, damaged or old."""
-    input_folder = restored_folder(spark, data_dir, "folder_files")
-    output_folder = restored_folder(spark, data_dir, "export_files")
+    input_folder = restored_folder(spark, data_dir, "folder_files").path
+    output_folder = restored_folder(spark, data_dir, "export_files").path
     # A restored file is as new as its copy, so the tables' own times serve as the listings.
     inputs, outputs = (
         read_table(spark, data_dir, table).drop("content")

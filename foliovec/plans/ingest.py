@@ -39,9 +39,10 @@ def ingest_images(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_T
 def ingest_mixed_uploads(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:
-    """Ingest all uploads, each by the route that its name calls for; return the stored points."""
-    store = empty_collections(spark, data_dir)
-    ingest.ingest(store, intake.route_by_name(read_table(spark, data_dir, "uploads")), tools)
+    """Ingest each upload by the route that its name calls for; return the unit-length points."""
+    store = empty_collections(spark, data_dir, "uploads")
+    uploads = intake.route_by_name(read_table(spark, data_dir, "uploads"))
+    ingest.ingest(store, uploads, tools, always_scale=True)
     return store.points().selectExpr("source_id AS upload_id", *POINT_KEY, *PAYLOAD, "vector")
 
 
@@ -53,7 +54,7 @@ def ingest_with_trained_model(
     Without one, a patch encoder is first trained on the folder's `page_rasters`.
     """
     encoder = encoder or fit_patch_encoder(read_table(spark, data_dir, "page_rasters"))
-    store = empty_collections(spark, data_dir)
+    store = empty_collections(spark, data_dir, "uploads")
     ingest.ingest(store, read_table(spark, data_dir, "uploads"), Toolkit(encoder=encoder))
     return store.points().selectExpr("source_id AS upload_id", *POINT_KEY, *PAYLOAD, "vector")
 
@@ -62,7 +63,7 @@ def ingest_scanned_pages(
     spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS
 ) -> DataFrame:
     """Number, embed and store the scans that arrived split; return the stored pages."""
-    store = blank_store(spark)
+    store = blank_store(spark, data_dir, "page_rasters")
     scans.ingest_scans(store, "scans", read_table(spark, data_dir, "page_rasters"), tools.encoder)
     return store.points().selectExpr(
         "source_id AS raster_id",
@@ -87,8 +88,8 @@ def reingest_documents(
 ) -> DataFrame:
     """Ingest into filled collections, then replay that; count each named document's points."""
     store, uploads = restored_store(spark, data_dir), read_table(spark, data_dir, "uploads")
-    ingest.ingest(store, uploads, tools)
-    ingest.ingest(store, uploads, tools)
+    for _ in range(2):
+        ingest.ingest(store, uploads, tools, ingest.page_cache(store))
     named = uploads.where("document_id IS NOT NULL").select("upload_id").distinct()
     accepted = (
         ingest.answers(store)
@@ -144,7 +145,7 @@ def document_lifecycle(
 
 
 def _ingest_route(spark: SparkSession, data_dir: str, route: str, tools: Toolkit) -> DataFrame:
-    store = empty_collections(spark, data_dir)
+    store = empty_collections(spark, data_dir, "uploads")
     uploads = read_table(spark, data_dir, "uploads").where(F.col("route") == route)
     ingest.ingest(store, uploads, tools)
     stored = (

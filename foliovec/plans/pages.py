@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from foliovec.functions.matrices import token_count, token_size
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
-from foliovec.operators import intake, pages, photos, scans
+from foliovec.operators import intake, pages, photos, reuse, scans
+from foliovec.operators.reading import read_once
 from foliovec.scaling.joins import without_copies
 from foliovec.scaling.sizes import spread
 from foliovec.sources.tables import read_table
-from foliovec.storage.workspace import new_folder
+from foliovec.storage.workspace import new_folder, temporary_tables, write_table
 
 
 def render_pdf_pages(
@@ -68,12 +69,18 @@ def preprocess_pages(
     return prepared.where("error IS NULL").select("raster_id", "scan_id", "pixel_values")
 
 
-def embed_pages(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
-    """Store the full token matrix of each intact raster, and a report of the others."""
-    rasters = read_table(spark, data_dir, "page_rasters")
-    embedded = pages.embed(spread(rasters), pages.RASTERS, tools.encoder, pages.MATRIX)
-    matrices, _ = pages.store_pages(embedded, "raster_id", new_folder(spark, "matrices"))
-    return matrices.select(
+def embed_pages(
+    spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS, cache_dir: str | None = None
+) -> DataFrame:
+    """Store the full token matrix of each intact raster, and a report of the others.
+
+    Equal pages are encoded once, and those already saved under `cache_dir` not at all.
+    """
+    cache = reuse.EmbeddingCache(spark, cache_dir or new_folder(spark, "cache"), keeps_tokens=True)
+    with temporary_tables(spark):
+        survey = reuse.survey_rasters(read_table(spark, data_dir, "page_rasters"))
+        matrices = write_table(cache.embed(survey, tools.encoder), new_folder(spark, "matrices"))
+    return matrices.where("error IS NULL").select(
         "raster_id",
         token_count("embeddings").alias("tokens"),
         token_size("embeddings").alias("dimension"),
@@ -81,13 +88,41 @@ def embed_pages(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOO
     )
 
 
+def reuse_page_embeddings(
+    spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS, cache_dir: str | None = None
+) -> DataFrame:
+    """Give each page of a readable upload its mean token, and the first upload of the same page.
+
+    Equal pages are encoded once, and those already saved under `cache_dir` not at all. The
+    unreadable files are stored as a report beside the result.
+    """
+    folder, order = new_folder(spark, "reused"), ["received_at", "upload_id", "page_number"]
+    cache = reuse.EmbeddingCache(spark, cache_dir or f"{folder}/cache")
+    uploads = read_table(spark, data_dir, "uploads").where("route IN ('pdf', 'image')")
+    files = uploads.selectExpr("upload_id", "received_at", "route AS file_type", "content")
+    with temporary_tables(spark):
+        survey, errors = reuse.survey_files(files, "upload_id", tools).split("upload_id")
+        write_table(pages.failures(errors, "upload_id"), f"{folder}/failures")
+        embedded = write_table(cache.embed(survey.traced(order), tools.encoder), f"{folder}/pages")
+    return embedded.selectExpr(
+        "upload_id",
+        "page_number",
+        "source.upload_id AS source_upload_id",
+        "source.page_number AS source_page_number",
+        "source.upload_id != upload_id OR source.page_number != page_number AS reused",
+        "vector",
+    )
+
+
 def _page_digests(uploads: DataFrame, route: str, tools: Toolkit) -> tuple[DataFrame, DataFrame]:
+    def digest(rows: DataFrame, source: pages.PageSource) -> DataFrame:
+        return pages.rasterize(rows, source).withColumn("rgb", F.sha2("rgb", 256))
+
     files = uploads.where(F.col("route") == route).select(
         "upload_id",
         F.col("route").alias("file_type"),
         intake.image_format("content").alias("image_format"),
         "content",
     )
-    rasters = pages.rasterize(pages.share_out(files, "upload_id"), pages.file_parts(tools))
-    digests = rasters.withColumn("rgb_sha256", F.sha2("rgb", 256)).drop("rgb")
+    digests = read_once(files, "upload_id", tools, digest).withColumnRenamed("rgb", "rgb_sha256")
     return pages.store_pages(digests, "upload_id", new_folder(uploads.sparkSession, "rendered"))

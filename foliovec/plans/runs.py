@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.functions.matrices import stats_columns
-from foliovec.operators import reencoding, runs
+from foliovec.operators import adoption, reencoding, runs, token_merging
 from foliovec.plans.setup import MAIN_COLLECTION, NEW_ENCODER, OLD_ENCODER, blank_store
 from foliovec.scaling.joins import lookup_join
 from foliovec.schemas import PAGE_KEY, PAYLOAD, VECTOR_SIZE
-from foliovec.sources.tables import read_table
+from foliovec.sources.tables import read_table, table_path
 from foliovec.storage.workspace import new_folder
 
 
@@ -47,7 +47,7 @@ def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the runs without faults as a collection, and return its points."""
-    store = blank_store(spark)
+    store = blank_store(spark, data_dir, "page_matrices")
     runs.store_runs(store, MAIN_COLLECTION, read_table(spark, data_dir, "page_matrices"))
     return store.points().selectExpr("source_id AS run_id", "point_id", "vector", *PAYLOAD)
 
@@ -56,7 +56,7 @@ def guard_collection_encoder(
     spark: SparkSession, data_dir: str, encoder: str = OLD_ENCODER
 ) -> DataFrame:
     """Offer every run to a collection that belongs to `encoder`; tell what became of each."""
-    store = blank_store(spark)
+    store = blank_store(spark, data_dir, "page_matrices")
     store.require(MAIN_COLLECTION, encoder=encoder)
     runs.store_runs(store, MAIN_COLLECTION, read_table(spark, data_dir, "page_matrices"))
     stored = store.points().groupBy(F.col("source_id").alias("run_id"))
@@ -72,6 +72,35 @@ def guard_collection_encoder(
     return outcomes.select("run_id", "status", recorded, "stored_points", "last_vector")
 
 
+def adopt_existing_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every run, oldest first, to the main collection, whose points name no encoder.
+
+    The first sound run fixes the encoder. Each run is shown with what the collection then holds.
+    """
+    store = blank_store(spark, data_dir, "points")
+    store.adopt(None, table_path(data_dir, "points"))
+    pages = read_table(spark, data_dir, "page_matrices")
+    verdicts = adoption.offer_runs(store, MAIN_COLLECTION, pages)
+    points = store.points(MAIN_COLLECTION)
+    stored = points.groupBy(F.col("source_id").alias("run_id")).count()
+    return verdicts.join(stored, "run_id", "left").select(
+        "run_id",
+        "status",
+        "encoder_before",
+        F.lit(store.require(MAIN_COLLECTION)).cast("string").alias("collection_encoder"),
+        F.coalesce("count", F.lit(0)).alias("stored_points"),
+        F.lit(points.count()).cast("bigint").alias("total_vectors"),
+    )
+
+
+def merge_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sound page with a third of its tokens, by merging those that are most alike."""
+    pages = read_table(spark, data_dir, "page_matrices")
+    merged = token_merging.merge_tokens(pages, new_folder(spark, "merged-matrices"), factor=3).pages
+    size = F.size("embeddings").alias("merged_tokens")
+    return merged.select(*PAGE_KEY, "tokens", size, "token_groups", "embeddings", "squared_error")
+
+
 def migrate_encoder(
     spark: SparkSession, data_dir: str, older: str = OLD_ENCODER, newer: str = NEW_ENCODER
 ) -> DataFrame:
@@ -79,7 +108,7 @@ def migrate_encoder(
 
     A page's `state` is 'pending' in the old one, and 'migrated' or 'added' in the new.
     """
-    store = blank_store(spark)
+    store = blank_store(spark, data_dir, "page_matrices")
     whole = reencoding.newest_whole_runs(read_table(spark, data_dir, "page_matrices"))
     reencoding.replace_files(store, older, older, whole, VECTOR_SIZE)
     reencoding.migrate(store, source=older, target=newer, encoder=newer, runs=whole)

@@ -9,7 +9,7 @@ from foliovec.media.encoders import TextEncoder
 from foliovec.operators.changes import net_changes
 from foliovec.operators.writes import check_writes, latest_points
 from foliovec.scaling.concurrency import alongside
-from foliovec.search import cosine, evaluation, neighbours, tokens
+from foliovec.search import bounds, cosine, evaluation, neighbours, tokens
 from foliovec.search.questions import answer_questions
 from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
@@ -30,7 +30,7 @@ def dot_product_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each query's ten nearest pages across all collections."""
-    return cosine.nearest_pages(*_with_queries(spark, data_dir, "points"))
+    return bounds.nearest_pages(*_with_queries(spark, data_dir, "points"))
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:

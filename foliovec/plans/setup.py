@@ -1,9 +1,11 @@
 """Open stores and folders that start out with the contents of the input tables."""
 
-from pyspark.sql import SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from foliovec.scaling.sizes import estimated_bytes, spread
-from foliovec.sinks.files import write_files
+from foliovec.sinks.files import write_with_inventory
 from foliovec.sources.tables import read_table, table_path
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.workspace import new_folder
@@ -15,30 +17,39 @@ OLD_ENCODER = "enc-a"
 NEW_ENCODER = "enc-b"
 
 _BYTES_PER_BUCKET, _MOST_BUCKETS = 256 << 20, 1024
+# About how many bytes of a file, a raster or a token matrix become one byte of pooled vector.
+_POOLING_RATIO = 1000
+
+
+class RestoredFolder(NamedTuple):
+    """A folder of files, and the table that lists them."""
+
+    path: str
+    inventory: DataFrame
 
 
-def blank_store(spark: SparkSession) -> CollectionStore:
-    """A new store without collections."""
-    return CollectionStore(spark, new_folder(spark, "store"))
+def blank_store(spark: SparkSession, data_dir: str, source: str) -> CollectionStore:
+    """A new store without collections, with buckets for the points that table `source` gives."""
+    size = estimated_bytes(read_table(spark, data_dir, source))
+    buckets = size // (1 if source == "points" else _POOLING_RATIO) // _BYTES_PER_BUCKET
+    return CollectionStore(spark, new_folder(spark, "store"), min(buckets, _MOST_BUCKETS))
 
 
-def empty_collections(spark: SparkSession, data_dir: str) -> CollectionStore:
-    """A new store with the collections of `vector_collections`, all empty."""
-    store = blank_store(spark)
+def empty_collections(spark: SparkSession, data_dir: str, source: str) -> CollectionStore:
+    """A `blank_store` with the collections of `vector_collections`, all empty."""
+    store = blank_store(spark, data_dir, source)
     store.adopt(table_path(data_dir, "vector_collections"))
     return store
 
 
 def restored_store(spark: SparkSession, data_dir: str) -> CollectionStore:
     """A new store that starts from the listed collections and the snapshot `points`."""
-    buckets = estimated_bytes(read_table(spark, data_dir, "points")) // _BYTES_PER_BUCKET
-    store = CollectionStore(spark, new_folder(spark, "store"), min(buckets, _MOST_BUCKETS))
+    store = blank_store(spark, data_dir, "points")
     store.adopt(table_path(data_dir, "vector_collections"), table_path(data_dir, "points"))
     return store
 
 
-def restored_folder(spark: SparkSession, data_dir: str, table: str) -> str:
+def restored_folder(spark: SparkSession, data_dir: str, table: str) -> RestoredFolder:
     """A new folder with the files that a table holds, one per row."""
-    folder = new_folder(spark, table)
-    write_files(spread(read_table(spark, data_dir, table)), folder)
-    return folder
+    folder, files = new_folder(spark, table), spread(read_table(spark, data_dir, table))
+    return RestoredFolder(folder, write_with_inventory(files, folder))

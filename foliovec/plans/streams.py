@@ -8,17 +8,18 @@ from foliovec.operators.extraction import Extractor
 from foliovec.plans import setup
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY
-from foliovec.sources.tables import read_table, stream_table
+from foliovec.sources.tables import read_table, stream_table, table_path
 from foliovec.storage.workspace import new_folder
 from foliovec.streaming import alerts, folders, listing, runs, uploads
 from foliovec.streaming.batches import sized_for
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
-    """Ingest uploads as they arrive; return the stored points."""
-    store = setup.empty_collections(spark, data_dir)
-    arriving = _backlog(spark, data_dir, "uploads")
-    uploads.start_ingest(store, arriving, _checkpoint(spark), tools).awaitTermination()
+    """Ingest uploads as they arrive; return the stored points, all of unit length."""
+    store = setup.empty_collections(spark, data_dir, "uploads")
+    table = table_path(data_dir, "uploads")
+    stream = uploads.start_ingest(store, table, _checkpoint(spark), tools, always_scale=True)
+    stream.awaitTermination()
     return store.points().selectExpr(
         "source_id AS upload_id",
         "page_number",
@@ -52,7 +53,8 @@ def watch_pdf_folder(
 
 def stream_assemble_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store runs as their pages complete them; return each run's status and stored points."""
-    store, pages = setup.blank_store(spark), read_table(spark, data_dir, "page_matrices")
+    store = setup.blank_store(spark, data_dir, "page_matrices")
+    pages = read_table(spark, data_dir, "page_matrices")
     arriving = spread(_backlog(spark, data_dir, "page_matrices"), like=pages)
     assembly = runs.start_assembly(store, setup.MAIN_COLLECTION, arriving, _checkpoint(spark))
     assembly.awaitTermination()
@@ -68,7 +70,7 @@ def stream_document_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = _backlog(spark, data_dir, "point_writes")
     deletes = _backlog(spark, data_dir, "delete_requests")
     listing.start_listing(store, writes, deletes, _checkpoint(spark)).awaitTermination()
-    return listing.document_listing(store).read()
+    return listing.document_listing(store).read().drop("point_id")
 
 
 def stream_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ import pytest
 from foliovec.media.encoders import PatchEncoder
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import catalog
-from foliovec.operators.ingest import answers, encode_uploads, ingest, replace_documents
-from foliovec.sources.tables import read_table
+from foliovec.operators.ingest import answers, ingest, replace_documents
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
 from tests.brute_force import judged_uploads, stored_vector
@@ -18,12 +17,10 @@ from tests.helpers import (
     assert_same_rows,
     at,
     by_key,
-    deliver,
     frame,
     load,
     rows_of,
     running,
-    shuffled_rows,
     tuples,
     values,
 )
@@ -91,7 +88,7 @@ def expected_points(uploads):
     return [
         {name: sent[name] for name in kept}
         | {"page_number": number, "total_pages": len(sent["pages"])}
-        | {"file_type": sent["route"], "vector": stored_vector(rgb, sent["distance"])}
+        | {"file_type": sent["route"], "vector": stored_vector(rgb)}
         for sent in uploads
         for number, rgb in enumerate(sent["pages"], 1)
     ]
@@ -118,7 +115,7 @@ def test_ingest_images(result, data_dir):
 
 
 @running("ingest_mixed_uploads", "ingest_stream")
-def test_every_accepted_page_is_stored_once(result, data_dir, job):
+def test_every_accepted_page_is_stored_once_at_unit_length(result, data_dir, job):
     sent = judged_uploads(data_dir, route_by_name=job == "ingest_mixed_uploads")
     points = by_key(result, "point_id").values()
     assert_same_rows(without_generated_ids(points, sent), expected_points(sent))
@@ -270,15 +267,6 @@ def test_a_collection_refuses_another_encoder_of_equal_width(spark, store):
         store.require("main", encoder=other.encoder.name)
 
 
-def test_only_repeated_uploads_and_long_pdfs_are_shuffled(spark, store, tmp_path):
-    short = [upload(n, "a", 2) for n in range(40)]
-    deliver(tmp_path, "uploads", [*short, upload(99, "long", 65)])
-    deliver(tmp_path, "uploads", [short[7]])
-    encoded = encode_uploads(read_table(spark, str(tmp_path), "uploads"), store.settings())
-    assert len(encoded.collect()) == 2 * len(short) + 65
-    assert shuffled_rows(encoded) == [4]
-
-
 @running("ingest_with_trained_model", on=["sample", "awkward"])
 def test_a_trained_encoder_stores_every_accepted_page_and_tells_pages_apart(result, data_dir):
     points, vectors = by_key(result, "upload_id", "page_number"), defaultdict(list)

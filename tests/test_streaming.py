@@ -13,11 +13,12 @@ from foliovec.media.toolkit import Toolkit
 from foliovec.operators.extraction import Extractor
 from foliovec.operators.ingest import answers
 from foliovec.plans import sql, streams
+from foliovec.schemas import TABLES
 from foliovec.sources.folders import stream_folder
 from foliovec.sources.tables import read_table, stream_table
 from foliovec.storage import hadoop
 from foliovec.streaming import alerts, folders, listing, runs, uploads
-from foliovec.streaming.batches import drop_redeliveries, for_each_batch
+from foliovec.streaming.batches import drop_redeliveries, for_each_batch, for_new_files
 from tests.brute_force import judged_uploads
 from tests.files import pdf, picture
 from tests.helpers import assert_same_rows, at, deliver, load, physical_plan, run_sql, values
@@ -62,9 +63,10 @@ def in_waves(awkward_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_ingest(spark, store, awkward_dir, arriving, in_waves):
+def test_ingest(spark, store, awkward_dir, tmp_path, in_waves):
+    table = str(tmp_path / "arrivals" / "uploads.parquet")
     store.adopt(f"{awkward_dir}/vector_collections.parquet")
-    in_waves(lambda state: uploads.start_ingest(store, arriving("uploads"), state), "uploads")
+    in_waves(lambda state: uploads.start_ingest(store, table, state, always_scale=True), "uploads")
     stored = store.points().withColumnRenamed("source_id", "upload_id")
     assert_same_rows(stored, streams.ingest_stream(spark, awkward_dir))
     answered = values(answers(store).read(), "upload_id", "status_code")
@@ -128,6 +130,19 @@ def test_a_flood_of_redeliveries_does_not_reach_the_shuffle(spark, tmp_path, arr
     assert values(table.read(), "upload_count") == [5]
 
 
+def test_new_files_are_read_again_by_name_so_that_columns_are_pruned(spark, tmp_path):
+    def record(rows, label):
+        batches.append((values(rows, "upload_id"), physical_plan(rows.select("upload_id"))))
+
+    batches, folder = [], tmp_path / "a b%20[1]+"
+    for upload_id in (1, 2):
+        deliver(folder, "uploads", [(upload_id, at(0), "a", "pdf")])
+        table, state = str(folder / "uploads.parquet"), str(tmp_path / "state")
+        for_new_files(spark, table, TABLES["uploads"], record, state).awaitTermination()
+    assert [ids for ids, _ in batches] == [[1], [2]]
+    assert all("content#" not in plan and "InMemoryRelation" not in plan for _, plan in batches)
+
+
 def test_batch_jobs_of_a_stateful_stream_run_adaptively(tmp_path, arriving):
     def record(rows, label):
         plans.append(physical_plan(rows.groupBy("route").count()))
