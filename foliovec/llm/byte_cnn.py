@@ -15,7 +15,7 @@ _PADDING = 256
 _WIDTH, _FILTERS, _HIDDEN = 4, 32, 16
 _CHUNKS_AT_ONCE = 16
 
-_STEP_TEXTS, _STEP_CHUNKS = 48, 3
+STEP_TEXTS, STEP_CHUNKS = 48, 3
 _LEARNING_RATE = 0.02
 
 
@@ -88,12 +88,23 @@ def cut_chunks(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> n
     return chunks
 
 
+def draw_chunks(text: bytes, draws: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Draw `STEP_CHUNKS` at a time, evenly from all chunks of a text.
+
+    Returns the distinct chunks that came up, and for each of the `draws` its numbers among them.
+    """
+    _, starts = chunk_starts(np.array([0, len(text)]))
+    drawn = np.random.default_rng(seed).choice(starts, (draws, STEP_CHUNKS))
+    starts, picks = np.unique(drawn, return_inverse=True)
+    return cut_chunks(np.frombuffer(text, np.uint8), starts, np.array([len(text)])), picks
+
+
 def train(
-    chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0
+    chunks: np.ndarray, picks: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0
 ) -> ByteConvNet:
-    """Fit a network by Adam to texts of `counts` consecutive `chunks` each.
+    """Fit a network by Adam. Each row of `picks` numbers some `chunks` of one labelled text.
 
-    Each step judges a few texts by a few of their chunks. Without any text, every score is 0.5.
+    A step takes `STEP_TEXTS` rows, in a shuffled order. Without any, every score is 0.5.
     """
     random = np.random.default_rng(seed)
     net = ByteConvNet(
@@ -104,11 +115,9 @@ def train(
         np.zeros(1),
     )
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in net]
-    firsts = np.cumsum(counts) - counts
-    for step in range(1, steps + 1 if len(labels) else 0):
-        texts = random.integers(len(labels), size=(_STEP_TEXTS, 1))
-        picked = firsts[texts] + random.integers(counts[texts], size=(_STEP_TEXTS, _STEP_CHUNKS))
-        gradients = net.gradients(chunks[picked], labels[texts.ravel()])
+    batches = np.resize(random.permutation(len(labels)), (steps if len(labels) else 0, STEP_TEXTS))
+    for step, batch in enumerate(batches, 1):
+        gradients = net.gradients(chunks[picks[batch]], labels[batch])
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, gradient, (mean, square) in zip(net, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)

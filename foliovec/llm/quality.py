@@ -11,47 +11,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.llm import byte_cnn
-from foliovec.llm.byte_cnn import CHUNK_BYTES, ByteConvNet
+from foliovec.llm.byte_cnn import CHUNK_BYTES, STEP_CHUNKS, STEP_TEXTS, ByteConvNet
 from foliovec.llm.corpus import byte_buffer, text_bytes
+from foliovec.storage.workspace import materialize
 
 
 def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_docs: int = 8192,
-    sample_chunks: int = 8,
-    steps: int = 800,
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 8192, steps: int = 800
 ) -> ByteConvNet:
     """Train on the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `label`) mark 0 or 1.
 
-    The sample is the `sample_docs` labelled documents whose ids hash lowest, and of each up to
-    `sample_chunks` chunks spread evenly from its start to its end: at most 32 MiB by default.
-    It does not depend on partitioning, so the same rows always give the same model.
+    The sample is the `sample_docs` labelled documents whose ids hash lowest. Executors draw the
+    mini-batches from all chunks of those texts, however long, so what reaches Spark's driver
+    depends on the `steps` alone: at most 59 MB by default. The draws do not depend on
+    partitioning, so the same rows always give the same model.
 
     Labels that are null, neither 0 nor 1, or without a document are left out. Repeated labels of
-    a document are averaged, and repeated documents count once. Without any, all scores are 0.5.
+    a document are averaged, and repeated documents count once. Without any, as when either table
+    is empty, all scores are 0.5.
     """
-
-    @F.arrow_udf("array<smallint>")
-    def sampled_chunks(texts: pa.Array) -> pa.Array:
-        return pa.array([_spread_chunks(text.as_py(), sample_chunks).ravel() for text in texts])
-
     usable = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)")
     usable = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    drawn = materialize(drawn, "labelled")
+    draws = -(-steps * STEP_TEXTS // max(drawn.count(), 1))
+
+    @F.arrow_udf("struct<symbols: binary, picks: array<bigint>>")
+    def mini_batches(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        rows = []
+        for text, seed in zip(texts, seeds.to_pylist(), strict=True):
+            chunks, picks = byte_cnn.draw_chunks(text.as_py(), draws, abs(seed))
+            rows.append({"symbols": chunks.tobytes(), "picks": picks.ravel()})
+        return pa.array(rows, pa.struct({"symbols": pa.binary(), "picks": pa.list_(pa.int64())}))
+
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .withColumn("symbols", sampled_chunks(text_bytes()))
+        .withColumn("drawn", mini_batches(text_bytes(), F.xxhash64("doc_id")))
         .groupBy("doc_id", "label")
-        .agg(F.min("symbols").alias("symbols"))
+        .agg(F.min("drawn").alias("drawn"))
+        .select("doc_id", "label", "drawn.*")
         .toArrow()
-        .sort_by("doc_id")
     )
-    chunks = pc.list_flatten(sample["symbols"]).to_numpy().reshape(-1, CHUNK_BYTES)
-    counts = pc.list_value_length(sample["symbols"]).to_numpy() // CHUNK_BYTES
-    return byte_cnn.train(chunks, counts, sample["label"].to_numpy(), steps)
+    chunks, bounds = byte_buffer(sample["symbols"].combine_chunks())
+    picks = pc.list_flatten(sample["picks"]).to_numpy().reshape(len(sample), draws, STEP_CHUNKS)
+    picks = picks + bounds[:-1, None, None] // (2 * CHUNK_BYTES)
+    by_id = pc.sort_indices(sample["doc_id"]).to_numpy()
+    return byte_cnn.train(
+        chunks.view(np.int16).reshape(-1, CHUNK_BYTES),
+        picks[by_id].reshape(-1, STEP_CHUNKS),
+        sample["label"].to_numpy()[by_id].repeat(draws),
+        steps,
+    )
 
 
 def quality_score(model: ByteConvNet, text: Column | str = "text") -> Column:
@@ -66,9 +78,3 @@ def quality_score(model: ByteConvNet, text: Column | str = "text") -> Column:
         return pa.array(model.probabilities(*byte_buffer(texts)).round(9))
 
     return score(text_bytes(text))
-
-
-def _spread_chunks(text: bytes, most: int) -> np.ndarray:
-    _, starts = byte_cnn.chunk_starts(np.array([0, len(text)]))
-    starts = starts[np.linspace(0, len(starts) - 1, min(most, len(starts))).round().astype(int)]
-    return byte_cnn.cut_chunks(np.frombuffer(text, np.uint8), starts, np.array([len(text)]))

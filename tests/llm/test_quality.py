@@ -20,6 +20,40 @@ def test_chunks_overlap_and_cover_every_byte():
         assert (np.diff(own) < CHUNK_BYTES).all()
 
 
+def test_scores_equal_a_plain_forward_pass():
+    generator = np.random.default_rng(1)
+    shapes = (weights.shape for weights in byte_cnn.train(*[np.empty(0, int)] * 3, steps=0))
+    net = ByteConvNet(*(generator.normal(0, 0.3, shape) for shape in shapes))
+    texts = [generator.integers(256, size=size).tolist() for size in (0, 9, 256, 300, 1000)]
+
+    def vote(chunk):
+        symbols = chunk + [256] * (256 - len(chunk))
+        responses = [sum(net.filters[k, symbols[at + k]] for k in range(4)) for at in range(253)]
+        hidden = np.tanh(np.max(responses, axis=0) @ net.hidden_weights + net.hidden_bias)
+        return hidden @ net.vote_weights + net.vote_bias[0]
+
+    def chance(text):
+        last = max(len(text) - 256, 0)
+        logit = np.mean([vote(text[start : start + 256]) for start in [*range(0, last, 224), last]])
+        return 1 / (1 + np.exp(-logit))
+
+    found = net.probabilities(np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)]))
+    assert found == pytest.approx(list(map(chance, texts)))
+
+
+def test_a_signal_in_one_narrow_stretch_of_long_texts_is_learned(spark):
+    def text(number):
+        # Made-up junk, from 3% to 11% of the way through every second text.
+        whole = prose(number, 3000)[:16_000]
+        return whole if number % 2 else whole[:480] + "#~" * 640 + whole[1760:]
+
+    docs = spark.createDataFrame([(number, text(number)) for number in range(140)], DOCS)
+    labels = spark.createDataFrame([(number, number % 2) for number in range(100)], LABELS)
+    scores = quality_score(fit_quality_model(docs, labels, steps=150))
+    unseen = docs.where("doc_id >= 100").select("doc_id", scores).collect()
+    assert max(s for n, s in unseen if n % 2 == 0) < min(s for n, s in unseen if n % 2)
+
+
 def test_gradients_match_finite_differences():
     generator = np.random.default_rng(0)
     shapes = (weights.shape for weights in byte_cnn.train(*[np.empty(0, int)] * 3, steps=0))
