@@ -1,5 +1,7 @@
 """The wording of common licences by SPDX id: their short texts, standard headers and titles."""
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _GNU_HEADER = (
     "This {work} is free software; you can redistribute it and/or modify it under the terms of"
     " the GNU {name} as published by the Free Software Foundation; either version {version} of"
@@ -71,6 +73,9 @@ TEMPLATES = {
     ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "GPL-2.0": _gnu("General Public License", "GPL-2.0", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "GPL-3.0", "3", "29 June 2007"),
@@ -89,7 +94,7 @@ TEMPLATES = {
     "LGPL-3.0": _gnu(
         "Lesser General Public License", "LGPL-3.0", "3", "29 June 2007", work="library"
     ),
-    "LicenseRef-Proprietary": ["All rights reserved."],
+    RIGHTS_RESERVED: ["All rights reserved."],
     "MIT": _named(
         "MIT",
         "MIT License",

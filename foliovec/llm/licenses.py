@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.llm.corpus import text_or_empty
-from foliovec.llm.license_templates import TEMPLATES
+from foliovec.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from foliovec.scaling.joins import lookup_join
 from foliovec.storage.workspace import materialize
 
@@ -26,11 +26,18 @@ CUE = "(?i)licen[cs]|rights reserved|permission|redistribution|public domain"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|lib))?\z"
 # A run of comment lines, or any other line.
 _BLOCK = r"(?d)(?:[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++|.++"
-# A paragraph that is wrapped into short lines, as in a docstring.
-_WRAPPED = r"(?dm)(?:^.{1,120}+$\n?){2,}+"
 _BLANK_LINE = r"\n[ \t\r]*\n"
-# Who holds the rights differs from file to file and says nothing about the licence.
-_HOLDER = r"(?:copyright|\(c\)|©)[ \t(c)©]*\d{4}[^.\n]*"
+_SENTENCE_END = r"[.!?;]\s|\s-+\s"
+# Words with which a file names terms of its own, whether or not any template knows them.
+_DECLARATION = r"(?i)spdx-license-identifier\s*:|\blicen[cs]ed\s+under\b|\ball rights reserved"
+# From such words, or from a weaker form of them, to the end of their line.
+_CLAUSE = rf"(?d)(?:{_DECLARATION}|\b(?:released|distributed|available)\s+under\b).*+"
+# Who holds the rights differs from file to file and says nothing about the licence. The name ends
+# with its sentence or its line, or where terms begin.
+_HOLDER = (
+    r"(?:copyright|\(c\)|©)[ \t(c)©]*\d{4}[^.\n]*?"
+    r"(?=[.\n]|$|all rights|licen[cs]|released|distributed|spdx|permission|redistribution)"
+)
 _WORD = "[a-z0-9]+"
 
 
@@ -44,14 +51,17 @@ def scan_licenses(
 
     Returns per row `doc_id`, `path`, `license`, its cosine `score`, `evidence_path` and `origin`:
     `header` or `license_file` for the file's own text, `inherited`, or `none` with nulls. A match
-    needs a cosine of `threshold`. A licence file without one is `NOASSERTION`, and that is
-    inherited too. Of several matches in a file, or licence files in a directory, the one sharing
-    the most wording wins; further ties go to the first licence and path in code point order.
-    Licence files are compared whole. Parts of any file are compared if they hold the pattern `cue`.
-    By default that is `CUE` if every template holds it; otherwise all parts are compared.
-
-    A null text is empty. A file with a null path inherits nothing. Repeated rows each get their
-    result. Other columns are ignored, and an empty table gives an empty result.
+    needs a cosine of `threshold`. Without one, a file that declares terms of its own inherits
+    nothing but is `NOASSERTION`. So is a licence file, and that is inherited too. Of several
+    matches in a file, or licence files in a directory, the one sharing the most wording wins, but
+    a bare reservation of rights yields to any grant; further ties go to the first licence and path
+    in code point order. Licence files are compared whole. The paragraphs, comments, lines and
+    sentences of any file are compared if they hold the pattern `cue`. By default that is `CUE` if
+    every template holds it; otherwise all parts are compared.
+
+    A null text is empty, and texts and lines of any length are searched to their end. A file with
+    a null path inherits nothing. Repeated rows each get their result. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     scanned = files.select(
@@ -62,12 +72,15 @@ def scan_licenses(
         _passages(text_or_empty(), is_license_file, cue or _cue_for(templates)).alias("passages"),
     )
     notice = F.sha2(F.nullif(F.to_json("passages"), F.lit("[]")), 256)
-    scanned = materialize(scanned.withColumn("notice", notice), "notices")
+    declares = F.exists("passages", lambda passage: passage.rlike(_DECLARATION))
+    scanned = materialize(scanned.withColumns({"notice": notice, "declares": declares}), "notices")
     notices = scanned.select("notice", "passages").dropna().distinct()
-    matches = _best_matches(notices, _template_vectors(files.sparkSession, templates), threshold)
+    vectors = _template_vectors(files.sparkSession, templates)
+    rarest_idf = 1 + math.log(max(sum(map(len, templates.values())), 1))
+    matches = _best_matches(notices, vectors, rarest_idf, threshold)
 
     own = lookup_join(scanned.drop("passages"), matches, ["notice"], "left", ["doc_id", "path"])
-    stated = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
+    stated = F.coalesce("license", F.when(F.expr("is_license_file OR declares"), UNRECOGNISED))
     own = materialize(own.withColumn("license", stated), "own-licenses")
     judged = lookup_join(own, _inherited(own), ["directory"], "left", ["doc_id", "path"])
     return judged.selectExpr(
@@ -89,9 +102,18 @@ def _cue_for(templates: Mapping[str, Sequence[str]]) -> str:
 
 def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
     """The distinct passages to compare, in lower case and without the holder's name."""
-    blocks = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_BLOCK, _WRAPPED))
-    parts = F.when(is_license_file, F.split(text, _BLANK_LINE)).otherwise(F.concat(*blocks))
-    cued = F.when(text.rlike(cue), F.filter(parts, lambda part: part.rlike(cue)))
+
+    def cued_ones(parts: Column) -> Column:
+        return F.filter(parts, lambda part: part.rlike(cue))
+
+    def with_finer_parts(paragraph: Column) -> Column:
+        sentences = cued_ones(F.split(paragraph, _SENTENCE_END))
+        clauses = F.transform(sentences, lambda one: F.regexp_extract_all(one, F.lit(_CLAUSE), 0))
+        return F.concat(F.array(paragraph), sentences, F.flatten(clauses))
+
+    blocks = cued_ones(F.regexp_extract_all(text, F.lit(_BLOCK), 0))
+    paragraphs = F.flatten(F.transform(cued_ones(F.split(text, _BLANK_LINE)), with_finer_parts))
+    cued = F.when(text.rlike(cue), F.concat(blocks, paragraphs))
     passages = F.array_prepend(F.coalesce(cued, F.array()), F.when(is_license_file, text))
     plain = F.transform(passages, lambda passage: F.regexp_replace(F.lower(passage), _HOLDER, " "))
     return F.array_distinct(F.array_compact(plain))
@@ -116,19 +138,24 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return spark.createDataFrame(rows, f"term string, idf double, postings array<{posting}>")
 
 
-def _best_matches(notices: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _best_matches(
+    notices: DataFrame, vectors: DataFrame, rarest_idf: float, threshold: float
+) -> DataFrame:
     """Per notice with a match: its `license`, `score` and the `overlap` (dot product) behind it."""
     words = F.regexp_extract_all("passage", F.lit(_WORD), 0)
     pairs = "filter(transform(words, (word, i) -> word || ' ' || get(words, i + 1)), p -> p > '')"
+    # Terms are counted within their row, as runs of the sorted list, so none is ever shuffled.
+    ends = "filter(transform(terms, (t, i) -> if(t = get(terms, i + 1), 0, i + 1)), e -> e > 0)"
+    runs = "transform(ends, (e, i) -> struct(terms[e - 1], e - nvl(get(ends, i - 1), 0)))"
     weights = (
         notices.select("notice", F.posexplode("passages").alias("place", "passage"))
         .select("notice", "place", words.alias("words"))
-        .selectExpr("notice", "place", f"explode(words || {pairs}) AS term")
-        .groupBy("notice", "place", "term")
-        .agg((1 + F.log(F.count("*"))).alias("frequency"))
+        .withColumn("terms", F.expr(f"sort_array(words || {pairs})"))
+        .withColumn("ends", F.expr(ends))
+        .selectExpr("notice", "place", f"inline_outer({runs}) AS (term, occurrences)")
         .join(F.broadcast(vectors), "term", "left")
-        # A term that no template has weighs as little as one that all of them have.
-        .withColumn("weight", F.expr("frequency * nvl(idf, 1)"))
+        # A term that no template has is as telling as the rarest that one has.
+        .withColumn("weight", (1 + F.log("occurrences")) * F.nvl("idf", F.lit(rarest_idf)))
     )
     lengths = weights.groupBy("notice", "place").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
     scored = (
@@ -138,6 +165,7 @@ def _best_matches(notices: DataFrame, vectors: DataFrame, threshold: float) -> D
         .join(lengths, ["notice", "place"])
         .withColumn("score", F.expr("overlap / length"))
         .where(F.col("score") >= threshold)
+        .withColumn("overlap", F.expr(f"if(license = '{RIGHTS_RESERVED}', 0, overlap)"))
     )
     best = F.expr("min_by(struct(license, score, overlap), struct(-overlap, license, place))")
     return scored.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 
 from foliovec.llm.license_templates import TEMPLATES
 from foliovec.llm.licenses import CUE, scan_licenses
-from tests.llm.texts import ODD_TEXTS, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, edited, prose, with_clashes
 
 FILES = "doc_id long, path string, text string"
 # The holders named in these files are made up.
@@ -44,6 +45,68 @@ def test_every_wording_is_told_from_the_others_wherever_it_stands(spark):
     assert [row.license for row in scanned(spark, cases)] == [case[2] for case in cases]
 
 
+def test_wordings_are_found_at_any_wrap_width(spark):
+    cases = [
+        ("a.txt", f"{prose(1, 50)}\n\n{textwrap.fill(text, width)}\n\n{prose(2, 50)}", name)
+        for name, texts in TEMPLATES.items()
+        for text in texts
+        for width in (30, 118, 132, 400)
+    ]
+    assert [row.license for row in scanned(spark, cases)] == [case[2] for case in cases]
+
+
+def test_restricted_files_never_inherit_a_permissive_licence(spark):
+    gpl = "licensed under the GNU General Public License, version 3"
+    texts = {
+        "(c) 2021 Example Inc, all rights reserved": "LicenseRef-Proprietary",
+        f"Copyright 2020 Example Inc, {gpl}": "GPL-3.0",
+        "// SPDX-License-Identifier: BUSL-1.1": "NOASSERTION",
+        "// SPDX-License-Identifier: MIT AND BUSL-1.1": "NOASSERTION",
+        "Licensed under the Example Evaluation Terms, for research only.": "NOASSERTION",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        f"{prose(1, 60)} Licensed under the MIT License. {prose(2, 60)}": "MIT",
+        f"{HOLDER} Licensed under the MIT License - see the file beside this one.": "MIT",
+        "Ask for permission before you apply for a fishing license.": "Apache-2.0",
+    }
+    files = [("LICENSE", TEMPLATES["Apache-2.0"][1]), *(("a", text) for text in texts)]
+    assert [row.license for row in scanned(spark, files)[1:]] == list(texts.values())
+
+
+def test_a_random_tree_equals_plain_tf_idf_and_a_plain_ancestor_walk(spark):
+    def terms(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    def weights(text):
+        counts = terms(text).items()
+        return {t: (1 + math.log(n)) * (1 + math.log(total / (spread[t] or 1))) for t, n in counts}
+
+    def best_match(text):
+        own, matches = weights(text), []
+        for name, known in wordings:
+            overlap = sum(w * known.get(t, 0) for t, w in own.items()) / math.hypot(*known.values())
+            if (score := overlap / math.hypot(*own.values())) >= 0.6:
+                matches.append((-round(overlap, 9), name, pytest.approx(score, abs=1e-6)))
+        return min(matches)[1:] if matches else ("NOASSERTION", None)
+
+    generator = random.Random(0)
+    texts = [(name, text) for name, all_texts in TEMPLATES.items() for text in all_texts]
+    total, spread = len(texts), Counter(term for _, text in texts for term in terms(text))
+    wordings = [(name, weights(text)) for name, text in texts]
+    folders = {"".join(generator.choices(["a/", "b/", "ab/"], k=1 + n % 4)) for n in range(120)}
+    licences = {}
+    for folder in generator.sample(sorted(folders), 25):
+        words = re.findall(r"(?!under|Identifier)\b\w+", generator.choice(texts)[1])
+        licences[folder] = edited(" ".join(words), len(licences), edits=generator.randrange(4))
+
+    files = [(f"{folder}LICENSE", text) for folder, text in licences.items()]
+    for row in scanned(spark, files + [(f"{folder}code.c", prose(1, 9)) for folder in folders]):
+        above = max((f for f in licences if row.path.startswith(f)), key=len, default=None)
+        expected = (*best_match(licences[above]), f"{above}LICENSE") if above else (None,) * 3
+        assert (row.license, row.score, row.evidence_path) == expected
+
+
 def test_score_is_the_tf_idf_cosine(spark):
     templates = {"A": ["license to copy and to share"], "B": ["license to read only", "no license"]}
     text = "A license to copy, copy and share"
@@ -54,7 +117,7 @@ def test_score_is_the_tf_idf_cosine(spark):
 
     def vector(passage):
         known = [terms(wording) for wordings in templates.values() for wording in wordings]
-        idf = {t: 1 + math.log(3 / (sum(t in k for k in known) or 3)) for t in terms(passage)}
+        idf = {t: 1 + math.log(3 / (sum(t in k for k in known) or 1)) for t in terms(passage)}
         weights = {t: (1 + math.log(count)) * idf[t] for t, count in terms(passage).items()}
         return {t: weight / math.hypot(*weights.values()) for t, weight in weights.items()}
 
