@@ -16,7 +16,10 @@ from foliovec.storage.workspace import materialize
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Reduce `docs` (`doc_id`, `source`, `text`) to `doc_id`, `source` and `size` in words."""
+    """Reduce `docs` (`doc_id`, `source`, `text`) to `doc_id`, `source` and `size` in words.
+
+    A null text has none, and a text of any length is counted whole.
+    """
     return materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
 
 
@@ -94,6 +97,8 @@ def training_order(placed: DataFrame) -> DataFrame:
 def training_stream(docs: DataFrame, placed: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of `docs` (`doc_id`, `source` and any others) in the `training_order` of `placed`.
 
+    Each tells its `step`, which replaces a column of that name.
+
     A range of steps takes one stretch of each source's queue per epoch. The ends of those
     stretches tell a row which ranges want it, so it goes there without first being shuffled to
     meet its steps. The number of stretches follows from the sources and shuffle partitions.
@@ -130,6 +135,7 @@ def training_stream(docs: DataFrame, placed: DataFrame, seed: int = 0) -> DataFr
         .where("step IS NOT NULL")
         .withColumn("row", F.coalesce("row", lost))
         .sortWithinPartitions("step")
+        .select(F.col("row").withField("step", F.col("step")).alias("row"))
         .select("row.*")
     )
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from foliovec.llm import mixing, queries
 from foliovec.llm.corpus import TABLES
 from foliovec.storage.workspace import materialize
 from tests.llm.texts import ODD_TEXTS, components, prose, simhash, table, with_clashes, words_of
@@ -23,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
     tokens = corpus_pipeline.run(spark, sample_dir).collect()
     raw, good, distinct, different, mixed = inputs
 
-    assert set(mixed) <= set(different) < set(distinct) < set(good) < set(raw)
+    assert {row[:-1] for row in mixed} <= set(different) < set(distinct) < set(good) < set(raw)
     kept = {row.doc_id for row in good}
     right = [(label["doc_id"] in kept) == label["quality"] for label in table(sample_dir, "labels")]
     assert sum(right) >= 0.95 * len(right)
@@ -32,12 +33,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
     firsts = components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     assert sorted(row.doc_id for row in different) == sorted(set(firsts.values()))
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (different, mixed))
-    assert 1.45 < after / before < 1.55 and max(Counter(mixed).values()) == 2
-    assert Counter((row.doc_id, row.decoded_sha256) for row in tokens) == Counter(
-        (row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed
+    assert 1.45 < after / before < 1.55 and max(Counter(row[:-1] for row in mixed).values()) == 2
+    assert sorted((row.step, row.doc_id, row.decoded_sha256) for row in tokens) == sorted(
+        (row.step, row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed
     )
 
 
+def test_token_rows_keep_the_training_order_in_any_partitioning(spark):
+    sizes = [20_000, 20_000, *range(1, 60)]
+    rows = [(n, prose(n, size), "en", f"source {n % 2}", None) for n, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, TABLES["documents"])
+    placed = queries.curriculum(corpus_pipeline._identified(docs))
+    order = mixing.training_order(placed).select("step", "doc_id.id").collect()
+    assert sorted(step for step, _ in order) == list(range(len(order)))
+    for partitions in (1, 5):
+        mixed = corpus_pipeline.mix_sources(spark, docs.repartition(partitions), "")
+        tokens = corpus_pipeline.tokenize(spark, materialize(mixed, "mixed"), "")
+        assert sorted(tokens.select("step", "doc_id").collect()) == sorted(order)
+
+
 def test_stages_take_odd_rows_extra_columns_and_empty_tables(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 30_000), prose(1, 30_000).upper(), prose(2, 50)]
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]

@@ -19,7 +19,7 @@ def stream_in_order(docs, placed, seed=0):
     steps = mixing.training_order(placed).orderBy("step").collect()
     stream = mixing.training_stream(docs, placed, seed)
     assert len(steps) > len(by_id)
-    assert stream.collect() == [by_id[step.doc_id] for step in steps]
+    assert stream.collect() == [(*by_id[step.doc_id][:-1], step.step) for step in steps]
     return stream
 
 
