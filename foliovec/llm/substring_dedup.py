@@ -61,15 +61,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     and the maximal `removed_spans` as word positions. `broadcast_words` bounds the broadcast shard
     and does not change the result.
 
-    A null text is empty. Rows that share an id count as one document, and each gets its spans. A
-    row without an id has no place in the order: it is returned whole and removes nothing. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null text is empty, and a text of any length is matched whole. Rows with the same id and text
+    are one document, and each gets its spans. Of different texts under one id, that with the lowest
+    SHA-256 takes its place in the order. The others, and rows without an id, have no place: they
+    are returned whole and remove nothing. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    # Both joins with the texts start from this very plan, so Spark shuffles them only once.
-    placed = texts.where("doc_id IS NOT NULL")
+    # Both joins with the placed texts start from this very plan, so Spark shuffles them only once.
+    placed, placeless = _by_place(docs.select("doc_id", text_bytes().alias("text")))
     stretches = placed.mapInArrow(
         partial(_anchored_stretches, window=window), f"{_STRETCH_DDL}, anchor long, sightings int"
     )
@@ -93,12 +94,23 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     )
     return (
         placed.join(_per_document(repeats, "start", "stop"), "doc_id", "left")
-        .unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+        .unionByName(placeless, allowMissingColumns=True)
         .mapInArrow(partial(_cut_spans, window=window), _RESULT_DDL)
         .withColumn("text", F.col("text").cast("string"))
     )
 
 
+def _by_place(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a place in the order, and the others. Unique ids need no look at texts."""
+    has_place, digest, marked = F.isnotnull("doc_id"), F.sha2("text", 256), texts
+    by_id = texts.where(has_place).groupBy("doc_id")
+    shared = by_id.agg(F.min(digest).alias("holder"), F.count("*").alias("rows")).where("rows > 1")
+    if not shared.isEmpty():
+        marked = lookup_join(texts, shared, ["doc_id"], "left", spread_by=["text"])
+        has_place &= F.isnull("holder") | (F.col("holder") == digest)
+    return tuple(marked.where(side).select("doc_id", "text") for side in (has_place, ~has_place))
+
+
 def _repeated_anchors(stretches: DataFrame) -> DataFrame:
     """The anchors seen more than once, with their `first` stretch and their `shard`, if one."""
     counted = stretches.groupBy("anchor").agg(

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,5 +86,12 @@ def test_layout_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_another_text_under_the_same_id_loses_no_word_of_its_own(spark):
+    rows = [(0, "a b c"), (1, "a b c d e"), (1, "x y z q r")]
+    kept = {row.text for row in remove_repeats(spark.createDataFrame(rows, DOCS), 3).collect()}
+    holds_the_place = min(rows[1:], key=lambda row: sha256(row[1].encode()).digest()) == rows[1]
+    assert kept == {"a b c", "x y z q r", "d e" if holds_the_place else "a b c d e"}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).collect() == []
