@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliovec.llm.corpus import text_or_empty
-from foliovec.scaling.joins import lookup_join, narrowed_to
+from foliovec.scaling.joins import lookup_join, narrowed_to, scan_filter
 from foliovec.sources.tables import stream_parquet
 from foliovec.storage import hadoop
 from foliovec.storage.tables import AppendTable
@@ -79,9 +79,10 @@ class ExactDeduplicator:
     def groups(self) -> DataFrame:
         """Return `doc_id`, `keep_id`, `group_size`, `kept` and `digest` of every row judged so far.
 
-        Texts are equal if their bytes are, and null equals the empty text. Of equal texts the
-        row with the largest id is kept, where null is the smallest. Of repeated rows the last
-        one in its file is. Other columns are ignored, and an empty table gives an empty result.
+        Texts of any length are equal if all their bytes are, and null equals the empty text. Of
+        equal texts the row with the largest id is kept, where null is the smallest. Of repeated
+        rows the last one in its file is. Other columns are ignored, and an empty table gives an
+        empty result.
         """
         ledger, content = self._ledger.read(), ["digest", "variant"]
         keeper = F.max(F.struct("doc_id", "locator")).alias("keeper")
@@ -113,9 +114,9 @@ class ExactDeduplicator:
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the `text` at each locator, opening only the files that are named."""
         wanted = materialize(wanted, "locators")
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        is_named = scan_filter(wanted.select("locator.file"), "file")
         stored = wanted.sparkSession.read.schema(self._schema).parquet(hadoop.literal(self._source))
-        stored = stored.where(F.col("_metadata.file_path").isin(files))
+        stored = stored.withColumn("file", F.col("_metadata.file_path")).where(is_named)
         texts = stored.select(_locator(), text_or_empty().alias("text"))
         texts = narrowed_to(texts, wanted, ["locator"]).join(wanted, "locator")
         texts = materialize(texts, "texts")
