@@ -35,10 +35,19 @@ _HAS_DIRECTION = (
 )
 
 
+class _OneCell:
+    def cells(self, directions: np.ndarray) -> np.ndarray:
+        return np.zeros((len(directions), 1), np.int64)
+
+
+# The `hashing` that misses nothing: it compares all vectors of a label, tile by tile.
+ONE_CELL = _OneCell()
+
+
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.93,
-    hashing: LatticeHash | None = None,
+    hashing: LatticeHash | _OneCell | None = None,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Return `vec_id`, `n_links` and `component_id` per row of (`vec_id`, `embedding`, `label`).

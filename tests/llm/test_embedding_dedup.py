@@ -5,7 +5,7 @@ import pytest
 
 from foliovec.functions.arrays import unit_rows
 from foliovec.llm import lattice, queries
-from foliovec.llm.embedding_dedup import near_duplicates
+from foliovec.llm.embedding_dedup import ONE_CELL, near_duplicates
 from tests.llm.texts import components, table, with_clashes
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -35,13 +35,30 @@ def test_decoding_gives_a_lattice_point_nearer_than_all_its_neighbours():
     assert ((points - nearest) @ roots <= 1 + 1e-9).all()
 
 
-def test_sample_vectors_match_brute_force(spark, sample_dir):
-    rows = sorted(table(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
-    directions = unit_rows(np.array([row["embedding"] for row in rows]))
-    labels = np.array([row["label"] for row in rows])
+def test_sample_vectors_with_planted_copies_match_brute_force(spark, sample_dir, tmp_path):
+    rows = table(sample_dir, "embeddings")
+    given = unit_rows(np.array([row["embedding"] for row in rows]))
+    near = at_cosine(given[:60], 0.985, 1)
+    vectors = np.float32(np.vstack([given, near, at_cosine(near, 0.985, 2), given[:60]]))
+    labels = np.array([row["label"] for row in rows + rows[:60] * 2] + [-1] * 60)
+    planted = zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True)
+    spark.createDataFrame(planted, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    directions = unit_rows(vectors)
     truth = expected((directions @ directions.T >= 0.93) & (labels[:, None] == labels))
-    found = queries.embedding_duplicates(spark, sample_dir).collect()
+    found = queries.embedding_duplicates(spark, str(tmp_path)).collect()
     assert sorted(found) == [(*row, row[0] == row[2]) for row in truth]
+    assert sum(not row.kept for row in found) == 120
+
+
+@pytest.mark.parametrize(("blocks", "recall"), [(4, 0.97), (5, 0.97), (None, 1)])
+def test_finer_cells_and_the_exact_mode_find_pairs_at_the_threshold(spark, blocks, recall):
+    base = random_directions(300)
+    vectors = np.vstack([base, at_cosine(base, 0.9301, 1)]).tolist()
+    hashing = lattice.LatticeHash.for_threshold(0.93, blocks=blocks) if blocks else ONE_CELL
+    rows = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
+    links = [row.n_links for row in near_duplicates(rows, 0.93, hashing, 100).collect()]
+    assert np.mean(links) >= recall and max(links) == 1
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
