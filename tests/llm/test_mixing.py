@@ -79,6 +79,23 @@ def test_the_stream_follows_the_integral_of_each_schedule(spark):
             assert taken == pytest.approx(7500 * due(time), abs=10)
 
 
+def test_positions_equal_a_plain_walk_through_each_queue(spark):
+    plans = {"rising": ([0.0, 2.0], 1.7, np.sqrt), "flat": ([1.0, 1.0], 0.4, float)}
+    rows = [(n, list(plans)[n % 2], 1 + n * n % 23) for n in range(80)] + [(80, "rising", 10**9)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    queue, sources, expected = sized.orderBy(F.xxhash64(F.lit(0), "doc_id")).collect(), [], {}
+    for name, (schedule, epochs, time_of) in plans.items():
+        own, read = [row for row in queue if row.source == name], 0
+        total = sum(row.size for row in own)
+        sources.append((name, total, epochs * total, schedule))
+        for row in own * 2:
+            share, read = (read + row.size / 2) / (epochs * total), read + row.size
+            expected.setdefault(row.doc_id, []).extend([time_of(share)] if share < 1 else [])
+    layout = "source string, source_size long, target double, schedule array<double>"
+    placed = mixing.place_documents(sized, spark.createDataFrame(sources, layout)).collect()
+    assert {row.doc_id: pytest.approx(row.positions) for row in placed} == expected
+
+
 def test_a_budget_beyond_all_ceilings_and_weightless_sources(spark):
     rows = [("a", 10, 1.0), ("b", 90, 5.0), ("c", 50, 0.0), ("d", 50, None)]
     sources = spark.createDataFrame(rows, "source string, source_size long, weight double")

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from math import inf, nan
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +36,31 @@ def test_sample_documents_fill_forty_even_shards(spark, sample_dir):
     assert len({(texts[row.doc_id], row.shard) for row in rows}) - len(set(texts.values())) < 10
 
 
+def plain_leaves(rows, first, span):
+    """The shard of each (id, size, *coordinates from 0 to 1), by sorting at every node."""
+    if span == 1 or not rows:
+        return dict.fromkeys((row[0] for row in rows), first)
+    axis = 2 + np.ptp([row[2:] for row in rows], axis=0).argmax()
+    rows, half = sorted(rows, key=lambda row: row[axis]), span // 2
+    through = np.cumsum([row[1] for row in rows])
+    wanted = through[-1] * half // span
+    cut = np.searchsorted(through, wanted)
+    cut += 2 * (through[cut] - wanted) <= rows[cut][1]
+    lower, upper = rows[:cut], rows[cut:]
+    return plain_leaves(lower, first, half) | plain_leaves(upper, first + half, span - half)
+
+
+def test_shards_equal_a_plain_tree_also_with_a_document_larger_than_a_shard(spark):
+    random = np.random.default_rng(0)
+    points = np.round(random.random((200, 2)), 4)
+    points[:2] = [[0, 0], [1, 1]]
+    rows = [(n, int(random.integers(1, 50)), *point) for n, point in enumerate(points.tolist())]
+    rows.append((200, 2500, 0.71234, 0.31234))
+    frame = spark.createDataFrame(rows, "doc_id long, size int, x double, y double")
+    placed = assign_shards(frame, ["x", "y"], shards=7).select("doc_id", "shard")
+    assert dict(placed.collect()) == plain_leaves(rows, 0, 7)
+
+
 def test_leaves_are_boxes_of_the_target_bytes_and_can_be_written(spark, tmp_path):
     columns = "id AS doc_id", "5 AS size", "id % 20 AS x", "id DIV 20 AS y"
     grid = spark.range(400).selectExpr(*columns)

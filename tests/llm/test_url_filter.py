@@ -1,5 +1,9 @@
+import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from foliovec.llm import queries
 from foliovec.llm.url_filter import ALLOW, BLOCK, Rule, fit_path_tree
@@ -58,6 +62,63 @@ def test_templates_generalise_merge_and_reject_by_smoothed_purity(spark):
     assert judged.select("verdict", "template").collect() == list(cases.values())
 
 
+def plain_templates(pages, depth=0, template=""):
+    """Each template with its pages, which are (id, segments, is_bad), by plain recursion."""
+    children, branches = defaultdict(list), defaultdict(list)
+    for page in pages:
+        children[page[1][depth] if depth < len(page[1]) else None].append(page)
+    if ending := children.pop(None, []):
+        yield template, ending
+    everyone = [is_bad for child in children.values() for _, _, is_bad in child]
+    for segment, child in sorted(children.items()):
+        count, bad = len(child), sum(is_bad for _, _, is_bad in child)
+        share = sum(everyone) / len(everyone)
+        deviation = math.sqrt(share * (1 - share) * count * (1 - count / len(everyone)))
+        differs = len(children) == 1 or 0 < 3 * deviation <= abs(bad - count * share)
+        band = int(5 * (bad + 0.5) / (count + 1)) if differs and count >= 5 else None
+        branches[band].append(segment)
+    for band, (first, *rest) in branches.items():
+        name = "*" if band is None else first + (f"|+{len(rest)}" if rest else "")
+        below = [page for segment in (first, *rest) for page in children[segment]]
+        yield from plain_templates(below, depth + 1, f"{template}/{name}")
+
+
+def test_the_tree_and_its_shares_equal_a_plain_recursion(spark):
+    generator, hosts = random.Random(0), defaultdict(list)
+    risks = {"ads": 0.5, "win": 0.5, "faq": -0.4, "a": 0, "b": 0, "c": 0.1, "7": 0.2}
+    for number in range(3000):
+        segments = generator.choices(list(risks), k=generator.randrange(4))
+        is_bad = generator.random() < 0.3 + sum(map(risks.get, segments))
+        shape = [segment.replace("7", "{n}") for segment in segments]
+        hosts[f"host{min(number % 9, 2)}.test"].append((number, shape, is_bad))
+    rows = [
+        (number, f"http://{host}/" + "/".join(shape).format(n=number), is_bad)
+        for host, pages in hosts.items()
+        for number, shape, is_bad in pages
+    ]
+
+    def smoothed(pages, prior):
+        return (sum(page[2] for page in pages) + 5 * prior) / (len(pages) + 5)
+
+    expected, overall = {}, sum(row[2] for row in rows) / len(rows)
+    for pages in hosts.values():
+        for template, members in plain_templates(pages):
+            share = smoothed(members, smoothed(pages, overall))
+            judgement = template, BLOCK if share >= 0.6 else ALLOW, pytest.approx(share)
+            expected |= {number: judgement for number, _, _ in members}
+    pages = spark.createDataFrame(rows, PAGES)
+    judged = fit_path_tree(pages).judge(pages).collect()
+    assert {row.page_id: (row.template, row.verdict, row.bad_share) for row in judged} == expected
+    assert len({row.template for row in judged if row.verdict == BLOCK}) > 3
+
+
+def test_the_first_of_equally_long_rules_decides(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/bc", None)], PAGES)
+    rules = [Rule("org", "/bc", BLOCK), Rule("a.org", "/", ALLOW)]
+    tree = fit_path_tree(pages.limit(0))
+    assert [tree.judge(pages, r).first().verdict for r in (rules, rules[::-1])] == [BLOCK, ALLOW]
+
+
 def test_odd_urls(spark, as_if_large):
     urls = [
         None,
