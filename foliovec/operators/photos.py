@@ -1,52 +1,100 @@
 """Decode JPEG and TIFF files, also in CMYK, with the codecs that every Spark executor has.
 
-Spark's `image` source reads files rather than a column, so these files take a detour through
-the shared folder. Where Pillow is installed, and for all other formats, the decoder of the
-`Toolkit` reads the column instead.
+Spark's `image` source reads files rather than a column, and lists them all on the driver. So the
+one scan of the input sets these photos aside, and they then pass through the shared folder a
+bounded number at a time. Where the executors have Pillow, and for all other formats, the decoder
+of the `Toolkit` does the work within that scan.
 """
 
+import math
+from collections.abc import Iterator
 from importlib.util import find_spec
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.media.rasters import to_rgb
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
 from foliovec.operators.intake import image_format
+from foliovec.operators.reading import PageWork, read_once
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.sizes import deal_out, tasks_for_files
-from foliovec.sinks.files import saving
+from foliovec.scaling.sizes import tasks_for_files
 from foliovec.storage import hadoop
 from foliovec.storage.files import Folder
-from foliovec.storage.workspace import materialize, temporary_folder
+from foliovec.storage.spool import Spool
+from foliovec.storage.workspace import (
+    materialize,
+    temporary_folder,
+    temporary_tables,
+    write_parquet,
+    write_table,
+)
+
+PHOTOS_PER_FOLDER = 100_000
 
 _JPEG_SCAN, _JPEG_END = "\xff\xda", "\xff\xd9"
+_WAITING = "set aside for Java's codecs"
 
 
-def decode_photos(files: DataFrame, key: str, tools: Toolkit = DEFAULT_TOOLS) -> DataFrame:
-    """Replace each row's `content` by `width`, `height` and `rgb`, or by an `error`.
+def decode_photos(
+    files: DataFrame,
+    key: str,
+    tools: Toolkit = DEFAULT_TOOLS,
+    work: PageWork = pages.rasterize,
+    photos_per_folder: int = PHOTOS_PER_FOLDER,
+) -> DataFrame:
+    """Replace the `content` of each distinct integer `key` by a page, or by an `error`.
 
-    `key` is an integer column that tells the rows apart. What Java cannot decode after all is
-    also given to the decoder of `tools`.
+    The page has the columns of `work`, by default `width`, `height` and `rgb`. What Java cannot
+    decode after all is also given to the decoder of `tools`.
     """
-    formats = [] if find_spec("PIL") else ["jpeg", "tiff"]
-    needs_java = image_format("content").isin(formats).eqNullSafe(True)
-    direct = files.where(~needs_java).withColumn("file_type", F.lit("image"))
-    decoded = pages.rasterize(pages.split_into_parts(direct, F.lit(1)), pages.file_parts(tools))
-    if (others := files.where(needs_java)).isEmpty():
+    spark = files.sparkSession
+    formats = [] if _executors_have_pillow(spark) else ["jpeg", "tiff"]
+    needs_java = image_format("content").isin(formats)
+    holdup = F.when(needs_java, F.coalesce(_incomplete("content"), F.lit(_WAITING)))
+    images = files.withColumns({"file_type": F.lit("image"), "error": holdup})
+    spool, waits = Spool.temporary(spark), F.col("error").eqNullSafe(_WAITING)
+    scanned = read_once(images, key, tools, work, keep_in=spool, keeps=waits)
+    decoded = scanned.where(~waits).drop("origin")
+
+    waiting = scanned.where(waits).select(*files.drop("content").columns, "origin.content")
+    if not (turns := math.ceil(waiting.count() / photos_per_folder)):
         return decoded
-    return decoded.unionByName(_decode_with_java(others, key, tools))
+    folder = temporary_folder(spark, "photos")
+    queue = waiting.withColumn("_turn", F.pmod(F.xxhash64(key), F.lit(turns))).repartition("_turn")
+    queue = write_table(queue, f"{folder}/queue", ["_turn"])
+    for turn in range(turns):
+        with temporary_tables(spark):
+            due = queue.where(F.col("_turn") == turn).drop("_turn")
+            write_parquet(work(*_opened_by_java(due, key, spool, tools)), f"{folder}/done/{turn}")
+    done = spark.read.schema(decoded.schema).parquet(f"{hadoop.literal(folder)}/done/*")
+    return decoded.union(done)
 
 
-def _decode_with_java(files: DataFrame, key: str, tools: Toolkit) -> DataFrame:
-    spark = files.sparkSession
-    folder = Folder.at(spark, temporary_folder(spark, "photos"))
+def _executors_have_pillow(spark: SparkSession) -> bool:
+    @F.arrow_udf("boolean")
+    def is_installed(names: pa.Array) -> pa.Array:
+        return pa.array([find_spec(name) is not None for name in names.to_pylist()])
+
+    return spark.range(0, 1, 1, 1).select(is_installed(F.lit("PIL"))).first()[0]
+
+
+def _opened_by_java(
+    located: DataFrame, key: str, spool: Spool, tools: Toolkit
+) -> tuple[DataFrame, pages.PageSource]:
+    """Unpack the spooled photos into a new folder, and read that with the `image` source."""
+    spark, tasks = located.sparkSession, tasks_for_files(located)
+    folder = Folder.at(spark, temporary_folder(spark, "photo-files"))
     folder.write("_READY", b"")
-    checked = deal_out(files).withColumn("error", _incomplete("content"))
-    named = checked.withColumn("name", F.when(F.isnull("error"), F.col(key).cast("string")))
-    saved = materialize(saving(named, folder.uri, "name"), "saved")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for photo in batch.select(["name", "content"]).to_pylist():
+                folder.write(photo["name"], spool.get(photo["content"]))
+            yield batch.drop_columns("content")
 
     def read(name: str, width: int, height: int, data: bytes):
         if width < 0:
@@ -54,13 +102,12 @@ def _decode_with_java(files: DataFrame, key: str, tools: Toolkit) -> DataFrame:
         blue_first = np.frombuffer(data, np.uint8).reshape(height, width, -1)
         return [(1, 1, to_rgb(blue_first)[:, :, ::-1])]
 
+    named = located.repartition(tasks, key).withColumn("name", F.col(key).cast("string"))
+    saved = materialize(named.mapInArrow(unpack, named.drop("content").schema), "saved")
     source = pages.PageSource(("name", "width", "height", "data"), read)
     images = spark.read.format("image").load(hadoop.literal(folder.uri)).select("image.*")
     images = images.withColumn("name", F.substring_index("origin", "/", -1)).select(*source.columns)
-    fewer_tasks = images.coalesce(tasks_for_files(saved))
-    decoded = lookup_join(fewer_tasks, saved, ["name"], "inner", spread_by=["name"])
-    refused = saved.where("error IS NOT NULL")
-    return pages.rasterize(decoded.unionByName(refused, allowMissingColumns=True), source)
+    return lookup_join(images.coalesce(tasks), saved, ["name"], "inner", spread_by=["name"]), source
 
 
 def _incomplete(content: str) -> Column:

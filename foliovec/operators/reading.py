@@ -8,7 +8,7 @@ into page ranges and dealt out.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.media.toolkit import Toolkit
@@ -31,12 +31,13 @@ def read_once(
     like: DataFrame | None = None,
     keep_in: Spool | None = None,
     pages_per_part: int = PAGES_PER_PART,
+    keeps: Column | bool = True,
 ) -> DataFrame:
     """Do `work` on the pages of `files` (`file_type`, `content`), once per `key`, and store it.
 
     An input too small to fill the cluster is set aside whole, so that all cores share it. Where a
-    join has spoiled the estimate of its size, it is judged by `like`. With `keep_in`, every file
-    stays in that spool, and each page tells in `origin` the type and the locator of its file.
+    join has spoiled the estimate of its size, it is judged by `like`. With `keep_in`, the files
+    that meet `keeps` stay in that spool, and their pages tell in `origin` their type and locator.
     """
     spark = files.sparkSession
     head, size = F.substring("content", 1, HEAD_BYTES), F.length("content")
@@ -56,7 +57,7 @@ def read_once(
         if leaves_cores_idle(files if like is None else like):
             done = shared(spool.park(files, "content"), spark.sparkContext.defaultParallelism)
         else:
-            scanned = _scan(files, key, source, work, spool, keeps_all=keep_in is not None)
+            scanned = _scan(files, key, source, work, spool, keeps if keep_in else False)
             scanned = write_table(scanned, f"{folder}/in-place")
             done = scanned.where("postponed_parts IS NULL").drop("postponed_parts")
             postponed = scanned.where("postponed_parts IS NOT NULL")
@@ -68,7 +69,12 @@ def read_once(
 
 
 def _scan(
-    files: DataFrame, key: str, source: PageSource, work: PageWork, spool: Spool, keeps_all: bool
+    files: DataFrame,
+    key: str,
+    source: PageSource,
+    work: PageWork,
+    spool: Spool,
+    keeps: Column | bool,
 ) -> DataFrame:
     """The pages of the files that are done in place, and a row without a page for each other."""
     is_postponed = F.col("may_repeat") | (F.col("parts") > 1)
@@ -78,7 +84,7 @@ def _scan(
         "part": F.lit(0),
     }
     rows = flag_repeats(files, [key]).withColumns(marks)
-    rows, source = pages.setting_aside(spool, rows, source, is_postponed | keeps_all, is_postponed)
+    rows, source = pages.setting_aside(spool, rows, source, is_postponed | keeps, is_postponed)
     scanned = work(rows.drop("may_repeat"), source)
     origin = F.col("origin").withField("content", F.col("spooled"))
     return scanned.withColumn("origin", origin).drop("spooled")

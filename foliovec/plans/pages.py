@@ -7,7 +7,6 @@ from foliovec.functions.matrices import token_count, token_size
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages, photos, reuse, scans
 from foliovec.operators.reading import read_once
-from foliovec.scaling.joins import without_copies
 from foliovec.scaling.sizes import spread
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import new_folder, temporary_tables, write_table
@@ -40,10 +39,11 @@ def decode_photo_formats(
     typed = intake.route_by_name(uploads).withColumn("image_format", intake.image_format("content"))
     kinds = ["jpeg", "tiff", "webp"]
     is_photo = F.col("image_format").isin(kinds) | F.expr("substr(mime_type, 7)").isin(kinds)
-    files = typed.where(is_photo).select("upload_id", "image_format", "content")
-    decoded = photos.decode_photos(without_copies(files, ["upload_id"]), "upload_id", tools)
-    digest = F.sha2("rgb", 256).alias("rgb_sha256")
-    return decoded.select("upload_id", "image_format", "width", "height", digest, "error")
+    # The others are emptied, not filtered out, so that repeated ids are found without any content.
+    content = F.when(is_photo, F.col("content")).alias("content")
+    files = typed.select("upload_id", "image_format", is_photo.alias("is_photo"), content)
+    decoded = photos.decode_photos(files, "upload_id", tools, _digested).where("is_photo")
+    return decoded.select("upload_id", "image_format", "width", "height", "rgb_sha256", "error")
 
 
 def convert_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +114,16 @@ def reuse_page_embeddings(
     )
 
 
-def _page_digests(uploads: DataFrame, route: str, tools: Toolkit) -> tuple[DataFrame, DataFrame]:
-    def digest(rows: DataFrame, source: pages.PageSource) -> DataFrame:
-        return pages.rasterize(rows, source).withColumn("rgb", F.sha2("rgb", 256))
+def _digested(rows: DataFrame, source: pages.PageSource) -> DataFrame:
+    return pages.rasterize(rows, source).withColumn("rgb_sha256", F.sha2("rgb", 256)).drop("rgb")
 
+
+def _page_digests(uploads: DataFrame, route: str, tools: Toolkit) -> tuple[DataFrame, DataFrame]:
     files = uploads.where(F.col("route") == route).select(
         "upload_id",
         F.col("route").alias("file_type"),
         intake.image_format("content").alias("image_format"),
         "content",
     )
-    digests = read_once(files, "upload_id", tools, digest).withColumnRenamed("rgb", "rgb_sha256")
+    digests = read_once(files, "upload_id", tools, _digested)
     return pages.store_pages(digests, "upload_id", new_folder(uploads.sparkSession, "rendered"))

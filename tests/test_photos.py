@@ -2,8 +2,11 @@
 
 import hashlib
 import struct
+from pathlib import Path
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrameReader
 
 from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
@@ -66,6 +69,25 @@ def test_real_jpeg_and_tiff_files(spark):
     assert list(decoded["webp"]["rgb"]) == [1, 2, 3]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_photos_are_listed_a_few_at_a_time_and_copies_are_decoded_once(spark, monkeypatch):
+    def recording(reader, path):
+        folder = Path(path.removeprefix("file:"))
+        listed[folder] = sorted(int(file.name) for file in folder.glob("[0-9]*"))
+        return plain(reader, path)
+
+    listed, plain = {}, DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", recording)
+    rows = [(key, converted(spark, picture(key), "tiff")) for key in range(24)]
+    rows += [(24, png(picture(24))), *rows[:3]]
+    given = frame(spark, "key bigint, content binary", rows)
+    decoded = decode_photos(given, "key", photos_per_folder=8)
+    assert values(decoded, "key", "rgb") == [(key, picture(key).tobytes()) for key in range(25)]
+    assert sorted(key for keys in listed.values() for key in keys) == list(range(24))
+    assert len(listed) == 3 and max(map(len, listed.values())) < 16
+    assert not any(folder.exists() for folder in listed)
+
+
 @running("decode_photo_formats")
 def test_files_that_are_only_named_as_photos_decode_by_content(result, data_dir):
     expected = {}
