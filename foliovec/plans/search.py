@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.media.encoders import TextEncoder
-from foliovec.operators.changes import net_changes
+from foliovec.operators.changes import mark_deleted, net_changes
 from foliovec.operators.writes import check_writes, latest_points
+from foliovec.plans.setup import MAIN_COLLECTION
 from foliovec.scaling.concurrency import alongside
+from foliovec.schemas import PAGE_KEY
 from foliovec.search import bounds, cosine, evaluation, neighbours, tokens
 from foliovec.search.questions import answer_questions
 from foliovec.search.token_index import TokenIndex
@@ -88,6 +90,29 @@ def approx_maxsim_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return TokenIndex.build(pages, new_folder(spark, "token-index")).search(queries)
 
 
+def refresh_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the pages of the period's first half, bring the stored index up to date, and search it.
+
+    The later pages are added, and those go whose document was deleted from the main collection
+    since they were embedded.
+    """
+    pages, queries = _with_queries(spark, data_dir, "page_matrices")
+    moment = F.unix_micros("embedded_at")
+    first, last = pages.agg(F.min(moment), F.max(moment)).first()
+    is_early = moment <= ((first or 0) + (last or 0)) // 2
+    index = TokenIndex.build(pages.where(is_early), new_folder(spark, "token-index"))
+
+    as_points = {
+        "collection_name": F.lit(MAIN_COLLECTION),
+        "point_id": F.struct(PAGE_KEY),
+        "written_at": F.col("embedded_at"),
+    }
+    deletes = read_table(spark, data_dir, "delete_requests")
+    marked = mark_deleted(pages.withColumns(as_points), deletes)
+    index.update(marked.where(~is_early).where("NOT is_deleted"), marked.where("is_deleted"))
+    return index.search(queries)
+
+
 def explain_token_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which patch of its best page each query token matches."""
     return tokens.explain_best_page(*_with_queries(spark, data_dir, "page_matrices"))

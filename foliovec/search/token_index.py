@@ -6,6 +6,9 @@ postings of its nearest cells, scores them by table lookups and keeps the pages
 As in XTR (Lee et al., 2023), a page that a token did not find is taken to match it like the last
 one that it did. The sum estimates the late score, and full matrices are read only for the most
 promising pages.
+
+Pages can be added and removed later. New tokens are coded with the cells and codebooks at hand, and
+a removal is one row per page that hides its postings in every cell.
 """
 
 import numpy as np
@@ -24,13 +27,16 @@ from foliovec.search.ranking import Ranking, Scorer, by_falling_score
 from foliovec.search.residuals import SAMPLED_TOKENS, ResidualCodes, residuals_of
 from foliovec.search.tokens import late_scores, score_pairs, usable
 from foliovec.search.vector_index import default_probes
-from foliovec.storage import hadoop
 from foliovec.storage.models import load_arrays, save_arrays
-from foliovec.storage.workspace import materialize, temporary_tables, write_parquet, write_table
+from foliovec.storage.tables import KeyedTable
+from foliovec.storage.workspace import bloom_filters, materialize, temporary_tables
 
 _PAGE = "run_id bigint, page_number int"
 _CODED = "length float, codes binary"
+_POSTINGS = f"{_PAGE}, token int, collection_name string, cell bigint, {_CODED}"
 _TOKEN = [*PAGE_KEY, "token"]
+# A removal names no cell, so removals have a partition of their own, which every search reads.
+_REMOVALS = -1
 _LAYOUT = CellLayout(cells_per_group=512, rows_per_row_group=4096)
 # The tree is fitted to all tokens up to this many, and then to fewer, down to one in 16.
 _FITTED_TOKENS, _MOST_THINNING = 1 << 20, 16
@@ -47,12 +53,27 @@ class TokenIndex:
         self.tree = CellTree.open(spark, f"{folder}/cells")
         self.size = self.tree.size
         self.codes = ResidualCodes(np.float32(load_arrays(spark, f"{folder}/codes")["codebooks"]))
-        posting = f"token int, collection_name string, cell bigint, {_CODED}, shelf int"
-        self.postings, self.matrices = (
-            spark.read.schema(f"{_PAGE}, {columns}").parquet(hadoop.literal(f"{folder}/{name}"))
-            for name, columns in (("postings", posting), ("pages", "embeddings binary"))
+        self._pages = _page_table(spark, folder)
+        self._postings = KeyedTable(
+            spark,
+            f"{folder}/postings",
+            _POSTINGS,
+            PAGE_KEY,
+            F.when(F.isnull("cell"), _REMOVALS).otherwise(_LAYOUT.shelf()),
+            sort_by=["cell", *_TOKEN],
+            options=_LAYOUT.options(),
         )
 
+    @property
+    def matrices(self) -> DataFrame:
+        """The indexed pages, with their number of `tokens` and their packed `embeddings`."""
+        return self._pages.read()
+
+    @property
+    def postings(self) -> DataFrame:
+        """Every token of those pages, with its `cell`, `length` and `codes`."""
+        return self._postings.read()
+
     @classmethod
     def build(cls, pages: DataFrame, folder: str, size: int = VECTOR_SIZE) -> "TokenIndex":
         """Index every token of the distinct usable pages in a new folder.
@@ -62,10 +83,7 @@ class TokenIndex:
         """
         spark = pages.sparkSession
         with temporary_tables(spark):
-            distinct = spread(without_copies(pages, PAGE_KEY), like=pages)
-            compact = {"tokens": F.size("embeddings"), "embeddings": packed("embeddings", size)}
-            matrices = usable(distinct, *PAGE_KEY, size=size).withColumns(compact)
-            matrices = write_table(matrices, f"{folder}/pages")
+            matrices = _page_table(spark, folder).commit(add=_packed(pages, size)).added()
             count = matrices.agg(F.sum("tokens")).first()[0] or 0
 
             thinning = min(1 + count // _FITTED_TOKENS, _MOST_THINNING)
@@ -74,11 +92,27 @@ class TokenIndex:
             codes = _fit_codes(tree, _tokens(matrices, size, 1 + count // SAMPLED_TOKENS))
             save_arrays(spark, f"{folder}/codes", codebooks=codes.codebooks)
 
-            coded = _coded(tree, codes, _tokens(matrices, size).drop("point_id"))
-            shelved = _LAYOUT.gathered(coded).withColumn("shelf", _LAYOUT.shelf())
-            in_order = shelved.sortWithinPartitions("shelf", "cell", *_TOKEN)
-            write_parquet(in_order, f"{folder}/postings", ["shelf"], _LAYOUT.options())
-        return cls(spark, folder)
+            index = cls(spark, folder)
+            index._postings.commit(add=index._posted(matrices))
+        return index
+
+    def update(self, add: DataFrame, remove: DataFrame, label: str | None = None) -> None:
+        """Drop the pages that `remove` names, then index `add`, replacing pages of the same key.
+
+        `remove` has a `run_id` and, unless whole runs go, a `page_number`; unknown ones are no
+        error. No stored posting or matrix is read. A stopped update is repeated under its `label`.
+        The cells stay as they are, so build anew once the index has grown several times over.
+        """
+        keys = self.matrices.select(PAGE_KEY)
+
+        def indexed(named: DataFrame) -> DataFrame:
+            return near(keys, named.select("run_id")).join(named, named.columns, "left_semi")
+
+        with temporary_tables(add.sparkSession):
+            named = remove.select([name for name in PAGE_KEY if name in remove.columns]).distinct()
+            dropped = indexed(named).unionByName(indexed(add.select(PAGE_KEY).distinct()))
+            change = self._pages.commit(_packed(add, self.size), dropped.distinct(), label)
+            self._postings.commit(self._posted(change.added()), change.removed(), label)
 
     def search(
         self, queries: DataFrame, depth: int = DEFAULT_DEPTH, shortlist: int | None = None
@@ -105,10 +139,10 @@ class TokenIndex:
         probes_of = F.inline(F.arrays_zip("cells", "remoteness")).alias("cell", "remoteness")
         probing = routed.select(*tokens.columns, probes_of)
         cells = probing.select(CELL_KEY).distinct()
-        shelves, is_wanted = partitions_near(self.postings, cells, _LAYOUT.shelf())
-        nearby = self.postings.where(is_among("shelf", shelves) & is_wanted).drop("shelf")
+        shelves, is_wanted = partitions_near(postings := self.postings, cells, _LAYOUT.shelf())
+        nearby = self._postings.read(is_among("shelf", [*shelves, _REMOVALS])).where(is_wanted)
         posted = lookup_join(nearby, cells, CELL_KEY, "left_semi", spread_by=_TOKEN)
-        if leaves_cores_idle(self.postings):
+        if leaves_cores_idle(postings):
             cores = queries.sparkSession.sparkContext.defaultParallelism
             posted = posted.repartition(cores, "cell")
 
@@ -128,6 +162,10 @@ class TokenIndex:
         best = best_distinct(estimates, ["query_id"], PAGE_KEY, order, F.lit(length))
         return best.withColumnRenamed("place", "shortlist_rank")
 
+    def _posted(self, matrices: DataFrame) -> DataFrame:
+        tokens = _tokens(matrices, self.size).drop("point_id")
+        return _LAYOUT.gathered(_coded(self.tree, self.codes, tokens))
+
     def _search_until_sure(
         self, asked: DataFrame, depth: int, shortlist: int, probes: int, pages: int
     ) -> DataFrame:
@@ -160,6 +198,17 @@ class TokenIndex:
         return Ranking(late, PAGE_KEY).search(self.matrices, wanted)
 
 
+def _page_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = f"{_PAGE}, tokens int, embeddings binary"
+    return KeyedTable(spark, f"{folder}/pages", schema, PAGE_KEY, options=bloom_filters("run_id"))
+
+
+def _packed(pages: DataFrame, size: int) -> DataFrame:
+    distinct = spread(without_copies(pages, PAGE_KEY), like=pages)
+    compact = {"tokens": F.size("embeddings"), "embeddings": packed("embeddings", size)}
+    return usable(distinct, *PAGE_KEY, size=size).withColumns(compact)
+
+
 def _tokens(matrices: DataFrame, size: int, thinning: int = 1) -> DataFrame:
     """One in `thinning` of the tokens of the packed `matrices`, as points of one collection."""
     numbered = matrices.withColumn("token", F.expr("explode(sequence(0, tokens - 1))"))
