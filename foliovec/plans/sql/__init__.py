@@ -19,7 +19,12 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """The self-contained query for one job, with the shared views it uses written in."""
+    """The self-contained query for one job."""
+    return with_views(_statements()[job])
+
+
+def with_views(body: str) -> str:
+    """A query with the shared views that it uses written in."""
     shared, views = _statements("shared"), {}
 
     def include_views(text: str) -> None:
@@ -28,7 +33,6 @@ def statement(job: str) -> str:
                 include_views(shared[name])
                 views[name] = f"{name} AS (\n{shared[name]})"
 
-    body = _statements()[job]
     include_views(body)
     definitions = ",\n".join([*views.values(), f"result AS (\n{body})"])
     return f"WITH {definitions}\nSELECT * FROM result"

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliovec.functions.vectors import fingerprint
@@ -22,12 +22,16 @@ from foliovec.sinks.vector_store import (
     in_batches,
     publish,
 )
+from foliovec.sources.vector_store import SourceClient, import_collections
+from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
 from foliovec.storage.workspace import materialize, temporary_folder, temporary_tables, write_table
 
 ID_RANGES = 1 << 14
 
 _LEDGER = "collection_name string, point_id string, document_id string, id_range int, digest bigint"
+# What a difference between the outside store and the ledger says about the store.
+_DRIFT = {"inserted": "foreign", "replaced": "altered", "removed": "lost"}
 
 
 class MirrorClient(StoreClient, Protocol):
@@ -49,7 +53,8 @@ class MirrorClient(StoreClient, Protocol):
 class Mirror:
     """One outside store, reached by `connect`, with its ledger in `folder`.
 
-    The ledger cannot know of changes that others make to the same collections there.
+    The ledger does not know what the store held before it, or what others change there, until
+    `reconcile` has read that.
     """
 
     def __init__(
@@ -78,19 +83,38 @@ class Mirror:
         )
         report = temporary_folder(spark, "synced")
         with temporary_tables(spark):
-            entries = materialize(wanted.select(*POINT_KEY, "document_id", *_digests()), "digests")
-            changes = write_table(_differences(entries, held), report)
+            changes = write_table(_differences(_entries(wanted), held), report)
             if not changes.isEmpty():
                 sent = changes.where("action != 'removed'")
                 if not self.ledger.is_new():
                     wanted = narrowed_to(wanted, sent, POINT_KEY).join(sent, POINT_KEY, "left_semi")
                 self.ledger.put(changes.withColumn("digest", F.lit(None)))
-                self._remove(changes.where("action = 'removed'"))
+                gone = changes.where("action = 'removed'")
+                remove_points(gone, self._connect, self._batch_size, self._pause)
                 folder = temporary_folder(spark, "published")
                 publish(wanted, self._connect, self._batch_size, folder, self._pause)
                 self.ledger.commit(add=sent, remove=changes.select(POINT_KEY))
         return changes.select(*POINT_KEY, "action")
 
+    def reconcile(self, replica: Callable[[], SourceClient] | None = None) -> DataFrame:
+        """Read the whole outside store, and correct the ledger so that the next `sync` repairs it.
+
+        Returns the key of each point with a `drift`: 'foreign' if the ledger lacked it, 'altered'
+        or 'lost'. Do this once to take over a filled store without sending its points again, and
+        whenever others may have written there. It changes nothing outside, and the ledger in one
+        commit. The client must be able to `scroll`, unless a `replica` is read in its place.
+        """
+        spark = self.ledger.spark
+        report = temporary_folder(spark, "drift")
+        with temporary_tables(spark):
+            copy = CollectionStore(spark, temporary_folder(spark, "outside-copy"))
+            import_collections(copy, replica or self._connect, self._batch_size, pause=self._pause)
+            drift = write_table(_differences(_entries(copy.points()), self.ledger.read()), report)
+        if not drift.isEmpty():
+            outdated = drift.where("action != 'inserted'").select(POINT_KEY)
+            self.ledger.commit(add=drift.where("action != 'removed'"), remove=outdated)
+        return drift.selectExpr(*POINT_KEY, "action AS drift").replace(_DRIFT, subset="drift")
+
     def delete_document(self, collection_name: str, document_id: str) -> None:
         """Remove one document, known or not, from the outside store now.
 
@@ -110,24 +134,31 @@ class Mirror:
                 if row.collection_name not in present:
                     client.create_collection(*row)
 
-    def _remove(self, keys: DataFrame) -> None:
-        connect, batch_size, pause = self._connect, self._batch_size, self._pause
 
-        def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with connected(connect, pause) as client:
-                for name, some in in_batches(batches, batch_size):
-                    client.delete(name, some["point_id"].to_pylist())
-                    yield from some.to_batches()
+def remove_points(
+    keys: DataFrame,
+    connect: Callable[[], MirrorClient],
+    batch_size: int = 1024,
+    pause: float = CONNECT_PAUSE_SECONDS,
+) -> None:
+    """Remove points by their `keys` through one client per task; a retry does no harm."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connected(connect, pause) as client:
+            for name, some in in_batches(batches, batch_size):
+                client.delete(name, some["point_id"].to_pylist())
+                yield from some.to_batches()
 
-        removing = keys.select(POINT_KEY).mapInArrow(remove, "point_id string")
-        removing.write.format("noop").mode("append").save()
+    removing = keys.select(POINT_KEY).mapInArrow(remove, "point_id string")
+    removing.write.format("noop").mode("append").save()
 
 
-def _digests() -> list[Column]:
-    """A point's `id_range` and `digest`. The hash skips nulls, so each value tells if it is one."""
+def _entries(points: DataFrame) -> DataFrame:
+    """Each point's row of the ledger. The hash skips nulls, so each value tells if it is one."""
     nulls = (F.isnull(name) for name in ("vector", *PAYLOAD))
     digest = F.xxhash64(*POINT_KEY, fingerprint("vector"), *PAYLOAD, *nulls).alias("digest")
-    return [F.pmod(F.xxhash64(*POINT_KEY), F.lit(ID_RANGES)).cast("int").alias("id_range"), digest]
+    id_range = F.pmod(F.xxhash64(*POINT_KEY), F.lit(ID_RANGES)).cast("int").alias("id_range")
+    return materialize(points.select(*POINT_KEY, "document_id", id_range, digest), "digests")
 
 
 def _differences(wanted: DataFrame, held: DataFrame) -> DataFrame:

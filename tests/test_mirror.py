@@ -1,9 +1,12 @@
 """Keeping an outside store in step with the tables."""
 
+import uuid
+
 import pytest
 
 from foliovec.sinks.mirror import Mirror
-from foliovec.sinks.vector_store import FolderStore
+from foliovec.sinks.vector_store import FolderStore, publish
+from foliovec.sources.vector_store import SnapshotStore
 from foliovec.storage.files import Folder
 from tests.helpers import assert_same_rows, frame, values
 
@@ -34,6 +37,19 @@ def sync(spark, mirror, outside):
     return run
 
 
+@pytest.fixture
+def reconcile(spark, tmp_path, mirror, outside):
+    """Let the mirror read what the store holds now, and return the drift by point id."""
+
+    def run():
+        listed = frame(spark, "vector_collections", outside.collections())
+        folder = str(tmp_path / uuid.uuid4().hex)
+        replica = SnapshotStore.build(listed, outside.points(spark), folder)
+        return dict(values(mirror.reconcile(replica.connect), "point_id", "drift"))
+
+    return run
+
+
 def test_only_differences_are_sent_and_collections_are_created_once(spark, outside, sync):
     outside.create_collection("a", 7, "EUCLID")
     same, unlisted = ("a", "same", [0.0, NAN], None, "x"), ("unlisted", "p", [1.0])
@@ -65,3 +81,23 @@ def test_a_document_is_deleted_outside_and_returns_while_the_tables_hold_it(
         mirror.delete_document(collection, document)
     assert values(outside.points(spark), "point_id") == ["3"]
     assert len(sync(*points)) == 2
+
+
+def test_changes_that_others_made_are_found_and_repaired(spark, outside, sync, reconcile):
+    points = [("a", name, [1.0, NAN], "x") for name in ("same", "vector", "payload", "missing")]
+    sync(*points)
+    meddled = [("a", "vector", [2.0], "x"), ("a", "payload", [1.0, NAN]), ("a", "stray", [1.0])]
+    publish(frame(spark, "points", [*meddled, points[0]]), outside.connect)
+    outside.delete("a", ["missing"])
+    drift = {"vector": "altered", "payload": "altered", "stray": "foreign", "missing": "lost"}
+    assert reconcile() == drift
+    assert dict(sync(*points)).keys() == drift.keys()
+
+
+def test_a_filled_store_is_taken_over_without_sending_it_again(spark, outside, sync, reconcile):
+    points = [("a", str(number), [float(number)]) for number in range(5)]
+    outside.create_collection("a", 2, "DOT")
+    publish(frame(spark, "points", points[:4]), outside.connect)
+    assert set(reconcile().values()) == {"foreign"}
+    assert sync(*points[1:]) == [("0", "removed"), ("4", "inserted")]
+    assert values(outside.requests(spark), "request") == ["delete"] + ["upsert"] * 5
