@@ -72,6 +72,15 @@ def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _flag_digests(rows, key, counts.where("count > 1"), "may_repeat")
 
 
+def flag_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the flag `name`, which is false only for rows whose `key` is not `wanted`. No row moves.
+
+    The key columns must have the same types on both sides. If the wanted keys are too many to
+    broadcast, every row is flagged.
+    """
+    return _flag_digests(rows, key, _digests(wanted, key).distinct(), name)
+
+
 def without_copies(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """Like `dropDuplicates` on `key` and `also`, but only rows with a repeated `key` move."""
     flagged = flag_repeats(rows, key)
@@ -82,20 +91,17 @@ def without_copies(rows: DataFrame, key: Sequence[str], also: Sequence[str] = ()
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop, where they lie, wide rows that a join with `wanted` on `key` would shuffle in vain.
 
-    The key columns must have the same types on both sides. If the wanted keys are too many to
-    broadcast, all rows stay.
+    The conditions of `flag_keys` apply; beyond them all rows stay.
     """
-    digests = _digests(wanted, key).distinct()
-    return _flag_digests(rows, key, digests, "_wanted").where("_wanted").drop("_wanted")
+    return flag_keys(rows, wanted, key, "_wanted").where("_wanted").drop("_wanted")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """An anti-join for wide rows, of which only those that hash like an `unwanted` key move.
 
-    The conditions of `narrowed_to` apply; beyond them this is a plain anti-join.
+    The conditions of `flag_keys` apply; beyond them this is a plain anti-join.
     """
-    digests = _digests(unwanted, key).distinct()
-    flagged = _flag_digests(rows, key, digests, "_suspect")
+    flagged = flag_keys(rows, unwanted, key, "_suspect")
     cleared = flagged.where("_suspect").join(unwanted, list(key), "left_anti")
     return flagged.where("NOT _suspect").unionByName(cleared).drop("_suspect")
 
