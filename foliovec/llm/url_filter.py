@@ -5,6 +5,10 @@ Each host's paths form a tree. Numbers and long hexadecimal ids in a segment bec
 share of bad labels differs significantly from that of its siblings. The others merge into `*`,
 and those that differ but are alike in purity merge with each other, subtrees and all. A template
 is rejected if its share of bad labels, smoothed towards its host's, is high.
+
+Paths may be of any depth. Below the first few levels, the tree jumps to the next level at which
+some segment differs, and the segments in between become `*`. A crawler trap thousands of segments
+deep therefore costs one more pass, not one per segment.
 """
 
 from collections.abc import Sequence
@@ -37,10 +41,9 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class PathTree:
-    """A fitted tree as tables: the named `branches` of each level, and the shares of bad labels."""
+    """A fitted tree as tables: the named `branches` by their depth, and shares of bad labels."""
 
-    max_depth: int
-    branches: list[DataFrame]
+    branches: dict[int, DataFrame]
     templates: DataFrame
     hosts: DataFrame
 
@@ -56,11 +59,11 @@ class PathTree:
         A URL that is null or lacks `://` has an empty host and path. Every row gets a verdict,
         repeated ones too. Other columns are ignored, and an empty table gives an empty result.
         """
-        walked = _at_root(pages.select("page_id", "url"), self.max_depth)
-        for depth, branches in enumerate(self.branches):
-            walked = _descend(walked, branches, depth, spread_by=["page_id"])
-        below = F.array_repeat(F.lit("/*"), F.array_size("segments") - len(self.branches))
-        walked = walked.withColumn("template", F.concat_ws("", "template", below))
+        walked, reached = _at_root(pages.select("page_id", "url")), 0
+        for depth, branches in self.branches.items():
+            walked = _descend(_skipped(walked, reached, depth), branches, depth, ["page_id"])
+            reached = depth + 1
+        walked = _skipped(walked, reached)
         walked = lookup_join(walked, self.templates, _NODE, "left", spread_by=["page_id"])
         walked = lookup_join(walked, self.hosts, ["host"], "left", spread_by=["page_id"])
 
@@ -82,27 +85,35 @@ def fit_path_tree(
     min_support: int = 5,
     significance: float = 3.0,
     smoothing: float = 5.0,
-    max_depth: int = 6,
+    named_levels: int = 6,
 ) -> PathTree:
     """Learn templates from `pages` with a `url` and `is_bad`, which is null if unlabelled.
 
-    A segment needs `min_support` URLs, and a two-proportion z score of `significance` against its
-    siblings if it has any, to stay out of `*`. `smoothing` is the number of labels that the host's
-    share counts for in a template, and the overall share in a host. At `max_depth`, the whole rest
-    of a path is one segment. Repeated rows count as often as they occur.
+    At any depth, a segment stays out of `*` if it has `min_support` URLs and a two-proportion z
+    score of `significance` against its siblings. One without siblings needs only the support, in
+    the first `named_levels` and in any deeper level that branches elsewhere. `smoothing` is the
+    number of labels that the host's share counts for in a template, and the overall share in a
+    host. Repeated rows count as often as they occur.
     """
     counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
-    shapes = _at_root(pages.select("url", "is_bad"), max_depth).groupBy(*_NODE, "segments")
+    shapes = _at_root(pages.select("url", "is_bad")).groupBy(*_NODE, "segments")
     shapes = shapes.agg(*(count.alias(name) for count, name in zip(counts, _COUNTS, strict=True)))
     shapes = materialize(shapes, "shapes")
     levels, overall = shapes.agg(
         F.max(F.array_size("segments")), F.try_divide(F.sum("bad"), F.sum("labelled"))
     ).first()
 
-    branches = []
-    for depth in range(levels or 0):
-        branches.append(_branches(shapes, depth, min_support, significance))
-        shapes = materialize(_descend(shapes, branches[-1], depth, ["segments"]), "shapes")
+    branches, reached = {}, 0
+    while reached < (levels or 0):
+        depth = reached
+        if reached >= named_levels:
+            if (depth := _next_branching(shapes, reached, min_support, significance)) is None:
+                break
+            shapes = _skipped(shapes, reached, depth)
+        branches[depth] = _branches(shapes, depth, min_support, significance)
+        shapes = materialize(_descend(shapes, branches[depth], depth, ["segments"]), "shapes")
+        reached = depth + 1
+    shapes = _skipped(shapes, reached)
 
     def smoothed(prior: Column) -> Column:
         return F.try_divide(F.col("bad") + smoothing * prior, F.col("labelled") + smoothing)
@@ -111,15 +122,15 @@ def fit_path_tree(
     hosts = materialize(hosts.select("host", "host_share"), "hosts")
     templates = lookup_join(_totals(shapes, _NODE), hosts, ["host"], "inner", ["template"])
     templates = templates.select(*_NODE, smoothed(F.col("host_share")).alias("template_share"))
-    return PathTree(max_depth, branches, materialize(templates, "templates"), hosts)
+    return PathTree(branches, materialize(templates, "templates"), hosts)
 
 
-def _at_root(pages: DataFrame, max_depth: int) -> DataFrame:
+def _at_root(pages: DataFrame) -> DataFrame:
     """Add `host`, `path`, the path's generalised `segments` and an empty `template`."""
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     shape = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(F.btrim(shape, F.lit("/")), "/+", max_depth), "")
+    segments = F.array_remove(F.split(shape, "/"), "")
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
     return parsed.withColumns({"segments": segments, "template": F.lit("")}).drop("url")
 
@@ -128,19 +139,37 @@ def _totals(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _COUNTS))
 
 
-def _branches(shapes: DataFrame, depth: int, min_support: int, significance: float) -> DataFrame:
-    """The `branch` of every segment at `depth` that does not merge into `*`."""
-    reaching = shapes.withColumn("segment", F.get("segments", depth)).dropna(subset="segment")
-    children = materialize(_totals(reaching, [*_NODE, "segment"]), "children")
+def _common_children(
+    steps: DataFrame, parent: list[str], min_support: int, significance: float
+) -> DataFrame:
+    """The counts of each supported `segment` of a `parent`, and whether it `differs`."""
+    children = materialize(_totals(steps, [*parent, "segment"]), "children")
     common = children.where(F.col("urls") >= min_support)
-    common = lookup_join(common, _totals(children, _NODE, "all_"), _NODE, "inner", ["segment"])
+    common = lookup_join(common, _totals(children, parent, "all_"), parent, "inner", ["segment"])
 
     labelled, bad = F.col("labelled"), F.col("bad")
     pooled = F.try_divide("all_bad", "all_labelled")
     variance = pooled * (1 - pooled) * labelled * (1 - F.try_divide("labelled", "all_labelled"))
     differs = F.abs(F.try_divide(bad - labelled * pooled, F.sqrt(variance))) >= significance
-    band = F.floor(_PURITY_BANDS * (bad + 0.5) / (labelled + 1)).alias("band")
-    apart = common.where(differs | F.expr("urls = all_urls")).select(*_NODE, "segment", band)
+    return common.withColumn("differs", differs)
+
+
+def _next_branching(
+    shapes: DataFrame, depth: int, min_support: int, significance: float
+) -> int | None:
+    """The first level from `depth` on at which a segment differs; all are tested in one pass."""
+    steps = shapes.select(*_NODE, *_COUNTS, F.posexplode("segments").alias("depth", "segment"))
+    deeper = steps.where(F.col("depth") >= depth)
+    common = _common_children(deeper, [*_NODE, "depth"], min_support, significance)
+    return common.where("differs").agg(F.min("depth")).first()[0]
+
+
+def _branches(shapes: DataFrame, depth: int, min_support: int, significance: float) -> DataFrame:
+    """The `branch` of every segment at `depth` that does not merge into `*`."""
+    reaching = shapes.withColumn("segment", F.get("segments", depth)).dropna(subset="segment")
+    common = _common_children(reaching, _NODE, min_support, significance)
+    band = F.floor(_PURITY_BANDS * (F.col("bad") + 0.5) / (F.col("labelled") + 1)).alias("band")
+    apart = common.where("differs OR urls = all_urls").select(*_NODE, "segment", band)
 
     name = F.expr("min(segment) || if(count(*) > 1, '|+' || (count(*) - 1), '') AS branch")
     names = apart.groupBy(*_NODE, "band").agg(name)
@@ -156,6 +185,14 @@ def _descend(rows: DataFrame, branches: DataFrame, depth: int, spread_by: list[s
     return matched.withColumn("template", F.concat_ws("/", "template", step)).select(rows.columns)
 
 
+def _skipped(rows: DataFrame, start: int, stop: int | None = None) -> DataFrame:
+    """Extend each `template` by a `*` for each of its segments from `start` up to `stop`."""
+    if start == stop:
+        return rows
+    count = F.least(F.array_size("segments"), F.lit(stop).cast("int")) - start
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), count)))
+
+
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     """Expression: `name` and `verdict` of the longest rule that fits `host` and `path`, or null."""
     dotted_host, path = F.concat(F.lit("."), "host"), F.col("path")

@@ -112,6 +112,23 @@ def test_the_tree_and_its_shares_equal_a_plain_recursion(spark):
     assert len({row.template for row in judged if row.verdict == BLOCK}) > 3
 
 
+def test_a_segment_decides_at_any_depth_and_a_trap_adds_no_level(spark):
+    # A made-up site whose pages differ only in their 41st segment, beside a crawler trap.
+    def page(number, kind):
+        folders = "/".join(f"d{chr(97 + (number + level) % 7)}" for level in range(40))
+        return number, f"http://deep.test/{folders}/{kind}/index", kind == "ads"
+
+    rows = [page(number, kind) for number in range(28) for kind in ("ads", "news")]
+    rows += [(0, "http://trap.test" + "/a" * 20_000, number % 2 == 0) for number in range(8)]
+    tree = fit_path_tree(spark.createDataFrame(rows, PAGES), named_levels=1)
+    assert list(tree.branches) == [0, 40]
+    unseen = spark.createDataFrame([page(100, "ads"), page(101, "news")], PAGES)
+    assert tree.judge(unseen).orderBy("page_id").select("verdict", "template").collect() == [
+        (BLOCK, "/*" * 40 + "/ads/*"),
+        (ALLOW, "/*" * 40 + "/news/*"),
+    ]
+
+
 def test_the_first_of_equally_long_rules_decides(spark):
     pages = spark.createDataFrame([(1, "http://a.org/bc", None)], PAGES)
     rules = [Rule("org", "/bc", BLOCK), Rule("a.org", "/", ALLOW)]
@@ -140,7 +157,7 @@ def test_odd_urls(spark, as_if_large):
     ]
     rows = [(n, url, None) for n, url in enumerate(urls)] + [(None, "http://a.net/x", False)] * 40
     pages = with_clashes(spark.createDataFrame(rows, PAGES), "host", "template", "verdict", "bad")
-    judged = fit_path_tree(pages, max_depth=2).judge(pages, queries.URL_RULES).collect()
+    judged = fit_path_tree(pages, named_levels=2).judge(pages, queries.URL_RULES).collect()
     truth = [(n, *by_rules(url)[:3], by_rules(url)[3] or ALLOW) for n, url, _ in rows]
     assert Counter(row[:5] for row in judged) == Counter(truth)
 
