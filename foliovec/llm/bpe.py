@@ -9,6 +9,7 @@ fragment is merged once, and the ids are put together again.
 import re
 from collections.abc import Callable
 from hashlib import sha256
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from foliovec.llm.corpus import byte_buffer, slices_of, text_bytes
 _PART_BYTES = 64 << 10
 _BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 20
+_BYTES_SEARCHED = 1024
+# By byte: all but UTF-8 continuation bytes, the apostrophe and a-z.
+_MAY_START_PART = ~np.isin(range(256), [*range(0x80, 0xC0), *f"'{ascii_lowercase}".encode()])
 
 
 class BpeCodec:
@@ -135,18 +139,21 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
 def split_text(vocabulary: Vocabulary, text: bytes, part_bytes: int) -> list[bytes]:
     """Cut `text` into parts of about `part_bytes` whose ids, joined, are those of the whole.
 
-    Only a forced cut before a blank and a visible character is taken, since the pre-tokenizer
-    then sees both sides as it would within the whole.
+    Any forced cut will do at which the pre-tokenizer sees both sides as it would within the whole,
+    so texts without blanks are cut too. That excludes cuts within a character, after white space,
+    and before anything that may belong to a contraction.
     """
-    starts, word_after_blank = [0], re.compile(rb" [!-~]")
-    position = part_bytes
-    while found := word_after_blank.search(text, position):
-        position = found.start()
-        if vocabulary.is_forced_cut(np.frombuffer(text, np.uint8, 2, position - 1)).item():
-            starts.append(position)
-            position += part_bytes
+    data, starts, position = np.frombuffer(text, np.uint8), [0], part_bytes
+    while position < len(text):
+        ahead = data[position - 1 : position + _BYTES_SEARCHED]
+        cuts = np.flatnonzero(vocabulary.is_forced_cut(ahead) & _MAY_START_PART[ahead[1:]])
+        for cut in (position + cuts).tolist():
+            if not vocabulary.is_space(text[max(0, cut - 4) : cut].decode(errors="ignore")[-1]):
+                starts.append(cut)
+                position = cut + part_bytes
+                break
         else:
-            position += 1
+            position += _BYTES_SEARCHED
     return [text[start:end] for start, end in zip(starts, [*starts[1:], None], strict=True)]
 
 

@@ -58,6 +58,10 @@ class Vocabulary:
         """For each two neighbouring bytes: do they occur together in no token at all?"""
         return self.forced_cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
+    def is_space(self, character: str) -> bool:
+        """Whether the pre-tokenizer takes this character for white space."""
+        return self.character_classes[ord(character)] == _SPACE
+
     def word_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """The offsets at which the byte-level pre-tokenizer cuts texts that meet at `edges`.
 

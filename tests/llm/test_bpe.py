@@ -56,6 +56,21 @@ def test_parts_of_tricky_texts_join_to_the_ids_of_the_whole(vocabulary, library)
         assert len(parts) > 100 and joined.to_pylist() == ids_of(library, text)
 
 
+@settings(deadline=None, max_examples=400)
+@given(text=TRICKY_TEXT)
+def test_every_cut_that_a_text_allows_keeps_its_ids(vocabulary, library, text):
+    parts = split_text(vocabulary, text.encode(), part_bytes=1)
+    assert encode_texts(vocabulary, pa.array(parts)).flatten().to_pylist() == ids_of(library, text)
+
+
+@pytest.mark.parametrize("alphabet", ["的一是不了人我在。\u3000", "абвгд ", "QZXqzx019+/"])
+def test_long_texts_without_ascii_words_are_cut_too(vocabulary, library, alphabet):
+    text = "".join(np.random.default_rng(0).choice(list(alphabet), 30_000))
+    parts = split_text(vocabulary, text.encode(), part_bytes=1000)
+    assert max(map(len, parts)) < 1200
+    assert encode_texts(vocabulary, pa.array(parts)).flatten().to_pylist() == ids_of(library, text)
+
+
 def test_long_fragments_without_a_forced_cut(vocabulary, library):
     letters = "".join(np.random.default_rng(0).choice(list("etaoin"), 5000))
     texts = ["a" * 20_001, "=" * 777, "\n" * 301, "ab" * 33, "0" * 64, "0" * 65, letters]
