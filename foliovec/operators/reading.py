@@ -62,7 +62,9 @@ def read_once(
             done = scanned.where("postponed_parts IS NULL").drop("postponed_parts")
             postponed = scanned.where("postponed_parts IS NOT NULL")
             if part_total := postponed.agg(F.sum("postponed_parts")).first()[0]:
-                parked = postponed.selectExpr("*", "origin.*", "postponed_parts AS parts")
+                # The work may have named one of its results like a column of the files.
+                bare = postponed.drop(*source.columns)
+                parked = bare.selectExpr("*", "origin.*", "postponed_parts AS parts")
                 tasks = tasks_for_parts(spark, part_total)
                 done = done.unionByName(shared(parked.select(files.columns), tasks))
     return done if keep_in else done.drop("origin")
