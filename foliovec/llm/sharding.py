@@ -23,6 +23,8 @@ from foliovec.storage.workspace import materialize, write_parquet
 # can thus pass through any crowd of equal values, and parts a group only if it falls inside it.
 _COORDINATE_BITS, _HASH_BITS = 18, 22
 _BINS = 4096
+# A cut goes round a group of up to this share of a shard, or of the largest row's size.
+_SMALL_GROUP = 0.005
 
 
 class _Search(NamedTuple):
@@ -32,6 +34,14 @@ class _Search(NamedTuple):
     low: int
     high: int
     wanted: int
+    bin_width: int
+
+    @classmethod
+    def between(cls, axis: int, low: int, high: int, wanted: int) -> "_Search":
+        """Lay out the bins so that none parts a group, until a single group is left."""
+        unit = 1 if _of_one_group(low, high) else 1 << _HASH_BITS
+        low -= low % unit
+        return cls(axis, low, high, wanted, ((high - low) // unit // _BINS + 1) * unit)
 
 
 class _Cut(NamedTuple):
@@ -42,7 +52,7 @@ class _Cut(NamedTuple):
     upper: int
 
 
-_SEARCH = "struct<axis: int, low: bigint, high: bigint, wanted: bigint>"
+_SEARCH = "struct<axis: int, low: bigint, high: bigint, wanted: bigint, bin_width: bigint>"
 _CUT = "struct<axis: int, key: bigint, upper: int>"
 
 
@@ -56,9 +66,9 @@ def assign_shards(
     """Add `shard` and a gapless `slot` within it to metadata `rows` with `doc_id` and `size`.
 
     Give either the number of `shards`, or `target_bytes` to get as many as that takes. Shards
-    differ from the mean by about the largest size at most. A numeric dimension is scaled to its
-    range, and any other is spread by a hash. Rows of one `group` stay together unless a cut has
-    to pass through them, as for a group larger than a shard. Slots follow the ids.
+    differ from the mean by about the largest size, or half a percent, at most. Rows of one `group`
+    always stay together if it is no larger than that, and else unless a cut falls among them. A
+    numeric dimension is scaled to its range, any other is spread by a hash, and slots follow ids.
 
     Null and non-finite coordinates count as the lowest, a null or negative size as 0, and a null
     group as none. Repeated rows share a shard and get a slot each. Other columns are kept, except
@@ -67,8 +77,9 @@ def assign_shards(
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give a positive number of either shards or target_bytes")
     points = _points(rows.drop("shard", "slot"), dimensions, group)
-    if shards is None:
-        shards = max(1, math.ceil((points.agg(F.sum("size")).first()[0] or 0) / target_bytes))
+    total, largest = (size or 0 for size in points.agg(F.sum("size"), F.max("size")).first())
+    shards = shards or max(1, math.ceil(total / target_bytes))
+    small_group = max(largest, _SMALL_GROUP * total / shards)
 
     # A node is named by its first shard, and `spans` holds how many shards each will become.
     levels, spans = [], {0: shards}
@@ -76,7 +87,7 @@ def assign_shards(
         placed = points.withColumn("shard", _descend(levels))
         searches = _widest_axes(placed, spans, len(dimensions))
         upper = {node: node + span // 2 for node, span in spans.items()}
-        cuts = _weighted_medians(placed, searches).items()
+        cuts = _weighted_medians(placed, searches, small_group).items()
         levels.append({node: _Cut(searches[node].axis, key, upper[node]) for node, key in cuts})
         spans = {node: span // 2 for node, span in spans.items()} | {
             upper[node]: span - span // 2 for node, span in spans.items()
@@ -158,21 +169,23 @@ def _widest_axes(points: DataFrame, spans: Mapping[int, int], axes: int) -> dict
         if span := spans.get(node):
             widths = [high - low for low, high in sides]
             axis = widths.index(max(widths))
-            searches[node] = _Search(axis, *sides[axis], size * (span // 2) // span)
+            searches[node] = _Search.between(axis, *sides[axis], size * (span // 2) // span)
     return searches
 
 
-def _weighted_medians(points: DataFrame, searches: Mapping[int, _Search]) -> dict[int, int]:
+def _weighted_medians(
+    points: DataFrame, searches: Mapping[int, _Search], small_group: float
+) -> dict[int, int]:
     """Per node, the first key of its upper part. Each pass narrows all searches to one bin."""
     is_open = "keys[search.axis] BETWEEN search.low AND search.high"
-    bin_width = f"(search.high - search.low) DIV {_BINS} + 1"
+    bin_number = F.expr("(key - search.low) DIV search.bin_width AS bin")
     through = F.sum("size").over(Window.partitionBy("shard").orderBy("bin"))
     cuts = {}
     while searches:
         crossings = (
             points.withColumn("search", F.get(_constant(_by_node(searches), _SEARCH), "shard"))
             .withColumn("key", F.expr(f"if({is_open}, keys[search.axis], NULL)"))
-            .groupBy("shard", "search.wanted", F.expr(f"(key - search.low) DIV ({bin_width}) bin"))
+            .groupBy("shard", "search.wanted", bin_number)
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
             .where("low IS NOT NULL")
             .withColumn("rest", F.col("wanted") - through + F.col("size"))
@@ -182,14 +195,18 @@ def _weighted_medians(points: DataFrame, searches: Mapping[int, _Search]) -> dic
         )
         narrowed = {}
         for node, (first, last, rest, size) in crossings.collect():
-            if first == last:
-                cuts[node] = first if 2 * rest < size else first + 1
+            if first == last or (_of_one_group(first, last) and size <= small_group):
+                cuts[node] = first if 2 * rest < size else last + 1
             else:
-                narrowed[node] = _Search(searches[node].axis, first, last, rest)
+                narrowed[node] = _Search.between(searches[node].axis, first, last, rest)
         searches = narrowed
     return cuts
 
 
+def _of_one_group(key: int, other: int) -> bool:
+    return key >> _HASH_BITS == other >> _HASH_BITS
+
+
 def _descend(levels: Sequence[Mapping[int, _Cut]]) -> Column:
     """Expression: the node that a row's `keys` reach through the cuts of all `levels`."""
 

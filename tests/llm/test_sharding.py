@@ -93,6 +93,14 @@ def test_rows_with_null_and_repeated_ids_are_each_written_once(spark, tmp_path,
     assert not list(tmp_path.glob("none/shard=*"))
 
 
+def test_no_cut_parts_a_small_group(spark):
+    rows = spark.range(12_345).selectExpr("id AS doc_id", "7 AS size", "id DIV 5 AS copy")
+    placed = assign_shards(rows, ["copy"], shards=7, group="copy").collect()
+    assert len({(row.copy, row.shard) for row in placed}) == 12_345 / 5
+    counts = Counter(row.shard for row in placed).values()
+    assert len(counts) == 7 and max(counts) - min(counts) <= 10
+
+
 def test_a_hot_group_is_cut_and_odd_rows_are_kept(spark, as_if_large):
     rows = [(n, 10, 1.0, "hot", "same") for n in range(200)]
     rows += [(n, 1 + n % 19, float(n), f"s{n % 3}", f"g{n % 50}") for n in range(200, 400)]
