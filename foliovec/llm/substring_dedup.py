@@ -9,6 +9,9 @@ which reference shard can hold it. Anchors only route; the automata decide, on t
   documents stream through it where they are, so boilerplate is never brought together.
 - The other shards grow in number with the corpus. Their automata are built on the executors,
   and only the excerpts that they may match are sent there.
+
+A document without any repeated anchor is finished in the task that reads it, as long as the ids of
+the others can be broadcast.
 """
 
 import re
@@ -27,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 from foliovec.llm.buckets import whole_groups
 from foliovec.llm.corpus import text_bytes
 from foliovec.llm.suffix_automaton import SuffixAutomaton, place_of
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import flag_keys, lookup_join
 from foliovec.storage.workspace import materialize
 
 # A stretch is the windows that start at the words from `start` up to but excluding `stop`.
@@ -69,7 +72,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    # Both joins with the placed texts start from this very plan, so Spark shuffles them only once.
     placed, placeless = _by_place(docs.select("doc_id", text_bytes().alias("text")))
     stretches = placed.mapInArrow(
         partial(_anchored_stretches, window=window), f"{_STRETCH_DDL}, anchor long, sightings int"
@@ -81,7 +83,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
     suspects = lookup_join(
         stretches, anchors.select("anchor", "shard"), ["anchor"], "inner", ["doc_id", "start"]
     )
-    suspected = placed.join(_per_document(suspects, "start", "stop", "shard"), "doc_id")
+    suspects = materialize(_per_document(suspects, "start", "stop", "shard"), "suspects")
+    flagged = flag_keys(placed, suspects, ["doc_id"], "is_suspect")
+    # Both joins with the moving texts start from this very plan, so Spark shuffles them only once.
+    moving = flagged.where("is_suspect").drop("is_suspect")
+    staying = flagged.where("NOT is_suspect").drop("is_suspect").union(placeless)
+    suspected = moving.join(suspects, "doc_id")
     # In a fixed order, a task that is run again after a loss sends each excerpt the same way.
     routed = suspected.sortWithinPartitions("doc_id").mapInArrow(
         partial(_match_or_route, common=common, window=window),
@@ -93,8 +100,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, broadcast_words: int = 1 <
         .mapInArrow(partial(_match_in_shards, window=window), _STRETCH_DDL)
     )
     return (
-        placed.join(_per_document(repeats, "start", "stop"), "doc_id", "left")
-        .unionByName(placeless, allowMissingColumns=True)
+        moving.join(_per_document(repeats, "start", "stop"), "doc_id", "left")
+        .unionByName(staying, allowMissingColumns=True)
         .mapInArrow(partial(_cut_spans, window=window), _RESULT_DDL)
         .withColumn("text", F.col("text").cast("string"))
     )

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from foliovec.llm import queries, sql
 from foliovec.llm.substring_dedup import remove_repeats
 from foliovec.llm.suffix_automaton import SuffixAutomaton, place_of
+from tests.helpers import shuffled_rows
 from tests.llm.texts import DOCS, ODD_TEXTS, edited, prose, stated, with_clashes, words_of
 
 
@@ -93,5 +94,14 @@ def test_another_text_under_the_same_id_loses_no_word_of_its_own(spark):
     assert kept == {"a b c", "x y z q r", "d e" if holds_the_place else "a b c d e"}
 
 
+def test_only_documents_with_a_repeated_anchor_are_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(number, prose(number % 297, 40)) for number in range(300)]
+    cleaned = remove_repeats(session.createDataFrame(rows, DOCS), broadcast_words=0)
+    assert sorted(row.doc_id for row in cleaned.collect() if row.n_removed) == [297, 298, 299]
+    assert 0 < max(shuffled_rows(cleaned)) < 30
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).collect() == []
