@@ -57,7 +57,9 @@ class DeBruijnGraph(NamedTuple):
         nodes = materialize(_mark_unary(nodes, edges, edge_words), "nodes")
         is_unary = F.isnotnull("before") & F.isnotnull("after")
         paths = materialize(_compacted(edges, nodes.where(is_unary)), "paths")
-        shorter = counts.where(F.size("words") < edge_words - 1)
+        totals = counts.where("size(words) = 0").groupBy("lang", "words")
+        totals = totals.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+        shorter = counts.where(F.size("words").between(1, edge_words - 2)).union(totals)
         return cls(edge_words, paths, nodes.where(~is_unary).select(counts.columns).union(shorter))
 
     def phrases(self) -> DataFrame:
@@ -75,12 +77,14 @@ def _flows(docs: DataFrame, edge_words: int, min_count: int) -> DataFrame:
 
     A piece end is an edge to the empty word, so its correction is added along with the outflow.
     Every step sums in the task and then deals by the hash of the whole gram. A node of very many
-    edges therefore never meets them in one place, only one partial flow from each bucket.
+    edges therefore never meets them in one place, only one partial flow from each bucket. The empty
+    phrase is returned as such partial flows, which the caller adds up.
     """
     texts = docs.select(F.url_encode("lang").alias("lang"), text_bytes().alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bytes = limit(docs.sparkSession, "tileBytes") // _BUCKETS_PER_TILE
-    buckets = [1 + length * volume // bucket_bytes for length in range(edge_words + 1)]
+    fewest = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = [fewest + length * volume // bucket_bytes for length in range(edge_words + 1)]
 
     def read_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +94,7 @@ def _flows(docs: DataFrame, edge_words: int, min_count: int) -> DataFrame:
                     yield edges.dealt(buckets[edge_words])
 
     blocks = texts.mapInArrow(read_edges, BLOCKS)
-    for length in reversed(range(edge_words + 1)):
+    for length in range(edge_words, 0, -1):
         blocks = _add_up(blocks, length, buckets[length - 1], min_count)
     tokens = F.split(F.col("gram").cast("string"), " ")
     return blocks.mapInArrow(_unpack, "gram binary, count bigint").select(
@@ -101,7 +105,10 @@ def _flows(docs: DataFrame, edge_words: int, min_count: int) -> DataFrame:
 
 
 def _add_up(blocks: DataFrame, length: int, next_buckets: int, min_count: int) -> DataFrame:
-    """Settle the grams of `length`, and deal out their flow. Settled blocks ride along."""
+    """Settle the grams of `length`, and deal out their flow.
+
+    Settled blocks ride along, shared evenly between the fewer buckets of the next step.
+    """
 
     def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, settled = next(bucket), []
@@ -115,10 +122,10 @@ def _add_up(blocks: DataFrame, length: int, next_buckets: int, min_count: int) -
         frequent = grams.frequent(min_count)
         yield from settled
         yield frequent.packed(np.full(len(frequent.texts), first["bucket"][0].as_py()))
-        if length:
-            yield grams.without_last_word().dealt(next_buckets)
+        yield grams.without_last_word().dealt(next_buckets)
 
-    return blocks.groupBy("bucket").applyInArrow(settle, BLOCKS)
+    added = blocks.groupBy("bucket").applyInArrow(settle, BLOCKS)
+    return added.withColumn("bucket", F.col("bucket") % next_buckets)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
