@@ -9,7 +9,8 @@ from foliovec.schemas import TABLES
 from foliovec.session import prepare_session
 from foliovec.storage import hadoop
 
-_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
+_ANY_AGE = {"maxFileAge": "36500d"}
+_STREAM_OPTIONS = _ANY_AGE | {"maxBytesPerTrigger": str(256 << 30)}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +41,9 @@ def stream_parquet(
     # Streams refuse the path of a single file, but accept a pattern that matches only it.
     parent, name = posixpath.split(hadoop.literal(path).rstrip("/"))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+
+
+def stream_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read what another stream writes to `folder`. Each batch takes all that is there by then."""
+    prepare_session(spark)
+    return spark.readStream.schema(schema).options(**_ANY_AGE).parquet(hadoop.literal(folder))

@@ -1,13 +1,13 @@
 """Run a batch job on each micro-batch of a stream, with its effects applied exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foliovec.functions.arrays import group_rows
 from foliovec.scaling.sizes import estimated_bytes
@@ -18,6 +18,46 @@ from foliovec.storage.workspace import temporary_tables
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 32 << 20
+_SECONDS_BETWEEN_CHECKS = 1
+
+
+class Relay:
+    """Streams of which each reads what the one before it wrote, handled like one `StreamingQuery`.
+
+    Streams that end once they have caught up must run `in_turn`; others run side by side.
+    """
+
+    def __init__(self, starters: Iterable[Callable[[], StreamingQuery]], in_turn: bool):
+        self.queries: list[StreamingQuery] = []
+        try:
+            for start in starters:
+                if in_turn and self.queries:
+                    self.queries[-1].awaitTermination()
+                self.queries.append(start())
+        except BaseException:
+            self.stop()
+            raise
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived so far has passed through every stream."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait for the last stream to end. If any fails, stop the others and raise its error."""
+        *earlier, last = self.queries
+        try:
+            while not last.awaitTermination(_SECONDS_BETWEEN_CHECKS):
+                for query in earlier:
+                    if (error := query.exception()) is not None:
+                        raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop every stream; they resume from their checkpoints."""
+        for query in self.queries:
+            query.stop()
 
 
 def sized_for(backlog: DataFrame) -> SparkSession:
@@ -76,9 +116,20 @@ def for_each_batch(
         finally:
             rows.unpersist()
 
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return _start(writer, checkpoint, interval)
+
+
+def write_log(
+    stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start appending new rows to a Parquet folder; `stream_log` sees each batch whole and once."""
+    return _start(stream.writeStream.format("parquet").option("path", folder), checkpoint, interval)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
 def for_new_files(

@@ -1,27 +1,40 @@
 """Keep the collections, and a listing of their documents, current under writes and deletes.
 
-The listing is its own state. A document's row holds its count and its first point, and both follow
-from what a batch added and removed. Stored points are read again only for a document that has lost
-its first point while others stay, so writes to a huge document do not have it counted anew.
+Three streams hand their work on through Parquet logs, as Spark allows each only one operator with
+arbitrary state. The first checks changes and reduces them to one per point and document. The second
+keeps each point's last write, and the third each document's points (see `membership`). Stored
+points are read once, to fill that state, and never again.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliovec.operators.changes import apply_changes
-from foliovec.scaling.joins import near
-from foliovec.schemas import DOCUMENT_KEY
-from foliovec.storage.collections import CollectionStore
-from foliovec.storage.tables import Commit, KeyedTable
-from foliovec.storage.workspace import materialize
-from foliovec.streaming.batches import for_each_batch
+from foliovec.operators.writes import check_writes, latest_points, quarantine
+from foliovec.scaling.concurrency import alongside
+from foliovec.scaling.joins import lookup_join, near
+from foliovec.schemas import DOCUMENT_KEY, POINT_KEY
+from foliovec.sources.tables import stream_log
+from foliovec.storage import hadoop
+from foliovec.storage.collections import STORED_POINTS, CollectionStore
+from foliovec.storage.tables import AppendTable, Commit, KeyedTable
+from foliovec.storage.workspace import bloom_filters, materialize, temporary_tables
+from foliovec.streaming import membership
+from foliovec.streaming.batches import Relay, for_each_batch, write_log
 
 _LISTING = (
     "collection_name string, document_id string, filename string, total_pages int, "
     "embedding_dimension int, point_count bigint, point_id string"
 )
 _FIRST_POINT = ["point_id", "filename", "total_pages", "embedding_dimension"]
+_ACCEPTED = f"event string, section int, {STORED_POINTS}"
+_TRAFFIC = "document string, arrivals bigint, deleted_at timestamp"
+
+_POINTS_PER_CELL, _FEWEST_CELLS = 256, 256
+_POINTS_PER_SECTION = 1024
+_BATCHES_PER_COMPACTION = 32
 
 
 def document_listing(store: CollectionStore) -> KeyedTable:
@@ -35,21 +48,161 @@ def start_listing(
     deletes: DataFrame,
     checkpoint: str,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Apply both streams by their rows' own times, and update the documents that they touch."""
-    if (listing := document_listing(store)).is_new():
-        listing.put(_tallied(_counting(store.points(), 1)))
-
-    def apply(changes: DataFrame, label: str) -> None:
-        written, deleted = changes.where("write_id IS NOT NULL"), changes.where("write_id IS NULL")
-        follow_commit(store, apply_changes(store, written, deleted, label), label)
-
-    changes = writes.unionByName(deletes, allowMissingColumns=True)
-    return for_each_batch(changes, apply, checkpoint, interval)
+    capacity: int = 0,
+) -> Relay:
+    """Apply both streams by their rows' own times, and update the documents that they touch.
+
+    The first start lays the state out for the stored points, or for `capacity` points if that is
+    more. Nothing else may change the points afterwards; if something has, take a new `checkpoint`.
+    """
+    feed = _ListingFeed(store, writes.sparkSession, checkpoint, interval, capacity)
+    feed.enrol_stored_points()
+    steps = partial(feed.start_intake, writes, deletes), feed.start_points, feed.start_documents
+    return Relay(steps, in_turn=interval is None)
+
+
+class _ListingFeed:
+    """The three streams, and the tables between them, which all lie under one checkpoint."""
+
+    def __init__(
+        self,
+        store: CollectionStore,
+        session: SparkSession,
+        folder: str,
+        interval: str | None,
+        capacity: int,
+    ):
+        self._store, self._session, self._folder, self._interval = store, session, folder, interval
+        self._accepted = AppendTable(store.spark, f"{folder}/accepted", _ACCEPTED)
+        self._traffic = self._table("traffic", _TRAFFIC, ["document"], "document")
+        self._sections = self._table(
+            "sections", f"{_LISTING}, section int", [*DOCUMENT_KEY, "section"], "document_id"
+        )
+        layout = f"{folder}/_CELLS"
+        if hadoop.read_bytes(session, layout) is None:
+            cells = max(capacity, store.points().count()) // _POINTS_PER_CELL
+            hadoop.write_bytes(session, layout, b"%d" % max(cells, _FEWEST_CELLS))
+        self._cells = int(hadoop.read_bytes(session, layout))
+
+    def enrol_stored_points(self) -> None:
+        """Open a new log with the stored points, without their vectors."""
+        if self._accepted.version() != "0":
+            return
+        stored, listing = self._store.points().drop("vector"), document_listing(self._store)
+        if not listing.is_new():
+            present = stored.select(DOCUMENT_KEY).distinct()
+            listing.commit(remove=listing.read().join(present, DOCUMENT_KEY, "left_anti"))
+        with temporary_tables(self._store.spark):
+            self._log(stored.withColumn("event", F.lit(membership.STORED)), "stored")
+
+    def start_intake(self, writes: DataFrame, deletes: DataFrame) -> StreamingQuery:
+        changes = writes.unionByName(deletes, allowMissingColumns=True)
+        return for_each_batch(changes, self._accept, f"{self._folder}/intake", self._interval)
+
+    def start_points(self) -> StreamingQuery:
+        changes = stream_log(self._session, self._accepted.folder, membership.CHANGES)
+        moves = membership.track_points(changes, self._cells)
+        return write_log(moves, f"{self._folder}/moves", f"{self._folder}/points", self._interval)
+
+    def start_documents(self) -> StreamingQuery:
+        moves = stream_log(self._session, f"{self._folder}/moves", membership.MOVES)
+        outcomes = membership.track_documents(moves, self._cells)
+        return for_each_batch(outcomes, self._apply, f"{self._folder}/documents", self._interval)
+
+    def _accept(self, changes: DataFrame, label: str) -> None:
+        """Quarantine invalid writes; log each point's last write and document's last delete."""
+        checked = check_writes(changes.where("write_id IS NOT NULL"), self._store.collections())
+        requests = changes.where("write_id IS NULL").groupBy(DOCUMENT_KEY)
+        deleted = requests.agg(F.max("requested_at").alias("written_at"))
+        written = latest_points(checked.where("reason IS NULL"))
+        events = written.withColumn("event", F.lit(membership.WRITTEN)).unionByName(
+            deleted.withColumn("event", F.lit(membership.DELETED)), allowMissingColumns=True
+        )
+        with alongside(self._store.spark, quarantine, self._store, checked, label):
+            self._log(materialize(events, "events"), label)
+
+    def _log(self, events: DataFrame, label: str) -> None:
+        """Send each point to one section of its document, and each delete to all of them.
+
+        A document gains sections as points arrive, so none grows large. A new section has not seen
+        earlier deletes, which is why the writes that those cover are marked here.
+        """
+        is_delete = F.col("event") == membership.DELETED
+        named = events.withColumn("document", F.to_json(F.struct(*DOCUMENT_KEY)))
+        new = named.groupBy("document").agg(
+            F.count_if(~is_delete).alias("arrivals"),
+            F.max(F.when(is_delete, F.col("written_at"))).alias("deleted_at"),
+        )
+        known = _rows_of(self._traffic, new.select("document"))
+        totals = F.sum("arrivals").alias("arrivals"), F.max("deleted_at").alias("deleted_at")
+        traffic = self._traffic.put(new.union(known).groupBy("document").agg(*totals), label)
+
+        last = F.expr(f"int(arrivals DIV {_POINTS_PER_SECTION})")
+        own = F.pmod(F.hash("point_id"), last + 1)
+        sections = F.when(is_delete, F.sequence(F.lit(0), last)).otherwise(F.array(own))
+        is_void = (F.col("event") == membership.WRITTEN) & F.expr("written_at <= deleted_at")
+        routed = (
+            lookup_join(named, traffic.added(), ["document"], "inner", spread_by=["point_id"])
+            .withColumn("section", F.explode(sections))
+            .withColumn("event", F.when(is_void, membership.VOID).otherwise(F.col("event")))
+        )
+        self._accepted.append(routed, label)
+        _compact_now_and_then(self._traffic)
+
+    def _apply(self, outcomes: DataFrame, label: str) -> None:
+        added, removed, tallied = (
+            outcomes.where(F.col("outcome") == outcome)
+            for outcome in (membership.ADDED, membership.REMOVED, membership.TALLIED)
+        )
+        with alongside(self._store.spark, self._list, tallied, label):
+            self._store.commit(self._written_points(added), removed, label)
+
+    def _written_points(self, added: DataFrame) -> DataFrame | None:
+        """Fetch whole points from the log. One name is collected per batch of the first stream."""
+        key, log = [*POINT_KEY, "batch"], self._accepted.folder
+        batches = sorted(batch for (batch,) in added.select("batch").distinct().collect())
+        if not batches:
+            return None
+        reader = self._store.spark.read.schema(f"{STORED_POINTS}, batch string")
+        folders = (hadoop.literal(f"{log}/batch={batch}") for batch in batches)
+        logged = reader.option("basePath", log).parquet(*folders).where("point_id IS NOT NULL")
+        return self._store.scaled(logged.join(added.select(key), key, "left_semi"))
+
+    def _list(self, tallied: DataFrame, label: str) -> None:
+        """Store the tallies of changed sections, and add up the sections of their documents."""
+        tallied, listing = tallied.where("document_id IS NOT NULL"), document_listing(self._store)
+        self._sections.put(tallied, label)
+        touched = tallied.select(DOCUMENT_KEY).distinct()
+        sections = _rows_of(self._sections, touched).where("point_count > 0")
+        documents = sections.groupBy(DOCUMENT_KEY).agg(
+            F.sum("point_count").alias("point_count"),
+            F.min_by(F.struct(*_FIRST_POINT), "point_id").alias("first"),
+        )
+        rows = documents.select(*DOCUMENT_KEY, "first.*", "point_count")
+        listing.commit(rows, None if listing.is_new() else touched, label)
+        _compact_now_and_then(self._sections)
+        _compact_now_and_then(listing)
+
+    def _table(self, name: str, schema: str, key: list[str], searched: str) -> KeyedTable:
+        folder = f"{self._folder}/{name}"
+        return KeyedTable(self._store.spark, folder, schema, key, options=bloom_filters(searched))
+
+
+def _rows_of(table: KeyedTable, keys: DataFrame) -> DataFrame:
+    return near(table.read(), keys).join(keys, keys.columns, "left_semi")
+
+
+def _compact_now_and_then(table: KeyedTable) -> None:
+    if int(table.version()) % _BATCHES_PER_COMPACTION == 0:
+        table.compact()
 
 
 def follow_commit(store: CollectionStore, commit: Commit, label: str | None = None) -> None:
-    """Bring the listing up to date with the store's latest `commit`, once per `label`."""
+    """Bring the listing up to date with a batch job's `commit`, once per `label`.
+
+    A document's count and first point follow from what the commit added and removed. Stored points
+    are read only for a document that has lost its first point while others stay.
+    """
     listing = document_listing(store)
     changed = _counting(commit.added(), 1).union(_counting(commit.removed(), -1))
     touched = changed.select(DOCUMENT_KEY).distinct()
