@@ -3,21 +3,25 @@
 A gram is its language and then a fixed number of words, each followed by one space. Where its
 piece of text ends early, the missing words are empty. Grams laid end to end therefore need no
 other bookkeeping, and a whole block of them travels as one value instead of one row each.
+Hashing leaves few repeats in a block for Spark's default codec to find, so large blocks are
+compressed with Zstandard, which also codes frequent letters in fewer bits.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from foliovec.llm.corpus import byte_buffer
 
-BLOCKS = "bucket int, length int, grams binary, weights binary"
+BLOCKS = "bucket int, length int, is_compressed boolean, grams binary, weights binary"
 
 _SPACE = ord(" ")
 _GRAMS_AT_ONCE = 1 << 18
+_WORTH_COMPRESSING = 256
 # Odd multipliers: the 32-bit FNV prime, and 2^32 divided by the golden ratio.
 _BASE, _SCRAMBLE = 0x01000193, 0x9E3779B1
 
@@ -33,7 +37,8 @@ class Grams(NamedTuple):
     def of_blocks(cls, blocks: pa.RecordBatch, length: int) -> "Grams":
         """Unpack those of `blocks` that hold grams of `length`."""
         own = blocks.filter(pc.equal(blocks["length"], length))
-        data = byte_buffer(own["grams"])[0]
+        spelled = _recoded(own["grams"], own["is_compressed"], ZstdDecompressor().decompress)
+        data = byte_buffer(spelled)[0]
         ends = np.flatnonzero(data == _SPACE)[length :: length + 1] + 1
         weights = np.frombuffer(byte_buffer(own["weights"])[0], "<i8")
         return cls(length, _cut(data, np.append(0, ends)), weights)
@@ -79,10 +84,13 @@ class Grams(NamedTuple):
         firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=-1))
         data, bounds = byte_buffer(self.texts.take(order))
         weights = self.weights[order].astype("<i8").view(np.uint8)
+        spelled = _cut(data, bounds[firsts]).cast(pa.binary())
+        is_large = pc.greater_equal(pc.binary_length(spelled), _WORTH_COMPRESSING)
         blocks = {
             "bucket": buckets[order[firsts[:-1]]].astype(np.int32),
             "length": np.full(len(firsts[:-1]), self.length, np.int32),
-            "grams": _cut(data, bounds[firsts]).cast(pa.binary()),
+            "is_compressed": is_large,
+            "grams": _recoded(spelled, is_large, ZstdCompressor(level=1).compress),
             "weights": _cut(weights, 8 * firsts).cast(pa.binary()),
         }
         return pa.record_batch(blocks)
@@ -118,6 +126,11 @@ def _cut(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), max(len(bounds) - 1, 0), buffers)
 
 
+def _recoded(blocks: pa.Array, chosen: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    recoded = pa.array(map(recode, blocks.filter(chosen).to_pylist()), blocks.type)
+    return pc.replace_with_mask(blocks, chosen, recoded)
+
+
 def _hashes(texts: pa.LargeBinaryArray) -> np.ndarray:
     """A 32-bit polynomial hash of each non-empty text, from a few passes over all their bytes."""
     hashes = [np.empty(0, np.uint32)]

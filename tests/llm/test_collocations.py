@@ -102,6 +102,19 @@ def test_a_gram_has_one_bucket_and_a_busy_node_is_spread():
     assert max(loads.values()) < 1.1 * 40_000 / 16
 
 
+@pytest.mark.parametrize(("buckets", "kinds"), [(1, {True}), (250, {True, False}), (9999, {False})])
+def test_blocks_round_trip_whether_compressed_or_not(buckets, kinds):
+    def weighted(grams):
+        return dict(zip(grams.texts.to_pylist(), grams.weights.tolist(), strict=True))
+
+    text = " ".join(f"é{number % 3000}" for number in range(5000)).encode()
+    (grams,) = grams_of(pa.array(["en"]), pa.array([text]), 3, PIECE_BREAKS)
+    blocks = grams.dealt(buckets)
+    assert set(blocks["is_compressed"].to_pylist()) == kinds
+    assert weighted(Grams.of_blocks(blocks, 3)) == weighted(Grams.total([grams]))
+    assert weighted(Grams.of_blocks(blocks, 2)) == {}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 10**15 + 1, 3 * 10**15 + 7, 10**15 + 1
     layout = "lang string, phrase string, words array<string>, a long"
