@@ -29,6 +29,7 @@ _LISTING = (
     "embedding_dimension int, point_count bigint, point_id string"
 )
 _FIRST_POINT = ["point_id", "filename", "total_pages", "embedding_dimension"]
+_SECTIONS, _SECTION_KEY = f"{_LISTING}, section int", [*DOCUMENT_KEY, "section"]
 _ACCEPTED = f"event string, section int, {STORED_POINTS}"
 _TRAFFIC = "document string, arrivals bigint, deleted_at timestamp"
 
@@ -75,9 +76,7 @@ class _ListingFeed:
         self._store, self._session, self._folder, self._interval = store, session, folder, interval
         self._accepted = AppendTable(store.spark, f"{folder}/accepted", _ACCEPTED)
         self._traffic = self._table("traffic", _TRAFFIC, ["document"], "document")
-        self._sections = self._table(
-            "sections", f"{_LISTING}, section int", [*DOCUMENT_KEY, "section"], "document_id"
-        )
+        self._sections = self._table("sections", _SECTIONS, _SECTION_KEY, "document_id")
         layout = f"{folder}/_CELLS"
         if hadoop.read_bytes(session, layout) is None:
             cells = max(capacity, store.points().count()) // _POINTS_PER_CELL
@@ -171,15 +170,15 @@ class _ListingFeed:
     def _list(self, tallied: DataFrame, label: str) -> None:
         """Store the tallies of changed sections, and add up the sections of their documents."""
         tallied, listing = tallied.where("document_id IS NOT NULL"), document_listing(self._store)
-        self._sections.put(tallied, label)
+        filled = tallied.where("point_count > 0")
+        _replace(self._sections, tallied.select(_SECTION_KEY), filled, label)
         touched = tallied.select(DOCUMENT_KEY).distinct()
-        sections = _rows_of(self._sections, touched).where("point_count > 0")
+        sections = _rows_of(self._sections, touched)
         documents = sections.groupBy(DOCUMENT_KEY).agg(
             F.sum("point_count").alias("point_count"),
             F.min_by(F.struct(*_FIRST_POINT), "point_id").alias("first"),
         )
-        rows = documents.select(*DOCUMENT_KEY, "first.*", "point_count")
-        listing.commit(rows, None if listing.is_new() else touched, label)
+        _replace(listing, touched, documents.select(*DOCUMENT_KEY, "first.*", "point_count"), label)
         _compact_now_and_then(self._sections)
         _compact_now_and_then(listing)
 
@@ -192,6 +191,10 @@ def _rows_of(table: KeyedTable, keys: DataFrame) -> DataFrame:
     return near(table.read(), keys).join(keys, keys.columns, "left_semi")
 
 
+def _replace(table: KeyedTable, keys: DataFrame, rows: DataFrame, label: str) -> None:
+    table.commit(add=rows, remove=None if table.is_new() else keys, label=label)
+
+
 def _compact_now_and_then(table: KeyedTable) -> None:
     if int(table.version()) % _BATCHES_PER_COMPACTION == 0:
         table.compact()
