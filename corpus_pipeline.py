@@ -1,10 +1,10 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes (spark, docs, data_dir) and returns a DataFrame. All but the last keep the columns
-of `docs`, whatever their names, except that mixing sets `step`: the row's place in the training
-order. In every stage a null text counts as empty, a text of any length is read whole, and an empty
-table gives an empty result. The first and the last stage treat each row on its own. For the others,
-rows with the same id and text are one document, and a null id is the smallest.
+Each stage takes (spark, docs, data_dir) and returns a DataFrame. All but the last return just the
+columns of `docs`, whatever their names. In every stage a null text counts as empty, a text of any
+length is read whole, and an empty table gives an empty result. The first and the last stage treat
+each row on its own. For the others, rows with the same id and text are one document, and a null id
+is the smallest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,21 +39,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return the training stream: each document as often as it is taken, sorted by `step`."""
+    """Return the training stream: each document as often as it is taken, in training order."""
     rows = _distinct(docs).select("doc_id", "row.source", "row")
     placed = queries.curriculum(rows.select("doc_id", "source", "row.text"))
-    numbered = F.col("row").withField("step", F.col("step")).alias("row")
-    return mixing.training_stream(rows, placed).select(numbered).select("row.*")
+    return mixing.training_stream(rows, placed).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return every row's token ids, their count, the digests of a round trip, and its `step`.
 
-    Sort by `step` to train. It is null for rows that have not been mixed.
+    Sort by `step` to train. It is the row's place in the Parquet folder that `docs` were read
+    from, and null if they come from elsewhere.
     """
     prepare_session(spark)
-    step = F.col("step") if "step" in docs.columns else F.lit(None).cast("long")
-    keyed = spread(docs).select(F.struct("doc_id", step.alias("step")).alias("doc_id"), "text")
+    numbered = spread(mixing.with_stored_steps(docs), like=docs)
+    keyed = numbered.select(F.struct("doc_id", "step").alias("doc_id"), "text")
     keys = {"doc_id": F.col("doc_id.doc_id"), "step": F.col("doc_id.step")}
     return queries.tokenized(keyed).withColumns(keys)
 

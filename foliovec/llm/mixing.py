@@ -6,6 +6,7 @@ each is placed at the time when that demand reaches its middle word. Sorting by
 interleaves all sources as scheduled. No step holds a source, or the list of sources, in one task.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +141,28 @@ def training_stream(docs: DataFrame, placed: DataFrame, seed: int = 0) -> DataFr
     )
 
 
+def with_stored_steps(stream: DataFrame) -> DataFrame:
+    """Give a `training_stream` that was stored without its `step` that column again.
+
+    `stream` is a plain read of the Parquet folder. A step is the row's index in its file plus the
+    rows of all files written before it, so only one count per file is shuffled. A column named
+    `step` is replaced. Rows that come from anywhere else have no stored order, and a null step.
+    """
+    try:
+        place = stream.metadataColumn("_metadata")
+        rows = stream.select(place["file_path"], place["row_index"], F.struct("*"))
+    except AnalysisException:
+        return stream.withColumn("step", F.lit(None).cast("long"))
+    rows = rows.toDF("file", "index", "row")
+    task = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    files = rows.groupBy("file").count().withColumns({"task": task, "length": F.length("file")})
+    as_written = ["task", "length", "file"]
+    starts = total_before(materialize(files, "files"), [], as_written, "count", "start")
+    starts = materialize(starts.select("file", "start"), "starts")
+    numbered = F.col("row").withField("step", F.col("start") + F.col("index")).alias("row")
+    return lookup_join(rows, starts, ["file"], "inner", ["index"]).select(numbered).select("row.*")
+
+
 def _origin() -> Column:
     """The source in a struct, which is never null: the null source joins like any other."""
     return F.struct("source").alias("origin")

@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
     tokens = corpus_pipeline.run(spark, sample_dir).collect()
     raw, good, distinct, different, mixed = inputs
 
-    assert {row[:-1] for row in mixed} <= set(different) < set(distinct) < set(good) < set(raw)
+    assert set(mixed) <= set(different) < set(distinct) < set(good) < set(raw)
     kept = {row.doc_id for row in good}
     right = [(label["doc_id"] in kept) == label["quality"] for label in table(sample_dir, "labels")]
     assert sum(right) >= 0.95 * len(right)
@@ -33,10 +33,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
     firsts = components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     assert sorted(row.doc_id for row in different) == sorted(set(firsts.values()))
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (different, mixed))
-    assert 1.45 < after / before < 1.55 and max(Counter(row[:-1] for row in mixed).values()) == 2
-    assert sorted((row.step, row.doc_id, row.decoded_sha256) for row in tokens) == sorted(
-        (row.step, row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed
-    )
+    assert 1.45 < after / before < 1.55 and max(Counter(mixed).values()) == 2
+    survivors = spark.createDataFrame(different, TABLES["documents"])
+    in_order = corpus_pipeline.mix_sources(spark, survivors, sample_dir).collect()
+    assert Counter(in_order) == Counter(mixed)
+    assert sorted((row.step, row.doc_id, row.decoded_sha256) for row in tokens) == [
+        (step, row.doc_id, sha256(row.text.encode()).hexdigest())
+        for step, row in enumerate(in_order)
+    ]
 
 
 def test_token_rows_keep_the_training_order_in_any_partitioning(spark):

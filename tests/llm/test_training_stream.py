@@ -39,3 +39,17 @@ def test_the_order_holds_without_a_broadcast_and_under_another_seed(spark, as_if
     placed = queries.curriculum(docs)
     stream_in_order(docs, placed)
     stream_in_order(docs, placed, seed=1)
+
+
+def test_steps_come_back_from_the_order_of_the_stored_files(spark, tmp_path, as_if_large):
+    rows = spark.range(0, 500, 1, 7).selectExpr("id", "repeat(sha(string(id)), id % 50) AS text")
+    rows = with_clashes(rows, "_metadata", "file", "index", "row", "start", "step")
+    rows.write.option("maxRecordsPerFile", 30).parquet(str(tmp_path / "stream"))
+    numbered = mixing.with_stored_steps(spark.read.parquet(str(tmp_path / "stream")))
+    assert numbered.columns == rows.columns
+    assert sorted(numbered.collect()) == [(*row[:-1], row.id) for row in rows.collect()]
+
+
+def test_rows_that_were_never_stored_have_no_step(spark):
+    assert mixing.with_stored_steps(spark.range(2)).collect() == [(0, None), (1, None)]
+    assert mixing.with_stored_steps(materialize(spark.range(0), "nothing")).collect() == []
