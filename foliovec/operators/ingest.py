@@ -24,7 +24,7 @@ from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import intake, pages
 from foliovec.operators.reading import read_once
 from foliovec.operators.reuse import EmbeddingCache, Survey, survey_files
-from foliovec.scaling.concurrency import alongside
+from foliovec.scaling.concurrency import alongside, in_turn
 from foliovec.scaling.joins import lookup_join, scan_filter
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import COSINE, DOCUMENT_KEY
@@ -247,10 +247,12 @@ def _encode_and_store(
         with alongside(store.spark, prepare_collections) as may_claim:
             encoded = encode()
         accepted = pages.without(encoded, encoded.where("error IS NOT NULL"), "upload_id")
-        if may_claim.result():
-            store.claim(accepted, encoder.name)
-        commit = write(_points(accepted))
-        answers(store).put(_answers(encoded), label)
+        _, commit, _ = in_turn(
+            store.spark,
+            lambda: store.claim(accepted, encoder.name) if may_claim.result() else None,
+            lambda: write(_points(accepted)),
+            lambda: answers(store).put(_answers(encoded), label),
+        )
     return commit
 
 

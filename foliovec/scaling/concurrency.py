@@ -3,11 +3,13 @@
 import contextvars
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_earlier_changes: contextvars.ContextVar[list[Future]] = contextvars.ContextVar("earlier_changes")
+
 
 @contextmanager
 def alongside(spark: SparkSession, action: Callable[..., object], *arguments) -> Iterator[Future]:
@@ -21,3 +23,27 @@ def alongside(spark: SparkSession, action: Callable[..., object], *arguments) ->
         future = pool.submit(contextvars.copy_context().run, inheriting, *arguments)
         yield future
     future.result()
+
+
+def in_turn(spark: SparkSession, *changes: Callable[[], object]) -> list:
+    """Write `changes` to different tables at once, yet let them take effect in this order.
+
+    None may read what another writes. If one fails, no later one takes effect. Returns their
+    results.
+    """
+
+    def after(earlier: list[Future], change: Callable[[], object]) -> object:
+        _earlier_changes.set(_earlier_changes.get([]) + earlier)
+        return change()
+
+    started: list[Future] = []
+    with ExitStack() as running:
+        for change in changes:
+            started.append(running.enter_context(alongside(spark, after, [*started], change)))
+    return [future.result() for future in started]
+
+
+def wait_for_turn() -> None:
+    """Call this before publishing a write. It waits for, and fails with, those ahead `in_turn`."""
+    for earlier in _earlier_changes.get([]):
+        earlier.result()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliovec.scaling.concurrency import wait_for_turn
 from foliovec.scaling.sizes import spread
 from foliovec.storage import hadoop
 from foliovec.storage.workspace import write_parquet
@@ -79,6 +80,7 @@ class _BatchedTable:
         number = 1 + max((int(name.partition("-")[0]) for name in started), default=0)
         batch = f"batch={number:09d}-{label or ''}"
         write_parquet(rows, f"{self.folder}/{batch}", partition_by, self._options)
+        wait_for_turn()
         hadoop.write_bytes(self.spark, f"{self.folder}/{batch}/{_MARKER}", note.encode())
         return batch
 
