@@ -39,7 +39,8 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _extract(spark: SparkSession, options: Options) -> DataFrame:
     """Save token matrices and a manifest for the named PDFs, or for all that still lack them."""
-    extractor = Extractor(spark, options.output_folder, options.logs, _tools(options))
+    tools = _tools(options)
+    extractor = Extractor(spark, options.output_folder, options.logs, tools, options.cache)
     if options.inventory:
         return extractor.extract_changes(options.folder, _inventory(spark, options))
     if options.names:
@@ -55,7 +56,7 @@ def _prune(spark: SparkSession, options: Options) -> DataFrame:
 def _watch(spark: SparkSession, options: Options) -> DataFrame:
     """Extract PDFs as they land in a folder."""
     logs, checkpoint = f"{options.state_folder}/logs", f"{options.state_folder}/checkpoint"
-    extractor = Extractor(spark, options.output_folder, logs, _tools(options))
+    extractor = Extractor(spark, options.output_folder, logs, _tools(options), options.cache)
     arriving = stream_folder(spark, options.folder, ".pdf")
     start_extraction(extractor, arriving, checkpoint, options.interval).awaitTermination()
     return extractor.manifest_log.read().drop("pages")
@@ -157,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_prune, "folder", "output_folder", "pruned_folder")
     watching = with_model(command(_watch, "folder", "output_folder", "state_folder"))
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    for added in (extracting, watching):
+        added.add_argument("--cache", metavar="FOLDER", help="keeps matrices, to encode none twice")
     command(_documents, "store")
     command(_stats, "store")
     scrolling = command(_scroll, "store", "collection")

@@ -21,6 +21,7 @@ from foliovec.operators import pages
 from foliovec.operators.export_folders import export_status
 from foliovec.operators.exports import outline_aggregates, page_list, saving_manifests
 from foliovec.operators.reading import read_once
+from foliovec.operators.reuse import EmbeddingCache, survey_files
 from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import tasks_for_files
 from foliovec.sinks.files import npy_bytes, saving
@@ -57,7 +58,11 @@ def folder_pdfs(files: DataFrame) -> DataFrame:
 
 
 class Extractor:
-    """Writes matrices and manifests to `output_folder`, and logs its work under `log_folder`."""
+    """Writes matrices and manifests to `output_folder`, and logs its work under `log_folder`.
+
+    With a `cache_folder`, no page is encoded twice: a modified PDF costs only its changed pages,
+    and a copy none. The price is a second copy of each distinct matrix, and a shuffle of those.
+    """
 
     def __init__(
         self,
@@ -65,10 +70,12 @@ class Extractor:
         output_folder: str,
         log_folder: str | None = None,
         tools: Toolkit = DEFAULT_TOOLS,
+        cache_folder: str | None = None,
     ):
         self.spark = spark
         self.output_folder = output_folder
         self.tools = tools
+        self._cache = cache_folder and EmbeddingCache(spark, cache_folder, _saved(tools.encoder))
         logs = log_folder or new_folder(spark, "extraction")
         self.page_log = AppendTable(spark, f"{logs}/pages", _PAGES)
         self.manifest_log = AppendTable(spark, f"{logs}/manifests", _MANIFESTS)
@@ -146,22 +153,33 @@ class Extractor:
         """Extract `pdfs` (`path`, distinct `pdf_name`, `content`), once per `label` if given."""
         files = pdfs.select("path", "pdf_name", "content", F.lit("pdf").alias("file_type"))
         with temporary_tables(self.spark):
-            encoded = read_once(files, "path", self.tools, self._encode)
-            return self._save(encoded, tasks_for_files(pdfs), label)
+            return self._save(self._encode_files(files), tasks_for_files(pdfs), label)
 
     def _extract_paths(self, paths: DataFrame, folder: str, names_clash: bool = False) -> Extracted:
-        """Only paths are shuffled: each part of a file is read by the task that encodes it."""
+        """Only paths are shuffled: a file, or part of one, is read by the task that needs it."""
         tasks = tasks_for_files(paths)
         named = paths.select("path", "pdf_name").repartition(tasks, "path")
+        with temporary_tables(self.spark):
+            if self._cache:
+                encoded = self._encode_files(_opened(named, folder))
+            else:
+                encoded = self._encode_in_parts(named, folder, tasks)
+            return self._save(encoded, tasks, names_clash=names_clash)
+
+    def _encode_files(self, files: DataFrame) -> DataFrame:
+        if not self._cache:
+            return read_once(files, "path", self.tools, self._encode)
+        sound, errors = survey_files(files, "path", self.tools).split("path")
+        known = self._cache.embed(sound, self.tools.encoder)
+        return materialize(known.unionByName(errors, allowMissingColumns=True), "matrices")
+
+    def _encode_in_parts(self, named: DataFrame, folder: str, tasks: int) -> DataFrame:
         peeked = peek_files(named, folder, pages.HEAD_BYTES)
         parts = pages.split_into_parts(peeked, pages.part_count(F.col("head"), F.col("size")))
         for_one_long_pdf = min(pages.MOST_PARTS, self.spark.sparkContext.defaultParallelism)
         shared = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
-        described = {"file_type": F.lit("pdf"), "error": F.when(F.isnull("content"), NOT_FOUND)}
-        pdfs = with_content(shared.drop("head", "size"), folder).withColumns(described)
-        with temporary_tables(self.spark):
-            encoded = materialize(self._encode(pdfs, pages.file_parts(self.tools)), "matrices")
-            return self._save(encoded, tasks, names_clash=names_clash)
+        pdfs = _opened(shared.drop("head", "size"), folder)
+        return materialize(self._encode(pdfs, pages.file_parts(self.tools)), "matrices")
 
     def _encode(self, parts: DataFrame, source: pages.PageSource) -> DataFrame:
         return pages.embed(parts, source, self.tools.encoder, _saved(self.tools.encoder))
@@ -185,6 +203,11 @@ class Extractor:
         return Extracted(logged, manifests, unreadable)
 
 
+def _opened(paths: DataFrame, folder: str) -> DataFrame:
+    described = {"file_type": F.lit("pdf"), "error": F.when(F.isnull("content"), NOT_FOUND)}
+    return with_content(paths, folder).withColumns(described)
+
+
 def _saved(encoder: Encoder) -> pages.PageOutput:
     """Describe and serialise each matrix in the task that holds it as an array anyway."""
     stats_type = pa.struct([(name, pa.float64()) for name in STAT_NAMES])

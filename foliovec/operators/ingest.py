@@ -53,7 +53,7 @@ def answers(store: CollectionStore) -> KeyedTable:
 
 def page_cache(store: CollectionStore) -> EmbeddingCache:
     """The saved result of every page that was encoded through it, kept beside the collections."""
-    return EmbeddingCache(store.spark, f"{store.root}/page_cache")
+    return EmbeddingCache(store.spark, f"{store.root}/page_cache/means")
 
 
 def ingest(

@@ -5,6 +5,8 @@ of, while their files wait in a spool. Only digests are then compared with the s
 only one page of each unknown digest is fetched again for the encoder.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -14,14 +16,16 @@ from pyspark.sql import functions as F
 from foliovec.media.encoders import Encoder
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
-from foliovec.operators.pages import PAGES_PER_PART, PageSource
+from foliovec.operators.pages import PAGES_PER_PART, PageOutput, PageSource
 from foliovec.operators.reading import read_once
 from foliovec.scaling.joins import lookup_join, narrowed_to, near
-from foliovec.scaling.sizes import tasks_for_parts
+from foliovec.scaling.sizes import limit, tasks_for_parts
 from foliovec.storage.spool import Spool
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import bloom_filters, materialize
 
+_MOST_WAVES = 64
+
 
 class Survey(NamedTuple):
     """Stored rows of pages with their `digest`, and the source that opens their `origin` again.
@@ -67,15 +71,15 @@ def survey_rasters(rasters: DataFrame) -> Survey:
 
 
 class EmbeddingCache:
-    """A table in `folder` of each known page's mean token, or its whole token matrix.
+    """A table in `folder` of one kind of `output` for each known page, such as its mean token.
 
     Pages are equal if their width, height and RGB values are, whatever file they came from.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keeps_tokens: bool = False):
-        self._output, name = (pages.MATRIX, "matrices") if keeps_tokens else (pages.MEAN, "means")
-        schema = f"encoder string, digest string, error string, {self._output.schema}"
-        self._table = AppendTable(spark, f"{folder}/{name}", schema, bloom_filters("digest"))
+    def __init__(self, spark: SparkSession, folder: str, output: PageOutput = pages.MEAN):
+        self._output = output
+        schema = f"encoder string, digest string, error string, {output.schema}"
+        self._table = AppendTable(spark, folder, schema, bloom_filters("digest"))
 
     def results(self, encoder: Encoder) -> DataFrame:
         """The saved result of each `digest` that this encoder has done."""
@@ -85,7 +89,8 @@ class EmbeddingCache:
     def embed(self, survey: Survey, encoder: Encoder) -> DataFrame:
         """Give each surveyed page its result, after encoding and saving those that are missing.
 
-        A page that the encoder refuses gets an `error` instead, and is tried again next time.
+        A page that the encoder refuses gets an `error` instead, and is tried again next time. Much
+        work is saved in waves, so a job that is stopped encodes at most one of them again.
         """
         readable = survey.pages.where("error IS NULL")
         saved = near(self.results(encoder), readable.select("digest"))
@@ -97,8 +102,8 @@ class EmbeddingCache:
         missing = distinct.join(saved, "digest", "left_anti")
         ranges = missing.groupBy("origin", F.expr(f"page_number DIV {PAGES_PER_PART} AS part"))
         ranges = materialize(ranges.agg(F.map_from_entries(numbered).alias("digests")), "missing")
-        if count := ranges.count():
-            fresh = self._table.append(self._encode(ranges, count, survey.source, encoder))
+        for wave in _waves(ranges):
+            fresh = self._table.append(self._encode(wave, survey.source, encoder))
             fresh = fresh.withColumnRenamed("error", "refusal").drop("encoder")
             results = results.unionByName(fresh)
 
@@ -106,10 +111,18 @@ class EmbeddingCache:
         found = lookup_join(survey.pages, results, ["digest"], "left", spread_by)
         return found.withColumn("error", F.coalesce("error", "refusal")).drop("origin", "refusal")
 
-    def _encode(
-        self, ranges: DataFrame, count: int, source: PageSource, encoder: Encoder
-    ) -> DataFrame:
-        dealt = ranges.repartition(tasks_for_parts(ranges.sparkSession, count), "origin", "part")
-        wanted = dealt.select("origin.*", F.map_keys("digests").alias("numbers"), "digests")
+    def _encode(self, ranges: DataFrame, source: PageSource, encoder: Encoder) -> DataFrame:
+        wanted = ranges.select("origin.*", F.map_keys("digests").alias("numbers"), "digests")
         address = {"encoder": F.lit(encoder.name), "digest": F.expr("digests[page_number]")}
         return pages.embed(wanted, source, encoder, self._output).withColumns(address)
+
+
+def _waves(ranges: DataFrame) -> Iterator[DataFrame]:
+    """Cut the `ranges` of pages into shares that each keep all cores busy, and deal them out."""
+    spark, key = ranges.sparkSession, ["origin", "part"]
+    count, page_count = ranges.agg(F.count("*"), F.sum(F.size("digests"))).first()
+    full_wave = spark.sparkContext.defaultParallelism * limit(spark, "unsavedPages")
+    waves = min(count, _MOST_WAVES, math.ceil((page_count or 0) / full_wave))
+    for wave in range(waves):
+        share = ranges.where(F.pmod(F.xxhash64(F.map_values("digests")), F.lit(waves)) == wave)
+        yield share.repartition(tasks_for_parts(spark, math.ceil(count / waves)), *key)

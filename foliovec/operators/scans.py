@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliovec.functions.ids import stable_uuid
+from foliovec.functions.vectors import unit_length
 from foliovec.media.encoders import Encoder
 from foliovec.operators import pages
+from foliovec.operators.reuse import EmbeddingCache, survey_rasters
 from foliovec.scaling.ordering import number_rows
 from foliovec.scaling.sizes import spread
 from foliovec.storage.collections import DIMENSION_ERROR, CollectionStore
@@ -27,15 +29,21 @@ def refused_scans(store: CollectionStore) -> KeyedTable:
 
 
 def ingest_scans(
-    store: CollectionStore, collection_name: str, rasters: DataFrame, encoder: Encoder
+    store: CollectionStore,
+    collection_name: str,
+    rasters: DataFrame,
+    encoder: Encoder,
+    cache: EmbeddingCache | None = None,
 ) -> Commit:
-    """Store each scan as the document named by its `scan_id`, whole or not at all."""
+    """Store each scan as the document named by its `scan_id`, whole or not at all.
+
+    With a `cache` of mean tokens, only pages that it has never seen reach the encoder.
+    """
     recorded = store.require(collection_name, encoder.dimension, encoder.name)
     mismatch = F.when(
         F.col("embedding_dimension") != encoder.dimension,
         F.format_string(DIMENSION_ERROR, F.lit(encoder.dimension), "embedding_dimension"),
     )
-    pooled = pages.embed(spread(rasters), pages.RASTERS, encoder, pages.POOLED)
     identity = {
         "collection_name": F.lit(collection_name),
         "point_id": stable_uuid("raster", "raster_id"),
@@ -45,6 +53,7 @@ def ingest_scans(
         "source_id": F.col("raster_id"),
     }
     with temporary_tables(store.spark):
+        pooled = _pooled(spread(rasters), encoder, cache)
         encoded = materialize(pooled.withColumn("error", F.coalesce("error", mismatch)), "encoded")
         refused = refused_scans(store).put(pages.failures(encoded, "scan_id")).added()
         numbered = number_pages(pages.without(encoded, refused, "scan_id", page="raster_id"))
@@ -52,3 +61,9 @@ def ingest_scans(
         if recorded is None:
             store.claim(points, encoder.name)
         return store.upsert(points, scale=False)
+
+
+def _pooled(rasters: DataFrame, encoder: Encoder, cache: EmbeddingCache | None) -> DataFrame:
+    if cache is None:
+        return pages.embed(rasters, pages.RASTERS, encoder, pages.POOLED)
+    return cache.embed(survey_rasters(rasters), encoder).withColumn("vector", unit_length("vector"))

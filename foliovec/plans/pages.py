@@ -76,7 +76,8 @@ def embed_pages(
 
     Equal pages are encoded once, and those already saved under `cache_dir` not at all.
     """
-    cache = reuse.EmbeddingCache(spark, cache_dir or new_folder(spark, "cache"), keeps_tokens=True)
+    folder = cache_dir or new_folder(spark, "cache")
+    cache = reuse.EmbeddingCache(spark, f"{folder}/matrices", pages.MATRIX)
     with temporary_tables(spark):
         survey = reuse.survey_rasters(read_table(spark, data_dir, "page_rasters"))
         matrices = write_table(cache.embed(survey, tools.encoder), new_folder(spark, "matrices"))
@@ -97,7 +98,7 @@ def reuse_page_embeddings(
     unreadable files are stored as a report beside the result.
     """
     folder, order = new_folder(spark, "reused"), ["received_at", "upload_id", "page_number"]
-    cache = reuse.EmbeddingCache(spark, cache_dir or f"{folder}/cache")
+    cache = reuse.EmbeddingCache(spark, f"{cache_dir or folder}/means")
     uploads = read_table(spark, data_dir, "uploads").where("route IN ('pdf', 'image')")
     files = uploads.selectExpr("upload_id", "received_at", "route AS file_type", "content")
     with temporary_tables(spark):

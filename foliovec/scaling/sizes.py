@@ -18,6 +18,8 @@ DEFAULT_LIMITS = {
     "tileBytes": 32 << 20,
     # About how many narrow rows of one key a single task may be given.
     "rowsPerTask": 1_000_000,
+    # About how many pages each core encodes before a page cache saves the results.
+    "unsavedPages": 4096,
 }
 
 _SMALLEST_TASK_BYTES = 128 << 10

@@ -11,13 +11,15 @@ import pytest
 from foliovec.media.encoders import PatchEncoder
 from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
-from foliovec.operators import ingest, reading
+from foliovec.operators import ingest, reading, scans
+from foliovec.operators.extraction import Extractor
 from foliovec.plans import pages as jobs
 from foliovec.sources.tables import read_table
 from foliovec.storage import workspace
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.files import Folder
 from foliovec.storage.spool import Spool
+from foliovec.storage.tables import AppendTable
 from tests.brute_force import pages_of, stored_vector, tokens_of
 from tests.files import bmp, pdf, picture, png
 from tests.helpers import assert_same_rows, at, deliver, frame, load, plan_nodes, running, values
@@ -132,3 +134,54 @@ def test_equal_rasters_of_different_modes_are_encoded_once(spark, tmp_path):
     tools = Toolkit(encoder=CountingEncoder(log=tmp_path / "log"))
     assert values(jobs.embed_pages(spark, str(tmp_path), tools), "raster_id") == [1, 2]
     assert tools.encoder.count() == 1
+
+
+def test_a_stopped_ingest_keeps_the_waves_that_it_saved(spark, tmp_path, monkeypatch):
+    def stopping(table, rows):
+        if tools.encoder.count():
+            raise OSError("the job was stopped")
+        return append(table, rows)
+
+    session, append = spark.newSession(), AppendTable.append
+    session.conf.set("spark.foliovec.unsavedPages", 4)
+    store = CollectionStore(session, str(tmp_path))
+    total = 8 * spark.sparkContext.defaultParallelism
+    tools = Toolkit(encoder=CountingEncoder(log=tmp_path / "log"))
+    uploads = frame(session, "uploads", [sent(n, png(picture(n))) for n in range(total)])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(AppendTable, "append", stopping)
+        ingest.ingest(store, uploads, tools, ingest.page_cache(store))
+    assert 0 < tools.encoder.count() < total and store.points().isEmpty()
+    ingest.ingest(store, uploads, tools, ingest.page_cache(store))
+    assert tools.encoder.count() == store.points().count() == total
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_an_extraction_encodes_only_new_pages(spark, tmp_path, monkeypatch, is_large):
+    def extract(output, *cached):
+        done = Extractor(spark, str(tmp_path / output), None, *cached).extract_folder(str(inbox))
+        files = {file.name: file.read_bytes() for file in (tmp_path / output).iterdir()}
+        return files, values(done.unreadable, "path")
+
+    monkeypatch.setattr(reading, "leaves_cores_idle", lambda scan: not is_large)
+    inbox, edition = tmp_path / "inbox", [picture(n) for n in range(70)]
+    inbox.mkdir()
+    (inbox / "first.pdf").write_bytes(pdf(edition))
+    (inbox / "torn.pdf").write_bytes(pdf([picture(80), picture(81)], damaged_page=2))
+    tools, cache = Toolkit(encoder=CountingEncoder(log=tmp_path / "log")), str(tmp_path / "cache")
+    extract("before", tools, cache)
+    assert tools.encoder.count() == 70
+    (inbox / "second.pdf").write_bytes(pdf([edition[3], picture(100), edition[3]]))
+    assert extract("after", tools, cache) == extract("plain")
+    assert tools.encoder.count() == 71
+
+
+def test_scans_share_the_cache_of_uploads(spark, store, tmp_path):
+    encoder, page = CountingEncoder(log=tmp_path / "log"), picture(1)
+    uploads, cache = frame(spark, "uploads", [sent(1, png(page))]), ingest.page_cache(store)
+    ingest.ingest(store, uploads, Toolkit(encoder=encoder), cache)
+    known = "RGB", page.shape[1], page.shape[0], page.tobytes()
+    rasters = frame(spark, "page_rasters", [(1, 1, 1, *known), (2, 1, 2, *known), (3, 2, 1, "L")])
+    added = scans.ingest_scans(store, "main", rasters, encoder, cache).added()
+    assert_same_rows(added, [{"source_id": n, "vector": stored_vector(page)} for n in (1, 2)])
+    assert encoder.count() == 1 and values(scans.refused_scans(store).read(), "scan_id") == [2]
