@@ -240,6 +240,10 @@ class KeyedTable(_BatchedTable):
         shelved = changes.withColumn("shelf", self._shelf)
         if self._gathers:
             shelved = shelved.hint("rebalance", "shelf")
+        if self._sort_by:
+            # If it sees a constant partition column, Spark's writer replaces this sort by its own.
+            hidden = F.inline(F.array(F.struct("removed", "shelf")))
+            shelved = shelved.select(*shelved.drop("removed", "shelf").columns, hidden)
         ordered = shelved.sortWithinPartitions("removed", "shelf", *self._sort_by)
         return self._write(ordered, label, ["removed", "shelf"], note)
 

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from foliovec.sources.tables import read_table
 from foliovec.storage.collections import CollectionStore
+from foliovec.storage.tables import KeyedTable
 from foliovec.streaming import listing
 from tests.helpers import assert_same_rows, at, frame, scanned, values
 from tests.test_search import points_of, queries_of, topical_vectors
@@ -94,6 +96,21 @@ def test_an_index_reads_only_the_partitions_and_row_groups_of_its_probes(spark,
     assert read["numFiles"] < 0.8 * len(index.entries.read().inputFiles())
 
 
+@pytest.mark.parametrize("shelves", ["0", "id % 2"])
+def test_files_are_sorted_also_if_a_commit_only_adds(spark, tmp_path, shelves):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], F.expr(shelves), sort_by=["id"])
+    table.commit(add=spark.range(1000, 0, -1, 2))
+    files = [pq.ParquetFile(file).read()["id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 1000 and all(ids == sorted(ids) for ids in files)
+
+
+def test_a_cell_of_a_built_index_lies_in_few_row_groups(spark, tmp_path):
+    points = frame(spark, "points", points_of(topical_vectors(3000, seed=1)))
+    index = VectorIndex.build(points, str(tmp_path))
+    entries = index.entries_of(frame(spark, "cell bigint, collection_name string", [(5, "main")]))
+    assert 0 < scanned(entries)["numOutputRows"] < entries.count() + 2 * index.tree.cell_size
+
+
 def test_lookup_tables_give_the_products_with_the_coded_residuals():
     random = np.random.default_rng(0)
     residuals, queries = (np.float32(random.normal(size=(n, 40))) for n in (2000, 7))
