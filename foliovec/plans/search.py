@@ -17,6 +17,7 @@ from foliovec.search.token_index import TokenIndex
 from foliovec.search.vector_index import VectorIndex
 from foliovec.sources.tables import read_table
 from foliovec.storage.workspace import materialize, new_folder
+from foliovec.streaming.alerts import ALERT_SCORE
 
 
 def cosine_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,16 @@ def filtered_ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(points, new_folder(spark, "vector-index")).saved_searches(queries)
 
 
+def backfill_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored pages that would have alerted each saved search, had they been new.
+
+    A stored index answers, without missing any.
+    """
+    points, queries = _with_queries(spark, data_dir, "points")
+    index = VectorIndex.build(points, new_folder(spark, "vector-index"))
+    return index.matches(queries, ALERT_SCORE)
+
+
 def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the snapshot, apply the writes and deletes to the stored index, then search it."""
     points, queries = _with_queries(spark, data_dir, "points")

@@ -1,40 +1,26 @@
 """Exact nearest pages for very many queries, without scoring every pair.
 
-Each cell of vectors lies within a known angle, its radius, of its centroid. By the triangle
-inequality on the sphere, no member is closer to a query than the centroid's angle less that radius.
-A first look at a query's nearest cells gives a score that its hits reach at least, and every cell
-whose bound falls short of that is ruled out whole.
+The points are divided into cells for the occasion, and each query skips those that `balls` rules
+out. A stored `VectorIndex` does the same within one collection, and pays off for few queries too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from foliovec.functions.arrays import to_rows, unit_rows
-from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.sizes import limit, spread
-from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
-from foliovec.search import cosine
+from foliovec.search import balls, cosine
 from foliovec.search.cells import CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH
 from foliovec.search.ranking import Ranking
 from foliovec.search.vector_index import packed_vectors
 from foliovec.storage.workspace import materialize, temporary_folder
 
-_FIRST_CELLS = 2
-# More than the error of a float32 cosine, and than the step to which rankings round their scores.
-_SLACK = 2e-5
 # Dividing points into cells costs as much as a few thousand queries, which take this share of the
 # broadcast limit.
 _FEW_QUERIES = 1 / 16
-# A query that leaves a larger share of the cells open is better off in the plain search.
-_MOST_OPEN_CELLS = 1 / 2
-_BOUNDS_AT_ONCE = 1 << 20
 _SHOWN = ["document_id", "page_number"]
 
 
@@ -57,50 +43,15 @@ def within_bounds(
     merged = materialize(merged, "vectors")
     tree = CellTree.train(merged, temporary_folder(points.sparkSession, "cells"), size)
     routed = tree.nearest_cells(merged, POINT_KEY, probes=1)
-    placement = "cells[0] AS cell", "-remoteness[0] AS closeness"
-    filed = materialize(routed.selectExpr("point_id.*", "vector", *_SHOWN, *placement), "filed")
-    balls = filed.groupBy("cell").agg(F.min("closeness").alias("closeness"))
-    balls = materialize(balls.join(tree.centroids(), "cell"), "balls")
+    filed = routed.withColumns(balls.placement()).drop("cells", "remoteness")
+    filed = materialize(filed, "filed")
+    candidates = filed.select("point_id.*", "vector", *_SHOWN, "cell")
 
-    def best(wanted: DataFrame, *on: str) -> DataFrame:
-        ranking = Ranking(cosine.cosine_scorer(size), POINT_KEY, on=on, carry=_SHOWN)
-        return ranking.search(filed.drop("closeness"), wanted)
+    def rank(wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        shared = [name for name in on if name != "collection_name"]
+        ranking = Ranking(cosine.cosine_scorer(size), POINT_KEY, on=shared, carry=_SHOWN)
+        return ranking.search(candidates, wanted)
 
     asked = cosine.query_vectors(queries, F.lit(depth).alias("depth"), size=size)
     asked = materialize(asked.withColumn("collection_name", F.lit("")), "asked")
-    nearest = materialize(tree.nearest_cells(asked, ["query_id"], _FIRST_CELLS), "probes")
-    first_look = best(nearest.select(*asked.columns, F.explode("cells").alias("cell")), "cell")
-    floors = first_look.where(F.col("hit_rank") == depth).selectExpr("query_id", "score AS floor")
-    floored = materialize(asked.join(floors, "query_id"), "floors")
-    reached = materialize(_open_cells(floored, balls, size), "open-cells")
-
-    counts = reached.groupBy("query_id").count()
-    pruned = counts.where(F.col("count") <= _MOST_OPEN_CELLS * balls.count()).select("query_id")
-    bounded = lookup_join(reached, asked.join(pruned, "query_id"), ["query_id"], "inner", ["cell"])
-    hits = best(materialize(bounded, "probes"), "cell")
-    if (others := materialize(asked.join(pruned, "query_id", "left_anti"), "others")).isEmpty():
-        return hits
-    return hits.union(best(others))
-
-
-def _open_cells(asked: DataFrame, balls: DataFrame, size: int) -> DataFrame:
-    """The pairs of `query_id` and `cell` in which a score of the query's `floor` is possible."""
-
-    def reachable(queries: pa.Table, cells: pa.Table) -> Iterator[pa.Table]:
-        centroids = unit_rows(to_rows(cells["centroid"], size))
-        radii = _angles(cells["closeness"].to_numpy().astype(np.float64) - _SLACK)
-        for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // len(cells))):
-            away = _angles(unit_rows(to_rows(some["vector"], size)) @ centroids.T)
-            reach = _angles(some["floor"].to_numpy() - _SLACK)
-            rows, columns = np.nonzero(away - radii <= reach[:, None])
-            yield pa.table([some["query_id"].take(rows), cells["cell"].take(columns)], pairs.names)
-
-    pairs = StructType.fromDDL("query_id bigint, cell bigint")
-    meeting = BlockJoin(
-        lambda *blocks: pa.concat_tables(reachable(*blocks)), pairs, (), ["query_id"], ["cell"]
-    )
-    return meeting.run(asked, balls)
-
-
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(cosines, -1, 1))
+    return balls.best_hits(asked, tree, materialize(balls.enclosing(filed, tree), "balls"), rank)

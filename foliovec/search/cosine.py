@@ -12,11 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliovec.functions.arrays import to_rows, unit_rows
 from foliovec.functions.matrices import is_matrix, mean_pool
 from foliovec.functions.vectors import bind, has_direction, is_vector
 from foliovec.scaling.joins import lookup_join, scan_filter
+from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import DOT, POINT_KEY, VECTOR_SIZE
 from foliovec.search.ranking import Ranking, Scorer
 
@@ -24,6 +26,8 @@ DEFAULT_DEPTH = 10
 FILTERED_FIELDS = ("file_type", "document_id")
 FILTERS = tuple(f"filter_{field}" for field in FILTERED_FIELDS)
 
+_QUERIES_AT_ONCE = 128
+
 
 def query_vectors(queries: DataFrame, *columns: Column | str, size: int = VECTOR_SIZE) -> DataFrame:
     """The `query_id`, mean token `vector` and further `columns` of each usable query."""
@@ -124,6 +128,37 @@ def nearest_documents(
     )
 
 
+def pairs_above(
+    candidates: DataFrame,
+    queries: DataFrame,
+    threshold: float,
+    item: Sequence[str],
+    on: Sequence[str] = ("collection_name",),
+    size: int = VECTOR_SIZE,
+) -> DataFrame:
+    """Each candidate with the `query_id` and `score` of every query that it matches.
+
+    It must agree in `on`, meet the query's filters, and reach `threshold` at 6 decimals.
+    """
+    scorer = cosine_scorer(size, FILTERED_FIELDS)
+
+    def near_misses_too(block: pa.Table, asked: pa.Table) -> pa.Table:
+        score, found = scorer(block), []
+        for start in range(0, asked.num_rows, _QUERIES_AT_ONCE):
+            some = asked.slice(start, _QUERIES_AT_ONCE)
+            scores = score(some)
+            rows, columns = np.nonzero(scores >= threshold - 1e-6)
+            hits = block.drop_columns("vector").take(columns)
+            hits = hits.append_column("query_id", some["query_id"].take(rows))
+            found.append(hits.append_column("score", pa.array(scores[rows, columns])))
+        return pa.concat_tables(found)
+
+    added = StructType.fromDDL("query_id bigint, score double")
+    schema = StructType([*candidates.drop("vector").schema, *added])
+    close = BlockJoin(near_misses_too, schema, on, item, ["query_id"]).run(candidates, queries)
+    return close.where(F.round("score", 6) >= threshold)
+
+
 def _product_scorer(
     as_rows: Callable[[pa.ChunkedArray], np.ndarray], filtered: Sequence[str]
 ) -> Scorer:

@@ -10,16 +10,22 @@ from foliovec.functions.arrays import packed
 from foliovec.scaling.joins import is_among, lookup_join, near, partitions_near
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
-from foliovec.search import cosine
+from foliovec.search import balls, cosine
 from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellLayout, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH, FILTERED_FIELDS, FILTERS
 from foliovec.storage.tables import KeyedTable
-from foliovec.storage.workspace import bloom_filters, materialize, temporary_tables
+from foliovec.storage.workspace import (
+    bloom_filters,
+    materialize,
+    new_folder,
+    temporary_tables,
+    write_table,
+)
 
 _PAYLOAD = (*FILTERED_FIELDS, "page_number")
 _ENTRIES = (
     "collection_name string, point_id string, cell bigint, vector binary, "
-    "file_type string, document_id string, page_number int"
+    "file_type string, document_id string, page_number int, closeness float"
 )
 _CELLS_PER_GROUP = 32
 _FEWEST_PROBES = 8
@@ -43,6 +49,7 @@ class VectorIndex:
             options=self._layout.options()
             | bloom_filters("point_id", "document_id", values=self.tree.cell_size),
         )
+        self._balls_by_version: dict[str, DataFrame] = {}
 
     @classmethod
     def build(
@@ -81,17 +88,45 @@ class VectorIndex:
         hits = self._search_until_sure(asked, probes or default_probes(self.tree))
         return _ranked(hits).drop("document_id", "page_number")
 
-    def saved_searches(self, queries: DataFrame) -> DataFrame:
+    def saved_searches(self, queries: DataFrame, exact: bool = False) -> DataFrame:
         """Like `search`, for each query's `top_k` among the points that meet its filters.
 
         A document's points lie in any cell, so a query for one is answered exactly from those.
+        With `exact`, every query gets the hits of a pass over all points: it reads whichever
+        cells the `balls` cannot rule out.
         """
         asked = self._asked(queries, cosine.saved_depth(), *FILTERS).where("depth > 0")
-        of_document = asked.withColumn("document_id", F.col("filter_document_id"))
-        of_document = of_document.dropna(subset="document_id")
-        exact = self._rank(of_document, DOCUMENT_KEY)
-        others, probes = asked.where("filter_document_id IS NULL"), default_probes(self.tree)
-        return _ranked(exact.unionByName(self._search_until_sure(others, probes)))
+        of_document, others = _split_by_document(asked)
+        hits = self._rank(of_document, DOCUMENT_KEY)
+        if exact:
+            bounded = balls.best_hits(others, self.tree, self.balls(), self._rank)
+            return hits.unionByName(bounded).drop("cell")
+        return _ranked(hits.unionByName(self._search_until_sure(others, default_probes(self.tree))))
+
+    def matches(self, queries: DataFrame, threshold: float) -> DataFrame:
+        """Every point that meets a query's filters with a cosine of `threshold` or more.
+
+        None is missed, and the higher the threshold, the fewer cells are read.
+        """
+
+        def pairs(asked: DataFrame, on: Sequence[str]) -> DataFrame:
+            entries = self.entries_of(asked.select(on))
+            found = cosine.pairs_above(entries, asked, threshold, ["point_id"], on, self.size)
+            return found.select("query_id", "point_id", "document_id", "page_number", "score")
+
+        asked = self._asked(queries, F.lit(float(threshold)).alias("floor"), *FILTERS)
+        of_document, others = _split_by_document(asked)
+        bounded = balls.above_floors(others, self.tree, self.balls(), pairs)
+        found = pairs(of_document, DOCUMENT_KEY).union(bounded)
+        return found.dropDuplicates(["query_id", "point_id"])
+
+    def balls(self) -> DataFrame:
+        """The centroid and radius of each cell, worked out once after each update."""
+        if (version := self.entries.version()) not in self._balls_by_version:
+            enclosing = balls.enclosing(self.entries.read(), self.tree)
+            folder = new_folder(self.entries.spark, "balls")
+            self._balls_by_version = {version: write_table(enclosing, folder)}
+        return self._balls_by_version[version]
 
     def entries_of(self, wanted: DataFrame) -> DataFrame:
         """The entries that agree with a row of `wanted`; no other is passed on from the scan."""
@@ -139,7 +174,7 @@ class VectorIndex:
 
     def _filed(self, vectors: DataFrame) -> DataFrame:
         routed = self.tree.nearest_cells(vectors, POINT_KEY, probes=1)
-        return self._layout.gathered(routed.withColumn("cell", F.col("cells")[0]))
+        return self._layout.gathered(routed.withColumns(balls.placement()))
 
 
 def packed_vectors(points: DataFrame, *columns: str, size: int = VECTOR_SIZE) -> DataFrame:
@@ -153,6 +188,12 @@ def default_probes(tree: CellTree) -> int:
     return max(_FEWEST_PROBES, math.isqrt(tree.most_cells))
 
 
+def _split_by_document(asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queries that want a single `document_id`, and the others."""
+    named = asked.withColumn("document_id", F.col("filter_document_id"))
+    return named.dropna(subset="document_id"), asked.where("filter_document_id IS NULL")
+
+
 def _ranked(hits: DataFrame) -> DataFrame:
     """Number each query's hits by their score as it is."""
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "point_id"))

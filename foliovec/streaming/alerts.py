@@ -1,13 +1,8 @@
 """Alert saved searches when a newly written page is similar enough."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from foliovec.scaling.tiles import BlockJoin
 from foliovec.schemas import VECTOR_SIZE
 from foliovec.search import cosine
 from foliovec.storage.tables import AppendTable
@@ -16,7 +11,6 @@ from foliovec.streaming.batches import drop_redeliveries, for_each_batch
 ALERT_SCORE = 0.65
 
 _ALERTS = "query_id bigint, write_id bigint, point_id string, document_id string, score double"
-_QUERIES_AT_ONCE = 128
 
 
 def alert_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -28,31 +22,10 @@ def matching_writes(
     writes: DataFrame, queries: DataFrame, threshold: float = ALERT_SCORE, size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Pair searches with writes to their collection that meet their filters and the threshold."""
-    scorer = cosine.cosine_scorer(size, cosine.FILTERED_FIELDS)
-
-    def near_misses_too(written: pa.Table, searches: pa.Table) -> pa.Table:
-        score, found = scorer(written), []
-        for start in range(0, searches.num_rows, _QUERIES_AT_ONCE):
-            block = searches.slice(start, _QUERIES_AT_ONCE)
-            scores = score(block)
-            rows, columns = np.nonzero(scores >= threshold - 1e-6)
-            hits = written.drop_columns("vector").take(columns)
-            hits = hits.append_column("query_id", block["query_id"].take(rows))
-            found.append(hits.append_column("score", pa.array(scores[rows, columns])))
-        return pa.concat_tables(found)
-
-    join = BlockJoin(
-        near_misses_too,
-        StructType.fromDDL(_ALERTS),
-        on=["collection_name"],
-        row_id=["write_id"],
-        side_id=["query_id"],
-    )
-    close = join.run(
-        cosine.searchable(writes, "write_id", *cosine.FILTERED_FIELDS, size=size),
-        cosine.query_vectors(queries, "collection_name", *cosine.FILTERS, size=size),
-    )
-    return close.where(F.round("score", 6) >= threshold)
+    written = cosine.searchable(writes, "write_id", *cosine.FILTERED_FIELDS, size=size)
+    asked = cosine.query_vectors(queries, "collection_name", *cosine.FILTERS, size=size)
+    pairs = cosine.pairs_above(written, asked, threshold, ["write_id"], size=size)
+    return pairs.select("query_id", "write_id", "point_id", "document_id", "score")
 
 
 def start_alerts(
