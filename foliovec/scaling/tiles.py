@@ -8,6 +8,7 @@ columns, and returns just the results worth keeping. Every such pair of rows mee
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from foliovec.storage.workspace import materialize
 
 _FEW_ROWS = 256
 _FIRST_FOLD_BYTES, _MOST_HELD_BYTES = 4 << 20, 64 << 20
+_AXES = ("_across", "_down")
+# How many times `tileBytes` a streamed tile takes of the rows and of the side.
+_STREAMED_STRETCH = (4, 16)
 
 
 @dataclass(frozen=True)
@@ -45,15 +49,58 @@ class BlockJoin:
 
         Copies of a row would crowd into one tile, so with `has_copies` they are dropped first.
         """
-        if (small := _collect_if_small(side)) is not None:
-            return self._against(rows, small)
+        if (in_place := self.run_if_small(rows, side)) is not None:
+            return in_place
         distinct = rows.dropDuplicates([*self.on, *self.row_id]) if has_copies else rows
         return self.run_in_tiles(distinct, side)
 
+    def run_if_small(self, rows: DataFrame, side: DataFrame) -> DataFrame | None:
+        """Broadcast `side` to where the `rows` are; None if it measures too large for that."""
+        small = _collect_if_small(side)
+        return None if small is None else self._against(rows, small)
+
     def run_in_tiles(self, rows: DataFrame, side: DataFrame) -> DataFrame:
         """Shuffle both tables into tiles of bounded size; a hot key becomes a grid of tiles."""
-        row_columns, side_columns = rows.columns, side.columns
-        grids = self._grids(rows, side)
+        row_columns, side_columns, tile = rows.columns, side.columns, [*self.on, *_AXES]
+
+        def compute(row_tile: pa.Table, side_tile: pa.Table) -> pa.Table:
+            return self._apply(row_tile.select(row_columns), side_tile.select(side_columns))
+
+        row_tiles, side_tiles = (frame.groupBy(tile) for frame in self._tiled(rows, side, (1, 1)))
+        return row_tiles.cogroup(side_tiles).applyInArrow(compute, self.schema)
+
+    def run_streamed(self, rows: DataFrame, side: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Like `run_in_tiles`, but only a tile's rows are held, in `order`, as its side passes by.
+
+        Tiles can thus be several times larger, and fewer rows are repeated across a grid.
+        """
+        row_columns, side_columns, tile = rows.columns, side.columns, [*self.on, *_AXES]
+        aliases = [f"_side_{name}" for name in side_columns]
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, held = None, []
+            for batch in batches:
+                for (*key, is_side), part in in_groups(pa.table(batch), [*tile, "_is_side"]):
+                    if key != current:
+                        current, held = key, []
+                    if not is_side:
+                        held.append(part.select(row_columns))
+                    elif held:
+                        passing = part.select(aliases).rename_columns(side_columns)
+                        yield from self._apply(pa.concat_tables(held), passing).to_batches()
+
+        row_tiles, side_tiles = self._tiled(rows, side, _STREAMED_STRETCH)
+        renamed = (F.col(name).alias(f"_side_{name}") for name in side_columns)
+        side_tiles = side_tiles.select(*tile, *renamed, F.lit(True).alias("_is_side"))
+        row_tiles = row_tiles.withColumn("_is_side", F.lit(False))
+        both = row_tiles.unionByName(side_tiles, allowMissingColumns=True).repartition(*tile)
+        return both.sortWithinPartitions(*tile, "_is_side", *order).mapInArrow(compute, self.schema)
+
+    def _tiled(
+        self, rows: DataFrame, side: DataFrame, stretch: Sequence[int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both tables, with each row once for every tile that it belongs to."""
+        grids = self._grids(rows, side, stretch)
 
         def tiled(frame: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
             if self.on:
@@ -68,21 +115,19 @@ class BlockJoin:
                 F.expr(f"explode(sequence(0L, {other} - 1))").alias(other),
             )
 
-        def compute(row_tile: pa.Table, side_tile: pa.Table) -> pa.Table:
-            return self._apply(row_tile.select(row_columns), side_tile.select(side_columns))
+        row_tiles = tiled(rows, self.row_id, "_across", "_down")
+        return row_tiles, tiled(side, self.side_id or self.on, "_down", "_across")
 
-        tile = [*self.on, "_across", "_down"]
-        row_tiles = tiled(rows, self.row_id, "_across", "_down").groupBy(tile)
-        side_tiles = tiled(side, self.side_id or self.on, "_down", "_across").groupBy(tile)
-        return row_tiles.cogroup(side_tiles).applyInArrow(compute, self.schema)
-
-    def _grids(self, rows: DataFrame, side: DataFrame) -> DataFrame:
+    def _grids(self, rows: DataFrame, side: DataFrame, stretch: Sequence[int]) -> DataFrame:
         """Per key, into how many blocks the rows (`_across`) and the side (`_down`) are cut."""
         tile_bytes = limit(rows.sparkSession, "tileBytes")
         sizes = rows.select(*self.on, row_bytes(rows).alias("_across")).unionByName(
             side.select(*self.on, row_bytes(side).alias("_down")), allowMissingColumns=True
         )
-        blocks = (F.ceil(F.sum(axis) / tile_bytes).alias(axis) for axis in ("_across", "_down"))
+        blocks = (
+            F.ceil(F.sum(axis) / (times * tile_bytes)).alias(axis)
+            for axis, times in zip(_AXES, stretch, strict=True)
+        )
         grids = sizes.groupBy(*self.on).agg(*blocks)
         if not self.side_id:
             grids = grids.withColumn("_down", F.lit(1))
@@ -99,7 +144,7 @@ class BlockJoin:
                 for batch in batches
                 for key, block in _by_key(pa.Table.from_batches([batch]), self.on)
             )
-            for result in _folded(results, self.combine) if self.combine else results:
+            for result in folded(results, self.combine) if self.combine else results:
                 yield from result.to_batches()
 
         return rows.mapInArrow(compute, self.schema)
@@ -108,10 +153,20 @@ class BlockJoin:
         layout = to_arrow_schema(self.schema.toNullable())
         if not rows.num_rows or (self.side_id and not side.num_rows):
             return layout.empty_table()
-        return self.kernel(rows, side).select(layout.names).cast(layout)
+        result = self.kernel(rows, side)
+        return result.select(layout.names).cast(layout) if len(result) else layout.empty_table()
+
+
+def in_groups(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each key with its rows, in order of appearance. Rows that lie together are not copied."""
+    groups = (members.values.to_numpy() for members in group_rows(table, keys)["row_list"])
+    for members in sorted(groups, key=np.min):
+        first, count = members.min(), len(members)
+        part = table.slice(first, count) if members.max() < first + count else table.take(members)
+        yield tuple(part[key][0].as_py() for key in keys), part
 
 
-def _folded(
+def folded(
     results: Iterator[pa.Table], combine: Callable[[pa.Table], pa.Table]
 ) -> Iterator[pa.Table]:
     """Combine what is held whenever it has doubled, and let go of it if it stays large."""

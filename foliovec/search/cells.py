@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,26 @@ from pyspark.sql.types import StructType
 from foliovec.functions.arrays import from_rows, to_rows, unit_rows
 from foliovec.learning import lloyd
 from foliovec.scaling.joins import lookup_join
-from foliovec.scaling.tiles import BlockJoin
+from foliovec.scaling.tiles import BlockJoin, in_groups
 from foliovec.schemas import POINT_KEY
 from foliovec.storage import hadoop
-from foliovec.storage.workspace import materialize, write_table
+from foliovec.storage.workspace import DENSE, materialize, write_table
 
 CELL_KEY = ["cell", "collection_name"]
 MOST_CHILDREN = 512
 
 _NODES = "cell bigint, collection_name string, children int, centroids binary"
+_ROUTE = "cells array<bigint>, remoteness array<float>"
 _SMALLEST_CELL, _LARGEST_CELL = 64, 1024
 _SAMPLES_PER_CHILD = 48
 _TRAINING_STEPS = 8
 _ROWS_AT_ONCE = 512
+_WALKED_AT_ONCE, _OFFERS_AT_ONCE = 4096, 1 << 19
 _MOST_PARTITIONS = 4096
+_CELLS_PER_REGION = 128
+
+# From a level and a cell to the numbers and centroids of that node's children.
+_Families = Callable[[int, int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -109,7 +116,7 @@ class CellTree:
             if levels:
                 deeper = _descend(placed, levels[-1], POINT_KEY, 1, size)
                 chosen = deeper.selectExpr(*POINT_KEY, "vector", "cells[0] AS cell")
-                placed = materialize(chosen, "placed")
+                placed = materialize(chosen, "placed", DENSE)
             even_split = F.ceil(F.pow(F.col("count") * thinning / cell_size, 1 / (depth - level)))
             sizes = placed.groupBy(CELL_KEY).count()
             splits = sizes.withColumn("children", F.least(even_split, F.lit(fanout)))
@@ -121,6 +128,11 @@ class CellTree:
         hadoop.write_bytes(spark, f"{folder}/tree.json", described)
         return cls(levels, **outline)
 
+    @property
+    def cells_per_region(self) -> int:
+        """How many consecutive cells to search in one task: in a deep tree they lie close."""
+        return _CELLS_PER_REGION if len(self.levels) > 1 else 1
+
     def centroids(self) -> DataFrame:
         """The packed `centroid` of every cell."""
         width = 4 * self.size
@@ -142,20 +154,30 @@ class CellTree:
 
         The last step of the descent does this, so the vectors need not leave its tasks.
         """
-        size, placed = self.size, rows.withColumn("cell", F.lit(0).cast("bigint"))
-        for level in self.levels[:-1]:
-            deeper = _descend(placed, level, key, 1, size)
-            placed = deeper.select(*rows.columns, F.col("cells")[0].alias("cell"))
-        kept = rows.drop("vector").schema
+        size, depth, kept = self.size, len(self.levels), rows.drop("vector").schema
         layout = StructType([*kept, *StructType.fromDDL(f"cell bigint, {columns}")])
 
-        def settle(block: pa.Table, node: pa.Table) -> pa.Table:
-            vectors, centroids = to_rows(block["vector"], size), to_rows(node["centroids"], size)
+        def among(block: pa.Table, cells: np.ndarray, centroids: np.ndarray) -> pa.Table:
+            vectors = to_rows(block["vector"], size)
             children = _nearest(vectors, centroids, 1)[0].ravel()
-            cells = node["cell"][0].as_py() * MOST_CHILDREN + children
-            described = [pa.array(cells), *build(vectors, centroids[children])]
+            described = [pa.array(cells[children]), *build(vectors, centroids[children])]
             return pa.table(block.select(kept.names).columns + described, layout.names)
 
+        def settle(block: pa.Table, node: pa.Table) -> pa.Table:
+            return among(block, *_children(node, size))
+
+        def from_the_root(block: pa.Table, nodes: pa.Table) -> pa.Table:
+            families = _families(nodes, size)
+            parents, _ = _walk(to_rows(block["vector"], size), families, [1] * (depth - 1))
+            groups = in_groups(block.append_column("cell", parents.flatten()), ["cell"])
+            return pa.concat_tables(among(part, *families(depth - 1, *at)) for at, part in groups)
+
+        if (described := self._in_one_step(rows, key, from_the_root, layout)) is not None:
+            return described
+        placed = rows.withColumn("cell", F.lit(0).cast("bigint"))
+        for level in self.levels[:-1]:
+            deeper = _descend(placed, level, key, 1, size)
+            placed = deeper.select(*rows.columns, F.col("cells")[0].alias("cell"))
         return BlockJoin(settle, layout, CELL_KEY, key, ["cell"]).run(placed, self.levels[-1])
 
     def nearest_cells(
@@ -165,10 +187,19 @@ class CellTree:
 
         Remoteness is minus the cosine with the centroid. The search descends the tree and keeps
         the best `beam` nodes, by default `probes`, of each level. A collection that the tree has
-        not seen is a single cell.
+        not seen is a single cell. Unless the tree is too large to broadcast, no row moves.
         """
-        levels = self.levels
+        levels, size = self.levels, self.size
         widths = [beam or probes] * (len(levels) - 1) + [probes]
+
+        def route(block: pa.Table, nodes: pa.Table) -> pa.Table:
+            vectors = to_rows(block["vector"], size)
+            cells, remoteness = _walk(vectors, _families(nodes, size), widths)
+            return block.append_column("cells", cells).append_column("remoteness", remoteness)
+
+        layout = StructType([*rows.schema, *StructType.fromDDL(_ROUTE)])
+        if (routed := self._in_one_step(rows, key, route, layout)) is not None:
+            return routed
         routed = _descend(rows, levels[0], key, widths[0], self.size)
         for level, width in zip(levels[1:], widths[1:], strict=True):
             branches = routed.withColumn("cell", F.explode("cells")).drop("cells", "remoteness")
@@ -180,6 +211,23 @@ class CellTree:
                 routed = rows.join(kept, list(key))
         return routed
 
+    def _in_one_step(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        kernel: Callable[[pa.Table, pa.Table], pa.Table],
+        layout: StructType,
+    ) -> DataFrame | None:
+        """Show `kernel` the nodes of every `level`, if the tree is deep and can be broadcast.
+
+        Going level by level takes a Python worker per level, and a shuffle to merge a beam.
+        """
+        if len(self.levels) == 1:
+            return None
+        numbered = (nodes.withColumn("level", F.lit(n)) for n, nodes in enumerate(self.levels))
+        join = BlockJoin(kernel, layout, ["collection_name"], key)
+        return join.run_if_small(rows, reduce(DataFrame.union, numbered))
+
 
 def _fit_nodes(placed: DataFrame, splits: DataFrame, size: int) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
@@ -235,21 +283,64 @@ def _descend(
     """
 
     def choose(block: pa.Table, parents: pa.Table) -> pa.Table:
-        cells, centroids = np.zeros(1, np.int64), np.zeros((1, size), np.float32)
-        if parents.num_rows:
-            families = zip(parents["cell"].to_numpy(), parents["children"].to_numpy(), strict=True)
-            cells = np.concatenate([cell * MOST_CHILDREN + np.arange(n) for cell, n in families])
-            centroids = to_rows(parents["centroids"], size)
+        cells, centroids = _children(parents, size)
         nearest, remoteness = _nearest(to_rows(block["vector"], size), centroids, probes)
         routed = block.append_column("cells", from_rows(cells[nearest]))
         return routed.append_column("remoteness", from_rows(remoteness))
 
     kept = rows.drop("cell") if keep_vector else rows.select(*key)
-    added = StructType.fromDDL("cells array<bigint>, remoteness array<float>")
+    added = StructType.fromDDL(_ROUTE)
     on = [name for name in CELL_KEY if name in rows.columns]
     return BlockJoin(choose, StructType([*kept.schema, *added]), on, key).run(rows, nodes)
 
 
+def _children(parents: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and centroids below some nodes; without a node, a single cell."""
+    if not parents.num_rows:
+        return np.zeros(1, np.int64), np.zeros((1, size), np.float32)
+    families = zip(parents["cell"].to_numpy(), parents["children"].to_numpy(), strict=True)
+    cells = np.concatenate([cell * MOST_CHILDREN + np.arange(n) for cell, n in families])
+    return cells, to_rows(parents["centroids"], size)
+
+
+def _families(nodes: pa.Table, size: int) -> _Families:
+    by_place = dict(in_groups(nodes, ["level", "cell"]))
+    return cache(lambda *place: _children(by_place.get(place, nodes[:0]), size))
+
+
+def _walk(vectors: np.ndarray, families: _Families, widths: Sequence[int]) -> list[pa.ListArray]:
+    """Each vector's nearest cells and their remoteness, keeping `widths` nodes level by level."""
+    beams = zip([1, *widths], widths, strict=False)
+    offers = max(beam * min(width, MOST_CHILDREN) for beam, width in beams)
+    step, found = min(max(1, _OFFERS_AT_ONCE // offers), _WALKED_AT_ONCE), []
+    for start in range(0, len(vectors), step):
+        directions = unit_rows(vectors[start : start + step]).astype(np.float32)
+        cells = np.zeros((len(directions), 1), np.int64)
+        for level, width in enumerate(widths):
+            cells, remoteness = _step_down(directions, cells, families, level, width)
+        is_real = cells >= 0
+        offsets = np.append(0, is_real.sum(axis=1).cumsum()).astype(np.int32)
+        found.append([pa.ListArray.from_arrays(offsets, x[is_real]) for x in (cells, remoteness)])
+    return [pa.concat_arrays(lists) for lists in zip(*found, strict=True)]
+
+
+def _step_down(
+    directions: np.ndarray, parents: np.ndarray, families: _Families, level: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest children of each row's `parents` and their remoteness, padded with cell -1."""
+    below = {parent: families(level, parent) for parent in np.unique(parents[parents >= 0])}
+    shape = (*parents.shape, min(width, max(len(children) for children, _ in below.values())))
+    cells, remoteness = np.full(shape, -1, np.int64), np.full(shape, np.inf, np.float32)
+    for parent, (children, centroids) in below.items():
+        rows, branches = np.nonzero(parents == parent)
+        nearest, values = _lowest(directions[rows] @ -centroids.T, width)
+        cells[rows, branches, : nearest.shape[1]] = children[nearest]
+        remoteness[rows, branches, : nearest.shape[1]] = values
+    best, remoteness = _lowest(remoteness.reshape(len(parents), -1), width)
+    cells = np.take_along_axis(cells.reshape(len(parents), -1), best, axis=1)
+    return np.take_along_axis(cells, np.lexsort((cells, remoteness)), axis=1), remoteness
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """The numbers of each vector's `count` nearest centroids, and minus its cosines with them."""
     directions = unit_rows(vectors).astype(np.float32)

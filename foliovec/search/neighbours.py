@@ -2,7 +2,8 @@
 
 Each page is compared with the pages of a few nearby cells, so the work grows in step with the
 collection and not with its square. How many cells is measured, not guessed: a few hundred pages
-are answered exactly, and the search widens until it finds enough of their true neighbours.
+are answered exactly, and the search widens until it finds enough of their true neighbours. A page
+is shuffled once per region of sibling cells, however many of those it probes.
 """
 
 import math
@@ -17,11 +18,12 @@ from foliovec.scaling.joins import lookup_join
 from foliovec.scaling.ordering import first_rows
 from foliovec.scaling.sizes import spread
 from foliovec.schemas import POINT_KEY, VECTOR_SIZE
-from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellTree
+from foliovec.search.cells import MOST_CHILDREN, CellTree
 from foliovec.search.cosine import cosine_scorer
+from foliovec.search.probing import CellRanking
 from foliovec.search.ranking import Ranking, Scorer, by_falling_score
 from foliovec.search.vector_index import packed_vectors
-from foliovec.storage.workspace import materialize, temporary_folder
+from foliovec.storage.workspace import DENSE, materialize, temporary_folder
 
 _TRIAL_PAGES = 500
 _FIRST_WIDTH = 16
@@ -43,21 +45,25 @@ def similar_pages(
     owned = packed_vectors(spread(points), "document_id", size=size).select(
         *POINT_KEY, "vector", owner.alias("owner"), F.lit(depth).alias("depth")
     )
-    vectors = materialize(owned, "vectors")
+    vectors = materialize(owned, "vectors", DENSE)
     with alongside(points.sparkSession, _exact_trial, vectors, size) as truth:
         tree = CellTree.train(vectors, temporary_folder(points.sparkSession, "cells"), size, fanout)
     width, margin = _calibrate(vectors, tree, truth.result(), recall)
-    routed = _route(vectors, tree, width)
+    remoteness = F.col("remoteness")
+    probed = F.filter("cells", lambda _, place: remoteness[place] - remoteness[0] <= margin)
+    routed = _route(vectors, tree, width).select(*vectors.columns, probed.alias("cells"))
+    probing = materialize(routed, "routed", DENSE)
 
-    probing = (
-        routed.selectExpr("*", "posexplode(cells) AS (place, cell)")
-        .where(F.expr("remoteness[place] - remoteness[0]") <= margin)
-        .select(*vectors.columns, "cell")
-    )
-    homed = routed.select(*vectors.columns, F.col("cells")[0].alias("cell"))
+    homed = probing.select(*vectors.columns, F.col("cells")[0].alias("cell"))
     candidates = _as_neighbours(_thin_out_copies(homed, depth))
-    ranking = Ranking(_other_documents(size), ["neighbor_id"], query=POINT_KEY, on=CELL_KEY)
-    hits = ranking.block_join(candidates, probing).run_in_tiles(candidates, probing)
+    hits = CellRanking(
+        _other_documents(size),
+        item=["neighbor_id"],
+        query=POINT_KEY,
+        on=["collection_name"],
+        merged_by="score",
+        cells_per_region=tree.cells_per_region,
+    ).by_region(candidates, probing)
     # Spark sorts much faster when the first key column already tells most rows apart.
     best = by_falling_score(hits, ["point_id", "collection_name"], ["neighbor_id"], depth)
     return best.select(*POINT_KEY, "hit_rank", "neighbor_id", "score")
@@ -71,7 +77,7 @@ def _exact_trial(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def _route(vectors: DataFrame, tree: CellTree, width: int) -> DataFrame:
-    return materialize(tree.nearest_cells(vectors, POINT_KEY, width, beam=width // 2), "routed")
+    return tree.nearest_cells(vectors, POINT_KEY, width, beam=width // 2)
 
 
 def _calibrate(
@@ -88,7 +94,7 @@ def _calibrate(
     involved = lookup_join(vectors, ends.distinct(), POINT_KEY, "left_semi", ["point_id"])
     involved, width = materialize(involved, "involved"), _FIRST_WIDTH
     while True:
-        routed = _route(involved, tree, width)
+        routed = materialize(_route(involved, tree, width), "routed")
         homes = _as_neighbours(routed.selectExpr(*POINT_KEY, "cells[0] AS home"))
         placed = truth.join(homes, ["collection_name", "neighbor_id"])
         pairs = lookup_join(routed, placed, POINT_KEY, "inner", spread_by=["point_id"])

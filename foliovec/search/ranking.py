@@ -34,7 +34,8 @@ class Ranking:
 
     `item` identifies a candidate and breaks ties, `query` identifies a query, and `on` must be
     equal on both. Candidates that agree in `one_per` take a single place. `carry` names further
-    candidate columns to report.
+    candidate columns to report. A task merges the hits of its blocks by their rounded `level`, or
+    by their `score` for a caller that goes on with `by_falling_score`.
     """
 
     scorer: Scorer
@@ -43,11 +44,12 @@ class Ranking:
     on: Sequence[str] = ()
     one_per: Sequence[str] = ()
     carry: Sequence[str] = ()
+    merged_by: str = "level"
 
     def search(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         """Return each query's hits with `hit_rank` and `score`; repeated candidates count once."""
         wanted = queries.where("depth > 0")
-        hits = self.block_join(candidates, wanted).run(candidates, wanted, has_copies=True)
+        hits = self._hits(candidates, wanted)
         order = [F.desc("level"), *self.item]
         best = best_distinct(hits, self.query, self.one_per or self.item, order, F.col("depth"))
         rank = F.col("place").alias("hit_rank")
@@ -64,6 +66,9 @@ class Ranking:
             self._best_of_block, schema, self.on, self.item, self.query, self._best_of_task
         )
 
+    def _hits(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
+        return self.block_join(candidates, queries).run(candidates, queries, has_copies=True)
+
     def _reported(self) -> list[str]:
         return list(dict.fromkeys([*self.one_per, *self.item, *self.carry]))
 
@@ -89,7 +94,8 @@ class Ranking:
 
     def _best_of_task(self, hits: pa.Table) -> pa.Table:
         # Each group lists its rows in their order, so the best come first.
-        hits = hits.sort_by([("level", "descending"), *((name, "ascending") for name in self.item)])
+        by_id = ((name, "ascending") for name in self.item)
+        hits = hits.sort_by([(self.merged_by, "descending"), *by_id])
         rivals = group_rows(hits, [*self.query, *(self.one_per or self.item)])["row_list"]
         hits = hits.take(np.sort(pc.list_element(rivals, 0)))
         ranked = group_rows(hits, self.query)["row_list"].combine_chunks()
