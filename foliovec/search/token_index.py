@@ -23,6 +23,7 @@ from foliovec.scaling.sizes import leaves_cores_idle, spread
 from foliovec.schemas import PAGE_KEY, VECTOR_SIZE
 from foliovec.search.cells import CELL_KEY, CellLayout, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH
+from foliovec.search.probing import CellRanking
 from foliovec.search.ranking import Ranking, Scorer, by_falling_score
 from foliovec.search.residuals import SAMPLED_TOKENS, ResidualCodes, residuals_of
 from foliovec.search.tokens import late_scores, score_pairs, usable
@@ -136,9 +137,7 @@ class TokenIndex:
         tokens = queries.selectExpr("query_id", "posexplode(embeddings) AS (query_token, vector)")
         tokens = tokens.withColumns({"collection_name": F.lit(""), "depth": F.lit(length)})
         routed = materialize(self.tree.nearest_cells(tokens, _QUERY_TOKEN, probes), "probes")
-        probes_of = F.inline(F.arrays_zip("cells", "remoteness")).alias("cell", "remoteness")
-        probing = routed.select(*tokens.columns, probes_of)
-        cells = probing.select(CELL_KEY).distinct()
+        cells = routed.select(F.explode("cells").alias("cell"), "collection_name").distinct()
         shelves, is_wanted = partitions_near(postings := self.postings, cells, _LAYOUT.shelf())
         nearby = self._postings.read(is_among("shelf", [*shelves, _REMOVALS])).where(is_wanted)
         posted = lookup_join(nearby, cells, CELL_KEY, "left_semi", spread_by=_TOKEN)
@@ -146,12 +145,19 @@ class TokenIndex:
             cores = queries.sparkSession.sparkContext.defaultParallelism
             posted = posted.repartition(cores, "cell")
 
-        scorer = _lookup_scorer(self.codes, self.size)
-        ranking = Ranking(scorer, _TOKEN, _QUERY_TOKEN, CELL_KEY, PAGE_KEY, carry=["cell"])
+        ranking = CellRanking(
+            _lookup_scorer(self.codes, self.size),
+            item=_TOKEN,
+            query=_QUERY_TOKEN,
+            one_per=PAGE_KEY,
+            carry=["cell"],
+            cells_per_region=self.tree.cells_per_region,
+            per_cell=["remoteness"],
+        )
         lead = F.col("score") - F.min("score").over(Window.partitionBy(_QUERY_TOKEN))
         is_remote = F.expr(f"size(cells) = {probes} AND array_position(cells, cell) > {probes / 2}")
         estimates = (
-            ranking.search(posted, probing)
+            ranking.search(posted, routed)
             .withColumn("lead", lead)
             .join(routed.select(*_QUERY_TOKEN, "cells"), _QUERY_TOKEN)
             .withColumn("remote_lead", F.when(is_remote, F.col("lead")).otherwise(0.0))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from foliovec.search.token_index import TokenIndex
-from tests.helpers import frame, load, running, tuples, values
+from tests.helpers import frame, load, plan_nodes, running, tuples, values
 from tests.test_search import check_late_hits, queries_of, topical_vectors
 
 
@@ -56,3 +56,22 @@ def test_a_stopped_update_is_finished_once_and_rewrites_nothing(spark, tmp_path,
     asked = frame(spark, "search_queries", queries)
     check_late_hits(index.search(asked, shortlist=40), left, queries)
     assert min(values(index.shortlists(asked, 10, 4), "run_id")) >= 50
+
+
+def test_probing_more_cells_shuffles_no_more_hits(spark, tmp_path):
+    session = spark.newSession()
+    pages = frame(session, "page_matrices", pages_of(range(300), seed=1))
+    index = TokenIndex.build(pages, str(tmp_path))
+    asked = frame(session, "search_queries", queries_of(topical_vectors(20, seed=3)))
+    # The query tokens fit this limit, but not a copy of them for each probed cell.
+    session.conf.set("spark.foliovec.broadcastBytes", "100000")
+    listed = index.shortlists(asked, 5, 28).select("query_id", "run_id", "page_number")
+    found = sorted(map(tuple, listed.collect()))
+    assert len(found) == 20 * 5
+    shuffles = (node for node in plan_nodes(listed) if node.nodeName() == "Exchange")
+    of_hits = (node.metrics() for node in shuffles if "score" in node.schema().toDDL())
+    most = 20 * 5 * min(session.sparkContext.defaultParallelism, 28)
+    assert max(metrics.apply("shuffleRecordsWritten").value() for metrics in of_hits) <= most
+
+    session.conf.set("spark.foliovec.broadcastBytes", "-1")
+    assert tuples(index.shortlists(asked, 5, 28).select(listed.columns)) == found
