@@ -16,6 +16,7 @@ from foliovec.functions import names
 from foliovec.functions.arrays import from_arrays
 from foliovec.functions.matrices import STAT_NAMES, STATS
 from foliovec.media.encoders import Encoder
+from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import DEFAULT_TOOLS, Toolkit
 from foliovec.operators import pages
 from foliovec.operators.export_folders import export_status
@@ -28,6 +29,7 @@ from foliovec.sinks.files import npy_bytes, saving
 from foliovec.sources.exports import MANIFEST_PAGES
 from foliovec.sources.folders import list_folder, peek_files, read_folder, with_content
 from foliovec.sources.inventory import InventoryLog
+from foliovec.storage.files import Folder
 from foliovec.storage.tables import AppendTable
 from foliovec.storage.workspace import materialize, new_folder, temporary_tables
 
@@ -178,8 +180,9 @@ class Extractor:
         parts = pages.split_into_parts(peeked, pages.part_count(F.col("head"), F.col("size")))
         for_one_long_pdf = min(pages.MOST_PARTS, self.spark.sparkContext.defaultParallelism)
         shared = parts.repartition(max(tasks, for_one_long_pdf), "path", "part")
-        pdfs = _opened(shared.drop("head", "size"), folder)
-        return materialize(self._encode(pdfs, pages.file_parts(self.tools)), "matrices")
+        pdfs = shared.drop("head", "size").withColumn("file", F.col("path"))
+        source = _parts_in(Folder.at(self.spark, folder), self.tools)
+        return materialize(self._encode(pdfs, source), "matrices")
 
     def _encode(self, parts: DataFrame, source: pages.PageSource) -> DataFrame:
         return pages.embed(parts, source, self.tools.encoder, _saved(self.tools.encoder))
@@ -208,16 +211,32 @@ def _opened(paths: DataFrame, folder: str) -> DataFrame:
     return with_content(paths, folder).withColumns(described)
 
 
+def _parts_in(folder: Folder, tools: Toolkit) -> pages.PageSource:
+    """The pages of each row's `file`, opened one at a time by the worker that renders them."""
+    whole = pages.file_parts(tools)
+
+    def read(file: str, part: int, parts: int):
+        if (content := folder.read(file)) is None:
+            raise UnreadableError(NOT_FOUND)
+        return whole.read("pdf", content, part, parts)
+
+    return pages.PageSource(("file", "part", "parts"), read, wide="file")
+
+
 def _saved(encoder: Encoder) -> pages.PageOutput:
     """Describe and serialise each matrix in the task that holds it as an array anyway."""
     stats_type = pa.struct([(name, pa.float64()) for name in STAT_NAMES])
 
     def build(matrices: list[np.ndarray]) -> list[pa.Array]:
-        cells = [matrix.astype(np.float64) for matrix in matrices]
+        means, stats = [], []
+        for matrix in matrices:
+            cells = matrix.astype(np.float64)
+            means.append(cells.mean(axis=0))
+            stats.append((cells.min(), cells.max(), cells.mean(), cells.std()))
         return [
-            *(pa.array([c.shape[axis] for c in cells], pa.int32()) for axis in (0, 1)),
-            from_arrays([c.mean(axis=0) for c in cells]),
-            pa.array([(c.min(), c.max(), c.mean(), c.std()) for c in cells], stats_type),
+            *(pa.array([m.shape[axis] for m in matrices], pa.int32()) for axis in (0, 1)),
+            from_arrays(means),
+            pa.array(stats, stats_type),
             pa.repeat(encoder.load(), len(matrices)),
             pa.array([npy_bytes(matrix) for matrix in matrices], pa.binary()),
         ]

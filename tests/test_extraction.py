@@ -9,11 +9,13 @@ from pathlib import PurePosixPath
 import numpy as np
 import pytest
 
+from foliovec.operators import extraction
 from foliovec.operators.extraction import Extractor
 from foliovec.storage.files import Folder
+from foliovec.storage.workspace import materialize
 from tests import brute_force
 from tests.files import pdf, picture
-from tests.helpers import assert_same_rows, by_key, frame, load, running, tuples, values
+from tests.helpers import assert_same_rows, by_key, frame, load, plan_nodes, running, tuples, values
 
 
 def folder_pdfs(data_dir):
@@ -200,3 +202,16 @@ def test_names_cannot_reach_outside_their_folder(spark, inbox, path):
     assert folder.read(path) is None
     with pytest.raises(ValueError):
         folder.write(path, b"")
+
+
+def test_one_worker_reads_and_encodes_a_file(spark, tmp_path, monkeypatch):
+    def recording(rows, name):
+        steps.extend(node.nodeName() for node in plan_nodes(rows))
+        return materialize(rows, name)
+
+    steps = []
+    monkeypatch.setattr(extraction, "materialize", recording)
+    (tmp_path / "a.pdf").write_bytes(pdf([picture(1), picture(2)]))
+    done = Extractor(spark, str(tmp_path / "out")).extract_folder(str(tmp_path))
+    assert values(done.pages, "page_file") == ["a_page_1.npy", "a_page_2.npy"]
+    assert [step for step in steps[: steps.index("Exchange")] if "Arrow" in step] == ["MapInArrow"]
