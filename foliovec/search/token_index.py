@@ -180,7 +180,9 @@ class TokenIndex:
             return by_falling_score(self._exact(asked, depth), ["query_id"], PAGE_KEY, depth)
         pairs = materialize(self.shortlists(asked, shortlist, probes), "shortlist")
         nearby = near(self.matrices, pairs.select("run_id"))
-        scored = score_pairs(pairs, nearby, asked, self.size).selectExpr("*", "late_score AS score")
+        has_copies = False
+        scored = score_pairs(pairs, nearby, asked, self.size, has_copies)
+        scored = scored.withColumnRenamed("late_score", "score")
         best = by_falling_score(scored, ["query_id"], [*PAGE_KEY, *_EVIDENCE], depth)
         hits = materialize(best, "hits")
 

@@ -114,11 +114,16 @@ def shortlist_and_rerank(
 
 
 def score_pairs(
-    pairs: DataFrame, matrices: DataFrame, queries: DataFrame, size: int = VECTOR_SIZE
+    pairs: DataFrame,
+    matrices: DataFrame,
+    queries: DataFrame,
+    size: int = VECTOR_SIZE,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Score pairs of a `query_id` and a page of `matrices`, which must be usable.
 
-    Adds `late_score`, `pooled_score` and the number of `query_tokens`.
+    Adds `late_score`, `pooled_score` and the number of `query_tokens`. Unless `matrices`
+    `has_copies` of a page, a few pairs are scored where the matrices lie.
     """
 
     def score(paired: pa.Table, query: pa.Table) -> pa.Table:
@@ -129,7 +134,7 @@ def score_pairs(
         return paired.append_column("query_tokens", pa.repeat(tokens, paired.num_rows))
 
     columns = "late_score double, pooled_score double, query_tokens int"
-    return _per_pair(pairs, matrices, queries, score, columns, size)
+    return _per_pair(pairs, matrices, queries, score, columns, size, has_copies)
 
 
 def explain_best_page(pages: DataFrame, queries: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
@@ -175,9 +180,11 @@ def _per_pair(
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     columns: str,
     size: int,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Call `kernel` with one query at a time and distinct pages that are paired with it."""
-    paired = narrowed_to(matrices, pairs, PAGE_KEY).dropDuplicates(PAGE_KEY).join(pairs, PAGE_KEY)
+    wanted = narrowed_to(matrices, pairs, PAGE_KEY)
+    paired = (wanted.dropDuplicates(PAGE_KEY) if has_copies else wanted).join(pairs, PAGE_KEY)
     schema = StructType([*pairs.schema, *StructType.fromDDL(columns)])
     join = BlockJoin(kernel, schema, on=["query_id"], row_id=PAGE_KEY, side_id=["query_id"])
     return join.run(paired, usable(queries, "query_id", size=size))

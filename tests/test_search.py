@@ -19,6 +19,7 @@ from tests.helpers import (
     frame,
     load,
     physical_plan,
+    plan_nodes,
     rows_of,
     run_sql,
     running,
@@ -288,6 +289,21 @@ def test_few_full_size_pages_are_scored_in_full(spark, tmp_path, monkeypatch):
     assert sum(scored) <= len(asked) * len(matrices) / 4
 
 
+def test_shortlisted_matrices_are_scored_where_they_lie(spark, tmp_path, monkeypatch):
+    def recording(*arguments):
+        scored = tokens.score_pairs(*arguments)
+        steps.extend(node.nodeName() for node in plan_nodes(scored))
+        return scored
+
+    steps, matrices = [], np.float32(topical_vectors(1200, seed=1)).reshape(-1, 4, 128).tolist()
+    pages = [{"run_id": n, "page_number": 1, "embeddings": m} for n, m in enumerate(matrices)]
+    queries = queries_of(topical_vectors(5, seed=2))
+    index = TokenIndex.build(frame(spark, "page_matrices", pages), str(tmp_path))
+    monkeypatch.setattr("foliovec.search.token_index.score_pairs", recording)
+    check_late_hits(index.search(frame(spark, "search_queries", queries)), pages, queries)
+    assert steps and "Exchange" not in steps
+
+
 def test_a_task_shuffles_only_its_best_hits_however_small_its_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
