@@ -33,7 +33,8 @@ MOST_PARTS = 64
 HEAD_BYTES = 4096
 
 _BYTES_PER_PAGE = 500_000
-_BATCH_BYTES = 16 << 20
+# What a worker handles at once. It makes several copies of that, and Python objects for each row.
+_BATCH_BYTES, _BATCH_ROWS = 4 << 20, 1024
 
 
 class PageSource(NamedTuple):
@@ -228,7 +229,7 @@ def _map_pages(
     added = StructType.fromDDL(f"page_number int, total_pages int, error string, {output.schema}")
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(source.receive, batches):
+        for batch in map(source.receive, _in_slices(batches)):
             pages = _read_pages(batch, source, prepare)
             for chunk in _in_chunks(_encoded(pages, encoder) if encoder else pages):
                 chunk.sort(key=lambda page: page.data is None)
@@ -239,6 +240,16 @@ def _map_pages(
     return rows.mapInArrow(process, StructType([*kept, *added]))
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Halve each batch until the slices are small or single rows."""
+    for batch in batches:
+        if len(batch) > _BATCH_ROWS or (len(batch) > 1 and batch.nbytes > _BATCH_BYTES):
+            yield from _in_slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        else:
+            # Copied, because Arrow's `if_else` garbles binary values that start at an offset.
+            yield pa.concat_batches([batch]) if batch[0].offset else batch
+
+
 def _read_pages(
     batch: pa.RecordBatch, source: PageSource, prepare: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[_Page]:
@@ -290,7 +301,7 @@ def _in_chunks(pages: Iterator[_Page]) -> Iterator[list[_Page]]:
     for page in pages:
         chunk.append(page)
         size += 0 if page.data is None else page.data.nbytes
-        if size >= _BATCH_BYTES:
+        if size >= _BATCH_BYTES or len(chunk) >= _BATCH_ROWS:
             yield chunk
             chunk, size = [], 0
     if chunk:

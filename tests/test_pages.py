@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from foliovec.media.rasters import UnreadableError
 from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
 from foliovec.operators.reading import read_once
+from foliovec.storage.spool import Spool
 from tests import brute_force
 from tests.files import pdf, picture
 from tests.helpers import assert_same_rows, by_key, frame, load, running, values
@@ -166,3 +168,18 @@ def test_unreadable_files_are_reported(spark, tmp_path):
     sound, _ = pages.store_pages(rendered, "name", str(tmp_path))
     assert values(sound, "name") == ["good"]
     assert values(spark.read.parquet(str(tmp_path / "failures")), "name") == ["bad"]
+
+
+@pytest.mark.parametrize(("count", "side", "most"), [(3000, 4, 1024), (60, 300, 16)])
+def test_a_large_batch_is_set_aside_and_read_in_small_slices(spark, count, side, most):
+    pixels = [picture(n, side, side).tobytes() for n in range(count)]
+    shape = {"color_mode": "RGB", "width": side, "height": side}
+    given = [shape | {"raster_id": n, "pixels": data} for n, data in enumerate(pixels)]
+    rasters, spool = frame(spark, "page_rasters", given).coalesce(1), Spool.temporary(spark)
+    rows, source = pages.setting_aside(spool, rasters, pages.RASTERS, F.lit(True), F.lit(False))
+    held = pages.PageOutput("held bigint", lambda some: [pa.repeat(len(some), len(some))])
+    done = by_key(pages.rasterize(rows, source, held), "raster_id")
+
+    assert [spool.get(done[n]["spooled"]) for n in range(count)] == pixels
+    assert max(row["held"] for row in done.values()) <= most
+    assert max(Counter(row["spooled"]["pack"] for row in done.values()).values()) <= most
