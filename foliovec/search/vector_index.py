@@ -13,6 +13,7 @@ from foliovec.schemas import DOCUMENT_KEY, POINT_KEY, VECTOR_SIZE
 from foliovec.search import balls, cosine
 from foliovec.search.cells import CELL_KEY, MOST_CHILDREN, CellLayout, CellTree
 from foliovec.search.cosine import DEFAULT_DEPTH, FILTERED_FIELDS, FILTERS
+from foliovec.search.probing import CellRanking
 from foliovec.storage.tables import KeyedTable
 from foliovec.storage.workspace import (
     bloom_filters,
@@ -27,6 +28,7 @@ _ENTRIES = (
     "collection_name string, point_id string, cell bigint, vector binary, "
     "file_type string, document_id string, page_number int, closeness float"
 )
+_SHOWN = ("document_id", "page_number", "cell")
 _CELLS_PER_GROUP = 32
 _FEWEST_PROBES = 8
 _STRAGGLERS = 0.05
@@ -142,14 +144,23 @@ class VectorIndex:
 
     def _rank(self, asked: DataFrame, on: Sequence[str]) -> DataFrame:
         scorer = cosine.cosine_scorer(self.size, FILTERED_FIELDS)
-        shown = ["document_id", "page_number", "cell"]
-        ranking = cosine.filtered_ranking(scorer, on=on, carry=shown)
+        ranking = cosine.filtered_ranking(scorer, on=on, carry=_SHOWN)
         return ranking.search(self.entries_of(asked.select(on)), asked)
 
+    def _probe(self, routed: DataFrame) -> DataFrame:
+        ranking = CellRanking(
+            cosine.cosine_scorer(self.size, FILTERED_FIELDS),
+            item=["point_id"],
+            on=["collection_name"],
+            carry=_SHOWN,
+            cells_per_region=self.tree.cells_per_region,
+        )
+        cells = routed.withColumn("cell", F.explode("cells")).select(CELL_KEY)
+        return ranking.search(self.entries_of(cells), routed.drop("remoteness"))
+
     def _search_until_sure(self, asked: DataFrame, probes: int) -> DataFrame:
         routed = materialize(self.tree.nearest_cells(asked, ["query_id"], probes), "probes")
-        probing = routed.select(*asked.columns, F.explode("cells").alias("cell"))
-        hits = materialize(self._rank(probing, CELL_KEY), "hits")
+        hits = materialize(self._probe(routed), "hits")
 
         # A filter thins out the cells, so queries with and without one are judged apart.
         with_unread_cells = routed.where(F.size("cells") == probes)
