@@ -25,13 +25,21 @@ from foliovec.sinks.vector_store import (
 from foliovec.sources.vector_store import SourceClient, import_collections
 from foliovec.storage.collections import CollectionStore
 from foliovec.storage.tables import KeyedTable
-from foliovec.storage.workspace import materialize, temporary_folder, temporary_tables, write_table
+from foliovec.storage.workspace import (
+    DENSE,
+    materialize,
+    temporary_folder,
+    temporary_tables,
+    write_table,
+)
 
 ID_RANGES = 1 << 14
 
 _LEDGER = "collection_name string, point_id string, document_id string, id_range int, digest bigint"
 # What a difference between the outside store and the ledger says about the store.
 _DRIFT = {"inserted": "foreign", "replaced": "altered", "removed": "lost"}
+# The points of an id range that one commit copies: few enough to be sorted without spilling.
+_COPIED_PER_RANGE = 1 << 16
 
 
 class MirrorClient(StoreClient, Protocol):
@@ -65,7 +73,9 @@ class Mirror:
         batch_size: int = 1024,
         pause: float = CONNECT_PAUSE_SECONDS,
     ):
-        self.ledger = KeyedTable(spark, folder, _LEDGER, POINT_KEY, sort_by=["id_range"])
+        self.ledger = KeyedTable(
+            spark, folder, _LEDGER, POINT_KEY, sort_by=["id_range"], options=DENSE
+        )
         self._connect, self._batch_size, self._pause = connect, batch_size, pause
 
     def sync(self, collections: DataFrame, points: DataFrame) -> DataFrame:
@@ -83,17 +93,20 @@ class Mirror:
         )
         report = temporary_folder(spark, "synced")
         with temporary_tables(spark):
-            changes = write_table(_differences(_entries(wanted), held), report)
+            changes = write_table(_differences(_entries(wanted), held), report, options=DENSE)
             if not changes.isEmpty():
                 sent = changes.where("action != 'removed'")
-                if not self.ledger.is_new():
+                if not (is_first := self.ledger.is_new()):
                     wanted = narrowed_to(wanted, sent, POINT_KEY).join(sent, POINT_KEY, "left_semi")
                 self.ledger.put(changes.withColumn("digest", F.lit(None)))
                 gone = changes.where("action = 'removed'")
                 remove_points(gone, self._connect, self._batch_size, self._pause)
                 folder = temporary_folder(spark, "published")
                 publish(wanted, self._connect, self._batch_size, folder, self._pause)
-                self.ledger.commit(add=sent, remove=changes.select(POINT_KEY))
+                if is_first:
+                    self.ledger.overwrite(sent)
+                else:
+                    self.ledger.commit(add=sent, remove=changes.select(POINT_KEY))
         return changes.select(*POINT_KEY, "action")
 
     def reconcile(self, replica: Callable[[], SourceClient] | None = None) -> DataFrame:
@@ -108,7 +121,8 @@ class Mirror:
         report = temporary_folder(spark, "drift")
         with temporary_tables(spark):
             copy = CollectionStore(spark, temporary_folder(spark, "outside-copy"))
-            import_collections(copy, replica or self._connect, self._batch_size, pause=self._pause)
+            connect, batches = replica or self._connect, -(-_COPIED_PER_RANGE // self._batch_size)
+            import_collections(copy, connect, self._batch_size, batches, pause=self._pause)
             drift = write_table(_differences(_entries(copy.points()), self.ledger.read()), report)
         if not drift.isEmpty():
             outdated = drift.where("action != 'inserted'").select(POINT_KEY)
@@ -158,7 +172,7 @@ def _entries(points: DataFrame) -> DataFrame:
     nulls = (F.isnull(name) for name in ("vector", *PAYLOAD))
     digest = F.xxhash64(*POINT_KEY, fingerprint("vector"), *PAYLOAD, *nulls).alias("digest")
     id_range = F.pmod(F.xxhash64(*POINT_KEY), F.lit(ID_RANGES)).cast("int").alias("id_range")
-    return materialize(points.select(*POINT_KEY, "document_id", id_range, digest), "digests")
+    return materialize(points.select(*POINT_KEY, "document_id", id_range, digest), "digests", DENSE)
 
 
 def _differences(wanted: DataFrame, held: DataFrame) -> DataFrame:

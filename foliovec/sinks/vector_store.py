@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foliovec import schemas
 from foliovec.functions.arrays import group_rows
-from foliovec.scaling.joins import lookup_join
+from foliovec.scaling.joins import flag_repeats, lookup_join
 from foliovec.schemas import DOCUMENT_KEY, PAYLOAD, POINT_KEY
 from foliovec.storage import hadoop
 from foliovec.storage.files import Folder
@@ -127,11 +127,16 @@ class FolderStore:
         return spark.read.schema(schema).parquet(hadoop.literal(self.folder.uri))
 
     def points(self, spark: SparkSession) -> DataFrame:
-        """Return what the store holds: the last version of each point, unless deleted since."""
-        received = self.requests(spark)
-        state = F.struct("vector", *PAYLOAD, "request", "received_ns")
-        by_id = received.where("point_id IS NOT NULL").groupBy(POINT_KEY)
-        last = by_id.agg(F.max_by(state, "received_ns").alias("last")).select(*POINT_KEY, "last.*")
+        """Return what the store holds: the last version of each point, unless deleted since.
+
+        Only the points that several requests name are shuffled.
+        """
+        received, state = self.requests(spark), ["vector", *PAYLOAD, "request", "received_ns"]
+        named = flag_repeats(received.where("point_id IS NOT NULL"), POINT_KEY)
+        newest = F.max_by(F.struct(*state), "received_ns").alias("last")
+        revised = named.where("may_repeat").groupBy(POINT_KEY).agg(newest)
+        last = named.where("NOT may_repeat").select(*POINT_KEY, *state)
+        last = last.union(revised.select(*POINT_KEY, "last.*"))
         deleted = received.where("request = 'delete_document'").groupBy(DOCUMENT_KEY)
         deleted = deleted.agg(F.max("received_ns").alias("deleted_ns"))
         marked = lookup_join(last, deleted, DOCUMENT_KEY, "left", spread_by=["point_id"])

@@ -4,11 +4,13 @@ import uuid
 
 import pytest
 
+from foliovec.scaling.joins import full_join
+from foliovec.schemas import POINT_KEY
 from foliovec.sinks.mirror import Mirror
 from foliovec.sinks.vector_store import FolderStore, publish
 from foliovec.sources.vector_store import SnapshotStore
 from foliovec.storage.files import Folder
-from tests.helpers import assert_same_rows, frame, values
+from tests.helpers import assert_same_rows, frame, physical_plan, shuffled_rows, values
 
 NAN = float("nan")
 
@@ -101,3 +103,23 @@ def test_a_filled_store_is_taken_over_without_sending_it_again(spark, outside, s
     assert set(reconcile().values()) == {"foreign"}
     assert sync(*points[1:]) == [("0", "removed"), ("4", "inserted")]
     assert values(outside.requests(spark), "request") == ["delete"] + ["upsert"] * 5
+
+
+def test_points_that_were_sent_once_are_read_and_joined_in_place(spark, mirror, outside):
+    def points(ids, value):
+        rows = [{"collection_name": "a", "point_id": str(n), "vector": [value, 0.0]} for n in ids]
+        return frame(spark, "points", rows)
+
+    mirror.sync(frame(spark, "vector_collections", [("a", 2, "DOT")]), points(range(60), 1.0))
+    assert mirror.ledger.read().where("digest IS NOT NULL").count() == 60
+    assert "Join" not in physical_plan(mirror.ledger.read())
+
+    publish(points([7], 2.0), outside.connect)
+    notes = [("a", "8", "held"), ("a", "absent", "lost")]
+    few = frame(spark, "collection_name string, point_id string, note string", notes)
+    joined = full_join(outside.points(spark), few, POINT_KEY)
+    expected = {str(n): ([2.0 if n == 7 else 1.0, 0.0], None) for n in range(60)}
+    expected |= {"8": ([1.0, 0.0], "held"), "absent": (None, "lost")}
+    found = sorted((row.point_id, (row.vector, row.note)) for row in joined.collect())
+    assert found == sorted(expected.items())
+    assert max(shuffled_rows(joined)) <= 2
