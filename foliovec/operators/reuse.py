@@ -18,11 +18,11 @@ from foliovec.media.toolkit import Toolkit
 from foliovec.operators import pages
 from foliovec.operators.pages import PAGES_PER_PART, PageOutput, PageSource
 from foliovec.operators.reading import read_once
-from foliovec.scaling.joins import lookup_join, narrowed_to, near
-from foliovec.scaling.sizes import limit, tasks_for_parts
+from foliovec.scaling.joins import lookup_join, narrowed_to, near, salted_join
+from foliovec.scaling.sizes import fits_broadcast_join, limit, tasks_for_parts
 from foliovec.storage.spool import Spool
 from foliovec.storage.tables import AppendTable
-from foliovec.storage.workspace import bloom_filters, materialize
+from foliovec.storage.workspace import DENSE, bloom_filters, materialize
 
 _MOST_WAVES = 64
 
@@ -79,7 +79,7 @@ class EmbeddingCache:
     def __init__(self, spark: SparkSession, folder: str, output: PageOutput = pages.MEAN):
         self._output = output
         schema = f"encoder string, digest string, error string, {output.schema}"
-        self._table = AppendTable(spark, folder, schema, bloom_filters("digest"))
+        self._table = AppendTable(spark, folder, schema, DENSE | bloom_filters("digest"))
 
     def results(self, encoder: Encoder) -> DataFrame:
         """The saved result of each `digest` that this encoder has done."""
@@ -108,7 +108,8 @@ class EmbeddingCache:
             results = results.unionByName(fresh)
 
         spread_by = [name for name in survey.pages.columns if name != "digest"]
-        found = lookup_join(survey.pages, results, ["digest"], "left", spread_by)
+        join = lookup_join if fits_broadcast_join(results) else salted_join
+        found = join(survey.pages, results, ["digest"], "left", spread_by)
         return found.withColumn("error", F.coalesce("error", "refusal")).drop("origin", "refusal")
 
     def _encode(self, ranges: DataFrame, source: PageSource, encoder: Encoder) -> DataFrame:

@@ -9,7 +9,7 @@ from foliovec.operators import intake, pages, photos, reuse, scans
 from foliovec.operators.reading import read_once
 from foliovec.scaling.sizes import spread
 from foliovec.sources.tables import read_table
-from foliovec.storage.workspace import new_folder, temporary_tables, write_table
+from foliovec.storage.workspace import DENSE, new_folder, temporary_tables, write_table
 
 
 def render_pdf_pages(
@@ -80,7 +80,8 @@ def embed_pages(
     cache = reuse.EmbeddingCache(spark, f"{folder}/matrices", pages.MATRIX)
     with temporary_tables(spark):
         survey = reuse.survey_rasters(read_table(spark, data_dir, "page_rasters"))
-        matrices = write_table(cache.embed(survey, tools.encoder), new_folder(spark, "matrices"))
+        embedded = cache.embed(survey, tools.encoder)
+        matrices = write_table(embedded, new_folder(spark, "matrices"), options=DENSE)
     return matrices.where("error IS NULL").select(
         "raster_id",
         token_count("embeddings").alias("tokens"),

@@ -185,3 +185,19 @@ def test_scans_share_the_cache_of_uploads(spark, store, tmp_path):
     added = scans.ingest_scans(store, "main", rasters, encoder, cache).added()
     assert_same_rows(added, [{"source_id": n, "vector": stored_vector(page)} for n in (1, 2)])
     assert encoder.count() == 1 and values(scans.refused_scans(store).read(), "scan_id") == [2]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_saved_matrices_are_written_only_once_more(spark, tmp_path, monkeypatch):
+    def recording(rows, *arguments):
+        written.append(rows.columns)
+        write(rows, *arguments)
+
+    shape = {"color_mode": "RGB", "width": 7, "height": 9}
+    rasters = [shape | {"raster_id": n, "pixels": picture(n % 5).tobytes()} for n in range(30)]
+    deliver(tmp_path, "page_rasters", rasters)
+    written, write = [], workspace.write_parquet
+    monkeypatch.setattr(workspace, "write_parquet", recording)
+    expected = [{"raster_id": n, "embeddings": tokens_of(picture(n % 5))} for n in range(30)]
+    assert_same_rows(jobs.embed_pages(spark, str(tmp_path)), expected)
+    assert sum("embeddings" in columns for columns in written) == 1
